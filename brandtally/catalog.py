@@ -13,12 +13,14 @@ from dataclasses import dataclass, field
 from brandtally.facts import CORE
 
 DEFAULT_LAG_DAYS = 2
+IDENTIFIER = "[a-z][a-z0-9_]{0,99}"
 
 
-def _require_identifiers(*names: str) -> None:
+def require_identifiers(*names: str) -> None:
+    """Refuse names that could not serve as column and folder names everywhere."""
     for name in names:
-        if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
-            raise ValueError(f"{name!r} must consist of lower-case letters, digits and underscores")
+        if not re.fullmatch(IDENTIFIER, name):
+            raise ValueError(f"{name!r} must be a lower-case name that matches {IDENTIFIER}")
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class Report:
     reconcile_on: str | None = None
 
     def __post_init__(self) -> None:
-        _require_identifiers(self.name, *self.fields)
+        require_identifiers(self.name, *self.fields)
         if len(set(self.fields)) < len(self.fields):
             raise ValueError(f"report {self.name!r} declares a field twice")
         if self.reconcile_on not in (None, *self.metrics):
@@ -67,7 +69,7 @@ class Source:
     uses_labels: bool = True
 
     def __post_init__(self) -> None:
-        _require_identifiers(self.name)
+        require_identifiers(self.name)
 
     @property
     def report_names(self) -> list[str]:

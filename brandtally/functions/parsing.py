@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL_TEXT = r"[+-]?(\d{1,308}(\.\d*)?|\.\d+)"
 # Read into a string, a JSON number from 1e7 up or below 1e-3 is spelled with an exponent.
-_SPELLED_DOUBLE = r"-?\d\.\d+E([7-9]|-[4-9]|-?\d{2,3})"
+_SPELLED_DOUBLE = r"-?\d\.\d+E([7-9]|-[4-9]|-?[12]?\d\d)"
 _NUMBER = rf"\A({_DECIMAL_TEXT}|{_SPELLED_DOUBLE})\z"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 

@@ -17,6 +17,8 @@ from brandtally.functions.aggregates import any_of, sum_where
 from brandtally.functions.rates import RATES, change_pct, rate
 from brandtally.operators.skew import top_rows
 
+COMPARISON_SUFFIXES = ("", "_prev", "_change_pct")
+
 
 def select_facts(
     facts: DataFrame,

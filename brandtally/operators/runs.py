@@ -48,7 +48,7 @@ def close_crashed_runs(runs: DataFrame, longest_run: timedelta = LONGEST_RUN) ->
             "error_message": F.when(crashed, CRASH_MESSAGE).otherwise(F.col("error_message")),
         }
     )
-    return closed.select(*runs.columns, "crashed")
+    return closed.select(*runs.drop("crashed").columns, "crashed")
 
 
 def _restarts(runs: DataFrame, longest_run: timedelta) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from brandtally.facts import AMOUNTS, CORE_DIMENSIONS, CORE_METRICS, COUNTS, FACT_TYPES
 from brandtally.functions.parsing import to_count, to_day, to_number
+from brandtally.runtime import built_once
 
 DRAFT_FIELDS = tuple(name for name in (*CORE_DIMENSIONS, *CORE_METRICS) if name != "source")
 """The core fields that a record supplies. Its source and report come from the load it is in."""
@@ -48,23 +49,30 @@ def check_drafts(drafts: DataFrame, in_range: Column | None = None) -> DataFrame
     `in_range` is a condition on the typed `date`. An absent metric stays null and is no fault.
     Columns beyond those of a draft pass through.
     """
-    typed = drafts.withColumns(
-        {
-            "_text": F.struct(*CORE_METRICS),
-            "date": to_day(F.col("date")),
-            "account_name": F.coalesce("account_name", F.lit("")),
-            **{name: to_count(F.col(name)) for name in COUNTS},
-            **{name: to_number(F.col(name)) for name in AMOUNTS},
-        }
-    )
+    fault = _first_fault() if in_range is None else _first_fault().when(~in_range, OUT_OF_RANGE)
+    typed = drafts.withColumns(_conversions())
+    return typed.withColumn("reject_reason", F.coalesce("reject_reason", fault)).drop("_text")
+
+
+@built_once
+def _conversions() -> dict[str, Column]:
+    return {
+        "_text": F.struct(*CORE_METRICS),
+        "date": to_day(F.col("date")),
+        "account_name": F.coalesce("account_name", F.lit("")),
+        **{name: to_count(F.col(name)) for name in COUNTS},
+        **{name: to_number(F.col(name)) for name in AMOUNTS},
+    }
+
+
+@built_once
+def _first_fault() -> Column:
     fault = F.when(F.isnull("date"), BAD_DATE).when(F.isnull("account_id"), NO_ACCOUNT)
     for name in CORE_METRICS:
         unreadable = F.expr(f"_text.{name} IS NOT NULL AND {name} IS NULL")
         kind = "a whole number" if name in COUNTS else "a number"
         fault = fault.when(unreadable, f"{name} is not {kind}")
-    if in_range is not None:
-        fault = fault.when(~in_range, OUT_OF_RANGE)
-    return typed.withColumn("reject_reason", F.coalesce("reject_reason", fault)).drop("_text")
+    return fault
 
 
 def accepted(checked: DataFrame) -> DataFrame:

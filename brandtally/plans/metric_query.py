@@ -66,6 +66,16 @@ class MetricResult:
         """One row: whether the data is `complete`, the `incomplete_accounts` and the `worst`."""
         return completeness_verdict(self.accounts)
 
+    def warning(self) -> str | None:
+        """A sentence to show beside the figures if days are missing, else None."""
+        count, complete, worst = self.verdict.first()
+        if complete:
+            return None
+        return (
+            f"These are partial sums: {count} account(s) lack days. The worst, {worst.source}"
+            f" {worst.account_id}, has {worst.days_with_data} of {self.dates.days} days."
+        )
+
     def with_completeness(self) -> DataFrame:
         """The rows with `complete`: whether every account that may feed a row has all its days."""
         keys = [name for name in (*ACCOUNT, "account_name") if name in self.dimensions]
@@ -112,7 +122,8 @@ def query_metrics(
     dates = resolve_range(today, date_preset, date_from, date_to)
     previous = None if compare is None else dates.shifted(compare)
     roles = _FieldRoles.of(catalog, report, sources)
-    dimensions, metrics = roles.split([*fields, "account_name"] if brand and fields else fields)
+    fields = list(dict.fromkeys([*fields, "account_name"] if brand and fields else fields))
+    dimensions, metrics = roles.split(fields)
     roles.require_dimensions(filters or {})
 
     chosen = metric_operators.select_facts(facts, report, sources, filters)
@@ -131,8 +142,10 @@ def query_metrics(
         rows = metric_operators.compare(chosen, dimensions, metrics, dates.holds(), previous.holds())
     if brand and report != CORE:
         # Brands are the names on core rows; a name found only in a breakdown is not one.
-        known = join_lookup(rows, names, ["account_name"], dimensions, "left_semi")
-        rows = known.select(*rows.columns)
+        rows = join_lookup(rows, names, ["account_name"], dimensions, "left_semi")
+    suffixes = metric_operators.COMPARISON_SUFFIXES if previous else [""]
+    asked = (name + suffix for name in fields for suffix in suffixes)
+    rows = rows.select(*(name for name in asked if name in rows.columns))
     return MetricResult(rows, tuple(dimensions), report, dates, previous, facts, in_scope)
 
 
@@ -162,8 +175,7 @@ class _FieldRoles:
             raise ValueError(f"ask for at least one field from {sorted(known)}")
         if unknown := [name for name in fields if name not in known]:
             raise ValueError(f"unknown fields {unknown}; choose from {sorted(known)}")
-        once = dict.fromkeys(fields)
-        return [n for n in once if n in self.dimensions], [n for n in once if n in self.metrics]
+        return [n for n in fields if n in self.dimensions], [n for n in fields if n in self.metrics]
 
     def require_dimensions(self, filters: Mapping[str, object]) -> None:
         if unknown := [name for name in filters if name not in self.dimensions]:

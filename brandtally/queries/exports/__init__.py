@@ -20,7 +20,7 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """This year's daily ad spend by campaign, as CSV."""
     tables = Tables(spark, folder)
     fields = ("campaign", "spend", "date", "account_name", "clicks")
-    rows = ask(tables, *fields, sources=AD_SOURCES, date_preset="ytd").rows.select(*fields)
+    rows = ask(tables, *fields, sources=AD_SOURCES, date_preset="ytd").rows
     return new_warehouse(tables).exports.write("ad_spend.csv", rows).read()
 
 

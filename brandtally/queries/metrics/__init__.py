@@ -83,7 +83,7 @@ def filter_extras_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_brand(spark: SparkSession, folder: str) -> DataFrame:
     """This year's sessions and engagement by channel, for each brand with "cycles" in its name."""
-    fields = ("channel", "sessions", "engagement_rate")
+    fields = ("channel", "account_name", "sessions", "engagement_rate")
     tables = Tables(spark, folder)
     return ask(tables, *fields, report="channels", date_preset="ytd", brand="CYCLES").rows
 

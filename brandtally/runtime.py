@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -9,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,6 +57,20 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember the expressions that a function builds, for as long as their Spark context lives.
+
+    Every column operation is a call into the JVM, which adds up in jobs that run per chunk or batch.
+    """
+    remembered = functools.lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @functools.wraps(build)
+    def recall(*arguments):
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return recall
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

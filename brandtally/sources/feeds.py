@@ -54,19 +54,18 @@ class PageFeed:
     def _choose_loads(
         self, source: str, reports: Sequence[str], dates: DateRange
     ) -> dict[str, int]:
-        complete = F.col("status") == COMPLETE
-        age = F.struct("loaded_at", "load_id")
-        per_report = (
+        """Each report's load. Only the manifests of this very range, a few tries, are collected."""
+        tries = (
             self.loads.where((F.col("source") == source) & F.col("report").isin(list(reports)))
             .where(f"date_from = DATE '{dates.start}' AND date_to = DATE '{dates.end}'")
-            .groupBy("report")
-            .agg(F.max(F.when(complete, age))["load_id"], F.min_by(complete, age))
+            .select("loaded_at", "load_id", "report", "status")
         )
-        return {
-            report: newest
-            for report, newest, first_was_complete in per_report.collect()
-            if newest is not None and (first_was_complete or self.accept_retries)
-        }
+        chosen, first_status = {}, {}
+        for _, load_id, report, status in sorted(tries.collect()):
+            first_status.setdefault(report, status)
+            if status == COMPLETE and (self.accept_retries or first_status[report] == COMPLETE):
+                chosen[report] = load_id
+        return chosen
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from brandtally.functions.text import display_name, is_branded
 from brandtally.operators.skew import join_lookup
 from brandtally.operators.validation import check_drafts, draft_columns, with_evidence
+from brandtally.runtime import built_once
 from brandtally.sources.layouts import PageLayout
 
 COMPLETE = "complete"
@@ -40,17 +41,22 @@ def explode_records(pages: DataFrame, layout: PageLayout) -> DataFrame:
 
     Only an unreadable page keeps its `payload`.
     """
-    page = F.col("_page")
+    page, parts = _page_columns(layout)
     carried = [name for name in pages.columns if name != "payload"]
-    opened = pages.withColumn("_page", layout.parse(F.col("payload"))).select(
-        *carried,
+    opened = pages.withColumn("_page", page).select(*carried, *parts)
+    exploded = opened.select("*", F.posexplode_outer("_records").alias("record_no", "record"))
+    return exploded.drop("_records").where("record_no IS NOT NULL OR NOT readable")
+
+
+@built_once
+def _page_columns(layout: PageLayout) -> tuple[Column, list[Column]]:
+    page = F.col("_page")
+    return layout.parse(F.col("payload")), [
         page.isNotNull().alias("readable"),
         F.when(page.isNull(), F.col("payload")).alias("payload"),
         layout.header(page).alias("header"),
         layout.records(page).alias("_records"),
-    )
-    exploded = opened.select("*", F.posexplode_outer("_records").alias("record_no", "record"))
-    return exploded.drop("_records").where("record_no IS NOT NULL OR NOT readable")
+    ]
 
 
 def check_pages(
@@ -61,10 +67,19 @@ def check_pages(
     Bad records and unreadable pages come out as rejected rows; overflow buckets are left out.
     `settings` supply account labels and brand terms, and are joined per page rather than per record.
     """
-    source = layout.source
-    records = explode_records(_with_settings(pages, settings, source.name), layout)
+    records = explode_records(_with_settings(pages, settings, layout.source.name), layout)
+    drafts = records.where(~layout.is_overflow()).select(
+        "report", "load_id", "page_no", "date_from", "date_to", "payload", "record", *_draft(layout)
+    )
+    checked = check_drafts(drafts, F.expr("date BETWEEN date_from AND date_to"))
+    origin = F.format_string("load %d, account %s, page %d", *PAGE_KEY)
+    raw = F.coalesce(F.to_json("record"), "payload")
+    return with_evidence(checked, origin, raw).drop("page_no", "date_from", "date_to", "payload")
 
-    account_id = F.col("account_id")
+
+@built_once
+def _draft(layout: PageLayout) -> list[Column]:
+    source, account_id = layout.source, F.col("account_id")
     fields = layout.fields() | {
         "account_id": account_id,
         "account_name": display_name(source, account_id, F.col("label"), account_id),
@@ -73,17 +88,11 @@ def check_pages(
     if tagged:
         branded = is_branded(fields["query"], F.col("brand_terms"))
         fields["branded"] = F.when(F.col("report").isin(tagged), branded)
-
-    drafts = records.where(~layout.is_overflow()).select(
+    return [
         F.lit(source.name).alias("source"),
-        *("report", "load_id", "page_no", "date_from", "date_to", "payload", "record"),
         *draft_columns(fields),
         F.when(~F.col("readable"), UNREADABLE_PAGE).alias("reject_reason"),
-    )
-    checked = check_drafts(drafts, F.expr("date BETWEEN date_from AND date_to"))
-    origin = F.format_string("load %d, account %s, page %d", *PAGE_KEY)
-    raw = F.coalesce(F.to_json("record"), "payload")
-    return with_evidence(checked, origin, raw).drop("page_no", "date_from", "date_to", "payload")
+    ]
 
 
 def _with_settings(pages: DataFrame, settings: DataFrame | None, source: str) -> DataFrame:

@@ -8,13 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandtally.catalog import IDENTIFIER, require_identifiers
 from brandtally.dates import DateRange
 from brandtally.facts import FACT_COLUMNS, FACT_SCHEMA, parse_extras, report_name
 from brandtally.functions.aggregates import any_of
 from brandtally.functions.days import month_of
-from brandtally.storage.published import PartitionFilter, PublishedTable, no_partition
+from brandtally.storage.published import PublishedTable, no_partition
 
-_PARTITION_BY = ("source", "report", "month")
+_SHAPE = ("source", "report")
+_PARTITION_BY = (*_SHAPE, "month")
+_STORED_SCHEMA = f"{FACT_SCHEMA}, month date, odd_shape struct<source string, report string>"
+# Imported rows may have names that no catalog accepts and no folder can bear. They share the
+# partition called this and keep their names in `odd_shape`.
+_ODD = "-"
 
 
 def _touches_month(dates: DateRange, month: str) -> bool:
@@ -29,9 +35,11 @@ class Slice:
     report: str
     dates: DateRange
 
+    def __post_init__(self) -> None:
+        require_identifiers(self.source, self.report)
+
     def holds(self) -> Column:
-        of_report = (F.col("source") == self.source) & (F.col("report") == self.report)
-        return of_report & self.dates.holds()
+        return F.expr(f"source = '{self.source}' AND report = '{self.report}'") & self.dates.holds()
 
     def touches(self, source: str, report: str, month: str) -> bool:
         return (source, report) == (self.source, self.report) and _touches_month(self.dates, month)
@@ -41,7 +49,7 @@ class FactTable:
     """Fact rows in Parquet, partitioned by source, report and month and sorted by date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.files = PublishedTable(spark, path, f"{FACT_SCHEMA}, month date", _PARTITION_BY)
+        self.files = PublishedTable(spark, path, _STORED_SCHEMA, _PARTITION_BY)
 
     @property
     def release(self) -> int:
@@ -62,12 +70,18 @@ class FactTable:
 
         def wanted(source: str, report: str, month: str) -> bool:
             return (
-                (not sources or source in sources)
+                source != _ODD
+                and (not sources or source in sources)
                 and (not reports or report in reports)
                 and (dates is None or _touches_month(dates, month))
             )
 
-        rows = self._rows(wanted, release)
+        release = self.release if release is None else release
+        odd = self.files.read(lambda source, *_: source == _ODD, release)
+        odd = odd.drop(*_SHAPE).select("*", "odd_shape.*")
+        for column, names in zip(_SHAPE, (sources, reports), strict=True):
+            odd = odd.where(F.col(column).isin(list(names))) if names else odd
+        rows = self.files.read(wanted, release).unionByName(odd).select(*FACT_COLUMNS)
         return rows if dates is None else rows.where(dates.holds())
 
     def load(self, rows: DataFrame) -> int:
@@ -93,20 +107,21 @@ class FactTable:
         new = rows.select(*FACT_COLUMNS).withColumn(
             "date", F.when(inside, F.col("date")).otherwise(refusal)
         )
-        kept = self._rows(touched).where(~inside)
+        kept = self.files.read(touched).select(*FACT_COLUMNS).where(~inside)
         return self.files.replace_partitions(_laid_out(kept.unionByName(new)), touched).number
 
     def clear(self, piece: Slice) -> int:
         """Replace a slice with no rows."""
-        return self.replace([piece], self._rows(no_partition))
-
-    def _rows(self, where: PartitionFilter, release: int | None = None) -> DataFrame:
-        # Spark reads a partition value that was empty text back as null.
-        return self.files.read(where, release).drop("month").fillna("", ["source", "report"])
+        return self.replace([piece], self.files.read(no_partition))
 
 
 def _laid_out(rows: DataFrame) -> DataFrame:
     """Arrange rows into few, evenly sized files; rebalancing splits a partition that is large."""
-    placed = rows.select(*FACT_COLUMNS, month_of("date").alias("month"))
+    is_plain = F.concat_ws("/", *_SHAPE).rlike(rf"\A{IDENTIFIER}/{IDENTIFIER}\z")
+    placed = rows.select(
+        *FACT_COLUMNS,
+        month_of("date").alias("month"),
+        F.when(~is_plain, F.struct(*_SHAPE)).alias("odd_shape"),
+    ).withColumns({name: F.expr(f"IF(odd_shape IS NULL, {name}, '{_ODD}')") for name in _SHAPE})
     balanced = placed.hint("rebalance", *_PARTITION_BY)
     return parse_extras(balanced).sortWithinPartitions(*_PARTITION_BY, "date")
