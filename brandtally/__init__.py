@@ -1 +1,37 @@
 """Marketing analytics on Spark: load platform reports, keep them right, answer questions."""
+
+from brandtally.catalog import BUILT_IN, Catalog, Report, Source
+from brandtally.dates import DateRange, resolve_range
+from brandtally.operators.funnels import Step, funnel
+from brandtally.operators.sessions import WebRules, sessions
+from brandtally.plans.backfill import backfill
+from brandtally.plans.metric_query import query_metrics
+from brandtally.plans.saved_exports import SavedExport, refresh_exports
+from brandtally.plans.sync import sync_source, sync_sources
+from brandtally.sources.feeds import LineFeed, PageFeed, RecordFeed
+from brandtally.sources.tables import Tables
+from brandtally.storage.warehouse import Warehouse
+
+__all__ = [
+    "BUILT_IN",
+    "Catalog",
+    "DateRange",
+    "LineFeed",
+    "PageFeed",
+    "RecordFeed",
+    "Report",
+    "SavedExport",
+    "Source",
+    "Step",
+    "Tables",
+    "Warehouse",
+    "WebRules",
+    "backfill",
+    "funnel",
+    "query_metrics",
+    "refresh_exports",
+    "resolve_range",
+    "sessions",
+    "sync_source",
+    "sync_sources",
+]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from brandtally.functions.parsing import to_number
+from brandtally.runtime import built_once
 
 CORE = "core"
 
@@ -54,6 +55,7 @@ def report_name() -> Column:
     return F.coalesce("report", F.lit(CORE)).alias("report")
 
 
+@built_once
 def in_report(report: str, source: str | None = None) -> Column:
     """Whether a row belongs to a report, as a condition that is pushed down to the scan."""
     condition = F.col("report") == report
@@ -67,6 +69,7 @@ def core_rows(facts: DataFrame, source: str | None = None) -> DataFrame:
     return facts.where(in_report(CORE, source))
 
 
+@built_once
 def extra(key: str) -> Column:
     """An extras value as text; null if the key is absent."""
     return F.col("extras")[key]
@@ -77,6 +80,7 @@ def dimension(name: str) -> Column:
     return F.col(name) if name in CORE_DIMENSIONS else extra(name)
 
 
+@built_once
 def metric(name: str) -> Column:
     """A metric by name, wherever it is stored. An extras value that is no number is null."""
     return F.col(name) if name in CORE_METRICS else to_number(extra(name))

@@ -92,10 +92,14 @@ def discover_accounts(
     twins = listed.groupBy(*siblings).agg((F.count("*") > 1).alias("twin")).where("twin")
     tracked = settings.select(*ACCOUNT, F.lit(True).alias("tracked"))
     active = events.where(recent.holds_time()).select("account_id", F.lit(True).alias("active"))
-
+    # What is known of an account is gathered first, so that the listings meet it in one join.
+    states = (
+        tracked.unionByName(active.withColumn("source", F.lit(GA4.name)), allowMissingColumns=True)
+        .groupBy(*ACCOUNT)
+        .agg(F.max("tracked").alias("tracked"), F.max("active").alias("active"))
+    )
     flagged = join_lookup(listed, twins, siblings, ["account_id"])
-    flagged = join_lookup(flagged, tracked, ACCOUNT, ["login"])
-    flagged = join_lookup(flagged, active.distinct(), ["account_id"], ["login"])
+    flagged = join_lookup(flagged, states, ACCOUNT, siblings, count_in=listed)
     web_twin = F.col("twin") & (F.col("source") == GA4.name)
     return flagged.select(
         *listed.columns,
@@ -145,28 +149,28 @@ def merge_accounts(settings: DataFrame, decisions: DataFrame) -> DataFrame:
     return settings.unionByName(added, allowMissingColumns=True)
 
 
-def with_current_name(
-    rows: DataFrame,
-    settings: DataFrame,
-    spread_by: Sequence[str],
-    name: str = "account_name",
-    catalog: Catalog = BUILT_IN,
-) -> DataFrame:
-    """Put each account's current name in the column `name`, so that its history is one brand."""
-    labelled = join_lookup(rows, settings.select(*ACCOUNT, "label"), ACCOUNT, spread_by)
+def _current_name(catalog: Catalog) -> Column:
     account_id, label, stored = F.col("account_id"), F.col("label"), F.col("account_name")
-    by_source = [
+    by_source = (
         F.when(F.col("source") == source.name, display_name(source, account_id, label, stored))
         for source in catalog
-    ]
-    named = labelled.withColumn(name, F.coalesce(*by_source, non_empty(label), stored))
-    return named.select(*dict.fromkeys((*rows.columns, name)))
+    )
+    return F.coalesce(*by_source, non_empty(label), stored)
+
+
+def relabel(facts: DataFrame, settings: DataFrame, catalog: Catalog = BUILT_IN) -> DataFrame:
+    """The fact rows under their accounts' current names, so that each history is one brand."""
+    labels = settings.select(*ACCOUNT, "label")
+    grain = ["date", "campaign", F.map_values("extras")]
+    labelled = join_lookup(facts, labels, ACCOUNT, grain)
+    return labelled.withColumn("account_name", _current_name(catalog)).select(*facts.columns)
 
 
 def renames(facts: DataFrame, settings: DataFrame, catalog: Catalog = BUILT_IN) -> DataFrame:
     """Every stored account name, the name its rows would get now, and how many rows bear it."""
     stored = facts.groupBy(*ACCOUNT, "account_name").agg(F.count("*").alias("row_count"))
-    return with_current_name(stored, settings, ["account_name"], "new_name", catalog).select(
+    labelled = stored.join(settings.select(*ACCOUNT, "label"), list(ACCOUNT), "left")
+    return labelled.withColumn("new_name", _current_name(catalog)).select(
         *ACCOUNT,
         F.col("account_name").alias("old_name"),
         "new_name",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from brandtally.catalog import BUILT_IN, Catalog
 from brandtally.facts import ACCOUNT, CORE, core_rows, metric
+from brandtally.functions.days import week_of
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -45,13 +46,14 @@ def traffic_anomalies(
     min_days: int = 21,
     catalog: Catalog = BUILT_IN,
 ) -> DataFrame:
-    """The days that lie more than `threshold` robust standard deviations from their `expected` value.
+    """The days more than `threshold` robust standard deviations from their `expected` value.
 
-    The expectation is the median of the days up to `reach_days` away, adjusted for the weekday, on a
-    log scale. The spread is the account's own, but never below the noise of a count of that size.
+    The expectation is the median of the days up to `reach_days` away, adjusted for the weekday, on
+    a log scale. The spread is the account's own, but never below the noise of a count of that size.
     Accounts with fewer than `min_days` days are not judged.
     """
     account = Window.partitionBy(*ACCOUNT)
+    week = Window.partitionBy(*ACCOUNT, week_of("date"))
     weekday = Window.partitionBy(*ACCOUNT, F.weekday("date"))
     nearby = account.orderBy(F.unix_date("date")).rangeBetween(-reach_days, reach_days)
     logged, rhythm, residual = F.col("logged"), F.col("rhythm"), F.col("residual")
@@ -60,8 +62,9 @@ def traffic_anomalies(
     spread = F.greatest(F.median(F.abs(residual)).over(account) * _MAD_TO_SIGMA, counting_noise)
     return (
         daily_traffic(facts, catalog)
+        .repartition(*ACCOUNT)
         .withColumn("logged", F.log1p(F.greatest("value", F.lit(0.0))))
-        .withColumn("swing", logged - F.percentile(logged, 0.5).over(nearby))
+        .withColumn("swing", logged - F.median(logged).over(week))
         .withColumn("rhythm", F.median("swing").over(weekday))
         .withColumn("residual", logged - rhythm - F.percentile(logged - rhythm, 0.5).over(nearby))
         .withColumn("expected", F.greatest(F.expm1(logged - residual), F.lit(0.0)))

@@ -55,8 +55,9 @@ class BrandScores:
 def score_queries(impressions: DataFrame, settings: DataFrame) -> BrandScores:
     """Score each site's named queries from 0 to 1 by how branded they look."""
     totals = search_totals(impressions.where(F.isnotnull("query")), ["account_id", "query"])
+    with_terms = with_site_settings(totals, settings, ["query"], count_in=impressions)
     described = checkpoint(
-        with_site_settings(_with_text_features(totals), settings, ["query"]).select(
+        _with_text_features(with_terms).select(
             *("account_id", "query", "impressions", "clicks"),
             is_branded(F.col("query"), F.col("brand_terms")).alias("branded"),
             F.pmod(F.hash("account_id"), F.lit(FOLDS)).alias("fold"),
@@ -67,8 +68,9 @@ def score_queries(impressions: DataFrame, settings: DataFrame) -> BrandScores:
     cells = described.where(F.isnotnull("branded")).groupBy("fold", "branded", "levels").count()
     weights, auc = _cross_fit(sorted(cells.collect()))
 
-    models = local_table(described.sparkSession, enumerate(weights), "fold int, weights array<double>")
-    logit = F.aggregate("levels", F.lit(0.0), lambda so_far, level: so_far + F.col("weights")[level])
+    spark = described.sparkSession
+    models = local_table(spark, enumerate(weights), "fold int, weights array<double>")
+    logit = F.aggregate("levels", F.lit(0.0), lambda so_far, at: so_far + F.col("weights")[at])
     scored = described.join(F.broadcast(models), "fold").select(
         *("account_id", "query", "impressions", "clicks", "branded"),
         (1 / (1 + F.exp(-logit))).alias("score"),
@@ -115,7 +117,10 @@ def _with_text_features(totals: DataFrame) -> DataFrame:
     pieces = F.regexp_extract_all(F.array_max(by_length)["text"], F.lit("(?=(...))"), 1)
     found = F.filter("pieces", lambda piece: F.array_join("word_list", "").contains(piece))
     return totals.withColumns({"pieces": pieces, "word_list": _words(F.col("query"))}).withColumns(
-        {"name_overlap": F.try_divide(F.size(found), F.size("pieces")), "words": F.size("word_list")}
+        {
+            "name_overlap": F.try_divide(F.size(found), F.size("pieces")),
+            "words": F.size("word_list"),
+        }
     )
 
 
@@ -123,7 +128,8 @@ def _levels() -> Column:
     """For each feature, the index of the weight of the level it is at. Unknown counts as lowest."""
 
     def level(name: str, first_weight: int) -> Column:
-        passed = F.filter(F.lit(list(_BOUNDS[name])), lambda bound: F.col(name) > bound)
+        # Rounded, a mean that lies on a bound gets the same level however its sum was ordered.
+        passed = F.filter(F.lit(list(_BOUNDS[name])), lambda bound: F.round(name, 9) > bound)
         return F.size(passed) + first_weight
 
     return F.array(*map(level, _BOUNDS, _FIRST_WEIGHTS))

@@ -11,7 +11,7 @@ from brandtally.facts import ACCOUNT, CORE, core_rows, extra, in_report, metric
 from brandtally.functions.aggregates import any_of, sum_where, total
 from brandtally.functions.days import month_of, week_of
 from brandtally.functions.rates import rate
-from brandtally.operators.skew import join_lookup
+from brandtally.runtime import computed_once
 
 AD_SOURCES = (GOOGLE_ADS.name, META_ADS.name)
 ORGANIC_CHANNEL = "Organic Search"
@@ -57,10 +57,8 @@ def device_mix(facts: DataFrame, dates: DateRange) -> DataFrame:
         .groupBy(*ACCOUNT, F.lower(extra("device")).alias("device"))
         .agg(total(traffic).alias("traffic"))
     )
-    by_account = by_device.groupBy(*ACCOUNT).agg(F.sum("traffic").alias("all_devices"))
-    return join_lookup(by_device, by_account, ACCOUNT, ["device"], "inner").select(
-        *by_device.columns, F.try_divide("traffic", "all_devices").alias("share")
-    )
+    all_devices = F.sum("traffic").over(Window.partitionBy(*ACCOUNT))
+    return by_device.withColumn("share", F.try_divide("traffic", all_devices))
 
 
 def new_vs_returning(facts: DataFrame) -> DataFrame:
@@ -87,9 +85,9 @@ def search_position_trend(facts: DataFrame) -> DataFrame:
     Stored positions are daily means, so they are weighted by impressions and never added.
     """
     weight = F.when(F.isnotnull("position") & (F.col("impressions") > 0), F.col("impressions"))
+    pages = facts.where(in_report("pages", GSC.name))
     weekly = (
-        facts.where(in_report("pages", GSC.name))
-        .withColumns({"page": extra("page"), "position": metric("position")})
+        computed_once(pages, page=extra("page"), position=metric("position"))
         .where(F.isnotnull("page"))
         .groupBy("account_id", "page", week_of("date").alias("week"))
         .agg(
@@ -100,7 +98,8 @@ def search_position_trend(facts: DataFrame) -> DataFrame:
     )
     weeks = Window.partitionBy("account_id", "page").orderBy("week")
     follows_directly = F.lag("week").over(weeks) == F.date_sub("week", 7)
-    return weekly.withColumn("position_prev", F.when(follows_directly, F.lag("position").over(weeks)))
+    previous = F.when(follows_directly, F.lag("position").over(weeks))
+    return weekly.withColumn("position_prev", previous)
 
 
 def campaign_performance(facts: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from brandtally.dates import DateRange
 from brandtally.facts import ACCOUNT, core_rows, in_report, report_name
 from brandtally.functions.days import day_list, missing_days
-from brandtally.operators.skew import join_lookup
 
 
 def spans(facts: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
@@ -45,7 +44,7 @@ def account_history(facts: DataFrame, source: str | None = None) -> DataFrame:
     """`account_spans` with `missing`, the days inside a span without a core row under any name."""
     days = _day_sets(core_rows(facts, source))
     missing = missing_days(F.col("first_date"), F.col("latest_date"), F.col("days"))
-    named = join_lookup(account_spans(facts, source), days, ACCOUNT, ["account_name"])
+    named = account_spans(facts, source).join(days, list(ACCOUNT))
     return named.withColumn("missing", missing).drop("days")
 
 

@@ -69,7 +69,7 @@ def forecast_sessions(
 
 
 def _fit(training: DataFrame, model: ForecastModel) -> DataFrame:
-    """Per account the `level`, and `last_week` with each day's sessions and rhythm, newest first."""
+    """Per account the `level`, and the sessions and rhythm of `last_week`, newest day first."""
     age, sessions = F.col("age"), F.greatest("sessions", F.lit(0))
     account = Window.partitionBy("account_id")
     week = Window.partitionBy("account_id", F.floor(age / 7))

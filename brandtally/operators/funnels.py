@@ -20,6 +20,7 @@ from brandtally.functions.days import seconds_between, time_slot
 from brandtally.functions.text import non_empty
 from brandtally.operators.sessions import USER
 from brandtally.operators.skew import exact_median, join_lookup
+from brandtally.runtime import built_once, computed_once
 
 MIN_STEPS, MAX_STEPS = 2, 10
 BLOCK_SECONDS = 60
@@ -33,8 +34,8 @@ STEP_FAULT = "every step needs a name and an event"
 class Step:
     """An event name, and optionally a test of one parameter.
 
-    The parameter must contain `param_value`, or equal it if `match_mode` is `exact`. `page` is short
-    for a test of the page's address. Case matters.
+    The parameter must contain `param_value`, or equal it if `match_mode` is `exact`. `page` is
+    short for a test of the page's address. Case matters.
     """
 
     name: str
@@ -56,37 +57,53 @@ def validate_steps(steps: Sequence[Step]) -> None:
         raise ValueError(STEP_FAULT)
 
 
-def _matches(step: Column) -> Column:
-    """Whether the event in the current row matches a step, given as a struct like `Step`."""
+def _as_test(step: Column, index: Column) -> Column:
+    """A step, given as a struct like `Step`, reduced to its `bit` and what it asks of an event."""
     key = F.coalesce(non_empty(step["param_name"]), F.when(step["page"] != "", PAGE_PARAMETER))
     wanted = F.coalesce(step["param_value"], step["page"])
+    return F.struct(
+        F.pow(2, index).cast("int").alias("bit"),
+        step["event"].alias("event"),
+        F.when(wanted.isNotNull(), key).alias("key"),
+        wanted.alias("wanted"),
+        (step["match_mode"] == "exact").alias("exact"),
+    )
+
+
+def _bit_if_passed(test: Column) -> Column:
+    """The test's bit if the event in the current row passes it, else 0."""
 
     def passes(parameter: Column) -> Column:
-        value = parameter["value"]
-        test = F.when(step["match_mode"] == "exact", value == wanted)
-        return (parameter["key"] == key) & test.otherwise(value.contains(wanted))
+        value, wanted = parameter["value"], test["wanted"]
+        matches = F.when(test["exact"], value == wanted).otherwise(value.contains(wanted))
+        return (parameter["key"] == test["key"]) & matches
 
-    untested = key.isNull() | wanted.isNull()
-    return (F.col("event") == step["event"]) & (untested | F.exists("params", passes))
+    passed = (F.col("event") == test["event"]) & (test["key"].isNull() | F.exists("params", passes))
+    return F.when(passed, test["bit"]).otherwise(0)
 
 
-def _step_bits(steps: Column) -> Column:
-    """The steps that the current event matches, as a number in which bit 0 is the first step."""
-    zero = F.lit(0)
-    return F.aggregate(
-        F.reverse(steps), zero, lambda bits, s: bits * 2 + F.coalesce(_matches(s).cast("int"), zero)
-    )
+@built_once
+def _step_bits(steps: tuple[Step, ...]) -> Column:
+    tests = (_as_test(step.as_column(), F.lit(index)) for index, step in enumerate(steps))
+    return sum(map(_bit_if_passed, tests))
 
 
 def step_hits(events: DataFrame, steps: Sequence[Step], carry: Sequence[str] = ()) -> DataFrame:
-    """The users' events that match any step, each as a `hit`: its time, id, steps and `carry`."""
+    """The users' events that match any step, each as a `hit`.
+
+    A hit holds the event's `ts`, `event_id` and `carry` columns, and the `steps` that it matches as
+    a number whose lowest bit is the first step.
+    """
     validate_steps(steps)
-    bits = _step_bits(F.array(*(step.as_column() for step in steps)))
-    return (
-        events.where(F.isnotnull("user_id") & F.col("event").isin([s.event for s in steps]))
-        .select(*USER, F.struct("ts", "event_id", bits.alias("steps"), *carry).alias("hit"))
-        .where("hit.steps != 0")
-    )
+    named = events.where(F.isnotnull("user_id") & F.col("event").isin([s.event for s in steps]))
+    return _as_hits(named, USER, _step_bits(tuple(steps)), carry)
+
+
+def _as_hits(
+    events: DataFrame, keys: Sequence[str], bits: Column, carry: Sequence[str] = ()
+) -> DataFrame:
+    matching = computed_once(events, steps=bits).where("steps != 0")
+    return matching.select(*keys, F.struct("ts", "event_id", "steps", *carry).alias("hit"))
 
 
 def _walk(hits: Column, done: Column) -> Column:
@@ -209,20 +226,20 @@ def run_saved_funnels(definitions: DataFrame, events: DataFrame) -> SavedFunnels
     judged = definitions.withColumn("reason", fault.when(incomplete, STEP_FAULT))
     refused = judged.where(F.isnotnull("reason")).select("funnel_id", "account_id", "reason")
 
-    meaning = ["account_id", "date_from", "date_to", "steps"]
-    valid = judged.where(F.isnull("reason"))
+    valid = judged.where(F.isnull("reason")).withColumn("tests", F.transform("steps", _as_test))
+    meaning = ["account_id", "date_from", "date_to", "tests"]
     distinct = valid.groupBy(*meaning).agg(F.min("funnel_id").alias("definition"))
-    by_event = distinct.withColumn("event", F.explode(F.array_distinct("steps.event")))
+    by_event = distinct.withColumn("event", F.explode(F.array_distinct("tests.event"))).withColumn(
+        "tests", F.filter("tests", lambda test: test["event"] == F.col("event"))
+    )
 
     known = events.where(F.isnotnull("user_id")).select(*USER, "ts", "event_id", "event", "params")
-    hit = F.struct("ts", "event_id", _step_bits(F.col("steps")).alias("steps"))
-    hits = (
-        join_lookup(known, by_event, ["account_id", "event"], ["event_id"], "inner")
-        .where(F.to_date("ts").between(F.col("date_from"), F.col("date_to")))
-        .select("definition", "user_id", hit.alias("hit"))
-        .where("hit.steps != 0")
-    )
-    depths = user_paths(hits, ["definition", "user_id"]).withColumn("depth", F.size("path"))
+    paired = join_lookup(known, by_event, ["account_id", "event"], ["event_id"], "inner")
+    in_range = paired.where(F.to_date("ts").between(F.col("date_from"), F.col("date_to")))
+    bits = F.aggregate("tests", F.lit(0), lambda so_far, test: so_far + _bit_if_passed(test))
+    walker = ["definition", "user_id"]
+    paths = user_paths(_as_hits(in_range, walker, bits), walker)
+    depths = paths.withColumn("depth", F.size("path"))
     counts = distinct.join(_users_per_step(depths, ["definition"], MAX_STEPS), "definition")
 
     nobody = F.array_repeat(F.lit(0).cast("bigint"), MAX_STEPS)

@@ -25,7 +25,7 @@ def _last_runs(runs: DataFrame, *columns: str) -> DataFrame:
 def source_status(
     facts: DataFrame, runs: DataFrame, settings: DataFrame, today: date, catalog: Catalog = BUILT_IN
 ) -> DataFrame:
-    """One row per known source. It is active if it has a tracked account; only then can it be late."""
+    """One row per known source. Only an active one, which has a tracked account, can be late."""
     known = local_table(facts.sparkSession, [[source.name] for source in catalog], "source string")
     tracked = settings.select("source", F.lit(True).alias("active")).distinct()
     active = F.col("active")
@@ -56,7 +56,8 @@ def account_health(
     """
     owners = settings.select(*ACCOUNT, "owner")
     behind = days_behind(F.col("source"), F.col("latest_date"), today, catalog)
-    accounts = join_lookup(account_history(facts), owners, ACCOUNT, ["account_name"]).select(
+    owned = account_history(facts).join(owners, list(ACCOUNT), "left")
+    accounts = owned.select(
         *ACCOUNT,
         *("account_name", "row_count", "first_date", "latest_date"),
         F.size("missing").cast("bigint").alias("gap_days"),
@@ -66,7 +67,7 @@ def account_health(
     )
     last = _last_runs(runs, "status", "started_at")
     without_data = last.join(core_rows(facts).select("source").distinct(), "source", "left_anti")
-    with_runs = join_lookup(accounts, last, ["source"], ["account_id"])
+    with_runs = join_lookup(accounts, last, ["source"], ["account_id"], count_in=settings)
     return with_runs.unionByName(without_data, allowMissingColumns=True)
 
 

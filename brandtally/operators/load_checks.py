@@ -48,7 +48,7 @@ def action_totals(
         .groupBy("load_id", "account_id", "campaign_id")
         .agg(
             F.count("*").alias("records"),
-            *(F.sum(sum_actions(actions, kinds)).alias(name) for name, kinds in definitions.items()),
+            *(F.sum(sum_actions(actions, definitions[name])).alias(name) for name in definitions),
         )
     )
 

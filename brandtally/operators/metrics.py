@@ -6,7 +6,7 @@ reduced where it is read. A name that is not a column of the input is looked up
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from brandtally.facts import CORE, CORE_DIMENSIONS, dimension, in_report, metric
 from brandtally.functions.aggregates import any_of, sum_where
 from brandtally.functions.rates import RATES, change_pct, rate
 from brandtally.operators.skew import top_rows
+from brandtally.runtime import built_once, computed_once
 
 COMPARISON_SUFFIXES = ("", "_prev", "_change_pct")
 
@@ -55,7 +56,7 @@ def summarize(facts: DataFrame, dimensions: Sequence[str], metrics: Sequence[str
     if not metrics:
         return rows
     sums = rows.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in summed))
-    return sums.select(*dimensions, *(_from_sums(name, F.col).alias(name) for name in metrics))
+    return sums.select(*dimensions, *map(_from_sums, metrics))
 
 
 def compare(
@@ -79,16 +80,10 @@ def compare(
         *(sum_where(F.col("_now"), F.col(name)).alias(name) for name in summed),
         *(sum_where(F.col("_then"), F.col(name)).alias(f"{name}_prev") for name in summed),
     )
-    pairs = sums.select(
-        *dimensions,
-        *(_from_sums(name, F.col).alias(name) for name in metrics),
-        *(_from_sums(name, _previous).alias(f"{name}_prev") for name in metrics),
-    )
-    columns: list[Column | str] = list(dimensions)
-    for name in metrics:
-        change = change_pct(F.col(name), _previous(name))
-        columns += [name, f"{name}_prev", change.alias(f"{name}_change_pct")]
-    return pairs.select(*columns)
+    values = (_from_sums(name, suffix) for name in metrics for suffix in ("", "_prev"))
+    pairs = sums.select(*dimensions, *values)
+    compared = (column for name in metrics for column in (name, f"{name}_prev", _change(name)))
+    return pairs.select(*dimensions, *compared)
 
 
 def in_each_range(
@@ -123,7 +118,7 @@ def compare_shifts(
     dates: DateRange,
     modes: Sequence[str],
 ) -> DataFrame:
-    """`compare` for several comparison modes in one scan, with `mode`, `prev_from` and `prev_to`."""
+    """`compare` for several modes in one scan, with `mode`, `prev_from` and `prev_to`."""
     shifted = in_each_range(facts, {mode: dates.shifted(mode) for mode in modes}, also=dates)
     named = {"range_name": "mode", "date_from": "prev_from", "date_to": "prev_to"}
     return compare(
@@ -158,8 +153,9 @@ def top_values(
 
     Rows without the dimension, or with a value in `ignore`, do not compete.
     """
-    totals = summarize(facts, ["account_id", name], metrics)
-    named = totals.where(F.isnotnull(name) & ~F.col(name).isin(list(ignore)))
+    values = {name: dimension(name)} | {part: metric(part) for part in _components(metrics)}
+    competes = F.isnotnull(name) & ~F.col(name).isin(list(ignore))
+    named = summarize(computed_once(facts, **values).where(competes), ["account_id", name], metrics)
     order = [F.desc_nulls_last(metrics[0]), F.asc("account_id"), F.asc(name)]
     ranked = top_rows(named, order, limit, per=["account_id"] if per_account else [])
     leading = ["account_id", "rank_no"] if per_account else ["rank_no", "account_id"]
@@ -179,9 +175,13 @@ def _project(facts: DataFrame, dimensions: Sequence[str], summed: Sequence[str])
     )
 
 
-def _previous(name: str) -> Column:
-    return F.col(f"{name}_prev")
+@built_once
+def _from_sums(name: str, suffix: str = "") -> Column:
+    """A metric of the period whose sums are the columns that end in `suffix`."""
+    sums = [F.col(part + suffix) for part in _components([name])]
+    return rate(*sums).alias(name + suffix) if name in RATES else sums[0]
 
 
-def _from_sums(name: str, sum_of: Callable[[str], Column]) -> Column:
-    return rate(*map(sum_of, RATES[name])) if name in RATES else sum_of(name)
+@built_once
+def _change(name: str) -> Column:
+    return change_pct(F.col(name), F.col(f"{name}_prev")).alias(f"{name}_change_pct")

@@ -25,7 +25,7 @@ TOLERANCE = 0.01
 def _against_core(
     facts: DataFrame, keys: Sequence[str], tolerance: float, catalog: Catalog
 ) -> DataFrame:
-    """Per `keys` and reconciled report with rows: `core_total`, `report_total` and `over_count`.
+    """Per `keys` and reconciled report: both totals, `over_count` and whether it `has_rows`.
 
     One scan serves every rule, and the totals meet in an aggregate instead of a join.
     """
@@ -44,10 +44,12 @@ def _against_core(
     )
     comparisons = ", ".join(
         f"""named_struct(
+            'applies', source = '{source}',
             'report', '{report}',
             'metric', '{name}',
             'core_total', coalesce(sum({name}) FILTER (WHERE report = '{CORE}'), 0),
-            'report_total', sum({name}) FILTER (WHERE source = '{source}' AND report = '{report}')
+            'report_total', coalesce(sum({name}) FILTER (WHERE report = '{report}'), 0),
+            'has_rows', bool_or(report = '{report}')
         )"""
         for source, report, name in rules
     )
@@ -60,7 +62,7 @@ def _against_core(
             F.expr(f"array({comparisons})").alias("comparisons"),
         )
         .select(*keys, "account_name", F.inline("comparisons"))
-        .where(F.isnotnull("report_total"))
+        .where("applies")
         .withColumn("over_count", (F.col("core_total") != 0) & (F.col("report_total") > ceiling))
     )
 
@@ -69,7 +71,8 @@ def reconcile(
     facts: DataFrame, dates: DateRange, tolerance: float = TOLERANCE, catalog: Catalog = BUILT_IN
 ) -> DataFrame:
     """How much of each account's core total every breakdown covers, and whether it over-counts."""
-    return _against_core(facts.where(dates.holds()), ACCOUNT, tolerance, catalog).select(
+    compared = _against_core(facts.where(dates.holds()), ACCOUNT, tolerance, catalog)
+    return compared.where("has_rows").select(
         *ACCOUNT,
         "report",
         "core_total",
@@ -103,7 +106,7 @@ def validate_history(
         in_scope &= F.col("source") == catalog.source(source).name
     compared = _against_core(facts.where(in_scope), ACCOUNT, tolerance, catalog)
     return HistoryCheck(
-        compared.where("over_count").select(
+        compared.where("has_rows AND over_count").select(
             *ACCOUNT,
             *("report", "metric", "account_name", "core_total", "report_total"),
             change_pct(F.col("report_total"), F.col("core_total")).alias("overcount_pct"),

@@ -28,7 +28,7 @@ def under_each_report(rows: DataFrame, reports: Sequence[Report]) -> DataFrame:
 
     def entry(report: Report) -> str:
         values = dict(zip(names, report.dimensions))
-        filled = ", ".join(f"CAST({values.get(name, 'NULL')} AS string) AS {name}" for name in names)
+        filled = ", ".join(f"CAST({values.get(n, 'NULL')} AS string) AS {n}" for n in names)
         return f"struct('{report.name}' AS report, {filled})"
 
     return rows.selectExpr("*", f"inline(array({', '.join(map(entry, reports))}))")
@@ -43,7 +43,8 @@ def to_facts(rows: DataFrame, source: Source, reports: Sequence[Report]) -> Data
     for report in reports:
         by_position = dict(zip(report.dimensions, slots(reports)))
         for name in report.fields:
-            cases.setdefault(name, []).append(f"WHEN '{report.name}' THEN {by_position.get(name, name)}")
+            column = by_position.get(name, name)
+            cases.setdefault(name, []).append(f"WHEN '{report.name}' THEN {column}")
     fields = {name: F.expr(f"CASE report {' '.join(whens)} END") for name, whens in cases.items()}
 
     label = F.col("label") if "label" in rows.columns else F.lit(None)
@@ -56,7 +57,7 @@ def to_facts(rows: DataFrame, source: Source, reports: Sequence[Report]) -> Data
         "extras": extras_map({n: value for n, value in fields.items() if n not in FACT_TYPES}),
     }
     return rows.select(
-        *(columns.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in FACT_TYPES.items())
+        *(columns.get(name, F.lit(None)).cast(FACT_TYPES[name]).alias(name) for name in FACT_TYPES)
     )
 
 
@@ -66,7 +67,7 @@ def from_facts(
     values: Mapping[str, str],
     keep: Sequence[str] = ("report", "date", "account_id"),
 ) -> DataFrame:
-    """Fact rows as report rows: the columns in `keep`, the slots, then `values` by name and type."""
+    """Fact rows as report rows: the `keep` columns, the slots, then `values` by name and type."""
 
     def slot(index: int) -> Column:
         return F.coalesce(

@@ -89,7 +89,7 @@ def _restarts(runs: DataFrame, longest_run: timedelta) -> DataFrame:
 
 
 def monthly_reliability(runs: DataFrame) -> DataFrame:
-    """Per source and month: how many runs succeeded, failed or crashed, and what a good one took."""
+    """Per source and month: the runs that succeeded, failed or crashed, and a good one's time."""
     good = F.col("status") == SUCCESS
     duration = seconds_between(F.col("started_at"), F.col("finished_at")).cast("double")
     return (

@@ -28,11 +28,14 @@ def search_totals(impressions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_site_settings(
-    rows: DataFrame, settings: DataFrame, spread_by: Sequence[str | Column]
+    rows: DataFrame,
+    settings: DataFrame,
+    spread_by: Sequence[str | Column],
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each site's `label` and `brand_terms`; both are null for an untracked site."""
+    """Add each site's `label` and `brand_terms` by `join_lookup`; null for an untracked site."""
     sites = settings.where(F.col("source") == GSC.name).select("account_id", "label", "brand_terms")
-    return join_lookup(rows, sites, ["account_id"], spread_by)
+    return join_lookup(rows, sites, ["account_id"], spread_by, count_in=count_in)
 
 
 def search_reports(impressions: DataFrame, settings: DataFrame) -> DataFrame:
@@ -45,8 +48,8 @@ def search_reports(impressions: DataFrame, settings: DataFrame) -> DataFrame:
     repeated = under_each_report(impressions, GSC.reports).where(~is_query | F.isnotnull("dim1"))
     totals = search_totals(repeated, ["report", "date", "account_id", "dim1"])
     branded = F.when(is_query, is_branded(F.col("dim1"), F.col("brand_terms")))
-    tagged = with_site_settings(totals, settings, ["date", "dim1"]).withColumn("branded", branded)
-    return to_facts(tagged, GSC, GSC.reports)
+    with_terms = with_site_settings(totals, settings, ["date", "dim1"], count_in=impressions)
+    return to_facts(with_terms.withColumn("branded", branded), GSC, GSC.reports)
 
 
 def query_page_map(impressions: DataFrame) -> DataFrame:
@@ -84,18 +87,16 @@ def retag_branded(facts: DataFrame, settings: DataFrame) -> DataFrame:
 
 def branded_tag_changes(facts: DataFrame, settings: DataFrame) -> DataFrame:
     """Per site and stored query: the tag under the current terms, and how many rows it changes."""
-    stored = (
-        facts.where(in_report(QUERIES, GSC.name))
-        .groupBy("account_id", extra("query").alias("query"), extra("branded").alias("old_tag"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("clicks").alias("clicks"),
-            F.sum("impressions").alias("impressions"),
-        )
+    rows = facts.where(in_report(QUERIES, GSC.name))
+    tagged_query = extra("query").alias("query"), extra("branded").alias("old_tag")
+    stored = rows.groupBy("account_id", *tagged_query).agg(
+        F.count("*").alias("row_count"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("impressions").alias("impressions"),
     )
     differs = ~F.col("old_tag").eqNullSafe(F.col("branded").cast("string"))
     return (
-        with_site_settings(stored, settings, ["query"])
+        with_site_settings(stored, settings, ["query"], count_in=rows)
         .withColumn("branded", is_branded(F.col("query"), F.col("brand_terms")))
         .groupBy("account_id", "query", "branded")
         .agg(

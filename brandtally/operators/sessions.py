@@ -140,5 +140,5 @@ def slot_sessions(
     if not engagement:
         return numbered.select(*USER, "slot", "session_no")
     session = Window.partitionBy(*USER, "session_no")
-    sums = (F.sum(name).over(session) for name in ("engagement_seconds", "conversions", "pageviews"))
+    sums = (F.sum(n).over(session) for n in ("engagement_seconds", "conversions", "pageviews"))
     return numbered.select(*USER, "slot", "session_no", rules.is_engaged(*sums).alias("engaged"))

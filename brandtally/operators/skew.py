@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from brandtally.runtime import checkpoint, local_table
 
-SALTS = 64
+ROWS_PER_SALT = 100_000
+MOST_SALTED_KEYS = 10_000
+RANKING_SHARDS = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -24,18 +26,34 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str | Column],
     how: str = "left",
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a table with few rows per key.
 
-    A lookup that is checked to be small is broadcast, and `rows` do not move. A larger one is
-    repeated once per salt, and each key's rows are spread over the salts by the values of
-    `spread_by`, so a retried task sends every row the same way. `how` is `inner` or a left join.
+    A lookup that is checked to be small is broadcast, and `rows` do not move. Otherwise each hot
+    key is split into salts by the values of `spread_by`, so that a retried task sends every row the
+    same way, and only those keys' lookup rows are repeated. `how` is `inner` or a left join.
+
+    Hot keys are counted in `rows`, or in `count_in` if `rows` are a costly aggregate of that table.
     """
+    keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    # A key that misses this list has too small a share of the rows to need salting.
+    hot = F.broadcast(
+        (rows if count_in is None else count_in)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), *keys)
+        .limit(MOST_SALTED_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    own_salt, every_salt = F.pmod(F.hash(*spread_by), salts), F.sequence(F.lit(0), salts - 1)
+    salted = rows.join(hot, keys, "left").withColumn("_salt", own_salt)
+    repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(every_salt))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def top_rows(
@@ -58,7 +76,7 @@ def top_rows(
 
     if not per:
         return winners(rows.orderBy(*order).limit(limit))
-    shards = rows.withColumn("_shard", F.spark_partition_id() % SALTS)
+    shards = rows.withColumn("_shard", F.spark_partition_id() % RANKING_SHARDS)
     return winners(winners(shards, *per, "_shard").drop("_shard", rank), *per)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from brandtally.facts import AMOUNTS, CORE_DIMENSIONS, CORE_METRICS, COUNTS, FACT_TYPES
 from brandtally.functions.parsing import to_count, to_day, to_number
-from brandtally.runtime import built_once
+from brandtally.runtime import built_once, computed_once
 
 DRAFT_FIELDS = tuple(name for name in (*CORE_DIMENSIONS, *CORE_METRICS) if name != "source")
 """The core fields that a record supplies. Its source and report come from the load it is in."""
@@ -51,7 +51,7 @@ def check_drafts(drafts: DataFrame, in_range: Column | None = None) -> DataFrame
     """
     fault = _first_fault() if in_range is None else _first_fault().when(~in_range, OUT_OF_RANGE)
     typed = drafts.withColumns(_conversions())
-    return typed.withColumn("reject_reason", F.coalesce("reject_reason", fault)).drop("_text")
+    return computed_once(typed, reject_reason=F.coalesce("reject_reason", fault)).drop("_text")
 
 
 @built_once

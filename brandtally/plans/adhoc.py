@@ -34,7 +34,7 @@ def search_report(
 ) -> DataFrame:
     """Each site's `limit` groups with the most clicks, by any mix of `SEARCH_DIMENSIONS`.
 
-    `account_id`, or a `brand` that matches exactly one site in `settings`, restricts it to one site.
+    `account_id`, or a `brand` that matches exactly one site in `settings`, restricts the report.
     """
     if unknown := [name for name in dimensions if name not in SEARCH_DIMENSIONS]:
         raise ValueError(f"unknown dimensions {unknown}; choose from {list(SEARCH_DIMENSIONS)}")

@@ -17,7 +17,7 @@ from brandtally.functions.rates import RATES
 from brandtally.functions.text import mentions
 from brandtally.operators import metrics as metric_operators
 from brandtally.operators.coverage import completeness, completeness_verdict
-from brandtally.operators.skew import join_lookup, number_rows
+from brandtally.operators.skew import number_rows
 
 BRANDS_IN_ERROR = 50
 
@@ -44,7 +44,9 @@ class MetricResult:
 
     def numbered(self) -> DataFrame:
         """The rows with their place in the standard order as `row_no`."""
-        return number_rows(self.rows, metric_operators.dimension_order(self.dimensions) or [F.lit(0)])
+        if not self.dimensions:
+            return self.rows.withColumn("row_no", F.lit(1).cast("bigint"))
+        return number_rows(self.rows, metric_operators.dimension_order(self.dimensions))
 
     def with_range(self) -> DataFrame:
         """The rows with the resolved range as `date_from` and `date_to`."""
@@ -83,8 +85,7 @@ class MetricResult:
             return self.rows.withColumn("complete", self.verdict.select("complete").scalar())
         accounts = self._completeness(*dict.fromkeys((*ACCOUNT, *keys)))
         flags = accounts.groupBy(*keys).agg(F.bool_and("account_complete").alias("complete"))
-        flagged = join_lookup(self.rows, flags, keys, self.dimensions)
-        return flagged.select(*self.rows.columns, "complete")
+        return self.rows.join(flags, keys, "left").select(*self.rows.columns, "complete")
 
     def _completeness(self, *columns: str) -> DataFrame:
         accounts = self.core_in_scope.select(*columns).distinct()
@@ -139,10 +140,11 @@ def query_metrics(
         rows = metric_operators.summarize(chosen.where(dates.holds()), dimensions, metrics)
     else:
         dimensions = [name for name in dimensions if name != "date"]
-        rows = metric_operators.compare(chosen, dimensions, metrics, dates.holds(), previous.holds())
+        periods = dates.holds(), previous.holds()
+        rows = metric_operators.compare(chosen, dimensions, metrics, *periods)
     if brand and report != CORE:
         # Brands are the names on core rows; a name found only in a breakdown is not one.
-        rows = join_lookup(rows, names, ["account_name"], dimensions, "left_semi")
+        rows = rows.join(names, "account_name", "left_semi")
     suffixes = metric_operators.COMPARISON_SUFFIXES if previous else [""]
     asked = (name + suffix for name in fields for suffix in suffixes)
     rows = rows.select(*(name for name in asked if name in rows.columns))

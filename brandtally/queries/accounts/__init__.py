@@ -28,7 +28,8 @@ def add_accounts(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     listed, settings = listed_accounts(tables["directory_pages"]), tables["account_settings"]
     decisions = checkpoint(accounts.decide_requests(tables["account_requests"], listed, settings))
-    merged = publish(accounts.merge_accounts(settings, decisions), scratch_folder(spark, "settings"))
+    target = scratch_folder(spark, "settings")
+    merged = publish(accounts.merge_accounts(settings, decisions), target)
     outcomes = join_lookup(decisions, merged.drop("brand_terms"), ACCOUNT, ["request_id"])
     return outcomes.select("request_id", *ACCOUNT, "outcome", "label", "owner")
 

@@ -62,8 +62,11 @@ def new_warehouse(tables: Tables) -> Warehouse:
     return Warehouse(tables.spark, scratch_folder(tables.spark, "warehouse"), CATALOG)
 
 
-def working_copy(tables: Tables) -> Warehouse:
-    """A scratch warehouse that starts with the stored facts."""
-    warehouse = new_warehouse(tables)
-    warehouse.facts.load(tables["daily_facts"])
+def working_copy(tables: Tables, source: str | None = None) -> Warehouse:
+    """A scratch warehouse that starts with the stored facts.
+
+    A job on one `source` never opens the partitions of another, so those are not copied for it.
+    """
+    warehouse, stored = new_warehouse(tables), tables["daily_facts"]
+    warehouse.facts.load(stored if source is None else stored.where(stored.source == source))
     return warehouse

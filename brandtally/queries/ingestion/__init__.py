@@ -25,8 +25,9 @@ def _complete_pages(tables: Tables, source: str) -> DataFrame:
 def paged_extract(spark: SparkSession, folder: str) -> DataFrame:
     """How far each tracked account's pages of each complete load can be read."""
     tables = Tables(spark, folder)
-    extracts = paging.plan_extracts(tables["report_loads"], tables["account_settings"])
-    return paging.read_extracts(extracts, paging.landed_pages(tables["report_pages"])).progress
+    supplier = paging.landed_pages(tables["report_pages"])
+    loads, settings = tables["report_loads"], tables["account_settings"]
+    return paging.read_extracts(loads, settings, supplier).progress
 
 
 def normalize_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,7 +47,7 @@ def _page_feed(tables: Tables, **options) -> PageFeed:
 
 def _synced_window(tables: Tables, source: Source, feed: Feed | None = None) -> DataFrame:
     """Sync one source, and read its window back from the written table."""
-    warehouse = working_copy(tables)
+    warehouse = working_copy(tables, source.name)
     sync_source(warehouse, feed or _page_feed(tables), source.name, TODAY)
     return warehouse.facts.read([source.name], dates=SYNC_WINDOW)
 
@@ -166,7 +166,8 @@ def backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     _backfill_platforms(warehouse, _page_feed(tables), resume=True)
 
     def rows_after(run) -> tuple[int, int]:
-        return run.id, warehouse.facts.read([run.source], [CORE], BACKFILL, run.fact_release).count()
+        rows = warehouse.facts.read([run.source], [CORE], BACKFILL, run.fact_release)
+        return run.id, rows.count()
 
     runs = backfill_log(warehouse)
     counts = concurrently(spark, rows_after, runs.select("id", "source", "fact_release").collect())
@@ -192,7 +193,7 @@ def restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     feed = PageFeed(tables["report_loads"], tables["report_pages"])
     deliveries = concurrently(spark, lambda s: feed.deliver(s, [CORE], SYNC_WINDOW), AD_SOURCES)
-    pending = [source for source, found in zip(AD_SOURCES, deliveries, strict=True) if found.reports]
+    pending = [name for name, found in zip(AD_SOURCES, deliveries, strict=True) if found.reports]
 
     old = core_rows(tables.facts).where(F.col("source").isin(pending) & SYNC_WINDOW.holds())
     new = reduce(DataFrame.unionByName, (accepted(d.checked).drop("record") for d in deliveries))

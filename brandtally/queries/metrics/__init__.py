@@ -35,9 +35,10 @@ def select_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aggregate_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Ad results by name, campaign and day over both ad platforms, numbered in the standard order."""
+    """Results of both ad platforms by name, campaign and day, numbered in the standard order."""
     fields = ("account_name", "campaign", "date", *AD_METRICS)
-    return ask(Tables(spark, folder), *fields, sources=AD_SOURCES, date_from=HISTORY.start).numbered()
+    result = ask(Tables(spark, folder), *fields, sources=AD_SOURCES, date_from=HISTORY.start)
+    return result.numbered()
 
 
 def aggregate_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +140,8 @@ def monthly_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def blend_sources(spark: SparkSession, folder: str) -> DataFrame:
     """One daily series over all platforms, each adding the metrics that it has."""
-    metrics = ("impressions", "clicks", "spend", "sessions", "conversions", "views", "watch_minutes")
+    video = ("views", "watch_minutes")
+    metrics = ("impressions", "clicks", "spend", "sessions", "conversions", *video)
     by_source = ask(Tables(spark, folder), "date", "source", *metrics, date_from=HISTORY.start).rows
     sums = (F.sum(name).alias(name) for name in metrics)
     return by_source.groupBy("date").agg(F.count("*").alias("sources"), *sums)
@@ -147,7 +149,8 @@ def blend_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether last month's page figures are partial sums, and which account lacks the most days."""
-    result = ask(Tables(spark, folder), "page", "pageviews", report="pages", date_preset="last_month")
+    tables = Tables(spark, folder)
+    result = ask(tables, "page", "pageviews", report="pages", date_preset="last_month")
     verdict = result.verdict.select(F.struct("*")).scalar()
     this_account = F.struct("days_with_data", *ACCOUNT)
     return result.accounts.withColumn("verdict", verdict).select(

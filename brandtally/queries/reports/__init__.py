@@ -61,4 +61,5 @@ def ad_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
 def brand_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each brand's web, organic, search and ad figures for every month of this year."""
     tables = Tables(spark, folder)
-    return client_reports.brand_monthly_report(tables.facts, tables["account_settings"], YEAR_TO_DATE)
+    settings = tables["account_settings"]
+    return client_reports.brand_monthly_report(tables.facts, settings, YEAR_TO_DATE)

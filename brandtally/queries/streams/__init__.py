@@ -22,9 +22,9 @@ def stream_restatements(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = working_copy(tables)
     job = RestatementStream(warehouse, lambda: tables["report_pages"], tables["account_settings"])
     job.catch_up(tables.stream("report_loads"))
-    days = daily_summary(warehouse.facts.read())
-    covered = job.winners().join(days, ["source", "report", "date"], "left")
-    return covered.fillna(0, ["row_count", "accounts"])
+    winners, day = job.winners(), ["source", "report", "date"]
+    loaded = daily_summary(warehouse.facts.read().join(winners, day, "left_semi"))
+    return winners.join(loaded, day, "left").fillna(0, ["row_count", "accounts"])
 
 
 def stream_connector_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,7 @@ def run_saved_funnels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_unique_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Write daily user sketches, and estimate the distinct users of three ranges from them alone."""
+    """Write daily user sketches, and estimate three ranges' distinct users from them alone."""
     daily = sketches.daily_user_sketches(Tables(spark, folder)["web_events"])
     written = publish(daily, scratch_folder(spark, "user-sketches"))
     ranges = {name: resolve_range(TODAY, name) for name in ("last_7d", "last_30d", "ytd")}

@@ -11,7 +11,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,9 +35,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="brandtally-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if folder not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -57,10 +59,21 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Add or replace columns that are costly to compute and will be filtered on.
+
+    The optimizer pushes a filter below a projection by copying the expressions it tests, which
+    would parse each JSON text twice. It cannot push one below the generator that yields them.
+    """
+    kept = (name for name in rows.columns if name not in columns)
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*kept, F.inline(F.array(values)))
+
+
 def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
     """Remember the expressions that a function builds, for as long as their Spark context lives.
 
-    Every column operation is a call into the JVM, which adds up in jobs that run per chunk or batch.
+    Every column operation is a call into the JVM, which adds up over many chunks or batches.
     """
     remembered = functools.lru_cache(lambda _context, *arguments: build(*arguments))
 

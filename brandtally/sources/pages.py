@@ -6,7 +6,7 @@ its pages hold the platform's replies per account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandtally.functions.text import display_name, is_branded
@@ -65,7 +65,7 @@ def check_pages(
     """Checked rows for the result of `pages_of`, with their `load_id` and raw `record`.
 
     Bad records and unreadable pages come out as rejected rows; overflow buckets are left out.
-    `settings` supply account labels and brand terms, and are joined per page rather than per record.
+    `settings` supply account labels and brand terms, and are joined per page, not per record.
     """
     records = explode_records(_with_settings(pages, settings, layout.source.name), layout)
     drafts = records.where(~layout.is_overflow()).select(

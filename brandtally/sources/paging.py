@@ -90,32 +90,32 @@ class PagedExtracts:
         return explode_records(pages, layout).select(*PAGE_KEY, "record_no", "report", *fields)
 
 
-def plan_extracts(loads: DataFrame, settings: DataFrame) -> DataFrame:
-    """One extract per complete load and account that is tracked for the load's source."""
-    manifests = complete_loads(loads).drop("loaded_at", "status")
-    accounts = settings.select("source", "account_id")
-    return join_lookup(accounts, manifests, ["source"], ["account_id"], "inner")
-
-
 def read_extracts(
-    extracts: DataFrame, supplier: PageSupplier, layouts: Mapping[str, PageLayout] = LAYOUTS
+    loads: DataFrame,
+    settings: DataFrame,
+    supplier: PageSupplier,
+    layouts: Mapping[str, PageLayout] = LAYOUTS,
 ) -> PagedExtracts:
-    """Follow every extract's pages from page 0 to its end.
+    """Follow the pages of every complete load and tracked account from page 0 to their end.
 
-    Pages are measured in parallel and the end is found from their lengths alone, so an account with
-    very many pages is not read by a single task.
+    Pages are measured where they are read, and the end is found from their lengths alone. No
+    payload is shuffled for that, and an account with very many pages is not left to a single task.
     """
-    supplied = join_lookup(supplier(extracts), extracts, EXTRACT_KEY, ["page_no"], "inner")
-    pages = supplied.where("page_no >= 0").dropDuplicates(list(PAGE_KEY))
-    lengths = checkpoint(pages.select(*PAGE_KEY, "page_size", _length(layouts).alias("length")))
-
-    ends = _last_pages(lengths)
+    manifests = complete_loads(loads).drop("loaded_at", "status")
+    accounts = settings.select("source", "account_id")
+    extracts = join_lookup(accounts, manifests, ["source"], ["account_id"], "inner")
+    supplied = supplier(extracts).where("page_no >= 0")
+    pages = join_lookup(supplied, manifests, ["load_id"], ["account_id", "page_no"], "inner")
+    measured = pages.select(*PAGE_KEY, "page_size", _length(layouts).alias("length"))
+    lengths = checkpoint(measured.distinct())
+
+    wanted = extracts.select(*EXTRACT_KEY)
+    ends = _last_pages(lengths).join(wanted, list(EXTRACT_KEY), "left_semi")
     read = join_lookup(lengths, ends, EXTRACT_KEY, ["page_no"], "inner").where(
         "page_no <= last_page AND length IS NOT NULL"
     )
-    unread = extracts.select(*EXTRACT_KEY)
     progress = (
-        read.unionByName(unread, allowMissingColumns=True)
+        read.unionByName(wanted, allowMissingColumns=True)
         .groupBy(*EXTRACT_KEY)
         .agg(
             F.count("page_no").alias("pages_read"),
@@ -123,7 +123,8 @@ def read_extracts(
             (F.count_if(F.expr("page_no = last_page")) > 0).alias("finished"),
         )
     )
-    return PagedExtracts(progress, pages.join(read, list(PAGE_KEY), "left_semi"))
+    delivered = pages.dropDuplicates(list(PAGE_KEY)).join(read, list(PAGE_KEY), "left_semi")
+    return PagedExtracts(progress, delivered)
 
 
 def _length(layouts: Mapping[str, PageLayout]) -> Column:
@@ -131,7 +132,8 @@ def _length(layouts: Mapping[str, PageLayout]) -> Column:
 
     def length(layout: PageLayout) -> Column:
         def count(page: Column) -> Column:
-            return F.when(page.isNotNull(), F.coalesce(F.array_size(layout.records(page)), F.lit(0)))
+            listed = F.array_size(layout.records(page))
+            return F.when(page.isNotNull(), F.coalesce(listed, F.lit(0)))
 
         return F.transform(F.array(layout.parse(F.col("payload"))), count)[0]
 

@@ -23,6 +23,10 @@ _STORED_SCHEMA = f"{FACT_SCHEMA}, month date, odd_shape struct<source string, re
 _ODD = "-"
 
 
+def _is_odd(source: str, *_: str) -> bool:
+    return source == _ODD
+
+
 def _touches_month(dates: DateRange, month: str) -> bool:
     return dates.start.replace(day=1).isoformat() <= month <= dates.end.isoformat()
 
@@ -70,18 +74,20 @@ class FactTable:
 
         def wanted(source: str, report: str, month: str) -> bool:
             return (
-                source != _ODD
+                not _is_odd(source)
                 and (not sources or source in sources)
                 and (not reports or report in reports)
                 and (dates is None or _touches_month(dates, month))
             )
 
         release = self.release if release is None else release
-        odd = self.files.read(lambda source, *_: source == _ODD, release)
-        odd = odd.drop(*_SHAPE).select("*", "odd_shape.*")
-        for column, names in zip(_SHAPE, (sources, reports), strict=True):
-            odd = odd.where(F.col(column).isin(list(names))) if names else odd
-        rows = self.files.read(wanted, release).unionByName(odd).select(*FACT_COLUMNS)
+        rows = self.files.read(wanted, release)
+        if self.files.folders(_is_odd, release):
+            odd = self.files.read(_is_odd, release).drop(*_SHAPE).select("*", "odd_shape.*")
+            for column, names in zip(_SHAPE, (sources, reports), strict=True):
+                odd = odd.where(F.col(column).isin(list(names))) if names else odd
+            rows = rows.unionByName(odd)
+        rows = rows.drop("month", "odd_shape")
         return rows if dates is None else rows.where(dates.holds())
 
     def load(self, rows: DataFrame) -> int:

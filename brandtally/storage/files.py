@@ -30,6 +30,11 @@ class Folder:
         found = (status.getPath().getName() for status in self._files.listStatus(folder))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching all the others."""
+        found = self._files.globStatus(self._at(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -76,7 +76,8 @@ class PublishedTable:
     def release(self, number: int | None = None) -> Release:
         """The newest release, or the one with the given number; 0 is the empty table."""
         if number is None:
-            number = max((int(name.partition(".")[0]) for name in self._releases.names()), default=0)
+            newest = self._releases.last_name("*.json") or "0.json"
+            number = int(newest.removesuffix(".json"))
         if number == 0:
             return Release()
         return Release(**json.loads(self._releases.read(f"{number:012d}.json")))
@@ -143,7 +144,7 @@ class PublishedTable:
     def _partitions_in(self, version: str) -> list[str]:
         partitions = [""]
         for _ in self._partition_by:
-            partitions = [f"{p}/{name}" for p in partitions for name in self._data.names(version + p)]
+            partitions = [f"{p}/{n}" for p in partitions for n in self._data.names(version + p)]
         return partitions
 
 

@@ -71,8 +71,8 @@ class RunLog:
         self._history.overwrite(runs)
 
     def start(self, source: str, job: str, reports: Sequence[str], dates: DateRange) -> Run:
-        run = Run(self._next_id(), source, job, tuple(reports), dates.start, dates.end, self._clock())
-        return self._record(run)
+        run_id, now = self._next_id(), self._clock()
+        return self._record(Run(run_id, source, job, tuple(reports), dates.start, dates.end, now))
 
     def finish(self, run: Run, status: str, **outcome) -> Run:
         """Close a run; `outcome` sets further fields of `Run`."""

@@ -10,6 +10,7 @@ nothing twice.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from brandtally.functions.days import week_of
 from brandtally.storage.published import PartitionFilter, PublishedTable
 
+BATCHES_PER_WEEK = 32
+
 
 class StreamJob(ABC):
     """A stream applied batch by batch to tables under `path`, where its checkpoint also lives.
@@ -73,6 +76,7 @@ class EventJournal:
     def admit(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch's events and return, with their `week`, those that are new."""
         if self._table.release().batch_id < batch_id:
+            self._fold_crowded_weeks()
             fresh = events.withColumn("week", week_of("ts"))
             seen = self._table.read(among(weeks_in(fresh) if self._table.partitions() else ()))
             fresh = fresh.distinct().join(seen.select("event_id"), "event_id", "left_anti")
@@ -84,9 +88,18 @@ class EventJournal:
         """The weeks in which a batch brought new events, oldest first."""
         return sorted(week for week, batch in self._table.partitions() if int(batch) == batch_id)
 
-    def since(self, first_week: str) -> DataFrame:
-        """All recorded events from a week on."""
-        return self._table.read(lambda week, _: week >= first_week).drop("batch")
+    def before(self, batch_id: int, first_week: str) -> DataFrame:
+        """The events of earlier batches, from a week on."""
+        found = self._table.read(lambda week, batch: week >= first_week and int(batch) < batch_id)
+        return found.drop("batch")
+
+    def _fold_crowded_weeks(self) -> None:
+        """Rewrite weeks that many batches have added to, so that they stay a few large files."""
+        batches = Counter(week for week, _ in self._table.partitions())
+        crowded = {week for week, count in batches.items() if count >= BATCHES_PER_WEEK}
+        if crowded:
+            rows = by_week(self._table.read(among(crowded))).withColumn("batch", F.lit(-1))
+            self._table.replace_partitions(rows, clear=among(crowded))
 
 
 class DailyTotals:

@@ -46,7 +46,8 @@ class FunnelStream(StreamJob):
 
         users = fresh.select(*USER).distinct()
         before = self._progress.read().join(users, list(USER), "left_semi")
-        recent = join_lookup(self._journal.since(new_weeks[0]), users, USER, ["event_id"], "left_semi")
+        earlier = self._journal.before(batch_id, new_weeks[0])
+        recent = fresh.unionByName(join_lookup(earlier, users, USER, ["event_id"], "left_semi"))
         hits = recent.select(*USER, F.struct("ts", "event_id", "steps").alias("hit")).unionByName(
             before.select(*USER, F.explode("path").alias("hit"))
         )

@@ -32,8 +32,8 @@ class RestatementStream(StreamJob):
 
     Manifests are streamed rather than pages, because a manifest lands after its last page and so a
     batch never holds half a load. The winning load of every day is kept in a table, which stops an
-    older load that arrives late from overwriting a newer one. `read_pages` gives the pages that have
-    landed by the time it is called.
+    older load that arrives late from overwriting a newer one. `read_pages` gives the pages that
+    have landed by the time it is called.
     """
 
     def __init__(
@@ -81,17 +81,19 @@ class RestatementStream(StreamJob):
         pages = self._read_pages()
 
         def of_source(source: str) -> DataFrame:
-            loads = {(d.load_id, d.report, d.date_from, d.date_to) for d in won if d.source == source}
+            own = (day for day in won if day.source == source)
+            loads = {(day.load_id, day.report, day.date_from, day.date_to) for day in own}
             manifests = local_table(
                 self.spark, loads, "load_id bigint, report string, date_from date, date_to date"
             )
             landed = pages.where(F.col("load_id").isin([load_id for load_id, *_ in loads]))
-            checked = check_pages(pages_of(manifests, landed), self._layouts[source], self._settings)
-            return checked.drop("record")
+            layout = self._layouts[source]
+            return check_pages(pages_of(manifests, landed), layout, self._settings).drop("record")
 
         checked = reduce(DataFrame.unionByName, map(of_source, sorted({d.source for d in won})))
         marks = F.broadcast(days.select("load_id", "date", F.lit(True).alias("won")))
-        return checked.join(marks, ["load_id", "date"], "left").where("won OR reject_reason IS NOT NULL")
+        marked = checked.join(marks, ["load_id", "date"], "left")
+        return marked.where("won OR reject_reason IS NOT NULL")
 
 
 def _slices(won: Sequence[Row]) -> list[Slice]:

@@ -92,7 +92,8 @@ class SearchTotalsStream(StreamJob):
             F.count("position").alias("positions"),
         )
         branded = is_branded(F.col("query"), F.col("brand_terms"))
-        increments = with_site_settings(counts, self._settings, ["date", "query"]).select(
+        with_terms = with_site_settings(counts, self._settings, ["date", "query"], count_in=batch)
+        increments = with_terms.select(
             *counts.drop("query").columns,
             F.when(branded, F.col("clicks")).otherwise(0).alias("branded_clicks"),
         )

@@ -70,6 +70,7 @@ def path_through(timeline, steps):
         if len(path) < len(steps):
             step = steps[len(path)]
             pages = [p.get("value") or "" for p in event["params"] or []]
-            if event["event"] == step.event and (not step.page or any(step.page in p for p in pages)):
+            on_page = not step.page or any(step.page in page for page in pages)
+            if event["event"] == step.event and on_page:
                 path.append(event)
     return path

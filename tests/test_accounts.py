@@ -13,7 +13,8 @@ LISTED = "login string, source string, account_id string, name string, parent st
 def test_both_listing_layouts_are_flattened(make):
     # Made-up listings, one of them cut short on purpose.
     entries = [{"property": "properties/1", "displayName": "Shop"}, {"property": "2"}, {}]
-    tree = json.dumps({"accountSummaries": [{"displayName": "Group", "propertySummaries": entries}]})
+    summary = {"displayName": "Group", "propertySummaries": entries}
+    tree = json.dumps({"accountSummaries": [summary]})
     sites = json.dumps({"siteEntry": [{"siteUrl": "https://a.example/"}, {"permissionLevel": "x"}]})
     listings = [{"payload": text} for text in (tree, tree, tree[:-5], sites, None)]
     listings.append({"source": "gsc", "payload": sites})
@@ -107,7 +108,7 @@ def test_rows_take_their_accounts_current_name(make):
     sources = ["ga4", "google_ads", "gsc", "meta_ads", "other", "youtube"]
     facts = make.facts(*({"source": s, "account_id": n} for s in sources for n in "ab"))
     settings = make.settings(*({"source": source, "label": " New "} for source in sources))
-    renamed = accounts.with_current_name(facts, settings, spread_by=["date"])
+    renamed = accounts.relabel(facts, settings)
     assert renamed.columns == facts.columns
     names = [name for *_, name in rows(renamed, "account_id", "source", "account_name")]
     assert names[:6] == [*5 * [" New "], "YouTube a"]

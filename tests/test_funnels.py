@@ -53,7 +53,9 @@ def test_steps_count_in_order_and_one_event_takes_one_step(make):
     ]
 
 
-@pytest.mark.parametrize("steps", [[VIEW], 11 * [VIEW], [VIEW, Step("", "x")], [VIEW, Step("x", "")]])
+@pytest.mark.parametrize(
+    "steps", [[VIEW], 11 * [VIEW], [VIEW, Step("", "x")], [VIEW, Step("x", "")]]
+)
 def test_unusable_funnels_are_refused(make, steps):
     with pytest.raises(ValueError, match="needs"):
         funnels.funnel(make.events(), steps, MARCH)
@@ -72,7 +74,8 @@ def test_segments_match_a_plain_median(make):
         for segment, per_step in timings.items()
         for number, times in enumerate(per_step, start=1)
     ]
-    assert_same(funnels.funnel_by_segment(make.events(*events), steps, "channel").collect(), expected)
+    found = funnels.funnel_by_segment(make.events(*events), steps, "channel")
+    assert_same(found.collect(), expected)
 
 
 def test_saved_funnels_test_parameters_and_report_refusals(make):
@@ -103,7 +106,7 @@ def test_saved_funnels_test_parameters_and_report_refusals(make):
     )
     assert_same(
         rows(result.steps, "funnel_id", "step_no", "active_users"),
-        [(n, step, users) for n, (_, users) in enumerate(users_at_both_steps, 1) for step in (1, 2)],
+        [(n, s, users) for n, (_, users) in enumerate(users_at_both_steps, 1) for s in (1, 2)],
     )
     assert rows(result.refused, "funnel_id", "reason") == [
         (13, funnels.STEP_COUNT_FAULT),

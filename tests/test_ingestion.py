@@ -32,14 +32,17 @@ def test_web_pages_are_read_by_their_own_headers(make, landed):
             (["20250301", "mobile", " Côte\n"], ["120", "80"]),
             (["20250301", "mobile", "(other)"], ["999", "9"]),
         ),
-        web_page(["country", "date"], ["totalUsers", "sessions"], (["", "20250302"], ["5", "31.0"])),
+        web_page(
+            ["country", "date"], ["totalUsers", "sessions"], (["", "20250302"], ["5", "31.0"])
+        ),
         web_page(["date"], ["sessions", "sessions", "totalUsers"], (["20250303"], ["1", "2"])),
         json.dumps({"dimensionHeaders": []}),
         report="audience",
     )
     checked = check_pages(pages, LAYOUTS["ga4"], make.settings({"label": ""}))
     first_extras = {"device": "mobile", "country": " Côte\n", "engaged_sessions": "80"}
-    assert rows(checked, "date", "account_name", "sessions", "users", "extras", "reject_reason") == [
+    columns = ("date", "account_name", "sessions", "users", "extras", "reject_reason")
+    assert rows(checked, *columns) == [
         (march(1), "GA4 a", 120, None, first_extras, None),
         (march(2), "GA4 a", 31, 5, {"country": ""}, None),
         (march(3), "GA4 a", 1, None, {}, None),
@@ -48,7 +51,7 @@ def test_web_pages_are_read_by_their_own_headers(make, landed):
 
 def test_bad_records_cost_only_themselves(landed):
     page = search_page(
-        (TODAY, 1), (TODAY, 1), (TODAY, 3.5), (TODAY, "n/a"), ("2025-02-30", 1), (march(31), 1), (1,)
+        *((TODAY, clicks) for clicks in (1, 1, 3.5, "n/a")), ("2025-02-30", 1), (march(31), 1), (1,)
     )
     checked = check_pages(landed(page), LAYOUTS["gsc"])
     assert rows(accepted(checked), "clicks", "raw") == [(1, None), (1, None)]
@@ -110,7 +113,8 @@ def test_search_ad_cost_becomes_spend(landed):
 
 @pytest.mark.parametrize(("action_types", "expected"), [(None, 4), (["link_click"], 70)])
 def test_social_ad_conversions_come_from_actions(landed, action_types, expected):
-    actions = [{"action_type": "purchase", "value": "4"}, {"action_type": "link_click", "value": 70}]
+    values = {"purchase": "4", "link_click": 70}
+    actions = [{"action_type": kind, "value": value} for kind, value in values.items()]
     day = {"date_start": "2025-03-30"}
     page = json.dumps([day | {"spend": "1.50", "actions": actions}, day])
     checked = check_pages(landed(page), SocialAdsLayout(action_types))

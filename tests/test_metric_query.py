@@ -13,9 +13,10 @@ def ask(facts, *fields, **options):
 @pytest.fixture(scope="module")
 def facts(make):
     search = {"source": "gsc", "account_id": "site"}
+    birch = {"account_id": "b", "account_name": "Birch"}
     return make.facts(
         {"clicks": 12, "impressions": 300, "campaign": "x"},
-        {"clicks": 7, "impressions": 100, "account_id": "b", "account_name": "Birch", "report": None},
+        birch | {"clicks": 7, "impressions": 100, "report": None},
         {"date": march(29), "account_id": "b", "account_name": "Old Birch"},
         search | {"clicks": 100},
         search | {"report": "queries", "clicks": 60, "extras": {"branded": "true", "ctr": "9"}},
@@ -32,6 +33,7 @@ def test_reports_are_never_added_together(facts):
 def test_totals_of_nothing_are_one_row_of_nulls(facts):
     assert rows(ask(facts, "clicks", "ctr", date_preset="last_month").rows) == [(None, None)]
     assert rows(ask(facts, "source", "clicks", date_preset="last_month").rows) == []
+    assert rows(ask(facts, "clicks", date_preset="last_month").numbered()) == [(None, 1)]
 
 
 def test_dimensions_alone_are_not_merged(facts):
@@ -44,15 +46,18 @@ def test_a_rate_is_a_ratio_of_sums_without_its_parts(facts):
 
 
 def test_columns_come_in_the_order_asked_for(facts):
-    assert ask(facts, "clicks", "source", "ctr", "clicks").rows.columns == ["clicks", "source", "ctr"]
+    result = ask(facts, "clicks", "source", "ctr", "clicks")
+    assert result.rows.columns == ["clicks", "source", "ctr"]
 
 
 def test_a_value_that_cannot_be_added_groups_as_text(facts):
-    assert rows(ask(facts, "position", "clicks", report="queries").rows) == [("12.0", 30), (None, 65)]
+    result = ask(facts, "position", "clicks", report="queries")
+    assert rows(result.rows) == [("12.0", 30), (None, 65)]
 
 
 def test_extras_metrics_skip_what_is_no_number(make):
-    videos = make.facts(*({"extras": {"views": v}} for v in ("100", "50.5", "n/a", "NaN", "", None)))
+    views = ("100", "50.5", "n/a", "NaN", "", None)
+    videos = make.facts(*({"extras": {"views": text}} for text in views))
     assert rows(ask(videos, "views").rows) == [(150.5,)]
 
 
@@ -106,7 +111,11 @@ def test_a_comparison_matches_null_keys_and_keeps_one_sided_groups(make):
     )
     result = ask(facts, "date", "campaign", "clicks", date_preset="last_7d", compare="prev_week")
     assert str(result.previous_dates) == "2025-03-16 to 2025-03-23"
-    assert rows(result.rows) == [("", 1, None, None), ("ended", None, 2, None), (None, 100, 80, 25.0)]
+    assert rows(result.rows) == [
+        ("", 1, None, None),
+        ("ended", None, 2, None),
+        (None, 100, 80, 25.0),
+    ]
 
 
 def test_a_rates_change_comes_from_the_rounded_rates(make):
@@ -118,7 +127,7 @@ def test_a_rates_change_comes_from_the_rounded_rates(make):
 def test_the_standard_order_is_core_dimensions_first_and_nulls_last(make):
     cases = [("Z", "b"), ("Z", None), ("a", "a"), ("￿", "a"), ("🚀", "a"), (None, "a")]
     facts = make.facts(
-        *({"campaign": campaign, "extras": {"channel": channel}} for campaign, channel in cases[::-1]),
+        *({"campaign": name, "extras": {"channel": channel}} for name, channel in cases[::-1]),
         report="channels",
     )
     result = ask(facts, "channel", "campaign", report="channels")

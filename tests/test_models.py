@@ -81,7 +81,7 @@ def test_the_forecast_beats_last_week_on_held_out_days(spark, data_dir):
 
 def test_later_days_never_change_a_forecast(tables):
     later = F.col("date") > march(15)
-    inflated = tables.facts.withColumn("sessions", F.when(later, 10**6).otherwise(F.col("sessions")))
+    inflated = tables.facts.withColumn("sessions", F.col("sessions") + later.cast("int") * 10**6)
     before, changed = (
         rows(forecast_sessions(facts, march(15)), "account_id", "date", "baseline", "forecast")
         for facts in (tables.facts, inflated)
@@ -107,7 +107,7 @@ def test_only_accounts_with_a_full_last_week_are_forecast(make):
     found = forecast_sessions(facts, march(15)).collect()
     assert Counter(row.account_id for row in found) == {"sparse": 14, "negative": 14}
     assert all(0 <= row.forecast < 20 for row in found)
-    sparse = {row.date.day: (row.actual, row.baseline) for row in found if row.account_id == "sparse"}
+    sparse = {r.date.day: (r.actual, r.baseline) for r in found if r.account_id == "sparse"}
     assert [sparse[day] for day in (18, 19, 26)] == [(None, 0), (0, 7), (None, 7)]
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from brandtally.sources.layouts import LAYOUTS
 from brandtally.sources.pages import check_pages
-from brandtally.sources.paging import fetched_pages, landed_pages, plan_extracts, read_extracts
+from brandtally.sources.paging import fetched_pages, landed_pages, read_extracts
 from tests.payloads import search_page
 from tests.support import TODAY, rows
 
@@ -35,7 +35,7 @@ def extracted(make):
             for number, payload in payloads.items()
         ]
         table = make.pages(*pages, *pages, {"account_id": "untracked", "payload": SHORT})
-        return read_extracts(plan_extracts(loads, settings), landed_pages(table))
+        return read_extracts(loads, settings, landed_pages(table))
 
     return run
 
@@ -48,7 +48,8 @@ def test_an_extract_ends_at_its_first_page_that_is_not_full(extracted):
 
 
 def test_an_unpaged_source_stops_after_one_page(extracted):
-    assert rows(extracted(page_size=None).progress, "account_id", "pages_read", "finished") == sorted(
+    progress = extracted(page_size=None).progress
+    assert rows(progress, "account_id", "pages_read", "finished") == sorted(
         (name, int(0 in pages), 0 in pages) for name, (pages, _) in CASES.items()
     )
 
@@ -67,8 +68,7 @@ def test_fetched_pages_are_retried_and_ready_to_load(make):
         return json.dumps({"rows": records}), len(records)
 
     settings = make.settings({"account_id": "up"}, {"account_id": "down"}, source="gsc")
-    extracts = plan_extracts(make.loads({"page_size": 2}), settings)
-    result = read_extracts(extracts, fetched_pages(fetch, pause=0))
+    result = read_extracts(make.loads({"page_size": 2}), settings, fetched_pages(fetch, pause=0))
     assert rows(result.progress) == [(1, "down", 1, 2, False), (1, "up", 3, 5, True)]
     loaded = check_pages(result.pages, LAYOUTS["gsc"]).groupBy("account_id").sum("clicks")
     assert rows(loaded) == [("down", 1), ("up", 10)]

@@ -148,10 +148,11 @@ def test_sources_without_data_still_show_on_the_dashboard(make):
 
 
 def test_the_catalog_lists_every_report_with_what_is_loaded(spark, tables, make):
-    listed = {(r.source, r.report): r for r in quality.report_catalog(spark, tables.folder).collect()}
+    listed = {row[:2]: row for row in quality.report_catalog(spark, tables.folder).collect()}
     assert len(listed) == 18 and all(row.description for row in listed.values())
     assert sum(row.row_count for row in listed.values()) == tables.facts.count()
-    assert listed["gsc", "queries"][3:5] == ("date,query,branded", "clicks,impressions,ctr,position")
+    assert listed["gsc", "queries"].dimensions == "date,query,branded"
+    assert listed["gsc", "queries"].metrics == "clicks,impressions,ctr,position"
     assert listed["ga4", "core"].first_date == date(2024, 1, 1)
     never_loaded = health.report_catalog(make.facts(), ["youtube"])
     assert rows(never_loaded, "dimensions", "row_count", "first_date") == [("date", 0, None)]

@@ -82,7 +82,8 @@ def test_positions_are_weighted_and_compared_only_with_the_week_before(make):
         source="gsc",
         report="pages",
     )
-    assert rows(client_reports.search_position_trend(facts), "week", "position", "position_prev") == [
+    trend = client_reports.search_position_trend(facts)
+    assert rows(trend, "week", "position", "position_prev") == [
         (march(3), 4.0, None),
         (march(10), 3.0, 4.0),
         (march(24), 9.0, None),

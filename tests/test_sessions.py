@@ -25,12 +25,13 @@ def is_engaged(visit):
 def test_sessions_match_a_walk_over_each_user(make, seed):
     events = random_events(seed)
     expected = [
-        (*user, number, v[0]["ts"], v[-1]["ts"], v[0]["page"], v[0]["channel"], len(v), is_engaged(v))
+        (*user, n, v[0]["ts"], v[-1]["ts"], v[0]["page"], v[0]["channel"], len(v), is_engaged(v))
         for user, found in visits(events).items()
-        for number, v in enumerate(found, start=1)
+        for n, v in enumerate(found, start=1)
     ]
-    columns = "account_id user_id session_no started_at ended_at landing_page channel events engaged"
-    assert_same(rows(sessions(make.events(*events)), *columns.split()), expected)
+    span = ("account_id", "user_id", "session_no", "started_at", "ended_at")
+    found = sessions(make.events(*events))
+    assert_same(rows(found, *span, "landing_page", "channel", "events", "engaged"), expected)
 
 
 def test_the_rules_are_the_callers(make):
@@ -96,7 +97,8 @@ def test_an_ad_hoc_report_counts_sessions_that_began_before_its_range(make):
 
 def test_an_ad_hoc_report_takes_parameters_a_limit_and_a_brand(make):
     items = ["lamp", "lamp", "desk", None]
-    events = make.events(*({"params": [("item.name", item)]} for item in items), {"account_id": "b"})
+    with_items = ({"params": [("item.name", item)]} for item in items)
+    events = make.events(*with_items, {"account_id": "b"})
     question = (events, ["param:item.name"], ["events"], ALL_YEAR)
     assert rows(adhoc.web_report(*question, limit=2)) == [
         ("a", 1, "lamp", 2, True),
@@ -108,7 +110,9 @@ def test_an_ad_hoc_report_takes_parameters_a_limit_and_a_brand(make):
     assert rows(of_brand, "account_id") == [("b",)]
 
 
-@pytest.mark.parametrize(("dimensions", "metrics"), [(["colour"], ["events"]), ([], ["joy"]), ([], [])])
+@pytest.mark.parametrize(
+    ("dimensions", "metrics"), [(["colour"], ["events"]), ([], ["joy"]), ([], [])]
+)
 def test_an_ad_hoc_report_refuses_unknown_fields(make, dimensions, metrics):
     with pytest.raises(ValueError, match="choose"):
         adhoc.web_report(make.events(), dimensions, metrics, ALL_YEAR)

@@ -36,7 +36,8 @@ def test_a_large_account_gets_small_sketches(spark):
 
 def assert_within_one_percent_of_rank(impressions, estimates):
     positions = defaultdict(list)
-    for *key, position in rows(impressions.dropna(subset="position"), *estimates.columns[:2], "position"):
+    known = impressions.dropna(subset="position")
+    for *key, position in rows(known, "account_id", "device", "position"):
         positions[tuple(key)].append(position)
     found = estimates.collect()
     assert {row[:2] for row in found} == set(positions)

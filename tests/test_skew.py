@@ -1,9 +1,11 @@
 import random
+import re
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from brandtally.operators import skew
 from brandtally.operators.skew import exact_median, join_lookup, number_rows, top_rows
 from brandtally.runtime import local_table
 from tests.support import assert_same, plan_of, rows
@@ -22,7 +24,9 @@ def skewed(spark, records):
 
 
 @pytest.fixture
-def lookup(spark):
+def lookup(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(skew, "MOST_SALTED_KEYS", 2)
     return local_table(spark, [("hot", 1), ("", 2), ("unused", 3)], "key string, found int")
 
 
@@ -33,7 +37,10 @@ def test_a_small_lookup_is_broadcast(skewed, lookup):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(no_broadcast, skewed, lookup, how):
     joined = join_lookup(skewed, lookup, ["key"], ["id"], how)
-    assert "Broadcast" not in plan_of(joined)
+    plan = plan_of(joined)
+    assert re.search(r"SortMergeJoin \[key#\d+, _salt#", plan)
+    # Nothing is broadcast but the list of hot keys, which has a limit.
+    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=2")
     assert rows(joined) == rows(skewed.join(lookup, "key", how))
 
 

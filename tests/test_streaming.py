@@ -10,6 +10,7 @@ from brandtally.operators.sessions import sessions
 from brandtally.queries.agency import PURCHASE_FUNNEL
 from brandtally.sources.tables import Tables
 from brandtally.storage.published import PublishedTable
+from brandtally.streaming import base
 from brandtally.streaming.connector_lines import ConnectorLineStream
 from brandtally.streaming.funnel import FunnelStream
 from brandtally.streaming.restatements import RestatementStream
@@ -77,6 +78,16 @@ def feed_events(feed_with_crashes, make, events):
     return lambda new_job: feed_with_crashes(new_job, "web_events", frames, crashes=[1, 2, None])
 
 
+def test_a_journal_that_was_folded_still_knows_every_event(spark, make, path, monkeypatch):
+    monkeypatch.setattr(base, "BATCHES_PER_WEEK", 2)
+    journal = base.EventJournal(spark, path, "event_id bigint, ts timestamp_ntz")
+    for batch_id in range(4):
+        so_far = make.events(*(batch_id + 1) * [{}]).select("event_id", "ts")
+        assert rows(journal.admit(so_far, batch_id), "event_id") == [(batch_id + 1,)]
+    earlier = journal.before(3, first_week="2025-01-06")
+    assert (earlier.count(), len(earlier.inputFiles())) == (3, 1)
+
+
 def test_event_counts(spark, path, events, feed_events):
     job = feed_events(lambda: EventReportStream(spark, path))
     counts = Counter(
@@ -173,6 +184,7 @@ def test_the_newest_load_wins_each_day_even_if_it_arrives_first(make, warehouse,
     job = feed_with_crashes(
         lambda: RestatementStream(warehouse, lambda: pages), "report_loads", batches, [2, None]
     )
-    assert rows(warehouse.facts.read(), "day(date)", "clicks") == [(26, 0), (27, 2), (28, 2), (29, 1)]
+    clicks_by_day = rows(warehouse.facts.read(), "day(date)", "clicks")
+    assert clicks_by_day == [(26, 0), (27, 2), (28, 2), (29, 1)]
     assert rows(job.winners(), "day(date)", "load_id") == [(27, 2), (28, 2), (29, 1), (30, 1)]
     assert warehouse.quarantine.read().count() == 1
