@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from brandtally.catalog import DEFAULT_LAG_DAYS, Catalog
 
 
-def month_of(column: str) -> Column:
+def month_of(column: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(F.to_date(column), "month")
 
 
-def week_of(column: str) -> Column:
+def week_of(column: Column | str) -> Column:
     """The Monday of the week of a date or timestamp."""
     return F.trunc(F.to_date(column), "week")
 

@@ -1,10 +1,10 @@
 """Funnels: how many users did a series of steps in order, with any other events in between.
 
-A user's way through a funnel is a walk over their events in time order. It is never taken over all
-of them at once, because one crawler can send more events than a task can hold. Events are first
-grouped by user and short block of time. Whichever step the user waits for when a block begins, the
-walk uses only a handful of the block's events, so the rest are dropped there, without changing the
-result. The final walk sees at most `n * (n + 1) / 2` events per block for `n` steps.
+A user's way through a funnel is a walk over their events in time order. A crawler can send more
+events than a task can hold, so the events of hot users are first thinned out in short blocks of
+time, and then in longer ones. Whichever step the user waits for when a block begins, the walk uses
+only a handful of the block's events: at most `n * (n + 1) / 2` in all, for `n` steps. Leaving out
+the others cannot change the result.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from brandtally.dates import DateRange
 from brandtally.functions.days import seconds_between, time_slot
 from brandtally.functions.text import non_empty
 from brandtally.operators.sessions import USER
-from brandtally.operators.skew import exact_median, join_lookup
+from brandtally.operators.skew import HotKeys, exact_median, join_lookup
 from brandtally.runtime import built_once, computed_once
 
 MIN_STEPS, MAX_STEPS = 2, 10
-BLOCK_SECONDS = 60
+BLOCK_SECONDS = (60, 24 * 3600)
 PAGE_PARAMETER = "page_location"
 
 STEP_COUNT_FAULT = f"a funnel needs {MIN_STEPS} to {MAX_STEPS} steps"
@@ -116,24 +116,26 @@ def _walk(hits: Column, done: Column) -> Column:
     return F.aggregate(hits, F.slice(hits, 1, 0), advance)
 
 
-def user_paths(hits: DataFrame, keys: Sequence[str], step_count: int = MAX_STEPS) -> DataFrame:
-    """Per `keys`, the `path` of hits by which a user reached each step; copies of a hit count once.
+def user_paths(hits: DataFrame, hot_users: HotKeys, step_count: int = MAX_STEPS) -> DataFrame:
+    """The `path` of hits by which a user reached each step; copies of a hit count once.
 
-    Users who never took the first step are left out.
+    There is one walk for each value of the columns beside `hit`. Users who never took the first
+    step are left out.
     """
-    in_block = F.col("hits")
-    walks = F.transform(F.lit(list(range(step_count))), lambda done: _walk(in_block, done))
-    useful = F.when(F.size(in_block) <= step_count, in_block).otherwise(
-        F.array_distinct(F.flatten(walks))
-    )
-    in_order = F.sort_array(F.flatten(F.collect_list(useful)))
-    return (
-        hits.groupBy(*keys, time_slot("hit.ts", BLOCK_SECONDS))
-        .agg(F.sort_array(F.collect_set("hit")).alias("hits"))
-        .groupBy(*keys)
-        .agg(_walk(in_order, F.lit(0)).alias("path"))
-        .where(F.size("path") > 0)
-    )
+    keys = hits.drop("hit").columns
+    in_order = F.sort_array(F.collect_set("hit")).alias("hits")
+
+    def thin_out(many: DataFrame) -> DataFrame:
+        walks = F.transform(F.lit(list(range(step_count))), lambda done: _walk(F.col("hits"), done))
+        useful = F.explode_outer(F.array_distinct(F.flatten(walks))).alias("hit")
+        for seconds in BLOCK_SECONDS:
+            blocks = many.groupBy(*keys, time_slot("hit.ts", seconds)).agg(in_order)
+            many = blocks.select(*keys, useful)
+        return many
+
+    walkers = hot_users.route(hits, lambda few: few, thin_out).groupBy(*keys).agg(in_order)
+    paths = computed_once(walkers, path=_walk(F.col("hits"), F.lit(0)))
+    return paths.where(F.size("path") > 0).drop("hits")
 
 
 def _users_per_step(depths: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
@@ -167,7 +169,7 @@ def funnel(events: DataFrame, steps: Sequence[Step], dates: DateRange) -> DataFr
     `completion_rate` is the share of a step's users who reach the next one.
     """
     used = events.where(dates.holds_time() & F.isnotnull("user_id"))
-    paths = user_paths(step_hits(used, steps), USER, len(steps))
+    paths = user_paths(step_hits(used, steps), HotKeys.of(used, USER), len(steps))
     depths = paths.select("account_id", F.size("path").alias("depth")).unionByName(
         used.select("account_id", F.lit(0).alias("depth"))
     )
@@ -182,7 +184,7 @@ def funnel_by_segment(
 ) -> DataFrame:
     """A funnel split by a column of the first step's event, with the median time to each step."""
     used = events if dates is None else events.where(dates.holds_time())
-    paths = user_paths(step_hits(used, steps, carry=[segment]), USER, len(steps))
+    paths = user_paths(step_hits(used, steps, [segment]), HotKeys.of(used, USER), len(steps))
     entry = F.col("entry")
     timings = paths.select(*USER, F.col("path")[0].alias("entry"), F.posexplode("path")).select(
         *USER,
@@ -237,8 +239,7 @@ def run_saved_funnels(definitions: DataFrame, events: DataFrame) -> SavedFunnels
     paired = join_lookup(known, by_event, ["account_id", "event"], ["event_id"], "inner")
     in_range = paired.where(F.to_date("ts").between(F.col("date_from"), F.col("date_to")))
     bits = F.aggregate("tests", F.lit(0), lambda so_far, test: so_far + _bit_if_passed(test))
-    walker = ["definition", "user_id"]
-    paths = user_paths(_as_hits(in_range, walker, bits), walker)
+    paths = user_paths(_as_hits(in_range, ["definition", *USER], bits), HotKeys.of(known, USER))
     depths = paths.withColumn("depth", F.size("path"))
     counts = distinct.join(_users_per_step(depths, ["definition"], MAX_STEPS), "definition")
 

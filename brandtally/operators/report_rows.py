@@ -81,6 +81,8 @@ def from_facts(
     def value(name: str, kind: str) -> Column:
         if name in CORE_METRICS:
             return F.col(name).cast(kind)
+        if tagged := [report.name for report in reports if name in report.tags]:
+            return F.when(F.col("report").isin(tagged), extra(name).try_cast(kind))
         return metric(name) if kind == "double" else extra(name).try_cast(kind)
 
     return facts.select(

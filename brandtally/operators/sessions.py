@@ -1,9 +1,9 @@
 """Cut web events into sessions without sorting a user's events in one task.
 
 Time is cut into slots as long as the session gap. Two events in one slot are always in the same
-session, so each user's slot is first reduced to one *piece* by an ordinary aggregate. Only pieces
-are ordered per user, and a user has at most 48 of them a day at the usual gap, even a crawler that
-sends a third of all events.
+session, so each user's slot is first reduced to one *piece* by a plain aggregate. Only pieces are
+ordered per user, and a user has at most 48 of them a day at the usual gap, even a crawler that
+sends a third of all events. For all other users the whole work needs a single shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from brandtally.functions.aggregates import total
 from brandtally.functions.days import time_slot
+from brandtally.operators.skew import per_key
 
 USER = ("account_id", "user_id")
 ATTRIBUTES = ("campaign", "channel", "traffic_source", "medium", "device", "country")
@@ -24,6 +25,7 @@ SESSION_INPUT = (
     *("event_id", "ts", *USER, "event", "page"),
     *(*ATTRIBUTES, "engagement_seconds", "revenue"),
 )
+_LABELS = ("session_no", "engaged")
 
 
 @dataclass(frozen=True)
@@ -70,21 +72,25 @@ DEFAULT_RULES = WebRules()
 
 
 def user_events(events: DataFrame) -> DataFrame:
-    """The events that sessions are made of: each once, and none without a user."""
-    return events.where(F.isnotnull("user_id")).select(*SESSION_INPUT).distinct()
+    """What sessions are made of: the events that have a user."""
+    return events.where(F.isnotnull("user_id")).select(*SESSION_INPUT)
 
 
-def session_pieces(events: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFrame:
-    """Reduce `user_events` to one piece per user and slot: its span, first event and totals."""
-    entry = F.struct("ts", "event_id", F.col("page").alias("landing_page"), *ATTRIBUTES)
+def _slot_totals(events: DataFrame, rules: WebRules, *more: Column) -> DataFrame:
     return events.groupBy(*USER, rules.slot()).agg(
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
-        F.min(entry).alias("entry"),
+        *more,
         *(aggregate.alias(name) for name, aggregate in rules.event_totals().items()),
     )
 
 
+def session_pieces(events: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFrame:
+    """Reduce distinct `user_events` to a piece per user and slot: span, first event and totals."""
+    entry = F.struct("ts", "event_id", F.col("page").alias("landing_page"), *ATTRIBUTES)
+    return _slot_totals(events, rules, F.min(entry).alias("entry"))
+
+
 def number_pieces(pieces: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFrame:
     """Give each piece the `session_no` of its session. Pieces may overlap in time."""
     in_order = Window.partitionBy(*USER).orderBy("started_at")
@@ -124,21 +130,40 @@ def sessions(events: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFrame:
 
     A gap of more than `rules.gap` starts a new session; midnight does not.
     """
-    return describe_sessions(merge_pieces(session_pieces(user_events(events), rules), rules), rules)
+
+    def cut(own_events: DataFrame) -> DataFrame:
+        return merge_pieces(session_pieces(own_events.distinct(), rules), rules)
+
+    return describe_sessions(per_key(user_events(events), USER, cut), rules)
 
 
-def slot_sessions(
-    events: DataFrame, rules: WebRules = DEFAULT_RULES, engagement: bool = False
-) -> DataFrame:
-    """The `session_no` of each user's `slot`, which is how single events find their session.
+def label_events(events: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFrame:
+    """Add their session's `session_no` and `engaged` to distinct events; null without a user.
 
-    With `engagement` it also says whether that session is `engaged`. Without it no event is
-    counted, so the shuffle that removes redelivered events is saved.
+    This orders each user's events in one task, so hot users need `label_events_by_slot`.
     """
-    known = user_events(events) if engagement else events.where(F.isnotnull("user_id"))
-    numbered = number_pieces(session_pieces(known, rules), rules)
-    if not engagement:
-        return numbered.select(*USER, "slot", "session_no")
+    as_pieces = events.withColumns(
+        {
+            "started_at": F.col("ts"),
+            "ended_at": F.col("ts"),
+            "pageviews": (F.col("event") == rules.page_view).cast("int"),
+            "conversions": rules.is_conversion().cast("int"),
+        }
+    )
+    labels = (F.when(F.isnotnull("user_id"), F.col(name)).alias(name) for name in _LABELS)
+    return _label_pieces(as_pieces, rules).select(*events.columns, *labels)
+
+
+def label_events_by_slot(events: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFrame:
+    """The same as `label_events`, but only slots are ordered, and each event looks up its own."""
+    slots = _label_pieces(_slot_totals(events, rules), rules).select(*USER, "slot", *_LABELS)
+    return events.select("*", rules.slot()).join(slots, [*USER, "slot"], "left").drop("slot")
+
+
+def _label_pieces(pieces: DataFrame, rules: WebRules) -> DataFrame:
     session = Window.partitionBy(*USER, "session_no")
-    sums = (F.sum(n).over(session) for n in ("engagement_seconds", "conversions", "pageviews"))
-    return numbered.select(*USER, "slot", "session_no", rules.is_engaged(*sums).alias("engaged"))
+    sums = (
+        F.coalesce(F.sum(name).over(session), F.lit(0))
+        for name in ("engagement_seconds", "conversions", "pageviews")
+    )
+    return number_pieces(pieces, rules).withColumn("engaged", rules.is_engaged(*sums))

@@ -1,18 +1,66 @@
-"""Joins, rankings and medians that hold up when one key has a large share of all rows."""
+"""Joins, rankings and per-key work that hold up when one key has a large share of all rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandtally.runtime import checkpoint, local_table
 
-ROWS_PER_SALT = 100_000
-MOST_SALTED_KEYS = 10_000
+HOT_ROWS = 10_000
+MOST_HOT_KEYS = 10_000
+MOST_SALTS = 100_000
+PROBED_SHARE = 0.01
 RANKING_SHARDS = 64
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with too many rows for one task: estimated row counts by the key's hash.
+
+    The list only decides which way a key's rows travel. Every row is processed either way, with the
+    same result, so it can come from a cheap probe. A key that misses a full list has at most one
+    row in `MOST_HOT_KEYS`.
+    """
+
+    keys: Sequence[str]
+    sizes: Mapping[int, float]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Run a small job that reads only the key columns."""
+        probe = rows.select(F.xxhash64(*keys).alias("hash")).sample(PROBED_SHARE, seed=0)
+        sizes = probe.groupBy("hash").agg((F.count("*") / PROBED_SHARE).alias("size"))
+        largest = sizes.where(F.col("size") > HOT_ROWS).orderBy(F.desc("size")).take(MOST_HOT_KEYS)
+        return cls(keys, dict(largest))
+
+    def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
+        """Transform the rows of ordinary keys one way and those of hot keys another."""
+        if not self.sizes:
+            return ordinary(rows)
+        is_hot = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.sizes))})")
+        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def per_key(
+    rows: DataFrame, keys: Sequence[str], work: Transform, hot_work: Transform | None = None
+) -> DataFrame:
+    """Do `work` whose every step groups by `keys` or more finely, with as few shuffles as is safe.
+
+    Ordinary keys are shuffled once, by key, which then serves all the steps. Hot keys skip that, so
+    each step spreads them by its own finer key. `hot_work` replaces `work` for them if that has a
+    step which would gather a whole key.
+    """
+    return HotKeys.of(rows, keys).route(
+        rows, lambda ordinary: work(ordinary.repartition(*keys)), hot_work or work
+    )
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -32,28 +80,29 @@ def join_lookup(
 
     A lookup that is checked to be small is broadcast, and `rows` do not move. Otherwise each hot
     key is split into salts by the values of `spread_by`, so that a retried task sends every row the
-    same way, and only those keys' lookup rows are repeated. `how` is `inner` or a left join.
+    same way, and only those keys' lookup rows are repeated. `how` is `inner` or a left join, and
+    the keys must have the same types on both sides.
 
     Hot keys are counted in `rows`, or in `count_in` if `rows` are a costly aggregate of that table.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    hot = HotKeys.of(rows if count_in is None else count_in, keys)
+    if not hot.sizes:
+        return rows.join(lookup, keys, how)
 
-    # A key that misses this list has too small a share of the rows to need salting.
-    hot = F.broadcast(
-        (rows if count_in is None else count_in)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MOST_SALTED_KEYS)
-    )
+    counts = ((key, min(MOST_SALTS, math.ceil(size / HOT_ROWS))) for key, size in hot.sizes.items())
+    salts_by_key = F.broadcast(local_table(rows.sparkSession, counts, "_hash bigint, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
-    own_salt, every_salt = F.pmod(F.hash(*spread_by), salts), F.sequence(F.lit(0), salts - 1)
-    salted = rows.join(hot, keys, "left").withColumn("_salt", own_salt)
-    repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(every_salt))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(salts_by_key, F.xxhash64(*keys) == F.col("_hash"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.pmod(F.hash(*spread_by), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def top_rows(
@@ -65,7 +114,8 @@ def top_rows(
 ) -> DataFrame:
     """The first `limit` rows under `order`, overall or `per` group, numbered from 1 in `rank`.
 
-    A group is first ranked in shards, so its final ranking sees only the shards' winners.
+    A group's final ranking sees only the winners of its parts. Up to a certain limit Spark picks
+    those in every task before the shuffle; beyond it the group is first ranked in shards.
     """
     if limit < 1:
         raise ValueError("the limit must be at least 1")
@@ -76,6 +126,8 @@ def top_rows(
 
     if not per:
         return winners(rows.orderBy(*order).limit(limit))
+    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return winners(rows, *per)
     shards = rows.withColumn("_shard", F.spark_partition_id() % RANKING_SHARDS)
     return winners(winners(shards, *per, "_shard").drop("_shard", rank), *per)
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandtally.catalog import GA4
-from brandtally.functions.aggregates import total
 from brandtally.functions.days import week_of
 from brandtally.operators.report_rows import slots, to_facts, under_each_report
 from brandtally.operators.sessions import DEFAULT_RULES, USER, WebRules
+from brandtally.operators.skew import per_key
 
 EVENT_REPORTS = (GA4.report("pages"), GA4.report("events"))
 SESSION_REPORTS = tuple(report for report in GA4.reports if report not in EVENT_REPORTS)
@@ -22,7 +22,8 @@ def session_reports(sessions: DataFrame) -> DataFrame:
     every breakdown adds up to core.
     """
     is_first = F.col("session_no") == 1
-    described = sessions.withColumns(
+    # With each user's sessions in one place, counting distinct users needs no shuffle of its own.
+    described = sessions.repartition(*USER).withColumns(
         {
             "date": F.to_date("started_at"),
             "visitor_type": F.when(is_first, "new").otherwise("returning"),
@@ -46,20 +47,20 @@ def session_reports(sessions: DataFrame) -> DataFrame:
 
 def event_reports(events: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFrame:
     """The daily page and event reports as fact rows. Events without a user count too."""
-    once = events.select(
-        "event_id",
-        F.to_date("ts").alias("date"),
-        *(*USER, "event", "page", "engagement_seconds"),
-    ).distinct()
+    group = ["report", "date", "account_id", *slots(EVENT_REPORTS)]
     totals = rules.event_totals()
     counted = ("events", "pageviews", "conversions", "engagement_seconds")
+
+    def user_totals(own_events: DataFrame) -> DataFrame:
+        repeated = under_each_report(own_events.distinct(), EVENT_REPORTS)
+        return repeated.groupBy(*group, "user_id").agg(*(totals[n].alias(n) for n in counted))
+
+    day = F.to_date("ts").alias("date")
+    narrow = events.select("event_id", day, *USER, "event", "page", "engagement_seconds")
     rows = (
-        under_each_report(once, EVENT_REPORTS)
-        .groupBy("report", "date", "account_id", *slots(EVENT_REPORTS))
-        .agg(
-            F.count_distinct("user_id").alias("users"),
-            *(totals[name].alias(name) for name in counted),
-        )
+        per_key(narrow, USER, user_totals)
+        .groupBy(*group)
+        .agg(F.count("user_id").alias("users"), *(F.sum(name).alias(name) for name in counted))
     )
     return to_facts(rows, GA4, EVENT_REPORTS)
 
@@ -71,32 +72,31 @@ def event_catalog(events: DataFrame) -> DataFrame:
     that long parameter texts stay out of the shuffle that removes redelivered events.
     """
     keys = ["account_id", "event", "param"]
-    own_keys = F.array_distinct(F.array_compact("params.key")).alias("keys")
-    usage = (
-        events.select("event_id", "ts", *USER, "event", own_keys)
-        .distinct()
-        .withColumn("param", F.explode_outer("keys"))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("events"),
-            F.count_distinct("user_id").alias("users"),
-            F.min("ts").alias("first_seen"),
-            F.max("ts").alias("last_seen"),
+
+    def user_usage(own_events: DataFrame) -> DataFrame:
+        return (
+            own_events.distinct()
+            .withColumn("param", F.explode_outer("keys"))
+            .groupBy(*keys, "user_id")
+            .agg(F.count("*").alias("events"), F.min("ts").alias("from"), F.max("ts").alias("to"))
         )
-    )
+
+    own_keys = F.array_distinct(F.array_compact("params.key")).alias("keys")
+    usage = per_key(events.select("event_id", "ts", *USER, "event", own_keys), USER, user_usage)
     values = (
         events.select("account_id", "event", F.inline("params").alias("param", "value"))
         .where(F.isnotnull("param"))
-        .groupBy(*keys)
-        .agg(F.count_distinct("value").alias("distinct_values"))
+        .distinct()
     )
     return (
         usage.unionByName(values, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
-            *(total(name).alias(name) for name in ("events", "users", "distinct_values")),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            F.sum("events").alias("events"),
+            F.count("user_id").alias("users"),
+            F.count("value").alias("distinct_values"),
+            F.min("from").alias("first_seen"),
+            F.max("to").alias("last_seen"),
         )
     )
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,15 @@ from brandtally.catalog import GA4, GSC
 from brandtally.dates import DateRange
 from brandtally.operators.accounts import one_account
 from brandtally.operators.search_reports import search_totals
-from brandtally.operators.sessions import DEFAULT_RULES, TOTALS, USER, WebRules, slot_sessions
-from brandtally.operators.skew import top_rows
+from brandtally.operators.sessions import (
+    DEFAULT_RULES,
+    TOTALS,
+    USER,
+    WebRules,
+    label_events,
+    label_events_by_slot,
+)
+from brandtally.operators.skew import per_key, top_rows
 
 ROW_LIMIT = 1000
 PARAMETER_PREFIX = "param:"
@@ -70,18 +78,11 @@ def web_report(
     # Parameter keys can be any text, so dimensions go by position until the end.
     keys = [f"_key{index}" for index in range(len(names))]
 
-    events = one_account(events, GA4.name, account_id, brand, settings)
-    rows = events.where(dates.holds_time()).select(
-        *("event_id", *USER, "event", rules.slot()),
-        *(name for name in ("engagement_seconds", "revenue") if name in metrics),
+    rows = one_account(events, GA4.name, account_id, brand, settings).select(
+        *("event_id", "ts", *USER, "event", "engagement_seconds", "revenue"),
         *(_web_dimension(events, name).alias(key) for name, key in zip(names, keys, strict=True)),
     )
-    rows = rows.distinct()
-    if any(name in SESSION_METRICS for name in metrics):
-        numbered = slot_sessions(events, rules, engagement="engaged_sessions" in metrics)
-        rows = rows.join(numbered, [*USER, "slot"], "left")
-
-    totals = _web_totals(rows, ["account_id", *keys], metrics, rules)
+    totals = _web_totals(rows, ["account_id", *keys], metrics, dates, rules)
     capped = _capped(totals, metrics[:1], keys, limit)
     return capped.withColumnsRenamed(dict(zip(keys, names, strict=True)))
 
@@ -100,20 +101,26 @@ def _web_dimension(events: DataFrame, name: str) -> Column:
 
 
 def _web_totals(
-    rows: DataFrame, group: Sequence[str], metrics: Sequence[str], rules: WebRules
+    rows: DataFrame, group: Sequence[str], metrics: Sequence[str], dates: DateRange, rules: WebRules
 ) -> DataFrame:
     """Aggregate per user first, which makes every distinct count a plain sum afterwards."""
-    event_totals = rules.event_totals()
-    if all(name in event_totals for name in metrics):
-        return rows.groupBy(*group).agg(*(event_totals[name].alias(name) for name in metrics))
     session = F.col("session_no")
-    of_one_user = event_totals | {
+    of_one_user = rules.event_totals() | {
         "users": F.isnotnull("user_id").cast("int"),
-        "sessions": F.size(F.collect_set(session)),
+        "sessions": F.count_distinct(session),
         "engaged_sessions": F.size(F.collect_set(F.when(F.col("engaged"), session))),
         "new_users": (F.count_if(session == 1) > 0).cast("int"),
     }
-    per_user = rows.groupBy(*group, "user_id").agg(*(of_one_user[n].alias(n) for n in metrics))
+    needs_sessions = any(name in SESSION_METRICS for name in metrics)
+
+    def user_totals(label: Callable, events: DataFrame) -> DataFrame:
+        once = label(events.distinct(), rules) if needs_sessions else events.distinct()
+        in_range = once.where(dates.holds_time()).groupBy(*group, "user_id")
+        return in_range.agg(*(of_one_user[name].alias(name) for name in metrics))
+
+    per_user = per_key(
+        rows, USER, partial(user_totals, label_events), partial(user_totals, label_events_by_slot)
+    )
     return per_user.groupBy(*group).agg(*(F.sum(name).alias(name) for name in metrics))
 
 

@@ -2,5 +2,6 @@ SELECT source, report, count(*) AS row_count,
        count(*) FILTER ({{in_window}}) AS window_rows,
        count(DISTINCT date) FILTER ({{in_window}}) AS window_days,
        {{headline_sums}},
-       sum(count(*) FILTER (is_new)) OVER (PARTITION BY source)::BIGINT AS run_rows
+       CASE WHEN source IN ('ga4', 'gsc', 'youtube', 'google_ads', 'meta_ads', 'mailer')
+            THEN sum(count(*) FILTER (is_new)) OVER (PARTITION BY source)::BIGINT END AS run_rows
 FROM {{synced}} GROUP BY source, report

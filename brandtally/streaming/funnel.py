@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brandtally.functions.days import week_of
 from brandtally.operators.funnels import Step, step_hits, user_paths, validate_steps
 from brandtally.operators.sessions import USER
-from brandtally.operators.skew import join_lookup
+from brandtally.operators.skew import HotKeys, join_lookup
 from brandtally.storage.published import PublishedTable
 from brandtally.streaming.base import EventJournal, StreamJob, among, by_week, weeks_in
 
@@ -51,8 +51,8 @@ class FunnelStream(StreamJob):
         hits = recent.select(*USER, F.struct("ts", "event_id", "steps").alias("hit")).unionByName(
             before.select(*USER, F.explode("path").alias("hit"))
         )
-        paths = user_paths(hits, USER, len(self._steps)).withColumn("ts", F.col("path")[0]["ts"])
-        after = paths.select(*USER, "path", week_of("ts").alias("week"))
+        paths = user_paths(hits, HotKeys.of(fresh.unionByName(earlier), USER), len(self._steps))
+        after = paths.withColumn("week", week_of(F.col("path")[0]["ts"]))
 
         # A user enters either where they did before or with one of the new events.
         touched = among({*new_weeks, *(weeks_in(before) if self._progress.partitions() else ())})

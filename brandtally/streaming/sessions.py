@@ -12,12 +12,12 @@ from brandtally.functions.days import week_of
 from brandtally.operators.sessions import (
     ATTRIBUTES,
     DEFAULT_RULES,
-    SESSION_INPUT,
     USER,
     WebRules,
     describe_sessions,
     merge_pieces,
     session_pieces,
+    user_events,
 )
 from brandtally.storage.published import PublishedTable
 from brandtally.streaming.base import EventJournal, StreamJob, among, by_week, weeks_in
@@ -51,8 +51,7 @@ class SessionStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._sessions.release().batch_id >= batch_id:
             return
-        events = batch.where(F.isnotnull("user_id")).select(*SESSION_INPUT)
-        fresh = self._journal.admit(events, batch_id)
+        fresh = self._journal.admit(user_events(batch), batch_id)
         new_weeks = self._journal.weeks_of(batch_id)
         if not new_weeks:
             return

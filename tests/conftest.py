@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from brandtally.operators import skew
 from brandtally.queries.agency import CATALOG
 from brandtally.sources.tables import Tables
 from brandtally.storage.warehouse import Warehouse
@@ -50,6 +51,20 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), CATALOG)
 
 
+@pytest.fixture
+def busy_keys_are_hot(monkeypatch):
+    """Sends the three busiest keys of a small table the way that a crawler's rows go."""
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "MOST_HOT_KEYS", 3)
+
+
+@pytest.fixture(params=["no hot keys", "hot keys"])
+def with_and_without_hot_keys(request):
+    if request.param == "hot keys":
+        request.getfixturevalue("busy_keys_are_hot")
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Plans as they are when no table is small."""

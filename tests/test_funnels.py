@@ -9,6 +9,7 @@ from brandtally.dates import DateRange
 from brandtally.operators import funnels
 from brandtally.operators.funnels import Step
 from brandtally.operators.sessions import USER
+from brandtally.operators.skew import HotKeys
 from brandtally.queries.agency import PURCHASE_FUNNEL
 from tests.brute_force import EVENT_NAMES, path_through, random_events, timelines
 from tests.support import TODAY, after, assert_same, march, rows
@@ -19,6 +20,7 @@ VIEW, CART = Step("View", "page_view"), Step("Cart", "add_to_cart")
 
 @pytest.mark.parametrize(("seed", "step_count"), [(1, 2), (2, 3), (3, 5), (4, 10)])
 @pytest.mark.parametrize("in_bursts", [False, True])
+@pytest.mark.usefixtures("busy_keys_are_hot")
 def test_paths_match_a_walk_over_all_of_a_users_events(make, seed, step_count, in_bursts):
     chance = random.Random(seed)
     steps = [Step("step", chance.choice(EVENT_NAMES)) for _ in range(step_count)]
@@ -30,7 +32,8 @@ def test_paths_match_a_walk_over_all_of_a_users_events(make, seed, step_count, i
         for user, timeline in timelines(events).items()
         if (path := path_through(timeline, steps))
     ]
-    paths = funnels.user_paths(funnels.step_hits(make.events(*events), steps), USER, step_count)
+    hits = funnels.step_hits(make.events(*events), steps)
+    paths = funnels.user_paths(hits, HotKeys.of(hits, USER), step_count)
     assert_same(rows(paths, *USER, "path.event_id"), expected)
 
 
@@ -78,6 +81,7 @@ def test_segments_match_a_plain_median(make):
     assert_same(found.collect(), expected)
 
 
+@pytest.mark.usefixtures("with_and_without_hot_keys")
 def test_saved_funnels_test_parameters_and_report_refusals(make):
     def first_step(**test):
         return {"steps": [asdict(Step("First", "page_view", **test)), asdict(CART)]}

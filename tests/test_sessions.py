@@ -22,6 +22,7 @@ def is_engaged(visit):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.usefixtures("with_and_without_hot_keys")
 def test_sessions_match_a_walk_over_each_user(make, seed):
     events = random_events(seed)
     expected = [
@@ -63,6 +64,7 @@ def test_every_session_report_adds_up_to_core(make):
     facts.unpersist()
 
 
+@pytest.mark.usefixtures("with_and_without_hot_keys")
 def test_the_event_catalog_counts_an_event_once_per_key(make):
     twice = [("k", "1"), ("k", "2"), ("k", None), (None, "3")]
     events = make.events(
@@ -78,6 +80,7 @@ def test_the_event_catalog_counts_an_event_once_per_key(make):
     ]
 
 
+@pytest.mark.usefixtures("with_and_without_hot_keys")
 def test_an_ad_hoc_report_counts_sessions_that_began_before_its_range(make):
     events, dates = random_events(4), DateRange(march(11), march(20))
     seen = defaultdict(set)

@@ -5,8 +5,14 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from brandtally.operators import skew
-from brandtally.operators.skew import exact_median, join_lookup, number_rows, top_rows
+from brandtally.operators.skew import (
+    HotKeys,
+    exact_median,
+    join_lookup,
+    number_rows,
+    per_key,
+    top_rows,
+)
 from brandtally.runtime import local_table
 from tests.support import assert_same, plan_of, rows
 
@@ -24,9 +30,7 @@ def skewed(spark, records):
 
 
 @pytest.fixture
-def lookup(spark, monkeypatch):
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
-    monkeypatch.setattr(skew, "MOST_SALTED_KEYS", 2)
+def lookup(spark, busy_keys_are_hot):
     return local_table(spark, [("hot", 1), ("", 2), ("unused", 3)], "key string, found int")
 
 
@@ -40,7 +44,7 @@ def test_a_salted_lookup_equals_a_plain_join(no_broadcast, skewed, lookup, how):
     plan = plan_of(joined)
     assert re.search(r"SortMergeJoin \[key#\d+, _salt#", plan)
     # Nothing is broadcast but the list of hot keys, which has a limit.
-    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=2")
+    assert plan.count("BroadcastExchange") == plan.count("LocalTableScan [_hash")
     assert rows(joined) == rows(skewed.join(lookup, "key", how))
 
 
@@ -51,6 +55,23 @@ def test_a_salted_lookup_spreads_a_hot_key(no_broadcast, skewed, lookup):
     assert max(counts) < sum(counts) / 3
 
 
+def test_the_probe_finds_a_key_with_a_third_of_the_rows(spark):
+    table = spark.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id % 1000) AS key")
+    assert list(HotKeys.of(table, ["key"]).sizes.values()) == [pytest.approx(30_000, rel=0.2)]
+
+
+def test_per_key_work_shuffles_ordinary_keys_once_and_spreads_hot_ones(no_broadcast, spark):
+    def work(part):
+        return part.distinct().groupBy("key", "hour").count()
+
+    table = spark.range(90_000).selectExpr("id", "id % 3 * id % 1000 AS key", "id DIV 90 AS hour")
+    assert plan_of(per_key(table.where("key != 0"), ["key"], work)).count("Exchange") == 1
+    result = per_key(table, ["key"], work)
+    assert rows(result) == rows(work(table))
+    tasks = result.select("key", F.spark_partition_id()).where("key = 0").distinct()
+    assert tasks.count() == 8
+
+
 @pytest.mark.parametrize("limit", [1, 4, 1_200])
 def test_top_rows_per_group(no_broadcast, skewed, records, limit):
     expected = []
@@ -60,6 +81,11 @@ def test_top_rows_per_group(no_broadcast, skewed, records, limit):
     assert_same(top_rows(skewed, [F.desc("id")], limit, per=["key"]).collect(), expected)
 
 
+def test_a_short_ranking_is_cut_down_before_its_shuffle(skewed):
+    plan = plan_of(top_rows(skewed, [F.desc("id")], 1_000, per=["key"]))
+    assert "1000, Partial" in plan.partition("Exchange hashpartitioning(key")[2]
+
+
 def test_rows_are_numbered_across_partitions(no_broadcast, skewed, records):
     numbered = number_rows(skewed, [F.desc("id")])
     assert numbered.rdd.getNumPartitions() > 1
