@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandtally.catalog import BUILT_IN, GA4, Catalog
+from brandtally.catalog import BUILT_IN, GA4, GSC, Catalog
 from brandtally.dates import DateRange
-from brandtally.facts import ACCOUNT
+from brandtally.facts import ACCOUNT, core_rows
 from brandtally.functions.text import display_name, mentions, non_empty
 from brandtally.operators.skew import join_lookup
-from brandtally.runtime import local_table
+from brandtally.runtime import local_table, stack
 
 DEFAULT_LOGIN = "default"
 MATCHES_IN_ERROR = 20
@@ -94,7 +94,7 @@ def discover_accounts(
     active = events.where(recent.holds_time()).select("account_id", F.lit(True).alias("active"))
     # What is known of an account is gathered first, so that the listings meet it in one join.
     states = (
-        tracked.unionByName(active.withColumn("source", F.lit(GA4.name)), allowMissingColumns=True)
+        stack(tracked, active.withColumn("source", F.lit(GA4.name)))
         .groupBy(*ACCOUNT)
         .agg(F.max("tracked").alias("tracked"), F.max("active").alias("active"))
     )
@@ -120,7 +120,7 @@ def decide_requests(requests: DataFrame, listed: DataFrame, settings: DataFrame)
         F.min(non_empty(F.col("name"))).alias("name"), F.lit(True).alias("visible")
     )
     asked = requests.select(
-        *("request_id", "login", "source"),
+        "request_id", "login", "source",
         F.struct("requested_at", "request_id").alias("turn"),
         F.explode(F.array_distinct("account_ids")).alias("account_id"),
     )
@@ -177,3 +177,38 @@ def renames(facts: DataFrame, settings: DataFrame, catalog: Catalog = BUILT_IN)
         (F.col("account_name") != F.col("new_name")).alias("changed"),
         "row_count",
     )
+
+
+def tracking_mismatches(
+    settings: DataFrame, facts: DataFrame, events: DataFrame, impressions: DataFrame
+) -> DataFrame:
+    """The accounts on which the settings and the data disagree, each with its `finding`.
+
+    An account is `never_loaded` if it is tracked but has no core rows, `no_longer_tracked` if it
+    has core rows that no sync refreshes, and `untracked_traffic` if only its raw data arrives.
+    """
+
+    def raw(rows: DataFrame, source: str, day: Column) -> DataFrame:
+        return rows.select(F.lit(source).alias("source"), "account_id", day.alias("raw"))
+
+    sightings = stack(
+        settings.select(*ACCOUNT, F.lit(True).alias("tracked")),
+        core_rows(facts).select(*ACCOUNT, F.col("date").alias("loaded")),
+        raw(events, GA4.name, F.to_date("ts")),
+        raw(impressions, GSC.name, F.col("date")),
+    )
+    tracked, loaded = F.count("tracked") > 0, F.count("loaded") > 0
+    finding = (
+        F.when(tracked, F.when(~loaded, "never_loaded"))
+        .when(loaded, "no_longer_tracked")
+        .otherwise("untracked_traffic")
+    )
+    return (
+        sightings.groupBy(*ACCOUNT)
+        .agg(
+            finding.alias("finding"),
+            F.max("loaded").alias("latest_loaded"),
+            F.max("raw").alias("latest_traffic"),
+        )
+        .where(F.isnotnull("finding"))
+    )

@@ -71,7 +71,7 @@ def traffic_anomalies(
         .withColumns({"score": residual / spread, "days": F.count("*").over(account)})
         .where((F.col("days") >= min_days) & (F.abs("score") > threshold))
         .select(
-            *(*ACCOUNT, "date", "metric", "value", "expected", "score"),
+            *ACCOUNT, "date", "metric", "value", "expected", "score",
             F.when(F.col("score") > 0, "spike").otherwise("drop").alias("direction"),
         )
     )

@@ -58,7 +58,7 @@ def score_queries(impressions: DataFrame, settings: DataFrame) -> BrandScores:
     with_terms = with_site_settings(totals, settings, ["query"], count_in=impressions)
     described = checkpoint(
         _with_text_features(with_terms).select(
-            *("account_id", "query", "impressions", "clicks"),
+            "account_id", "query", "impressions", "clicks",
             is_branded(F.col("query"), F.col("brand_terms")).alias("branded"),
             F.pmod(F.hash("account_id"), F.lit(FOLDS)).alias("fold"),
             _levels().alias("levels"),
@@ -72,7 +72,7 @@ def score_queries(impressions: DataFrame, settings: DataFrame) -> BrandScores:
     models = local_table(spark, enumerate(weights), "fold int, weights array<double>")
     logit = F.aggregate("levels", F.lit(0.0), lambda so_far, at: so_far + F.col("weights")[at])
     scored = described.join(F.broadcast(models), "fold").select(
-        *("account_id", "query", "impressions", "clicks", "branded"),
+        "account_id", "query", "impressions", "clicks", "branded",
         (1 / (1 + F.exp(-logit))).alias("score"),
     )
     return BrandScores(scored, auc)

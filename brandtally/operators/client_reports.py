@@ -122,7 +122,7 @@ def campaign_performance(facts: DataFrame) -> DataFrame:
             *sums,
         )
         .select(
-            *(*campaign, "campaign", "first_date", "latest_date", *shown),
+            *campaign, "campaign", "first_date", "latest_date", *shown,
             rate(F.col("clicks"), F.col("impressions")).alias("ctr"),
             F.try_divide("spend", "conversions").alias("cost_per_conversion"),
             F.try_divide("conversion_value", "spend").alias("return_on_spend"),

@@ -42,7 +42,7 @@ def source_status(
             F.when(active, behind).alias("days_behind"),
             F.when(active, freshness(behind)).alias("freshness"),
             F.when(active, freshness_label(behind)).alias("freshness_label"),
-            *("last_status", "last_started_at", "last_rows_written"),
+            "last_status", "last_started_at", "last_rows_written",
         )
     )
 
@@ -59,7 +59,7 @@ def account_health(
     owned = account_history(facts).join(owners, list(ACCOUNT), "left")
     accounts = owned.select(
         *ACCOUNT,
-        *("account_name", "row_count", "first_date", "latest_date"),
+        "account_name", "row_count", "first_date", "latest_date",
         F.size("missing").cast("bigint").alias("gap_days"),
         behind.alias("days_behind"),
         freshness(behind).alias("freshness"),

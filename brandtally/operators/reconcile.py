@@ -108,7 +108,7 @@ def validate_history(
     return HistoryCheck(
         compared.where("has_rows AND over_count").select(
             *ACCOUNT,
-            *("report", "metric", "account_name", "core_total", "report_total"),
+            "report", "metric", "account_name", "core_total", "report_total",
             change_pct(F.col("report_total"), F.col("core_total")).alias("overcount_pct"),
         )
     )

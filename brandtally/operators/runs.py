@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ def sync_status(runs: DataFrame, now: datetime, longest_run: timedelta = LONGEST
     earliest_start = F.lit((now - longest_run).isoformat()).cast("timestamp_ntz")
     in_progress = (F.col("status") == RUNNING) & (F.col("started_at") > earliest_start)
     latest = latest_runs(runs).select(
-        *("source", "id", "status", "started_at", "finished_at", "date_from", "date_to"),
-        *("rows_written", "error_message"),
+        "source", "id", "status", "started_at", "finished_at", "date_from", "date_to",
+        "rows_written", "error_message",
         in_progress.alias("in_progress"),
     )
     return latest.withColumn("any_in_progress", latest.agg(F.bool_or("in_progress")).scalar())
@@ -104,3 +104,30 @@ def monthly_reliability(runs: DataFrame) -> DataFrame:
             F.avg(F.when(good, duration)).alias("mean_seconds"),
         )
     )
+
+
+def unsynced_ranges(runs: DataFrame, today: date) -> DataFrame:
+    """The ranges that no successful run covered, from a source's first attempted day to `today`.
+
+    After an outage longer than the rolling window, these are the days that need a backfill.
+    """
+    attempted = runs.where(F.col("date_from") <= today).select(
+        "source", "date_from", F.when(F.col("status") == SUCCESS, F.col("date_to")).alias("reached")
+    )
+    # One row per source and first day is left, however often a source was loaded.
+    in_order = Window.partitionBy("source").orderBy("date_from")
+    covered_to = F.coalesce(F.max("reached").over(in_order), F.date_sub("date_from", 1))
+    next_start = F.lead("date_from").over(in_order)
+    return (
+        attempted.groupBy("source", "date_from")
+        .agg(F.max("reached").alias("reached"))
+        .withColumn("is_first", F.row_number().over(in_order) == 1)
+        .where("is_first OR reached IS NOT NULL")
+        .select(
+            "source",
+            F.date_add(covered_to, 1).alias("date_from"),
+            F.coalesce(F.date_sub(next_start, 1), F.lit(today)).alias("date_to"),
+        )
+        .withColumn("days", F.datediff("date_to", "date_from") + 1)
+        .where("days > 0")
+    )

@@ -66,7 +66,7 @@ def query_page_map(impressions: DataFrame) -> DataFrame:
             F.min_by(F.struct("page", "clicks", "impressions", "position"), merit).alias("best"),
         )
         .selectExpr(
-            *("account_id", "query", "clicks", "impressions", "pages"),
+            "account_id", "query", "clicks", "impressions", "pages",
             "best.page AS best_page",
             "best.clicks AS best_clicks",
             "best.impressions / impressions AS best_share",

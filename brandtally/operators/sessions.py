@@ -22,8 +22,8 @@ USER = ("account_id", "user_id")
 ATTRIBUTES = ("campaign", "channel", "traffic_source", "medium", "device", "country")
 TOTALS = ("events", "pageviews", "conversions", "engagement_seconds", "revenue")
 SESSION_INPUT = (
-    *("event_id", "ts", *USER, "event", "page"),
-    *(*ATTRIBUTES, "engagement_seconds", "revenue"),
+    "event_id", "ts", *USER, "event", "page",
+    *ATTRIBUTES, "engagement_seconds", "revenue",
 )
 _LABELS = ("session_no", "engaged")
 

@@ -79,7 +79,7 @@ def web_report(
     keys = [f"_key{index}" for index in range(len(names))]
 
     rows = one_account(events, GA4.name, account_id, brand, settings).select(
-        *("event_id", "ts", *USER, "event", "engagement_seconds", "revenue"),
+        "event_id", "ts", *USER, "event", "engagement_seconds", "revenue",
         *(_web_dimension(events, name).alias(key) for name, key in zip(names, keys, strict=True)),
     )
     totals = _web_totals(rows, ["account_id", *keys], metrics, dates, rules)

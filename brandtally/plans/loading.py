@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from brandtally.dates import DateRange
 from brandtally.facts import FACT_COLUMNS
 from brandtally.operators.validation import accepted
+from brandtally.runtime import checkpoint
 from brandtally.sources.feeds import Feed
 from brandtally.storage.fact_table import Slice
 from brandtally.storage.quarantine import QUARANTINE_COLUMNS, Quarantine
@@ -56,16 +56,6 @@ def screen(
     return Screened(rows - refused, refused)
 
 
-@contextmanager
-def _parsed_once(checked: DataFrame) -> Iterator[DataFrame]:
-    """Cache checked rows, which a load reads three times. Lost blocks are simply parsed again."""
-    cached = checked.select(*dict.fromkeys((*FACT_COLUMNS, *QUARANTINE_COLUMNS))).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
-
-
 def load_slices(
     warehouse: Warehouse,
     slices: Sequence[Slice],
@@ -73,10 +63,13 @@ def load_slices(
     delivery: str,
     strict: bool = False,
 ) -> tuple[Screened, int]:
-    """Replace `slices` with the accepted rows; returns the counts and the fact table's release."""
-    with _parsed_once(checked) as rows:
-        counts = screen(rows, warehouse.quarantine, delivery, strict)
-        return counts, warehouse.facts.replace(slices, accepted(rows))
+    """Replace `slices` with the accepted rows; returns the counts and the fact table's release.
+
+    The input is parsed once, so the counts, the quarantine and the table describe the same rows.
+    """
+    rows = checkpoint(checked.select(*dict.fromkeys((*FACT_COLUMNS, *QUARANTINE_COLUMNS))))
+    counts = screen(rows, warehouse.quarantine, delivery, strict)
+    return counts, warehouse.facts.replace(slices, accepted(rows))
 
 
 def chosen_reports(warehouse: Warehouse, source: str, reports: Sequence[str] | None) -> list[str]:

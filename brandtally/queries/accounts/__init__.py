@@ -44,3 +44,11 @@ def relabel_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored account name beside the name that its rows get under the current labels."""
     tables = Tables(spark, folder)
     return accounts.renames(tables.facts, tables["account_settings"], CATALOG)
+
+
+def tracking_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracked accounts without data, and the accounts with data that are not tracked."""
+    tables = Tables(spark, folder)
+    return accounts.tracking_mismatches(
+        tables["account_settings"], tables.facts, tables["web_events"], tables["search_log"]
+    )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -12,7 +10,7 @@ from brandtally.operators.client_reports import AD_SOURCES
 from brandtally.plans import saved_exports
 from brandtally.plans.saved_exports import ExportOutcome
 from brandtally.queries.agency import CATALOG, TODAY, ask, new_warehouse
-from brandtally.runtime import local_table
+from brandtally.runtime import local_table, stack
 from brandtally.sources.tables import Tables
 
 
@@ -47,8 +45,8 @@ def refresh_exports(spark: SparkSession, folder: str) -> DataFrame:
         " row_count bigint, metric_total double",
     )
     contents = (_written_rows(outcome) for outcome in outcomes if outcome.written)
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), contents, statuses)
-    return stacked.groupBy("export_id").agg(
+    per_export = stack(statuses, *contents).groupBy("export_id")
+    return per_export.agg(
         *(F.max(name).alias(name) for name in ("ok", "file_name", "header")),
         *(F.sum(name).alias(name) for name in ("row_count", "metric_total")),
     )
@@ -70,10 +68,9 @@ def _written_rows(outcome: ExportOutcome) -> DataFrame:
     by_position = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate(fields)])
     sums = [F.sum(f"c{i}").cast("double") for i, f in enumerate(fields) if f.name in metrics]
     nothing = F.lit(None).cast("double")
+    total = F.aggregate(F.array(nothing, *sums), nothing, lambda a, b: F.coalesce(a + b, a, b))
     return outcome.written.read(by_position).agg(
         F.lit(outcome.export.export_id).alias("export_id"),
         F.count("*").alias("row_count"),
-        F.aggregate(F.array(nothing, *sums), nothing, lambda a, b: F.coalesce(a + b, a, b)).alias(
-            "metric_total"
-        ),
+        total.alias("metric_total"),
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from brandtally.facts import FACT_COLUMNS, extra, metric
 from brandtally.operators import load_checks
 from brandtally.operators.validation import accepted
 from brandtally.queries.agency import new_warehouse
+from brandtally.runtime import stack
 from brandtally.sources import paging
 from brandtally.sources.connector_lines import check_lines
 from brandtally.sources.layouts import LAYOUTS
@@ -77,4 +76,4 @@ def load_rejections(spark: SparkSession, folder: str) -> DataFrame:
         check_pages(_complete_pages(tables, source), layout).select(*keys, "reject_reason")
         for source, layout in LAYOUTS.items()
     )
-    return load_checks.rejection_summary(reduce(DataFrame.unionByName, checked), keys)
+    return load_checks.rejection_summary(stack(*checked), keys)

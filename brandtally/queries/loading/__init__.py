@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from brandtally.plans.saved_exports import read_saved_exports
 from brandtally.plans.sync import sync_source, sync_sources
 from brandtally.queries.agency import CATALOG, MAILER, SYNC_WINDOW, TODAY, working_copy
 from brandtally.queries.search import SEARCH_VALUES
-from brandtally.runtime import concurrently, local_table
+from brandtally.runtime import concurrently, local_table, stack
 from brandtally.sources.feeds import Feed, LineFeed, PageFeed
 from brandtally.sources.layouts import LAYOUTS
 from brandtally.sources.tables import Tables
@@ -71,8 +70,8 @@ def daily_summary(facts: DataFrame) -> DataFrame:
 def sync_ga4(spark: SparkSession, folder: str) -> DataFrame:
     """Restate the window of all eight web reports, and return its rows."""
     amounts = (
-        *("conversions", "conversion_value", "engaged_sessions", "new_users"),
-        *("pageviews", "engagement_seconds", "events"),
+        "conversions", "conversion_value", "engaged_sessions", "new_users",
+        "pageviews", "engagement_seconds", "events",
     )
     values = {"sessions": "bigint", "users": "bigint"} | dict.fromkeys(amounts, "double")
     return from_facts(_synced_window(Tables(spark, folder), GA4), GA4.reports, values, _NAMED_ROW)
@@ -196,6 +195,6 @@ def restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
     pending = [name for name, found in zip(AD_SOURCES, deliveries, strict=True) if found.reports]
 
     old = core_rows(tables.facts).where(F.col("source").isin(pending) & SYNC_WINDOW.holds())
-    new = reduce(DataFrame.unionByName, (accepted(d.checked).drop("record") for d in deliveries))
+    new = stack(*(accepted(found.checked).drop("record") for found in deliveries))
     keys = [*ACCOUNT, "campaign_id", "date"]
     return load_checks.restatement_diff(old, new, keys, ["clicks", "spend", "conversions"])

@@ -21,7 +21,7 @@ def query_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The last week of every "cycles" brand against the week before, and whether it is complete."""
     return ask(
         Tables(spark, folder),
-        *("source", "account_name", "sessions", "clicks", "ctr"),
+        "source", "account_name", "sessions", "clicks", "ctr",
         date_preset="last_7d",
         brand="cycles",
         compare="prev_week",
@@ -75,7 +75,7 @@ def filter_extras_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's form submissions in the last 30 days."""
     return ask(
         Tables(spark, folder),
-        *("account_id", "events", "conversions", "users"),
+        "account_id", "events", "conversions", "users",
         report="events",
         sources="ga4",
         filters={"event": "form_submit"},
@@ -93,9 +93,9 @@ def group_by_extras(spark: SparkSession, folder: str) -> DataFrame:
     """This year's traffic by literal source and medium, with rates computed from the sums."""
     return ask(
         Tables(spark, folder),
-        *("account_id", "traffic_source", "medium"),
-        *("sessions", "conversions", "new_users", "engaged_sessions"),
-        *("engagement_rate", "conversion_rate"),
+        "account_id", "traffic_source", "medium",
+        "sessions", "conversions", "new_users", "engaged_sessions",
+        "engagement_rate", "conversion_rate",
         report="sources",
         sources="ga4",
         date_preset="ytd",
@@ -124,7 +124,7 @@ def channel_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     """Every channel's sessions and engagement last month against the month before."""
     return ask(
         Tables(spark, folder),
-        *("account_id", "channel", "sessions", "engagement_rate"),
+        "account_id", "channel", "sessions", "engagement_rate",
         report="channels",
         sources="ga4",
         date_preset="last_month",
@@ -154,7 +154,7 @@ def query_completeness(spark: SparkSession, folder: str) -> DataFrame:
     verdict = result.verdict.select(F.struct("*")).scalar()
     this_account = F.struct("days_with_data", *ACCOUNT)
     return result.accounts.withColumn("verdict", verdict).select(
-        *(*ACCOUNT, "days_with_data", "account_complete"),
-        *("verdict.incomplete_accounts", "verdict.complete"),
+        *ACCOUNT, "days_with_data", "account_complete",
+        "verdict.incomplete_accounts", "verdict.complete",
         this_account.eqNullSafe(F.col("verdict.worst")).alias("is_worst"),
     )

@@ -86,3 +86,8 @@ def classify_stale_runs(spark: SparkSession, folder: str) -> DataFrame:
 def load_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """How often each source's loads succeeded, failed or crashed, month by month."""
     return runs.monthly_reliability(Tables(spark, folder)["sync_runs"])
+
+
+def unsynced_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's days that no successful run has ever covered."""
+    return runs.unsynced_ranges(Tables(spark, folder)["sync_runs"], TODAY)

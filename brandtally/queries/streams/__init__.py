@@ -54,8 +54,8 @@ def stream_web_sessions(spark: SparkSession, folder: str) -> DataFrame:
     job = SessionStream(spark, scratch_folder(spark, "sessions"))
     job.catch_up(Tables(spark, folder).stream("web_events"))
     return job.read().select(
-        *("account_id", "user_id", "started_at", "ended_at"),
-        *("landing_page", "channel", "events", "conversions"),
+        "account_id", "user_id", "started_at", "ended_at",
+        "landing_page", "channel", "events", "conversions",
     )
 
 

@@ -59,6 +59,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, matched by column name; a column that a table lacks is null."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add or replace columns that are costly to compute and will be filtered on.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from brandtally.dates import DateRange
 from brandtally.operators.validation import check_records
+from brandtally.runtime import stack
 from brandtally.sources.connector_lines import check_lines
 from brandtally.sources.layouts import LAYOUTS, PageLayout
 from brandtally.sources.pages import COMPLETE, check_pages, pages_of
@@ -90,4 +90,4 @@ class RecordFeed:
             check_records(self.extract(report, dates), source, report, dates.holds())
             for report in reports
         )
-        return Delivery(tuple(reports), reduce(DataFrame.unionByName, checked))
+        return Delivery(tuple(reports), stack(*checked))

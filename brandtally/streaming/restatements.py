@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from brandtally.dates import merge_days
 from brandtally.plans.loading import load_slices
-from brandtally.runtime import local_table
+from brandtally.runtime import local_table, stack
 from brandtally.sources.layouts import LAYOUTS, PageLayout
 from brandtally.sources.pages import check_pages, complete_loads, pages_of
 from brandtally.storage.fact_table import Slice
@@ -54,7 +53,7 @@ class RestatementStream(StreamJob):
         if self._winners.release().batch_id >= batch_id:
             return
         claims = complete_loads(batch).where("date_from <= date_to").select(
-            *("source", "report", *_LOAD),
+            "source", "report", *_LOAD,
             F.explode(F.sequence("date_from", "date_to")).alias("date"),
             F.lit(True).alias("is_new"),
         )
@@ -90,7 +89,7 @@ class RestatementStream(StreamJob):
             layout = self._layouts[source]
             return check_pages(pages_of(manifests, landed), layout, self._settings).drop("record")
 
-        checked = reduce(DataFrame.unionByName, map(of_source, sorted({d.source for d in won})))
+        checked = stack(*map(of_source, sorted({day.source for day in won})))
         marks = F.broadcast(days.select("load_id", "date", F.lit(True).alias("won")))
         marked = checked.join(marks, ["load_id", "date"], "left")
         return marked.where("won OR reject_reason IS NOT NULL")

@@ -101,7 +101,7 @@ class SearchTotalsStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self._totals.read().select(
-            *("account_id", "date", "impressions", "clicks"),
+            "account_id", "date", "impressions", "clicks",
             F.try_divide("position_sum", "positions").alias("position"),
             "branded_clicks",
             (F.col("clicks") - F.col("branded_clicks")).alias("non_branded_clicks"),

@@ -113,3 +113,17 @@ def test_rows_take_their_accounts_current_name(make):
     names = [name for *_, name in rows(renamed, "account_id", "source", "account_name")]
     assert names[:6] == [*5 * [" New "], "YouTube a"]
     assert names[6:] == ["GA4 b", "Google Ads b", "b", "Meta b", "Acme", "YouTube b"]
+
+
+def test_settings_and_data_that_disagree(make):
+    found = accounts.tracking_mismatches(
+        make.settings({"account_id": "fine"}, {"account_id": "new"}),
+        make.facts({"account_id": "fine"}, {"account_id": "old"}),
+        make.events({"account_id": "fine"}, {"account_id": "new"}),
+        make.impressions({"account_id": "fine"}),
+    )
+    assert rows(found) == [
+        ("ga4", "new", "never_loaded", None, TODAY),
+        ("ga4", "old", "no_longer_tracked", TODAY, None),
+        ("gsc", "fine", "untracked_traffic", None, TODAY),
+    ]

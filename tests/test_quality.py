@@ -124,6 +124,21 @@ def test_crashed_runs_match_a_search_through_all_pairs(make):
     assert rows(again.drop("crashed")) == rows(closed.drop("crashed"))
 
 
+def test_only_successful_runs_cover_days(make):
+    tries = [(1, 4, "error"), (3, 12, "success"), (5, 6, "success"), (13, 14, "success")]
+    tries += [(15, 25, "running"), (20, 28, "success")]
+    log = make.runs(
+        *({"date_from": march(a), "date_to": march(b), "status": status} for a, b, status in tries),
+        {"source": "gsc", "status": "error"},
+    )
+    assert rows(runs.unsynced_ranges(log, TODAY), "source", "date_from", "days") == [
+        ("ga4", march(1), 2),
+        ("ga4", march(15), 5),
+        ("ga4", march(29), 2),
+        ("gsc", TODAY, 1),
+    ]
+
+
 @pytest.mark.parametrize(("minutes", "in_progress"), [(14.9, True), (15, False)])
 def test_a_run_is_in_progress_for_less_than_fifteen_minutes(make, minutes, in_progress):
     log = make.runs({}, {"status": "running"}, {"source": "gsc"})
