@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brandtally.facts import ACCOUNT
 from brandtally.operators import accounts
 from brandtally.operators.skew import join_lookup
-from brandtally.queries.agency import CATALOG, SYNC_WINDOW
+from brandtally.queries.agency import CATALOG, TODAY, sync_window
 from brandtally.runtime import checkpoint, scratch_folder
 from brandtally.sources.directory import LISTED_SOURCES, listed_accounts
 from brandtally.sources.tables import Tables
@@ -16,11 +18,11 @@ from brandtally.storage.published import publish
 BRAND_WORDS = ("ZYXQUILLA", "cycles", "CAFÉ", ".example", "nonesuch")
 
 
-def discover_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def discover_accounts(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Every account that each login can see, with tracked ones and same-named twins flagged."""
     tables = Tables(spark, folder)
     listed, settings = listed_accounts(tables["directory_pages"]), tables["account_settings"]
-    return accounts.discover_accounts(listed, settings, tables["web_events"], SYNC_WINDOW)
+    return accounts.discover_accounts(listed, settings, tables["web_events"], sync_window(today))
 
 
 def add_accounts(spark: SparkSession, folder: str) -> DataFrame:

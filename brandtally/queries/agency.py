@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from brandtally.catalog import BUILT_IN, Report, Source
-from brandtally.dates import DateRange, resolve_range
+from brandtally.dates import DateRange
 from brandtally.facts import CORE
 from brandtally.operators.funnels import Step
 from brandtally.plans.metric_query import MetricResult, query_metrics
@@ -14,14 +14,10 @@ from brandtally.runtime import scratch_folder
 from brandtally.sources.tables import Tables
 from brandtally.storage.warehouse import Warehouse
 
+# The moment that the jobs report on unless they are given another.
 NOW = datetime(2025, 3, 30, 6, 20)
 TODAY = NOW.date()
-
-HISTORY = DateRange(date(2024, 1, 1), TODAY)
-YEAR_TO_DATE = resolve_range(TODAY, "ytd")
-THIS_MONTH = resolve_range(TODAY, "this_month")
-LAST_MONTH = resolve_range(TODAY, "last_month")
-SYNC_WINDOW = DateRange.trailing(TODAY, WINDOW_DAYS)
+FIRST_DAY = date(2024, 1, 1)
 
 MAILER = Source(
     "mailer",
@@ -52,9 +48,14 @@ LEAD_FUNNEL = (
 )
 
 
-def ask(tables: Tables, *fields: str, **options) -> MetricResult:
-    """`query_metrics` on the stored facts, as of the reporting day."""
-    return query_metrics(tables.facts, fields, today=TODAY, catalog=CATALOG, **options)
+def sync_window(today: date) -> DateRange:
+    """The days that the daily sync restates."""
+    return DateRange.trailing(today, WINDOW_DAYS)
+
+
+def ask(tables: Tables, today: date, *fields: str, **options) -> MetricResult:
+    """`query_metrics` on the stored facts, with the agency's catalog."""
+    return query_metrics(tables.facts, fields, today=today, catalog=CATALOG, **options)
 
 
 def new_warehouse(tables: Tables) -> Warehouse:

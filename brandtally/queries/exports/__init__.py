@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -14,29 +16,30 @@ from brandtally.runtime import local_table, stack
 from brandtally.sources.tables import Tables
 
 
-def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+def export_csv(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """This year's daily ad spend by campaign, as CSV."""
     tables = Tables(spark, folder)
     fields = ("campaign", "spend", "date", "account_name", "clicks")
-    rows = ask(tables, *fields, sources=AD_SOURCES, date_preset="ytd").rows
+    rows = ask(tables, today, *fields, sources=AD_SOURCES, date_preset="ytd").rows
     return new_warehouse(tables).exports.write("ad_spend.csv", rows).read()
 
 
-def export_json(spark: SparkSession, folder: str) -> DataFrame:
+def export_json(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The last 90 days of every landing page, as JSON records that name the range."""
     tables = Tables(spark, folder)
     fields = ("date", "account_id", "landing_page", "sessions", "new_users")
-    result = ask(tables, *fields, report="landing_pages", sources="ga4", date_preset="last_90d")
+    scope = {"report": "landing_pages", "sources": "ga4", "date_preset": "last_90d"}
+    result = ask(tables, today, *fields, **scope)
     exports = new_warehouse(tables).exports
     return exports.write("landing_pages.json", result.with_range(), "json").read()
 
 
-def refresh_exports(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_exports(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Write every saved export, and return whether it worked and what its files hold."""
     tables = Tables(spark, folder)
     facts, target = tables.facts, new_warehouse(tables).exports
     exports = saved_exports.read_saved_exports(tables["saved_exports"])
-    outcomes = saved_exports.refresh_exports(lambda *_: facts, target, exports, TODAY, CATALOG)
+    outcomes = saved_exports.refresh_exports(lambda *_: facts, target, exports, today, CATALOG)
 
     statuses = local_table(
         spark,

@@ -20,7 +20,7 @@ from brandtally.plans.backfill import CHUNK_DAYS, backfill, backfill_log
 from brandtally.plans.loading import load_slices
 from brandtally.plans.saved_exports import read_saved_exports
 from brandtally.plans.sync import sync_source, sync_sources
-from brandtally.queries.agency import CATALOG, MAILER, SYNC_WINDOW, TODAY, working_copy
+from brandtally.queries.agency import CATALOG, MAILER, TODAY, sync_window, working_copy
 from brandtally.queries.search import SEARCH_VALUES
 from brandtally.runtime import concurrently, local_table, stack
 from brandtally.sources.feeds import Feed, LineFeed, PageFeed
@@ -44,17 +44,21 @@ def _page_feed(tables: Tables, **options) -> PageFeed:
     return PageFeed(loads, pages, tables["account_settings"], **options)
 
 
-def _synced_window(tables: Tables, source: Source, feed: Feed | None = None) -> DataFrame:
+def _feed(tables: Tables, source: Source) -> Feed:
+    return _page_feed(tables) if source.name in LAYOUTS else LineFeed(tables["connector_rows"])
+
+
+def _synced_window(tables: Tables, today: date, source: Source) -> DataFrame:
     """Sync one source, and read its window back from the written table."""
     warehouse = working_copy(tables, source.name)
-    sync_source(warehouse, feed or _page_feed(tables), source.name, TODAY)
-    return warehouse.facts.read([source.name], dates=SYNC_WINDOW)
+    sync_source(warehouse, _feed(tables, source), source.name, today)
+    return warehouse.facts.read([source.name], dates=sync_window(today))
 
 
-def _synced_core(tables: Tables, source: Source) -> DataFrame:
+def _synced_core(tables: Tables, today: date, source: Source) -> DataFrame:
     report = source.report(CORE)
     values = (metric(name).alias(name) for name in report.metrics)
-    rows = core_rows(_synced_window(tables, source))
+    rows = core_rows(_synced_window(tables, today, source))
     return rows.select("date", "account_id", "account_name", *report.dimensions, *values)
 
 
@@ -67,58 +71,57 @@ def daily_summary(facts: DataFrame) -> DataFrame:
     )
 
 
-def sync_ga4(spark: SparkSession, folder: str) -> DataFrame:
+def sync_ga4(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Restate the window of all eight web reports, and return its rows."""
     amounts = (
         "conversions", "conversion_value", "engaged_sessions", "new_users",
         "pageviews", "engagement_seconds", "events",
     )
     values = {"sessions": "bigint", "users": "bigint"} | dict.fromkeys(amounts, "double")
-    return from_facts(_synced_window(Tables(spark, folder), GA4), GA4.reports, values, _NAMED_ROW)
+    rows = _synced_window(Tables(spark, folder), today, GA4)
+    return from_facts(rows, GA4.reports, values, _NAMED_ROW)
 
 
-def sync_gsc(spark: SparkSession, folder: str) -> DataFrame:
+def sync_gsc(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Restate the window of all five search reports, and return its rows."""
-    rows = _synced_window(Tables(spark, folder), GSC)
+    rows = _synced_window(Tables(spark, folder), today, GSC)
     return from_facts(rows, GSC.reports, SEARCH_VALUES, _NAMED_ROW)
 
 
-def sync_youtube(spark: SparkSession, folder: str) -> DataFrame:
+def sync_youtube(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Restate the window of video-channel figures, and return its rows."""
-    return _synced_core(Tables(spark, folder), YOUTUBE)
+    return _synced_core(Tables(spark, folder), today, YOUTUBE)
 
 
-def sync_google_ads(spark: SparkSession, folder: str) -> DataFrame:
+def sync_google_ads(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Restate the window of search-ad campaigns, and return its rows."""
-    return _synced_core(Tables(spark, folder), GOOGLE_ADS)
+    return _synced_core(Tables(spark, folder), today, GOOGLE_ADS)
 
 
-def sync_meta_ads(spark: SparkSession, folder: str) -> DataFrame:
+def sync_meta_ads(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Restate the window of social-ad campaigns, and return its rows."""
-    return _synced_core(Tables(spark, folder), META_ADS)
+    return _synced_core(Tables(spark, folder), today, META_ADS)
 
 
-def sync_custom_source(spark: SparkSession, folder: str) -> DataFrame:
+def sync_custom_source(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Restate the agency's own mail source from connector lines; return each account's window."""
-    tables = Tables(spark, folder)
-    rows = _synced_window(tables, MAILER, LineFeed(tables["connector_rows"]))
+    rows = _synced_window(Tables(spark, folder), today, MAILER)
     return rows.groupBy("report", "account_id").agg(
         F.count("*").alias("row_count"),
-        (SYNC_WINDOW.days - F.count_distinct("date")).alias("missing_days"),
+        (sync_window(today).days - F.count_distinct("date")).alias("missing_days"),
         *_sums(*MAILER.report(CORE).metrics),
     )
 
 
-def sync_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+def sync_all_sources(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Run the whole daily sync with its exports; return every report's size and its run's rows."""
     tables = Tables(spark, folder)
     warehouse = working_copy(tables)
     warehouse.runs.import_history(tables["sync_runs"])
-    feeds: dict[str, Feed] = dict.fromkeys(LAYOUTS, _page_feed(tables))
-    feeds[MAILER.name] = LineFeed(tables["connector_rows"])
-    sync_sources(warehouse, feeds, TODAY, exports=read_saved_exports(tables["saved_exports"]))
+    feeds = {source.name: _feed(tables, source) for source in CATALOG if source.reports}
+    sync_sources(warehouse, feeds, today, exports=read_saved_exports(tables["saved_exports"]))
 
-    in_window = SYNC_WINDOW.holds()
+    in_window = sync_window(today).holds()
     reports = warehouse.facts.read().groupBy("source", "report").agg(
         F.count("*").alias("row_count"),
         F.count_if(in_window).alias("window_rows"),
@@ -175,11 +178,11 @@ def backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def replace_slice(spark: SparkSession, folder: str) -> DataFrame:
+def replace_slice(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Replace the last week of search ads from connector lines and clear that of social ads."""
     tables = Tables(spark, folder)
     warehouse = working_copy(tables)
-    week = resolve_range(TODAY, "last_7d")
+    week = resolve_range(today, "last_7d")
     lines = LineFeed(tables["connector_rows"]).deliver(GOOGLE_ADS.name, [CORE], week)
     counts, _ = load_slices(warehouse, [Slice(GOOGLE_ADS.name, CORE, week)], lines.checked, "lines")
     log.info("wrote %d search-ad rows and refused %d", counts.accepted, counts.rejected)
@@ -187,14 +190,15 @@ def replace_slice(spark: SparkSession, folder: str) -> DataFrame:
     return daily_summary(warehouse.facts.read())
 
 
-def restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
+def restatement_diff(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The ad campaign days that today's sync would add, remove or restate. Nothing is written."""
     tables = Tables(spark, folder)
     feed = PageFeed(tables["report_loads"], tables["report_pages"])
-    deliveries = concurrently(spark, lambda s: feed.deliver(s, [CORE], SYNC_WINDOW), AD_SOURCES)
+    window = sync_window(today)
+    deliveries = concurrently(spark, lambda name: feed.deliver(name, [CORE], window), AD_SOURCES)
     pending = [name for name, found in zip(AD_SOURCES, deliveries, strict=True) if found.reports]
 
-    old = core_rows(tables.facts).where(F.col("source").isin(pending) & SYNC_WINDOW.holds())
+    old = core_rows(tables.facts).where(F.col("source").isin(pending) & window.holds())
     new = stack(*(accepted(found.checked).drop("record") for found in deliveries))
     keys = [*ACCOUNT, "campaign_id", "date"]
     return load_checks.restatement_diff(old, new, keys, ["clicks", "spend", "conversions"])

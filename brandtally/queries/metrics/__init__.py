@@ -11,16 +11,17 @@ from brandtally.dates import COMPARISON_MODES, PRESETS, resolve_range
 from brandtally.facts import ACCOUNT, core_rows
 from brandtally.operators.client_reports import AD_SOURCES
 from brandtally.operators.metrics import compare_shifts, in_each_range, summarize, year_over_year
-from brandtally.queries.agency import HISTORY, THIS_MONTH, TODAY, YEAR_TO_DATE, ask
+from brandtally.queries.agency import FIRST_DAY, TODAY, ask
 from brandtally.sources.tables import Tables
 
 AD_METRICS = ("impressions", "clicks", "spend", "conversions")
 
 
-def query_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def query_metrics(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The last week of every "cycles" brand against the week before, and whether it is complete."""
     return ask(
         Tables(spark, folder),
+        today,
         "source", "account_name", "sessions", "clicks", "ctr",
         date_preset="last_7d",
         brand="cycles",
@@ -28,34 +29,34 @@ def query_metrics(spark: SparkSession, folder: str) -> DataFrame:
     ).with_completeness()
 
 
-def select_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+def select_dimensions(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The day, name and channel of every recent landing-page row. No metric, so nothing merges."""
     fields = ("date", "account_name", "channel")
-    return ask(Tables(spark, folder), *fields, report="landing_pages", sources="ga4").rows
+    return ask(Tables(spark, folder), today, *fields, report="landing_pages", sources="ga4").rows
 
 
-def aggregate_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def aggregate_metrics(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Results of both ad platforms by name, campaign and day, numbered in the standard order."""
     fields = ("account_name", "campaign", "date", *AD_METRICS)
-    result = ask(Tables(spark, folder), *fields, sources=AD_SOURCES, date_from=HISTORY.start)
+    result = ask(Tables(spark, folder), today, *fields, sources=AD_SOURCES, date_from=FIRST_DAY)
     return result.numbered()
 
 
-def aggregate_totals(spark: SparkSession, folder: str) -> DataFrame:
+def aggregate_totals(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Grand totals of all history and of a month before it began, which still gives its row."""
     tables = Tables(spark, folder)
     metrics = (*AD_METRICS, "conversion_value", "sessions", "users", "views")
-    history = ask(tables, *metrics, date_from=HISTORY.start)
-    earlier = ask(tables, *metrics, date_from=date(2020, 1, 1), date_to=date(2020, 1, 31))
+    history = ask(tables, today, *metrics, date_from=FIRST_DAY)
+    earlier = ask(tables, today, *metrics, date_from=date(2020, 1, 1), date_to=date(2020, 1, 31))
     both = history.with_range().unionByName(earlier.with_range())
     return both.select("date_from", "date_to", *metrics)
 
 
-def date_range_totals(spark: SparkSession, folder: str) -> DataFrame:
+def date_range_totals(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Every account's totals under each preset, an explicit range and an open-ended one."""
-    ranges = {preset: resolve_range(TODAY, preset) for preset in PRESETS} | {
-        "explicit": resolve_range(TODAY, date_from=date(2024, 2, 10), date_to=date(2024, 3, 10)),
-        "from_only": resolve_range(TODAY, date_from=date(2024, 11, 15)),
+    ranges = {preset: resolve_range(today, preset) for preset in PRESETS} | {
+        "explicit": resolve_range(today, date_from=date(2024, 2, 10), date_to=date(2024, 3, 10)),
+        "from_only": resolve_range(today, date_from=date(2024, 11, 15)),
     }
     return summarize(
         in_each_range(core_rows(Tables(spark, folder).facts), ranges),
@@ -64,17 +65,18 @@ def date_range_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def filter_core_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def filter_core_dimension(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """This year's daily results of the search-ad campaigns called exactly "spring_push"."""
     filters = {"source": "google_ads", "campaign": "spring_push"}
     fields = ("account_id", "date", *AD_METRICS)
-    return ask(Tables(spark, folder), *fields, date_preset="ytd", filters=filters).rows
+    return ask(Tables(spark, folder), today, *fields, date_preset="ytd", filters=filters).rows
 
 
-def filter_extras_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def filter_extras_dimension(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each account's form submissions in the last 30 days."""
     return ask(
         Tables(spark, folder),
+        today,
         "account_id", "events", "conversions", "users",
         report="events",
         sources="ga4",
@@ -82,17 +84,18 @@ def filter_extras_dimension(spark: SparkSession, folder: str) -> DataFrame:
     ).rows
 
 
-def filter_brand(spark: SparkSession, folder: str) -> DataFrame:
+def filter_brand(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """This year's sessions and engagement by channel, for each brand with "cycles" in its name."""
     fields = ("channel", "account_name", "sessions", "engagement_rate")
     tables = Tables(spark, folder)
-    return ask(tables, *fields, report="channels", date_preset="ytd", brand="CYCLES").rows
+    return ask(tables, today, *fields, report="channels", date_preset="ytd", brand="CYCLES").rows
 
 
-def group_by_extras(spark: SparkSession, folder: str) -> DataFrame:
+def group_by_extras(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """This year's traffic by literal source and medium, with rates computed from the sums."""
     return ask(
         Tables(spark, folder),
+        today,
         "account_id", "traffic_source", "medium",
         "sessions", "conversions", "new_users", "engaged_sessions",
         "engagement_rate", "conversion_rate",
@@ -102,28 +105,30 @@ def group_by_extras(spark: SparkSession, folder: str) -> DataFrame:
     ).rows
 
 
-def non_additive_fields(spark: SparkSession, folder: str) -> DataFrame:
+def non_additive_fields(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Search results by device and stored position, which groups because it cannot be summed."""
     fields = ("account_id", "device", "position", "clicks", "impressions", "ctr")
-    return ask(Tables(spark, folder), *fields, report="devices", sources="gsc").rows
+    return ask(Tables(spark, folder), today, *fields, report="devices", sources="gsc").rows
 
 
-def compare_periods(spark: SparkSession, folder: str) -> DataFrame:
+def compare_periods(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Every campaign's last 30 days against the period before. Comparing drops the date field."""
     fields = ("date", *ACCOUNT, "campaign", "clicks", "sessions")
-    return ask(Tables(spark, folder), *fields, compare="prev_period").rows
+    return ask(Tables(spark, folder), today, *fields, compare="prev_period").rows
 
 
-def compare_modes(spark: SparkSession, folder: str) -> DataFrame:
+def compare_modes(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each web account's sessions this month against all five shifted ranges."""
     web = core_rows(Tables(spark, folder).facts, "ga4")
-    return compare_shifts(web, ["account_id"], ["sessions"], THIS_MONTH, COMPARISON_MODES)
+    this_month = resolve_range(today, "this_month")
+    return compare_shifts(web, ["account_id"], ["sessions"], this_month, COMPARISON_MODES)
 
 
-def channel_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+def channel_month_over_month(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Every channel's sessions and engagement last month against the month before."""
     return ask(
         Tables(spark, folder),
+        today,
         "account_id", "channel", "sessions", "engagement_rate",
         report="channels",
         sources="ga4",
@@ -132,25 +137,26 @@ def channel_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     ).rows
 
 
-def monthly_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_year_over_year(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Every account's months of this year against the same days of last year."""
     core = core_rows(Tables(spark, folder).facts)
-    return year_over_year(core, ACCOUNT, ["sessions", "clicks"], YEAR_TO_DATE)
+    return year_over_year(core, ACCOUNT, ["sessions", "clicks"], resolve_range(today, "ytd"))
 
 
-def blend_sources(spark: SparkSession, folder: str) -> DataFrame:
+def blend_sources(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """One daily series over all platforms, each adding the metrics that it has."""
     video = ("views", "watch_minutes")
     metrics = ("impressions", "clicks", "spend", "sessions", "conversions", *video)
-    by_source = ask(Tables(spark, folder), "date", "source", *metrics, date_from=HISTORY.start).rows
+    tables = Tables(spark, folder)
+    by_source = ask(tables, today, "date", "source", *metrics, date_from=FIRST_DAY).rows
     sums = (F.sum(name).alias(name) for name in metrics)
     return by_source.groupBy("date").agg(F.count("*").alias("sources"), *sums)
 
 
-def query_completeness(spark: SparkSession, folder: str) -> DataFrame:
+def query_completeness(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Whether last month's page figures are partial sums, and which account lacks the most days."""
     tables = Tables(spark, folder)
-    result = ask(tables, "page", "pageviews", report="pages", date_preset="last_month")
+    result = ask(tables, today, "page", "pageviews", report="pages", date_preset="last_month")
     verdict = result.verdict.select(F.struct("*")).scalar()
     this_account = F.struct("days_with_data", *ACCOUNT)
     return result.accounts.withColumn("verdict", verdict).select(

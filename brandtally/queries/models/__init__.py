@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +16,6 @@ from brandtally.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 HELD_OUT_DAYS = 14
-# Today is still incomplete, so the held-out days end yesterday.
-TRAINED_TO = TODAY - timedelta(days=HELD_OUT_DAYS + 1)
 
 
 def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,10 +23,12 @@ def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.channel_attribution(sessions(Tables(spark, folder)["web_events"]))
 
 
-def forecast_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_daily_sessions(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Forecast the last two full weeks from the days before, and log the error made on them."""
     facts = Tables(spark, folder).facts
-    forecasts = checkpoint(forecast.forecast_sessions(facts, TRAINED_TO, HELD_OUT_DAYS))
+    # Today is still incomplete, so the held-out days end yesterday.
+    trained_to = today - timedelta(days=HELD_OUT_DAYS + 1)
+    forecasts = checkpoint(forecast.forecast_sessions(facts, trained_to, HELD_OUT_DAYS))
     errors = forecast.forecast_errors(forecasts).groupBy().sum().first()
     log.info("scaled error on %s held-out days: %s, against the baseline's %s", *errors)
     return forecasts

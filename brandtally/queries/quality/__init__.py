@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from brandtally.dates import resolve_range
 from brandtally.operators import coverage, health, reconcile, runs
 from brandtally.plans.backfill import CHUNK_DAYS
-from brandtally.queries.agency import CATALOG, NOW, SYNC_WINDOW, TODAY, YEAR_TO_DATE
+from brandtally.queries.agency import CATALOG, NOW, TODAY, sync_window
 from brandtally.runtime import scratch_folder
 from brandtally.sources.tables import Tables
 from brandtally.storage.published import publish
@@ -22,19 +25,20 @@ def account_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.history_gaps(Tables(spark, folder).facts)
 
 
-def date_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def date_gaps(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """This year's days without data, for every report of every account and of every source."""
-    return coverage.date_gaps(Tables(spark, folder).facts, YEAR_TO_DATE)
+    return coverage.date_gaps(Tables(spark, folder).facts, resolve_range(today, "ytd"))
 
 
-def plan_gap_backfills(spark: SparkSession, folder: str) -> DataFrame:
+def plan_gap_backfills(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The backfill ranges that would fill every hole in every account's history."""
-    return coverage.backfill_ranges(Tables(spark, folder).facts, CHUNK_DAYS, SYNC_WINDOW.start)
+    facts = Tables(spark, folder).facts
+    return coverage.backfill_ranges(facts, CHUNK_DAYS, sync_window(today).start)
 
 
-def reconcile_overcounts(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_overcounts(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Every breakdown against its account's core total over the sync window."""
-    return reconcile.reconcile(Tables(spark, folder).facts, SYNC_WINDOW)
+    return reconcile.reconcile(Tables(spark, folder).facts, sync_window(today))
 
 
 def validate_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,18 +56,18 @@ def duplicate_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.duplicate_rows(Tables(spark, folder).facts, CATALOG)
 
 
-def source_status(spark: SparkSession, folder: str) -> DataFrame:
+def source_status(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each known source: whether it is active, its rows, its freshness and its last run."""
     tables = Tables(spark, folder)
     settings = tables["account_settings"]
-    return health.source_status(tables.facts, tables["sync_runs"], settings, TODAY, CATALOG)
+    return health.source_status(tables.facts, tables["sync_runs"], settings, today, CATALOG)
 
 
-def account_health(spark: SparkSession, folder: str) -> DataFrame:
+def account_health(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Span, gaps, freshness and owner of every account, beside its source's last run."""
     tables = Tables(spark, folder)
     settings = tables["account_settings"]
-    return health.account_health(tables.facts, tables["sync_runs"], settings, TODAY, CATALOG)
+    return health.account_health(tables.facts, tables["sync_runs"], settings, today, CATALOG)
 
 
 def report_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,9 +75,9 @@ def report_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return health.report_catalog(Tables(spark, folder).facts, catalog=CATALOG)
 
 
-def sync_status(spark: SparkSession, folder: str) -> DataFrame:
+def sync_status(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Each source's latest run, and whether a load is in progress."""
-    return runs.sync_status(Tables(spark, folder)["sync_runs"], NOW)
+    return runs.sync_status(Tables(spark, folder)["sync_runs"], now)
 
 
 def classify_stale_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +92,6 @@ def load_reliability(spark: SparkSession, folder: str) -> DataFrame:
     return runs.monthly_reliability(Tables(spark, folder)["sync_runs"])
 
 
-def unsynced_ranges(spark: SparkSession, folder: str) -> DataFrame:
+def unsynced_ranges(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each source's days that no successful run has ever covered."""
-    return runs.unsynced_ranges(Tables(spark, folder)["sync_runs"], TODAY)
+    return runs.unsynced_ranges(Tables(spark, folder)["sync_runs"], today)

@@ -2,45 +2,50 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from brandtally.dates import resolve_range
 from brandtally.operators import client_reports
 from brandtally.operators.metrics import select_facts, top_values
-from brandtally.queries.agency import LAST_MONTH, SYNC_WINDOW, THIS_MONTH, YEAR_TO_DATE
+from brandtally.queries.agency import TODAY, sync_window
 from brandtally.sources.layouts import OVERFLOW_BUCKET
 from brandtally.sources.tables import Tables
 
 
-def top_landing_pages(spark: SparkSession, folder: str) -> DataFrame:
+def top_landing_pages(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each account's ten entry pages with the most sessions last month."""
     rows = select_facts(Tables(spark, folder).facts, "landing_pages", ["ga4"])
     metrics = ["sessions", "new_users", "conversion_rate"]
-    last_month = rows.where(LAST_MONTH.holds())
+    last_month = rows.where(resolve_range(today, "last_month").holds())
     return top_values(last_month, "landing_page", metrics, limit=10, ignore=[OVERFLOW_BUCKET])
 
 
-def top_pages(spark: SparkSession, folder: str) -> DataFrame:
+def top_pages(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """This year's hundred most viewed pages over all accounts."""
-    rows = select_facts(Tables(spark, folder).facts, "pages", ["ga4"]).where(YEAR_TO_DATE.holds())
+    this_year = Tables(spark, folder).facts.where(resolve_range(today, "ytd").holds())
+    rows = select_facts(this_year, "pages", ["ga4"])
     metrics = ["pageviews", "avg_engagement_time"]
     return top_values(rows, "page", metrics, limit=100, per_account=False, ignore=[OVERFLOW_BUCKET])
 
 
-def top_nonbranded_queries(spark: SparkSession, folder: str) -> DataFrame:
+def top_nonbranded_queries(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each site's ten queries tagged as not branded with the most clicks this month."""
     rows = select_facts(Tables(spark, folder).facts, "queries", ["gsc"], {"branded": False})
     metrics = ["clicks", "impressions", "ctr"]
-    return top_values(rows.where(THIS_MONTH.holds()), "query", metrics, limit=10)
+    this_month = rows.where(resolve_range(today, "this_month").holds())
+    return top_values(this_month, "query", metrics, limit=10)
 
 
-def branded_split(spark: SparkSession, folder: str) -> DataFrame:
+def branded_split(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each site's monthly search clicks this year, split into branded and non-branded."""
-    return client_reports.branded_split(Tables(spark, folder).facts, YEAR_TO_DATE)
+    return client_reports.branded_split(Tables(spark, folder).facts, resolve_range(today, "ytd"))
 
 
-def device_mix(spark: SparkSession, folder: str) -> DataFrame:
+def device_mix(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Every account's web or search traffic of the last 30 days by device."""
-    return client_reports.device_mix(Tables(spark, folder).facts, SYNC_WINDOW)
+    return client_reports.device_mix(Tables(spark, folder).facts, sync_window(today))
 
 
 def new_vs_returning_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +63,8 @@ def ad_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     return client_reports.campaign_performance(Tables(spark, folder).facts)
 
 
-def brand_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+def brand_monthly_report(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each brand's web, organic, search and ad figures for every month of this year."""
     tables = Tables(spark, folder)
     settings = tables["account_settings"]
-    return client_reports.brand_monthly_report(tables.facts, settings, YEAR_TO_DATE)
+    return client_reports.brand_monthly_report(tables.facts, settings, resolve_range(today, "ytd"))

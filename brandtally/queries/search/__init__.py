@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brandtally.catalog import GSC
+from brandtally.dates import resolve_range
 from brandtally.operators import search_reports, sketches
 from brandtally.operators.report_rows import from_facts
 from brandtally.plans import adhoc
-from brandtally.queries.agency import YEAR_TO_DATE, new_warehouse
+from brandtally.queries.agency import TODAY, new_warehouse
 from brandtally.sources.tables import Tables
 
 SEARCH_VALUES = {
@@ -28,10 +31,11 @@ def build_search_reports(spark: SparkSession, folder: str) -> DataFrame:
     return from_facts(facts.read(), GSC.reports, SEARCH_VALUES)
 
 
-def adhoc_search_report(spark: SparkSession, folder: str) -> DataFrame:
+def adhoc_search_report(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each site's thousand best combinations of day, page, country and appearance this year."""
     dimensions = ["date", "page", "country", "search_appearance"]
-    return adhoc.search_report(Tables(spark, folder)["search_log"], dimensions, YEAR_TO_DATE)
+    impressions = Tables(spark, folder)["search_log"]
+    return adhoc.search_report(impressions, dimensions, resolve_range(today, "ytd"))
 
 
 def query_page_map(spark: SparkSession, folder: str) -> DataFrame:

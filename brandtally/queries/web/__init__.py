@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,7 @@ from brandtally.operators import funnels, sketches, web_reports
 from brandtally.operators.report_rows import from_facts
 from brandtally.operators.sessions import sessions
 from brandtally.plans import adhoc
-from brandtally.queries.agency import (
-    LEAD_FUNNEL,
-    PURCHASE_FUNNEL,
-    TODAY,
-    YEAR_TO_DATE,
-    new_warehouse,
-)
+from brandtally.queries.agency import LEAD_FUNNEL, PURCHASE_FUNNEL, TODAY, new_warehouse
 from brandtally.runtime import scratch_folder
 from brandtally.sources.tables import Tables
 from brandtally.storage.published import publish
@@ -52,13 +47,13 @@ def build_event_reports(spark: SparkSession, folder: str) -> DataFrame:
     return from_facts(facts.read(), web_reports.EVENT_REPORTS, values)
 
 
-def adhoc_web_report(spark: SparkSession, folder: str) -> DataFrame:
+def adhoc_web_report(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each account's thousand busiest combinations of day, event and page this year."""
     return adhoc.web_report(
         Tables(spark, folder)["web_events"],
         ["date", "event", "page"],
         ["events", "users", "sessions", "engagement_seconds", "revenue"],
-        YEAR_TO_DATE,
+        resolve_range(today, "ytd"),
     )
 
 
@@ -72,9 +67,10 @@ def user_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return web_reports.cohort_retention(Tables(spark, folder)["web_events"])
 
 
-def funnel(spark: SparkSession, folder: str) -> DataFrame:
+def funnel(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Every account's purchase funnel this year."""
-    return funnels.funnel(Tables(spark, folder)["web_events"], PURCHASE_FUNNEL, YEAR_TO_DATE)
+    events = Tables(spark, folder)["web_events"]
+    return funnels.funnel(events, PURCHASE_FUNNEL, resolve_range(today, "ytd"))
 
 
 def funnel_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +88,9 @@ def run_saved_funnels(spark: SparkSession, folder: str) -> DataFrame:
     return result.steps
 
 
-def approx_unique_users(spark: SparkSession, folder: str) -> DataFrame:
+def approx_unique_users(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Write daily user sketches, and estimate three ranges' distinct users from them alone."""
     daily = sketches.daily_user_sketches(Tables(spark, folder)["web_events"])
     written = publish(daily, scratch_folder(spark, "user-sketches"))
-    ranges = {name: resolve_range(TODAY, name) for name in ("last_7d", "last_30d", "ytd")}
+    ranges = {name: resolve_range(today, name) for name in ("last_7d", "last_30d", "ytd")}
     return sketches.unique_users(written, ranges)

@@ -113,8 +113,10 @@ class FactTable:
         new = rows.select(*FACT_COLUMNS).withColumn(
             "date", F.when(inside, F.col("date")).otherwise(refusal)
         )
-        kept = self.files.read(touched).select(*FACT_COLUMNS).where(~inside)
-        return self.files.replace_partitions(_laid_out(kept.unionByName(new)), touched).number
+        release = self.release
+        kept = self.files.read(touched, release).select(*FACT_COLUMNS).where(~inside)
+        months = _laid_out(kept.unionByName(new))
+        return self.files.replace_partitions(months, clear=touched, read_from=release).number
 
     def clear(self, piece: Slice) -> int:
         """Replace a slice with no rows."""

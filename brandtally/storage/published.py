@@ -7,8 +7,7 @@ and a small pointer file, created last, says which folder holds each partition:
     <table>/version=<id>/<partition>/part-*
     <table>/_releases/<number>.json
 
-Nothing is ever deleted; `superseded_folders` lists what a retention policy may expire. A partition
-must have one writer at a time.
+Nothing is ever deleted; `superseded_folders` lists what a retention policy may expire.
 """
 
 from __future__ import annotations
@@ -43,6 +42,10 @@ def _values(partition: str) -> list[str]:
     return [unquote(level.partition("=")[2]) for level in partition.split("/") if level]
 
 
+class ConflictingWrite(RuntimeError):
+    """Two jobs rewrote the same partition. The later one changed nothing and can be run again."""
+
+
 @dataclass(frozen=True)
 class Release:
     """One state of a table: the version of each partition and the last micro-batch applied."""
@@ -112,11 +115,17 @@ class PublishedTable:
         return self.replace_partitions(rows, clear=every_partition)
 
     def replace_partitions(
-        self, rows: DataFrame, clear: PartitionFilter = no_partition, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        clear: PartitionFilter = no_partition,
+        batch_id: int | None = None,
+        read_from: int | None = None,
     ) -> Release:
         """Replace the partitions that `rows` fall in, and empty any others chosen by `clear`.
 
-        A streaming job passes its `batch_id`, which is published together with the rows.
+        A streaming job passes its `batch_id`, which is published together with the rows. If
+        `rows` carry over what the cleared partitions held in the release `read_from`, the write
+        fails rather than undo what another job has published there since.
         """
         version = f"version=v{uuid.uuid4().hex}"
         writer = rows.write.format(self._format).options(**self._options)
@@ -125,6 +134,9 @@ class PublishedTable:
 
         with _PUBLISHING:
             last = self.release()
+            if read_from not in (None, last.number):
+                if set(self.folders(clear, read_from)) != set(self.folders(clear, last.number)):
+                    raise ConflictingWrite(f"another job changed the same part of {self.path}")
             kept = {p: v for p, v in last.versions.items() if not clear(*_values(p))}
             applied = last.batch_id if batch_id is None else batch_id
             release = Release(last.number + 1, kept | written, applied)
