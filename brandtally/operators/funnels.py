@@ -1,10 +1,10 @@
 """Funnels: how many users did a series of steps in order, with any other events in between.
 
 A user's way through a funnel is a walk over their events in time order. A crawler can send more
-events than a task can hold, so the events of hot users are first thinned out in short blocks of
-time, and then in longer ones. Whichever step the user waits for when a block begins, the walk uses
-only a handful of the block's events: at most `n * (n + 1) / 2` in all, for `n` steps. Leaving out
-the others cannot change the result.
+events than a task can hold, so hot users' events are sorted across all tasks, cut into blocks of a
+fixed size and thinned out first. Whichever step the user waits for when a block begins, the walk
+uses only a handful of the block's events: at most `n * (n + 1) / 2` in all, for `n` steps. Leaving
+out the others cannot change the result.
 """
 
 from __future__ import annotations
@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandtally.dates import DateRange
-from brandtally.functions.days import seconds_between, time_slot
+from brandtally.functions.days import seconds_between
 from brandtally.functions.text import non_empty
 from brandtally.operators.sessions import USER
 from brandtally.operators.skew import HotKeys, exact_median, join_lookup
 from brandtally.runtime import built_once, computed_once
 
 MIN_STEPS, MAX_STEPS = 2, 10
-BLOCK_SECONDS = (60, 24 * 3600)
+# Hot users' events are thinned out in blocks of 2^12 events, and then of 2^24.
+BLOCK_BITS = (12, 24)
 PAGE_PARAMETER = "page_location"
 
 STEP_COUNT_FAULT = f"a funnel needs {MIN_STEPS} to {MAX_STEPS} steps"
@@ -128,10 +129,13 @@ def user_paths(hits: DataFrame, hot_users: HotKeys, step_count: int = MAX_STEPS)
     def thin_out(many: DataFrame) -> DataFrame:
         walks = F.transform(F.lit(list(range(step_count))), lambda done: _walk(F.col("hits"), done))
         useful = F.explode_outer(F.array_distinct(F.flatten(walks))).alias("hit")
-        for seconds in BLOCK_SECONDS:
-            blocks = many.groupBy(*keys, time_slot("hit.ts", seconds)).agg(in_order)
-            many = blocks.select(*keys, useful)
-        return many
+        placed = many.distinct().orderBy(*keys, "hit.ts", "hit.event_id")
+        placed = placed.withColumn("place", F.monotonically_increasing_id())
+        for bits in BLOCK_BITS:
+            blocks = placed.groupBy(*keys, F.shiftright("place", bits))
+            placed = blocks.agg(in_order, F.min("place").alias("place"))
+            placed = placed.select(*keys, useful, "place")
+        return placed.drop("place")
 
     walkers = hot_users.route(hits, lambda few: few, thin_out).groupBy(*keys).agg(in_order)
     paths = computed_once(walkers, path=_walk(F.col("hits"), F.lit(0)))

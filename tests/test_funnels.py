@@ -20,8 +20,11 @@ VIEW, CART = Step("View", "page_view"), Step("Cart", "add_to_cart")
 
 @pytest.mark.parametrize(("seed", "step_count"), [(1, 2), (2, 3), (3, 5), (4, 10)])
 @pytest.mark.parametrize("in_bursts", [False, True])
-@pytest.mark.usefixtures("busy_keys_are_hot")
-def test_paths_match_a_walk_over_all_of_a_users_events(make, seed, step_count, in_bursts):
+@pytest.mark.usefixtures("busy_keys_are_hot", "no_broadcast")
+def test_paths_match_a_walk_over_all_of_a_users_events(
+    make, monkeypatch, seed, step_count, in_bursts
+):
+    monkeypatch.setattr(funnels, "BLOCK_BITS", (3, 5))
     chance = random.Random(seed)
     steps = [Step("step", chance.choice(EVENT_NAMES)) for _ in range(step_count)]
     events = random_events(seed, count=800)
