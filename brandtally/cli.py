@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import pkgutil
 import sys
@@ -20,6 +21,7 @@ from brandtally.plans.backfill import backfill
 from brandtally.plans.metric_query import query_metrics
 from brandtally.plans.saved_exports import ExportOutcome, read_saved_exports, refresh_exports
 from brandtally.plans.sync import WINDOW_DAYS, sync_sources
+from brandtally.queries import all_jobs
 from brandtally.sources.feeds import Feed, LineFeed, PageFeed
 from brandtally.sources.layouts import LAYOUTS
 from brandtally.sources.tables import Tables
@@ -56,6 +58,7 @@ class Commands:
             strict=options.strict,
             exports=read_saved_exports(self.tables["saved_exports"]),
         )
+        # A broken export is reported, but is no reason for a scheduler to load the data again.
         self._print_exports(outcome.exports)
         return self._print_runs([each.run for each in outcome.sources.values()])
 
@@ -87,18 +90,13 @@ class Commands:
             date_from=options.date_from,
             date_to=options.date_to,
             sources=options.sources,
-            filters=dict(text.split("=", 1) for text in options.filters),
+            filters=dict(options.filters),
             brand=options.brand,
             compare=options.compare,
             catalog=self.warehouse.catalog,
         )
         print(" against ".join(str(r) for r in (result.dates, result.previous_dates) if r))
-        if options.export:
-            file_format = "json" if options.export.endswith(".json") else "csv"
-            written = self.warehouse.exports.write(options.export, result.ordered(), file_format)
-            print(written.folder)
-        else:
-            self._show(result.ordered())
+        self._show_or_export(result.ordered())
         if warning := result.warning():
             print(warning)
         return True
@@ -139,6 +137,28 @@ class Commands:
         holes = coverage.history_gaps(warehouse.facts.read(sources, [CORE]))
         return self._show_findings(holes, "no account has missing days")
 
+    def fields(self) -> bool:
+        """List the fields of a report, with the platform's own names for them."""
+        options, warehouse = self.options, self.warehouse
+        self._show(
+            health.report_fields(warehouse.spark, options.source, options.report, warehouse.catalog)
+        )
+        return True
+
+    def job(self) -> bool:
+        """Run a ready-made job on the tables folder, or list the jobs."""
+        jobs, name = all_jobs(), self.options.name
+        if name is None:
+            for known, job in jobs.items():
+                print(f"{known}: {job.__doc__.splitlines()[0]}")
+            return True
+        if name not in jobs:
+            raise ValueError(f"unknown job {name!r}; leave the name out to list them")
+        dated = "today" in inspect.signature(jobs[name]).parameters
+        day = {"today": self.options.today} if dated else {}
+        self._show_or_export(jobs[name](self.tables.spark, self.tables.folder, **day))
+        return True
+
     def _feed(self, source: str) -> Feed:
         tables = self.tables
         if source not in LAYOUTS:
@@ -148,6 +168,13 @@ class Commands:
     def _show(self, rows: DataFrame) -> None:
         rows.show(self.options.show, truncate=False)
 
+    def _show_or_export(self, rows: DataFrame) -> None:
+        if name := self.options.export:
+            file_format = "json" if name.endswith(".json") else "csv"
+            print(self.warehouse.exports.write(name, rows, file_format).folder)
+        else:
+            self._show(rows)
+
     def _show_findings(self, findings: DataFrame, all_clear: str) -> bool:
         if findings.isEmpty():
             print(all_clear)
@@ -170,6 +197,13 @@ class Commands:
         return all(outcome.written for outcome in outcomes)
 
 
+def _filter(text: str) -> tuple[str, str]:
+    field, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"write a filter as FIELD=VALUE, not {text!r}")
+    return field, value
+
+
 def _parser() -> argparse.ArgumentParser:
     day = date.fromisoformat
     parser = argparse.ArgumentParser(prog="brandtally", description=__doc__)
@@ -210,10 +244,19 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--preset", choices=PRESETS)
     query.add_argument("--from", dest="date_from", type=day)
     query.add_argument("--to", dest="date_to", type=day)
-    query.add_argument("--filters", nargs="+", default=[], metavar="FIELD=VALUE")
+    query.add_argument("--filters", nargs="+", type=_filter, default=[], metavar="FIELD=VALUE")
     query.add_argument("--brand")
     query.add_argument("--compare", choices=COMPARISON_MODES)
-    query.add_argument("--export", metavar="NAME", help="write CSV, or JSON for a .json name")
+
+    job = command(Commands.job)
+    job.add_argument("name", nargs="?")
+
+    for asking in (query, job):
+        asking.add_argument("--export", metavar="NAME", help="write CSV, or JSON for a .json name")
+
+    fields = command(Commands.fields)
+    fields.add_argument("source")
+    fields.add_argument("report", nargs="?", default=CORE)
 
     command(Commands.export).add_argument("name", nargs="?")
     command(Commands.status).add_argument("--accounts", action="store_true")

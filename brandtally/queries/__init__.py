@@ -3,3 +3,23 @@
 They are the library's operators with concrete fields, ranges and funnels filled in. Jobs that write
 work on their own copy in the session's shared scratch folder, and never change the input tables.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made job by name."""
+    topics = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg)
+    return {
+        name: function
+        for topic in map(importlib.import_module, topics)
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }

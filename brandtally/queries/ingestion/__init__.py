@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from brandtally.facts import FACT_COLUMNS, extra, metric
 from brandtally.operators import load_checks
 from brandtally.operators.validation import accepted
+from brandtally.plans.loading import screen
 from brandtally.queries.agency import new_warehouse
-from brandtally.runtime import stack
+from brandtally.runtime import checkpoint, stack
 from brandtally.sources import paging
 from brandtally.sources.connector_lines import check_lines
 from brandtally.sources.layouts import LAYOUTS
 from brandtally.sources.pages import check_pages, complete_loads, pages_of
 from brandtally.sources.tables import Tables
+from brandtally.storage.quarantine import QUARANTINE_COLUMNS
 
 
 def _complete_pages(tables: Tables, source: str) -> DataFrame:
@@ -44,11 +46,12 @@ def normalize_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every connector line, and write the bad ones to a quarantine."""
+def validate_rows(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Check every connector line and quarantine the bad ones. If `strict`, any of them fails it."""
     tables = Tables(spark, folder)
-    checked = check_lines(tables["connector_rows"])
-    new_warehouse(tables).quarantine.keep("connector-rows", checked)
+    lines = check_lines(tables["connector_rows"])
+    checked = checkpoint(lines.select("line_id", *QUARANTINE_COLUMNS))
+    screen(checked, new_warehouse(tables).quarantine, "connector-rows", strict)
     valid = F.isnull("reject_reason").alias("valid")
     return checked.select("line_id", "source", "report", valid, "reject_reason")
 

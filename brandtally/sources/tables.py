@@ -53,7 +53,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as it is stored."""

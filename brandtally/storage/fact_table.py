@@ -13,6 +13,7 @@ from brandtally.dates import DateRange
 from brandtally.facts import FACT_COLUMNS, FACT_SCHEMA, parse_extras, report_name
 from brandtally.functions.aggregates import any_of
 from brandtally.functions.days import month_of
+from brandtally.runtime import built_once
 from brandtally.storage.published import PublishedTable, no_partition
 
 _SHAPE = ("source", "report")
@@ -110,11 +111,11 @@ class FactTable:
 
         inside = any_of(piece.holds() for piece in slices)
         refusal = F.raise_error(F.lit("a new row lies outside the slices being replaced"))
-        new = rows.select(*FACT_COLUMNS).withColumn(
+        new = rows.selectExpr(*FACT_COLUMNS).withColumn(
             "date", F.when(inside, F.col("date")).otherwise(refusal)
         )
         release = self.release
-        kept = self.files.read(touched, release).select(*FACT_COLUMNS).where(~inside)
+        kept = self.files.read(touched, release).selectExpr(*FACT_COLUMNS).where(~inside)
         months = _laid_out(kept.unionByName(new))
         return self.files.replace_partitions(months, clear=touched, read_from=release).number
 
@@ -125,11 +126,16 @@ class FactTable:
 
 def _laid_out(rows: DataFrame) -> DataFrame:
     """Arrange rows into few, evenly sized files; rebalancing splits a partition that is large."""
-    is_plain = F.concat_ws("/", *_SHAPE).rlike(rf"\A{IDENTIFIER}/{IDENTIFIER}\z")
-    placed = rows.select(
-        *FACT_COLUMNS,
-        month_of("date").alias("month"),
-        F.when(~is_plain, F.struct(*_SHAPE)).alias("odd_shape"),
-    ).withColumns({name: F.expr(f"IF(odd_shape IS NULL, {name}, '{_ODD}')") for name in _SHAPE})
+    placed = rows.selectExpr(*FACT_COLUMNS).withColumns(_placement())
     balanced = placed.hint("rebalance", *_PARTITION_BY)
     return parse_extras(balanced).sortWithinPartitions(*_PARTITION_BY, "date")
+
+
+@built_once
+def _placement() -> dict[str, Column]:
+    is_plain = F.concat_ws("/", *_SHAPE).rlike(rf"\A{IDENTIFIER}/{IDENTIFIER}\z")
+    return {
+        **{name: F.when(is_plain, F.col(name)).otherwise(_ODD) for name in _SHAPE},
+        "month": month_of("date"),
+        "odd_shape": F.when(~is_plain, F.struct(*_SHAPE)),
+    }

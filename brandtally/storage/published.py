@@ -38,6 +38,10 @@ def no_partition(*_: str) -> bool:
     return False
 
 
+def _pointer_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _values(partition: str) -> list[str]:
     return [unquote(level.partition("=")[2]) for level in partition.split("/") if level]
 
@@ -75,6 +79,8 @@ class PublishedTable:
         self._options = dict(options or {})
         self._data = Folder(spark, self.path)
         self._releases = Folder(spark, f"{self.path}/_releases")
+        # A release never changes, so the one last read or written need not be read again.
+        self._last_seen = Release()
 
     def release(self, number: int | None = None) -> Release:
         """The newest release, or the one with the given number; 0 is the empty table."""
@@ -83,7 +89,11 @@ class PublishedTable:
             number = int(newest.removesuffix(".json"))
         if number == 0:
             return Release()
-        return Release(**json.loads(self._releases.read(f"{number:012d}.json")))
+        release = self._last_seen
+        if release.number != number:
+            release = Release(**json.loads(self._releases.read(_pointer_name(number))))
+            self._last_seen = release
+        return release
 
     def partitions(self) -> list[list[str]]:
         """The values of every partition that holds rows."""
@@ -140,7 +150,8 @@ class PublishedTable:
             kept = {p: v for p, v in last.versions.items() if not clear(*_values(p))}
             applied = last.batch_id if batch_id is None else batch_id
             release = Release(last.number + 1, kept | written, applied)
-            self._releases.create(f"{release.number:012d}.json", json.dumps(asdict(release)))
+            self._releases.create(_pointer_name(release.number), json.dumps(asdict(release)))
+            self._last_seen = release
         return release
 
     def superseded_folders(self) -> list[str]:

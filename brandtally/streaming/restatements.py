@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brandtally.dates import merge_days
 from brandtally.plans.loading import load_slices
-from brandtally.runtime import local_table, stack
+from brandtally.runtime import concurrently, local_table, stack
 from brandtally.sources.layouts import LAYOUTS, PageLayout
 from brandtally.sources.pages import check_pages, complete_loads, pages_of
 from brandtally.storage.fact_table import Slice
@@ -89,7 +89,7 @@ class RestatementStream(StreamJob):
             layout = self._layouts[source]
             return check_pages(pages_of(manifests, landed), layout, self._settings).drop("record")
 
-        checked = stack(*map(of_source, sorted({day.source for day in won})))
+        checked = stack(*concurrently(self.spark, of_source, {day.source for day in won}))
         marks = F.broadcast(days.select("load_id", "date", F.lit(True).alias("won")))
         marked = checked.join(marks, ["load_id", "date"], "left")
         return marked.where("won OR reject_reason IS NOT NULL")

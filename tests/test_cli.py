@@ -31,6 +31,10 @@ def run(spark, data_dir, tmp_path_factory):
         ("status --accounts", 0, "gap_days"),
         ("validate --tolerance 9", 0, "no breakdown exceeds"),
         ("gaps", 1, "first_missing"),
+        ("fields ga4 channels", 0, "sessionDefaultChannelGroup"),
+        ("job", 0, "device_mix: Every account's"),
+        ("--today 2024-06-15 job aggregate_totals", 0, "2024-06-15"),
+        ("job unheard_of", 2, "unknown job"),
     ],
 )
 def test_commands(run, capsys, command, status, printed):

@@ -6,6 +6,7 @@ from brandtally.dates import DateRange
 from brandtally.operators import validation
 from brandtally.operators.load_checks import overflow_loss, restatement_diff
 from brandtally.operators.validation import accepted, check_records, rejected
+from brandtally.plans.loading import RejectedInput
 from brandtally.queries import ingestion
 from brandtally.queries.sql import statement_for
 from brandtally.sources.connector_lines import NOT_AN_OBJECT, check_lines
@@ -193,6 +194,8 @@ def test_validation_accepts_exactly_the_lines_that_normalise(spark, tables):
     assert len(judged) == tables["connector_rows"].count()
     assert {row.line_id for row in judged if row.valid} == {row[0] for row in normalised}
     assert all(bool(row.reject_reason) != row.valid for row in judged)
+    with pytest.raises(RejectedInput):
+        ingestion.validate_rows(spark, tables.folder, strict=True)
 
 
 def test_the_dry_run_accounts_for_every_web_record(spark, tables):

@@ -1,21 +1,12 @@
 """Every ready-made job that has a SQL statement returns exactly what the statement does."""
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 
-from brandtally import queries
+from brandtally.queries import all_jobs
 from brandtally.queries.sql import statement_for
 from tests.support import assert_same, plan_of, sql_engine
 
-JOBS = [
-    job
-    for topic in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for _, job in inspect.getmembers(importlib.import_module(topic.name), inspect.isfunction)
-    if job.__module__ == topic.name and statement_for(job)
-]
+JOBS = [job for job in all_jobs().values() if statement_for(job)]
 
 
 @pytest.fixture(scope="module")

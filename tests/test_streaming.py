@@ -157,6 +157,18 @@ def test_search_totals(spark, make, path, feed_with_crashes):
     ]
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, make, path, deliver):
+    job = SearchTotalsStream(spark, path, make.settings())
+    running = job.start(deliver("search_log", make.impressions({})))
+    try:
+        running.processAllAvailable()
+        deliver("search_log", make.impressions({}, {}))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(job.read(), "impressions") == [(3,)]
+
+
 def test_each_connector_line_lands_exactly_once(spark, make, path, deliver):
     # The second line is cut short on purpose.
     lines = make.lines(line(clicks=2, sends=5), '{"date":', line(clicks=2, sends=5))
