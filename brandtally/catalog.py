@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from brandtally.facts import CORE
+from brandtally.facts import COMMON_DIMENSIONS, CORE, CORE_DIMENSIONS, CORE_METRICS
 
 DEFAULT_LAG_DAYS = 2
 IDENTIFIER = "[a-z][a-z0-9_]{0,99}"
@@ -44,6 +44,13 @@ class Report:
         require_identifiers(self.name, *self.fields)
         if len(set(self.fields)) < len(self.fields):
             raise ValueError(f"report {self.name!r} declares a field twice")
+        misplaced = (
+            {*COMMON_DIMENSIONS, "report", "extras"}
+            | set(CORE_DIMENSIONS).difference(self.dimensions)
+            | set(CORE_METRICS).difference(self.metrics)
+        )
+        if taken := sorted(misplaced.intersection(self.fields)):
+            raise ValueError(f"{taken} already mean something else in the fact table")
         if self.reconcile_on not in (None, *self.metrics):
             raise ValueError(f"report {self.name!r} has no additive metric {self.reconcile_on!r}")
 

@@ -42,20 +42,21 @@ def daily_traffic(facts: DataFrame, catalog: Catalog = BUILT_IN) -> DataFrame:
 def traffic_anomalies(
     facts: DataFrame,
     threshold: float = 4.5,
-    reach_days: int = 14,
+    reach_weeks: int = 2,
     min_days: int = 21,
     catalog: Catalog = BUILT_IN,
 ) -> DataFrame:
     """The days more than `threshold` robust standard deviations from their `expected` value.
 
-    The expectation is the median of the days up to `reach_days` away, adjusted for the weekday, on
-    a log scale. The spread is the account's own, but never below the noise of a count of that size.
-    Accounts with fewer than `min_days` days are not judged.
+    The expectation is the median of the weeks up to `reach_weeks` away, adjusted for the weekday,
+    on a log scale. The spread is the account's own, but never below the noise of a count of that
+    size. Accounts with fewer than `min_days` days are not judged.
     """
     account = Window.partitionBy(*ACCOUNT)
     week = Window.partitionBy(*ACCOUNT, week_of("date"))
     weekday = Window.partitionBy(*ACCOUNT, F.weekday("date"))
-    nearby = account.orderBy(F.unix_date("date")).rangeBetween(-reach_days, reach_days)
+    reach = 7 * reach_weeks
+    nearby = account.orderBy(F.unix_date(week_of("date"))).rangeBetween(-reach, reach)
     logged, rhythm, residual = F.col("logged"), F.col("rhythm"), F.col("residual")
 
     counting_noise = 1 / F.sqrt(F.greatest("expected", "value", F.lit(0.0)) / 2 + 1)

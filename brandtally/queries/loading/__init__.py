@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from brandtally.catalog import GA4, GOOGLE_ADS, GSC, META_ADS, YOUTUBE, Source
@@ -167,7 +167,7 @@ def backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, stopped.path, CATALOG)
     _backfill_platforms(warehouse, _page_feed(tables), resume=True)
 
-    def rows_after(run) -> tuple[int, int]:
+    def rows_after(run: Row) -> tuple[int, int]:
         rows = warehouse.facts.read([run.source], [CORE], BACKFILL, run.fact_release)
         return run.id, rows.count()
 

@@ -3,54 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from brandtally.facts import FACT_SCHEMA
-from brandtally.operators.validation import accepted, rejected
+from brandtally.facts import FACT_COLUMNS, FACT_SCHEMA
 from brandtally.sources.connector_lines import check_lines
+from brandtally.storage.quarantine import QUARANTINE_COLUMNS
 
-_LINE = "line_id bigint, received_at timestamp_ntz"
-_SCHEMAS = {
-    "accepted": f"{_LINE}, {FACT_SCHEMA}",
-    "quarantine": f"{_LINE}, source string, report string, reject_reason string, raw string",
-}
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
+
+_WRITTEN_SCHEMA = (
+    f"line_id bigint, received_at timestamp_ntz, {FACT_SCHEMA},"
+    " reject_reason string, origin string, raw string, output string"
+)
 
 
 class ConnectorLineStream:
     """Sends every line exactly once to the accepted fact rows or, unchanged, to the quarantine.
 
-    A line is judged on its own, so there is no state and no shuffle. Spark's file sink records the
-    files of each batch, which makes both outputs exactly-once across restarts.
+    A line is checked on its own, so there is no state and no shuffle. The two outputs are the
+    partitions of one file sink: each line is parsed once, and a batch appears in both or neither.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def start(self, lines: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start both outputs with the arguments of `DataStreamWriter.trigger`, if any."""
-        checked = check_lines(lines)
-        running = []
-        for name, rows in (("accepted", accepted(checked)), ("quarantine", rejected(checked))):
-            writer = rows.select(StructType.fromDDL(_SCHEMAS[name]).names).writeStream
-            writer = writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}")
-            writer = writer.trigger(**trigger) if trigger else writer
-            running.append(writer.start(f"{self.path}/{name}", format="parquet"))
-        return running
+    def start(self, lines: DataFrame, **trigger) -> StreamingQuery:
+        """Start the job with the arguments of `DataStreamWriter.trigger`, if any."""
+        output = F.when(F.isnull("reject_reason"), ACCEPTED).otherwise(QUARANTINE)
+        writer = check_lines(lines).withColumn("output", output).writeStream.partitionBy("output")
+        return (writer.trigger(**trigger) if trigger else writer).start(
+            f"{self.path}/lines", format="parquet", checkpointLocation=f"{self.path}/checkpoint"
+        )
 
     def catch_up(self, lines: DataFrame) -> None:
         """Handle everything that has arrived, then stop."""
-        for query in self.start(lines, availableNow=True):
-            query.awaitTermination()
+        self.start(lines, availableNow=True).awaitTermination()
 
     def accepted(self) -> DataFrame:
         """The valid lines as fact rows, with their `line_id` and `received_at`."""
-        return self._read("accepted")
+        return self._read(ACCEPTED).select("line_id", "received_at", *FACT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The other lines as `raw`, each with its `reject_reason`."""
-        return self._read("quarantine")
+        return self._read(QUARANTINE).select("line_id", "received_at", *QUARANTINE_COLUMNS)
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.path}/{name}")
+    def _read(self, output: str) -> DataFrame:
+        written = self.spark.read.schema(_WRITTEN_SCHEMA).parquet(f"{self.path}/lines")
+        return written.where(F.col("output") == output)
