@@ -47,7 +47,9 @@ def parse_extras(facts: DataFrame) -> DataFrame:
     """Turn `extras` held as JSON text into a map. Queries that use no extras never pay for it."""
     if not isinstance(facts.schema["extras"].dataType, StringType):
         return facts
-    return facts.withColumn("extras", F.from_json("extras", FACT_TYPES["extras"]))
+    # Most core rows have no extras, and starting a parser costs more than the parsing.
+    parsed = F.expr(f"IF(extras = '{{}}', map(), from_json(extras, '{FACT_TYPES['extras']}'))")
+    return facts.withColumn("extras", parsed)
 
 
 def report_name() -> Column:

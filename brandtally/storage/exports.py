@@ -81,6 +81,10 @@ class Exports:
         """Where the newest files of an export are; None if it was never written."""
         return next(iter(self._table(name).folders()), None)
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """The earlier outputs of an export, which a retention policy may expire."""
+        return self._table(name).superseded_folders()
+
     def _table(self, name: str, **settings) -> PublishedTable:
         path = f"{self.path}/{folder_name(name)}"
         return PublishedTable(self.spark, path, StructType(), **settings)

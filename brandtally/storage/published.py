@@ -95,6 +95,17 @@ class PublishedTable:
             self._last_seen = release
         return release
 
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether a micro-batch is in the table already.
+
+        A stream only ever replays its last batch. An older id means that its checkpoint was lost,
+        and then both skipping and applying the batch would give wrong figures.
+        """
+        applied = self.release().batch_id
+        if batch_id < applied:
+            raise RuntimeError(f"{self.path} is at batch {applied}, but its stream at {batch_id}")
+        return batch_id == applied
+
     def partitions(self) -> list[list[str]]:
         """The values of every partition that holds rows."""
         return [_values(partition) for partition in self.release().versions]

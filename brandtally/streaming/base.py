@@ -75,11 +75,12 @@ class EventJournal:
 
     def admit(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch's events and return, with their `week`, those that are new."""
-        if self._table.release().batch_id < batch_id:
+        if not self._table.has_applied(batch_id):
             self._fold_crowded_weeks()
-            fresh = events.withColumn("week", week_of("ts"))
-            seen = self._table.read(among(weeks_in(fresh) if self._table.partitions() else ()))
-            fresh = fresh.distinct().join(seen.select("event_id"), "event_id", "left_anti")
+            arrived = events.withColumn("week", week_of("ts"))
+            seen = self._table.read(among(weeks_in(arrived) if self._table.partitions() else ()))
+            # Both steps go by event_id, so they share one shuffle.
+            fresh = arrived.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
             rows = by_week(fresh).withColumn("batch", F.lit(batch_id))
             self._table.replace_partitions(rows, batch_id=batch_id)
         return self._table.read(lambda _, batch: int(batch) == batch_id).drop("batch")
@@ -110,7 +111,7 @@ class DailyTotals:
         self._keys = [*keys, "week"]
 
     def has_applied(self, batch_id: int) -> bool:
-        return self._table.release().batch_id >= batch_id
+        return self._table.has_applied(batch_id)
 
     def add(self, increments: DataFrame, weeks: Collection[str], batch_id: int) -> None:
         """Add rows of the table's columns, which must all be dated in `weeks`."""

@@ -37,7 +37,7 @@ class FunnelStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._progress.release().batch_id >= batch_id:
+        if self._progress.has_applied(batch_id):
             return
         fresh = self._journal.admit(step_hits(batch, self._steps).select(*USER, "hit.*"), batch_id)
         new_weeks = self._journal.weeks_of(batch_id)

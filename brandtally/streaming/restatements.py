@@ -50,7 +50,7 @@ class RestatementStream(StreamJob):
         self._winners = PublishedTable(self.spark, f"{self.path}/winners", _WINNER_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._winners.release().batch_id >= batch_id:
+        if self._winners.has_applied(batch_id):
             return
         claims = complete_loads(batch).where("date_from <= date_to").select(
             "source", "report", *_LOAD,

@@ -49,7 +49,7 @@ class SessionStream(StreamJob):
         self._sessions = PublishedTable(spark, f"{path}/sessions", _SESSION_SCHEMA, ["week"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._sessions.release().batch_id >= batch_id:
+        if self._sessions.has_applied(batch_id):
             return
         fresh = self._journal.admit(user_events(batch), batch_id)
         new_weeks = self._journal.weeks_of(batch_id)

@@ -157,6 +157,15 @@ def test_search_totals(spark, make, path, feed_with_crashes):
     ]
 
 
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, make, path):
+    job, batch = SearchTotalsStream(spark, path, make.settings()), make.impressions({})
+    for batch_id in (0, 1, 1):
+        job.apply(batch, batch_id)
+    with pytest.raises(RuntimeError, match="is at batch 1"):
+        job.apply(batch, 0)
+    assert rows(job.read(), "impressions") == [(2,)]
+
+
 def test_a_running_job_picks_up_files_as_they_land(spark, make, path, deliver):
     job = SearchTotalsStream(spark, path, make.settings())
     running = job.start(deliver("search_log", make.impressions({})))
