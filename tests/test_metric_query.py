@@ -125,7 +125,7 @@ def test_a_rates_change_comes_from_the_rounded_rates(make):
 
 
 def test_the_standard_order_is_core_dimensions_first_and_nulls_last(make):
-    cases = [("Z", "b"), ("Z", None), ("a", "a"), ("￿", "a"), ("🚀", "a"), (None, "a")]
+    cases = [("Z", "b"), ("Z", None), ("a", "a"), ("\uffff", "a"), ("🚀", "a"), (None, "a")]
     facts = make.facts(
         *({"campaign": name, "extras": {"channel": channel}} for name, channel in cases[::-1]),
         report="channels",
