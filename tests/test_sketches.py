@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from brandtally.dates import DateRange, resolve_range
 from brandtally.operators import sketches
 from brandtally.queries import search, web
-from tests.support import TODAY, march, rows
+from tests.support import TODAY, after, march, rows
 
 
 def test_unique_users_are_close_to_the_exact_count(spark, tables):
@@ -22,6 +22,16 @@ def test_unique_users_are_close_to_the_exact_count(spark, tables):
         assert abs(row.unique_users - exact) <= max(2, 0.05 * exact)
 
 
+def test_an_empty_user_id_is_a_user_and_a_null_one_is_not(make):
+    visits = [{"user_id": user} for user in ("", "", None, "u")]
+    events = make.events(*visits, {"ts": after(days=-1)}, {"account_id": "b", "user_id": None})
+    ranges = {"today": DateRange(TODAY, TODAY), "two days": DateRange(march(29), TODAY)}
+    assert rows(sketches.unique_users(sketches.daily_user_sketches(events), ranges)) == [
+        ("a", "today", 2, 2),
+        ("a", "two days", 3, 2),
+    ]
+
+
 def test_a_large_account_gets_small_sketches(spark):
     events = spark.range(300_000).selectExpr(
         "'a' AS account_id",
