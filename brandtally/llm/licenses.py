@@ -19,8 +19,12 @@ from brandtally.llm.frames import literal, with_fields
 from brandtally.llm.license_rules import CATEGORIES, COMMON_LICENSES, Rule, RuleBook
 
 UNKNOWN = "?"
-# A stop before a blank, except in "v. 2.0", or a line without letters and digits.
-SENTENCE_END = r"""(?<!\bv)[.!?:]["')]?(?=\s|$)|\n[^\p{L}\p{N}\n]*\n"""
+# A stop before a blank, except in "v. 2.0"; a line without words; the start of a licence field.
+SENTENCE_END = (
+    r"""[.!?:](?<!\bv.)["')]?(?=\s|$)"""
+    r"|\n[^\p{L}\p{N}\n]*\n"
+    r"|\n(?=[^\p{L}\n]*licen[cs]e:)"
+)
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
 MOST_WRAPPED_LINES = 40
 # Wordings that do not change a sentence's meaning, on lower-case words parted by single blanks.
