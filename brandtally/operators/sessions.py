@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from brandtally.functions.aggregates import total
 from brandtally.functions.days import time_slot
-from brandtally.operators.skew import per_key
+from brandtally.operators.skew import HotKeys, per_key
 
 USER = ("account_id", "user_id")
 ATTRIBUTES = ("campaign", "channel", "traffic_source", "medium", "device", "country")
@@ -125,7 +125,9 @@ def describe_sessions(merged: DataFrame, rules: WebRules = DEFAULT_RULES) -> Dat
     )
 
 
-def sessions(events: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFrame:
+def sessions(
+    events: DataFrame, rules: WebRules = DEFAULT_RULES, hot_users: HotKeys | None = None
+) -> DataFrame:
     """One row per session, attributed to its first event by `ts` and then `event_id`.
 
     A gap of more than `rules.gap` starts a new session; midnight does not.
@@ -134,7 +136,7 @@ def sessions(events: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFrame:
     def cut(own_events: DataFrame) -> DataFrame:
         return merge_pieces(session_pieces(own_events.distinct(), rules), rules)
 
-    return describe_sessions(per_key(user_events(events), USER, cut), rules)
+    return describe_sessions(per_key(user_events(events), USER, cut, hot=hot_users), rules)
 
 
 def label_events(events: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFrame:

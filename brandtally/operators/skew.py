@@ -6,12 +6,14 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandtally.runtime import checkpoint, local_table
 
-HOT_ROWS = 10_000
+TYPICAL_ROW_BYTES = 256
+# The probe cannot tell smaller keys from chance.
+FEWEST_HOT_ROWS = 10_000
 MOST_HOT_KEYS = 10_000
 MOST_SALTS = 100_000
 PROBED_SHARE = 0.01
@@ -20,13 +22,20 @@ RANKING_SHARDS = 64
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows fill a partition of the size that the session aims for."""
+    target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return max(FEWEST_HOT_ROWS, in_bytes(target) // TYPICAL_ROW_BYTES)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys with too many rows for one task: estimated row counts by the key's hash.
 
     The list only decides which way a key's rows travel. Every row is processed either way, with the
     same result, so it can come from a cheap probe. A key that misses a full list has at most one
-    row in `MOST_HOT_KEYS`.
+    row in `MOST_HOT_KEYS`. One list can serve many jobs on the same table.
     """
 
     keys: Sequence[str]
@@ -36,9 +45,20 @@ class HotKeys:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Run a small job that reads only the key columns."""
         probe = rows.select(F.xxhash64(*keys).alias("hash")).sample(PROBED_SHARE, seed=0)
-        sizes = probe.groupBy("hash").agg((F.count("*") / PROBED_SHARE).alias("size"))
-        largest = sizes.where(F.col("size") > HOT_ROWS).orderBy(F.desc("size")).take(MOST_HOT_KEYS)
-        return cls(keys, dict(largest))
+        return cls._among(probe.groupBy("hash").count(), keys)
+
+    @classmethod
+    def with_groups(cls, rows: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, DataFrame]:
+        """Like `of`, and from the same scan every value of the first key column, some repeated."""
+        probed = F.when(F.rand(0) < PROBED_SHARE, F.xxhash64(*keys)).alias("hash")
+        counts = checkpoint(rows.select(keys[0], probed).groupBy(keys[0], "hash").count())
+        return cls._among(counts.where(F.isnotnull("hash")), keys), counts.select(keys[0])
+
+    @classmethod
+    def _among(cls, counts: DataFrame, keys: Sequence[str]) -> HotKeys:
+        sizes = counts.select("hash", (F.col("count") / PROBED_SHARE).alias("size"))
+        hot = sizes.where(F.col("size") > task_rows(counts.sparkSession))
+        return cls(keys, dict(hot.orderBy(F.desc("size")).take(MOST_HOT_KEYS)))
 
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Transform the rows of ordinary keys one way and those of hot keys another."""
@@ -49,15 +69,19 @@ class HotKeys:
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], work: Transform, hot_work: Transform | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Transform,
+    hot_work: Transform | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Do `work` whose every step groups by `keys` or more finely, with as few shuffles as is safe.
 
     Ordinary keys are shuffled once, by key, which then serves all the steps. Hot keys skip that, so
     each step spreads them by its own finer key. `hot_work` replaces `work` for them if that has a
-    step which would gather a whole key.
+    step which would gather a whole key. `rows` are probed unless the `hot` keys are given.
     """
-    return HotKeys.of(rows, keys).route(
+    return (hot or HotKeys.of(rows, keys)).route(
         rows, lambda ordinary: work(ordinary.repartition(*keys)), hot_work or work
     )
 
@@ -92,8 +116,11 @@ def join_lookup(
     if not hot.sizes:
         return rows.join(lookup, keys, how)
 
-    counts = ((key, min(MOST_SALTS, math.ceil(size / HOT_ROWS))) for key, size in hot.sizes.items())
-    salts_by_key = F.broadcast(local_table(rows.sparkSession, counts, "_hash bigint, _salts int"))
+    spark, per_task = rows.sparkSession, task_rows(rows.sparkSession)
+    counts = ", ".join(
+        f"({key}L, {min(MOST_SALTS, math.ceil(size / per_task))})" for key, size in hot.sizes.items()
+    )
+    salts_by_key = F.broadcast(spark.sql(f"VALUES {counts} AS salts (_hash, _salts)"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

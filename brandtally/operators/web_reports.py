@@ -9,7 +9,7 @@ from brandtally.catalog import GA4
 from brandtally.functions.days import week_of
 from brandtally.operators.report_rows import slots, to_facts, under_each_report
 from brandtally.operators.sessions import DEFAULT_RULES, USER, WebRules
-from brandtally.operators.skew import per_key
+from brandtally.operators.skew import HotKeys, per_key
 
 EVENT_REPORTS = (GA4.report("pages"), GA4.report("events"))
 SESSION_REPORTS = tuple(report for report in GA4.reports if report not in EVENT_REPORTS)
@@ -45,7 +45,9 @@ def session_reports(sessions: DataFrame) -> DataFrame:
     return to_facts(rows, GA4, SESSION_REPORTS)
 
 
-def event_reports(events: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFrame:
+def event_reports(
+    events: DataFrame, rules: WebRules = DEFAULT_RULES, hot_users: HotKeys | None = None
+) -> DataFrame:
     """The daily page and event reports as fact rows. Events without a user count too."""
     group = ["report", "date", "account_id", *slots(EVENT_REPORTS)]
     totals = rules.event_totals()
@@ -58,7 +60,7 @@ def event_reports(events: DataFrame, rules: WebRules = DEFAULT_RULES) -> DataFra
     day = F.to_date("ts").alias("date")
     narrow = events.select("event_id", day, *USER, "event", "page", "engagement_seconds")
     rows = (
-        per_key(narrow, USER, user_totals)
+        per_key(narrow, USER, user_totals, hot=hot_users)
         .groupBy(*group)
         .agg(F.count("user_id").alias("users"), *(F.sum(name).alias(name) for name in counted))
     )

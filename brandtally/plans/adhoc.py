@@ -20,7 +20,7 @@ from brandtally.operators.sessions import (
     label_events,
     label_events_by_slot,
 )
-from brandtally.operators.skew import per_key, top_rows
+from brandtally.operators.skew import HotKeys, per_key, top_rows
 
 ROW_LIMIT = 1000
 PARAMETER_PREFIX = "param:"
@@ -63,6 +63,7 @@ def web_report(
     brand: str | None = None,
     settings: DataFrame | None = None,
     rules: WebRules = DEFAULT_RULES,
+    hot_users: HotKeys | None = None,
 ) -> DataFrame:
     """Each account's `limit` groups of events that lead in the first of `metrics`.
 
@@ -82,7 +83,7 @@ def web_report(
         "event_id", "ts", *USER, "event", "engagement_seconds", "revenue",
         *(_web_dimension(events, name).alias(key) for name, key in zip(names, keys, strict=True)),
     )
-    totals = _web_totals(rows, ["account_id", *keys], metrics, dates, rules)
+    totals = _web_totals(rows, ["account_id", *keys], metrics, dates, rules, hot_users)
     capped = _capped(totals, metrics[:1], keys, limit)
     return capped.withColumnsRenamed(dict(zip(keys, names, strict=True)))
 
@@ -101,7 +102,12 @@ def _web_dimension(events: DataFrame, name: str) -> Column:
 
 
 def _web_totals(
-    rows: DataFrame, group: Sequence[str], metrics: Sequence[str], dates: DateRange, rules: WebRules
+    rows: DataFrame,
+    group: Sequence[str],
+    metrics: Sequence[str],
+    dates: DateRange,
+    rules: WebRules,
+    hot_users: HotKeys | None,
 ) -> DataFrame:
     """Aggregate per user first, which makes every distinct count a plain sum afterwards."""
     session = F.col("session_no")
@@ -118,9 +124,8 @@ def _web_totals(
         in_range = once.where(dates.holds_time()).groupBy(*group, "user_id")
         return in_range.agg(*(of_one_user[name].alias(name) for name in metrics))
 
-    per_user = per_key(
-        rows, USER, partial(user_totals, label_events), partial(user_totals, label_events_by_slot)
-    )
+    work, hot_work = (partial(user_totals, label) for label in (label_events, label_events_by_slot))
+    per_user = per_key(rows, USER, work, hot_work, hot_users)
     return per_user.groupBy(*group).agg(*(F.sum(name).alias(name) for name in metrics))
 
 

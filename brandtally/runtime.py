@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="brandtally-")
     folder = folder.rstrip("/")
@@ -52,6 +52,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, for several readers that each want a few columns."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of configuration as a DataFrame whose exact size the optimizer knows."""
     struct = StructType.fromDDL(schema)

@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -55,7 +57,7 @@ def warehouse(spark, tmp_path):
 def busy_keys_are_hot(monkeypatch):
     """Sends the three busiest keys of a small table the way that a crawler's rows go."""
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
-    monkeypatch.setattr(skew, "HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "task_rows", lambda _: 1)
     monkeypatch.setattr(skew, "MOST_HOT_KEYS", 3)
 
 

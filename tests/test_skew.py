@@ -11,10 +11,11 @@ from brandtally.operators.skew import (
     join_lookup,
     number_rows,
     per_key,
+    task_rows,
     top_rows,
 )
 from brandtally.runtime import local_table
-from tests.support import assert_same, plan_of, rows
+from tests.support import assert_same, plan_of, rows, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -55,11 +56,24 @@ def test_a_salted_lookup_spreads_a_hot_key(no_broadcast, skewed, lookup):
     assert max(counts) < sum(counts) / 3
 
 
+@pytest.fixture
+def small_partitions(spark):
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}):
+        yield
+
+
+def test_a_key_is_hot_only_beyond_what_a_partition_holds(spark):
+    assert task_rows(spark) == 64 * 2**20 // 256
+    assert not HotKeys.of(spark.range(90_000).selectExpr("0 AS key"), ["key"]).sizes
+
+
+@pytest.mark.usefixtures("small_partitions")
 def test_the_probe_finds_a_key_with_a_third_of_the_rows(spark):
     table = spark.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id % 1000) AS key")
     assert list(HotKeys.of(table, ["key"]).sizes.values()) == [pytest.approx(30_000, rel=0.2)]
 
 
+@pytest.mark.usefixtures("small_partitions")
 def test_per_key_work_shuffles_ordinary_keys_once_and_spreads_hot_ones(no_broadcast, spark):
     def work(part):
         return part.distinct().groupBy("key", "hour").count()
