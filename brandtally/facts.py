@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from brandtally.functions.parsing import to_number
+from brandtally.functions.parsing import to_number, with_exact_numbers
 from brandtally.runtime import built_once
 
 CORE = "core"
@@ -47,9 +47,15 @@ def parse_extras(facts: DataFrame) -> DataFrame:
     """Turn `extras` held as JSON text into a map. Queries that use no extras never pay for it."""
     if not isinstance(facts.schema["extras"].dataType, StringType):
         return facts
+    return facts.withColumn("extras", _parsed_extras())
+
+
+@built_once
+def _parsed_extras() -> Column:
+    text = F.col("extras")
+    parsed = F.from_json(with_exact_numbers(text), FACT_TYPES["extras"])
     # Most core rows have no extras, and starting a parser costs more than the parsing.
-    parsed = F.expr(f"IF(extras = '{{}}', map(), from_json(extras, '{FACT_TYPES['extras']}'))")
-    return facts.withColumn("extras", parsed)
+    return F.when(text == "{}", F.create_map()).otherwise(parsed)
 
 
 def report_name() -> Column:

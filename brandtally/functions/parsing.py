@@ -1,16 +1,36 @@
-"""Strict conversions of platform text. Text that does not qualify becomes null, never an error."""
+"""Strict conversions of platform text. Text that does not qualify becomes null, never an error.
+
+Values travel as text, and text is numeric only if it is plain decimal. A JSON number keeps the
+digits it was written with. Only one with an exponent is written out, so that it stays numeric while
+the JSON text "1.5E7" does not become so.
+"""
 
 from __future__ import annotations
 
+import json
+import math
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-_DECIMAL_TEXT = r"[+-]?(\d{1,308}(\.\d*)?|\.\d+)"
-# Read into a string, a JSON number from 1e7 up or below 1e-3 is spelled with an exponent.
-_SPELLED_DOUBLE = r"-?\d\.\d+E([7-9]|-[4-9]|-?[12]?\d\d)"
-_NUMBER = rf"\A({_DECIMAL_TEXT}|{_SPELLED_DOUBLE})\z"
+_DECIMAL = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)\z"
+_WHOLE = r"\A[+-]?(\d++(\.0*+)?|\.0++)\z"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
+_JSON_NUMBER = r"\A(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?\z"
+# Cuts JSON text into what may be a number, with the colon after it if it poses as a key, and the
+# stretches in between.
+_JSON_PIECE = r"""(?s)[-\d][-+.\deE]*+(?:\s*+:)?|(?:[^-\d"]++|"(?:[^"\\]++|\\.)*+"?)++"""
+# Spark's JSON reader passes a fraction through a double. These are the numbers that survive it.
+_SURVIVING = r"0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9])"
+_ENDANGERED_NUMBER = rf"[:,\[]\s*+(?=[-\d])(?!(?:{_SURVIVING})\s*+[,\]}}])"
+# Beyond this exponent a double is zero or infinite.
+_LARGEST_SHIFT = 1_000
+
+_MARKER = f"m{secrets.token_hex(8)}"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,13 +39,15 @@ _STANDARD_JSON = {
 
 
 def to_number(text: Column) -> Column:
-    """A JSON number or decimal text as a double. Unlike a cast, it refuses "NaN", "1d" and " 1"."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    """Decimal text as a finite double. Unlike a cast, it refuses "NaN", "1e5", "1d" and " 1"."""
+    number = text.try_cast("double")
+    is_finite = (F.octet_length(text) < 309) | (F.abs(number) < math.inf)
+    return F.when(text.rlike(_DECIMAL) & is_finite, number)
 
 
 def to_count(text: Column) -> Column:
-    """A whole number as a bigint, exactly: "31.0" is 31 and "3.5" is null."""
-    return F.when(to_number(text) % 1 == 0, text.try_cast("decimal(19,0)").try_cast("bigint"))
+    """A whole number as a bigint, exactly: "31.0" is 31, and any other fraction is null."""
+    return F.when(text.rlike(_WHOLE), text.try_cast("decimal(19,0)").try_cast("bigint"))
 
 
 def to_day(text: Column) -> Column:
@@ -33,18 +55,67 @@ def to_day(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
-def parse_json(text: Column, layout: str) -> Column:
-    """`text` as a value of the type `layout`, or null unless it is exactly one such JSON value.
+def decimal_text(number: Column) -> Column:
+    """A number as the text that `to_number` reads back. A plain cast may give an exponent."""
+    return F.transform(F.array(number.cast("string")), _without_exponent)[0]
+
+
+def with_exact_numbers(text: Column) -> Column:
+    """JSON text in which numbers are quoted wherever reading them would change their digits."""
+
+    def quote(piece: Column) -> Column:
+        quoted = F.concat(F.lit('"'), _without_exponent(piece), F.lit('"'))
+        is_endangered = piece.rlike(_JSON_NUMBER) & ~piece.rlike(rf"\A(?:{_SURVIVING})\z")
+        return F.when(is_endangered, quoted).otherwise(piece)
+
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_JSON_PIECE), 0), quote)
+    return F.when(text.rlike(_ENDANGERED_NUMBER), F.array_join(pieces, "")).otherwise(text)
 
-    On its own `from_json` returns what it could salvage and ignores anything after the first value.
-    Read as the only element of an array, a document that is partly wrong is noticed as a whole.
+
+def parse_json(text: Column, layout: str, required: Sequence[str] = ()) -> Column:
+    """`text` as a value of the type `layout`, whose leaves are strings, with its `required` fields.
+
+    It is null unless the text is exactly one such JSON value. On its own `from_json` returns what
+    it could salvage and ignores anything after the first value. So the text is read as the first
+    element of an array, and a marker that no text can guess must arrive as the second.
     """
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit("]}"))
-    parsed = F.from_json(wrapped, f"found array<{layout}>, corrupt string", _STANDARD_JSON)
+    marker, path = _marker_as(DataType.fromDDL(layout))
+    opening, closing = f'{{"{_MARKER}":[', f",{json.dumps(marker)}]}}"
+    wrapped = F.concat(F.lit(opening), with_exact_numbers(text), F.lit(closing))
+    parsed = F.from_json(wrapped, f"{_MARKER} array<{layout}>, corrupt string", _STANDARD_JSON)
 
     def only_value(result: Column) -> Column:
-        intact = result["corrupt"].isNull() & (F.size(result["found"]) == 1)
-        return F.when(intact, result["found"][0])
+        value, after = F.get(result[_MARKER], 0), F.get(result[_MARKER], 1)
+        for step in path:
+            after = F.get(after, 0) if step == 0 else after[step]
+        intact = result["corrupt"].isNull() & (after == _MARKER)
+        for name in required:
+            intact &= value[name].isNotNull()
+        return F.when(intact, value)
 
     # The lambda names the parsed document, so that it is parsed once however often it is used.
     return F.transform(F.array(parsed), only_value)[0]
+
+
+def _marker_as(kind: DataType) -> tuple[object, list]:
+    """A value of this type with the marker in its first leaf, and the way to that leaf."""
+    if isinstance(kind, ArrayType):
+        inner, path = _marker_as(kind.elementType)
+        return [inner], [0, *path]
+    if isinstance(kind, MapType):
+        kind = StructType().add("key", kind.valueType)
+    if isinstance(kind, StructType):
+        inner, path = _marker_as(kind[0].dataType)
+        return {kind[0].name: inner}, [kind[0].name, *path]
+    return _MARKER, []
+
+
+def _without_exponent(number: Column) -> Column:
+    """Move the point instead: "-1.25E3" becomes "-1250". Other text stays as it is."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _JSON_NUMBER, n) for n in (1, 2, 3, 4))
+    limit = F.lit(_LARGEST_SHIFT)
+    shift = F.least(F.greatest(exponent.try_cast("double"), -limit), limit).cast("int")
+    digits = F.concat(F.repeat(F.lit("0"), -shift), whole, fraction, F.repeat(F.lit("0"), shift))
+    moved = F.overlay(digits, F.lit("."), F.length(whole) + F.greatest(shift, F.lit(0)) + 1, 0)
+    tidied = F.concat(sign, F.regexp_replace(moved, r"\A0+(?=\d)|\.?0*+\z", ""))
+    return F.when(number.contains("E") | number.contains("e"), tidied).otherwise(number)

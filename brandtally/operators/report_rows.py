@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from brandtally.catalog import Report, Source
 from brandtally.facts import CORE_METRICS, FACT_TYPES, dimension, extra, metric
+from brandtally.functions.parsing import decimal_text
 from brandtally.functions.text import display_name
 from brandtally.operators.validation import extras_map
 
@@ -46,6 +47,11 @@ def to_facts(rows: DataFrame, source: Source, reports: Sequence[Report]) -> Data
             column = by_position.get(name, name)
             cases.setdefault(name, []).append(f"WHEN '{report.name}' THEN {column}")
     fields = {name: F.expr(f"CASE report {' '.join(whens)} END") for name, whens in cases.items()}
+    extras = {
+        name: decimal_text(value) if name in source.measures else value
+        for name, value in fields.items()
+        if name not in FACT_TYPES
+    }
 
     label = F.col("label") if "label" in rows.columns else F.lit(None)
     columns = fields | {
@@ -54,7 +60,7 @@ def to_facts(rows: DataFrame, source: Source, reports: Sequence[Report]) -> Data
         "report": F.col("report"),
         "account_id": F.col("account_id"),
         "account_name": display_name(source, F.col("account_id"), label, F.lit("")),
-        "extras": extras_map({n: value for n, value in fields.items() if n not in FACT_TYPES}),
+        "extras": extras_map(extras),
     }
     return rows.select(
         *(columns.get(name, F.lit(None)).cast(FACT_TYPES[name]).alias(name) for name in FACT_TYPES)

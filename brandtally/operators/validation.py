@@ -12,9 +12,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from brandtally.facts import AMOUNTS, CORE_DIMENSIONS, CORE_METRICS, COUNTS, FACT_TYPES
-from brandtally.functions.parsing import to_count, to_day, to_number
+from brandtally.functions.parsing import decimal_text, to_count, to_day, to_number
 from brandtally.runtime import built_once, computed_once
 
 DRAFT_FIELDS = tuple(name for name in (*CORE_DIMENSIONS, *CORE_METRICS) if name != "source")
@@ -96,6 +97,8 @@ def check_records(
 ) -> DataFrame:
     """Check any wide DataFrame as rows of one report. Columns that are not core become extras."""
     fields = {name: F.col(f"`{name}`") for name in records.columns}
+    fractions = (each.name for each in records.schema if isinstance(each.dataType, FractionalType))
+    fields |= {name: decimal_text(fields[name]) for name in fractions}
     claimed_source = fields.get("source", F.lit(source))
     drafts = records.select(
         F.lit(source).alias("source"),

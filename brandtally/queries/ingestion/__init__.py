@@ -10,7 +10,7 @@ from brandtally.operators import load_checks
 from brandtally.operators.validation import accepted
 from brandtally.plans.loading import screen
 from brandtally.queries.agency import new_warehouse
-from brandtally.runtime import checkpoint, stack
+from brandtally.runtime import checkpoint, scratch_folder, stack
 from brandtally.sources import paging
 from brandtally.sources.connector_lines import check_lines
 from brandtally.sources.layouts import LAYOUTS
@@ -23,12 +23,14 @@ def _complete_pages(tables: Tables, source: str) -> DataFrame:
     return pages_of(complete_loads(tables["report_loads"], source), tables["report_pages"])
 
 
-def paged_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each tracked account's pages of each complete load can be read."""
+def paged_extract(spark: SparkSession, folder: str, records_folder: str | None = None) -> DataFrame:
+    """Write the records of each tracked account's pages, and return how far each load was read."""
     tables = Tables(spark, folder)
     supplier = paging.landed_pages(tables["report_pages"])
     loads, settings = tables["report_loads"], tables["account_settings"]
-    return paging.read_extracts(loads, settings, supplier).progress
+    extracts = paging.read_extracts(loads, settings, supplier)
+    extracts.deliver(records_folder or scratch_folder(spark, "records"))
+    return extracts.progress
 
 
 def normalize_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandtally.dates import DateRange
@@ -14,6 +14,7 @@ from brandtally.operators.validation import (
     check_drafts,
     with_evidence,
 )
+from brandtally.runtime import built_once
 
 NOT_AN_OBJECT = "line is not a JSON object"
 
@@ -30,7 +31,7 @@ def check_lines(lines: DataFrame, dates: DateRange | None = None) -> DataFrame:
     fault = F.when(values.isNull(), NOT_AN_OBJECT).when(
         values["source"] != F.col("source"), WRONG_SOURCE
     )
-    drafts = lines.withColumn("_values", parse_json(F.col("line"), "map<string,string>")).select(
+    drafts = lines.withColumn("_values", _line_values()).select(
         *lines.columns,
         *(values[name].alias(name) for name in DRAFT_FIELDS),
         extras.alias("extras"),
@@ -38,3 +39,8 @@ def check_lines(lines: DataFrame, dates: DateRange | None = None) -> DataFrame:
     )
     checked = check_drafts(drafts, None if dates is None else dates.holds())
     return with_evidence(checked, F.format_string("line %d", "line_id"), F.col("line")).drop("line")
+
+
+@built_once
+def _line_values() -> Column:
+    return parse_json(F.col("line"), "map<string,string>")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from brandtally.catalog import GA4, GOOGLE_ADS, GSC, META_ADS, YOUTUBE, Source
 from brandtally.functions.actions import sum_actions
-from brandtally.functions.parsing import parse_json, to_number
+from brandtally.functions.parsing import decimal_text, parse_json, to_number
+from brandtally.runtime import built_once
 
 OVERFLOW_BUCKET = "(other)"
 MICROS_PER_UNIT = 1_000_000
@@ -25,10 +26,13 @@ class PageLayout(ABC):
 
     source: Source
     page_type: str
+    # What even a page without records has. A platform's error reply has none of it.
+    required: tuple[str, ...] = ()
 
-    def parse(self, payload: Column) -> Column:
-        """The page, or null if the payload is not JSON of this layout."""
-        return parse_json(payload, self.page_type)
+    @built_once
+    def parse(self) -> Column:
+        """The page in the column `payload`, or null if that is not JSON of this layout."""
+        return parse_json(F.col("payload"), self.page_type, self.required)
 
     def records(self, page: Column) -> Column:
         """The array of a page's records; null if the page lists none."""
@@ -62,6 +66,7 @@ class WebLayout(PageLayout):
         " rows: array<struct<dimensionValues: array<struct<value: string>>,"
         " metricValues: array<struct<value: string>>>>>"
     )
+    required = ("dimensionHeaders", "metricHeaders")
     _NAMES = (("dimension", ("date", *GA4.dimensions)), ("metric", tuple(GA4.measures)))
 
     def header(self, page: Column) -> Column:
@@ -110,6 +115,7 @@ class VideoLayout(PageLayout):
 
     source = YOUTUBE
     page_type = "struct<columnHeaders: array<struct<name: string>>, rows: array<array<string>>>"
+    required = ("columnHeaders",)
     _NAMES = ("date", *YOUTUBE.measures)
 
     def header(self, page: Column) -> Column:
@@ -146,7 +152,7 @@ class SearchAdsLayout(FlatLayout):
 
     def fields(self) -> dict[str, Column]:
         fields = super().fields()
-        spend = (to_number(fields["spend"]) / MICROS_PER_UNIT).cast("string")
+        spend = decimal_text(to_number(fields["spend"]) / MICROS_PER_UNIT)
         # A cost that is no number is passed on as it came, for validation to refuse.
         return fields | {"spend": F.coalesce(spend, fields["spend"])}
 
@@ -160,7 +166,7 @@ class SocialAdsLayout(FlatLayout):
 
     def fields(self) -> dict[str, Column]:
         conversions = sum_actions(F.col("record.actions"), self._action_types)
-        return super().fields() | {"conversions": conversions}
+        return super().fields() | {"conversions": decimal_text(conversions)}
 
 
 LAYOUTS: Mapping[str, PageLayout] = {

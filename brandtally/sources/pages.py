@@ -29,11 +29,12 @@ def complete_loads(loads: DataFrame, source: str | None = None) -> DataFrame:
 def pages_of(loads: DataFrame, pages: DataFrame) -> DataFrame:
     """Each page of `loads` once, with its load's `report`, `date_from` and `date_to`.
 
-    Removing the repeats also spreads a large account's pages evenly before they are parsed.
+    Pages with one key are copies, so a hash aggregate removes them without a sort. Its shuffle also
+    spreads a large account's pages evenly before they are parsed.
     """
     manifests = loads.select("load_id", "report", "date_from", "date_to")
     wanted = join_lookup(pages, manifests, ["load_id"], ["account_id", "page_no"], "inner")
-    return wanted.dropDuplicates(list(PAGE_KEY))
+    return wanted.select(*PAGE_KEY, "payload", *manifests.columns[1:]).distinct()
 
 
 def explode_records(pages: DataFrame, layout: PageLayout) -> DataFrame:
@@ -51,7 +52,7 @@ def explode_records(pages: DataFrame, layout: PageLayout) -> DataFrame:
 @built_once
 def _page_columns(layout: PageLayout) -> tuple[Column, list[Column]]:
     page = F.col("_page")
-    return layout.parse(F.col("payload")), [
+    return layout.parse(), [
         page.isNotNull().alias("readable"),
         F.when(page.isNull(), F.col("payload")).alias("payload"),
         layout.header(page).alias("header"),

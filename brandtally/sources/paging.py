@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from brandtally.functions.aggregates import total
 from brandtally.operators.skew import join_lookup
-from brandtally.runtime import checkpoint
+from brandtally.runtime import checkpoint, stack
 from brandtally.sources.layouts import LAYOUTS, PageLayout
 from brandtally.sources.pages import PAGE_KEY, complete_loads, explode_records
+from brandtally.storage.published import publish
 
 EXTRACT_KEY = ("load_id", "account_id")
 
@@ -89,6 +90,12 @@ class PagedExtracts:
         fields = (value.alias(name) for name, value in layout.fields().items())
         return explode_records(pages, layout).select(*PAGE_KEY, "record_no", "report", *fields)
 
+    def deliver(self, path: str, layouts: Mapping[str, PageLayout] = LAYOUTS) -> DataFrame:
+        """Publish the `records` of all sources as one table at `path`, and return it as written."""
+        read = replace(self, pages=checkpoint(self.pages))
+        records = (read.records(each).withColumn("source", F.lit(n)) for n, each in layouts.items())
+        return publish(stack(*records), path, ["source"])
+
 
 def read_extracts(
     loads: DataFrame,
@@ -127,6 +134,25 @@ def read_extracts(
     return PagedExtracts(progress, delivered)
 
 
+def missing_pages(
+    loads: DataFrame, pages: DataFrame, layout: PageLayout, settings: DataFrame | None = None
+) -> DataFrame:
+    """The extracts of one source's `loads` that break off at an absent page, with its `page_no`.
+
+    With `settings`, a tracked account that has no page at all lacks page 0.
+    """
+    manifests = loads.select("load_id", "source", "page_size")
+    landed = pages.where("page_no >= 0")
+    landed = join_lookup(landed, manifests, ["load_id"], ["account_id", "page_no"], "inner")
+    length = F.when(F.isnotnull("page_size"), _length({layout.source.name: layout}))
+    lengths = landed.select(*PAGE_KEY, "page_size", length.alias("length"))
+    if settings is not None:
+        tracked = join_lookup(settings, manifests, ["source"], ["account_id"], "inner")
+        lengths = stack(lengths, tracked.select(*EXTRACT_KEY))
+    ends = _last_pages(lengths).where(~F.col("landed"))
+    return ends.select(*EXTRACT_KEY, F.col("last_page").alias("page_no"))
+
+
 def _length(layouts: Mapping[str, PageLayout]) -> Column:
     """How many records a page has, whatever their quality; null if it is unreadable."""
 
@@ -135,29 +161,29 @@ def _length(layouts: Mapping[str, PageLayout]) -> Column:
             listed = F.array_size(layout.records(page))
             return F.when(page.isNotNull(), F.coalesce(listed, F.lit(0)))
 
-        return F.transform(F.array(layout.parse(F.col("payload"))), count)[0]
+        return F.transform(F.array(layout.parse()), count)[0]
 
     source = F.col("source")
     return F.coalesce(*(F.when(source == name, length(each)) for name, each in layouts.items()))
 
 
 def _last_pages(lengths: DataFrame) -> DataFrame:
-    """Per extract, the lowest page number that has no full page.
+    """Per extract, the lowest page number that has no full page, and whether it has `landed`.
 
     That number is 0, a supplied page's or its successor's, so only those are looked at.
     """
-    full = F.coalesce(F.col("length") >= F.col("page_size"), F.lit(False))
-    page_no = F.col("page_no")
-    marks = F.array(
-        F.struct(F.lit(0).alias("page_no"), F.lit(False).alias("full")),
-        F.struct(page_no, full.alias("full")),
-        F.struct((page_no + 1).alias("page_no"), F.lit(False).alias("full")),
-    )
+
+    def mark(page_no: Column, full: Column, landed: bool) -> Column:
+        return F.struct(page_no.alias("page_no"), full.alias("full"), F.lit(landed).alias("landed"))
+
+    page_no, no = F.col("page_no"), F.lit(False)
+    full = F.coalesce(F.col("length") >= F.col("page_size"), no)
+    marks = mark(F.lit(0), no, False), mark(page_no, full, True), mark(page_no + 1, no, False)
     return (
-        lengths.select(*EXTRACT_KEY, F.inline(marks))
+        lengths.select(*EXTRACT_KEY, F.inline(F.array(*marks)))
         .groupBy(*PAGE_KEY)
-        .agg(F.bool_or("full").alias("full"))
+        .agg(F.bool_or("full").alias("full"), F.bool_or("landed").alias("landed"))
         .where(~F.col("full"))
         .groupBy(*EXTRACT_KEY)
-        .agg(F.min("page_no").alias("last_page"))
+        .agg(F.min("page_no").alias("last_page"), F.min_by("landed", "page_no").alias("landed"))
     )

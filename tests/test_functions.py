@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from brandtally.catalog import BUILT_IN
 from brandtally.functions.actions import sum_actions
 from brandtally.functions.days import days_behind, freshness, freshness_label
-from brandtally.functions.parsing import parse_json, to_count, to_day, to_number
+from brandtally.functions.parsing import decimal_text, parse_json, to_count, to_day, to_number
 from brandtally.functions.rates import change_pct, rate
 from brandtally.functions.text import is_branded
 from brandtally.runtime import local_table
@@ -24,15 +24,15 @@ def on_text(spark, function, cases):
 
 
 def test_numbers_are_read_strictly(spark):
-    good = {"42": 42, "-3.50": -3.5, "+.5": 0.5, "7.": 7, "1.0E-5": 1e-5, "1.25E7": 1.25e7}
+    good = {"42": 42, "-3.50": -3.5, "+.5": 0.5, "7.": 7, "1" + "0" * 308: 1e308}
     bad = ["", " 1", "1\n", "1,5", "n/a", "NaN", "Infinity", "1d", "0x1p3", "1e5", "١", None]
-    cases = good | dict.fromkeys([*bad, "9.9E999", "9" * 400])
+    cases = good | dict.fromkeys([*bad, "1.0E-5", "1.5E7", "9.9E999", "9" * 400])
     assert on_text(spark, to_number, cases) == cases
 
 
 def test_counts_are_whole_and_exact(spark):
-    cases = {"31.0": 31, "-0": 0, "1.2E7": 12_000_000, "9007199254740993": 2**53 + 1}
-    cases |= dict.fromkeys(["3.5", "9" * 19, "true"])
+    cases = {"31.0": 31, "-0": 0, f"12.{'0' * 60}": 12, "9007199254740993": 2**53 + 1}
+    cases |= dict.fromkeys(["3.5", "3.0000000000000000001", "1.2E7", "9" * 19, "true"])
     assert on_text(spark, to_count, cases) == cases
 
 
@@ -45,10 +45,34 @@ def test_days_are_real_and_written_in_full(spark):
 def test_json_is_read_whole_or_not_at_all(spark):
     # Deliberately corrupted documents, made up for the test.
     bad = ['{"a": [1]', '{"a": [1]} x', '{"a": 1}', "{'a': []}", "{},{}", "[]", "null", "", None]
+    bad += ["{}]} junk", '{}],"x":[1', '{},{"a":["m"]}]}', '{"a": [01.50]}', "{1.50: []}"]
     cases = {'{"a": [1, "x"], "b": 2}': (["1", "x"],), " {} ": (None,)} | dict.fromkeys(bad)
     assert on_text(spark, lambda text: parse_json(text, "struct<a:array<string>>"), cases) == cases
 
 
+def test_json_numbers_keep_their_digits_and_lose_only_an_exponent(spark):
+    chance = random.Random(0)
+    random_ones = (f"{chance.uniform(-1, 1) * 10 ** (n % 14 - 4):.{n % 11}f}" for n in range(2_000))
+    plain = ["12.50", "12.5", "12.0", "12345678.5", "0.0001", "-0", "-0.0", "9" * 30, *random_ones]
+    numbers = {number: number for number in plain} | {
+        "1.5E7": "15000000",
+        "-125e-5": "-0.00125",
+        "0.0E+2": "0",
+        "30.1e-1": "3.01",
+        "1e300": "1" + "0" * 300,
+        '"1.5E7"': "1.5E7",
+        r'"x\",1.50,\\"': 'x",1.50,\\',
+    }
+    cases = {f'{{"n": {number} , "other": 1.10}}': text for number, text in numbers.items()}
+    cases |= {f'{{"n":{number}}}': text for number, text in numbers.items()}
+    assert on_text(spark, lambda text: parse_json(text, "map<string,string>")["n"], cases) == cases
+
+
+def test_doubles_survive_as_decimal_text(spark):
+    values = [0.0, 1e-6, -1.2345678912e7, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, None]
+    assert evaluate(spark, "x double", zip(values), lambda x: to_number(decimal_text(x))) == values
+
+
 def exactly_rounded(numerator, denominator, places):
     return float(round(numerator / denominator, places)) if denominator else None
 

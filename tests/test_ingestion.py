@@ -37,7 +37,7 @@ def test_web_pages_are_read_by_their_own_headers(make, landed):
             ["country", "date"], ["totalUsers", "sessions"], (["", "20250302"], ["5", "31.0"])
         ),
         web_page(["date"], ["sessions", "sessions", "totalUsers"], (["20250303"], ["1", "2"])),
-        json.dumps({"dimensionHeaders": []}),
+        json.dumps({"dimensionHeaders": [], "metricHeaders": []}),
         report="audience",
     )
     checked = check_pages(pages, LAYOUTS["ga4"], make.settings({"label": ""}))
@@ -71,6 +71,12 @@ def test_unreadable_pages_are_rejected_as_they_came(landed, source):
     assert rows(checked, "reject_reason", "raw") == [(UNREADABLE_PAGE, text) for text in payloads]
 
 
+@pytest.mark.parametrize("source", ["ga4", "youtube"])
+def test_an_error_reply_is_no_empty_page(landed, source):
+    checked = check_pages(landed('{"error":{"code":429}}'), LAYOUTS[source])
+    assert rows(checked, "reject_reason") == [(UNREADABLE_PAGE,)]
+
+
 def test_search_queries_are_tagged_only_for_sites_with_terms(make):
     page = search_page((TODAY, "ACME shop", 1), (TODAY, "shop", 2), (TODAY, None, 3))
     pages = make.pages({"payload": page}, {"payload": page, "account_id": "b"})
@@ -142,6 +148,12 @@ def test_every_kind_of_bad_line_gets_its_reason(make):
         line(account_id=None): validation.NO_ACCOUNT,
         line(users=True): "users is not a whole number",
         line(spend="1,5"): "spend is not a number",
+        line(spend=1e300, clicks=1.5e17): None,
+        line(clicks="1.5E7"): "clicks is not a whole number",
+        line(spend="1.5E7"): "spend is not a number",
+        line(clicks="3.0000000000000000001"): "clicks is not a whole number",
+        line(clicks=7).replace("7", "3.0000000000000000001"): "clicks is not a whole number",
+        **dict.fromkeys([line() + "]} junk", line() + '],"x":[1'], NOT_AN_OBJECT),
         **dict.fromkeys([None, "", "[1,2]", line()[:-1], f"[{line()}]"], NOT_AN_OBJECT),
     }
     checked = check_lines(make.lines(*expected), DateRange(march(2), TODAY)).orderBy("line_id")
@@ -158,6 +170,17 @@ def test_lines_are_placed_by_their_columns_and_keep_all_other_keys(make):
     assert row.extras == {"sends": "10", "note": None, "on": "true"}
 
 
+def test_numbers_in_a_line_keep_their_spelling(make):
+    (row,) = check_lines(make.lines(line(note=12345678.5, position=7).replace(": 7", ": 12.50"))).collect()
+    assert row.extras == {"note": "12345678.5", "position": "12.50"}
+
+
+def test_very_large_and_small_doubles_in_records_are_numbers(make):
+    values = {"date": TODAY, "account_id": 1, "clicks": 3e10, "spend": 1e-7}
+    records = make.table("date date, account_id int, clicks double, spend double", [values])
+    assert rows(check_records(records, "mailer", "core"), "clicks", "spend") == [(3 * 10**10, 1e-7)]
+
+
 def test_any_dataframe_can_be_checked_as_records(make):
     records = make.table(
         "date date, account_id int, source string, clicks double, `odd.name` string",

@@ -2,9 +2,11 @@ import json
 
 import pytest
 
+from brandtally.queries import ingestion
 from brandtally.sources.layouts import LAYOUTS
 from brandtally.sources.pages import check_pages
 from brandtally.sources.paging import fetched_pages, landed_pages, read_extracts
+from brandtally.storage.published import PublishedTable
 from tests.payloads import search_page
 from tests.support import TODAY, rows
 
@@ -72,3 +74,16 @@ def test_fetched_pages_are_retried_and_ready_to_load(make):
     assert rows(result.progress) == [(1, "down", 1, 2, False), (1, "up", 3, 5, True)]
     loaded = check_pages(result.pages, LAYOUTS["gsc"]).groupBy("account_id").sum("clicks")
     assert rows(loaded) == [("down", 1), ("up", 10)]
+
+
+def test_an_error_reply_does_not_finish_an_extract(make):
+    pages = landed_pages(make.pages({"payload": '{"error":{"code":429}}'}))
+    result = read_extracts(make.loads({"source": "ga4"}), make.settings({}), pages)
+    assert rows(result.progress) == [(1, "a", 0, 0, False)]
+
+
+def test_the_job_writes_as_many_records_as_it_counts(spark, tables, tmp_path):
+    progress = ingestion.paged_extract(spark, tables.folder, str(tmp_path)).where("records > 0")
+    written = PublishedTable(spark, str(tmp_path), "load_id bigint, account_id string").read()
+    counted = rows(progress, "load_id", "account_id", "records")
+    assert counted and rows(written.groupBy("load_id", "account_id").count()) == counted
