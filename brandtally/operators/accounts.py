@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandtally.catalog import BUILT_IN, GA4, GSC, Catalog
+from brandtally.choices import Ambiguous, Unmatched
 from brandtally.dates import DateRange
 from brandtally.facts import ACCOUNT, core_rows
 from brandtally.functions.text import display_name, mentions, non_empty
@@ -15,7 +16,6 @@ from brandtally.operators.skew import join_lookup
 from brandtally.runtime import local_table, stack
 
 DEFAULT_LOGIN = "default"
-MATCHES_IN_ERROR = 20
 
 
 def _matches(term: Column) -> Column:
@@ -50,19 +50,28 @@ def search_accounts(settings: DataFrame, terms: Sequence[str], sources: Sequence
 
 
 def resolve_account(
-    settings: DataFrame, source: str, account_id: str | None = None, brand: str | None = None
+    settings: DataFrame | None, source: str, account_id: str | None = None, brand: str | None = None
 ) -> str:
-    """The account that a caller means: an explicit id, else the only one that `brand` matches."""
+    """The account that a caller means: an explicit id, else the only one that `brand` matches.
+
+    Raises `Ambiguous` with the matches, or `Unmatched` with all tracked accounts of the source.
+    """
     if account_id:
         return account_id
+    if settings is None:
+        raise ValueError("looking up a brand needs the account settings")
+    tracked = settings.where(F.col("source") == source).select("account_id", "label")
     if not brand:
-        raise ValueError("name either an account id or a brand")
-    candidates = settings.where((F.col("source") == source) & _matches(F.lit(brand)))
-    ids = [row.account_id for row in candidates.orderBy("account_id").take(MATCHES_IN_ERROR)]
-    if len(ids) != 1:
-        found = f"several, among them {ids}" if ids else "none"
-        raise ValueError(f"{brand!r} must match exactly one {source} account, but matches {found}")
-    return ids[0]
+        raise Unmatched("name either an account id or a brand", "tracked accounts", tracked)
+    matching = tracked.where(_matches(F.lit(brand)))
+    problem = f"{brand!r} must match exactly one {source} account, but matches"
+    match matching.take(2):
+        case [only]:
+            return only.account_id
+        case []:
+            raise Unmatched(f"{problem} none", "tracked accounts", tracked)
+        case _:
+            raise Ambiguous(f"{problem} several", "matches", matching)
 
 
 def one_account(
@@ -75,8 +84,6 @@ def one_account(
     """Restrict `rows` to the account named by id or by brand; with neither, keep all accounts."""
     if not account_id and not brand:
         return rows
-    if not account_id and settings is None:
-        raise ValueError("looking up a brand needs the account settings")
     return rows.where(F.col("account_id") == resolve_account(settings, source, account_id, brand))
 
 
@@ -139,14 +146,18 @@ def decide_requests(requests: DataFrame, listed: DataFrame, settings: DataFrame)
     )
 
 
-def merge_accounts(settings: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The settings plus the accounts that `decide_requests` added. Existing rows never change."""
-    added = decisions.where(F.col("outcome") == "added").select(
+def added_accounts(decisions: DataFrame) -> DataFrame:
+    """The `label` and `owner` of each account that `decide_requests` added."""
+    return decisions.where(F.col("outcome") == "added").select(
         *ACCOUNT,
         F.col("name").alias("label"),
         F.nullif(F.col("login"), F.lit(DEFAULT_LOGIN)).alias("owner"),
     )
-    return settings.unionByName(added, allowMissingColumns=True)
+
+
+def merge_accounts(settings: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The settings plus the accounts that `decide_requests` added. Existing rows never change."""
+    return stack(settings, added_accounts(decisions))
 
 
 def _current_name(catalog: Catalog) -> Column:

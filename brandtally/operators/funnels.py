@@ -15,12 +15,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brandtally.catalog import GA4
 from brandtally.dates import DateRange
 from brandtally.functions.days import seconds_between
 from brandtally.functions.text import non_empty
+from brandtally.operators.accounts import resolve_account
 from brandtally.operators.sessions import USER
 from brandtally.operators.skew import HotKeys, exact_median, join_lookup
-from brandtally.runtime import built_once, computed_once
+from brandtally.runtime import built_once, computed_once, local_table
 
 MIN_STEPS, MAX_STEPS = 2, 10
 # Hot users' events are thinned out in blocks of 2^12 events, and then of 2^24.
@@ -167,15 +169,33 @@ def _step_table(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def funnel(events: DataFrame, steps: Sequence[Step], dates: DateRange) -> DataFrame:
+def funnel(
+    events: DataFrame,
+    steps: Sequence[Step],
+    dates: DateRange,
+    *,
+    account_id: str | None = None,
+    brand: str | None = None,
+    settings: DataFrame | None = None,
+) -> DataFrame:
     """One row per step for every account that has events of known users in `dates`.
 
-    `completion_rate` is the share of a step's users who reach the next one.
+    `completion_rate` is the share of a step's users who reach the next one. `account_id`, or a
+    `brand` that matches exactly one account in `settings`, asks for that account alone, which then
+    has its rows even without events.
     """
+    validate_steps(steps)
     used = events.where(dates.holds_time() & F.isnotnull("user_id"))
-    paths = user_paths(step_hits(used, steps), HotKeys.of(used, USER), len(steps))
+    if account_id or brand:
+        chosen = resolve_account(settings, GA4.name, account_id, brand)
+        used = used.where(F.col("account_id") == chosen)
+        hot_users = HotKeys.of(used, USER)
+        accounts = local_table(events.sparkSession, [[chosen]], "account_id string")
+    else:
+        hot_users, accounts = HotKeys.with_groups(used, USER)
+    paths = user_paths(step_hits(used, steps), hot_users, len(steps))
     depths = paths.select("account_id", F.size("path").alias("depth")).unionByName(
-        used.select("account_id", F.lit(0).alias("depth"))
+        accounts.withColumn("depth", F.lit(0))
     )
     table = _step_table(_users_per_step(depths, ["account_id"], len(steps)), ["account_id"])
     labels = F.lit([f"{number}. {step.name}" for number, step in enumerate(steps, start=1)])
@@ -183,12 +203,35 @@ def funnel(events: DataFrame, steps: Sequence[Step], dates: DateRange) -> DataFr
     return table.select("account_id", "step_no", label, *table.columns[2:])
 
 
+def account_funnel(
+    events: DataFrame,
+    settings: DataFrame,
+    steps: Sequence[Step],
+    dates: DateRange,
+    account_id: str | None = None,
+    brand: str | None = None,
+) -> DataFrame:
+    """The `funnel` of the one account that a request names, with its `account_label`.
+
+    A request that names no single account raises `ChoiceNeeded` with all accounts to choose from.
+    """
+    chosen = resolve_account(settings, GA4.name, account_id, brand)
+    own = settings.where((F.col("source") == GA4.name) & (F.col("account_id") == chosen))
+    label = own.agg(F.max("label")).scalar()
+    return funnel(events, steps, dates, account_id=chosen).withColumn("account_label", label)
+
+
 def funnel_by_segment(
-    events: DataFrame, steps: Sequence[Step], segment: str, dates: DateRange | None = None
+    events: DataFrame,
+    steps: Sequence[Step],
+    segment: str,
+    dates: DateRange | None = None,
+    hot_users: HotKeys | None = None,
 ) -> DataFrame:
     """A funnel split by a column of the first step's event, with the median time to each step."""
     used = events if dates is None else events.where(dates.holds_time())
-    paths = user_paths(step_hits(used, steps, [segment]), HotKeys.of(used, USER), len(steps))
+    hits = step_hits(used, steps, [segment])
+    paths = user_paths(hits, hot_users or HotKeys.of(used, USER), len(steps))
     entry = F.col("entry")
     timings = paths.select(*USER, F.col("path")[0].alias("entry"), F.posexplode("path")).select(
         *USER,
@@ -219,7 +262,9 @@ class SavedFunnels:
     refused: DataFrame
 
 
-def run_saved_funnels(definitions: DataFrame, events: DataFrame) -> SavedFunnels:
+def run_saved_funnels(
+    definitions: DataFrame, events: DataFrame, hot_users: HotKeys | None = None
+) -> SavedFunnels:
     """Evaluate every account's own funnel definitions in one pass over the events.
 
     An event meets only those funnels of its account that have a step with its name, and a
@@ -243,7 +288,8 @@ def run_saved_funnels(definitions: DataFrame, events: DataFrame) -> SavedFunnels
     paired = join_lookup(known, by_event, ["account_id", "event"], ["event_id"], "inner")
     in_range = paired.where(F.to_date("ts").between(F.col("date_from"), F.col("date_to")))
     bits = F.aggregate("tests", F.lit(0), lambda so_far, test: so_far + _bit_if_passed(test))
-    paths = user_paths(_as_hits(in_range, ["definition", *USER], bits), HotKeys.of(known, USER))
+    hits = _as_hits(in_range, ["definition", *USER], bits)
+    paths = user_paths(hits, hot_users or HotKeys.of(known, USER))
     depths = paths.withColumn("depth", F.size("path"))
     counts = distinct.join(_users_per_step(depths, ["definition"], MAX_STEPS), "definition")
 

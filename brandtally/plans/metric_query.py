@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandtally.catalog import BUILT_IN, Catalog
+from brandtally.choices import Unmatched
 from brandtally.dates import DateRange, resolve_range
 from brandtally.facts import ACCOUNT, CORE, CORE_DIMENSIONS, CORE_METRICS, core_rows
 from brandtally.functions.rates import RATES
@@ -19,8 +20,6 @@ from brandtally.operators import metrics as metric_operators
 from brandtally.operators.coverage import completeness, completeness_verdict
 from brandtally.operators.skew import number_rows
 
-BRANDS_IN_ERROR = 50
-
 
 @dataclass(frozen=True)
 class MetricResult:
@@ -118,6 +117,7 @@ def query_metrics(
     across periods.
 
     Raises `ValueError`, naming the valid choices, for anything unknown and for a reversed range.
+    For a brand that matches nothing it is an `Unmatched`, which holds all known brands.
     """
     sources = [sources] if isinstance(sources, str) else list(sources or ())
     dates = resolve_range(today, date_preset, date_from, date_to)
@@ -189,8 +189,5 @@ def _brand_names(facts: DataFrame, brand: str) -> DataFrame:
     names = core_rows(facts).select("account_name")
     matching = names.where(mentions(F.col("account_name"), F.lit(brand)))
     if matching.isEmpty():
-        known = names.distinct().orderBy("account_name").take(BRANDS_IN_ERROR + 1)
-        shown = [row.account_name for row in known[:BRANDS_IN_ERROR]]
-        more = " and more" if len(known) > len(shown) else ""
-        raise ValueError(f"no brand matches {brand!r}; the known brands are {shown}{more}")
+        raise Unmatched(f"no brand matches {brand!r}", "known brands", names.distinct())
     return matching.distinct()

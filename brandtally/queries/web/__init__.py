@@ -8,18 +8,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandtally.choices import Ambiguous, ChoiceNeeded
 from brandtally.dates import resolve_range
 from brandtally.operators import funnels, sketches, web_reports
 from brandtally.operators.report_rows import from_facts
 from brandtally.operators.sessions import sessions
 from brandtally.plans import adhoc
 from brandtally.queries.agency import LEAD_FUNNEL, PURCHASE_FUNNEL, TODAY, new_warehouse
-from brandtally.runtime import scratch_folder
+from brandtally.runtime import concurrently, local_table, scratch_folder, stack
 from brandtally.sources.tables import Tables
 from brandtally.storage.published import publish
 
 log = logging.getLogger(__name__)
 
+FUNNEL_REQUESTS = {
+    1: {"account_id": "310000017", "brand": "ZYXQUILLA"},
+    2: {"brand": "ZYXQUILLA"},
+    3: {"brand": "cycles"},
+    4: {"brand": "nonesuch"},
+    5: {},
+}
+
 
 def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Every session with its entry attribution, engagement and conversions."""
@@ -73,6 +82,29 @@ def funnel(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     return funnels.funnel(events, PURCHASE_FUNNEL, resolve_range(today, "ytd"))
 
 
+def funnel_for_brand(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Some requests for one account's purchase funnel: its steps, or the accounts to choose from."""
+    tables = Tables(spark, folder)
+    question = tables["web_events"], tables["account_settings"], PURCHASE_FUNNEL
+
+    def answer(request_no: int) -> DataFrame:
+        try:
+            named = FUNNEL_REQUESTS[request_no]
+            outcome = "resolved"
+            rows = funnels.account_funnel(*question, resolve_range(today, "ytd"), **named)
+        except ChoiceNeeded as refusal:
+            outcome = "ambiguous" if isinstance(refusal, Ambiguous) else "unmatched"
+            rows = refusal.choices.withColumnRenamed("label", "account_label")
+            if not refusal.total:
+                rows = local_table(spark, [[None]], "account_id string")
+        return rows.withColumns({"request_no": F.lit(request_no), "outcome": F.lit(outcome)})
+
+    return stack(*concurrently(spark, answer, FUNNEL_REQUESTS)).select(
+        "request_no", "outcome", "account_id", "account_label",
+        "step_no", "active_users", "completion_rate", "abandonments", "abandonment_rate",
+    )
+
+
 def funnel_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's lead funnel by entry channel, with the median time to each step."""
     return funnels.funnel_by_segment(Tables(spark, folder)["web_events"], LEAD_FUNNEL, "channel")

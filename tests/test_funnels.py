@@ -5,6 +5,7 @@ from dataclasses import asdict
 
 import pytest
 
+from brandtally.choices import Ambiguous, Unmatched
 from brandtally.dates import DateRange
 from brandtally.operators import funnels
 from brandtally.operators.funnels import Step
@@ -119,3 +120,35 @@ def test_saved_funnels_test_parameters_and_report_refusals(make):
         (13, funnels.STEP_COUNT_FAULT),
         (14, funnels.STEP_FAULT),
     ]
+
+
+@pytest.fixture
+def ask_for(make):
+    labels = {"a": "Acme Cycles", "b": "Birch CYCLES", "cedar": None}
+    tracked = ({"account_id": key, "label": label} for key, label in labels.items())
+    settings = make.settings(*tracked, {"source": "gsc", "label": "Birch"})
+    events = make.events({}, {"event": "add_to_cart"}, {"account_id": "b"})
+    return lambda **named: funnels.account_funnel(events, settings, [VIEW, CART], MARCH, **named)
+
+
+@pytest.mark.parametrize(
+    ("named", "account", "users"),
+    [
+        ({"brand": "birch"}, ("b", "Birch CYCLES"), [1, 0]),
+        ({"brand": "birch", "account_id": "a"}, ("a", "Acme Cycles"), [1, 1]),
+        ({"account_id": "untracked"}, ("untracked", None), [0, 0]),
+    ],
+)
+def test_a_funnel_for_the_account_that_an_id_or_a_unique_brand_names(ask_for, named, account, users):
+    found = rows(ask_for(**named), "step_no", "account_id", "account_label", "active_users")
+    assert found == [(number, *account, count) for number, count in enumerate(users, start=1)]
+
+
+@pytest.mark.parametrize(
+    ("brand", "refusal", "offered"),
+    [("cycles", Ambiguous, "a b"), ("oak", Unmatched, "a b cedar"), (None, Unmatched, "a b cedar")],
+)
+def test_a_request_for_no_single_account_offers_every_choice(ask_for, brand, refusal, offered):
+    with pytest.raises(refusal) as raised:
+        ask_for(brand=brand)
+    assert [row.account_id for row in raised.value.choices.collect()] == offered.split()

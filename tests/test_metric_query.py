@@ -2,6 +2,8 @@ from datetime import date
 
 import pytest
 
+from brandtally.choices import Unmatched
+from brandtally.facts import parse_extras
 from brandtally.plans.metric_query import query_metrics
 from tests.support import TODAY, march, plan_of, rows, session_settings
 
@@ -100,6 +102,21 @@ def test_bad_questions_are_refused_with_the_choices(facts, fields, options, mess
         ask(facts, *fields, **options)
 
 
+def test_a_refused_brand_gives_access_to_all_known_brands(make):
+    names = [f"Brand {number:03d}" for number in range(200)]
+    with pytest.raises(Unmatched, match="the 200 known brands.*190 more") as refusal:
+        ask(make.facts(*({"account_name": name} for name in 2 * names)), "clicks", brand="x")
+    assert [name for (name,) in refusal.value.choices.collect()] == names
+
+
+def test_a_stored_position_groups_as_it_is_written(make):
+    positions = ["12.50", "12.5", "12.0", "12", '"12.5"']
+    extras = ({"extras": f'{{"position": {text}}}'} for text in positions)
+    stored = make.table("daily_facts", extras, date=TODAY, source="gsc", clicks=1)
+    found = rows(ask(parse_extras(stored), "position", "clicks").rows)
+    assert found == [("12", 1), ("12.0", 1), ("12.5", 2), ("12.50", 1)]
+
+
 def test_a_comparison_matches_null_keys_and_keeps_one_sided_groups(make):
     facts = make.facts(
         {"date": march(23), "clicks": 20},
