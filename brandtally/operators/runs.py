@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from brandtally.functions.aggregates import total
 from brandtally.functions.days import month_of, seconds_between
-from brandtally.storage.run_log import ERROR, RUNNING, SUCCESS
-
-LONGEST_RUN = timedelta(minutes=15)
-CRASH_MESSAGE = "the run never finished, and its source has been loaded again since"
+from brandtally.storage.run_log import CRASH_MESSAGE, ERROR, LONGEST_RUN, RUNNING, SUCCESS
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:

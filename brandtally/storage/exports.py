@@ -1,19 +1,23 @@
 """Named CSV and JSON exports.
 
-Writing an export again replaces it in one step: readers get the earlier files until the new ones
-are complete, and keep getting them if the write fails.
+Each export has one fixed folder with only its current files, so any tool can read it. New files are
+written elsewhere first and take that folder's place once they are complete, so a failed query
+changes nothing. The earlier output is kept, under `_earlier`.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
+import threading
+import uuid
 from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from brandtally.storage.published import PublishedTable
+from brandtally.storage.files import Folder
 
 _FORMAT_OPTIONS = {
     # Standard CSV: quotes are doubled, blanks are kept, and null and empty text are an empty field.
@@ -31,6 +35,7 @@ _FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": False, "mode": "FAILFAST"},
 }
 _LONGEST_NAME = 200
+_SWAPPING = threading.Lock()
 
 
 def folder_name(name: str) -> str:
@@ -47,17 +52,22 @@ def folder_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class WrittenExport:
-    """The files of one export, as one write left them."""
+    """The files of one export, as one write left them.
+
+    They are in `folder` until the export is written again, and in `later_folder` from then on.
+    """
 
     spark: SparkSession
     folder: str
+    later_folder: str
     file_format: str
     schema: StructType
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """Read the files back, under the schema they were written with unless given another."""
         reader = self.spark.read.format(self.file_format).schema(schema or self.schema)
-        return reader.options(**_FORMAT_OPTIONS[self.file_format]).load(self.folder)
+        folder = self.later_folder if Folder(self.spark, self.later_folder).exists() else self.folder
+        return reader.options(**_FORMAT_OPTIONS[self.file_format]).load(folder)
 
 
 class Exports:
@@ -66,6 +76,7 @@ class Exports:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._folder = Folder(spark, path)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "csv") -> WrittenExport:
         """Publish `rows`, columns in their order, in place of any earlier export of that name."""
@@ -73,18 +84,36 @@ class Exports:
             raise ValueError(f"unknown format {file_format!r}; choose from {list(_FORMAT_OPTIONS)}")
         # Unquoted, an empty field on its own would be a blank line, which CSV readers skip.
         options = _FORMAT_OPTIONS[file_format] | {"quoteAll": len(rows.columns) == 1}
-        table = self._table(name, file_format=file_format, options=options)
-        (folder,) = table.folders(release=table.overwrite(rows).number)
-        return WrittenExport(self.spark, folder, file_format, rows.schema)
+        draft, current = f"_drafts/{uuid.uuid4().hex}", folder_name(name)
+        rows.write.format(file_format).options(**options).save(f"{self.path}/{draft}")
+
+        with _SWAPPING:
+            numbers = itertools.count(int(max(self._folder.names(_earlier(name)), default=0)) + 1)
+            places = (f"{_earlier(name)}/{number:012d}" for number in numbers)
+            if self._folder.exists(current):
+                self._swap(current, draft, keep_as=next(places))
+            else:
+                self._folder.rename(draft, current)
+        folders = f"{self.path}/{current}", f"{self.path}/{next(places)}"
+        return WrittenExport(self.spark, *folders, file_format, rows.schema)
 
     def current_folder(self, name: str) -> str | None:
-        """Where the newest files of an export are; None if it was never written."""
-        return next(iter(self._table(name).folders()), None)
+        """An export's fixed folder; None if it was never written."""
+        folder = folder_name(name)
+        return f"{self.path}/{folder}" if self._folder.exists(folder) else None
 
     def superseded_folders(self, name: str) -> list[str]:
-        """The earlier outputs of an export, which a retention policy may expire."""
-        return self._table(name).superseded_folders()
+        """The earlier outputs of an export, oldest first."""
+        return [f"{self.path}/{_earlier(name)}/{n}" for n in self._folder.names(_earlier(name))]
+
+    def _swap(self, current: str, draft: str, keep_as: str) -> None:
+        self._folder.rename(current, keep_as)
+        try:
+            self._folder.rename(draft, current)
+        except Exception:
+            self._folder.rename(keep_as, current)
+            raise
+
 
-    def _table(self, name: str, **settings) -> PublishedTable:
-        path = f"{self.path}/{folder_name(name)}"
-        return PublishedTable(self.spark, path, StructType(), **settings)
+def _earlier(name: str) -> str:
+    return f"_earlier/{folder_name(name)}"

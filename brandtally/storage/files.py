@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder in which files are listed, read and created, but never changed or removed."""
+    """A folder in which files are listed, read, created and renamed, but never changed or lost."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -19,8 +19,8 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        return self._files.exists(self._at(""))
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist yet."""
@@ -52,3 +52,10 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer created {self.path}/{name}")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another place within this folder. Fails if that is taken."""
+        target = self._at(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")

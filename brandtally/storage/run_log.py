@@ -6,8 +6,9 @@ import json
 import threading
 import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from brandtally.storage.files import Folder
 from brandtally.storage.published import PublishedTable
 
 RUNNING, SUCCESS, ERROR = "running", "success", "error"
+LONGEST_RUN = timedelta(minutes=15)
+CRASH_MESSAGE = "the run never finished, and its source has been loaded again since"
 
 RUN_SCHEMA = (
     "id bigint, source string, started_at timestamp_ntz, finished_at timestamp_ntz,"
@@ -54,6 +57,11 @@ class Run:
     def succeeded(self) -> bool:
         return self.status == SUCCESS
 
+    @property
+    def loaded(self) -> bool:
+        """Whether it restated any report, as a run that lacked some may have done too."""
+        return self.succeeded or self.rows_written > 0
+
 
 class RunLog:
     """An append-only log of runs, on top of any history imported from elsewhere."""
@@ -71,7 +79,9 @@ class RunLog:
         self._history.overwrite(runs)
 
     def start(self, source: str, job: str, reports: Sequence[str], dates: DateRange) -> Run:
+        """Open a run. Runs of its source that have been open for too long are closed as crashed."""
         run_id, now = self._next_id(), self._clock()
+        self._close_crashed(source, now)
         return self._record(Run(run_id, source, job, tuple(reports), dates.start, dates.end, now))
 
     def finish(self, run: Run, status: str, **outcome) -> Run:
@@ -82,8 +92,20 @@ class RunLog:
         """One row per run, in its latest state."""
         paths = [self._entries.path] if self._entries.exists() else []
         entries = self._spark.read.schema(_ENTRY_SCHEMA).json(paths)
-        latest = F.max_by(F.struct("*"), F.col("status") != RUNNING).alias("run")
-        return self._history.read().unionByName(entries.groupBy("id").agg(latest).select("run.*"))
+        # A slow run that was taken for crashed and then finishes after all has the last word.
+        latest = F.max_by(F.struct("*"), F.struct(F.col("status") != RUNNING, "finished_at"))
+        states = self._history.read().unionByName(entries)
+        return states.groupBy("id").agg(latest.alias("run")).select("run.*")
+
+    def _close_crashed(self, source: str, now: datetime) -> None:
+        if not (self._entries.exists() or self._history.folders()):
+            return
+        deadline = F.lit((now - LONGEST_RUN).isoformat()).cast("timestamp_ntz")
+        overdue = (F.col("status") == RUNNING) & (F.col("started_at") < deadline)
+        closing = {"status": ERROR, "finished_at": now, "error_message": CRASH_MESSAGE}
+        for row in self.read().where((F.col("source") == source) & overdue).toLocalIterator():
+            with suppress(FileExistsError):
+                self._record(Run(**row.asDict() | closing), "crashed")
 
     def _next_id(self) -> int:
         """Microseconds since 1970: ids rise from run to run without reading the log."""
@@ -91,7 +113,7 @@ class RunLog:
             self._last_id = max(self._last_id + 1, time.time_ns() // 1_000)
             return self._last_id
 
-    def _record(self, run: Run) -> Run:
+    def _record(self, run: Run, occasion: str | None = None) -> Run:
         text = json.dumps(asdict(run), default=lambda moment: moment.isoformat())
-        self._entries.create(f"{run.id}-{run.status}.json", text)
+        self._entries.create(f"{run.id}-{occasion or run.status}.json", text)
         return run
