@@ -48,7 +48,7 @@ def backfill(
     for chunk in chunks:
         if chunk in finished:
             continue
-        options = {"job": JOB, "strict": strict, "need_every_report": True}
+        options = {"job": JOB, "strict": strict, "if_lacking": "abort"}
         try:
             runs.append(restate(warehouse, feed, source, chunk, wanted, **options))
         except RunFailed as failure:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from brandtally.dates import DateRange
 from brandtally.facts import FACT_COLUMNS
 from brandtally.operators.validation import accepted
-from brandtally.runtime import checkpoint
+from brandtally.runtime import staged
 from brandtally.sources.feeds import Feed
 from brandtally.storage.fact_table import Slice
 from brandtally.storage.quarantine import QUARANTINE_COLUMNS, Quarantine
@@ -21,6 +22,12 @@ from brandtally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+IfLacking = Literal["warn", "fail", "abort"]
+"""What a run does if the feed lacks some of its reports.
+
+It loads the others and warns, loads the others and is logged as an error, or loads nothing.
+"""
+
 
 class RejectedInput(ValueError):
     """A strict load met input that it had to refuse."""
@@ -66,8 +73,9 @@ def load_slices(
     """Replace `slices` with the accepted rows; returns the counts and the fact table's release.
 
     The input is parsed once, so the counts, the quarantine and the table describe the same rows.
+    Each of the three then reads only its own columns.
     """
-    rows = checkpoint(checked.select(*dict.fromkeys((*FACT_COLUMNS, *QUARANTINE_COLUMNS))))
+    rows = staged(checked.select(*dict.fromkeys((*FACT_COLUMNS, *QUARANTINE_COLUMNS))), "load")
     counts = screen(rows, warehouse.quarantine, delivery, strict)
     return counts, warehouse.facts.replace(slices, accepted(rows))
 
@@ -87,12 +95,12 @@ def restate(
     *,
     job: str = "sync",
     strict: bool = False,
-    need_every_report: bool = False,
+    if_lacking: IfLacking = "warn",
 ) -> Run:
     """One logged run that replaces `dates` in a source's reports, all of them in one step.
 
     A report that the feed cannot deliver keeps its rows. If that leaves nothing to load, or if
-    `need_every_report`, the run is returned as an error. Anything else that goes wrong is logged
+    `if_lacking` says so, the run is returned as an error. Anything else that goes wrong is logged
     and raised as `RunFailed`.
     """
     wanted = chosen_reports(warehouse, source, reports)
@@ -105,18 +113,20 @@ def restate(
     try:
         delivery = feed.deliver(source, wanted, dates)
         lacking = [report for report in wanted if report not in delivery.reports]
+        problem = f"no complete load of {source} {', '.join(lacking)} for {dates}"
         if lacking:
-            problem = f"no complete load of {source} {', '.join(lacking)} for {dates}"
             log.warning(problem)
-            if need_every_report or not delivery.reports:
+            if if_lacking == "abort" or not delivery.reports:
                 return failed(problem)
         slices = [Slice(source, report, dates) for report in delivery.reports]
         counts, release = load_slices(warehouse, slices, delivery.checked, f"run-{run.id}", strict)
     except Exception as error:
         raise RunFailed(failed(f"{type(error).__name__}: {error}")) from error
+    fell_short = lacking and if_lacking == "fail"
     return warehouse.runs.finish(
         run,
-        SUCCESS,
+        ERROR if fell_short else SUCCESS,
+        error_message=problem if fell_short else None,
         reports=delivery.reports,
         rows_written=counts.accepted,
         rows_rejected=counts.rejected,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brandtally.dates import DateRange
 from brandtally.operators.reconcile import reconcile
-from brandtally.plans.loading import RunFailed, chosen_reports, restate
+from brandtally.plans.loading import IfLacking, RunFailed, chosen_reports, restate
 from brandtally.plans.saved_exports import ExportOutcome, SavedExport, refresh_exports
 from brandtally.runtime import concurrently
 from brandtally.sources.feeds import Feed
@@ -52,15 +52,30 @@ def sync_source(
     window_days: int = WINDOW_DAYS,
     reports: Sequence[str] | None = None,
     strict: bool = False,
+    if_lacking: IfLacking = "warn",
 ) -> SourceSync:
     """Restate `today` and the `window_days` days before it, for all or some reports of a source.
 
     Bad input goes to the quarantine, or fails the run if `strict`. Running it again, after a crash
-    or not, gives the same table.
+    or not, gives the same table. Over-counts and absent pages only give warnings.
     """
     window = DateRange.trailing(today, window_days)
-    run = restate(warehouse, feed, source, window, reports, strict=strict)
-    warnings = _overcount_warnings(warehouse, source, window) if run.succeeded else []
+    run = restate(warehouse, feed, source, window, reports, strict=strict, if_lacking=if_lacking)
+    if not run.loaded:
+        return SourceSync(run)
+    checks = {
+        "over-counts": lambda: _overcount_warnings(warehouse, source, window),
+        "absent pages": lambda: feed.warnings(source, run.reports, window),
+    }
+
+    def check(name: str) -> list[str]:
+        """A check that breaks must not undo a good load."""
+        try:
+            return checks[name]()
+        except Exception as error:
+            return [f"{source} could not be checked for {name}: {error}"]
+
+    warnings = [line for lines in concurrently(warehouse.spark, check, checks) for line in lines]
     for warning in warnings:
         log.warning(warning)
     return SourceSync(run, tuple(warnings))
@@ -71,27 +86,31 @@ def sync_sources(
     feeds: Mapping[str, Feed],
     today: date,
     *,
-    window_days: int = WINDOW_DAYS,
+    windows: Mapping[str, int] | None = None,
+    window_days: int | None = None,
     reports: Mapping[str, Sequence[str]] | None = None,
     strict: bool = False,
+    if_lacking: IfLacking = "warn",
     exports: Sequence[SavedExport] = (),
 ) -> DailySync:
     """Sync every source in `feeds`, side by side, then rewrite the `exports` that they affect.
 
+    `windows` gives sources their own number of days, and `window_days` overrides it for all.
     A source that fails is logged and reported, and does not stop the others.
     """
     wanted = {name: chosen_reports(warehouse, name, (reports or {}).get(name)) for name in feeds}
 
     def sync_one(source: str) -> SourceSync:
-        options = {"window_days": window_days, "reports": wanted[source], "strict": strict}
+        days = (windows or {}).get(source, WINDOW_DAYS) if window_days is None else window_days
+        options = {"reports": wanted[source], "strict": strict, "if_lacking": if_lacking}
         try:
-            return sync_source(warehouse, feeds[source], source, today, **options)
+            return sync_source(warehouse, feeds[source], source, today, window_days=days, **options)
         except RunFailed as failure:
             log.error("%s", failure)
             return SourceSync(failure.run)
 
     outcomes = dict(zip(feeds, concurrently(warehouse.spark, sync_one, feeds), strict=True))
-    loaded = [name for name, outcome in outcomes.items() if outcome.run.succeeded]
+    loaded = [name for name, outcome in outcomes.items() if outcome.run.loaded]
     refreshed = refresh_exports(
         warehouse.facts.read, warehouse.exports, exports, today, warehouse.catalog, loaded=loaded
     )
@@ -99,20 +118,16 @@ def sync_sources(
 
 
 def _overcount_warnings(warehouse: Warehouse, source: str, window: DateRange) -> list[str]:
-    """One line per report that exceeds core. A check that breaks must not undo a good load."""
+    """One line per report that exceeds core."""
     if not any(report.reconcile_on for report in warehouse.catalog.source(source).reports):
         return []
-    try:
-        facts = warehouse.facts.read([source], dates=window)
-        findings = (
-            reconcile(facts, window, catalog=warehouse.catalog)
-            .where("over_count")
-            .groupBy("report")
-            .agg(F.count("*"), F.max(F.struct("coverage", "account_id")))
-            .collect()
-        )
-    except Exception as error:
-        return [f"{source} could not be checked for over-counts: {error}"]
+    findings = (
+        reconcile(warehouse.facts.read([source], dates=window), window, catalog=warehouse.catalog)
+        .where("over_count")
+        .groupBy("report")
+        .agg(F.count("*"), F.max(F.struct("coverage", "account_id")))
+        .collect()
+    )
     return [
         f"{source} {report} exceeds the core total for {accounts} account(s) from {window};"
         f" the worst is {worst.account_id} at {worst.coverage:.1%} of core"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from brandtally.catalog import BUILT_IN, Report, Source
@@ -12,6 +13,7 @@ from brandtally.plans.metric_query import MetricResult, query_metrics
 from brandtally.plans.sync import WINDOW_DAYS
 from brandtally.runtime import scratch_folder
 from brandtally.sources.tables import Tables
+from brandtally.storage.run_log import utc_now
 from brandtally.storage.warehouse import Warehouse
 
 # The moment that the jobs report on unless they are given another.
@@ -34,6 +36,8 @@ MAILER = Source(
 )
 AFFILIATES = Source("affiliates")
 CATALOG = BUILT_IN.including(MAILER, AFFILIATES)
+# The days that a quick sync restates, for the sources whose figures settle early.
+SHORT_WINDOWS = {"ga4": 3, "youtube": 2, "meta_ads": 7}
 
 PURCHASE_FUNNEL = (
     Step("Product", "page_view", page="/products/"),
@@ -58,16 +62,13 @@ def ask(tables: Tables, today: date, *fields: str, **options) -> MetricResult:
     return query_metrics(tables.facts, fields, today=today, catalog=CATALOG, **options)
 
 
-def new_warehouse(tables: Tables) -> Warehouse:
+def new_warehouse(tables: Tables, clock: Callable[[], datetime] = utc_now) -> Warehouse:
     """An empty warehouse in the shared scratch folder."""
-    return Warehouse(tables.spark, scratch_folder(tables.spark, "warehouse"), CATALOG)
+    return Warehouse(tables.spark, scratch_folder(tables.spark, "warehouse"), CATALOG, clock)
 
 
-def working_copy(tables: Tables, source: str | None = None) -> Warehouse:
-    """A scratch warehouse that starts with the stored facts.
-
-    A job on one `source` never opens the partitions of another, so those are not copied for it.
-    """
-    warehouse, stored = new_warehouse(tables), tables["daily_facts"]
-    warehouse.facts.load(stored if source is None else stored.where(stored.source == source))
+def working_copy(tables: Tables, clock: Callable[[], datetime] = utc_now) -> Warehouse:
+    """A scratch warehouse that starts with all stored facts."""
+    warehouse = new_warehouse(tables, clock)
+    warehouse.facts.load(tables["daily_facts"])
     return warehouse

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +20,22 @@ from brandtally.plans.backfill import CHUNK_DAYS, backfill, backfill_log
 from brandtally.plans.loading import load_slices
 from brandtally.plans.saved_exports import read_saved_exports
 from brandtally.plans.sync import sync_source, sync_sources
-from brandtally.queries.agency import CATALOG, MAILER, TODAY, sync_window, working_copy
+from brandtally.queries.agency import (
+    CATALOG,
+    MAILER,
+    NOW,
+    SHORT_WINDOWS,
+    TODAY,
+    sync_window,
+    working_copy,
+)
 from brandtally.queries.search import SEARCH_VALUES
 from brandtally.runtime import concurrently, local_table, stack
 from brandtally.sources.feeds import Feed, LineFeed, PageFeed
 from brandtally.sources.layouts import LAYOUTS
 from brandtally.sources.tables import Tables
 from brandtally.storage.fact_table import Slice
+from brandtally.storage.run_log import CRASH_MESSAGE
 from brandtally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,7 +59,7 @@ def _feed(tables: Tables, source: Source) -> Feed:
 
 def _synced_window(tables: Tables, today: date, source: Source) -> DataFrame:
     """Sync one source, and read its window back from the written table."""
-    warehouse = working_copy(tables, source.name)
+    warehouse = working_copy(tables)
     sync_source(warehouse, _feed(tables, source), source.name, today)
     return warehouse.facts.read([source.name], dates=sync_window(today))
 
@@ -133,6 +142,29 @@ def sync_all_sources(spark: SparkSession, folder: str, today: date = TODAY) -> D
     return reports.join(logged, "source", "left")
 
 
+def run_configured_syncs(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """Sync each platform over its own window; return the load log, its crashed runs closed.
+
+    An earlier run has its `old_id`, and `closed_at` if one of these starts closed it. A new run has
+    `table_rows`, its source's rows in the final table, and is an error if it lacked a report.
+    """
+    tables = Tables(spark, folder)
+    warehouse = working_copy(tables, clock=lambda: now)
+    warehouse.runs.import_history(tables["sync_runs"])
+    feeds = dict.fromkeys(LAYOUTS, _page_feed(tables))
+    sync_sources(warehouse, feeds, now.date(), windows=SHORT_WINDOWS, if_lacking="fail")
+
+    sizes = warehouse.facts.read(list(feeds)).groupBy("source").count()
+    is_new, crashed = F.isnotnull("job"), F.col("error_message") == CRASH_MESSAGE
+    return warehouse.runs.read().join(F.broadcast(sizes), "source", "left").select(
+        "source",
+        F.when(~is_new, F.col("id")).alias("old_id"),
+        "started_at", "date_from", "date_to", "status", "rows_written",
+        F.when(crashed, F.col("finished_at")).alias("closed_at"),
+        F.when(is_new, F.coalesce("count", F.lit(0))).alias("table_rows"),
+    )
+
+
 def _backfill_platforms(warehouse: Warehouse, feed: Feed, resume: bool = False) -> None:
     def backfill_core(source: str) -> None:
         options = {"today": TODAY, "reports": [CORE], "resume": resume}

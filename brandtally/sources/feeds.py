@@ -15,6 +15,7 @@ from brandtally.runtime import stack
 from brandtally.sources.connector_lines import check_lines
 from brandtally.sources.layouts import LAYOUTS, PageLayout
 from brandtally.sources.pages import COMPLETE, check_pages, pages_of
+from brandtally.sources.paging import missing_pages
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,13 @@ class Feed(Protocol):
     def deliver(self, source: str, reports: Sequence[str], dates: DateRange) -> Delivery:
         """What the feed has for some reports of a source over exactly `dates`."""
 
+    def warnings(self, source: str, reports: Sequence[str], dates: DateRange) -> list[str]:
+        """What that delivery lacks although none of its rows shows it."""
+        return []
+
 
 @dataclass(frozen=True)
-class PageFeed:
+class PageFeed(Feed):
     """Landed platform pages. A report comes from its newest complete load of exactly the range.
 
     Without `accept_retries`, a report whose first load of the range failed is not delivered,
@@ -51,6 +56,19 @@ class PageFeed:
         delivered = tuple(report for report in reports if report in chosen)
         return Delivery(delivered, check_pages(pages, self.layouts[source], self.settings))
 
+    def warnings(self, source: str, reports: Sequence[str], dates: DateRange) -> list[str]:
+        """One line for each report in whose load some account's pages break off."""
+        report_of = {load: name for name, load in self._choose_loads(source, reports, dates).items()}
+        of_chosen = F.col("load_id").isin(list(report_of))
+        loads, pages = self.loads.where(of_chosen), self.pages.where(of_chosen)
+        missing = missing_pages(loads, pages, self.layouts[source], self.settings)
+        found = missing.groupBy("load_id").agg(F.count("*"), F.min(F.struct("account_id", "page_no")))
+        return [
+            f"{source} {report_of[load_id]} lacks a page of {accounts} account(s) in load"
+            f" {load_id}, such as page {first.page_no} of {first.account_id}"
+            for load_id, accounts, first in sorted(found.collect())
+        ]
+
     def _choose_loads(
         self, source: str, reports: Sequence[str], dates: DateRange
     ) -> dict[str, int]:
@@ -69,7 +87,7 @@ class PageFeed:
 
 
 @dataclass(frozen=True)
-class LineFeed:
+class LineFeed(Feed):
     """Flat connector output. Lines dated outside the range are rejected."""
 
     lines: DataFrame
@@ -80,7 +98,7 @@ class LineFeed:
 
 
 @dataclass(frozen=True)
-class RecordFeed:
+class RecordFeed(Feed):
     """A user's own extract: `extract(report, dates)` gives a DataFrame with a column per field."""
 
     extract: Callable[[str, DateRange], DataFrame]
