@@ -106,9 +106,9 @@ class PublishedTable:
             raise RuntimeError(f"{self.path} is at batch {applied}, but its stream at {batch_id}")
         return batch_id == applied
 
-    def partitions(self) -> list[list[str]]:
+    def partitions(self, release: int | None = None) -> list[list[str]]:
         """The values of every partition that holds rows."""
-        return [_values(partition) for partition in self.release().versions]
+        return [_values(partition) for partition in self.release(release).versions]
 
     def folders(
         self, where: PartitionFilter = every_partition, release: int | None = None
@@ -135,6 +135,12 @@ class PublishedTable:
         """Make `rows` the whole table."""
         return self.replace_partitions(rows, clear=every_partition)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> Release:
+        """Replace all rows with what `change` makes of them, unless another job writes first."""
+        number = self.release().number
+        changed = change(self.read(release=number))
+        return self.replace_partitions(changed, clear=every_partition, read_from=number)
+
     def replace_partitions(
         self,
         rows: DataFrame,

@@ -1,27 +1,18 @@
 """What the streaming jobs share.
 
 Marketing data arrives up to weeks late and must still correct the day it belongs to, so a watermark
-would either drop it or keep state for ever. These jobs keep their state in written tables instead,
-partitioned by week, and a micro-batch reads and rewrites only the weeks it touches. Each table is
-published together with the id of its last batch, so a batch that is replayed after a crash changes
-nothing twice.
+would either drop it or keep state for ever. These jobs keep their state in written tables instead;
+see `state`. Each table is published together with the id of its last batch, so a batch that is
+replayed after a crash changes nothing twice.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import Counter
-from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brandtally.functions.days import week_of
-from brandtally.storage.published import PartitionFilter, PublishedTable
-
-BATCHES_PER_WEEK = 32
-
 
 class StreamJob(ABC):
     """A stream applied batch by batch to tables under `path`, where its checkpoint also lives.
@@ -45,82 +36,3 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Apply everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
-
-
-def weeks_in(rows: DataFrame) -> set[str]:
-    """The values of the `week` column, as partition filters see them."""
-    return {row.week.isoformat() for row in rows.select("week").distinct().collect()}
-
-
-def among(weeks: Collection[str]) -> PartitionFilter:
-    """Chooses the given weeks of a table whose first partition column is the week."""
-    return lambda week, *_: week in weeks
-
-
-def by_week(rows: DataFrame) -> DataFrame:
-    """Gather each week into evenly sized tasks before a write, so that files do not multiply."""
-    return rows.hint("rebalance", "week")
-
-
-class EventJournal:
-    """The events that a job has seen, each once, so that a redelivery is noticed in any batch.
-
-    Copies of an event have the same `ts`, so they are only looked for in the same week.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = PublishedTable(
-            spark, path, f"{schema}, week date, batch bigint", ["week", "batch"]
-        )
-
-    def admit(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch's events and return, with their `week`, those that are new."""
-        if not self._table.has_applied(batch_id):
-            self._fold_crowded_weeks()
-            arrived = events.withColumn("week", week_of("ts"))
-            seen = self._table.read(among(weeks_in(arrived) if self._table.partitions() else ()))
-            # Both steps go by event_id, so they share one shuffle.
-            fresh = arrived.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
-            rows = by_week(fresh).withColumn("batch", F.lit(batch_id))
-            self._table.replace_partitions(rows, batch_id=batch_id)
-        return self._table.read(lambda _, batch: int(batch) == batch_id).drop("batch")
-
-    def weeks_of(self, batch_id: int) -> list[str]:
-        """The weeks in which a batch brought new events, oldest first."""
-        return sorted(week for week, batch in self._table.partitions() if int(batch) == batch_id)
-
-    def before(self, batch_id: int, first_week: str) -> DataFrame:
-        """The events of earlier batches, from a week on."""
-        found = self._table.read(lambda week, batch: week >= first_week and int(batch) < batch_id)
-        return found.drop("batch")
-
-    def _fold_crowded_weeks(self) -> None:
-        """Rewrite weeks that many batches have added to, so that they stay a few large files."""
-        batches = Counter(week for week, _ in self._table.partitions())
-        crowded = {week for week, count in batches.items() if count >= BATCHES_PER_WEEK}
-        if crowded:
-            rows = by_week(self._table.read(among(crowded))).withColumn("batch", F.lit(-1))
-            self._table.replace_partitions(rows, clear=among(crowded))
-
-
-class DailyTotals:
-    """A table of sums by `keys`, which include `date`, to which each batch adds its own."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._table = PublishedTable(spark, path, f"{schema}, week date", ["week"])
-        self._keys = [*keys, "week"]
-
-    def has_applied(self, batch_id: int) -> bool:
-        return self._table.has_applied(batch_id)
-
-    def add(self, increments: DataFrame, weeks: Collection[str], batch_id: int) -> None:
-        """Add rows of the table's columns, which must all be dated in `weeks`."""
-        rows = self._table.read(among(weeks)).unionByName(
-            increments.withColumn("week", week_of("date"))
-        )
-        sums = (F.sum(name).alias(name) for name in rows.columns if name not in self._keys)
-        totals = rows.groupBy(*self._keys).agg(*sums)
-        self._table.replace_partitions(by_week(totals), batch_id=batch_id)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("week")

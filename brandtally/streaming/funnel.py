@@ -7,58 +7,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandtally.functions.days import week_of
 from brandtally.operators.funnels import Step, step_hits, user_paths, validate_steps
 from brandtally.operators.sessions import USER
-from brandtally.operators.skew import HotKeys, join_lookup
-from brandtally.storage.published import PublishedTable
-from brandtally.streaming.base import EventJournal, StreamJob, among, by_week, weeks_in
+from brandtally.operators.skew import HotKeys
+from brandtally.streaming.base import StreamJob
+from brandtally.streaming.state import BatchKeys, EventJournal, UserRecords, user_key
 
 _USER = "account_id string, user_id string"
 _HIT = "ts timestamp_ntz, event_id bigint, steps int"
 
 
 class FunnelStream(StreamJob):
-    """The path by which each user reached their furthest step, stored under the week they entered.
+    """The path by which each user reached their furthest step.
 
     An event that arrives late can give a use to later events that had none, so the journal keeps
     all events that match a step. It cannot change a path before its own time. A batch therefore
     walks again only for its own users, from their stored path and the journal's weeks since its
-    oldest event.
+    oldest event, and writes only the paths that changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, steps: Sequence[Step]):
         super().__init__(spark, path)
         validate_steps(steps)
         self._steps = steps
-        self._journal = EventJournal(spark, f"{path}/journal", f"{_USER}, {_HIT}")
-        self._progress = PublishedTable(
-            spark, f"{path}/progress", f"{_USER}, path array<struct<{_HIT}>>, week date", ["week"]
+        self._journal = EventJournal(spark, f"{path}/journal", f"{_USER}, {_HIT}", user_key())
+        # A user may have entered at any time, so progress is found by user alone.
+        schema = f"{_USER}, path array<struct<{_HIT}>>"
+        self._progress = UserRecords(
+            spark, f"{path}/progress", schema, [*USER, "path"], part=F.lit("all")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._progress.has_applied(batch_id):
             return
         fresh = self._journal.admit(step_hits(batch, self._steps).select(*USER, "hit.*"), batch_id)
-        new_weeks = self._journal.weeks_of(batch_id)
-        if not new_weeks:
+        first_week = self._journal.first_week_of(batch_id)
+        if first_week is None:
             return
 
-        users = fresh.select(*USER).distinct()
-        before = self._progress.read().join(users, list(USER), "left_semi")
-        earlier = self._journal.before(batch_id, new_weeks[0])
-        recent = fresh.unionByName(join_lookup(earlier, users, USER, ["event_id"], "left_semi"))
-        hits = recent.select(*USER, F.struct("ts", "event_id", "steps").alias("hit")).unionByName(
-            before.select(*USER, F.explode("path").alias("hit"))
-        )
-        paths = user_paths(hits, HotKeys.of(fresh.unionByName(earlier), USER), len(self._steps))
-        after = paths.withColumn("week", week_of(F.col("path")[0]["ts"]))
+        users = BatchKeys(fresh)
+        recent = fresh.unionByName(self._journal.before(batch_id, first_week, users))
+        hits = recent.select(*USER, F.struct("ts", "event_id", "steps").alias("hit"))
+
+        def walk_again(before: DataFrame) -> DataFrame:
+            walked = before.select(*USER, F.explode("path").alias("hit"))
+            return user_paths(hits.unionByName(walked), HotKeys.of(recent, USER), len(self._steps))
 
-        # A user enters either where they did before or with one of the new events.
-        touched = among({*new_weeks, *(weeks_in(before) if self._progress.partitions() else ())})
-        others = self._progress.read(touched).join(users, list(USER), "left_anti")
-        rows = by_week(others.unionByName(after))
-        self._progress.replace_partitions(rows, clear=touched, batch_id=batch_id)
+        self._progress.revise(users, walk_again, batch_id)
 
     def read(self) -> DataFrame:
         return self._progress.read().select(

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brandtally.dates import ONE_DAY, monday_of
 from brandtally.functions.days import week_of
@@ -19,8 +16,8 @@ from brandtally.operators.sessions import (
     session_pieces,
     user_events,
 )
-from brandtally.storage.published import PublishedTable
-from brandtally.streaming.base import EventJournal, StreamJob, among, by_week, weeks_in
+from brandtally.streaming.base import StreamJob
+from brandtally.streaming.state import BatchKeys, EventJournal, UserRecords, user_key
 
 _ATTRIBUTES = ", ".join(f"{name} string" for name in ATTRIBUTES)
 _EVENT_SCHEMA = (
@@ -31,7 +28,7 @@ _SESSION_SCHEMA = (
     "account_id string, user_id string, started_at timestamp_ntz, ended_at timestamp_ntz,"
     f" entry struct<ts timestamp_ntz, event_id bigint, landing_page string, {_ATTRIBUTES}>,"
     " events bigint, pageviews bigint, conversions bigint, engagement_seconds double,"
-    " revenue double, week date"
+    " revenue double"
 )
 
 
@@ -39,44 +36,34 @@ class SessionStream(StreamJob):
     """Sessions over an event stream, equal to the batch sessions of all events seen so far.
 
     A stored session holds all that is needed to merge more events into it, so old events are never
-    read again. Sessions are stored under the week in which they end.
+    read again. A batch reads only its own users' sessions, from the weeks that it can reach, and
+    writes only those that it changes. Sessions are stored under the week in which they end.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: WebRules = DEFAULT_RULES):
         super().__init__(spark, path)
         self._rules = rules
-        self._journal = EventJournal(spark, f"{path}/journal", _EVENT_SCHEMA)
-        self._sessions = PublishedTable(spark, f"{path}/sessions", _SESSION_SCHEMA, ["week"])
+        self._journal = EventJournal(spark, f"{path}/journal", _EVENT_SCHEMA, user_key())
+        # A session only ever gains events, so their number tells its versions apart.
+        version = [*USER, "started_at", "events"]
+        self._sessions = UserRecords(
+            spark, f"{path}/sessions", _SESSION_SCHEMA, version, part=week_of("ended_at")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._sessions.has_applied(batch_id):
             return
         fresh = self._journal.admit(user_events(batch), batch_id)
-        new_weeks = self._journal.weeks_of(batch_id)
-        if not new_weeks:
+        first_week = self._journal.first_week_of(batch_id)
+        if first_week is None:
             return
 
-        touched = among(self._weeks_within_reach(fresh, date.fromisoformat(new_weeks[0])))
-        stored = self._sessions.read(touched).drop("week")
-        pieces = stored.unionByName(session_pieces(fresh, self._rules).drop("slot"))
-        merged = merge_pieces(pieces, self._rules).drop("session_no")
-        rows = by_week(merged.withColumn("week", week_of("ended_at")))
-        self._sessions.replace_partitions(rows, clear=touched, batch_id=batch_id)
+        def merge(stored: DataFrame) -> DataFrame:
+            pieces = stored.unionByName(session_pieces(fresh, self._rules).drop("slot"))
+            return merge_pieces(pieces, self._rules).drop("session_no")
 
-    def read(self) -> DataFrame:
-        return describe_sessions(self._sessions.read().drop("week"), self._rules)
+        earliest = monday_of(first_week - self._rules.gap - ONE_DAY).isoformat()
+        self._sessions.revise(BatchKeys(fresh), merge, batch_id, lambda week: week >= earliest)
 
-    def _weeks_within_reach(self, fresh: DataFrame, first_week: date) -> set[str]:
-        """The weeks of the new events and of the stored sessions that they may join."""
-        gap = self._rules.gap
-        earliest = monday_of(first_week - gap - ONE_DAY).isoformat()
-        if not any(week >= earliest for (week,) in self._sessions.partitions()):
-            return set()
-        spans = fresh.groupBy(*USER).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-        near = (
-            self._sessions.read(lambda week: week >= earliest)
-            .join(spans, list(USER))
-            .where(F.col("ended_at") >= F.col("first") - gap)
-            .where(F.col("started_at") <= F.col("last") + gap)
-        )
-        return weeks_in(near.select("week").union(fresh.select("week")))
+    def read(self) -> DataFrame:
+        return describe_sessions(self._sessions.read(), self._rules)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandtally.functions.aggregates import total
-from brandtally.functions.days import week_of
 from brandtally.functions.text import is_branded
 from brandtally.operators.search_reports import with_site_settings
 from brandtally.operators.sessions import DEFAULT_RULES, WebRules
 from brandtally.plans.sync import WINDOW_DAYS
-from brandtally.streaming.base import DailyTotals, EventJournal, StreamJob, weeks_in
+from brandtally.streaming.base import StreamJob
+from brandtally.streaming.state import DailyTotals, EventJournal
 
 
 class EventReportStream(StreamJob):
@@ -36,6 +36,7 @@ class EventReportStream(StreamJob):
             f"{path}/journal",
             "event_id bigint, ts timestamp_ntz, received_at timestamp_ntz, account_id string,"
             " event string, revenue double",
+            key=F.col("event_id"),
         )
         self._totals = DailyTotals(
             spark,
@@ -59,7 +60,7 @@ class EventReportStream(StreamJob):
             F.coalesce(F.when(in_time, F.col("revenue")), F.lit(0.0)).alias("revenue"),
             (~in_time).cast("bigint").alias("too_late"),
         )
-        self._totals.add(increments, self._journal.weeks_of(batch_id), batch_id)
+        self._totals.add(increments, batch_id)
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -97,7 +98,7 @@ class SearchTotalsStream(StreamJob):
             *counts.drop("query").columns,
             F.when(branded, F.col("clicks")).otherwise(0).alias("branded_clicks"),
         )
-        self._totals.add(increments, weeks_in(batch.withColumn("week", week_of("date"))), batch_id)
+        self._totals.add(increments, batch_id)
 
     def read(self) -> DataFrame:
         return self._totals.read().select(

@@ -2,15 +2,18 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from brandtally.operators.sessions import sessions
 from brandtally.queries.agency import PURCHASE_FUNNEL
 from brandtally.sources.tables import Tables
 from brandtally.storage.published import PublishedTable
-from brandtally.streaming import base
+from brandtally.streaming import state
 from brandtally.streaming.connector_lines import ConnectorLineStream
 from brandtally.streaming.funnel import FunnelStream
 from brandtally.streaming.restatements import RestatementStream
@@ -18,7 +21,7 @@ from brandtally.streaming.sessions import SessionStream
 from brandtally.streaming.totals import EventReportStream, SearchTotalsStream
 from tests.brute_force import path_through, random_events, timelines
 from tests.payloads import line, search_page
-from tests.support import TODAY, after, assert_same, march, rows
+from tests.support import TODAY, after, assert_same, march, plan_of, rows
 
 
 @pytest.fixture
@@ -72,20 +75,59 @@ def events():
 
 
 @pytest.fixture
-def feed_events(feed_with_crashes, make, events):
+def feed_events(feed_with_crashes, make, events, monkeypatch):
+    monkeypatch.setattr(state, "SEGMENTS_PER_FOLD", 3)
     batches = [events[0::3], events[1::3], events[2::3], events[:50]]
     frames = [make.events(*batch) for batch in batches]
     return lambda new_job: feed_with_crashes(new_job, "web_events", frames, crashes=[1, 2, None])
 
 
-def test_a_journal_that_was_folded_still_knows_every_event(spark, make, path, monkeypatch):
-    monkeypatch.setattr(base, "BATCHES_PER_WEEK", 2)
-    journal = base.EventJournal(spark, path, "event_id bigint, ts timestamp_ntz")
-    for batch_id in range(4):
+def test_a_journal_folds_only_its_new_segments_and_still_knows_every_event(
+    spark, make, path, monkeypatch
+):
+    monkeypatch.setattr(state, "SEGMENTS_PER_FOLD", 2)
+    journal = state.EventJournal(spark, path, "event_id bigint, ts timestamp_ntz", F.col("event_id"))
+    for batch_id in range(5):
         so_far = make.events(*(batch_id + 1) * [{}]).select("event_id", "ts")
         assert rows(journal.admit(so_far, batch_id), "event_id") == [(batch_id + 1,)]
-    earlier = journal.before(3, first_week="2025-01-06")
-    assert (earlier.count(), len(earlier.inputFiles())) == (3, 1)
+    earlier = journal.before(4, march(24), state.BatchKeys(spark.range(9).toDF("key")))
+    assert rows(earlier, "event_id", "segment") == [(1, "1-2"), (2, "1-2"), (3, "1-4"), (4, "1-4")]
+    assert "PushedFilters: [In(key" in plan_of(earlier)
+
+
+@pytest.mark.parametrize(("most_broadcast", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_many_keys_are_broadcast_only_after_a_count(spark, no_broadcast, monkeypatch, most_broadcast, join):
+    monkeypatch.setattr(state, "MOST_LISTED_KEYS", 1)
+    monkeypatch.setattr(state, "MOST_BROADCAST_KEYS", most_broadcast)
+    found = state.BatchKeys(spark.range(30).selectExpr("id % 3 AS key")).select(spark.range(9).toDF("key"))
+    assert join in plan_of(found) and rows(found) == [(0,), (1,), (2,)]
+
+
+def test_withdrawn_sessions_stay_gone_through_folds(spark, make, path, monkeypatch):
+    monkeypatch.setattr(state, "SEGMENTS_PER_FOLD", 2)
+    job = SessionStream(spark, path)
+    for batch_id in range(6):
+        job.apply(make.events({"event_id": batch_id, "ts": after(minutes=batch_id % 3)}), batch_id)
+        assert rows(job.read(), "events") == [(batch_id + 1,)]
+
+
+@pytest.mark.parametrize(
+    "new_job",
+    [EventReportStream, SessionStream, lambda *place: FunnelStream(*place, PURCHASE_FUNNEL)],
+    ids=["events", "sessions", "funnel"],
+)
+def test_a_late_batch_of_one_user_writes_only_that_users_rows(spark, make, tables, path, new_job):
+    def rows_ever_written():
+        return sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+
+    job, history = new_job(spark, path), tables["web_events"]
+    job.apply(history, 0)
+    before = rows_ever_written()
+    known = history.where("user_id IS NOT NULL AND event = 'add_to_cart'").first()
+    late = ({"event_id": -n, "ts": known.ts if n == 1 else after(weeks=-2 * n)} for n in range(1, 6))
+    user = {"account_id": known.account_id, "user_id": known.user_id}
+    job.apply(make.events(*late, params=[("page_location", "/products/1")], **user), 1)
+    assert before > 1_000 and 5 <= rows_ever_written() - before <= 15
 
 
 def test_event_counts(spark, path, events, feed_events):
@@ -112,9 +154,9 @@ def test_a_late_event_unites_sessions_across_weeks(spark, make, path, deliver):
     job = SessionStream(spark, path)
     sunday, monday = datetime(2025, 3, 23, 23, 50), datetime(2025, 3, 24, 0, 40)
     assert arrive(datetime(2025, 1, 1), sunday, monday) == [(1,), (1,), (1,)]
-    old_week = [file for file in job.read().inputFiles() if "week=2024-12-30" in file]
+    old_week = [file for file in job.read().inputFiles() if "part=2024-12-30" in file]
     assert arrive(datetime(2025, 3, 24, 0, 15)) == [(1,), (3,)]
-    assert set(old_week) < set(job.read().inputFiles())
+    assert old_week and set(old_week) < set(job.read().inputFiles())
 
 
 @pytest.mark.usefixtures("with_and_without_hot_keys")
