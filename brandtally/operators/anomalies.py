@@ -1,78 +1,121 @@
 """Flag days that were loaded but look wrong, such as broken tracking or a flood of bots.
 
-Gap checks only see missing days, and reconciliation only compares reports with each other. Here a
-day is compared with what its own account's neighbouring days and weekly rhythm lead one to expect.
-Medians are used throughout, so the anomalies do not distort the norm that they are judged by.
+Gap checks only see missing days, and reconciliation only compares reports with each other. Here an
+account's days are walked in order. Each is compared with the level and weekly rhythm learned from
+the days before it, and a flagged day teaches nothing, so an outage never becomes its own norm.
+
+An account's walk holds one entry per day, so it is bounded by the calendar and not by its traffic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandtally.catalog import BUILT_IN, Catalog
 from brandtally.facts import ACCOUNT, CORE, core_rows, metric
-from brandtally.functions.days import week_of
 
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-_MAD_TO_SIGMA = 1.4826
+DEFAULT_METRIC = "clicks"
+
+# Variances on a log scale: a new account's noise, the offset of a weekday not seen yet, and how far
+# the level may move in each day that teaches nothing.
+FIRST_NOISE = 0.2**2
+UNKNOWN_WEEKDAY = 0.5**2
+DAILY_DRIFT = 0.03**2
+# The shares of an ordinary day's surprise that go into the level, the rhythm and the noise.
+LEVEL_GAIN, RHYTHM_GAIN, NOISE_GAIN = 0.2, 0.08, 0.03
+
+_WALK_TYPE = (
+    "struct<level: double, noise: double, taught: int,"
+    " weekdays: array<struct<offset: double, taught: int, latest: date>>,"
+    " flagged: array<struct<date: date, value: double, expected: double, score: double>>>"
+)
 
 
 def daily_traffic(facts: DataFrame, catalog: Catalog = BUILT_IN) -> DataFrame:
-    """Each account's daily `value` of its source's leading core `metric`."""
-    leading = {s.name: r.metrics[0] for s, r in catalog.shapes(report=CORE) if r.metrics}
-    reading = F.coalesce(
-        *(
-            F.when(
-                F.col("source") == source,
-                F.struct(F.lit(name).alias("metric"), metric(name).cast("double").alias("value")),
-            )
-            for source, name in leading.items()
-        )
+    """Each account's daily `value` of its source's leading core `metric`, null if no row has one."""
+
+    def reading(name: str) -> Column:
+        return F.struct(F.lit(name).alias("metric"), metric(name).cast("double").alias("value"))
+
+    leading = (
+        F.when(F.col("source") == source.name, reading(report.metrics[0]))
+        for source, report in catalog.shapes(report=CORE)
+        if report.metrics
     )
     return (
         core_rows(facts)
-        .select(*ACCOUNT, "date", reading.alias("reading"))
+        .select(*ACCOUNT, "date", F.coalesce(*leading, reading(DEFAULT_METRIC)).alias("reading"))
         .groupBy(*ACCOUNT, "date", "reading.metric")
         .agg(F.sum("reading.value").alias("value"))
-        .where(F.isnotnull("value"))
     )
 
 
 def traffic_anomalies(
-    facts: DataFrame,
-    threshold: float = 4.5,
-    reach_weeks: int = 2,
-    min_days: int = 21,
-    catalog: Catalog = BUILT_IN,
+    facts: DataFrame, threshold: float = 4.5, catalog: Catalog = BUILT_IN
 ) -> DataFrame:
-    """The days more than `threshold` robust standard deviations from their `expected` value.
+    """The days that are `blank`, or a `spike` or `drop` of over `threshold` standard deviations.
 
-    The expectation is the median of the weeks up to `reach_weeks` away, adjusted for the weekday,
-    on a log scale. The spread is the account's own, but never below the noise of a count of that
-    size. Accounts with fewer than `min_days` days are not judged.
+    Every day of every account is judged. The spread is the account's own, but never below the noise
+    of a count of that size, and it is wider while the history is short. The first days are judged
+    against the median of the first week. The spread also widens slowly while days are flagged, so a
+    doubling that lasts is accepted after some weeks, but a collapse is not.
     """
-    account = Window.partitionBy(*ACCOUNT)
-    week = Window.partitionBy(*ACCOUNT, week_of("date"))
-    weekday = Window.partitionBy(*ACCOUNT, F.weekday("date"))
-    reach = 7 * reach_weeks
-    nearby = account.orderBy(F.unix_date(week_of("date"))).rangeBetween(-reach, reach)
-    logged, rhythm, residual = F.col("logged"), F.col("rhythm"), F.col("residual")
-
-    counting_noise = 1 / F.sqrt(F.greatest("expected", "value", F.lit(0.0)) / 2 + 1)
-    spread = F.greatest(F.median(F.abs(residual)).over(account) * _MAD_TO_SIGMA, counting_noise)
+    days = F.sort_array(F.collect_list(F.struct("date", "value"))).alias("days")
+    walked = F.aggregate("days", _start(F.col("days")), lambda so_far, day: _step(so_far, day, threshold))
+    score = F.col("score")
+    direction = F.when(score > 0, "spike").when(score < 0, "drop").otherwise("blank")
     return (
         daily_traffic(facts, catalog)
-        .repartition(*ACCOUNT)
-        .withColumn("logged", F.log1p(F.greatest("value", F.lit(0.0))))
-        .withColumn("swing", logged - F.median(logged).over(week))
-        .withColumn("rhythm", F.median("swing").over(weekday))
-        .withColumn("residual", logged - rhythm - F.percentile(logged - rhythm, 0.5).over(nearby))
-        .withColumn("expected", F.greatest(F.expm1(logged - residual), F.lit(0.0)))
-        .withColumns({"score": residual / spread, "days": F.count("*").over(account)})
-        .where((F.col("days") >= min_days) & (F.abs("score") > threshold))
-        .select(
-            *ACCOUNT, "date", "metric", "value", "expected", "score",
-            F.when(F.col("score") > 0, "spike").otherwise("drop").alias("direction"),
-        )
+        .groupBy(*ACCOUNT, "metric")
+        .agg(days)
+        .select(*ACCOUNT, "metric", F.inline(walked["flagged"]))
+        .select(*ACCOUNT, "date", "metric", "value", "expected", score, direction.alias("direction"))
+    )
+
+
+def _logged(value: Column) -> Column:
+    return F.log1p(F.when(value < 0, 0.0).otherwise(value))
+
+
+def _start(days: Column) -> Column:
+    first_week = F.sort_array(F.slice(F.array_compact(days["value"]), 1, 7))
+    level = _logged(F.get(first_week, (F.size(first_week) / 2).cast("int")))
+    weekdays = F.array_repeat(F.struct(F.lit(0.0), F.lit(0), F.lit(None)), 7)
+    return F.struct(level, F.lit(FIRST_NOISE), F.lit(0), weekdays, F.array()).cast(_WALK_TYPE)
+
+
+def _step(walk: Column, day: Column, threshold: float) -> Column:
+    """Flag one more day, or learn from it. Whatever is least certain takes most of the surprise."""
+    date, value = day["date"], day["value"]
+    weekday = walk["weekdays"][F.weekday(date)]
+    predicted = walk["level"] + weekday["offset"]
+    surprise = _logged(value) - predicted
+    expected = F.when(predicted < 0, 0.0).otherwise(F.expm1(predicted))
+
+    noise = F.greatest(walk["noise"], 1 / (F.greatest(expected, value, F.lit(0.0)) / 2 + 1))
+    doubt = UNKNOWN_WEEKDAY / F.pow(weekday["taught"] + 1, 2)
+    drift = DAILY_DRIFT * F.coalesce(F.datediff(date, weekday["latest"]) - 7, F.lit(0))
+    variance = noise + doubt + drift
+    score = surprise / F.sqrt(variance)
+
+    offset = weekday["offset"] + surprise * (RHYTHM_GAIN * noise + doubt) / variance
+    learned_weekday = F.struct(
+        offset.alias("offset"), (weekday["taught"] + 1).alias("taught"), date.alias("latest")
+    )
+    noise_gain = F.greatest(1 / (walk["taught"] + 8), F.lit(NOISE_GAIN))
+    learned = F.struct(
+        walk["level"] + surprise * (LEVEL_GAIN * noise + drift) / variance,
+        walk["noise"] + noise_gain * (score * score * noise - walk["noise"]),
+        walk["taught"] + 1,
+        F.transform(
+            walk["weekdays"],
+            lambda old, number: F.when(number == F.weekday(date), learned_weekday).otherwise(old),
+        ),
+        walk["flagged"],
+    )
+    finding = F.struct(
+        date.alias("date"), value.alias("value"), expected.alias("expected"), score.alias("score")
     )
+    flagged = walk.withField("flagged", F.concat(walk["flagged"], F.array(finding)))
+    return F.when(F.abs(score) <= threshold, learned.cast(_WALK_TYPE)).otherwise(flagged)

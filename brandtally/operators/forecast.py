@@ -13,22 +13,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandtally.catalog import GA4
-from brandtally.dates import DateRange
 from brandtally.facts import core_rows
 from brandtally.functions.aggregates import total
 
 
 @dataclass(frozen=True)
 class ForecastModel:
-    """How much history the fit uses, and how quickly it forgets.
+    """How quickly old days fade. Every day of the history is used.
 
-    A day's weight in the level halves every `half_life_days`. A day further than `outlier_factor`
-    from the median of the last two weeks counts as if it lay at that bound, so one spike or one day
-    loaded twice barely moves the level.
+    A day's weight in the level halves every `half_life_days`, and in the weekly rhythm every
+    `rhythm_half_life_weeks`. A day further than `outlier_factor` from the median of the last two
+    weeks counts as if it lay at that bound, so one spike or one day loaded twice barely moves the
+    level.
     """
 
-    history_weeks: int = 26
     half_life_days: float = 14
+    rhythm_half_life_weeks: float = 52
     outlier_factor: float = 1.5
 
 
@@ -43,10 +43,9 @@ def forecast_sessions(
     Accounts need data on each of the last seven training days, and some sessions there. `baseline`
     repeats that week, and `actual` is the day's stored total if there is one.
     """
-    first = trained_to - timedelta(weeks=model.history_weeks, days=-1)
     daily = (
         core_rows(facts, GA4.name)
-        .where(DateRange(first, trained_to + timedelta(days)).holds())
+        .where(F.col("date") <= trained_to + timedelta(days))
         .groupBy("account_id", "date")
         .agg(total("sessions").alias("sessions"))
     )
@@ -76,8 +75,10 @@ def _fit(training: DataFrame, model: ForecastModel) -> DataFrame:
     weekday = Window.partitionBy("account_id", age % 7)
 
     full_week = F.count("*").over(week) == 7
+    fading = F.pow(0.5, F.floor(age / 7) / model.rhythm_half_life_weeks)
+    counted = F.when(F.isnotnull("share"), fading)
     # One imagined flat week keeps the rhythm of a short history moderate and above zero.
-    rhythm = (F.sum("share").over(weekday) + 1) / (F.count("share").over(weekday) + 1)
+    rhythm = (F.sum(F.col("share") * fading).over(weekday) + 1) / (F.sum(counted).over(weekday) + 1)
     plain, typical = sessions / F.col("rhythm"), F.col("typical")
     bounded = F.least(
         F.greatest(plain, typical / model.outlier_factor), typical * model.outlier_factor

@@ -10,27 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from brandtally.operators import anomalies, attribution, brand_model, forecast
 from brandtally.operators.sessions import sessions
 from brandtally.queries.agency import CATALOG, TODAY
-from brandtally.runtime import checkpoint
+from brandtally.runtime import checkpoint, scratch_folder
 from brandtally.sources.tables import Tables
+from brandtally.storage.model_quality import ModelQuality
 
 log = logging.getLogger(__name__)
 
 HELD_OUT_DAYS = 14
 
 
+def _report(spark: SparkSession, quality: ModelQuality | None, **figures: float | None) -> None:
+    (quality or ModelQuality(spark, scratch_folder(spark, "model-quality"))).record(**figures)
+    log.info("held-out quality: %s", figures)
+
+
 def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's converting users, shared among the channels on their way."""
     return attribution.channel_attribution(sessions(Tables(spark, folder)["web_events"]))
 
 
-def forecast_daily_sessions(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Forecast the last two full weeks from the days before, and log the error made on them."""
+def forecast_daily_sessions(
+    spark: SparkSession, folder: str, today: date = TODAY, quality: ModelQuality | None = None
+) -> DataFrame:
+    """Forecast the last two full weeks from the days before, and record the error made on them."""
     facts = Tables(spark, folder).facts
     # Today is still incomplete, so the held-out days end yesterday.
     trained_to = today - timedelta(days=HELD_OUT_DAYS + 1)
     forecasts = checkpoint(forecast.forecast_sessions(facts, trained_to, HELD_OUT_DAYS))
-    errors = forecast.forecast_errors(forecasts).groupBy().sum().first()
-    log.info("scaled error on %s held-out days: %s, against the baseline's %s", *errors)
+    days, own, baseline = forecast.forecast_errors(forecasts).groupBy().sum().first()
+    _report(spark, quality, held_out_days=days, forecast_error=own, baseline_error=baseline)
     return forecasts
 
 
@@ -39,14 +47,18 @@ def detect_traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.traffic_anomalies(Tables(spark, folder).facts, catalog=CATALOG)
 
 
-def score_branded_queries(spark: SparkSession, folder: str) -> DataFrame:
+def score_branded_queries(
+    spark: SparkSession, folder: str, quality: ModelQuality | None = None
+) -> DataFrame:
     """How branded every search query looks to a model that has not seen its site's terms."""
     tables = Tables(spark, folder)
     scores = brand_model.score_queries(tables["search_log"], tables["account_settings"])
-    log.info("area under the curve on held-out sites: %s", scores.held_out_auc)
+    _report(spark, quality, held_out_auc=scores.held_out_auc)
     return scores.queries
 
 
-def suggest_brand_terms(spark: SparkSession, folder: str) -> DataFrame:
+def suggest_brand_terms(
+    spark: SparkSession, folder: str, quality: ModelQuality | None = None
+) -> DataFrame:
     """The three most promising brand terms for every site that has none."""
-    return brand_model.suggest_terms(score_branded_queries(spark, folder))
+    return brand_model.suggest_terms(score_branded_queries(spark, folder, quality))

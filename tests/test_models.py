@@ -111,24 +111,62 @@ def test_only_accounts_with_a_full_last_week_are_forecast(make):
     assert [sparse[day] for day in (18, 19, 26)] == [(None, 0), (0, 7), (None, 7)]
 
 
+def test_a_week_of_a_year_ago_still_shapes_the_rhythm(make):
+    def week(account_id, weeks_ago, saturday):
+        days = (march(day) - timedelta(weeks=weeks_ago) for day in range(9, 16))
+        return [
+            {"account_id": account_id, "date": day, "sessions": saturday if day.weekday() == 5 else 90}
+            for day in days
+        ]
+
+    facts = make.facts(*week("old", 52, 900), *week("old", 0, 90), *week("young", 0, 90))
+    saturday = forecast_sessions(facts, march(15)).where(F.col("date") == march(22))
+    (_, old), (_, young) = rows(saturday, "account_id", "forecast")
+    assert young == pytest.approx(90) and old > 130
+
+
+def traffic(name, size, days, factors, growth=1.005):
+    """Noisy sessions with quiet weekends; `factors` distort the days of those ages."""
+    chance = random.Random(name)
+    for age in range(days):
+        day = TODAY - timedelta(age)
+        usual = size / growth**age * (0.4 if day.weekday() > 4 else 1)
+        noisy = max(0, chance.gauss(usual, 0.06 * usual + usual**0.5))
+        yield {"account_id": name, "date": day, "sessions": round(noisy * factors.get(age, 1))}
+
+
+def flagged(make, *records):
+    found = traffic_anomalies(make.facts(*records))
+    return set(rows(found, "account_id", f"datediff('{TODAY}', date)", "direction"))
+
+
 def test_planted_anomalies_are_found_and_weekends_and_growth_are_not(make):
-    chance = random.Random(11)
-    planted = {("big", 20): 3.0, ("big", 0): 0.0, ("medium", 45): 0.2}
-    records = []
-    for name, size in {"big": 5_000, "medium": 300, "tiny": 2}.items():
-        for age in range(120):
-            day = TODAY - timedelta(age)
-            usual = size * 0.995**age * (0.4 if day.weekday() > 4 else 1)
-            noisy = max(0, chance.gauss(usual, 0.06 * usual + usual**0.5))
-            sessions_ = round(noisy * planted.get((name, age), 1))
-            records.append({"account_id": name, "date": day, "sessions": sessions_})
-    too_new = [{"account_id": "new", "date": march(d), "sessions": 10**d} for d in range(1, 6)]
-    found = traffic_anomalies(make.facts(*records, *too_new, {"source": "unknown"}))
-    assert rows(found, "account_id", f"datediff('{TODAY}', date)", "direction") == [
-        ("big", 0, "drop"),
-        ("big", 20, "spike"),
-        ("medium", 45, "drop"),
-    ]
+    assert flagged(
+        make,
+        *traffic("big", 5_000, 120, {20: 3.0, 0: 0.0}),
+        *traffic("medium", 300, 120, {45: 0.2}),
+        *traffic("tiny", 2, 120, {}),
+        *traffic("booming", 50_000, 200, {}, growth=1.03),
+    ) == {("big", 0, "drop"), ("big", 20, "spike"), ("medium", 45, "drop")}
+
+
+def test_an_outage_is_flagged_for_as_long_as_it_lasts_and_no_longer(make):
+    outages = {f"{days} days": range(days) for days in (7, 14, 21, 28)} | {"over": range(10, 38)}
+    accounts = (traffic(name, 1_000, 70, dict.fromkeys(ages, 0)) for name, ages in outages.items())
+    assert flagged(make, *itertools.chain(*accounts)) == {
+        (name, age, "drop") for name, ages in outages.items() for age in ages
+    }
+
+
+def test_short_histories_and_days_without_a_value_are_judged_too(make):
+    short = itertools.chain(*(traffic(f"short {age}", 200, 10, {age: 100}) for age in range(10)))
+    *usual, first = traffic("blank", 200, 30, {})
+    odd = [first | {"sessions": None}, {"source": "unknown"}, {"account_id": "one", "sessions": 5}]
+    assert flagged(make, *short, *usual, *odd) == {
+        *((f"short {age}", age, "spike") for age in range(10)),
+        ("blank", 29, "blank"),
+        ("a", 0, "blank"),
+    }
 
 
 @pytest.fixture(scope="module")
