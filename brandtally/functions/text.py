@@ -1,4 +1,4 @@
-"""Brand words and account names."""
+"""Brand words, account names and page addresses."""
 
 from __future__ import annotations
 
@@ -33,3 +33,9 @@ def display_name(source: Source, account_id: Column, label: Column, given: Colum
     prefix = source.name_prefix
     default = given if prefix is None else F.concat(F.lit(prefix), account_id)
     return F.coalesce(non_empty(label), default) if source.uses_labels else default
+
+
+def page_path(address: Column) -> Column:
+    """An address without scheme, host, query and fragment; "/" if nothing is left. Never decoded."""
+    path = F.regexp_extract(address, r"\A(?:https?://[^/?#]*)?([^?#]*)", 1)
+    return F.when(path == "", "/").otherwise(path)

@@ -11,7 +11,10 @@ from brandtally.facts import ACCOUNT, CORE, core_rows, extra, in_report, metric
 from brandtally.functions.aggregates import any_of, sum_where, total
 from brandtally.functions.days import month_of, week_of
 from brandtally.functions.rates import rate
+from brandtally.functions.text import page_path
+from brandtally.operators.skew import join_lookup
 from brandtally.runtime import computed_once
+from brandtally.sources.layouts import OVERFLOW_BUCKET
 
 AD_SOURCES = (GOOGLE_ADS.name, META_ADS.name)
 ORGANIC_CHANNEL = "Organic Search"
@@ -130,6 +133,10 @@ def campaign_performance(facts: DataFrame) -> DataFrame:
     )
 
 
+def _brands(settings: DataFrame) -> DataFrame:
+    return settings.where(F.col("label") != "").select(*ACCOUNT, F.lower("label").alias("brand"))
+
+
 def brand_monthly_report(facts: DataFrame, settings: DataFrame, dates: DateRange) -> DataFrame:
     """Each brand's web, organic, search and ad figures by month.
 
@@ -156,11 +163,34 @@ def brand_monthly_report(facts: DataFrame, settings: DataFrame, dates: DateRange
             *(sum_where(rows, F.col(value)).alias(name) for name, (rows, value) in figures.items()),
         )
     )
-    brands = settings.where(F.col("label") != "").select(*ACCOUNT, F.lower("label").alias("brand"))
     return (
-        by_account.join(brands, list(ACCOUNT))
+        by_account.join(_brands(settings), list(ACCOUNT))
         .groupBy("brand", "month")
         .agg(F.bool_or("has_totals").alias("has_totals"), *(F.sum(n).alias(n) for n in figures))
         .where("has_totals")
         .drop("has_totals")
     )
+
+
+def organic_pages(facts: DataFrame, settings: DataFrame, dates: DateRange) -> DataFrame:
+    """Each brand's pages from search result to visit, matched by `path`.
+
+    Search impressions and clicks stand beside the organic sessions that began on the page and their
+    conversions. A page known to one side only has nulls for the other. Both come from one scan.
+    """
+    search, web = in_report("pages", GSC.name), in_report("landing_pages", GA4.name)
+    figures = {"impressions": search, "clicks": search, "sessions": web, "conversions": web}
+    organic = extra("channel") == ORGANIC_CHANNEL
+    chosen = facts.where(dates.holds() & (search | web))
+    by_account = (
+        computed_once(chosen, url=F.when(search, extra("page")).when(organic, extra("landing_page")))
+        .where(~F.col("url").isin("", OVERFLOW_BUCKET))
+        .groupBy(*ACCOUNT, page_path(F.col("url")).alias("path"))
+        .agg(*(sum_where(rows, F.col(name)).alias(name) for name, rows in figures.items()))
+    )
+    return (
+        join_lookup(by_account, _brands(settings), ACCOUNT, ["path"], "inner", count_in=chosen)
+        .groupBy("brand", "path")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .withColumn("conversion_rate", rate(F.col("conversions"), F.col("sessions")))
+    )

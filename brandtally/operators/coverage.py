@@ -17,12 +17,13 @@ from brandtally.facts import ACCOUNT, core_rows, in_report, report_name
 from brandtally.functions.days import day_list, missing_days
 
 
-def spans(facts: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """`row_count`, `first_date` and `latest_date` per group."""
+def spans(facts: DataFrame, keys: Sequence[str | Column], *more: Column) -> DataFrame:
+    """`row_count`, `first_date`, `latest_date` and any `more` aggregates per group."""
     return facts.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("latest_date"),
+        *more,
     )
 
 
@@ -42,9 +43,10 @@ def _day_sets(facts: DataFrame) -> DataFrame:
 
 def account_history(facts: DataFrame, source: str | None = None) -> DataFrame:
     """`account_spans` with `missing`, the days inside a span without a core row under any name."""
-    days = _day_sets(core_rows(facts, source))
-    missing = missing_days(F.col("first_date"), F.col("latest_date"), F.col("days"))
-    named = account_spans(facts, source).join(days, list(ACCOUNT))
+    own_days = F.collect_set("date").alias("days")
+    named = spans(core_rows(facts, source), [*ACCOUNT, "account_name"], own_days)
+    days = F.flatten(F.collect_set("days").over(Window.partitionBy(*ACCOUNT)))
+    missing = missing_days(F.col("first_date"), F.col("latest_date"), days)
     return named.withColumn("missing", missing).drop("days")
 
 

@@ -15,7 +15,7 @@ from brandtally.operators.accounts import DEFAULT_LOGIN
 from brandtally.operators.coverage import account_history, report_spans, spans
 from brandtally.operators.runs import latest_runs
 from brandtally.operators.skew import join_lookup
-from brandtally.runtime import local_table
+from brandtally.runtime import checkpoint, local_table
 
 
 def _last_runs(runs: DataFrame, *columns: str) -> DataFrame:
@@ -56,8 +56,8 @@ def account_health(
     """
     owners = settings.select(*ACCOUNT, "owner")
     behind = days_behind(F.col("source"), F.col("latest_date"), today, catalog)
-    owned = account_history(facts).join(owners, list(ACCOUNT), "left")
-    accounts = owned.select(
+    history = checkpoint(account_history(facts))
+    accounts = history.join(owners, list(ACCOUNT), "left").select(
         *ACCOUNT,
         "account_name", "row_count", "first_date", "latest_date",
         F.size("missing").cast("bigint").alias("gap_days"),
@@ -66,7 +66,7 @@ def account_health(
         F.coalesce("owner", F.lit(DEFAULT_LOGIN)).alias("owner"),
     )
     last = _last_runs(runs, "status", "started_at")
-    without_data = last.join(core_rows(facts).select("source").distinct(), "source", "left_anti")
+    without_data = last.join(history.select("source").distinct(), "source", "left_anti")
     with_runs = join_lookup(accounts, last, ["source"], ["account_id"], count_in=settings)
     return with_runs.unionByName(without_data, allowMissingColumns=True)
 

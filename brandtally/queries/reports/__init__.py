@@ -68,3 +68,10 @@ def brand_monthly_report(spark: SparkSession, folder: str, today: date = TODAY)
     tables = Tables(spark, folder)
     settings = tables["account_settings"]
     return client_reports.brand_monthly_report(tables.facts, settings, resolve_range(today, "ytd"))
+
+
+def organic_page_report(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Each brand's pages this year: search impressions and clicks beside the visits they began."""
+    tables = Tables(spark, folder)
+    settings = tables["account_settings"]
+    return client_reports.organic_pages(tables.facts, settings, resolve_range(today, "ytd"))
