@@ -1,11 +1,14 @@
 """Marketing analytics on Spark: load platform reports, keep them right, answer questions."""
 
 from brandtally.catalog import BUILT_IN, Catalog, Report, Source
+from brandtally.choices import ChoiceNeeded
 from brandtally.dates import DateRange, resolve_range
-from brandtally.operators.funnels import Step, funnel
+from brandtally.operators.funnels import Step, account_funnel, funnel
 from brandtally.operators.sessions import WebRules, sessions
 from brandtally.plans.backfill import backfill
 from brandtally.plans.metric_query import query_metrics
+from brandtally.plans.onboarding import add_accounts, load_new_accounts
+from brandtally.plans.repair import repair_facts
 from brandtally.plans.saved_exports import SavedExport, refresh_exports
 from brandtally.plans.sync import sync_source, sync_sources
 from brandtally.sources.feeds import LineFeed, PageFeed, RecordFeed
@@ -15,6 +18,7 @@ from brandtally.storage.warehouse import Warehouse
 __all__ = [
     "BUILT_IN",
     "Catalog",
+    "ChoiceNeeded",
     "DateRange",
     "LineFeed",
     "PageFeed",
@@ -26,10 +30,14 @@ __all__ = [
     "Tables",
     "Warehouse",
     "WebRules",
+    "account_funnel",
+    "add_accounts",
     "backfill",
     "funnel",
+    "load_new_accounts",
     "query_metrics",
     "refresh_exports",
+    "repair_facts",
     "resolve_range",
     "sessions",
     "sync_source",

@@ -14,14 +14,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from brandtally.catalog import BUILT_IN
-from brandtally.dates import COMPARISON_MODES, PRESETS
+from brandtally.choices import ChoiceNeeded
+from brandtally.dates import COMPARISON_MODES, PRESETS, resolve_range
 from brandtally.facts import CORE
 from brandtally.operators import coverage, health, reconcile
+from brandtally.operators.funnels import Step, account_funnel
 from brandtally.plans.backfill import backfill
 from brandtally.plans.metric_query import query_metrics
+from brandtally.plans.onboarding import add_accounts, load_new_accounts
+from brandtally.plans.repair import repair_facts
 from brandtally.plans.saved_exports import ExportOutcome, read_saved_exports, refresh_exports
-from brandtally.plans.sync import WINDOW_DAYS, sync_sources
+from brandtally.plans.sync import sync_sources
 from brandtally.queries import all_jobs
+from brandtally.sources.directory import listed_accounts
 from brandtally.sources.feeds import Feed, LineFeed, PageFeed
 from brandtally.sources.layouts import LAYOUTS
 from brandtally.sources.tables import Tables
@@ -38,10 +43,11 @@ class Commands:
     options: argparse.Namespace
 
     def init(self) -> bool:
-        """Start the warehouse from the stored facts and load log in the tables folder."""
+        """Start the warehouse from the stored facts, settings and load log in the tables folder."""
         if self.warehouse.facts.release:
             raise ValueError(f"{self.warehouse.path} already holds facts")
         self.warehouse.facts.load(self.tables["daily_facts"])
+        self.warehouse.settings.load(self.tables["account_settings"])
         self.warehouse.runs.import_history(self.tables["sync_runs"])
         return True
 
@@ -53,6 +59,7 @@ class Commands:
             self.warehouse,
             {source: self._feed(source) for source in sources},
             options.today,
+            windows={source: int(days) for source, days in options.windows},
             window_days=options.window_days,
             reports=dict.fromkeys(sources, options.reports),
             strict=options.strict,
@@ -78,6 +85,33 @@ class Commands:
         )
         return self._print_runs(runs)
 
+    def onboard(self) -> bool:
+        """Track the requested accounts, and load their past from raw events and impressions."""
+        options, tables, warehouse = self.options, self.tables, self.warehouse
+        dates = resolve_range(options.today, "ytd", options.date_from, options.date_to)
+        if not warehouse.settings.exist:
+            warehouse.settings.load(tables["account_settings"])
+        listed = listed_accounts(tables["directory_pages"])
+        self._show(add_accounts(warehouse, tables["account_requests"], listed))
+        runs = load_new_accounts(warehouse, tables["web_events"], tables["search_log"], dates)
+        return self._print_runs(runs)
+
+    def repair(self) -> bool:
+        """Move overflow rows and repeated rows to the quarantine, then check history again."""
+        warehouse = self.warehouse
+        delivery = f"repair-{warehouse.facts.release}"
+        repair = repair_facts(warehouse.facts, warehouse.quarantine, delivery, warehouse.catalog)
+        self._show(repair.removed.groupBy("source", "reject_reason").sum("copies"))
+        return self._show_findings(repair.check.findings, "no breakdown exceeds its core total")
+
+    def funnel(self) -> bool:
+        """Count the users of one web account who did some steps in order."""
+        options = self.options
+        dates = resolve_range(options.today, options.preset, options.date_from, options.date_to)
+        question = self.tables["web_events"], self._settings(), options.steps, dates
+        self._show_or_export(account_funnel(*question, options.account, options.brand))
+        return True
+
     def query(self) -> bool:
         """Answer a question on the fact table, on screen or as an export."""
         options = self.options
@@ -116,7 +150,7 @@ class Commands:
 
     def status(self) -> bool:
         """Show the freshness and last run of every source, or of every account."""
-        warehouse, settings = self.warehouse, self.tables["account_settings"]
+        warehouse, settings = self.warehouse, self._settings()
         view = health.account_health if self.options.accounts else health.source_status
         facts, runs = warehouse.facts.read(reports=[CORE]), warehouse.runs.read()
         self._show(view(facts, runs, settings, self.options.today, warehouse.catalog))
@@ -154,16 +188,23 @@ class Commands:
             return True
         if name not in jobs:
             raise ValueError(f"unknown job {name!r}; leave the name out to list them")
-        dated = "today" in inspect.signature(jobs[name]).parameters
-        day = {"today": self.options.today} if dated else {}
-        self._show_or_export(jobs[name](self.tables.spark, self.tables.folder, **day))
+        offered = {"today": self.options.today, "quality": self.warehouse.quality_of(name)}
+        taken = {key: offered[key] for key in offered.keys() & inspect.signature(jobs[name]).parameters}
+        self._show_or_export(jobs[name](self.tables.spark, self.tables.folder, **taken))
+        if "quality" in taken:
+            self._show(taken["quality"].read())
         return True
 
+    def _settings(self) -> DataFrame:
+        """The warehouse's own settings, or those in the tables folder while it has none."""
+        stored = self.warehouse.settings
+        return stored.read() if stored.exist else self.tables["account_settings"]
+
     def _feed(self, source: str) -> Feed:
         tables = self.tables
         if source not in LAYOUTS:
             return LineFeed(tables["connector_rows"])
-        return PageFeed(tables["report_loads"], tables["report_pages"], tables["account_settings"])
+        return PageFeed(tables["report_loads"], tables["report_pages"], self._settings())
 
     def _show(self, rows: DataFrame) -> None:
         rows.show(self.options.show, truncate=False)
@@ -197,11 +238,16 @@ class Commands:
         return all(outcome.written for outcome in outcomes)
 
 
-def _filter(text: str) -> tuple[str, str]:
-    field, equals, value = text.partition("=")
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
     if not equals:
-        raise argparse.ArgumentTypeError(f"write a filter as FIELD=VALUE, not {text!r}")
-    return field, value
+        raise argparse.ArgumentTypeError(f"write NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _step(text: str) -> Step:
+    event, _, page = text.partition("=")
+    return Step(text, event, page=page or None)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -225,7 +271,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = command(Commands.sync)
     sync.add_argument("sources", nargs="*")
-    sync.add_argument("--window-days", type=int, default=WINDOW_DAYS)
+    sync.add_argument("--windows", nargs="+", type=_pair, default=[], metavar="SOURCE=DAYS")
+    sync.add_argument("--window-days", type=int, help="one length for all, overriding --windows")
 
     history = command(Commands.backfill)
     history.add_argument("source")
@@ -241,23 +288,32 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("fields", nargs="+")
     query.add_argument("--report", default=CORE)
     query.add_argument("--sources", nargs="+")
-    query.add_argument("--preset", choices=PRESETS)
-    query.add_argument("--from", dest="date_from", type=day)
-    query.add_argument("--to", dest="date_to", type=day)
-    query.add_argument("--filters", nargs="+", type=_filter, default=[], metavar="FIELD=VALUE")
-    query.add_argument("--brand")
+    query.add_argument("--filters", nargs="+", type=_pair, default=[], metavar="FIELD=VALUE")
     query.add_argument("--compare", choices=COMPARISON_MODES)
 
+    funnel = command(Commands.funnel)
+    funnel.add_argument("steps", nargs="+", type=_step, metavar="EVENT[=PAGE]")
+    funnel.add_argument("--account")
+
+    for asking in (query, funnel):
+        asking.add_argument("--brand")
+        asking.add_argument("--preset", choices=PRESETS)
+
+    for dated in (query, funnel, command(Commands.onboard)):
+        dated.add_argument("--from", dest="date_from", type=day)
+        dated.add_argument("--to", dest="date_to", type=day)
+
     job = command(Commands.job)
     job.add_argument("name", nargs="?")
 
-    for asking in (query, job):
+    for asking in (query, funnel, job):
         asking.add_argument("--export", metavar="NAME", help="write CSV, or JSON for a .json name")
 
     fields = command(Commands.fields)
     fields.add_argument("source")
     fields.add_argument("report", nargs="?", default=CORE)
 
+    command(Commands.repair)
     command(Commands.export).add_argument("name", nargs="?")
     command(Commands.status).add_argument("--accounts", action="store_true")
     command(Commands.gaps).add_argument("source", nargs="?")
@@ -279,5 +335,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         went_well = options.command(Commands(Tables(spark, options.tables), warehouse, options))
     except ValueError as refusal:
         print(f"brandtally: {refusal}", file=sys.stderr)
+        if isinstance(refusal, ChoiceNeeded):
+            for choice in refusal.choices.toLocalIterator():
+                print(*(value or "" for value in choice), sep="\t")
         return 2
     return 0 if went_well else 1

@@ -5,15 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from brandtally.dates import resolve_range
 from brandtally.facts import ACCOUNT
 from brandtally.operators import accounts
+from brandtally.operators.coverage import spans
 from brandtally.operators.skew import join_lookup
-from brandtally.queries.agency import CATALOG, TODAY, sync_window
-from brandtally.runtime import checkpoint, scratch_folder
+from brandtally.plans import onboarding
+from brandtally.queries.agency import CATALOG, TODAY, new_warehouse, sync_window, working_copy
 from brandtally.sources.directory import LISTED_SOURCES, listed_accounts
 from brandtally.sources.tables import Tables
-from brandtally.storage.published import publish
+from brandtally.storage.warehouse import Warehouse
 
 BRAND_WORDS = ("ZYXQUILLA", "cycles", "CAFÉ", ".example", "nonesuch")
 
@@ -25,17 +28,37 @@ def discover_accounts(spark: SparkSession, folder: str, today: date = TODAY) ->
     return accounts.discover_accounts(listed, settings, tables["web_events"], sync_window(today))
 
 
+def _apply_requests(warehouse: Warehouse, tables: Tables) -> DataFrame:
+    warehouse.settings.load(tables["account_settings"])
+    listed = listed_accounts(tables["directory_pages"])
+    return onboarding.add_accounts(warehouse, tables["account_requests"], listed)
+
+
 def add_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the settings with the requested accounts merged in, and return each id's outcome."""
+    """Store the requested accounts in a warehouse's settings, and return each id's outcome."""
     tables = Tables(spark, folder)
-    listed, settings = listed_accounts(tables["directory_pages"]), tables["account_settings"]
-    decisions = checkpoint(accounts.decide_requests(tables["account_requests"], listed, settings))
-    target = scratch_folder(spark, "settings")
-    merged = publish(accounts.merge_accounts(settings, decisions), target)
-    outcomes = join_lookup(decisions, merged.drop("brand_terms"), ACCOUNT, ["request_id"])
+    warehouse = new_warehouse(tables)
+    decisions = _apply_requests(warehouse, tables)
+    outcomes = join_lookup(decisions, warehouse.settings.read(), ACCOUNT, ["request_id"])
     return outcomes.select("request_id", *ACCOUNT, "outcome", "label", "owner")
 
 
+def onboard_accounts(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Track the requested accounts and load their year so far; return every account's reports."""
+    tables = Tables(spark, folder)
+    warehouse = working_copy(tables)
+    _apply_requests(warehouse, tables)
+    this_year = resolve_range(today, "ytd")
+    onboarding.load_new_accounts(warehouse, tables["web_events"], tables["search_log"], this_year)
+
+    keys = [*ACCOUNT, "account_name", "report"]
+    sums = (F.sum(name).alias(name) for name in ("sessions", "clicks", "conversions"))
+    reports = spans(warehouse.facts.read(), keys, *sums)
+    onboarded = F.isnotnull("history_loaded").alias("onboarded")
+    flagged = reports.join(warehouse.settings.read(), list(ACCOUNT), "left")
+    return flagged.select(*keys, onboarded, *reports.drop(*keys).columns)
+
+
 def search_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The web and search accounts that some brand words match, and whether each match is unique."""
     settings = Tables(spark, folder)["account_settings"]

@@ -5,14 +5,18 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brandtally.dates import resolve_range
+from brandtally.facts import report_name
+from brandtally.functions.aggregates import sum_where, total
 from brandtally.operators import coverage, health, reconcile, runs
 from brandtally.plans.backfill import CHUNK_DAYS
-from brandtally.queries.agency import CATALOG, NOW, TODAY, sync_window
-from brandtally.runtime import scratch_folder
+from brandtally.plans.repair import OVERFLOW_ROW, REPEATED_ROW, repair_facts
+from brandtally.queries.agency import CATALOG, NOW, TODAY, new_warehouse, sync_window
+from brandtally.runtime import scratch_folder, stack
 from brandtally.sources.tables import Tables
-from brandtally.storage.published import publish
+from brandtally.storage.published import PublishedTable, publish
 
 
 def account_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +60,34 @@ def duplicate_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.duplicate_rows(Tables(spark, folder).facts, CATALOG)
 
 
+def repair_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rid a copy of the facts of overflow and repeated rows; return what that did to each report."""
+    tables = Tables(spark, folder)
+    stored = tables["daily_facts"]
+    copy = PublishedTable(spark, scratch_folder(spark, "facts"), stored.schema)
+    copy.overwrite(stored)
+    repair = repair_facts(copy, new_warehouse(tables).quarantine, "repair")
+
+    parts = {
+        "before": stored,
+        "removed": repair.removed,
+        "after": copy.read(),
+        "over_before": reconcile.validate_history(tables.facts).findings,
+        "over_after": repair.check.findings,
+    }
+    rows = stack(*(part.withColumn("part", F.lit(name)) for name, part in parts.items()))
+    of = {name: F.col("part") == name for name in parts}
+    reason, copies = F.col("reject_reason"), F.col("copies")
+    return rows.groupBy("source", report_name(), "account_id").agg(
+        F.count_if(of["before"]).alias("rows_before"),
+        total(F.when(reason == OVERFLOW_ROW, copies)).alias("bucket_rows"),
+        total(F.when(reason == REPEATED_ROW, copies)).alias("repeated_rows"),
+        F.count_if(of["after"]).alias("rows_after"),
+        *(sum_where(of["after"], F.col(n)).alias(n) for n in ("sessions", "clicks", "spend")),
+        *(F.bool_or(of[name]).alias(name) for name in ("over_before", "over_after")),
+    )
+
+
 def source_status(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each known source: whether it is active, its rows, its freshness and its last run."""
     tables = Tables(spark, folder)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandtally.facts import FACT_SCHEMA, FACT_TYPES, parse_extras
 from brandtally.storage.run_log import RUN_SCHEMA
+from brandtally.storage.settings import SETTINGS_SCHEMA
 
 SCHEMAS = {
     "daily_facts": FACT_SCHEMA.replace(FACT_TYPES["extras"], "string"),
@@ -28,9 +29,7 @@ SCHEMAS = {
         "date date, account_id string, query string, page string, device string, country string,"
         " search_appearance string, position double, clicked boolean"
     ),
-    "account_settings": (
-        "source string, account_id string, label string, owner string, brand_terms array<string>"
-    ),
+    "account_settings": SETTINGS_SCHEMA,
     "directory_pages": "listing_id bigint, login string, source string, payload string",
     "account_requests": (
         "request_id bigint, requested_at timestamp_ntz, login string, source string,"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from brandtally.dates import DateRange
 from brandtally.facts import FACT_COLUMNS, FACT_SCHEMA, parse_extras, report_name
 from brandtally.functions.aggregates import any_of
 from brandtally.functions.days import month_of
+from brandtally.operators.skew import join_lookup
 from brandtally.runtime import built_once
 from brandtally.storage.published import PublishedTable, no_partition
 
@@ -119,11 +120,39 @@ class FactTable:
         months = _laid_out(kept.unionByName(new))
         return self.files.replace_partitions(months, clear=touched, read_from=release).number
 
+    def replace_accounts(
+        self, source: str, accounts: DataFrame, dates: DateRange, rows: DataFrame
+    ) -> int:
+        """Replace all that some accounts of a source have in `dates`, in any report, with `rows`.
+
+        `accounts` has one row per `account_id`, and `rows` must be theirs and lie in `dates`.
+        """
+
+        def touched(stored_source: str, _report: str, month: str) -> bool:
+            return stored_source in (source, _ODD) and _touches_month(dates, month)
+
+        release = self.release
+        old = _with_own_names(self.files.read(touched, release))
+        named = accounts.select("account_id", F.lit(True).alias("named"))
+        marked = join_lookup(old, named, ["account_id"], ["date", F.map_values("extras")])
+        kept = marked.where(~(F.isnotnull("named") & (F.col("source") == source) & dates.holds()))
+        months = _laid_out(kept.select(*FACT_COLUMNS).unionByName(rows.select(*FACT_COLUMNS)))
+        return self.files.replace_partitions(months, clear=touched, read_from=release).number
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace all rows with what `change` makes of them, unless another job writes first."""
+        return self.files.rewrite(lambda old: _laid_out(change(_with_own_names(old)))).number
+
     def clear(self, piece: Slice) -> int:
         """Replace a slice with no rows."""
         return self.replace([piece], self.files.read(no_partition))
 
 
+def _with_own_names(stored: DataFrame) -> DataFrame:
+    names = {name: F.coalesce(f"odd_shape.{name}", name) for name in _SHAPE}
+    return stored.withColumns(names).select(*FACT_COLUMNS)
+
+
 def _laid_out(rows: DataFrame) -> DataFrame:
     """Arrange rows into few, evenly sized files; rebalancing splits a partition that is large."""
     placed = rows.selectExpr(*FACT_COLUMNS).withColumns(_placement())

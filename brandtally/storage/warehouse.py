@@ -8,14 +8,16 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from brandtally.catalog import BUILT_IN, Catalog
-from brandtally.storage.exports import Exports
+from brandtally.storage.exports import Exports, folder_name
 from brandtally.storage.fact_table import FactTable
+from brandtally.storage.model_quality import ModelQuality
 from brandtally.storage.quarantine import Quarantine
 from brandtally.storage.run_log import RunLog, utc_now
+from brandtally.storage.settings import AccountSettings
 
 
 class Warehouse:
-    """The fact table, load log, quarantine and exports under `path`.
+    """The fact table, account settings, load log, quarantine and exports under `path`.
 
     The object keeps no state of its own: opening the same path again continues where the last job
     stopped.
@@ -32,6 +34,11 @@ class Warehouse:
         self.path = path
         self.catalog = catalog
         self.facts = FactTable(spark, f"{path}/facts")
+        self.settings = AccountSettings(spark, f"{path}/settings")
         self.runs = RunLog(spark, f"{path}/runs", clock)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
         self.exports = Exports(spark, f"{path}/exports")
+
+    def quality_of(self, model: str) -> ModelQuality:
+        """Where a model's held-out figures are kept."""
+        return ModelQuality(self.spark, f"{self.path}/model_quality/{folder_name(model)}")

@@ -21,6 +21,7 @@ def run(spark, data_dir, tmp_path_factory):
         ("init", 2, "already holds facts"),
         ("sync youtube mailer", 0, "mailer 2025-02-28 to 2025-03-30: success"),
         ("sync youtube --window-days 5", 1, "no complete load"),
+        ("sync youtube --windows youtube=2", 0, "youtube 2025-03-28 to 2025-03-30: success"),
         ("sync gsc --reports channels", 2, "unknown report"),
         ("backfill youtube --from 2024-04-01 --to 2024-06-29", 0, "success"),
         ("query source clicks ctr --brand cycles --compare prev_week", 0, "ctr_change_pct"),
@@ -35,6 +36,12 @@ def run(spark, data_dir, tmp_path_factory):
         ("job", 0, "device_mix: Every account's"),
         ("--today 2024-06-15 job aggregate_totals", 0, "2024-06-15"),
         ("job unheard_of", 2, "unknown job"),
+        ("job forecast_daily_sessions", 0, "baseline_error"),
+        ("job score_branded_queries", 0, "held_out_auc"),
+        ("funnel page_view=/products/ purchase --account 310000001", 0, "2. purchase"),
+        ("funnel page_view purchase --brand nonesuch", 2, "310000001\t"),
+        ("onboard", 0, "2025-01-01 to 2025-03-30: success"),
+        ("repair", 1, "overflow bucket"),
     ],
 )
 def test_commands(run, capsys, command, status, printed):
