@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandtally.llm import queries
-from brandtally.llm.frames import staged
 from brandtally.llm.language import identify_languages
 from brandtally.llm.mixing import fit_rates, mix_documents, word_count
+from brandtally.llm.packing import pack_pieces
 from brandtally.llm.simhash import drop_near_duplicates
 from brandtally.llm.toxicity import score_toxicity
+from brandtally.runtime import staged
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +47,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences of 4096 tokens. A null text is just its end id."""
-    return queries.packing_plan(docs)
+    """Place every row's token ids in sequences of 4096. A null text is just its end id."""
+    placed = pack_pieces(queries.token_pieces(docs), queries.PACKING)
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
