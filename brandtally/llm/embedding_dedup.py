@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from brandtally.llm.batches import matrix, runs
 from brandtally.llm.components import merge_sets, smallest_reachable
-from brandtally.llm.frames import bounded_sample, shuffle_partitions, staged
+from brandtally.llm.frames import bounded_sample, quoted, shuffle_partitions
 from brandtally.llm.vectors import is_finite
 from brandtally.operators.skew import join_lookup
-from brandtally.runtime import checkpoint
+from brandtally.runtime import checkpoint, staged
 
 MOST_SAMPLED_VALUES = 1 << 24
 ROWS_AT_ONCE = 256
@@ -53,10 +53,14 @@ class PivotIndex:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.93, index: PivotIndex = PivotIndex()
+    vectors: DataFrame,
+    threshold: float = 0.93,
+    index: PivotIndex = PivotIndex(),
+    within: str | None = "label",
 ) -> DataFrame:
-    """Group rows of equal `label` whose `embedding` has a cosine of at least `threshold`.
+    """Group the rows whose `embedding` has a cosine of at least `threshold`.
 
+    Only rows with an equal label, the column `within`, are compared; with None, all rows are.
     Gives per row `vec_id`, `n_links` (the other rows linked to it), `component_id` (the smallest id
     that links lead to) and `kept` (whether that is its own). Every link is verified in double
     precision, and exact copies are always found.
@@ -66,12 +70,13 @@ def near_duplicate_vectors(
     any other, and a row without id is never kept. Other columns are ignored.
     """
     embedding = F.col("embedding")
-    usable = F.col("label").isNotNull() & is_finite(embedding) & F.exists(embedding, lambda x: x != 0)
-    halves = (F.xxhash64(F.lit(half), "label", embedding).alias(half) for half in ("high", "low"))
+    label = quoted(within) if within else F.lit(0)
+    usable = label.isNotNull() & is_finite(embedding) & F.exists(embedding, lambda x: x != 0)
+    halves = (F.xxhash64(F.lit(half), label, embedding).alias(half) for half in ("high", "low"))
     rows = vectors.select(
         F.col("vec_id").cast("long"),
         F.when(usable, F.struct(*halves)).alias("digest"),
-        F.xxhash64("label", F.size(embedding)).alias("space"),
+        F.xxhash64(label, F.size(embedding)).alias("space"),
         embedding,
     )
     # All exact copies of a vector are one node. Its number is fixed by the checkpoint.

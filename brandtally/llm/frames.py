@@ -7,14 +7,10 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandtally.runtime import scratch_folder
 
-
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` once to the shared folder, for several readers that each want a few columns."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def valid_text() -> Column:
+    """The column `text`, with any bytes that are no UTF-8 replaced, so that Python can read it."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandtally.llm.frames import uniform, with_fields
+from brandtally.llm.frames import uniform, valid_text, with_fields
 from brandtally.operators.skew import top_rows
 
 UNDETERMINED = "und"
@@ -46,7 +46,7 @@ def train_language_model(
     `doc_id` only draws the sample. Rows without a language or a text teach nothing, so an empty
     table gives a model without languages.
     """
-    known = docs.select("doc_id", *(F.col(name).cast("string") for name in ("lang", "text")))
+    known = docs.select("doc_id", F.col("lang").cast("string"), valid_text())
     known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counted = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("doc_id")).alias("size"))
     sizes = dict(counted.orderBy(F.desc("size"), "lang").take(MOST_LANGUAGES + 1))
@@ -103,7 +103,7 @@ def identify_languages(
         for texts in batches:
             yield pa.array([verdict(text.as_py()) for text in texts], kind)
 
-    return with_fields(docs, judge(F.col("text").cast("string")))
+    return with_fields(docs, judge(valid_text()))
 
 
 def _distinct_words(text: str) -> dict[bytes, None]:

@@ -15,9 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandtally.llm.frames import quoted, staged, uniform
+from brandtally.llm.frames import quoted, uniform
 from brandtally.operators.skew import join_lookup
-from brandtally.runtime import checkpoint
+from brandtally.runtime import checkpoint, staged
 
 CELLS_IN_ONE_TASK = 100_000
 SWEEPS_PER_CHECK = 4

@@ -81,10 +81,10 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     return train_toxicity_model(table(spark, folder, "documents"), labels)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents lies in which sequence, with a checksum of its ids."""
-    pieces = cut_pieces(docs, _vocabulary(tokenizer_dir, "word_bpe_49k.json", end_id=1), PACKING)
-    return pack_pieces(_with_checksum(pieces), PACKING)
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a sequence, each with its `ids` and their checksum."""
+    vocabulary = _vocabulary(tokenizer_dir, "word_bpe_49k.json", end_id=1)
+    return _with_checksum(cut_pieces(docs, vocabulary, PACKING))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +121,7 @@ def token_file_index(
     files = scratch_folder(spark, "token-files")
     vocabulary = _vocabulary(tokenizer_dir, "byte_bpe_50k.json", end_id=2)
     write_token_files(table(spark, folder, "documents"), files, vocabulary)
-    return _with_checksum(read_token_files(spark, files))
+    return _with_checksum(read_token_files(spark, files)).drop("ids")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +131,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
-    return packing_plan(table(spark, folder, "documents"), tokenizer_dir)
+    """Where each piece of every document lies in the sequences of 4096 tokens."""
+    pieces = token_pieces(table(spark, folder, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), PACKING)
 
 
 def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,4 +174,4 @@ def _vocabulary(tokenizer_dir: str | None, name: str, end_id: int) -> Vocabulary
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return rows.withColumn("ids_crc32", F.crc32("ids"))

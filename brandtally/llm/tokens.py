@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brandtally.llm.batches import byte_spans, joined_bytes, offsets_of
+from brandtally.llm.frames import valid_text
 
 SLICE_BYTES = 6 << 20
 ENCODED_AT_ONCE_BYTES = 64 << 10
@@ -84,7 +85,7 @@ def map_token_ids(
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield to_rows(batch["doc_id"][span], ended, offsets + np.arange(len(offsets)))
 
-    typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    typed = docs.select(F.col("doc_id").cast("long"), valid_text())
     return typed.mapInArrow(encode, schema)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandtally.llm.batches import split_bytes
-from brandtally.llm.frames import bounded_sample, uniform, with_fields
+from brandtally.llm.frames import bounded_sample, uniform, valid_text, with_fields
 from brandtally.llm.logistic import fit_logistic, sigmoid
 from brandtally.llm.ngrams import HASH_BITS, Ngrams
 from brandtally.runtime import checkpoint
@@ -59,7 +59,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
         predicted = (scores >= threshold).astype(np.int32)
         return pa.StructArray.from_arrays([scores, predicted], ["score", "predicted"])
 
-    return with_fields(docs, judge(F.col("text").cast("string")))
+    return with_fields(docs, judge(valid_text()))
 
 
 def train_toxicity_model(
@@ -84,7 +84,7 @@ def train_toxicity_model(
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     drawn = bounded_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), max_examples)
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    texts = docs.select("doc_id", valid_text())
     examples = checkpoint(texts.join(F.broadcast(drawn), "doc_id").drop("doc_id").distinct())
 
     clean, toxic = examples.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()

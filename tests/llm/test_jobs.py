@@ -2,16 +2,16 @@
 
 import struct
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 
 import corpus_pipeline
 from brandtally.llm import queries
-from brandtally.llm.frames import staged
 from brandtally.queries.sql import statement_for
-from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_ROWS, library_ids, table
+from brandtally.runtime import staged
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_ROWS, library_ids, table, unpacked
 from tests.support import assert_same
 
 
@@ -110,11 +110,11 @@ def test_each_stage_decides_on_what_the_one_before_kept(
     assert 10_006 in distinct and 10_007 not in distinct
     assert 0.35 < len(mixed) / len(distinct) < 0.7
 
-    packed = Counter()
-    for piece in pack(spark, docs, folder).collect():
-        packed[piece.doc_id] += piece.length
+    packed = defaultdict(list)
+    for piece in sorted(pack(spark, docs, folder).collect(), key=lambda piece: piece.start):
+        packed[piece.doc_id] += unpacked(piece.ids)
     encoded = library_ids(word_vocabulary, [row.text for row in kept[4]])
-    assert packed == {row.doc_id: len(ids) for row, ids in zip(kept[4], encoded, strict=True)}
+    assert packed == {row.doc_id: ids for row, ids in zip(kept[4], encoded, strict=True)}
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, no_docs, tmp_path):

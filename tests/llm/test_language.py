@@ -68,3 +68,9 @@ def test_too_many_languages_are_refused(odd_docs, monkeypatch):
     monkeypatch.setattr(language, "MOST_LANGUAGES", 2)
     with pytest.raises(ValueError, match="more than 2"):
         train_language_model(odd_docs)
+
+
+def test_bytes_that_are_no_utf8_do_not_stop_the_job(spark, model):
+    # Deliberately corrupted text, made up for the test.
+    broken = table(spark, [[prose(1, 50, "de").encode() + b"\xff\xc3"]], "text binary")
+    assert rows(identify_languages(broken, model), "lang_pred") == [("de",)]
