@@ -138,7 +138,7 @@ def _sentence_ids(lowered: Column, identifiers: Column) -> Column:
 
 
 def _matcher(rule: Rule) -> dict[str, str]:
-    """How to find a rule among identifiers that each stand in angle brackets, and what it leaves."""
+    """How to find a rule among identifiers in angle brackets, and what it leaves of them."""
     names = [f"<{name}>" for name in rule.sentences]
     between = f"((?:<[^>]*>){{0,{rule.gap}}}?)"
     kept = [f"${group}" for group in range(1, len(names))]

@@ -116,7 +116,8 @@ class ApproximationFile:
         self.ids, lows, self.steps = (row[of].values.to_numpy() for of in ("ids", "lows", "steps"))
         shape = len(self.ids), len(lows)
         cells, exact = row["cells"].as_buffer(), row["exact"].as_buffer()
-        self.corners = lows + np.frombuffer(cells, np.uint8).reshape(shape) * self.steps.astype(float)
+        numbers = np.frombuffer(cells, np.uint8).reshape(shape)
+        self.corners = lows + numbers * self.steps.astype(float)
         self.reach = np.abs(self.corners).max(axis=0) + self.steps
         item_size = exact.size // cells.size if cells.size else 1
         self.exact = np.frombuffer(exact, f"<i{item_size}").reshape(shape)
@@ -170,7 +171,8 @@ class ApproximationFile:
 
 def _in_blocks(vectors: DataFrame, block_values: int) -> DataFrame:
     """One row per id, dealt by hash into numbered blocks."""
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
+    typed = F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
+    rows = vectors.select(*typed).dropna()
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     blocks = max(1, min(count, math.ceil(count * max(width or 0, 16) / block_values)))
     unique = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))

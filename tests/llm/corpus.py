@@ -25,7 +25,8 @@ SYLLABLES = {
 def prose(seed, words, lang="en"):
     """Invented words that look like a language."""
     dice = random.Random(seed)
-    return " ".join("".join(dice.choices(SYLLABLES[lang], k=dice.randint(1, 4))) for _ in range(words))
+    drawn = (dice.choices(SYLLABLES[lang], k=dice.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 LONG_TEXT = prose("long", 70_000)

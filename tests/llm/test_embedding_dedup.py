@@ -46,7 +46,8 @@ def test_chains_copies_and_a_dense_cluster_equal_all_pairs_across_tiles(spark, n
     for _ in range(8):
         chain.append(turned(chain[-1], 0.96, dice))
     cluster = turned(np.repeat(plain[1:2], 150, axis=0), 0.99, dice)
-    vectors = dice.permutation(np.vstack([plain, *chain, cluster, cluster[:1].repeat(30, 0), 3 * plain[:9]]))
+    copies = cluster[:1].repeat(30, axis=0)
+    vectors = dice.permutation(np.vstack([plain, *chain, cluster, copies, 3 * plain[:9]]))
     labels = (dice.random(len(vectors)) < 0.15).astype(int)
 
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
@@ -61,8 +62,9 @@ def test_chains_copies_and_a_dense_cluster_equal_all_pairs_across_tiles(spark, n
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     odd = [(n, vector, 1) for n, vector in enumerate(unusable * 2, start=100)]
-    odd += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2), (23, [1.0, 1.0, 0.0], 1)]
-    linked = [(3, [1.0, 1.0], 1), (3, [1.0, 1.0], 1), (2, [1e300, 1e300], 1), (None, [1e-300, 1e-300], 1)]
+    odd += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None)]
+    odd += [(22, [1.0, 1.0], 2), (23, [1.0, 1.0, 0.0], 1)]
+    linked = [(n, [x, x], 1) for n, x in [(3, 1.0), (3, 1.0), (2, 1e300), (None, 1e-300)]]
     found = rows(near_duplicate_vectors(table(spark, odd + linked, SCHEMA, clashing=True)))
     assert [row for row in found if row[1]] == [
         (2, 3, 2, True), (3, 3, 2, False), (3, 3, 2, False), (None, 3, 2, False),

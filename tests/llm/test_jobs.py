@@ -11,7 +11,7 @@ import corpus_pipeline
 from brandtally.llm import queries
 from brandtally.queries.sql import statement_for
 from brandtally.runtime import staged
-from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_ROWS, library_ids, table, unpacked
+from tests.llm.corpus import ODD_ROWS, library_ids, table, unpacked
 from tests.support import assert_same
 
 
@@ -35,7 +35,8 @@ def checksum(ids):
 
 
 def test_every_licence_line_is_found(spark, folder, documents):
-    found = {row.doc_id for row in queries.document_licenses(spark, folder).collect() if row.license}
+    scanned = queries.document_licenses(spark, folder).collect()
+    found = {row.doc_id for row in scanned if row.license}
     marks = ("Licensed under", "licensed under", "Released under", "rights reserved")
     assert found and found == {n for n, d in documents.items() if any(m in d.text for m in marks)}
 
@@ -52,7 +53,8 @@ def test_the_mixture_has_its_target_languages_and_budget(spark, folder):
 def test_held_out_languages_are_right(spark, folder, documents):
     judged = queries.document_languages(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in judged)
-    right = [r.lang_pred == documents[r.doc_id].lang and not r.rejected for r in judged if r.held_out]
+    unseen = [row for row in judged if row.held_out]
+    right = [row.lang_pred == documents[row.doc_id].lang and not row.rejected for row in unseen]
     assert sum(right) >= 0.98 * len(right)
 
 
@@ -93,7 +95,7 @@ def test_each_stage_decides_on_what_the_one_before_kept(
     spark, folder, documents, labels, word_vocabulary
 ):
     odd = [(n and 10_000 + n, *rest) for n, *rest in ODD_ROWS]
-    docs = table(spark, [row[:4] for row in documents.values()] + odd, DOCUMENT_SCHEMA, clashing=True)
+    docs = table(spark, [row[:4] for row in documents.values()] + odd, clashing=True)
     *filters, (_, pack) = corpus_pipeline.STAGES
     kept = [docs.collect()]
     for name, stage in filters:

@@ -24,7 +24,7 @@ def test_dictionaries_are_bounded_and_the_most_frequent_language_is_first(model)
 def test_unseen_texts_are_identified_whatever_their_case_and_clutter(spark, model):
     truths = LANGUAGES * 15
     texts = [prose(-n, 12 + 10 * n, lang) for n, lang in enumerate(truths, start=1)]
-    texts = [text.upper().replace(" ", "!! 7 | ") if n % 3 else text for n, text in enumerate(texts)]
+    texts = [t.upper().replace(" ", "!! 7 | ") if n % 3 else t for n, t in enumerate(texts)]
     found = sorted(identify_languages(texts_table(spark, texts), model).collect())
     assert [row.lang_pred for row in found] == truths
     assert all(0.02 <= row.score <= 1 and not row.rejected for row in found)

@@ -58,7 +58,7 @@ def test_notices_headers_and_mere_mentions(spark):
     found = sorted(scanned.collect())
     assert {row.text[-70:]: row.licenses for row in found if row.licenses != CASES[row.text]} == {}
     assert [row.license for row in found] == [next(iter(c), None) for c in CASES.values()]
-    assert [row.category for row in found[:4]] == ["permissive"] * 2 + ["copyleft", "non_commercial"]
+    assert [r.category for r in found[:4]] == ["permissive"] * 2 + ["copyleft", "non_commercial"]
     assert found[13].sentence_ids == ["reserved", "bsd-grant", "bsd-source", "bsd-binary"]
     assert not any(node in plan_of(scanned) for node in ("Python", "Arrow", "Exchange"))
 
@@ -84,7 +84,8 @@ def test_own_rules_work_and_must_have_a_cue(spark):
         categories={"Staff": "proprietary"},
         cues=["forward"],
     )
-    docs = texts_table(spark, ["For staff eyes! Don't forward.", "For staff eyes. Hi. Do not forward."])
+    texts = ["For staff eyes! Don't forward.", "For staff eyes. Hi. Do not forward."]
+    docs = texts_table(spark, texts)
     assert rows(scan_licenses(docs, book), "doc_id", "license") == [(0, "Staff"), (1, None)]
     with pytest.raises(ValueError, match="cue"):
         scan_licenses(docs, replace(book, cues=["not"]))

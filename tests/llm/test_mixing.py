@@ -26,7 +26,8 @@ def docs(spark):
         source = dice.choices(["web", "books", "wiki"], [6, 2, 1])[0]
         lang = "de" if dice.random() < (0.5 if source == "wiki" else 0.15) else "en"
         topic = "code" if dice.random() < (0.5 if lang == "en" else 0.25) else "news"
-        made.append((doc_id, source, lang, topic, dice.randint(50, 300 if source == "books" else 150)))
+        size = dice.randint(50, 300 if source == "books" else 150)
+        made.append((doc_id, source, lang, topic, size))
     return table(spark, made, SCHEMA)
 
 
@@ -57,11 +58,14 @@ def test_rates_and_sample_meet_every_target(docs):
 
 
 def test_raking_across_tasks_gives_the_same_rates(docs, monkeypatch):
-    mixture = Mixture({"lang": TARGETS["lang"], "source": Tempered(0.5)})
-    together = {r.cell: r.rate for r in fit_rates(docs, mixture, F.col("size"), max_sweeps=2).collect()}
+    def rates():
+        mixture = Mixture({"lang": TARGETS["lang"], "source": Tempered(0.5)})
+        fitted = fit_rates(docs, mixture, F.col("size"), max_sweeps=2)
+        return {row.cell: row.rate for row in fitted.collect()}
+
+    together = rates()
     monkeypatch.setattr(mixing, "CELLS_IN_ONE_TASK", 0)
-    spread = {r.cell: r.rate for r in fit_rates(docs, mixture, F.col("size"), max_sweeps=2).collect()}
-    assert spread == pytest.approx(together)
+    assert rates() == pytest.approx(together)
 
 
 @pytest.mark.parametrize(
@@ -81,7 +85,8 @@ def test_targets_by_hand(spark, target, max_rate, expected):
 
 
 def test_a_rate_above_one_repeats_documents(docs):
-    rates = fit_rates(docs, Mixture({"source": Tempered(1)}, budget=2.25, max_rate=4), F.col("size"))
+    mixture = Mixture({"source": Tempered(1)}, budget=2.25, max_rate=4)
+    rates = fit_rates(docs, mixture, F.col("size"))
     copies = Counter(Counter(mix_documents(docs, rates).collect()).values())
     assert shares(copies) == pytest.approx({2: 0.75, 3: 0.25}, abs=0.02)
 

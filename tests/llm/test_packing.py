@@ -85,7 +85,7 @@ def test_repeated_and_null_pieces_are_all_placed_and_extra_columns_travel_along(
 
 def test_only_long_documents_are_cut(odd_docs, word_vocabulary):
     expected = [
-        (str(row[0]), start // 4096, start, len(ids[start : start + 4096]), ids[start : start + 4096])
+        (str(row[0]), start // 4096, start, min(4096, len(ids) - start), ids[start : start + 4096])
         for row, ids in zip(ODD_ROWS, library_ids(word_vocabulary, [r[1] for r in ODD_ROWS]))
         for start in range(0, len(ids), 4096)
     ]

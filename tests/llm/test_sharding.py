@@ -39,7 +39,8 @@ def test_shards_are_even_gapless_and_mixed_like_the_whole(in_order):
         assert [row.slot for row in members] == list(range(len(members)))
         assert abs(len(members) - len(SOURCES) / 16) < 1
         held = Counter(row.source for row in members)
-        assert all(abs(held[s] - size / 16) <= 2 + size / 500 for s, size in Counter(SOURCES).items())
+        for source, size in Counter(SOURCES).items():
+            assert abs(held[source] - size / 16) <= 2 + size / 500
 
 
 def test_only_the_seed_changes_the_order(docs, in_order, no_broadcast):

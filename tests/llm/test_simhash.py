@@ -18,6 +18,8 @@ from tests.llm.corpus import (
 )
 from tests.support import plan_of, rows
 
+SHORT_TEXTS = ["", " \n", "One", "one TWO", "a b c d", "ÄÖ\xa0É\x1cX \x0b y\x0cz\x85", "a a a a b"]
+
 
 def plain_fingerprint(text, size=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -30,11 +32,7 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
-@pytest.mark.parametrize(
-    "text",
-    ["", " \n", "One", "one TWO", "a b c d", "ÄÖ\xa0É\x1cX \x0b y\x0cz\x85", "a a a a b", prose(0, 500)],
-    ids=range(8),
-)
+@pytest.mark.parametrize("text", [*SHORT_TEXTS, prose(0, 500)], ids=range(8))
 def test_fingerprints_follow_their_definition(text, monkeypatch):
     monkeypatch.setattr(simhash, "HASHED_AT_ONCE", 100)
     for size in (1, 3, 5):
@@ -52,8 +50,8 @@ def test_skipping_tiles_loses_no_link(spark, monkeypatch, parts, radius):
         for centre in centres
         for flips in range(12)
     }
-    links = simhash.fingerprint_links(table(spark, ([signed(v)] for v in values), "node long"), radius)
-    close = (pair for pair in itertools.combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= radius)
+    links = simhash.fingerprint_links(table(spark, zip(map(signed, values)), "node long"), radius)
+    close = ((a, b) for a, b in itertools.combinations(values, 2) if (a ^ b).bit_count() <= radius)
     assert sorted(map(sorted, links.collect())) == sorted(sorted(map(signed, p)) for p in close)
     assert "Cartesian" not in plan_of(links) and "NestedLoop" not in plan_of(links)
 

@@ -20,7 +20,7 @@ from tests.llm.corpus import ODD_ROWS, library_ids, prose, table, unpacked
 
 TRICKY = [
     *"abZé1²'.,!?<|>_ \t\n\r\x0b\x1c\x00Σİß😀中",
-    *"\x85\xa0 ᠎    　̸́‍",
+    *"\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000\u0301\u0338\u200d",
     "'s", "'ll", "  ", "word", "<|endoftext|>",
 ]
 tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text() | st.none()
@@ -111,7 +111,8 @@ def test_blocks_decode_to_what_was_coded(distinct, max_bits):
 def written(spark, byte_vocabulary, tmp_path_factory):
     rows = ODD_ROWS + [(7 * n % 61 + 10, prose(n, 5 * n), "en", "web") for n in range(61)]
     folder = str(tmp_path_factory.mktemp("tokens") / "files")
-    write_token_files(table(spark, rows, clashing=True), folder, byte_vocabulary, ids_per_file=40_000)
+    docs = table(spark, rows, clashing=True)
+    write_token_files(docs, folder, byte_vocabulary, ids_per_file=40_000)
     return folder, rows, sorted(read_token_files(spark, folder).collect(), key=lambda d: d.start)
 
 

@@ -90,13 +90,15 @@ def test_ratios_come_from_the_counts_of_all_partitions(spark):
     assert found.ratio == pytest.approx(math.log((10 + 0.4) / 10 / ((2 + 1.6) / 40)))
 
 
+def plain_ngrams(text, sizes):
+    words = [f" {word} " for word in text.split()]
+    return {w[n : n + size] for w in words for size in sizes for n in range(len(w) + 1 - size)}
+
+
 def test_ngrams_lie_within_words_and_survive_any_slicing(monkeypatch):
     texts = ["Ab, cde!", None, "", "cde ab ab", prose(1, 60), "x"]
     whole = hashes(texts, Ngrams(3, 5))
-    plain = [
-        {f" {word} "[n : n + size] for word in text.split() for size in (3, 4, 5) for n in range(len(word) + 3 - size)}
-        for text in ["ab cde", "", "", "ab cde", texts[4], "x"]
-    ]
+    plain = [plain_ngrams(text, (3, 4, 5)) for text in ["ab cde", "", "", "ab cde", texts[4], "x"]]
     assert list(map(len, whole)) == list(map(len, plain)) and whole[0] == whole[3]
     monkeypatch.setattr(ngrams, "SLICE_CHARACTERS", 7)
     assert hashes(texts, Ngrams(3, 5)) == whole

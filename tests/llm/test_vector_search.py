@@ -42,7 +42,8 @@ def test_results_equal_a_full_scan_across_blocks_and_ties(spark, spread, bits):
 
 def test_most_exact_vectors_are_never_read(spark):
     values = (np.random.default_rng(0).normal(size=(4_000, 64)) * 32).astype(int).tolist()
-    (row,) = approximation_files(table(spark, enumerate(values), SCHEMA)).toArrow().to_struct_array()
+    files = approximation_files(table(spark, enumerate(values), SCHEMA))
+    (row,) = files.toArrow().to_struct_array()
     file = ApproximationFile(row)
     file.search(pa.array([{"vec_id": n, "vector": values[n]} for n in range(20)]), 5)
     assert 5 * 20 <= file.exact_reads < 0.02 * 20 * len(values)
