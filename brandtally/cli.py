@@ -189,7 +189,8 @@ class Commands:
         if name not in jobs:
             raise ValueError(f"unknown job {name!r}; leave the name out to list them")
         offered = {"today": self.options.today, "quality": self.warehouse.quality_of(name)}
-        taken = {key: offered[key] for key in offered.keys() & inspect.signature(jobs[name]).parameters}
+        parameters = inspect.signature(jobs[name]).parameters
+        taken = {key: value for key, value in offered.items() if key in parameters}
         self._show_or_export(jobs[name](self.tables.spark, self.tables.folder, **taken))
         if "quality" in taken:
             self._show(taken["quality"].read())

@@ -112,7 +112,8 @@ def _marker_as(kind: DataType) -> tuple[object, list]:
 
 def _without_exponent(number: Column) -> Column:
     """Move the point instead: "-1.25E3" becomes "-1250". Other text stays as it is."""
-    sign, whole, fraction, exponent = (F.regexp_extract(number, _JSON_NUMBER, n) for n in (1, 2, 3, 4))
+    groups = (F.regexp_extract(number, _JSON_NUMBER, group) for group in (1, 2, 3, 4))
+    sign, whole, fraction, exponent = groups
     limit = F.lit(_LARGEST_SHIFT)
     shift = F.least(F.greatest(exponent.try_cast("double"), -limit), limit).cast("int")
     digits = F.concat(F.repeat(F.lit("0"), -shift), whole, fraction, F.repeat(F.lit("0"), shift))

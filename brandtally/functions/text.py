@@ -36,6 +36,6 @@ def display_name(source: Source, account_id: Column, label: Column, given: Colum
 
 
 def page_path(address: Column) -> Column:
-    """An address without scheme, host, query and fragment; "/" if nothing is left. Never decoded."""
+    """An address, not decoded, without scheme, host, query and fragment; a slash if that is all."""
     path = F.regexp_extract(address, r"\A(?:https?://[^/?#]*)?([^?#]*)", 1)
     return F.when(path == "", "/").otherwise(path)

@@ -33,7 +33,7 @@ _WALK_TYPE = (
 
 
 def daily_traffic(facts: DataFrame, catalog: Catalog = BUILT_IN) -> DataFrame:
-    """Each account's daily `value` of its source's leading core `metric`, null if no row has one."""
+    """Each account's daily `value` of its source's leading core `metric`, null if it is blank."""
 
     def reading(name: str) -> Column:
         return F.struct(F.lit(name).alias("metric"), metric(name).cast("double").alias("value"))
@@ -62,7 +62,8 @@ def traffic_anomalies(
     doubling that lasts is accepted after some weeks, but a collapse is not.
     """
     days = F.sort_array(F.collect_list(F.struct("date", "value"))).alias("days")
-    walked = F.aggregate("days", _start(F.col("days")), lambda so_far, day: _step(so_far, day, threshold))
+    start = _start(F.col("days"))
+    walked = F.aggregate("days", start, lambda so_far, day: _step(so_far, day, threshold))
     score = F.col("score")
     direction = F.when(score > 0, "spike").when(score < 0, "drop").otherwise("blank")
     return (
@@ -70,7 +71,8 @@ def traffic_anomalies(
         .groupBy(*ACCOUNT, "metric")
         .agg(days)
         .select(*ACCOUNT, "metric", F.inline(walked["flagged"]))
-        .select(*ACCOUNT, "date", "metric", "value", "expected", score, direction.alias("direction"))
+        .select(*ACCOUNT, "date", "metric", "value", "expected", "score")
+        .withColumn("direction", direction)
     )
 
 

@@ -182,8 +182,9 @@ def organic_pages(facts: DataFrame, settings: DataFrame, dates: DateRange) -> Da
     figures = {"impressions": search, "clicks": search, "sessions": web, "conversions": web}
     organic = extra("channel") == ORGANIC_CHANNEL
     chosen = facts.where(dates.holds() & (search | web))
+    address = F.when(search, extra("page")).when(organic, extra("landing_page"))
     by_account = (
-        computed_once(chosen, url=F.when(search, extra("page")).when(organic, extra("landing_page")))
+        computed_once(chosen, url=address)
         .where(~F.col("url").isin("", OVERFLOW_BUCKET))
         .groupBy(*ACCOUNT, page_path(F.col("url")).alias("path"))
         .agg(*(sum_where(rows, F.col(name)).alias(name) for name, rows in figures.items()))

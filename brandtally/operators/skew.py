@@ -117,9 +117,8 @@ def join_lookup(
         return rows.join(lookup, keys, how)
 
     spark, per_task = rows.sparkSession, task_rows(rows.sparkSession)
-    counts = ", ".join(
-        f"({key}L, {min(MOST_SALTS, math.ceil(size / per_task))})" for key, size in hot.sizes.items()
-    )
+    needed = {key: min(MOST_SALTS, math.ceil(size / per_task)) for key, size in hot.sizes.items()}
+    counts = ", ".join(f"({key}L, {count})" for key, count in needed.items())
     salts_by_key = F.broadcast(spark.sql(f"VALUES {counts} AS salts (_hash, _salts)"))
     salts = F.coalesce("_salts", F.lit(1))
 

@@ -68,7 +68,7 @@ def repair_facts(
 def _equal_rows(facts: DataFrame) -> DataFrame:
     """One of each set of equal rows: its `copies`, how many are `unnamed`, and if it is `overflow`.
 
-    Counting instead of numbering them lets every task shrink a much repeated row before the shuffle.
+    Counting, not numbering, lets every task shrink a much repeated row before the shuffle.
     """
     is_map = isinstance(facts.schema["extras"].dataType, MapType)
     extras = F.sort_array(F.map_entries("extras")) if is_map else F.col("extras")
@@ -110,8 +110,8 @@ def _surplus(groups: DataFrame) -> DataFrame:
 def _one_by_one(removed: DataFrame) -> DataFrame:
     """A quarantine record for every copy. Many tasks write those of a much repeated row."""
     raw = F.to_json(F.struct(*FACT_COLUMNS), {"ignoreNullFields": "false"}).alias("raw")
-    lefts = F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_TASK))
-    portions = removed.select("source", "report", "reject_reason", raw, F.explode(lefts).alias("left"))
+    left = F.explode(F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_TASK))).alias("left")
+    portions = removed.select("source", "report", "reject_reason", raw, left)
     portion = F.least("left", F.lit(COPIES_PER_TASK)).cast("int")
     origins = F.explode(F.array_repeat(F.lit("fact table"), portion))
     tasks = removed.sparkSession.sparkContext.defaultParallelism

@@ -61,7 +61,7 @@ def duplicate_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_fact_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Rid a copy of the facts of overflow and repeated rows; return what that did to each report."""
+    """Rid a copy of the facts of overflow and repeated rows; return each report's changes."""
     tables = Tables(spark, folder)
     stored = tables["daily_facts"]
     copy = PublishedTable(spark, scratch_folder(spark, "facts"), stored.schema)

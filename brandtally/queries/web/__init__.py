@@ -83,7 +83,7 @@ def funnel(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
 
 
 def funnel_for_brand(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Some requests for one account's purchase funnel: its steps, or the accounts to choose from."""
+    """Requests for one account's purchase funnel: its steps, or the accounts to choose from."""
     tables = Tables(spark, folder)
     question = tables["web_events"], tables["account_settings"], PURCHASE_FUNNEL
 

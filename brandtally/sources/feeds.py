@@ -58,11 +58,13 @@ class PageFeed(Feed):
 
     def warnings(self, source: str, reports: Sequence[str], dates: DateRange) -> list[str]:
         """One line for each report in whose load some account's pages break off."""
-        report_of = {load: name for name, load in self._choose_loads(source, reports, dates).items()}
+        chosen = self._choose_loads(source, reports, dates)
+        report_of = {load_id: report for report, load_id in chosen.items()}
         of_chosen = F.col("load_id").isin(list(report_of))
         loads, pages = self.loads.where(of_chosen), self.pages.where(of_chosen)
         missing = missing_pages(loads, pages, self.layouts[source], self.settings)
-        found = missing.groupBy("load_id").agg(F.count("*"), F.min(F.struct("account_id", "page_no")))
+        example = F.min(F.struct("account_id", "page_no"))
+        found = missing.groupBy("load_id").agg(F.count("*"), example)
         return [
             f"{source} {report_of[load_id]} lacks a page of {accounts} account(s) in load"
             f" {load_id}, such as page {first.page_no} of {first.account_id}"

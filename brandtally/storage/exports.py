@@ -66,7 +66,8 @@ class WrittenExport:
     def read(self, schema: StructType | None = None) -> DataFrame:
         """Read the files back, under the schema they were written with unless given another."""
         reader = self.spark.read.format(self.file_format).schema(schema or self.schema)
-        folder = self.later_folder if Folder(self.spark, self.later_folder).exists() else self.folder
+        superseded = Folder(self.spark, self.later_folder).exists()
+        folder = self.later_folder if superseded else self.folder
         return reader.options(**_FORMAT_OPTIONS[self.file_format]).load(folder)
 
 

@@ -49,8 +49,8 @@ def test_a_cohorts_week_ends_with_sunday(spark, make, tmp_path):
     }
     events = [{"user_id": user, "ts": ts} for user, times in visits.items() for ts in times]
     events.append({"account_id": "b", "user_id": "early", "ts": monday})
-    found = web.user_cohort_retention(spark, folder_with(tmp_path, "web_events", make.events(*events)))
-    assert rows(found) == [
+    folder = folder_with(tmp_path, "web_events", make.events(*events))
+    assert rows(web.user_cohort_retention(spark, folder)) == [
         ("a", march(3), 0, 2, 2, 1.0),
         ("a", march(3), 1, 2, 1, 0.5),
         ("a", march(3), 3, 2, 1, 0.5),
@@ -63,7 +63,7 @@ def test_reliability_counts_a_crashed_run_as_failed_in_the_month_it_began(spark,
     runs = make.runs(
         {"started_at": datetime(2025, 2, 28, 23, 59), "status": "running"},
         {"finished_at": after(seconds=30), "rows_written": 10},
-        {"started_at": after(hours=1), "finished_at": after(hours=1, seconds=90), "rows_written": 5},
+        {"started_at": after(hours=1), "finished_at": after(minutes=61.5), "rows_written": 5},
         {"status": "error", "finished_at": after(seconds=999), "rows_written": 700},
         {"started_at": after(minutes=45), "status": "running"},
         {"source": "gsc", "status": "running"},

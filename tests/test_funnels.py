@@ -139,7 +139,7 @@ def ask_for(make):
         ({"account_id": "untracked"}, ("untracked", None), [0, 0]),
     ],
 )
-def test_a_funnel_for_the_account_that_an_id_or_a_unique_brand_names(ask_for, named, account, users):
+def test_an_id_or_a_unique_brand_names_the_funnels_account(ask_for, named, account, users):
     found = rows(ask_for(**named), "step_no", "account_id", "account_label", "active_users")
     assert found == [(number, *account, count) for number, count in enumerate(users, start=1)]
 

@@ -171,7 +171,8 @@ def test_lines_are_placed_by_their_columns_and_keep_all_other_keys(make):
 
 
 def test_numbers_in_a_line_keep_their_spelling(make):
-    (row,) = check_lines(make.lines(line(note=12345678.5, position=7).replace(": 7", ": 12.50"))).collect()
+    text = line(note=12345678.5, position=7).replace(": 7", ": 12.50")
+    (row,) = check_lines(make.lines(text)).collect()
     assert row.extras == {"note": "12345678.5", "position": "12.50"}
 
 

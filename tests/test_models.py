@@ -114,10 +114,8 @@ def test_only_accounts_with_a_full_last_week_are_forecast(make):
 def test_a_week_of_a_year_ago_still_shapes_the_rhythm(make):
     def week(account_id, weeks_ago, saturday):
         days = (march(day) - timedelta(weeks=weeks_ago) for day in range(9, 16))
-        return [
-            {"account_id": account_id, "date": day, "sessions": saturday if day.weekday() == 5 else 90}
-            for day in days
-        ]
+        figures = zip(days, [*6 * [90], saturday], strict=True)
+        return [{"account_id": account_id, "date": day, "sessions": n} for day, n in figures]
 
     facts = make.facts(*week("old", 52, 900), *week("old", 0, 90), *week("young", 0, 90))
     saturday = forecast_sessions(facts, march(15)).where(F.col("date") == march(22))

@@ -15,9 +15,10 @@ LATE_MARCH = DateRange(march(20), TODAY)
 @pytest.fixture
 def request_accounts(warehouse, make):
     warehouse.settings.load(make.settings({"account_id": "old", "label": "Old"}))
+    properties = [{"name": ""}, {"account_id": "idle"}, {"account_id": "old"}]
     listed = make.table(
         "login string, source string, account_id string, name string",
-        [{"name": ""}, {"account_id": "idle"}, {"account_id": "old"}, {"source": "gsc", "name": "Site"}],
+        [*properties, {"source": "gsc", "name": "Site"}],
         login="team",
         source="ga4",
         account_id="a",

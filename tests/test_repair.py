@@ -8,6 +8,8 @@ from brandtally.plans.repair import OVERFLOW_ROW, REPEATED_ROW, repair_facts
 from brandtally.storage.published import PublishedTable
 from tests.support import TODAY, rows
 
+OVERFLOW = {"device": "(other)"}
+
 
 def test_removed_rows_reach_the_quarantine_as_they_were(warehouse, make, tmp_path, monkeypatch):
     monkeypatch.setattr(repair, "COPIES_PER_TASK", 2)
@@ -36,8 +38,8 @@ def test_removed_rows_reach_the_quarantine_as_they_were(warehouse, make, tmp_pat
 
 
 def test_a_warehouse_is_repaired_in_one_step_or_not_at_all(warehouse, make, monkeypatch):
-    extras = [{"device": "tv", "country": "x"}, {"country": "x", "device": "tv"}, {"device": "(other)"}]
-    breakdown = ({"report": "audience", "extras": each} for each in extras)
+    extras = [{"device": "tv", "country": "x"}, {"country": "x", "device": "tv"}]
+    breakdown = ({"report": "audience", "extras": each} for each in [*extras, OVERFLOW])
     warehouse.facts.load(make.facts({}, *breakdown, *2 * [{"source": "a b"}], sessions=5))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(warehouse.quarantine, "keep", lambda *_: 1 / 0)

@@ -86,7 +86,8 @@ def test_a_journal_folds_only_its_new_segments_and_still_knows_every_event(
     spark, make, path, monkeypatch
 ):
     monkeypatch.setattr(state, "SEGMENTS_PER_FOLD", 2)
-    journal = state.EventJournal(spark, path, "event_id bigint, ts timestamp_ntz", F.col("event_id"))
+    schema = "event_id bigint, ts timestamp_ntz"
+    journal = state.EventJournal(spark, path, schema, key=F.col("event_id"))
     for batch_id in range(5):
         so_far = make.events(*(batch_id + 1) * [{}]).select("event_id", "ts")
         assert rows(journal.admit(so_far, batch_id), "event_id") == [(batch_id + 1,)]
@@ -95,11 +96,12 @@ def test_a_journal_folds_only_its_new_segments_and_still_knows_every_event(
     assert "PushedFilters: [In(key" in plan_of(earlier)
 
 
-@pytest.mark.parametrize(("most_broadcast", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
-def test_many_keys_are_broadcast_only_after_a_count(spark, no_broadcast, monkeypatch, most_broadcast, join):
+@pytest.mark.parametrize(("most", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_many_keys_are_broadcast_only_after_a_count(spark, no_broadcast, monkeypatch, most, join):
     monkeypatch.setattr(state, "MOST_LISTED_KEYS", 1)
-    monkeypatch.setattr(state, "MOST_BROADCAST_KEYS", most_broadcast)
-    found = state.BatchKeys(spark.range(30).selectExpr("id % 3 AS key")).select(spark.range(9).toDF("key"))
+    monkeypatch.setattr(state, "MOST_BROADCAST_KEYS", most)
+    keys = state.BatchKeys(spark.range(30).selectExpr("id % 3 AS key"))
+    found = keys.select(spark.range(9).toDF("key"))
     assert join in plan_of(found) and rows(found) == [(0,), (1,), (2,)]
 
 
@@ -124,7 +126,8 @@ def test_a_late_batch_of_one_user_writes_only_that_users_rows(spark, make, table
     job.apply(history, 0)
     before = rows_ever_written()
     known = history.where("user_id IS NOT NULL AND event = 'add_to_cart'").first()
-    late = ({"event_id": -n, "ts": known.ts if n == 1 else after(weeks=-2 * n)} for n in range(1, 6))
+    moments = [known.ts, *(after(weeks=-weeks) for weeks in (4, 6, 8, 10))]
+    late = ({"event_id": -number, "ts": ts} for number, ts in enumerate(moments, start=1))
     user = {"account_id": known.account_id, "user_id": known.user_id}
     job.apply(make.events(*late, params=[("page_location", "/products/1")], **user), 1)
     assert before > 1_000 and 5 <= rows_ever_written() - before <= 15
