@@ -112,6 +112,7 @@ def choose_pivots(sample: np.ndarray, count: int, threshold: float) -> np.ndarra
     """Up to `count` directions of the sample, each twice a link's angle or more from the others.
 
     Pivots inside one dense cluster would be ranked by noise, and part its members from each other.
+    So would pivots at exact right angles to sparse vectors, which is why all are tilted at random.
     """
     closest = 2 * threshold**2 - 1
     pivots, chosen = np.zeros((count, sample.shape[1]), np.float32), 0
@@ -119,7 +120,9 @@ def choose_pivots(sample: np.ndarray, count: int, threshold: float) -> np.ndarra
         if chosen < count and (pivots[:chosen] @ direction).max(initial=-1) < closest:
             pivots[chosen] = direction
             chosen += 1
-    return pivots[: max(chosen, 1)]
+    pivots = pivots[: max(chosen, 1)]
+    tilts = _directions(np.random.default_rng(0).normal(size=pivots.shape))
+    return _directions(pivots + tilts).astype(np.float32)
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:

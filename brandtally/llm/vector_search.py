@@ -27,7 +27,7 @@ FILE_SCHEMA = (
     "block long, ids array<long>, lows array<long>, steps array<long>, cells binary, exact binary"
 )
 # The inner product of two vectors below this squared length fits a 64-bit integer.
-LARGEST_SQUARED_LENGTH = 2.0**62
+LARGEST_SQUARED_LENGTH = 0.999 * 2**63
 QUERIES_AT_ONCE = 128
 
 

@@ -39,6 +39,13 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert all(row.n_links == 0 and row.kept for row in below)
 
 
+def test_noisy_copies_of_sparse_vectors_are_found(spark):
+    axes = np.eye(300)
+    vectors = np.vstack([axes, turned(axes, 0.95, np.random.default_rng(3))])
+    found = near_duplicate_vectors(vector_table(spark, vectors, [None] * 600), within=None)
+    assert found.where("component_id = vec_id - 300").count() >= 285
+
+
 def test_chains_copies_and_a_dense_cluster_equal_all_pairs_across_tiles(spark, no_broadcast):
     dice = np.random.default_rng(1)
     plain = unit(dice.normal(size=(200, 32)))
