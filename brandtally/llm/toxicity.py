@@ -14,14 +14,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandtally.llm.batches import split_bytes
 from brandtally.llm.frames import bounded_sample, uniform, valid_text, with_fields
 from brandtally.llm.logistic import fit_logistic, sigmoid
 from brandtally.llm.ngrams import HASH_BITS, Ngrams
-from brandtally.runtime import checkpoint
+from brandtally.runtime import checkpoint, staged
 
 # The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
 SIGNIFICANT = 10.83
@@ -109,8 +109,8 @@ def train_toxicity_model(
 def _log_count_ratios(examples: DataFrame, ngrams: Ngrams, clean: int, toxic: int) -> DataFrame:
     """The `ratio` of every n-gram `hash` whose `evidence` of depending on the label is significant.
 
-    A count's slot is the hash times two, plus the label. Tasks exchange their counts in a few
-    packed ranges of slots instead of one row for each.
+    A count's slot is the hash times two, plus the label. Tasks exchange their counts as a few
+    compressed ranges of slots instead of one row for each.
     """
     class_sizes = np.array([clean, toxic])
     shares = class_sizes / class_sizes.sum()
@@ -121,23 +121,15 @@ def _log_count_ratios(examples: DataFrame, ngrams: Ngrams, clean: int, toxic: in
             labels = batch["toxic"].to_numpy(zero_copy_only=False)
             for span, rows, hashes in ngrams.present(batch["text"]):
                 np.add.at(counts, 2 * hashes + labels[span][rows], np.int32(1))
-            slots = np.flatnonzero(counts).astype(np.int32)
-            bounds = np.searchsorted(slots, np.linspace(0, COUNT_SLOTS, COUNT_PARTS + 1))
-            yield pa.record_batch(
-                {
-                    "part": np.arange(COUNT_PARTS),
-                    "slots": split_bytes(slots, bounds),
-                    "counts": split_bytes(counts[slots], bounds),
-                }
-            )
+            packed = [zstandard.compress(part, 1) for part in np.split(counts, COUNT_PARTS)]
+            yield pa.record_batch({"part": np.arange(COUNT_PARTS), "counts": packed})
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(COUNT_SLOTS // COUNT_PARTS, np.int64)
         for batch in batches:
             first_slot = batch["part"][0].as_py() * len(totals)
-            for packed in zip(batch["slots"], batch["counts"], strict=True):
-                slots, counts = (np.frombuffer(value.as_buffer(), np.int32) for value in packed)
-                totals[slots - first_slot] += counts
+            for packed in batch["counts"]:
+                totals += np.frombuffer(zstandard.decompress(packed.as_py()), np.int32)
         having = totals.reshape(-1, 2)
         evidence = sum(_g_statistic(side, shares) for side in (having, class_sizes - having))
         telling = np.flatnonzero(evidence >= SIGNIFICANT)
@@ -150,7 +142,7 @@ def _log_count_ratios(examples: DataFrame, ngrams: Ngrams, clean: int, toxic: in
             }
         )
 
-    by_task = examples.mapInArrow(count, "part long, slots binary, counts binary")
+    by_task = examples.mapInArrow(count, "part long, counts binary")
     return by_task.groupBy("part").applyInArrow(weigh, "hash long, evidence double, ratio double")
 
 
@@ -176,7 +168,7 @@ def _feature_lists(examples: DataFrame, ngrams: Ngrams, max_entries: int) -> pa.
 
     drawn = examples.withColumn("draw", uniform("text", "toxic"))
     listed = drawn.mapInArrow(list_features, "draw double, toxic boolean, features array<int>")
-    listed = checkpoint(listed.withColumn("draw", F.col("draw") * (F.size("features") + 1)))
+    listed = staged(listed.withColumn("draw", F.col("draw") * (F.size("features") + 1)), "features")
     sizes = listed.select("draw", F.size("features").alias("size")).toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_entries]
     fitting = listed.where(F.col("draw") < float(beyond.min(initial=math.inf)))
