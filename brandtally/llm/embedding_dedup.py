@@ -67,7 +67,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths do not link. A repeated row is a copy like
-    any other, and a row without id is never kept. Other columns are ignored.
+    any other, and a row without id is never kept. Other columns are ignored, whatever their names,
+    and an empty table gives no rows.
     """
     embedding = F.col("embedding")
     label = quoted(within) if within else F.lit(0)

@@ -81,7 +81,8 @@ def identify_languages(
     or over no dictionary if the model has one language. A text below `min_margin` is rejected but
     keeps its best guess; in a tie that is the more frequent language. A text that is null or has no
     letter, and any text under a model without languages, is `und` with score 0 and rejected.
-    Rows are judged one by one, so repeated rows get equal verdicts.
+    A long text is compressed in segments, all of which count. No other column is looked at, so
+    repeated rows get equal verdicts, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.dictionaries)
 

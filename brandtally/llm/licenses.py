@@ -52,8 +52,9 @@ def scan_licenses(docs: DataFrame, book: RuleBook = COMMON_LICENSES) -> DataFram
     `category` describe the first, or are null. `sentence_ids` are the known sentences in order.
     A rule uses up the sentences it matches, so a later, more general rule cannot claim them again.
 
-    A null or empty text has no licence. Rows are scanned one by one without a shuffle, so repeated
-    rows get equal results, and no other column is looked at.
+    A null or empty text has no licence, and a very long one is read to its end. Rows are scanned
+    one by one without a shuffle, so repeated rows get equal results and an empty table stays empty.
+    No other column is looked at.
     """
     identifiers = literal(_identifiers(book), "map<string, string>")
     ranked = [(CATEGORIES.index(book.categories[rule.license]), rule) for rule in book.rules]

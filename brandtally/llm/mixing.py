@@ -73,7 +73,11 @@ def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]], otherwise
 
 
 def mix_documents(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """The sample itself: each row of `docs`, unchanged, as often as `draw_documents` draws it."""
+    """The sample itself: each row of `docs`, unchanged, as often as `draw_documents` draws it.
+
+    Texts are not looked at, so a null, empty or very long one is drawn at its cell's rate like any
+    other. Extra columns stay, whatever their names, and an empty table gives an empty sample.
+    """
     drawn = _drawn(docs, rates, seed)
     return drawn.select(F.inline(F.array_repeat("row", F.col("copies"))))
 

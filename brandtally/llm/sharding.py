@@ -27,7 +27,9 @@ def assign_shards(
 
     Shards differ by at most one row. The result depends on the rows and the seed, not on their
     partitioning. A null source is a source of its own. Rows with a repeated or null `doc_id` each
-    get their own slot. With fewer rows than shards, some shards stay empty.
+    get their own slot; such ties go by the rows' contents, and equal fractions by source. Texts of
+    any length and all other columns only travel along. With fewer rows than shards, or none, some
+    shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -43,8 +43,9 @@ def write_token_files(
     Texts are tokenized once. The code comes from the counts of all ids, and only coded documents
     are shuffled. Files hold about `ids_per_file` ids, or more if that would exceed `MOST_FILES`.
 
-    A null or empty text is just the end id. Repeated rows are all written, side by side, and rows
-    without `doc_id` come first. Other columns are ignored. An empty table gives empty files.
+    A null or empty text is just the end id, and a very long one just has many blocks. Rows with one
+    id are all written, in the order of their bits, and rows without `doc_id` come first. Other
+    columns are ignored. An empty table gives empty files.
     """
     size = vocabulary.size
     id_type = np.min_scalar_type(size - 1)

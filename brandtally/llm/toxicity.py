@@ -50,7 +50,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     """Add each whole text's `score` from 0 to 1, and `predicted`: 1 from `threshold` up, else 0.
 
     Only `text` is looked at, row by row, so repeated rows get equal scores. A null or empty text
-    scores like one without any known n-gram. Columns of the two names are replaced.
+    scores like one without any known n-gram, and a very long one is read to its end in slices.
+    Columns of the two names are replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf("struct<score: double, predicted: int>")

@@ -81,7 +81,8 @@ def top_k(
 
     Gives `query_id`, `rank` from 1, `vec_id` and `score`; fewer rows if there are fewer candidates.
     A query does not find its own id, and ties go to the smaller id. The shorter of two vectors is
-    padded with zeros. Query ids are treated as in `approximation_files`.
+    padded with zeros. Null and repeated query ids are treated as in `approximation_files`. Other
+    columns are ignored, and without queries or files there are no rows.
     """
     packed = F.collect_list(F.struct("vec_id", "vector")).alias("queries")
     asked = checkpoint(_in_blocks(queries, block_values).groupBy("block").agg(packed))
