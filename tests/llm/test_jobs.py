@@ -92,8 +92,10 @@ def test_shards_describe_every_text(spark, folder, documents):
 
 
 def test_each_stage_decides_on_what_the_one_before_kept(
-    spark, folder, documents, labels, word_vocabulary
+    spark, data_dir, documents, labels, word_vocabulary
 ):
+    # The classifiers learn from the larger tables: a few dozen toxic texts lack most rare insults.
+    folder = str(data_dir / "sf0.1")
     odd = [(n and 10_000 + n, *rest) for n, *rest in ODD_ROWS]
     docs = table(spark, [row[:4] for row in documents.values()] + odd, clashing=True)
     *filters, (_, pack) = corpus_pipeline.STAGES
