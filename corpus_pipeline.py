@@ -2,7 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables, from whose `documents` and `labels` the two classifiers learn. All but the last return rows
-of their input unchanged, with any extra columns. An empty input gives an empty output.
+of their input unchanged, with any extra columns, whatever their names. Every stage reads whole
+texts of any length and takes nulls in any column. Repeated rows fare alike, except that
+deduplication keeps one of them. An empty input gives an empty output.
 """
 
 from __future__ import annotations
