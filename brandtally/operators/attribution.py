@@ -1,7 +1,8 @@
 """Credit conversions to channels by their removal effect in a Markov chain of user journeys.
 
 Spark reduces all journeys to counts of moves between channels. What is left per account is a small
-matrix with one row per channel, whatever its traffic, and that is solved exactly.
+matrix with one row per channel, whatever its traffic, and that is solved exactly. An account with
+too many channels for a matrix shares them among many tasks, which follow its moves step by step.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNKNOWN_CHANNEL = "(not set)"
+MOST_MATRIX_CHANNELS = 1_000
+CHANNELS_PER_TASK = 200
+NEGLIGIBLE_CHANCE = 1e-18
 
-_CREDIT_SCHEMA = (
-    "account_id string, channel string, journeys bigint, removal_effect double, credit double"
+_EFFECT_SCHEMA = (
+    "account_id string, channel string, journeys bigint, removal_effect double, won double"
 )
 
 
@@ -54,48 +58,94 @@ def channel_attribution(sessions: DataFrame) -> DataFrame:
     A channel's `removal_effect` is the share of the chance to win that is lost if entering the
     channel ends a journey. Accounts without a won journey have no rows.
     """
-    return journey_moves(sessions).groupBy("account_id").applyInArrow(_credit, _CREDIT_SCHEMA)
-
+    account = Window.partitionBy("account_id")
+    channels = F.max("channel_no").over(account)
+    tasks = F.when(channels > MOST_MATRIX_CHANNELS, F.ceil(channels / CHANNELS_PER_TASK))
+    effect = F.col("removal_effect")
+    return (
+        journey_moves(sessions)
+        .withColumn("channel_no", F.dense_rank().over(account.orderBy("channel")))
+        .withColumns({"tasks": tasks.otherwise(1), "won": F.sum("wins").over(account)})
+        .where("won > 0")
+        .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+        .repartition("account_id", "task")
+        .groupBy("account_id", "task")
+        .applyInArrow(_effects, _EFFECT_SCHEMA)
+        .withColumn("credit", F.col("won") * effect / F.sum(effect).over(account))
+        .drop("won")
+    )
 
-def _credit(moves: pa.Table) -> pa.Table:
-    """Solve one account's chain. State 0 is the start and the others are its channels."""
-    channels = sorted(set(moves["channel"].to_pylist()))
-    state = {None: 0} | {channel: index for index, channel in enumerate(channels, start=1)}
-    origins = [state[channel] for channel in moves["origin"].to_pylist()]
-    targets = [state[channel] for channel in moves["channel"].to_pylist()]
 
-    counts = np.zeros((len(state), len(state)))
-    counts[origins, targets] = moves["moves"].to_numpy()
+def _effects(moves: pa.Table) -> pa.Table:
+    """Solve a task's share of one account's chain. State 0 is the start, the others channels."""
+    names = [None, *sorted(set(moves["channel"].to_pylist()))]
+    state = {channel: index for index, channel in enumerate(names)}
+    origins, targets = (
+        np.array([state[channel] for channel in moves[end].to_pylist()])
+        for end in ("origin", "channel")
+    )
+    counts = moves["moves"].to_numpy()
     wins = np.bincount(targets, moves["wins"].to_numpy(), len(state))
     journeys = np.bincount(targets, moves["first_visits"].to_numpy(), len(state))
+    departures = np.bincount(targets, counts, len(state))
+    departures[0] = counts[origins == 0].sum()
+    chain = origins, targets, counts / departures[origins], wins / departures
 
-    effects = _removal_effects(counts, wins) if wins.any() else np.zeros(0)
-    shown = len(effects)
+    task, tasks = moves["task"][0].as_py(), moves["tasks"][0].as_py()
+    own = np.arange(1 + task, len(state), tasks)
+    effects = _effects_by_inverse(*chain) if tasks == 1 else _effects_by_steps(*chain, own)
     return pa.table(
         {
-            "account_id": pa.repeat(moves["account_id"][0], shown),
-            "channel": pa.array(channels[:shown], moves["channel"].type),
-            "journeys": journeys[1 : shown + 1].astype("int64"),
-            "removal_effect": effects,
-            "credit": wins.sum() * effects / effects.sum(),
+            "account_id": pa.repeat(moves["account_id"][0], len(own)),
+            "channel": pa.array(names, moves["channel"].type).take(own),
+            "journeys": journeys[own].astype("int64"),
+            "removal_effect": np.clip(effects, 0, 1),
+            "won": np.full(len(own), wins.sum()),
         }
     )
 
 
-def _removal_effects(counts: np.ndarray, wins: np.ndarray) -> np.ndarray:
+def _effects_by_inverse(
+    origins: np.ndarray, targets: np.ndarray, chances: np.ndarray, win_chances: np.ndarray
+) -> np.ndarray:
     """All removal effects from one inverse, the fundamental matrix of the absorbing chain.
 
     Removing a channel loses exactly the wins that pass through it: the chance of ever entering it
     times the chance of winning from there.
     """
-    departures = counts.sum(axis=0)
-    departures[0] = counts[0].sum()
-    visits = np.linalg.inv(np.eye(len(wins)) - counts / departures[:, None])
-    winning = visits @ (wins / departures)
+    steps = np.zeros((len(win_chances), len(win_chances)))
+    steps[origins, targets] = chances
+    visits = np.linalg.inv(np.eye(len(steps)) - steps)
+    winning = visits @ win_chances
     entering = visits[0] / np.diag(visits)
 
     # Rounding errors must not give credit to a channel from which no way leads to a win.
-    can_win, grown = np.zeros(len(wins), dtype=bool), wins > 0
+    can_win, grown = np.zeros(len(steps), dtype=bool), win_chances > 0
     while (grown != can_win).any():
-        can_win, grown = grown, grown | counts[:, grown].any(axis=1)
-    return np.where(can_win, np.clip(entering * winning / winning[0], 0, 1), 0.0)[1:]
+        can_win, grown = grown, grown | steps[:, grown].any(axis=1)
+    return np.where(can_win, entering * winning / winning[0], 0.0)[1:]
+
+
+def _effects_by_steps(
+    origins: np.ndarray,
+    targets: np.ndarray,
+    chances: np.ndarray,
+    win_chances: np.ndarray,
+    channels: np.ndarray,
+) -> np.ndarray:
+    """The same for some channels, without a matrix: journeys are followed until none is left."""
+    states = len(win_chances)
+    winning, later = np.zeros(states), win_chances
+    while later.max() > NEGLIGIBLE_CHANCE:
+        winning += later
+        later = np.bincount(origins, chances * later[targets], states)
+
+    def entering(channel: int) -> float:
+        entered, under_way = 0.0, np.eye(1, states)[0]
+        while under_way.sum() > NEGLIGIBLE_CHANCE:
+            under_way = np.bincount(targets, chances * under_way[origins], states)
+            entered += under_way[channel]
+            under_way[channel] = 0
+        return entered
+
+    return np.array([entering(channel) for channel in channels]) * winning[channels] / winning[0]

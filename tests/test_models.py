@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from brandtally.operators import brand_model
+from brandtally.operators import attribution, brand_model
 from brandtally.operators.anomalies import traffic_anomalies
 from brandtally.operators.attribution import channel_attribution
 from brandtally.operators.forecast import forecast_errors, forecast_sessions
@@ -49,6 +49,14 @@ def expected_credit(events):
             yield account_id, channel, holding, effect, won * effect / sum(effects.values())
 
 
+@pytest.fixture(params=["one matrix", "many tasks"])
+def either_solver(request, monkeypatch):
+    if request.param == "many tasks":
+        monkeypatch.setattr(attribution, "MOST_MATRIX_CHANNELS", 1)
+        monkeypatch.setattr(attribution, "CHANNELS_PER_TASK", 1)
+
+
+@pytest.mark.usefixtures("either_solver")
 def test_attribution_matches_removing_each_channel_in_turn(make):
     events = [
         event | {"event": "purchase" if event["event_id"] % 25 == 0 else "page_view"}
@@ -58,6 +66,7 @@ def test_attribution_matches_removing_each_channel_in_turn(make):
     assert_same(found.collect(), expected_credit(events))
 
 
+@pytest.mark.usefixtures("either_solver")
 def test_a_dead_end_gets_exactly_nothing_and_an_account_without_wins_no_rows(make):
     events = make.events(
         {"channel": "Email", "event": "purchase"},
