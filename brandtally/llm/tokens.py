@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -11,11 +12,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from brandtally.llm.batches import byte_spans, joined_bytes, offsets_of
+from brandtally.llm.batches import byte_spans, joined_bytes, offsets_of, split_bytes
 from brandtally.llm.frames import valid_text
 
 SLICE_BYTES = 6 << 20
@@ -78,6 +80,8 @@ def map_token_ids(
         # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
         kept = shared.value
         if "encoder" not in kept:
+            # A task has one core, and the library would start a thread for each of the machine's.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             kept["encoder"] = Encoder(kept["definition"])
         for batch in batches:
             for span in byte_spans(batch["text"], SLICE_BYTES):
@@ -102,8 +106,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = True
         self.wordwise = _works_word_by_word(json.loads(definition))
-        self.words = pa.array([], pa.large_string())
-        self.ids = pa.array([], pa.large_list(pa.uint32()))
+        self.words = self.ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets at which each text's ids begin."""
@@ -111,26 +114,33 @@ class Encoder:
         is_cut = _word_ends(data) if self.wordwise else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
-        found = self._look_up(words)
-        return found.values.to_numpy(), found.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        while self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+        distinct = split_bytes(data, cuts).dictionary_encode()
+        ids, offsets = joined_bytes(self._look_up(distinct.dictionary).take(distinct.indices))
+        return ids.view(np.uint32), offsets[np.searchsorted(cuts, bounds)] // 4
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes."""
+        known, ids = self.words, self.ids
+        while known.nbytes + ids.nbytes > REMEMBERED_BYTES:
             # Frequent words are met first, so the older half is the better one.
-            self.words, self.ids = (held[: len(held) // 2] for held in (self.words, self.ids))
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words, new = numbered.dictionary, numbered.dictionary[known:]
+            known, ids = known[: len(known) // 2], ids[: len(ids) // 2]
+        # Probing with the known words keeps the hash table as small as the list of wanted ones.
+        wanted_as = pc.index_in(known, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+
+        new = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
         learned = [self._ask(new[span]) for span in byte_spans(new, ENCODED_AT_ONCE_BYTES)]
-        self.ids = pa.concat_arrays([self.ids, *learned])
-        return self.ids.take(numbered.indices[known:])
+        self.words, self.ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, *learned])
+        return self.ids.take(places)
 
-    def _ask(self, words: pa.Array) -> pa.LargeListArray:
-        encoded = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+    def _ask(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         lists = [encoding.ids for encoding in encoded]
         offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain(*lists), np.uint32))
+        return split_bytes(np.fromiter(chain(*lists), np.uint32), offsets)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
