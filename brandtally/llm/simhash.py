@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandtally.llm.components import smallest_reachable
+from brandtally.llm.frames import shuffle_partitions
 from brandtally.operators.skew import join_lookup
-from brandtally.runtime import checkpoint
+from brandtally.runtime import checkpoint, staged
 
 SEED = 42
 HASHED_AT_ONCE = 60_000
@@ -70,10 +71,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 def fingerprint_links(nodes: DataFrame, radius: int) -> DataFrame:
     """Every pair `a`, `b` of the distinct fingerprints in `node` within `radius` bits, once."""
-    parts = _counted_parts(nodes.count(), radius)
+    count = nodes.count()
+    parts = _counted_parts(count, radius)
+    per_task = max(SMALLEST_USEFUL_TILE, count // shuffle_partitions(nodes))
     placed = nodes.select("node", _cell(F.col("node"), parts, radius).alias("cell"))
-    tile_count = F.ceil(F.count("*") / TILE_FINGERPRINTS).alias("tiles")
-    cells = checkpoint(placed.groupBy("cell").agg(tile_count))
+    tile_count = F.ceil(F.count("*") / min(TILE_FINGERPRINTS, per_task)).alias("tiles")
+    cells = staged(placed.groupBy("cell").agg(tile_count).hint("rebalance"), "simhash-cells")
     tiles = checkpoint(
         join_lookup(placed, cells, ["cell"], ["node"])
         .groupBy("cell", F.pmod(F.xxhash64("node"), "tiles").alias("tile"))
