@@ -54,7 +54,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     Fingerprints within `radius` bits are linked, and `component_id` is the smallest `doc_id` that
     links lead to. A null text is empty, so all texts without words are one group. Each row is
     placed by its own text, also if its id is repeated or null; a group of only null ids has a null
-    `component_id`. Other columns are ignored, and an empty table gives no rows.
+    `component_id`. Every shingle of a very long text counts. Other columns are ignored, whatever
+    their names, and an empty table gives no rows.
     """
     return _with_leaders(docs, shingle_words, radius).select(
         "row.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
@@ -62,7 +63,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """One row, with all its columns, of each of the `simhash_groups`: that with the smallest id."""
+    """One row, with all its columns, of each of the `simhash_groups`: that with the smallest id.
+
+    Of repeated rows one stays, and a tie between different texts of one id goes by their hashes.
+    """
     leaders = _with_leaders(docs, shingle_words, radius).where("row = leader").select("row")
     whole = docs.select(_row_key().alias("row"), F.struct("*").alias("columns"))
     kept = whole.join(leaders, "row", "left_semi")
