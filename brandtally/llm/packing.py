@@ -25,6 +25,7 @@ from brandtally.llm.tokens import Vocabulary, map_token_ids
 from brandtally.runtime import checkpoint
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+RETURNED_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,8 @@ def pack_pieces(
             sequences, offsets = best_fit(rows.field("length").fill_null(0).to_numpy(), rules)
             sequence_ids = (opened[pool] + sequences) * pools + pool
             opened[pool] += int(sequences.max()) + 1
-            yield pa.record_batch({"row": rows, "sequence_id": sequence_ids, "offset": offsets})
+            placed = pa.table({"row": rows, "sequence_id": sequence_ids, "offset": offsets})
+            yield from placed.to_batches(RETURNED_AT_ONCE)
 
     schema = StructType([*stored.schema, *StructType.fromDDL("sequence_id long, offset long")])
     pool = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(pools)).cast("int")
