@@ -9,6 +9,7 @@ deduplication keeps one of them. An empty input gives an empty output.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,34 @@ from brandtally.llm.simhash import drop_near_duplicates
 from brandtally.llm.toxicity import score_toxicity
 from brandtally.runtime import staged
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Limit the batches that go to Python, unless the session has a limit of its own.
+
+    Executors keep the buffers of their largest batch, and one executor runs all five stages.
+    """
+
+    @functools.wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
+
+@_in_small_batches
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language is unclear, and those that are null or have no letter."""
     judged = identify_languages(_sealed(docs, "text"), queries.language_model(spark, sf_dir))
     return judged.where(~F.col("rejected")).select("document.*")
 
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic. A null text is scored as an empty one."""
     model = queries.toxicity_model(spark, sf_dir)
@@ -36,6 +58,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("predicted") == 0).select("document.*")
 
 
+@_in_small_batches
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates or repeated rows, keep one row with the smallest id."""
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.SIMHASH_RADIUS)
@@ -48,13 +71,14 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_documents(described.drop("text"), rates).select("document.*")
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's token ids in sequences of 4096. A null text is just its end id."""
     placed = pack_pieces(queries.token_pieces(docs), queries.PACKING)
     return placed.select(*placed.drop("ids").columns, "ids")
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("language_id", keep_identified_languages),
     ("toxicity", drop_toxic),
     ("simhash_near_dedup", keep_one_of_near_duplicates),
