@@ -39,6 +39,16 @@ def uniform(*values: Column | str, seed: int = 0) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
 
 
+def content_hash(row: Column) -> Column:
+    """A hash of a whole struct. It goes in as text, because Spark hashes no map or variant."""
+    return F.xxhash64(row.cast("string"))
+
+
+def identity_of(row: Column) -> tuple[Column, Column]:
+    """What to hash for a document's struct: its `doc_id`, or its contents if it has none."""
+    return row["doc_id"], F.when(row["doc_id"].isNull(), content_hash(row))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandtally.llm.frames import quoted, uniform
+from brandtally.llm.frames import identity_of, quoted, uniform
 from brandtally.operators.skew import join_lookup
 from brandtally.runtime import checkpoint, staged
 
@@ -86,7 +86,8 @@ def draw_documents(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
     """Add the `rate` of each row's cell and the `copies` drawn, replacing columns of those names.
 
     `rates` come from `fit_rates`; a cell that they lack has rate 0. The draw is a hash of `doc_id`
-    and the seed, so it is the same on a retry, and rows of one id, or of none, fare alike.
+    and the seed, so it is the same on a retry, and rows of one id fare alike. A row without an id
+    is drawn by its contents.
     """
     return _drawn(docs.drop("rate", "copies"), rates, seed).select("row.*", "rate", "copies")
 
@@ -175,7 +176,8 @@ def _cell(dimensions: Sequence[str]) -> Column:
 
 def _drawn(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
     cell = _cell(rates.schema["cell"].dataType.names)
-    rows = docs.select(F.struct("*").alias("row"), cell, uniform("doc_id", seed=seed).alias("draw"))
+    draw = uniform(*identity_of(F.col("row")), seed=seed)
+    rows = docs.select(F.struct("*").alias("row"), cell).withColumn("draw", draw)
     rate = F.coalesce("rate", F.lit(0.0))
     return join_lookup(rows, rates.select("cell", "rate"), ["cell"], ["draw"]).select(
         "row", rate.alias("rate"), F.ceil(rate - F.col("draw")).cast("int").alias("copies")

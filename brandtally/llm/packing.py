@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brandtally.llm.batches import counting_up, offsets_of, runs, split_bytes
-from brandtally.llm.frames import shuffle_partitions
+from brandtally.llm.frames import content_hash, identity_of, shuffle_partitions
 from brandtally.llm.tokens import Vocabulary, map_token_ids
 from brandtally.runtime import checkpoint
 
@@ -119,8 +119,9 @@ def pack_pieces(
     pools of about `pool_size`, each packed alone. Every pool thus has the corpus's mix of lengths,
     and the result does not depend on how the input is partitioned.
 
-    Repeated rows are all placed, a null length counts as 0, and of equally good sequences the
-    oldest is taken. An empty table gives no rows.
+    Repeated rows are all placed, and those without `doc_id` are dealt by their contents. A null
+    length counts as 0, of equally good sequences the oldest is taken, and an empty table gives
+    no rows.
     """
     stored = checkpoint(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
     pools = max(1, math.ceil(stored.count() / pool_size))
@@ -137,11 +138,12 @@ def pack_pieces(
             yield from placed.to_batches(RETURNED_AT_ONCE)
 
     schema = StructType([*stored.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    pool = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(pools)).cast("int")
+    row = F.col("row")
+    pool = F.pmod(F.xxhash64(*identity_of(row), "row.piece"), F.lit(pools)).cast("int")
     return (
         stored.withColumn("pool", pool)
         .repartitionById(min(pools, shuffle_partitions(stored)), "pool")
-        .sortWithinPartitions("pool", "row.doc_id", "row.piece", F.xxhash64("row"))
+        .sortWithinPartitions("pool", "row.doc_id", "row.piece", content_hash(row))
         .mapInArrow(place, schema)
         .select("row.*", "sequence_id", "offset")
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandtally.llm.frames import quoted, shuffle_partitions, uniform
+from brandtally.llm.frames import content_hash, quoted, shuffle_partitions, uniform
 from brandtally.runtime import checkpoint
 
 ROWS_PER_RANGE = 50_000
@@ -26,22 +26,17 @@ def assign_shards(
     """Add each row's `shard` and its `slot` there, both from 0, replacing columns of those names.
 
     Shards differ by at most one row. The result depends on the rows and the seed, not on their
-    partitioning. A null source is a source of its own. Rows with a repeated or null `doc_id` each
-    get their own slot; such ties go by the rows' contents, and equal fractions by source. Texts of
-    any length and all other columns only travel along. With fewer rows than shards, or none, some
-    shards stay empty.
+    partitioning. A null source is a source of its own. A row without `doc_id` is shuffled by its
+    contents. Rows with one id each get their own slot; such ties go by the rows' contents, and
+    equal fractions by source. Texts of any length and other columns of any type only travel along.
+    With fewer rows than shards, or none, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     total = max(1, docs.count())
     ranges = min(MOST_RANGES, max(4 * shuffle_partitions(docs), total // ROWS_PER_RANGE))
-    draw = uniform("doc_id", seed=seed)
-    rows = docs.drop("shard", "slot").select(
-        F.struct("*").alias("row"),
-        F.struct(quoted(stratum)).alias("stratum"),
-        draw.alias("draw"),
-        F.floor(draw * ranges).alias("draw_range"),
-    )
+    rows = _drawn(docs.drop("shard", "slot"), stratum, seed)
+    rows = rows.withColumn("draw_range", F.floor(F.col("draw") * ranges))
 
     in_stratum = Window.partitionBy("stratum")
     draw_ranges = checkpoint(
@@ -50,7 +45,8 @@ def assign_shards(
         .withColumn("first_rank", _counted_before(in_stratum.orderBy("draw_range")))
         .withColumn("stratum_size", F.sum("count").over(in_stratum))
     )
-    shuffled = Window.partitionBy("stratum", "draw_range").orderBy("draw", F.xxhash64("row"))
+    in_range = Window.partitionBy("stratum", "draw_range")
+    shuffled = in_range.orderBy("draw", content_hash(F.col("row")))
     ranked = rows.join(draw_ranges, ["stratum", "draw_range"]).withColumn(
         "rank", F.col("first_rank") + F.row_number().over(shuffled) - 1
     )
@@ -85,5 +81,19 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _drawn(docs: DataFrame, stratum: str, seed: int) -> DataFrame:
+    """Each whole `row` with its `stratum` and its `draw`.
+
+    Rows without an id are scanned apart, so that counting the draws reads no other row's text.
+    """
+    row, has_id = F.struct("*"), F.isnotnull("doc_id")
+    columns = row.alias("row"), F.struct(quoted(stratum)).alias("stratum")
+    named, nameless = (
+        docs.where(kind).select(*columns, uniform(key, seed=seed).alias("draw"))
+        for kind, key in ((has_id, F.col("doc_id")), (~has_id, content_hash(row)))
+    )
+    return named.union(nameless)
+
+
 def _counted_before(order: Window) -> Column:
     return F.sum("count").over(order) - F.col("count")

@@ -51,6 +51,11 @@ def table(spark, rows, schema=DOCUMENT_SCHEMA, clashing=False):
     return local_table(spark, rows, schema).coalesce(2).select("*", *extras)
 
 
+def with_unhashable_columns(rows):
+    """The rows with a map and a variant, neither of which Spark can hash or sort by."""
+    return rows.selectExpr("*", "map('crawl', 'first') AS meta", "parse_json('[1]') AS notes")
+
+
 def texts_table(spark, texts):
     return table(spark, enumerate(texts), "doc_id long, text string")
 

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from brandtally.llm import mixing
 from brandtally.llm.mixing import Mixture, Tempered, draw_documents, fit_rates, mix_documents
-from tests.llm.corpus import ODD_ROWS, assert_extras_intact, table, texts_table
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_extras_intact,
+    table,
+    texts_table,
+    with_unhashable_columns,
+)
 from tests.support import plan_of, rows
 
 SCHEMA = "doc_id long, source string, lang string, topic string, size long"
@@ -100,6 +106,12 @@ def test_odd_rows_are_drawn_like_any_other(odd_docs):
     assert rows(mix_documents(odd_docs, rates)) == rows(odd_docs)
 
 
+def test_rows_without_an_id_are_drawn_one_by_one_whatever_their_columns(spark):
+    nameless = table(spark, [(None, f"text {n}", "en", "web") for n in range(1_000)])
+    half = table(spark, [({"source": "web"}, 0.5)], "cell struct<source: string>, rate double")
+    assert 430 < mix_documents(with_unhashable_columns(nameless), half).count() < 570
+
+
 def test_an_empty_table_gives_an_empty_sample(no_docs):
     rates = fit_rates(no_docs, Mixture({"source": Tempered(0), "lang": {"en": 1}}), F.lit(1))
     assert mix_documents(no_docs, rates).collect() == []

@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 
 from brandtally.llm.packing import PackingRules, best_fit, cut_pieces, pack_documents, pack_pieces
-from tests.llm.corpus import ODD_ROWS, assert_extras_intact, library_ids, table, unpacked
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_extras_intact,
+    library_ids,
+    table,
+    unpacked,
+    with_unhashable_columns,
+)
 from tests.support import rows
 
 LENGTHS = np.minimum(np.random.default_rng(0).lognormal(6.3, 1.1, 3_000).astype(int) + 1, 4096)
@@ -83,6 +90,15 @@ def test_repeated_and_null_pieces_are_all_placed_and_extra_columns_travel_along(
     assert_extras_intact(packed.where("length IS NULL"), replaced=["offset"])
 
 
+def test_pieces_without_an_id_are_spread_over_the_pools_whatever_their_columns(spark):
+    pieces = table(spark, [(None, 0, size) for size in range(1, 401)], PIECE_SCHEMA)
+    packed = pack_pieces(with_unhashable_columns(pieces), pool_size=100)
+    placed = rows(packed, "sequence_id", "offset", "length", "meta.crawl", "to_json(notes)")
+    assert_valid([row[:3] for row in placed], PackingRules())
+    assert [row[3:] for row in placed] == [("first", "[1]")] * 400
+    assert {sequence_id % 4 for sequence_id, *_ in placed} == {0, 1, 2, 3}
+
+
 def test_only_long_documents_are_cut(odd_docs, word_vocabulary):
     expected = [
         (str(row[0]), start // 4096, start, min(4096, len(ids) - start), ids[start : start + 4096])

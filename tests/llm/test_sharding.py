@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brandtally.llm.frames import uniform
 from brandtally.llm.sharding import assign_shards, write_shards
-from tests.llm.corpus import ODD_ROWS, assert_extras_intact, table
+from tests.llm.corpus import ODD_ROWS, assert_extras_intact, table, with_unhashable_columns
 from tests.support import plan_of, rows
 
 SOURCES = ["hot"] * 1_700 + ["b"] * 900 + [None] * 333 + ["rare"] * 16 + list(map(str, range(100)))
@@ -58,6 +58,14 @@ def test_odd_rows_each_get_a_slot(odd_docs, no_docs):
     assert assign_shards(no_docs, 16).collect() == []
 
 
+def test_rows_without_an_id_are_shuffled_by_the_seed_whatever_their_columns(spark):
+    made = [(None, "web", n) for n in range(60)]
+    nameless = with_unhashable_columns(table(spark, made, "doc_id long, source string, n int"))
+    one, other = (rows(assign_shards(nameless, 4, seed), "shard", "slot", "n") for seed in (0, 1))
+    assert {place[:2] for place in one} == {(shard, n) for shard in range(4) for n in range(15)}
+    assert sorted(n for *_, n in one) == list(range(60)) and one != other
+
+
 def test_written_shards_hold_their_slots_in_order(docs, in_order, tmp_path, no_broadcast):
     write_shards(assign_shards(docs, 2), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards").glob("shard=*/*.parquet"))
