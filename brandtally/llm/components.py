@@ -35,6 +35,21 @@ def merge_sets(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
+def spanning_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within a task, replace links `a`, `b` by fewer that connect the same nodes.
+
+    About `FINAL_LINKS` are held at a time, and leave one link for each of their nodes.
+    """
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= FINAL_LINKS:
+            yield from _links_to_roots(held)
+            held, count = [], 0
+    yield from _links_to_roots(held)
+
+
 def _components(links: DataFrame, depth: int = 0) -> DataFrame:
     """Each linked `node` with the `root` that stands for its component, by random contraction.
 
@@ -44,7 +59,7 @@ def _components(links: DataFrame, depth: int = 0) -> DataFrame:
     """
     links = checkpoint(links.select("a", "b").where("a != b"))
     if links.count() <= FINAL_LINKS:
-        return links.coalesce(1).mapInArrow(_final_roots, "node long, root long")
+        return links.coalesce(1).mapInArrow(_links_to_roots, "a long, b long").toDF("node", "root")
 
     ends = F.array("a", "b")
     around = links.select(F.explode(ends).alias("node"), ends.alias("ends"))
@@ -62,9 +77,10 @@ def _components(links: DataFrame, depth: int = 0) -> DataFrame:
     return rooted.select("node", F.coalesce("root", "parent").alias("root"))
 
 
-def _final_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+def _links_to_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node `a` of the links, with the root `b` of its component among them."""
+    ends = [np.stack([some["a"].to_numpy(), some["b"].to_numpy()]) for some in filter(len, batches)]
     if ends:
         nodes, places = np.unique(np.hstack(ends), return_inverse=True)
         roots = merge_sets(np.arange(len(nodes)), *places.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+        yield pa.record_batch({"a": nodes, "b": nodes[roots]})

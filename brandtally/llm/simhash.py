@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandtally.llm.components import smallest_reachable
+from brandtally.llm.components import smallest_reachable, spanning_links
 from brandtally.llm.frames import shuffle_partitions
 from brandtally.operators.skew import join_lookup
 from brandtally.runtime import checkpoint, staged
@@ -66,15 +66,27 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """One row, with all its columns, of each of the `simhash_groups`: that with the smallest id.
 
     Of repeated rows one stays, and a tie between different texts of one id goes by their hashes.
+
+    Only repeated rows are aggregated. All others pass one plain join, which Spark splits if a row
+    is repeated so often that its partition is skewed.
     """
-    leaders = _with_leaders(docs, shingle_words, radius).where("row = leader").select("row")
+    leaders = _with_leaders(docs, shingle_words, radius).where("row = leader")
+    leaders = checkpoint(leaders.groupBy("row").agg(F.count("*").alias("repeats")))
     whole = docs.select(_row_key().alias("row"), F.struct("*").alias("columns"))
-    kept = whole.join(leaders, "row", "left_semi")
-    return kept.dropDuplicates(["row"]).select("columns.*")
+    kept = whole.join(leaders.where("repeats = 1"), "row", "left_semi")
+    repeated = leaders.where("repeats > 1")
+    if not repeated.isEmpty():
+        copies = whole.join(staged(repeated, "repeated-leaders"), "row", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["row"]))
+    return kept.select("columns.*")
+
 
+def fingerprint_links(nodes: DataFrame, radius: int, spanning: bool = False) -> DataFrame:
+    """Every pair `a`, `b` of the distinct fingerprints in `node` within `radius` bits, once.
 
-def fingerprint_links(nodes: DataFrame, radius: int) -> DataFrame:
-    """Every pair `a`, `b` of the distinct fingerprints in `node` within `radius` bits, once."""
+    If `spanning`, each task instead links its fingerprints to one root per group. That connects the
+    same fingerprints, and a dense group of near copies never becomes rows of pairs.
+    """
     count = nodes.count()
     parts = _counted_parts(count, radius)
     per_task = max(SMALLEST_USEFUL_TILE, count // shuffle_partitions(nodes))
@@ -99,10 +111,13 @@ def fingerprint_links(nodes: DataFrame, radius: int) -> DataFrame:
     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in zip(batch["members"], batch["near_members"], strict=True):
-                left, right = (tile.values.to_numpy() for tile in pair)
-                yield from _close_pairs(left, right, radius)
+        links = (
+            close
+            for batch in batches
+            for left, right in zip(batch["members"], batch["near_members"], strict=True)
+            for close in _close_pairs(left.values.to_numpy(), right.values.to_numpy(), radius)
+        )
+        return spanning_links(links) if spanning else links
 
     return pairs.select("members", "near_members").mapInArrow(compare, "a long, b long")
 
@@ -140,7 +155,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame
     rows = checkpoint(docs.select(_row_key().alias("row"), simhash(utf8).alias("node")))
     # From here on all copies of a text are one node, however many there are.
     nodes = checkpoint(rows.groupBy("node").agg(F.min("row").alias("leader")))
-    linked = smallest_reachable(nodes, fingerprint_links(nodes, radius), "leader")
+    linked = smallest_reachable(nodes, fingerprint_links(nodes, radius, spanning=True), "leader")
     leaders = nodes.unionByName(linked).groupBy("node").agg(F.min("leader").alias("leader"))
     led = join_lookup(rows, checkpoint(leaders), ["node"], ["row"])
     return led.withColumnRenamed("node", "fingerprint")

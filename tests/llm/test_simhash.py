@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -15,6 +16,7 @@ from tests.llm.corpus import (
     smallest_reachable,
     table,
     texts_table,
+    with_unhashable_columns,
 )
 from tests.support import plan_of, rows
 
@@ -98,6 +100,30 @@ def test_one_row_of_each_group_stays_unchanged(odd_docs):
     assert_extras_intact(kept)
 
 
+def test_texts_are_not_aggregated_unless_rows_are_repeated(spark):
+    kept = simhash.drop_near_duplicates(texts_table(spark, [prose(n % 3, 50) for n in range(9)]))
+    assert "Aggregate" not in plan_of(kept)
+    assert rows(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
+def test_one_of_many_repeated_rows_stays_when_nothing_is_broadcast(spark, no_broadcast):
+    made = [(1, "a b c")] * 300 + [(2, "A B C"), (3, "d e f"), (None, "g h i"), (None, "g h i")]
+    docs = with_unhashable_columns(table(spark, made, "doc_id long, text string"))
+    kept = rows(simhash.drop_near_duplicates(docs), "doc_id", "meta.crawl")
+    assert kept == [(1, "first"), (3, "first"), (None, "first")]
+
+
+@pytest.mark.parametrize("held", [300, 10_000])
+def test_spanning_links_are_few_and_connect_the_same_nodes(monkeypatch, held):
+    monkeypatch.setattr(components, "FINAL_LINKS", held)
+    links = [*itertools.combinations(range(40), 2), *((n, n + 1) for n in range(50, 60))]
+    whole = pa.record_batch(list(map(list, zip(*links, strict=True))), ["a", "b"])
+    batches = [whole[first : first + 100] for first in range(0, 1_000, 100)]
+    few = [(r["a"], r["b"]) for b in components.spanning_links(batches) for r in b.to_pylist()]
+    assert len(few) < len(links) / 5
+    assert smallest_reachable(range(70), few) == smallest_reachable(range(70), links)
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert simhash.simhash_groups(no_docs).collect() == []
 
