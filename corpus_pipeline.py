@@ -5,12 +5,16 @@ tables, from whose `documents` and `labels` the two classifiers learn. All but t
 of their input unchanged, with any extra columns, whatever their names. Every stage reads whole
 texts of any length and takes nulls in any column. Repeated rows fare alike, except that
 deduplication keeps one of them. An empty input gives an empty output.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
 import functools
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +26,7 @@ from brandtally.llm.packing import pack_pieces
 from brandtally.llm.simhash import drop_near_duplicates
 from brandtally.llm.toxicity import score_toxicity
 from brandtally.runtime import staged
+from brandtally.storage.files import Folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -95,6 +100,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep every stage's result as `<output>/<stage>`, and return them by stage.
+
+    A stage's folder appears only once it is complete, and one that is there is not computed again.
+    So the same call resumes a run that broke off, and other inputs need another `output`.
+    """
+    folder, results = Folder(spark, output), {}
+    docs = queries.table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not folder.exists(name):
+            draft = f"_drafts/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{draft}", compression="zstd")
+            folder.rename(draft, name)
+        docs = results[name] = spark.read.parquet(f"{output}/{name}")
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the stages' results; finished ones are kept")
+    options = parser.parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    for name, rows in run_into(spark, options.tables, options.output).items():
+        print(f"{name}: {rows.count():,} rows")
+
+
 def _sealed(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, beside the whole `document`, which it cannot touch."""
     return docs.select(*needed, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
