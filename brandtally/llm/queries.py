@@ -1,20 +1,24 @@
 """Ready-made corpus jobs, each a function of a session and a folder of tables.
 
-The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic) and `embeddings`
-(vec_id, embedding, label) as `<table>.parquet`. Jobs that tokenize take their files from the folder
-that the environment variable `TOKENIZER_DIR` names, unless they are given another.
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic) and
+`embeddings` (vec_id, embedding, label) as `<table>.parquet`. Jobs that tokenize take their files
+from the folder that the environment variable `TOKENIZER_DIR` names, unless they are given another.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandtally.llm.alignment import align_tokens, link_counts, score_links
 from brandtally.llm.embedding_dedup import near_duplicate_vectors
 from brandtally.llm.language import LanguageModel, identify_languages, train_language_model
 from brandtally.llm.licenses import scan_licenses
+from brandtally.llm.line_dedup import drop_repeated_lines
+from brandtally.llm.merkle import build_manifest, document_leaves, fold_proof, leaf_versions
 from brandtally.llm.mixing import (
     Mixture,
     Tempered,
@@ -27,10 +31,11 @@ from brandtally.llm.packing import PackingRules, cut_pieces, pack_pieces
 from brandtally.llm.sharding import assign_shards
 from brandtally.llm.simhash import simhash_groups
 from brandtally.llm.token_files import read_token_files, write_token_files
+from brandtally.llm.token_pairs import TokenizerPair
 from brandtally.llm.tokens import Vocabulary
 from brandtally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from brandtally.llm.vector_search import approximation_files, integer_vectors, top_k
-from brandtally.runtime import checkpoint, scratch_folder
+from brandtally.runtime import checkpoint, scratch_folder, staged
 
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 2
@@ -38,6 +43,8 @@ TOXIC_FROM = 0.7
 DUPLICATE_COSINE = 0.93
 QUERY_EVERY = 50
 SHARDS = 16
+SHARED_LINE_LENGTH = 20
+SHARED_LINE_DOCUMENTS = 3
 PACKING = PackingRules(tokens=4096, documents=512)
 TOPIC_KEYWORDS = {
     "legal": ("license", "rights reserved"),
@@ -169,8 +176,51 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because others share them, and a digest of the rest."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = drop_repeated_lines(docs, SHARED_LINE_LENGTH, SHARED_LINE_DOCUMENTS)
+    kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's groups under two tokenizers, and how usual its links are in the corpus."""
+    names = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    pair = TokenizerPair(*(_tokenizer_file(tokenizer_dir, name) for name in names))
+    sized = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "byte_cuts", "n_links": "links"}
+    digests = align_tokens(table(spark, folder, "documents"), pair).select(
+        "doc_id",
+        *(F.size(array).cast("long").alias(name) for name, array in sized.items()),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+        "links",
+    )
+    aligned = staged(digests, "alignment")
+    scored = score_links(aligned, link_counts(aligned))
+    return scored.select("doc_id", *sized, "n_best", "count_sum", "groups_sha256")
+
+
+def manifest_proofs(docs: DataFrame, edits: Mapping[str, Column] | None = None) -> DataFrame:
+    """Each document's place in the Merkle manifest, and whether it still verifies after `edits`."""
+    leaves = document_leaves(docs, edits=edits)
+    siblings = F.concat_ws("", F.flatten("proof.siblings"))
+    folded = F.coalesce("version_root", fold_proof(F.col("leaf"), F.col("proof")))
+    proofs = leaf_versions(build_manifest(leaves), changes=leaves).select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _vocabulary(tokenizer_dir: str | None, name: str, end_id: int) -> Vocabulary:
-    return Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), end_id)
+    return Vocabulary(_tokenizer_file(tokenizer_dir, name), end_id)
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:

@@ -111,13 +111,17 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets at which each text's ids begin."""
         data, bounds = joined_bytes(texts)
-        is_cut = _word_ends(data) if self.wordwise else np.zeros(len(data) + 1, bool)
+        is_cut = self._safe_cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         distinct = split_bytes(data, cuts).dictionary_encode()
         ids, offsets = joined_bytes(self._look_up(distinct.dictionary).take(distinct.indices))
         return ids.view(np.uint32), offsets[np.searchsorted(cuts, bounds)] // 4
 
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each place between bytes, whether its two sides can be encoded apart."""
+        return _word_ends(data) if self.wordwise else np.zeros(len(data) + 1, bool)
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, as bytes."""
         known, ids = self.words, self.ids

@@ -76,12 +76,14 @@ def test_the_token_file_index_describes_the_librarys_ids(spark, folder, document
     assert sorted(queries.token_file_index(spark, folder).collect()) == expected
 
 
-def test_inner_products_match_their_statement(spark, folder):
+@pytest.mark.parametrize("job", [queries.highest_inner_products, queries.deduplicated_lines])
+def test_jobs_match_their_statements(spark, folder, job):
     engine = duckdb.connect()
-    engine.sql(f"CREATE VIEW embeddings AS FROM '{folder}/embeddings.parquet'")
-    expected = engine.sql(statement_for(queries.highest_inner_products)).fetchall()
+    for name in ("documents", "embeddings"):
+        engine.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    expected = engine.sql(statement_for(job)).fetchall()
     assert expected
-    assert_same(queries.highest_inner_products(spark, folder).collect(), expected)
+    assert_same(job(spark, folder).collect(), expected)
 
 
 def test_shards_describe_every_text(spark, folder, documents):
