@@ -14,11 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# With these, a scan always goes bucket by bucket, and one of a file per bucket counts as sorted.
-ORDERED_SCANS = {
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
-    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-}
+# Lets a scan of one file per bucket tell the optimizer that its rows come in order.
+ORDERED_SCANS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 @dataclass(frozen=True)
@@ -30,11 +27,14 @@ class Bucketing:
     keys: Sequence[str]
     then_by: Sequence[str] = ()
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows with a task for each bucket."""
+        return rows.repartition(self.buckets, *self.keys)
+
     def append(self, rows: DataFrame, path: str) -> None:
-        """Add one sorted file to each bucket that `rows` fall in."""
-        ordered = rows.select(StructType.fromDDL(self.schema).names)
+        """Add a sorted file for each task and bucket, so just one per bucket after `deal`."""
         with self._as_table(rows.sparkSession, path) as name:
-            ordered.repartition(self.buckets, *self.keys).write.insertInto(name)
+            rows.select(StructType.fromDDL(self.schema).names).write.insertInto(name)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The files that the folder has now, a task for each bucket."""
