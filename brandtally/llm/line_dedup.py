@@ -17,6 +17,7 @@ import math
 import string
 import uuid
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from itertools import chain, count, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from brandtally.llm.frames import shuffle_partitions
 from brandtally.operators.skew import join_lookup
-from brandtally.runtime import default_settings, scratch_folder, stack, staged, using
+from brandtally.runtime import default_settings, scratch_folder, staged, using
 from brandtally.storage.bucketed import ORDERED_SCANS, Bucketing
 from brandtally.storage.files import Folder
 
@@ -112,6 +113,10 @@ class _Contents:
     levels: list[list[str]] = field(default_factory=lambda: [[]])
     repeats: list[str] = field(default_factory=list)
 
+    @property
+    def layout(self) -> Bucketing:
+        return Bucketing(RUN_SCHEMA, self.buckets, HASH)
+
 
 class LineIndex:
     """The lines of all batches so far, under `path`. The first batch that has a line owns it.
@@ -143,7 +148,7 @@ class LineIndex:
             raise ValueError(f"the next batch is {len(contents.repeats)}, not {batch}")
         with default_settings(self._spark, ORDERED_SCANS):
             self._compact(contents)
-            own_run = self._write_run(self._unseen(lines, contents), contents)
+            own_run = self._write_run(contents.layout.deal(self._unseen(lines, contents)), contents)
         owned, repeats = self._read_run(own_run, contents), f"repeats-{uuid.uuid4().hex}"
         repeated = lines.join(owned.hint("merge"), [*HASH, "document"], "left_anti")
         repeated.write.parquet(f"{self._folder.path}/{repeats}")
@@ -181,12 +186,12 @@ class LineIndex:
         return left
 
     def _compact(self, contents: _Contents) -> None:
-        """Merge the runs of every full level into one of the next. Runs share no hash."""
+        """Merge the runs of every full level into one of the next."""
         levels = contents.levels
         for level in count():
             if len(levels[level]) < self._runs_per_level:
                 return
-            merged = stack(*(self._read_run(run, contents) for run in levels[level]))
+            merged = reduce(_merged, (self._read_run(run, contents) for run in levels[level]))
             if level + 1 == len(levels):
                 levels.append([])
             levels[level + 1].append(self._write_run(merged, contents))
@@ -194,12 +199,17 @@ class LineIndex:
 
     def _write_run(self, hashes: DataFrame, contents: _Contents) -> str:
         name = f"run-{uuid.uuid4().hex}"
-        Bucketing(RUN_SCHEMA, contents.buckets, HASH).append(hashes, f"{self._folder.path}/{name}")
+        contents.layout.append(hashes, f"{self._folder.path}/{name}")
         return name
 
     def _read_run(self, name: str, contents: _Contents) -> DataFrame:
-        layout = Bucketing(RUN_SCHEMA, contents.buckets, HASH)
-        return layout.read(self._spark, f"{self._folder.path}/{name}")
+        return contents.layout.read(self._spark, f"{self._folder.path}/{name}")
+
+
+def _merged(run: DataFrame, other: DataFrame) -> DataFrame:
+    """Two runs as one, bucket by bucket. They share no hash."""
+    both = run.join(other.withColumnRenamed("document", "other").hint("merge"), HASH, "full")
+    return both.select(*HASH, F.coalesce("document", "other").alias("document"))
 
 
 def _text() -> Column:
