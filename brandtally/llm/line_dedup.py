@@ -97,7 +97,8 @@ def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     kept = F.when(gone.isNull(), text).otherwise(using(F.split(text, "\n"), the_others))
     line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    cleaned = rows.join(unwanted, address, "left").select(
+    # The unwanted lines grow with the corpus, so they are not broadcast at any size.
+    cleaned = rows.join(unwanted.hint("merge"), address, "left").select(
         F.col("row").withField("text", kept).alias("row"),
         (F.coalesce(line_feeds, F.lit(0)) + 1).cast("long").alias("n_lines"),
         F.coalesce(F.array_size(gone), F.lit(0)).cast("long").alias("n_dropped"),
