@@ -25,10 +25,11 @@ DAILY_DRIFT = 0.03**2
 # The shares of an ordinary day's surprise that go into the level, the rhythm and the noise.
 LEVEL_GAIN, RHYTHM_GAIN, NOISE_GAIN = 0.2, 0.08, 0.03
 
+_FINDINGS = "array<struct<date: date, value: double, expected: double, score: double>>"
 _WALK_TYPE = (
     "struct<level: double, noise: double, taught: int,"
     " weekdays: array<struct<offset: double, taught: int, latest: date>>,"
-    " flagged: array<struct<date: date, value: double, expected: double, score: double>>>"
+    f" flagged: {_FINDINGS}, suspect: {_FINDINGS}, missed: double>"
 )
 
 
@@ -60,6 +61,9 @@ def traffic_anomalies(
     of a count of that size, and it is wider while the history is short. The first days are judged
     against the median of the first week. The spread also widens slowly while days are flagged, so a
     doubling that lasts is accepted after some weeks, but a collapse is not.
+
+    A small account's single day of zero is no surprise, but many in a row are. They teach nothing,
+    and all become drops once the traffic expected on them adds up to `threshold` squared.
     """
     days = F.sort_array(F.collect_list(F.struct("date", "value"))).alias("days")
     start = _start(F.col("days"))
@@ -84,7 +88,8 @@ def _start(days: Column) -> Column:
     first_week = F.sort_array(F.slice(F.array_compact(days["value"]), 1, 7))
     level = _logged(F.get(first_week, (F.size(first_week) / 2).cast("int")))
     weekdays = F.array_repeat(F.struct(F.lit(0.0), F.lit(0), F.lit(None)), 7)
-    return F.struct(level, F.lit(FIRST_NOISE), F.lit(0), weekdays, F.array()).cast(_WALK_TYPE)
+    nothing_found = F.array(), F.array(), F.lit(0.0)
+    return F.struct(level, F.lit(FIRST_NOISE), F.lit(0), weekdays, *nothing_found).cast(_WALK_TYPE)
 
 
 def _step(walk: Column, day: Column, threshold: float) -> Column:
@@ -115,9 +120,20 @@ def _step(walk: Column, day: Column, threshold: float) -> Column:
             lambda old, number: F.when(number == F.weekday(date), learned_weekday).otherwise(old),
         ),
         walk["flagged"],
+        F.array(),
+        F.lit(0.0),
     )
     finding = F.struct(
         date.alias("date"), value.alias("value"), expected.alias("expected"), score.alias("score")
     )
-    flagged = walk.withField("flagged", F.concat(walk["flagged"], F.array(finding)))
-    return F.when(F.abs(score) <= threshold, learned.cast(_WALK_TYPE)).otherwise(flagged)
+    is_silent = (value == 0) & ((expected >= 1) | (walk["missed"] > 0))
+    missed = F.when(is_silent, walk["missed"] + expected).otherwise(0.0)
+    run = F.concat(F.when(is_silent, walk["suspect"]).otherwise(F.array()), F.array(finding))
+    waiting = walk.withField("missed", missed).withField("suspect", run)
+    flagged = waiting.withField("flagged", F.concat(walk["flagged"], run))
+    is_usual = (F.abs(score) <= threshold) & (missed <= threshold**2)
+    return (
+        F.when(is_usual & is_silent, waiting)
+        .when(is_usual, learned.cast(_WALK_TYPE))
+        .otherwise(flagged.withField("suspect", F.array().cast(_FINDINGS)))
+    )

@@ -2,12 +2,14 @@
 
 Spark reduces all journeys to counts of moves between channels. What is left per account is a small
 matrix with one row per channel, whatever its traffic, and that is solved exactly. An account with
-too many channels for a matrix shares them among many tasks, which follow its moves step by step.
+very many channels has few moves for most of them, so those are first eliminated one by one.
 """
 
 from __future__ import annotations
 
+import heapq
 import sys
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNKNOWN_CHANNEL = "(not set)"
-MOST_MATRIX_CHANNELS = 1_000
-CHANNELS_PER_TASK = 200
-NEGLIGIBLE_CHANCE = 1e-18
+MOST_MATRIX_CHANNELS = 3_000
+# Handling one move in Python takes about as long as this many cells of a matrix do.
+CELLS_PER_MOVE = 1_500
+START, WIN = 0, -1
 
 _EFFECT_SCHEMA = (
     "account_id string, channel string, journeys bigint, removal_effect double, won double"
@@ -59,17 +62,12 @@ def channel_attribution(sessions: DataFrame) -> DataFrame:
     channel ends a journey. Accounts without a won journey have no rows.
     """
     account = Window.partitionBy("account_id")
-    channels = F.max("channel_no").over(account)
-    tasks = F.when(channels > MOST_MATRIX_CHANNELS, F.ceil(channels / CHANNELS_PER_TASK))
     effect = F.col("removal_effect")
     return (
         journey_moves(sessions)
-        .withColumn("channel_no", F.dense_rank().over(account.orderBy("channel")))
-        .withColumns({"tasks": tasks.otherwise(1), "won": F.sum("wins").over(account)})
+        .withColumn("won", F.sum("wins").over(account))
         .where("won > 0")
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
-        .repartition("account_id", "task")
-        .groupBy("account_id", "task")
+        .groupBy("account_id")
         .applyInArrow(_effects, _EFFECT_SCHEMA)
         .withColumn("credit", F.col("won") * effect / F.sum(effect).over(account))
         .drop("won")
@@ -77,7 +75,7 @@ def channel_attribution(sessions: DataFrame) -> DataFrame:
 
 
 def _effects(moves: pa.Table) -> pa.Table:
-    """Solve a task's share of one account's chain. State 0 is the start, the others channels."""
+    """Solve one account's chain. State 0 is the start, the others channels."""
     names = [None, *sorted(set(moves["channel"].to_pylist()))]
     state = {channel: index for index, channel in enumerate(names)}
     origins, targets = (
@@ -89,63 +87,96 @@ def _effects(moves: pa.Table) -> pa.Table:
     journeys = np.bincount(targets, moves["first_visits"].to_numpy(), len(state))
     departures = np.bincount(targets, counts, len(state))
     departures[0] = counts[origins == 0].sum()
-    chain = origins, targets, counts / departures[origins], wins / departures
+    chances = dict(zip(zip(origins.tolist(), targets.tolist()), counts / departures[origins]))
+    chances |= {(int(won), WIN): wins[won] / departures[won] for won in np.flatnonzero(wins)}
 
-    task, tasks = moves["task"][0].as_py(), moves["tasks"][0].as_py()
-    own = np.arange(1 + task, len(state), tasks)
-    effects = _effects_by_inverse(*chain) if tasks == 1 else _effects_by_steps(*chain, own)
+    effects = _Chain(chances).removal_effects()
+    channels = range(1, len(state))
     return pa.table(
         {
-            "account_id": pa.repeat(moves["account_id"][0], len(own)),
-            "channel": pa.array(names, moves["channel"].type).take(own),
-            "journeys": journeys[own].astype("int64"),
-            "removal_effect": np.clip(effects, 0, 1),
-            "won": np.full(len(own), wins.sum()),
+            "account_id": pa.repeat(moves["account_id"][0], len(channels)),
+            "channel": pa.array(names[1:], moves["channel"].type),
+            "journeys": journeys[1:].astype("int64"),
+            "removal_effect": np.clip([effects.get(number, 0.0) for number in channels], 0, 1),
+            "won": np.full(len(channels), wins.sum()),
         }
     )
 
 
-def _effects_by_inverse(
-    origins: np.ndarray, targets: np.ndarray, chances: np.ndarray, win_chances: np.ndarray
-) -> np.ndarray:
-    """All removal effects from one inverse, the fundamental matrix of the absorbing chain.
+class _Chain:
+    """The states from which a win can be reached, with the chances of the moves between them.
 
-    Removing a channel loses exactly the wins that pass through it: the chance of ever entering it
-    times the chance of winning from there.
+    All others are left out, so that rounding errors cannot give them credit.
     """
-    steps = np.zeros((len(win_chances), len(win_chances)))
-    steps[origins, targets] = chances
-    visits = np.linalg.inv(np.eye(len(steps)) - steps)
-    winning = visits @ win_chances
-    entering = visits[0] / np.diag(visits)
-
-    # Rounding errors must not give credit to a channel from which no way leads to a win.
-    can_win, grown = np.zeros(len(steps), dtype=bool), win_chances > 0
-    while (grown != can_win).any():
-        can_win, grown = grown, grown | steps[:, grown].any(axis=1)
-    return np.where(can_win, entering * winning / winning[0], 0.0)[1:]
-
-
-def _effects_by_steps(
-    origins: np.ndarray,
-    targets: np.ndarray,
-    chances: np.ndarray,
-    win_chances: np.ndarray,
-    channels: np.ndarray,
-) -> np.ndarray:
-    """The same for some channels, without a matrix: journeys are followed until none is left."""
-    states = len(win_chances)
-    winning, later = np.zeros(states), win_chances
-    while later.max() > NEGLIGIBLE_CHANCE:
-        winning += later
-        later = np.bincount(origins, chances * later[targets], states)
-
-    def entering(channel: int) -> float:
-        entered, under_way = 0.0, np.eye(1, states)[0]
-        while under_way.sum() > NEGLIGIBLE_CHANCE:
-            under_way = np.bincount(targets, chances * under_way[origins], states)
-            entered += under_way[channel]
-            under_way[channel] = 0
-        return entered
-
-    return np.array([entering(channel) for channel in channels]) * winning[channels] / winning[0]
+
+    def __init__(self, chances: dict[tuple[int, int], float]):
+        arrivals = defaultdict(dict)
+        for (origin, target), chance in chances.items():
+            arrivals[target][origin] = float(chance)
+        self.into, self.out_of, waiting = {}, defaultdict(dict), [WIN]
+        while waiting:
+            if (state := waiting.pop()) not in self.into:
+                self.into[state] = arrivals[state]
+                waiting += arrivals[state]
+                for origin, chance in arrivals[state].items():
+                    self.out_of[origin][state] = chance
+
+    def removal_effects(self) -> dict[int, float]:
+        """Removing a state loses exactly the wins that pass through it.
+
+        That is the chance of ever entering it times the chance of winning from there. Both follow
+        from the expected `visits` between states: among those that are left after elimination from
+        one inverse, and for the others by going back (Erisman and Tinney, 1975).
+        """
+        eliminated = self._eliminate()
+        place = {state: number for number, state in enumerate(self.into)}
+        steps = np.zeros((len(place), len(place)))
+        for target, origins in self.into.items():
+            steps[[place[origin] for origin in origins], place[target]] = list(origins.values())
+        inverse, derived = np.linalg.inv(np.eye(len(place)) - steps), {}
+
+        def visits(origin: int, target: int) -> float:
+            known = derived.get((origin, target))
+            return inverse[place[origin], place[target]] if known is None else known
+
+        for state, stays, into, out_of in reversed(eliminated):
+            for other in {*into, WIN}:
+                derived[state, other] = stays * sum(p * visits(n, other) for n, p in out_of.items())
+            for other in {*out_of, START}:
+                derived[other, state] = stays * sum(visits(other, n) * p for n, p in into.items())
+            derived[state, state] = stays * (1 + sum(visits(state, n) * p for n, p in into.items()))
+
+        states = {*place, *(state for state, *_ in eliminated)}
+        through = {n: visits(START, n) / visits(n, n) * visits(n, WIN) for n in states}
+        return {state: chance / visits(START, WIN) for state, chance in through.items()}
+
+    def _eliminate(self) -> list[tuple[int, float, dict, dict]]:
+        """Bypass the states with the fewest moves, until a matrix of the rest is cheaper and fits.
+
+        Gives each such state with the visits that one entry makes, and with its moves in and out.
+        """
+
+        def cost(state: int) -> int:
+            return len(self.into[state]) * len(self.out_of[state])
+
+        eliminated, queue = [], sorted((cost(n), n) for n in self.into.keys() - {START, WIN})
+        while queue:
+            listed, state = heapq.heappop(queue)
+            if cost(state) > listed:
+                heapq.heappush(queue, (cost(state), state))
+                continue
+            if len(queue) < MOST_MATRIX_CHANNELS and cost(state) * CELLS_PER_MOVE > len(queue) ** 2:
+                break
+            into, out_of = self.into.pop(state), self.out_of.pop(state)
+            into.pop(state, None)
+            stays = 1 / (1 - out_of.pop(state, 0.0))
+            for target in out_of:
+                del self.into[target][state]
+            for origin, arriving in into.items():
+                moves = self.out_of[origin]
+                del moves[state]
+                for target, leaving in out_of.items():
+                    moves[target] = moves.get(target, 0.0) + arriving * stays * leaving
+                    self.into[target][origin] = moves[target]
+            eliminated.append((state, stays, into, out_of))
+        return eliminated

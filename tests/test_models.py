@@ -49,11 +49,9 @@ def expected_credit(events):
             yield account_id, channel, holding, effect, won * effect / sum(effects.values())
 
 
-@pytest.fixture(params=["one matrix", "many tasks"])
+@pytest.fixture(params=[3_000, 2, 0], ids=["one matrix", "some eliminated", "all eliminated"])
 def either_solver(request, monkeypatch):
-    if request.param == "many tasks":
-        monkeypatch.setattr(attribution, "MOST_MATRIX_CHANNELS", 1)
-        monkeypatch.setattr(attribution, "CHANNELS_PER_TASK", 1)
+    monkeypatch.setattr(attribution, "MOST_MATRIX_CHANNELS", request.param)
 
 
 @pytest.mark.usefixtures("either_solver")
@@ -81,6 +79,24 @@ def test_a_dead_end_gets_exactly_nothing_and_an_account_without_wins_no_rows(mak
     ]
 
 
+def test_eliminating_among_many_channels_equals_one_inverse(make, monkeypatch):
+    chance = random.Random(1)
+    names = [str(number) for number in range(1_500)]
+    journeys = [["0"] * 1_000, ["1", "2"] * 500]
+    journeys += [[name, *chance.choices(names[:20], k=2), chance.choice(names)] for name in names]
+    records = (
+        {"user_id": user, "session_no": n, "channel": name, "conversions": n // len(way) * user % 2}
+        for user, way in enumerate(journeys)
+        for n, name in enumerate(way, start=1)
+    )
+    schema = "account_id string, user_id int, session_no int, channel string, conversions int"
+    visited = make.table(schema, records, account_id="a")
+    found = channel_attribution(visited).collect()
+    monkeypatch.setattr(attribution, "CELLS_PER_MOVE", 10**9)
+    assert len(found) == 1_500
+    assert_same(found, channel_attribution(visited).collect())
+
+
 def test_the_forecast_beats_last_week_on_held_out_days(spark, data_dir):
     forecasts = models.forecast_daily_sessions(spark, str(data_dir / "sf0.1"))
     days, forecast_error, baseline_error = forecast_errors(forecasts).groupBy().sum().first()
@@ -165,6 +181,13 @@ def test_an_outage_is_flagged_for_as_long_as_it_lasts_and_no_longer(make):
     }
 
 
+def test_a_small_accounts_silence_is_flagged_once_it_adds_up(make):
+    silent = traffic("silent", 5, 90, dict.fromkeys(range(28), 0), growth=1)
+    found = flagged(make, *silent, *traffic("one quiet day", 5, 90, {9: 0}, growth=1))
+    assert {("silent", age, "drop") for age in range(28)} <= found
+    assert all(name == "silent" and age < 31 for name, age, _ in found)
+
+
 def test_short_histories_and_days_without_a_value_are_judged_too(make):
     short = itertools.chain(*(traffic(f"short {age}", 200, 10, {age: 100}) for age in range(10)))
     *usual, first = traffic("blank", 200, 30, {})
