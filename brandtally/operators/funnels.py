@@ -109,7 +109,7 @@ def _as_hits(
     return matching.select(*keys, F.struct("ts", "event_id", "steps", *carry).alias("hit"))
 
 
-def _walk(hits: Column, done: Column) -> Column:
+def walk(hits: Column, done: Column) -> Column:
     """The hits that carry on a user who has `done` steps behind them; one hit per further step."""
 
     def advance(path: Column, hit: Column) -> Column:
@@ -129,7 +129,7 @@ def user_paths(hits: DataFrame, hot_users: HotKeys, step_count: int = MAX_STEPS)
     in_order = F.sort_array(F.collect_set("hit")).alias("hits")
 
     def thin_out(many: DataFrame) -> DataFrame:
-        walks = F.transform(F.lit(list(range(step_count))), lambda done: _walk(F.col("hits"), done))
+        walks = F.transform(F.lit(list(range(step_count))), lambda done: walk(F.col("hits"), done))
         useful = F.explode_outer(F.array_distinct(F.flatten(walks))).alias("hit")
         placed = many.distinct().orderBy(*keys, "hit.ts", "hit.event_id")
         placed = placed.withColumn("place", F.monotonically_increasing_id())
@@ -140,7 +140,7 @@ def user_paths(hits: DataFrame, hot_users: HotKeys, step_count: int = MAX_STEPS)
         return placed.drop("place")
 
     walkers = hot_users.route(hits, lambda few: few, thin_out).groupBy(*keys).agg(in_order)
-    paths = computed_once(walkers, path=_walk(F.col("hits"), F.lit(0)))
+    paths = computed_once(walkers, path=walk(F.col("hits"), F.lit(0)))
     return paths.where(F.size("path") > 0).drop("hits")
 
 

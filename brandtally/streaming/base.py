@@ -1,9 +1,9 @@
 """What the streaming jobs share.
 
 Marketing data arrives up to weeks late and must still correct the day it belongs to, so a watermark
-would either drop it or keep state for ever. These jobs keep their state in written tables instead;
-see `state`. Each table is published together with the id of its last batch, so a batch that is
-replayed after a crash changes nothing twice.
+would drop it. These jobs keep their results in written tables instead; see `state`. Each table is
+published together with the id of its last batch, so a batch that is replayed after a crash changes
+nothing twice.
 """
 
 from __future__ import annotations
@@ -13,6 +13,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from brandtally.runtime import default_settings
+
+# Keyed state is never evicted here, so it belongs on disk and not on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 class StreamJob(ABC):
     """A stream applied batch by batch to tables under `path`, where its checkpoint also lives.
@@ -24,14 +33,20 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The part of the job that runs in the streaming plan, where it can have keyed state."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch. Applying it again must change nothing."""
+        """Apply one prepared micro-batch. Applying it again must change nothing."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job with the arguments of `DataStreamWriter.trigger`, if any."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self.apply).start()
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
+        with default_settings(self.spark, STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Apply everything that has arrived, then stop."""

@@ -4,26 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandtally.operators.funnels import Step, step_hits, user_paths, validate_steps
+from brandtally.functions.days import week_of
+from brandtally.operators.funnels import Step, step_hits, user_paths, validate_steps, walk
 from brandtally.operators.sessions import USER
 from brandtally.operators.skew import HotKeys
+from brandtally.runtime import checkpoint, stack, staged
 from brandtally.streaming.base import StreamJob
-from brandtally.streaming.state import BatchKeys, EventJournal, UserRecords, user_key
+from brandtally.streaming.state import BatchKeys, EventJournal, Segments, user_key
+
+MOST_HELD_HITS = 200
 
 _USER = "account_id string, user_id string"
-_HIT = "ts timestamp_ntz, event_id bigint, steps int"
+_HIT_TYPES = {"ts": "timestamp_ntz", "event_id": "bigint", "steps": "int"}
+_HIT = ", ".join(f"{name} {kind}" for name, kind in _HIT_TYPES.items())
 
 
 class FunnelStream(StreamJob):
     """The path by which each user reached their furthest step.
 
-    An event that arrives late can give a use to later events that had none, so the journal keeps
-    all events that match a step. It cannot change a path before its own time. A batch therefore
-    walks again only for its own users, from their stored path and the journal's weeks since its
-    oldest event, and writes only the paths that changed.
+    A late event can give a use to later events that had none, so a path alone is not enough state.
+    Spark's state store holds for each user their earliest hit of the first step and up to
+    `MOST_HELD_HITS` hits of the others. A batch looks up just its own users there, walks their hits
+    and appends the paths to the progress table, which it does not read.
+
+    Hits of later steps also go to a journal. It serves the few users, such as crawlers, who have
+    more of them than their state holds.
     """
 
     def __init__(self, spark: SparkSession, path: str, steps: Sequence[Step]):
@@ -31,29 +39,35 @@ class FunnelStream(StreamJob):
         validate_steps(steps)
         self._steps = steps
         self._journal = EventJournal(spark, f"{path}/journal", f"{_USER}, {_HIT}", user_key())
-        # A user may have entered at any time, so progress is found by user alone.
-        schema = f"{_USER}, path array<struct<{_HIT}>>"
-        self._progress = UserRecords(
-            spark, f"{path}/progress", schema, [*USER, "path"], part=F.lit("all")
+        self._progress = _Progress(spark, f"{path}/paths")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The state of each user in the batch, and in rows of their own the hits to journal."""
+        hits = step_hits(stream, self._steps)
+        is_later, as_text = F.col("hit.steps") > 1, F.concat_ws(",", *_hit_fields())
+        # Below its capacity this sketch is an exact set. Unlike `collect_set` it never outgrows it.
+        held = F.expr(f"approx_top_k(later, {MOST_HELD_HITS + 1}, {MOST_HELD_HITS + 1})")["item"]
+        states = hits.withColumn("later", F.when(is_later, as_text)).groupBy(*USER).agg(
+            F.min(F.when(F.col("hit.steps") % 2 == 1, F.col("hit"))).alias("entry"),
+            held.alias("held"),
+            (F.count("later") > MOST_HELD_HITS).alias("overflowed"),
         )
+        known = F.array_append(F.transform(F.array_compact("held"), _parsed_hit), F.col("entry"))
+        path = walk(F.sort_array(F.array_distinct(known)), F.lit(0)).alias("path")
+        entered = states.where(F.isnotnull("entry")).select(*USER, "entry", "overflowed", path)
+        return stack(entered, hits.where(is_later))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Reading the batch is what updates the state store, so it is read exactly once.
+        rows = staged(batch, "funnel-batch")
         if self._progress.has_applied(batch_id):
             return
-        fresh = self._journal.admit(step_hits(batch, self._steps).select(*USER, "hit.*"), batch_id)
-        first_week = self._journal.first_week_of(batch_id)
-        if first_week is None:
-            return
-
-        users = BatchKeys(fresh)
-        recent = fresh.unionByName(self._journal.before(batch_id, first_week, users))
-        hits = recent.select(*USER, F.struct("ts", "event_id", "steps").alias("hit"))
-
-        def walk_again(before: DataFrame) -> DataFrame:
-            walked = before.select(*USER, F.explode("path").alias("hit"))
-            return user_paths(hits.unionByName(walked), HotKeys.of(recent, USER), len(self._steps))
-
-        self._progress.revise(users, walk_again, batch_id)
+        fresh = self._journal.admit(rows.where(F.isnotnull("hit")).select(*USER, "hit.*"), batch_id)
+        paths = rows.where("NOT overflowed").select(*USER, "path")
+        overflowed = rows.where("overflowed").select(*USER, "entry", user_key().alias("key"))
+        if not overflowed.isEmpty():
+            paths = paths.unionByName(self._from_journal(overflowed, fresh, batch_id))
+        self._progress.put(paths, batch_id)
 
     def read(self) -> DataFrame:
         return self._progress.read().select(
@@ -62,3 +76,47 @@ class FunnelStream(StreamJob):
             F.element_at("path", 1)["ts"].alias("entered_at"),
             F.element_at("path", -1)["ts"].alias("reached_at"),
         )
+
+    def _from_journal(self, users: DataFrame, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """These users' paths, from their stored ones and the weeks since their oldest new hit."""
+        keys = BatchKeys(users)
+        before = checkpoint(users.join(self._progress.read(keys), list(USER), "left"))
+        entries = before.where("NOT entry <=> path[0]").select(*USER, "entry.*")
+        new = stack(entries, keys.select(fresh).select(*USER, *_HIT_TYPES))
+        (first_week,) = new.agg(F.min(week_of("ts"))).first()
+        if first_week is None:
+            return before.select(*USER, "path")
+
+        recent = stack(new, self._journal.before(batch_id, first_week, keys))
+        walked = before.select(*USER, F.explode("path").alias("hit"))
+        hits = recent.select(*USER, F.struct(*_HIT_TYPES).alias("hit")).unionByName(walked)
+        paths = user_paths(hits, HotKeys.of(recent, USER), len(self._steps))
+        return paths.join(users, list(USER), "left_semi")
+
+
+class _Progress(Segments):
+    """Each user's `path` as the latest batch that had the user left it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{_USER}, path array<struct<{_HIT}>>, batch_id bigint, key bigint"
+        super().__init__(spark, path, schema, ["key"])
+
+    def put(self, paths: DataFrame, batch_id: int) -> None:
+        marks = {"batch_id": F.expr(f"{batch_id}L"), "key": user_key(), "part": F.lit("all")}
+        self._append(paths.withColumns(marks), batch_id)
+
+    def read(self, users: BatchKeys | None = None) -> DataFrame:
+        return self._current(keys=users).select(*USER, "path")
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by("path", "batch_id").alias("path"), F.max("batch_id").alias("batch_id")
+        return rows.groupBy(*self._order, *USER).agg(*latest)
+
+
+def _hit_fields() -> list[Column]:
+    return [F.col("hit")[name].cast("string") for name in _HIT_TYPES]
+
+
+def _parsed_hit(text: Column) -> Column:
+    fields = enumerate(_HIT_TYPES.items())
+    return F.struct(*(F.split(text, ",")[n].cast(kind).alias(name) for n, (name, kind) in fields))

@@ -61,7 +61,7 @@ class BatchKeys:
         return keys, keys.count()
 
 
-class _Segments:
+class Segments:
     """Rows by `part` and segment. A segment is named after its generation and its batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]):
@@ -110,7 +110,7 @@ class _Segments:
             self._table.replace_partitions(rows.orderBy(self._order), clear=crowded)
 
 
-class EventJournal(_Segments):
+class EventJournal(Segments):
     """The events that a job has seen, each once, so that a redelivery is noticed in any batch.
 
     Copies of an event have the same `ts` and `key`, so they are only looked for under those.
@@ -132,11 +132,6 @@ class EventJournal(_Segments):
             self._append(fresh, batch_id)
         return self._table.read(lambda _, segment: segment == f"0-{batch_id}")
 
-    def first_week_of(self, batch_id: int) -> date | None:
-        """The Monday of the oldest week in which a batch brought new events, if it brought any."""
-        weeks = [week for week, segment in self._table.partitions() if segment == f"0-{batch_id}"]
-        return date.fromisoformat(min(weeks)) if weeks else None
-
     def before(self, batch_id: int, first_week: date, keys: BatchKeys) -> DataFrame:
         """The events with these keys that earlier batches brought, from a week on."""
 
@@ -154,7 +149,7 @@ class EventJournal(_Segments):
         return BatchKeys(arrived).select(stored)
 
 
-class DailyTotals(_Segments):
+class DailyTotals(Segments):
     """A table of sums by `keys`, which include `date`, to which each batch adds its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -173,7 +168,7 @@ class DailyTotals(_Segments):
         return rows.groupBy(self._order).agg(*sums)
 
 
-class UserRecords(_Segments):
+class UserRecords(Segments):
     """Records of users that later events may supersede, which a row marked `withdrawn` then says.
 
     The columns in `version` must tell a record from all others that the table ever holds, and its

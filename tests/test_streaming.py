@@ -13,7 +13,7 @@ from brandtally.operators.sessions import sessions
 from brandtally.queries.agency import PURCHASE_FUNNEL
 from brandtally.sources.tables import Tables
 from brandtally.storage.published import PublishedTable
-from brandtally.streaming import state
+from brandtally.streaming import funnel, state
 from brandtally.streaming.connector_lines import ConnectorLineStream
 from brandtally.streaming.funnel import FunnelStream
 from brandtally.streaming.restatements import RestatementStream
@@ -23,6 +23,8 @@ from tests.brute_force import path_through, random_events, timelines
 from tests.payloads import line, search_page
 from tests.support import TODAY, after, assert_same, march, plan_of, rows
 
+PRODUCT = [("page_location", "/products/1")]
+
 
 @pytest.fixture
 def path(tmp_path):
@@ -114,23 +116,29 @@ def test_withdrawn_sessions_stay_gone_through_folds(spark, make, path, monkeypat
 
 
 @pytest.mark.parametrize(
-    "new_job",
-    [EventReportStream, SessionStream, lambda *place: FunnelStream(*place, PURCHASE_FUNNEL)],
+    ("new_job", "fewest", "most"),
+    [
+        (EventReportStream, 5, 15),
+        (SessionStream, 5, 15),
+        (lambda *place: FunnelStream(*place, PURCHASE_FUNNEL), 1, 1),
+    ],
     ids=["events", "sessions", "funnel"],
 )
-def test_a_late_batch_of_one_user_writes_only_that_users_rows(spark, make, tables, path, new_job):
+def test_a_late_batch_of_one_user_writes_only_that_users_rows(
+    spark, make, tables, path, deliver, new_job, fewest, most
+):
     def rows_ever_written():
         return sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
 
     job, history = new_job(spark, path), tables["web_events"]
-    job.apply(history, 0)
+    job.catch_up(deliver("web_events", history))
     before = rows_ever_written()
     known = history.where("user_id IS NOT NULL AND event = 'add_to_cart'").first()
     moments = [known.ts, *(after(weeks=-weeks) for weeks in (4, 6, 8, 10))]
     late = ({"event_id": -number, "ts": ts} for number, ts in enumerate(moments, start=1))
     user = {"account_id": known.account_id, "user_id": known.user_id}
-    job.apply(make.events(*late, params=[("page_location", "/products/1")], **user), 1)
-    assert before > 1_000 and 5 <= rows_ever_written() - before <= 15
+    job.catch_up(deliver("web_events", make.events(*late, params=PRODUCT, **user)))
+    assert before > 1_000 and fewest <= rows_ever_written() - before <= most
 
 
 def test_event_counts(spark, path, events, feed_events):
@@ -162,8 +170,11 @@ def test_a_late_event_unites_sessions_across_weeks(spark, make, path, deliver):
     assert old_week and set(old_week) < set(job.read().inputFiles())
 
 
-@pytest.mark.usefixtures("with_and_without_hot_keys")
-def test_funnel_progress(spark, path, events, feed_events):
+@pytest.mark.parametrize(("held", "hot"), [(200, False), (12, False), (12, True)])
+def test_funnel_progress(spark, path, events, feed_events, monkeypatch, request, held, hot):
+    monkeypatch.setattr(funnel, "MOST_HELD_HITS", held)
+    if hot:
+        request.getfixturevalue("busy_keys_are_hot")
     job = feed_events(lambda: FunnelStream(spark, path, PURCHASE_FUNNEL))
     expected = [
         (*user, len(way), way[0]["ts"], way[-1]["ts"])
@@ -173,13 +184,38 @@ def test_funnel_progress(spark, path, events, feed_events):
     assert_same(job.read().collect(), expected)
 
 
-def test_a_late_entry_gives_a_use_to_events_that_had_none(spark, make, path, deliver):
+def test_a_batch_of_many_users_scans_no_progress_table(spark, make, path, deliver, monkeypatch):
+    def arrive(event, first_id):
+        own = ({"user_id": str(n), "event_id": first_id + n} for n in range(1_500))
+        moment = after(microseconds=first_id)
+        stream = deliver("web_events", make.events(*own, event=event, ts=moment, params=PRODUCT))
+        query = job.start(stream, availableNow=True)
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]
+
+    def noting(table, *arguments):
+        scanned.add(Path(table.path).name)
+        return read(table, *arguments)
+
+    job, read, scanned = FunnelStream(spark, path, PURCHASE_FUNNEL), PublishedTable.read, set()
+    arrive("add_to_cart", 2_000)
+    monkeypatch.setattr(PublishedTable, "read", noting)
+    store = arrive("page_view", 1)
+    assert scanned == {"journal"} and store["numRowsTotal"] == 1_500
+    assert "rocksdbGetCount" in store["customMetrics"]
+    assert rows(job.read(), "steps_reached", "reached_at") == [(2, after(milliseconds=2))] * 1_500
+
+
+@pytest.mark.parametrize("held", [200, 1])
+def test_a_late_entry_gives_a_use_to_events_that_had_none(
+    spark, make, path, deliver, monkeypatch, held
+):
     def arrive(**days):
-        product = [("page_location", "/products/1")]
         batch = ({"event": name, "event_id": d, "ts": after(days=d)} for name, d in days.items())
-        job.catch_up(deliver("web_events", make.events(*batch, params=product)))
+        job.catch_up(deliver("web_events", make.events(*batch, params=PRODUCT)))
         return rows(job.read(), "steps_reached", "entered_at")
 
+    monkeypatch.setattr(funnel, "MOST_HELD_HITS", held)
     job = FunnelStream(spark, path, PURCHASE_FUNNEL)
     assert arrive(add_to_cart=10, page_view=20, begin_checkout=30) == [(1, after(days=20))]
     assert arrive(page_view=0) == [(3, after())]
