@@ -6,11 +6,13 @@ add rows of two reports; `core` holds a source's exact totals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from brandtally.functions.parsing import to_number, with_exact_numbers
+from brandtally.functions.parsing import exact_values, to_number
 from brandtally.runtime import built_once
 
 CORE = "core"
@@ -43,17 +45,21 @@ FACT_COLUMNS = tuple(FACT_TYPES)
 FACT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FACT_TYPES.items())
 
 
-def parse_extras(facts: DataFrame) -> DataFrame:
-    """Turn `extras` held as JSON text into a map. Queries that use no extras never pay for it."""
+def parse_extras(facts: DataFrame, dimensions: Sequence[str] = ()) -> DataFrame:
+    """Turn `extras` held as JSON text into a map. Queries that use no extras never pay for it.
+
+    A number's exponent is written out, so that it can be summed. Under the keys that a query uses
+    as `dimensions` it stays, since those group and match by the text that is stored.
+    """
     if not isinstance(facts.schema["extras"].dataType, StringType):
         return facts
-    return facts.withColumn("extras", _parsed_extras())
+    return facts.withColumn("extras", _parsed_extras(*dimensions))
 
 
 @built_once
-def _parsed_extras() -> Column:
+def _parsed_extras(*as_spelled: str) -> Column:
     text = F.col("extras")
-    parsed = F.from_json(with_exact_numbers(text), FACT_TYPES["extras"])
+    parsed = exact_values(text, lambda json: F.from_json(json, FACT_TYPES["extras"]), as_spelled)
     # Most core rows have no extras, and starting a parser costs more than the parsing.
     return F.when(text == "{}", F.create_map()).otherwise(parsed)
 

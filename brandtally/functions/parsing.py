@@ -10,12 +10,14 @@ from __future__ import annotations
 import json
 import math
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from brandtally.runtime import using
+
 _DECIMAL = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)\z"
 _WHOLE = r"\A[+-]?(\d++(\.0*+)?|\.0++)\z"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
@@ -57,31 +59,72 @@ def to_day(text: Column) -> Column:
 
 def decimal_text(number: Column) -> Column:
     """A number as the text that `to_number` reads back. A plain cast may give an exponent."""
-    return F.transform(F.array(number.cast("string")), _without_exponent)[0]
+    return using(number.cast("string"), _without_exponent)
+
+
+def parse_json(
+    text: Column, layout: str, required: Sequence[str] = (), exact_numbers: bool = True
+) -> Column:
+    """`text` as a value of the type `layout`, whose leaves are strings, with its `required` fields.
+
+    It is null unless the text is exactly one such JSON value. A caller that uses no numbers saves
+    the search for them by turning `exact_numbers` off.
+    """
+
+    def read(prepared: Column) -> Column:
+        return _whole_value(prepared, layout, required)
+
+    if not exact_numbers:
+        return read(text)
+    if isinstance(DataType.fromDDL(layout), MapType):
+        return exact_values(text, read)
+    quoted = _quoting_numbers(text, _without_exponent)
+    return read(F.when(text.rlike(_ENDANGERED_NUMBER), quoted).otherwise(text))
 
 
-def with_exact_numbers(text: Column) -> Column:
+def exact_values(
+    text: Column, read: Callable[[Column], Column], as_spelled: Sequence[str] = ()
+) -> Column:
+    """The map of texts that `read` makes of a JSON object, with no digit of a number changed.
+
+    A value that is itself an object or an array stays JSON with its numbers as they were written.
+    So does a number under one of the keys `as_spelled`, even if it has an exponent.
+    """
+
+    def restored(key: Column, value: Column) -> Column:
+        number = F.replace(value, F.lit(_MARKER))
+        return (
+            F.when(~value.contains(_MARKER), value)
+            .when(~value.startswith(_MARKER), F.regexp_replace(value, f'"{_MARKER}(.*?)"', "$1"))
+            .when(key.isin(list(as_spelled)), number)
+            .otherwise(using(number, _without_exponent))
+        )
+
+    marked = _quoting_numbers(text, lambda number: F.concat(F.lit(_MARKER), number))
+    exact = F.transform_values(read(marked), restored)
+    return F.when(text.rlike(_ENDANGERED_NUMBER), exact).otherwise(read(text))
+
+
+def _quoting_numbers(text: Column, spell: Callable[[Column], Column]) -> Column:
     """JSON text in which numbers are quoted wherever reading them would change their digits."""
 
     def quote(piece: Column) -> Column:
-        quoted = F.concat(F.lit('"'), _without_exponent(piece), F.lit('"'))
         is_endangered = piece.rlike(_JSON_NUMBER) & ~piece.rlike(rf"\A(?:{_SURVIVING})\z")
+        quoted = F.concat(F.lit('"'), spell(piece), F.lit('"'))
         return F.when(is_endangered, quoted).otherwise(piece)
 
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(_JSON_PIECE), 0), quote)
-    return F.when(text.rlike(_ENDANGERED_NUMBER), F.array_join(pieces, "")).otherwise(text)
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_JSON_PIECE), 0), quote), "")
 
 
-def parse_json(text: Column, layout: str, required: Sequence[str] = ()) -> Column:
-    """`text` as a value of the type `layout`, whose leaves are strings, with its `required` fields.
+def _whole_value(text: Column, layout: str, required: Sequence[str]) -> Column:
+    """On its own `from_json` returns what it could salvage and ignores all after the first value.
 
-    It is null unless the text is exactly one such JSON value. On its own `from_json` returns what
-    it could salvage and ignores anything after the first value. So the text is read as the first
-    element of an array, and a marker that no text can guess must arrive as the second.
+    So the text is read as the first element of an array, and a marker that no text can guess must
+    arrive as the second.
     """
     marker, path = _marker_as(DataType.fromDDL(layout))
     opening, closing = f'{{"{_MARKER}":[', f",{json.dumps(marker)}]}}"
-    wrapped = F.concat(F.lit(opening), with_exact_numbers(text), F.lit(closing))
+    wrapped = F.concat(F.lit(opening), text, F.lit(closing))
     parsed = F.from_json(wrapped, f"{_MARKER} array<{layout}>, corrupt string", _STANDARD_JSON)
 
     def only_value(result: Column) -> Column:
@@ -93,8 +136,7 @@ def parse_json(text: Column, layout: str, required: Sequence[str] = ()) -> Colum
             intact &= value[name].isNotNull()
         return F.when(intact, value)
 
-    # The lambda names the parsed document, so that it is parsed once however often it is used.
-    return F.transform(F.array(parsed), only_value)[0]
+    return using(parsed, only_value)
 
 
 def _marker_as(kind: DataType) -> tuple[object, list]:

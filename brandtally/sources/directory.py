@@ -24,7 +24,7 @@ def listed_accounts(listings: DataFrame) -> DataFrame:
     """
 
     def entries(source: str, layout: str, array: str) -> DataFrame:
-        found: Column = parse_json(F.col("payload"), layout)[array]
+        found: Column = parse_json(F.col("payload"), layout, exact_numbers=False)[array]
         of_source = listings.where(F.col("source") == source)
         return of_source.select("login", "source", F.explode(found).alias("entry"))
 
