@@ -95,6 +95,14 @@ class Source:
     def native(self, name: str) -> str:
         return self.native_names.get(name, name)
 
+    def native_fields(self, report: str, measures: Sequence[str] | None = None) -> list[str]:
+        """What to ask the platform for: a report's date and dimensions, and some or all metrics."""
+        shape = self.report(report)
+        offered = (*shape.metrics, *shape.non_additive)
+        if unknown := [name for name in measures or () if name not in offered]:
+            raise ValueError(f"unknown metrics {unknown} for {report}; choose from {list(offered)}")
+        return [self.native(name) for name in ("date", *shape.dimensions, *(measures or offered))]
+
     def report(self, name: str) -> Report:
         if name not in self.report_names:
             raise ValueError(
@@ -112,6 +120,12 @@ class Catalog:
     def __iter__(self) -> Iterator[Source]:
         return iter(self._sources.values())
 
+    @property
+    def extras(self) -> list[str]:
+        """Every declared field that is no core column of the fact table."""
+        declared = dict.fromkeys(name for _, report in self.shapes() for name in report.fields)
+        return [name for name in declared if name not in (*CORE_DIMENSIONS, *CORE_METRICS)]
+
     def including(self, *sources: Source) -> Catalog:
         """A catalog that also knows `sources`; one with a known name takes that one's place."""
         return Catalog(*self, *sources)

@@ -30,6 +30,17 @@ def time_slot(column: str, seconds: int) -> Column:
     return F.expr(f"CAST({column} - TIMESTAMP_NTZ '0001-01-01' AS BIGINT) DIV {seconds}")
 
 
+def day_bit(column: str) -> Column:
+    """A date as a bit of its month's bitmap; the lowest bit is the first of the month."""
+    return F.expr(f"shiftleft(1, day({column}) - 1)")
+
+
+def days_in(month: str, bits: str) -> Column:
+    """The days that a month's bitmap holds, ascending."""
+    offsets = f"filter(sequence(0, 30), n -> getbit({bits}, n) = 1)"
+    return F.expr(f"transform({offsets}, n -> date_add({month}, n))")
+
+
 def missing_days(first: Column, last: Column, present: Column) -> Column:
     """The days from `first` to `last` that are not in the array `present`, ascending."""
     return F.array_except(F.sequence(first, last), present)

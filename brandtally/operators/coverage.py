@@ -1,7 +1,8 @@
 """Which days each account has data for, and which it lacks.
 
-Rows are reduced to sets of days where they are read. Such a set is bounded by the calendar, however
-many rows an account has.
+Rows are reduced where they are read, to a bitmap of days and a count for each account, report and
+month. Every function here takes either fact rows or that summary, which a fact table keeps up to
+date: given `FactTable.coverage()`, none of them reads a fact row.
 """
 
 from __future__ import annotations
@@ -14,19 +15,59 @@ from pyspark.sql import functions as F
 
 from brandtally.dates import DateRange
 from brandtally.facts import ACCOUNT, core_rows, in_report, report_name
-from brandtally.functions.days import day_list, missing_days
+from brandtally.functions.aggregates import total
+from brandtally.functions.days import day_bit, day_list, days_in, missing_days, month_of
+from brandtally.runtime import stack
+
+COVERAGE_SCHEMA = (
+    "source string, report string, account_id string, account_name string, month date,"
+    " row_count bigint, first_date date, latest_date date, day_bits int"
+)
+
+
+def monthly_coverage(facts: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
+    """The summary of `COVERAGE_SCHEMA`: per report, account name and month its span and days."""
+    keys = ["source", report_name(), "account_id", "account_name", "month", *apart_by]
+    return spans(facts, keys, F.bit_or("day_bits").alias("day_bits"))
 
 
 def spans(facts: DataFrame, keys: Sequence[str | Column], *more: Column) -> DataFrame:
     """`row_count`, `first_date`, `latest_date` and any `more` aggregates per group."""
-    return facts.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("latest_date"),
+    return _as_summary(facts).groupBy(*keys).agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("first_date").alias("first_date"),
+        F.max("latest_date").alias("latest_date"),
         *more,
     )
 
 
+def _as_summary(rows: DataFrame) -> DataFrame:
+    """A summary as it is, or each fact row as the summary of itself."""
+    if "day_bits" in rows.columns:
+        return rows
+    day = F.col("date")
+    span = {"row_count": F.lit(1), "first_date": day, "latest_date": day}
+    return rows.withColumns(span | {"month": month_of(day), "day_bits": day_bit("date")})
+
+
+def _meets(dates: DateRange) -> Column:
+    return F.expr(f"latest_date >= DATE '{dates.start}' AND first_date <= DATE '{dates.end}'")
+
+
+def _all_days() -> Column:
+    """The days of a group of summary rows that has at most one for each month."""
+    return F.flatten(F.collect_list(days_in("month", "day_bits")))
+
+
+def _day_sets(rows: DataFrame, keys: Sequence[str], dates: DateRange | None = None) -> DataFrame:
+    """Per group its `days` with data, of `dates` or of all time. The calendar bounds that set."""
+    days = _all_days()
+    if dates is not None:
+        days = F.filter(days, lambda day: day.between(dates.start, dates.end))
+    months = _as_summary(rows).groupBy(*keys, "month").agg(F.bit_or("day_bits").alias("day_bits"))
+    return months.groupBy(*keys).agg(days.alias("days"))
+
+
 def report_spans(facts: DataFrame) -> DataFrame:
     """The span of every loaded report."""
     return spans(facts, ["source", report_name()])
@@ -37,19 +78,22 @@ def account_spans(facts: DataFrame, source: str | None = None) -> DataFrame:
     return spans(core_rows(facts, source), [*ACCOUNT, "account_name"])
 
 
-def _day_sets(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(*ACCOUNT).agg(F.collect_set("date").alias("days"))
-
-
 def account_history(facts: DataFrame, source: str | None = None) -> DataFrame:
     """`account_spans` with `missing`, the days inside a span without a core row under any name."""
-    own_days = F.collect_set("date").alias("days")
-    named = spans(core_rows(facts, source), [*ACCOUNT, "account_name"], own_days)
+    months = monthly_coverage(core_rows(facts, source)).repartition(*ACCOUNT)
+    named = spans(months, [*ACCOUNT, "account_name"], _all_days().alias("days"))
     days = F.flatten(F.collect_set("days").over(Window.partitionBy(*ACCOUNT)))
     missing = missing_days(F.col("first_date"), F.col("latest_date"), days)
     return named.withColumn("missing", missing).drop("days")
 
 
+def missing_history(facts: DataFrame) -> DataFrame:
+    """One row per account and `date` without a core row, between its first and latest with one."""
+    days = F.col("days")
+    missing = missing_days(F.array_min(days), F.array_max(days), days)
+    return _day_sets(core_rows(facts), ACCOUNT).select(*ACCOUNT, F.explode(missing).alias("date"))
+
+
 def history_gaps(facts: DataFrame, source: str | None = None, examples: int = 5) -> DataFrame:
     """Accounts with holes in their own history: how many days, and the earliest few of them."""
     history = account_history(facts, source).where(F.size("missing") > 0)
@@ -68,23 +112,48 @@ def date_gaps(facts: DataFrame, dates: DateRange) -> DataFrame:
 
     A row with a null `account_id` stands for all accounts of the report together.
     """
-    seen = facts.select(
-        "source", report_name(), "account_id", F.when(dates.holds(), F.col("date")).alias("date")
-    ).distinct()
-    of_account_and_source = F.explode(F.array("account_id", F.lit(None)))
+    own_and_all = F.explode(F.array("account_id", F.lit(None)))
+    scopes = facts.withColumn("report", report_name()).withColumn("account_id", own_and_all)
     missing = missing_days(F.lit(dates.start), F.lit(dates.end), F.col("days"))
+    return _day_sets(scopes, ["source", "report", "account_id"], dates).select(
+        "source",
+        "report",
+        "account_id",
+        F.lit(dates.days).alias("days_requested"),
+        F.size("days").alias("days_with_data"),
+        day_list(missing).alias("missing_dates"),
+    )
+
+
+def coverage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The reports and accounts that gained or lost days between two states of the facts.
+
+    A restatement clears every day that its load has no rows for, so a broken extract shows up here
+    as `lost_dates`, whatever status its run has.
+    """
+    keys, sides = ["source", "report", "account_id"], {"before": before, "after": after}
+    marked = (
+        _as_summary(rows).select(
+            "source", report_name(), "account_id", "month",
+            F.col("day_bits").alias(side),
+            F.col("row_count").alias(f"rows_{side}"),
+        )
+        for side, rows in sides.items()
+    )
+    row_counts = [total(f"rows_{side}").alias(f"rows_{side}") for side in sides]
+    lost = F.sort_array(F.flatten(F.collect_list(days_in("month", "before & ~after"))))
     return (
-        seen.withColumn("account_id", of_account_and_source)
-        .groupBy("source", "report", "account_id")
-        .agg(F.collect_set("date").alias("days"))
-        .select(
-            "source",
-            "report",
-            "account_id",
-            F.lit(dates.days).alias("days_requested"),
-            F.size("days").alias("days_with_data"),
-            day_list(missing).alias("missing_dates"),
+        stack(*marked)
+        .groupBy(*keys, "month")
+        .agg(*row_counts, *(F.coalesce(F.bit_or(side), F.lit(0)).alias(side) for side in sides))
+        .groupBy(keys)
+        .agg(
+            *row_counts,
+            F.expr("sum(bit_count(after & ~before))").alias("days_gained"),
+            F.size(lost).cast("bigint").alias("days_lost"),
+            day_list(lost).alias("lost_dates"),
         )
+        .where("days_gained + days_lost > 0")
     )
 
 
@@ -94,8 +163,9 @@ def completeness(accounts: DataFrame, facts: DataFrame, report: str, dates: Date
     The check is per account because one account's hole hides behind the days of the others.
     """
     days = F.coalesce("days", F.array())
+    present = _day_sets(_as_summary(facts).where(in_report(report) & _meets(dates)), ACCOUNT, dates)
     return (
-        accounts.join(_day_sets(facts.where(in_report(report) & dates.holds())), [*ACCOUNT], "left")
+        accounts.join(present, list(ACCOUNT), "left")
         .withColumns(
             {
                 "days_with_data": F.size(days),
@@ -124,9 +194,8 @@ def backfill_ranges(facts: DataFrame, chunk_days: int, window_start: date) -> Da
     """
     by_account = Window.partitionBy(*ACCOUNT)
     holes = (
-        core_rows(facts)
-        .select(*ACCOUNT, "date")
-        .distinct()
+        _day_sets(core_rows(facts), ACCOUNT)
+        .select(*ACCOUNT, F.explode("days").alias("date"))
         .select(
             *ACCOUNT,
             F.date_add("date", 1).alias("first"),

@@ -1,4 +1,7 @@
-"""Dashboard views of sources, accounts and reports."""
+"""Dashboard views of sources, accounts and reports.
+
+As `facts`, each takes fact rows or their summary, `FactTable.coverage()`, with the same result.
+"""
 
 from __future__ import annotations
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from brandtally.catalog import BUILT_IN, Catalog
 from brandtally.choices import Unmatched
 from brandtally.dates import DateRange, resolve_range
-from brandtally.facts import ACCOUNT, CORE, CORE_DIMENSIONS, CORE_METRICS, core_rows
+from brandtally.facts import ACCOUNT, CORE, CORE_DIMENSIONS, CORE_METRICS, core_rows, parse_extras
 from brandtally.functions.rates import RATES
 from brandtally.functions.text import mentions
 from brandtally.operators import metrics as metric_operators
 from brandtally.operators.coverage import completeness, completeness_verdict
 from brandtally.operators.skew import number_rows
+from brandtally.storage.fact_table import FactTable
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class MetricResult:
     report: str
     dates: DateRange
     previous_dates: DateRange | None
-    facts: DataFrame = field(repr=False)
+    coverage: DataFrame = field(repr=False)
     core_in_scope: DataFrame = field(repr=False)
 
     def ordered(self) -> DataFrame:
@@ -88,11 +89,11 @@ class MetricResult:
 
     def _completeness(self, *columns: str) -> DataFrame:
         accounts = self.core_in_scope.select(*columns).distinct()
-        return completeness(accounts, self.facts, self.report, self.dates)
+        return completeness(accounts, self.coverage, self.report, self.dates)
 
 
 def query_metrics(
-    facts: DataFrame,
+    facts: DataFrame | FactTable,
     fields: Sequence[str],
     *,
     today: date,
@@ -116,6 +117,9 @@ def query_metrics(
     fields. `compare` names a comparison mode; it drops `date`, since single days cannot be matched
     across periods.
 
+    `facts` are fact rows, whose extras may be JSON text, or a warehouse's table. Of that only the
+    columns of the fields are read, and brands and completeness come from its coverage summary.
+
     Raises `ValueError`, naming the valid choices, for anything unknown and for a reversed range.
     For a brand that matches nothing it is an `Unmatched`, which holds all known brands.
     """
@@ -127,13 +131,20 @@ def query_metrics(
     dimensions, metrics = roles.split(fields)
     roles.require_dimensions(filters or {})
 
+    if isinstance(facts, FactTable):
+        release = facts.release
+        coverage = facts.coverage(reports=[CORE, report], release=release)
+        span = DateRange((previous or dates).start, dates.end)
+        facts = facts.scan(sources, [report], span, release)
+    else:
+        coverage = facts = parse_extras(facts, [*dimensions, *(filters or ())])
     chosen = metric_operators.select_facts(facts, report, sources, filters)
-    in_scope = core_rows(facts)
+    in_scope = core_rows(coverage)
     if sources or report != CORE:
         in_scope = in_scope.where(F.col("source").isin(roles.sources))
     if brand:
         of_brand = mentions(F.col("account_name"), F.lit(brand))
-        names = _brand_names(facts, brand)
+        names = _brand_names(coverage, brand)
         chosen, in_scope = chosen.where(of_brand), in_scope.where(of_brand)
 
     if previous is None:
@@ -148,7 +159,7 @@ def query_metrics(
     suffixes = metric_operators.COMPARISON_SUFFIXES if previous else [""]
     asked = (name + suffix for name in fields for suffix in suffixes)
     rows = rows.select(*(name for name in asked if name in rows.columns))
-    return MetricResult(rows, tuple(dimensions), report, dates, previous, facts, in_scope)
+    return MetricResult(rows, tuple(dimensions), report, dates, previous, coverage, in_scope)
 
 
 @dataclass(frozen=True)

@@ -53,7 +53,7 @@ def onboard_accounts(spark: SparkSession, folder: str, today: date = TODAY) -> D
 
     keys = [*ACCOUNT, "account_name", "report"]
     sums = (F.sum(name).alias(name) for name in ("sessions", "clicks", "conversions"))
-    reports = spans(warehouse.facts.read(), keys, *sums)
+    reports = spans(warehouse.facts.scan(), keys, *sums)
     onboarded = F.isnotnull("history_loaded").alias("onboarded")
     flagged = reports.join(warehouse.settings.read(), list(ACCOUNT), "left")
     return flagged.select(*keys, onboarded, *reports.drop(*keys).columns)

@@ -59,7 +59,7 @@ def sync_window(today: date) -> DateRange:
 
 def ask(tables: Tables, today: date, *fields: str, **options) -> MetricResult:
     """`query_metrics` on the stored facts, with the agency's catalog."""
-    return query_metrics(tables.facts, fields, today=today, catalog=CATALOG, **options)
+    return query_metrics(tables["daily_facts"], fields, today=today, catalog=CATALOG, **options)
 
 
 def new_warehouse(tables: Tables, clock: Callable[[], datetime] = utc_now) -> Warehouse:

@@ -28,7 +28,7 @@ def build_search_reports(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     facts = new_warehouse(tables).facts
     facts.load(search_reports.search_reports(tables["search_log"], tables["account_settings"]))
-    return from_facts(facts.read(), GSC.reports, SEARCH_VALUES)
+    return from_facts(facts.scan(), GSC.reports, SEARCH_VALUES)
 
 
 def adhoc_search_report(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:

@@ -23,7 +23,7 @@ def stream_restatements(spark: SparkSession, folder: str) -> DataFrame:
     job = RestatementStream(warehouse, lambda: tables["report_pages"], tables["account_settings"])
     job.catch_up(tables.stream("report_loads"))
     winners, day = job.winners(), ["source", "report", "date"]
-    loaded = daily_summary(warehouse.facts.read().join(winners, day, "left_semi"))
+    loaded = daily_summary(warehouse.facts.scan().join(winners, day, "left_semi"))
     return winners.join(loaded, day, "left").fillna(0, ["row_count", "accounts"])
 
 

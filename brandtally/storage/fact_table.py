@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandtally.catalog import IDENTIFIER, require_identifiers
+from brandtally.catalog import BUILT_IN, IDENTIFIER, Catalog, require_identifiers
 from brandtally.dates import DateRange
 from brandtally.facts import FACT_COLUMNS, FACT_SCHEMA, parse_extras, report_name
 from brandtally.functions.aggregates import any_of
 from brandtally.functions.days import month_of
+from brandtally.operators.coverage import COVERAGE_SCHEMA, monthly_coverage
 from brandtally.operators.skew import join_lookup
-from brandtally.runtime import built_once
-from brandtally.storage.published import PublishedTable, no_partition
+from brandtally.runtime import built_once, stack
+from brandtally.storage.extras_columns import ExtrasColumns
+from brandtally.storage.files import Folder
+from brandtally.storage.published import (
+    PartitionFilter,
+    PublishedTable,
+    every_partition,
+    no_partition,
+)
+from brandtally.storage.summaries import Summaries
+
+log = logging.getLogger(__name__)
 
 _SHAPE = ("source", "report")
 _PARTITION_BY = (*_SHAPE, "month")
@@ -23,6 +38,7 @@ _STORED_SCHEMA = f"{FACT_SCHEMA}, month date, odd_shape struct<source string, re
 # Imported rows may have names that no catalog accepts and no folder can bear. They share the
 # partition called this and keep their names in `odd_shape`.
 _ODD = "-"
+_COLUMNS_FILE = "_extras.json"
 
 
 def _is_odd(source: str, *_: str) -> bool:
@@ -52,10 +68,20 @@ class Slice:
 
 
 class FactTable:
-    """Fact rows in Parquet, partitioned by source, report and month and sorted by date."""
+    """Fact rows in Parquet, partitioned by source, report and month and sorted by date.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.files = PublishedTable(spark, path, _STORED_SCHEMA, _PARTITION_BY)
+    The extras that the `catalog` declares when the table is first used get columns of their own.
+    Those declared later stay in the map, with the same results. Every write also leaves a summary
+    of the days that it holds, which `coverage` reads.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, catalog: Catalog = BUILT_IN):
+        self._spark, self._path, self._declared = spark, path, catalog.extras
+
+    @cached_property
+    def files(self) -> PublishedTable:
+        schema = ", ".join((_STORED_SCHEMA, *(f"{name} string" for name in self._extras.names)))
+        return PublishedTable(self._spark, self._path, schema, _PARTITION_BY)
 
     @property
     def release(self) -> int:
@@ -71,40 +97,52 @@ class FactTable:
     ) -> DataFrame:
         """The rows of some sources, reports and dates, or of all; no other folder is listed.
 
-        `release` reads the table as a past write left it.
+        They are exactly as they were written. `release` reads the table as a past write left it.
         """
+        stored = self._stored(sources, reports, dates, release)
+        return stored.withColumn("extras", self._extras.whole_map()).selectExpr(*FACT_COLUMNS)
 
-        def wanted(source: str, report: str, month: str) -> bool:
-            return (
-                not _is_odd(source)
-                and (not sources or source in sources)
-                and (not reports or report in reports)
-                and (dates is None or _touches_month(dates, month))
-            )
+    def scan(
+        self,
+        sources: Sequence[str] = (),
+        reports: Sequence[str] = (),
+        dates: DateRange | None = None,
+        release: int | None = None,
+    ) -> DataFrame:
+        """Like `read`, for queries: `extras` has every declared key and no other, null if absent.
 
+        A query then reads only the keys that it uses, and its filters on them reach Parquet.
+        """
+        stored = self._stored(sources, reports, dates, release)
+        extras = self._extras.map_of(self._declared) if self._declared else F.col("extras")
+        return stored.withColumn("extras", extras).selectExpr(*FACT_COLUMNS)
+
+    def coverage(
+        self, sources: Sequence[str] = (), reports: Sequence[str] = (), release: int | None = None
+    ) -> DataFrame:
+        """The `monthly_coverage` of some sources and reports, without reading a fact row."""
         release = self.release if release is None else release
-        rows = self.files.read(wanted, release)
-        if self.files.folders(_is_odd, release):
-            odd = self.files.read(_is_odd, release).drop(*_SHAPE).select("*", "odd_shape.*")
-            for column, names in zip(_SHAPE, (sources, reports), strict=True):
-                odd = odd.where(F.col(column).isin(list(names))) if names else odd
-            rows = rows.unionByName(odd)
-        rows = rows.drop("month", "odd_shape")
-        return rows if dates is None else rows.where(dates.holds())
+        chosen = _partitions_of(sources, reports)
+        rows = self._coverage.read(lambda *values: _is_odd(*values) or chosen(*values), release)
+        return _of_shapes(rows, sources, reports)
 
     def load(self, rows: DataFrame) -> int:
         """Make `rows` the whole table and return the new release's number.
 
         Rows without a report become core rows, and extras may be JSON text.
         """
-        return self.files.overwrite(_laid_out(rows.withColumn("report", report_name()))).number
+        named = rows.withColumn("report", report_name()).selectExpr(*FACT_COLUMNS)
+        return self._publish(named, every_partition)
 
-    def replace(self, slices: Sequence[Slice], rows: DataFrame) -> int:
+    def replace(
+        self, slices: Sequence[Slice], rows: DataFrame, spared: DataFrame | None = None
+    ) -> int:
         """Make `rows` the only rows of `slices` and return the new release's number.
 
-        Days and accounts that `rows` lack are cleared. Only the months that the slices touch are
-        rewritten. A row outside the slices would pile up with every reload, so it fails the write,
-        which like any failure leaves the table as it was.
+        Days and accounts that `rows` lack are cleared, except for each `source`, `report` and
+        `account_id` in `spared`. Only the months that the slices touch are rewritten. A row outside
+        the slices would pile up with every reload, so it fails the write, which like any failure
+        leaves the table as it was.
         """
 
         def touched(*partition: str) -> bool:
@@ -116,9 +154,13 @@ class FactTable:
             "date", F.when(inside, F.col("date")).otherwise(refusal)
         )
         release = self.release
-        kept = self.files.read(touched, release).selectExpr(*FACT_COLUMNS).where(~inside)
-        months = _laid_out(kept.unionByName(new))
-        return self.files.replace_partitions(months, clear=touched, read_from=release).number
+        old = self.files.read(touched, release)
+        if spared is None:
+            kept = old.where(~inside)
+        else:
+            marked = self._marked(old, spared.select(*_SHAPE, "account_id"))
+            kept = marked.where(~inside | F.col("named")).drop("named")
+        return self._publish(stack(kept, new), touched, release)
 
     def replace_accounts(
         self, source: str, accounts: DataFrame, dates: DateRange, rows: DataFrame
@@ -133,31 +175,106 @@ class FactTable:
 
         release = self.release
         old = _with_own_names(self.files.read(touched, release))
-        named = accounts.select("account_id", F.lit(True).alias("named"))
-        marked = join_lookup(old, named, ["account_id"], ["date", F.map_values("extras")])
-        kept = marked.where(~(F.isnotnull("named") & (F.col("source") == source) & dates.holds()))
-        months = _laid_out(kept.select(*FACT_COLUMNS).unionByName(rows.select(*FACT_COLUMNS)))
-        return self.files.replace_partitions(months, clear=touched, read_from=release).number
+        marked = self._marked(old, accounts.select("account_id"))
+        is_replaced = F.col("named") & (F.col("source") == source) & dates.holds()
+        kept = marked.where(~is_replaced).drop("named")
+        return self._publish(stack(kept, rows.select(*FACT_COLUMNS)), touched, release)
+
+    def add(self, rows: DataFrame) -> int:
+        """Store `rows`, which are read twice, beside all others, rewriting only their months."""
+        placed = rows.withColumns(_placement()).select(*_SHAPE, F.col("month").cast("string"))
+        months = set(map(tuple, placed.distinct().collect()))
+
+        def touched(*partition: str) -> bool:
+            return partition in months
+
+        release = self.release
+        if not months:
+            return release
+        old = _with_own_names(self.files.read(touched, release))
+        return self._publish(stack(old, rows.select(*FACT_COLUMNS)), touched, release)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
         """Replace all rows with what `change` makes of them, unless another job writes first."""
-        return self.files.rewrite(lambda old: _laid_out(change(_with_own_names(old)))).number
+        release = self.release
+        changed = change(self.read(release=release))
+        return self._publish(changed.select(*FACT_COLUMNS), every_partition, release)
 
     def clear(self, piece: Slice) -> int:
         """Replace a slice with no rows."""
         return self.replace([piece], self.files.read(no_partition))
 
+    @cached_property
+    def _extras(self) -> ExtrasColumns:
+        """The table's own list of columns, whichever catalog it is opened with."""
+        folder = Folder(self._spark, self._path)
+        if not folder.exists(_COLUMNS_FILE) and not folder.names():
+            with suppress(FileExistsError):
+                folder.create(_COLUMNS_FILE, json.dumps(self._declared))
+        listed = json.loads(folder.read(_COLUMNS_FILE)) if folder.exists(_COLUMNS_FILE) else []
+        return ExtrasColumns(tuple(listed))
 
-def _with_own_names(stored: DataFrame) -> DataFrame:
-    names = {name: F.coalesce(f"odd_shape.{name}", name) for name in _SHAPE}
-    return stored.withColumns(names).select(*FACT_COLUMNS)
+    @cached_property
+    def _coverage(self) -> Summaries:
+        def summarize(stored: DataFrame) -> DataFrame:
+            return monthly_coverage(_with_own_names(stored), apart_by=["part"])
+
+        return Summaries(self.files, _PARTITION_BY, "_coverage", COVERAGE_SCHEMA, summarize)
+
+    def _stored(
+        self,
+        sources: Sequence[str],
+        reports: Sequence[str],
+        dates: DateRange | None,
+        release: int | None,
+    ) -> DataFrame:
+        release = self.release if release is None else release
+        rows = self.files.read(_partitions_of(sources, reports, dates), release)
+        if self.files.folders(_is_odd, release):
+            odd = _with_own_names(self.files.read(_is_odd, release))
+            rows = rows.unionByName(_of_shapes(odd, sources, reports))
+        return rows if dates is None else rows.where(dates.holds())
 
+    def _marked(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """Add `named`: whether `keys`, whose columns the rows have too, list a row."""
+        named = keys.distinct().withColumn("named", F.lit(True))
+        spread_by = ["date", "campaign", *self._extras.names, F.map_values("extras")]
+        return join_lookup(stored, named, keys.columns, spread_by).fillna(False, "named")
 
-def _laid_out(rows: DataFrame) -> DataFrame:
-    """Arrange rows into few, evenly sized files; rebalancing splits a partition that is large."""
-    placed = rows.selectExpr(*FACT_COLUMNS).withColumns(_placement())
-    balanced = placed.hint("rebalance", *_PARTITION_BY)
-    return parse_extras(balanced).sortWithinPartitions(*_PARTITION_BY, "date")
+    def _publish(
+        self, rows: DataFrame, replaced: PartitionFilter, read_from: int | None = None
+    ) -> int:
+        """Write few, evenly sized files; rebalancing splits a partition that is large."""
+        balanced = rows.withColumns(_placement()).hint("rebalance", *_PARTITION_BY)
+        laid_out = self._extras.split(parse_extras(balanced))
+        in_order = laid_out.sortWithinPartitions(*_PARTITION_BY, "date")
+        release = self.files.replace_partitions(in_order, replaced, read_from=read_from).number
+        try:
+            self._coverage.catch_up(replaced, release)
+        except Exception as error:
+            log.warning("release %d is stored; its coverage will be made later: %s", release, error)
+        return release
+
+
+def _partitions_of(
+    sources: Sequence[str], reports: Sequence[str], dates: DateRange | None = None
+) -> PartitionFilter:
+    return lambda source, report, month: (
+        not _is_odd(source)
+        and (not sources or source in sources)
+        and (not reports or report in reports)
+        and (dates is None or _touches_month(dates, month))
+    )
+
+
+def _of_shapes(rows: DataFrame, sources: Sequence[str], reports: Sequence[str]) -> DataFrame:
+    for column, names in zip(_SHAPE, (sources, reports), strict=True):
+        rows = rows.where(F.col(column).isin(list(names))) if names else rows
+    return rows
+
+
+def _with_own_names(stored: DataFrame) -> DataFrame:
+    return stored.withColumns({name: F.coalesce(f"odd_shape.{name}", name) for name in _SHAPE})
 
 
 @built_once
