@@ -45,6 +45,15 @@ def dimension_order(dimensions: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in core_first]
 
 
+def project(facts: DataFrame, dimensions: Sequence[str], summed: Sequence[str]) -> DataFrame:
+    """Every row with a column for each of the `dimensions` and of the additive metrics `summed`."""
+    present = set(facts.columns)
+    return facts.select(
+        *(name if name in present else dimension(name).alias(name) for name in dimensions),
+        *(name if name in present else metric(name).alias(name) for name in summed),
+    )
+
+
 def summarize(facts: DataFrame, dimensions: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Group by `dimensions` and compute `metrics`, which are additive metrics or derived rates.
 
@@ -52,7 +61,7 @@ def summarize(facts: DataFrame, dimensions: Sequence[str], metrics: Sequence[str
     metrics, rows are projected and not merged.
     """
     summed = _components(metrics)
-    rows = _project(facts, dimensions, summed)
+    rows = project(facts, dimensions, summed)
     if not metrics:
         return rows
     sums = rows.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in summed))
@@ -73,7 +82,7 @@ def compare(
     """
     summed = _components(metrics)
     flagged = facts.where(current | previous).withColumns({"_now": current, "_then": previous})
-    rows = _project(flagged, [*dimensions, "_now", "_then"], summed)
+    rows = project(flagged, [*dimensions, "_now", "_then"], summed)
     if not metrics:
         return rows.select(*dimensions).distinct()
     sums = rows.groupBy(*dimensions).agg(
@@ -167,14 +176,6 @@ def _components(metrics: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(part for name in metrics for part in RATES.get(name, [name])))
 
 
-def _project(facts: DataFrame, dimensions: Sequence[str], summed: Sequence[str]) -> DataFrame:
-    present = set(facts.columns)
-    return facts.select(
-        *(name if name in present else dimension(name).alias(name) for name in dimensions),
-        *(name if name in present else metric(name).alias(name) for name in summed),
-    )
-
-
 @built_once
 def _from_sums(name: str, suffix: str = "") -> Column:
     """A metric of the period whose sums are the columns that end in `suffix`."""

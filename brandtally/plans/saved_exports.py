@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from brandtally.catalog import BUILT_IN, Catalog
 from brandtally.dates import DEFAULT_PRESET, DateRange, resolve_range
-from brandtally.facts import COMMON_DIMENSIONS, CORE
-from brandtally.operators.metrics import select_facts, summarize
-from brandtally.runtime import concurrently
+from brandtally.facts import COMMON_DIMENSIONS, CORE, parse_extras
+from brandtally.operators.metrics import project, select_facts, summarize
+from brandtally.runtime import concurrently, staged
 from brandtally.storage.exports import Exports, WrittenExport
 
 log = logging.getLogger(__name__)
@@ -47,20 +49,52 @@ class SavedExport:
         additive = {name for _, report in catalog.shapes() for name in report.metrics}
         return [name for name in self.field_names if name in additive]
 
-    def rows(self, read_facts: FactReader, today: date, catalog: Catalog) -> DataFrame:
-        """The query's result. Raises `ValueError` if the definition is not valid."""
+    def dimensions(self, catalog: Catalog) -> list[str]:
+        return [name for name in self.field_names if name not in self.metrics(catalog)]
+
+    def validate(self, today: date, catalog: Catalog) -> DateRange:
+        """The range that the export covers. Raises `ValueError` if the definition is not valid."""
         known = {*COMMON_DIMENSIONS, *(name for _, r in catalog.shapes() for name in r.fields)}
         if not self.field_names:
             raise ValueError("an export needs at least one field")
         if unknown := [name for name in self.field_names if name not in known]:
             raise ValueError(f"unknown fields {unknown}; choose from {sorted(known)}")
-        dates = resolve_range(today, self.date_preset)
+        return resolve_range(today, self.date_preset)
+
+
+@dataclass(frozen=True)
+class _Need:
+    """The rows and fields that some exports of one report use between them."""
+
+    report: str
+    sources: list[str]
+    dates: DateRange
+    dimensions: list[str]
+    metrics: list[str]
+
+    @classmethod
+    def of(cls, exports: Sequence[SavedExport], today: date, catalog: Catalog) -> _Need:
+        def united(lists: Iterable[Sequence[str]]) -> list[str]:
+            return list(dict.fromkeys(chain(*lists)))
+
+        ranges = [export.validate(today, catalog) for export in exports]
+        sources = [export.sources for export in exports]
+        return cls(
+            exports[0].report,
+            united(sources) if all(sources) else [],
+            DateRange(min(dates.start for dates in ranges), max(dates.end for dates in ranges)),
+            united(export.dimensions(catalog) for export in exports),
+            united(export.metrics(catalog) for export in exports),
+        )
+
+    def read(self, read_facts: FactReader) -> DataFrame:
+        return parse_extras(read_facts(self.sources, [self.report], self.dates), self.dimensions)
+
+    def among(self, facts: DataFrame) -> DataFrame:
+        return select_facts(facts.where(self.dates.holds()), self.report, self.sources)
 
-        metrics = list(dict.fromkeys(self.metrics(catalog)))
-        dimensions = [name for name in dict.fromkeys(self.field_names) if name not in metrics]
-        facts = read_facts(self.sources, [self.report], dates).where(dates.holds())
-        chosen = select_facts(facts, self.report, self.sources)
-        return summarize(chosen, dimensions, metrics).select(*self.field_names)
+    def answer_from(self, facts: DataFrame) -> DataFrame:
+        return summarize(self.among(facts), self.dimensions, self.metrics)
 
 
 @dataclass(frozen=True)
@@ -100,23 +134,52 @@ def refresh_exports(
 ) -> list[ExportOutcome]:
     """Rewrite all exports, only the one called `name`, or those that the `loaded` sources affect.
 
-    An export that fails keeps its earlier files and does not stop the others. Exports run side by
-    side, except that those sharing a file name take turns, so the last one listed wins.
+    The exports of one report share a single scan of the facts. One that fails keeps its earlier
+    files and does not stop the others. Exports run side by side, except that those sharing a file
+    name take turns, so the last one listed wins.
     """
     if name is not None and all(export.name != name for export in exports):
         raise ValueError(f"unknown export {name!r}; choose from {[e.name for e in exports]}")
-    by_file: dict[str, list[SavedExport]] = defaultdict(list)
+    by_file, by_report = defaultdict(list), defaultdict(list)
     for export in exports:
         if name in (None, export.name) and (loaded is None or any(map(export.affected_by, loaded))):
             by_file[export.file_name].append(export)
+            # A definition that is not valid is reported when its turn comes.
+            with suppress(ValueError):
+                export.validate(today, catalog)
+                by_report[export.report].append(export)
+
+    def scan(report: str) -> DataFrame | None:
+        try:
+            return _scan_once(read_facts, by_report[report], today, catalog)
+        except Exception as error:
+            log.warning("the exports of %s cannot share a scan: %s", report, error)
+            return None
 
     def write(export: SavedExport) -> ExportOutcome:
         try:
-            rows = export.rows(read_facts, today, catalog)
-            return ExportOutcome(export, written=target.write(export.file_name, rows))
+            need, facts = _Need.of([export], today, catalog), scanned.get(export.report)
+            rows = need.answer_from(need.read(read_facts) if facts is None else facts)
+            written = target.write(export.file_name, rows.select(*export.field_names))
+            return ExportOutcome(export, written)
         except Exception as error:
             log.error("export %s failed: %s", export.name, error)
             return ExportOutcome(export, error=str(error))
 
+    shared = [report for report, readers in by_report.items() if len(readers) > 1]
+    scanned = dict(zip(shared, concurrently(target.spark, scan, shared), strict=True))
     turns = concurrently(target.spark, lambda turn: [write(e) for e in turn], by_file.values())
     return [outcome for turn in turns for outcome in turn]
+
+
+def _scan_once(
+    read_facts: FactReader, exports: Sequence[SavedExport], today: date, catalog: Catalog
+) -> DataFrame:
+    """Write what several exports need, with their extras as typed columns.
+
+    The rows are summed to the finest grain among them, unless one of them wants rows unmerged.
+    """
+    need = _Need.of(exports, today, catalog)
+    grain = list(dict.fromkeys(("report", "source", "date", *need.dimensions)))
+    reduce = summarize if all(export.metrics(catalog) for export in exports) else project
+    return staged(reduce(need.among(need.read(read_facts)), grain, need.metrics), "exports")

@@ -37,7 +37,7 @@ def export_json(spark: SparkSession, folder: str, today: date = TODAY) -> DataFr
 def refresh_exports(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Write every saved export, and return whether it worked and what its files hold."""
     tables = Tables(spark, folder)
-    facts, target = tables.facts, new_warehouse(tables).exports
+    facts, target = tables["daily_facts"], new_warehouse(tables).exports
     exports = saved_exports.read_saved_exports(tables["saved_exports"])
     outcomes = saved_exports.refresh_exports(lambda *_: facts, target, exports, today, CATALOG)
 

@@ -113,6 +113,18 @@ def sql_engine(folder):
     return connection
 
 
+def counting_reads(frame):
+    """The same rows, and an accumulator of how many of them all later jobs have read."""
+    tally = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            tally.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(counted, frame.schema), tally
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ from brandtally.dates import PRESETS, resolve_range
 from brandtally.plans.saved_exports import SavedExport, refresh_exports
 from brandtally.queries import exports as export_jobs
 from brandtally.queries.agency import CATALOG
-from tests.support import TODAY, assert_same, rows
+from tests.support import TODAY, assert_same, counting_reads, rows
 
 
 @pytest.fixture
@@ -45,6 +45,34 @@ def test_a_bad_definition_fails_alone_with_its_reason(refresh):
         assert reason in outcome.error
 
 
+@pytest.mark.parametrize("unmerged", [(), ("date", "page")], ids=["summed", "with unmerged rows"])
+def test_ten_exports_of_a_report_scan_the_facts_once(tables, warehouse, unmerged):
+    grains = [("page",), ("date", "source"), (), ("account_id", "position"), ("account_name",)]
+    good = [
+        SavedExport(f"{n}-{preset}", (*grain, "clicks", "pageviews"), sources, "pages", preset)
+        for n, grain in enumerate(grains)
+        for sources, preset in ((("ga4",), "last_7d"), (("gsc", "ga4"), "last_month"))
+    ]
+    bad = SavedExport("bad", ("clicks", "sesions"), report="pages")
+    last = SavedExport("last", unmerged or ("users",), ("gsc",), "pages")
+    facts, tally = counting_reads(tables["daily_facts"])
+
+    def results(*exports):
+        outcomes = refresh_exports(lambda *_: facts, warehouse.exports, exports, TODAY)
+        return [each.error or rows(each.written.read()) for each in outcomes]
+
+    together = results(bad, *good, last)
+    assert tally.value == tables["daily_facts"].count() and "sesions" in together[0]
+    assert together[1::3] + together[-1:] == [results(e)[0] for e in (*good[::3], last)]
+
+
+def test_an_export_whose_sum_overflows_fails_alone(make, warehouse):
+    facts = make.facts(*[{"clicks": 2**62, "users": 1}] * 2)
+    exports = [SavedExport(name, (name,)) for name in ("clicks", "users")]
+    failed, good = refresh_exports(lambda *_: facts, warehouse.exports, exports, TODAY)
+    assert "overflow" in failed.error and rows(good.written.read()) == [(2,)]
+
+
 def test_exports_can_be_chosen_by_name_or_by_loaded_source(refresh):
     saved = [SavedExport(name, ("clicks",), (name,)) for name in ("ga4", "gsc")]
     saved.append(SavedExport("all", ("clicks",)))
