@@ -195,3 +195,38 @@ def organic_pages(facts: DataFrame, settings: DataFrame, dates: DateRange) -> Da
         .agg(*(F.sum(name).alias(name) for name in figures))
         .withColumn("conversion_rate", rate(F.col("conversions"), F.col("sessions")))
     )
+
+
+def paid_traffic(facts: DataFrame, settings: DataFrame) -> DataFrame:
+    """Each brand's monthly ad campaigns, from what they cost to what they brought on the site.
+
+    The two sides are matched by the exact campaign name, and a campaign without one matches no
+    visits. They are summed in one aggregate instead of being joined, so a visit counts once however
+    many ad accounts or platforms use the name.
+    """
+    ads = F.col("source").isin(*AD_SOURCES)
+    web = (F.col("source") == GA4.name) & (F.col("campaign") != "")
+    figures = {
+        "clicks": (ads, "clicks"),
+        "spend": (ads, "spend"),
+        "ad_conversions": (ads, "conversions"),
+        "sessions": (web, "sessions"),
+        "web_conversions": (web, "conversions"),
+        "revenue": (web, "conversion_value"),
+    }
+    chosen = core_rows(facts).where(ads | web)
+    by_account = chosen.groupBy(*ACCOUNT, month_of("date").alias("month"), "campaign").agg(
+        *(sum_where(rows, F.col(value)).alias(name) for name, (rows, value) in figures.items())
+    )
+    campaign = ["month", "campaign"]
+    return (
+        join_lookup(by_account, _brands(settings), ACCOUNT, campaign, "inner", count_in=chosen)
+        .groupBy("brand", *campaign)
+        .agg(F.bool_or(ads).alias("has_ads"), *(F.sum(name).alias(name) for name in figures))
+        .where("has_ads")
+        .select(
+            "brand", *campaign, *figures,
+            F.try_divide("spend", "sessions").alias("cost_per_session"),
+            F.try_divide("revenue", "spend").alias("return_on_spend"),
+        )
+    )

@@ -75,3 +75,9 @@ def organic_page_report(spark: SparkSession, folder: str, today: date = TODAY) -
     tables = Tables(spark, folder)
     settings = tables["account_settings"]
     return client_reports.organic_pages(tables.facts, settings, resolve_range(today, "ytd"))
+
+
+def paid_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each brand's ad campaigns by month: their cost beside the visits and revenue they brought."""
+    tables = Tables(spark, folder)
+    return client_reports.paid_traffic(tables.facts, tables["account_settings"])

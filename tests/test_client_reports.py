@@ -82,3 +82,24 @@ def test_months_are_compared_over_the_same_days_of_last_year(make):
     assert rows(compared) == [(2, None, 1, None), (3, 1, 1, 0.0)]
     with pytest.raises(ValueError, match="one calendar year"):
         year_over_year(facts, [], ["clicks"], DateRange(date(2024, 1, 1), TODAY))
+
+
+def test_paid_traffic_counts_a_visit_once_and_needs_the_exact_name(make):
+    ads = [("google_ads", "Sale"), ("meta_ads", "Sale"), ("meta_ads", "sale "), ("meta_ads", None)]
+    facts = make.facts(
+        *({"source": source, "campaign": name, "spend": 5.0} for source, name in ads),
+        {"source": "google_ads", "campaign": "", "spend": 0.0},
+        *({"campaign": n, "sessions": 4, "conversion_value": 30.0} for n in ("Sale", "", None)),
+        {"campaign": "web only", "sessions": 1},
+        {"campaign": "Sale", "sessions": 99, "report": "channels"},
+        {"campaign": "Sale", "sessions": 99, "account_id": "no label"},
+    )
+    labels = {"ga4": "ÄCME", "google_ads": "Äcme", "meta_ads": "äcme"}
+    tracked = ({"source": source, "label": label} for source, label in labels.items())
+    found = client_reports.paid_traffic(facts, make.settings(*tracked, {"account_id": "no label"}))
+    assert rows(found, "campaign", "spend", "sessions", "cost_per_session", "return_on_spend") == [
+        ("", 0, None, None, None),
+        ("Sale", 10, 4, 2.5, 3),
+        ("sale ", 5, None, None, None),
+        (None, 5, None, None, None),
+    ]
