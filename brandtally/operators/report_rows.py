@@ -32,7 +32,8 @@ def under_each_report(rows: DataFrame, reports: Sequence[Report]) -> DataFrame:
         filled = ", ".join(f"CAST({values.get(n, 'NULL')} AS string) AS {n}" for n in names)
         return f"struct('{report.name}' AS report, {filled})"
 
-    return rows.selectExpr("*", f"inline(array({', '.join(map(entry, reports))}))")
+    repeated = rows.selectExpr("*", f"explode(array({', '.join(map(entry, reports))})) AS _shape")
+    return repeated.select("*", "_shape.*").drop("_shape")
 
 
 def to_facts(rows: DataFrame, source: Source, reports: Sequence[Report]) -> DataFrame:

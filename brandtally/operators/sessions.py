@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from brandtally.functions.aggregates import total
 from brandtally.functions.days import time_slot
-from brandtally.operators.skew import HotKeys, per_key
+from brandtally.operators.skew import HotKeys, narrowed, per_key
 
 USER = ("account_id", "user_id")
 ATTRIBUTES = ("campaign", "channel", "traffic_source", "medium", "device", "country")
@@ -73,7 +73,7 @@ DEFAULT_RULES = WebRules()
 
 def user_events(events: DataFrame) -> DataFrame:
     """What sessions are made of: the events that have a user."""
-    return events.where(F.isnotnull("user_id")).select(*SESSION_INPUT)
+    return narrowed(events.where(F.isnotnull("user_id")), *SESSION_INPUT)
 
 
 def _slot_totals(events: DataFrame, rules: WebRules, *more: Column) -> DataFrame:

@@ -18,6 +18,8 @@ MOST_HOT_KEYS = 10_000
 MOST_SALTS = 100_000
 PROBED_SHARE = 0.01
 RANKING_SHARDS = 64
+# A table with this boolean column marks the rows of hot keys, and has all others together by key.
+HOT_MARK = "is_hot"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -60,12 +62,21 @@ class HotKeys:
         hot = sizes.where(F.col("size") > task_rows(counts.sparkSession))
         return cls(keys, dict(hot.orderBy(F.desc("size")).take(MOST_HOT_KEYS)))
 
+    def holds(self) -> Column:
+        """Whether a row's key is hot."""
+        hashes = ", ".join(map(str, self.sizes))
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})" if hashes else "false")
+
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Transform the rows of ordinary keys one way and those of hot keys another."""
         if not self.sizes:
             return ordinary(rows)
-        is_hot = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.sizes))})")
-        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+        return ordinary(rows.where(~self.holds())).unionByName(hot(rows.where(self.holds())))
+
+
+def narrowed(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns for `per_key`, with the `HOT_MARK` if the rows have it."""
+    return rows.select(*columns, *{HOT_MARK}.intersection(rows.columns))
 
 
 def per_key(
@@ -80,7 +91,12 @@ def per_key(
     Ordinary keys are shuffled once, by key, which then serves all the steps. Hot keys skip that, so
     each step spreads them by its own finer key. `hot_work` replaces `work` for them if that has a
     step which would gather a whole key. `rows` are probed unless the `hot` keys are given.
+
+    Rows with the `HOT_MARK`, such as those of an `EventStore`, need neither probe nor shuffle.
     """
+    if HOT_MARK in rows.columns:
+        ordinary, apart = (rows.where(F.col(HOT_MARK) == mark) for mark in (False, True))
+        return work(ordinary.drop(HOT_MARK)).unionByName((hot_work or work)(apart.drop(HOT_MARK)))
     return (hot or HotKeys.of(rows, keys)).route(
         rows, lambda ordinary: work(ordinary.repartition(*keys)), hot_work or work
     )

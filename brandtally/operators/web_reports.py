@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandtally.catalog import GA4
+from brandtally.dates import DateRange
+from brandtally.facts import metric, report_name
 from brandtally.functions.days import week_of
 from brandtally.operators.report_rows import slots, to_facts, under_each_report
-from brandtally.operators.sessions import DEFAULT_RULES, USER, WebRules
-from brandtally.operators.skew import HotKeys, per_key
+from brandtally.operators.sessions import DEFAULT_RULES, USER, WebRules, sessions
+from brandtally.operators.skew import HotKeys, narrowed, per_key
+from brandtally.runtime import stack
 
 EVENT_REPORTS = (GA4.report("pages"), GA4.report("events"))
 SESSION_REPORTS = tuple(report for report in GA4.reports if report not in EVENT_REPORTS)
 
 
-def session_reports(sessions: DataFrame) -> DataFrame:
-    """The six session-scoped daily reports as fact rows.
+def session_reports(visits: DataFrame) -> DataFrame:
+    """The six session-scoped daily reports as fact rows, from the result of `sessions`.
 
     A session counts once in each report, on the day it began and under its entry attributes, so
     every breakdown adds up to core.
     """
     is_first = F.col("session_no") == 1
     # With each user's sessions in one place, counting distinct users needs no shuffle of its own.
-    described = sessions.repartition(*USER).withColumns(
+    described = visits.repartition(*USER).withColumns(
         {
             "date": F.to_date("started_at"),
             "visitor_type": F.when(is_first, "new").otherwise("returning"),
@@ -58,7 +61,7 @@ def event_reports(
         return repeated.groupBy(*group, "user_id").agg(*(totals[n].alias(n) for n in counted))
 
     day = F.to_date("ts").alias("date")
-    narrow = events.select("event_id", day, *USER, "event", "page", "engagement_seconds")
+    narrow = narrowed(events, "event_id", day, *USER, "event", "page", "engagement_seconds")
     rows = (
         per_key(narrow, USER, user_totals, hot=hot_users)
         .groupBy(*group)
@@ -67,6 +70,34 @@ def event_reports(
     return to_facts(rows, GA4, EVENT_REPORTS)
 
 
+def web_reports(
+    events: DataFrame, rules: WebRules = DEFAULT_RULES, hot_users: HotKeys | None = None
+) -> DataFrame:
+    """All eight daily web reports as fact rows."""
+    by_session = session_reports(sessions(events, rules, hot_users))
+    return by_session.unionByName(event_reports(events, rules, hot_users))
+
+
+def against_events(facts: DataFrame, events: DataFrame, dates: DateRange) -> DataFrame:
+    """Each account's web reports as the platform `reported` them and as `counted` from raw events.
+
+    The figure is sessions, or events for a report that has none. A `ratio` far from that of other
+    accounts points to a tag that is missing, blocked or fired twice on one side.
+    """
+    counts_events = F.col("report").isin([report.name for report in EVENT_REPORTS])
+    figure = F.when(counts_events, metric("events")).otherwise(F.col("sessions"))
+    sides = {"reported": facts.where(F.col("source") == GA4.name), "counted": web_reports(events)}
+    figures = (
+        rows.withColumn("report", report_name())
+        .where(dates.holds() & F.col("report").isin(GA4.report_names))
+        .select("account_id", "report", figure.alias(side))
+        for side, rows in sides.items()
+    )
+    sums = (F.sum(side).alias(side) for side in sides)
+    totals = stack(*figures).groupBy("account_id", "report").agg(*sums)
+    return totals.withColumn("ratio", F.try_divide(*sides))
+
+
 def event_catalog(events: DataFrame) -> DataFrame:
     """Each account's event names and parameter keys, with their use and number of values.
 
@@ -84,7 +115,7 @@ def event_catalog(events: DataFrame) -> DataFrame:
         )
 
     own_keys = F.array_distinct(F.array_compact("params.key")).alias("keys")
-    usage = per_key(events.select("event_id", "ts", *USER, "event", own_keys), USER, user_usage)
+    usage = per_key(narrowed(events, "event_id", "ts", *USER, "event", own_keys), USER, user_usage)
     values = (
         events.select("account_id", "event", F.inline("params").alias("param", "value"))
         .where(F.isnotnull("param"))

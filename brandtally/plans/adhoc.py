@@ -20,7 +20,7 @@ from brandtally.operators.sessions import (
     label_events,
     label_events_by_slot,
 )
-from brandtally.operators.skew import HotKeys, per_key, top_rows
+from brandtally.operators.skew import HotKeys, narrowed, per_key, top_rows
 
 ROW_LIMIT = 1000
 PARAMETER_PREFIX = "param:"
@@ -79,7 +79,8 @@ def web_report(
     # Parameter keys can be any text, so dimensions go by position until the end.
     keys = [f"_key{index}" for index in range(len(names))]
 
-    rows = one_account(events, GA4.name, account_id, brand, settings).select(
+    rows = narrowed(
+        one_account(events, GA4.name, account_id, brand, settings),
         "event_id", "ts", *USER, "event", "engagement_seconds", "revenue",
         *(_web_dimension(events, name).alias(key) for name, key in zip(names, keys, strict=True)),
     )

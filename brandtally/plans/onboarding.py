@@ -12,9 +12,9 @@ from brandtally.catalog import GA4, GSC, Source
 from brandtally.dates import DateRange
 from brandtally.operators.accounts import added_accounts, decide_requests, relabel
 from brandtally.operators.search_reports import search_reports
-from brandtally.operators.sessions import DEFAULT_RULES, USER, WebRules, sessions
+from brandtally.operators.sessions import DEFAULT_RULES, USER, WebRules
 from brandtally.operators.skew import HotKeys, join_lookup
-from brandtally.operators.web_reports import event_reports, session_reports
+from brandtally.operators.web_reports import web_reports
 from brandtally.plans.loading import RunFailed
 from brandtally.runtime import checkpoint, staged
 from brandtally.storage.run_log import ERROR, SUCCESS, Run
@@ -67,9 +67,7 @@ def load_new_accounts(
 
     def web(accounts: DataFrame) -> DataFrame:
         own = join_lookup(events, accounts, ["account_id"], ["event_id"], "left_semi")
-        hot_users = HotKeys.of(own, USER)
-        by_session = session_reports(sessions(own, rules, hot_users))
-        return by_session.unionByName(event_reports(own, rules, hot_users))
+        return web_reports(own, rules, HotKeys.of(own, USER))
 
     def search(accounts: DataFrame) -> DataFrame:
         own = join_lookup(impressions, accounts, ["account_id"], ["date", "query"], "left_semi")
