@@ -19,7 +19,9 @@ from brandtally.dates import COMPARISON_MODES, PRESETS, resolve_range
 from brandtally.facts import CORE
 from brandtally.operators import coverage, health, reconcile
 from brandtally.operators.funnels import Step, account_funnel
+from brandtally.plans.adhoc import web_report
 from brandtally.plans.backfill import backfill
+from brandtally.plans.healing import heal_gaps
 from brandtally.plans.metric_query import query_metrics
 from brandtally.plans.onboarding import add_accounts, load_new_accounts
 from brandtally.plans.repair import repair_facts
@@ -27,8 +29,9 @@ from brandtally.plans.saved_exports import ExportOutcome, read_saved_exports, re
 from brandtally.plans.sync import sync_sources
 from brandtally.queries import all_jobs
 from brandtally.sources.directory import listed_accounts
-from brandtally.sources.feeds import Feed, LineFeed, PageFeed
+from brandtally.sources.feeds import ExtractFeed, Feed, LineFeed, PageFeed
 from brandtally.sources.layouts import LAYOUTS
+from brandtally.sources.paging import landed_pages
 from brandtally.sources.tables import Tables
 from brandtally.storage.run_log import Run
 from brandtally.storage.warehouse import Warehouse
@@ -85,6 +88,34 @@ class Commands:
         )
         return self._print_runs(runs)
 
+    def heal(self) -> bool:
+        """Fetch what fills the holes in tracked accounts' histories, and list those that remain."""
+        tables, warehouse = self.tables, self.warehouse
+        sources = [warehouse.catalog.source(name).name for name in self.options.sources]
+        supplier, loads = landed_pages(tables["report_pages"]), tables["report_loads"]
+        healing = heal_gaps(warehouse, supplier, self._settings(), loads, sources=sources)
+        went_well = self._print_runs(healing.runs)
+        return self._show_findings(healing.after, "no account has missing days") and went_well
+
+    def failures(self) -> bool:
+        """List the calls to the platforms that failed, in one run or in any."""
+        failed = self.warehouse.extracts.failed_calls(self.options.run)
+        return self._show_findings(failed, "no call failed")
+
+    def collect(self) -> bool:
+        """Add the raw web events in the tables folder to the warehouse, stored by user."""
+        self.warehouse.events.append(self.tables["web_events"])
+        return True
+
+    def web(self) -> bool:
+        """Answer a web report that no stored shape covers, from raw events."""
+        options = self.options
+        dates = resolve_range(options.today, options.preset, options.date_from, options.date_to)
+        question = self._events(), options.by, options.metrics, dates
+        whose = {"account_id": options.account, "brand": options.brand}
+        self._show_or_export(web_report(*question, settings=self._settings(), **whose))
+        return True
+
     def onboard(self) -> bool:
         """Track the requested accounts, and load their past from raw events and impressions."""
         options, tables, warehouse = self.options, self.tables, self.warehouse
@@ -93,7 +124,7 @@ class Commands:
             warehouse.settings.load(tables["account_settings"])
         listed = listed_accounts(tables["directory_pages"])
         self._show(add_accounts(warehouse, tables["account_requests"], listed))
-        runs = load_new_accounts(warehouse, tables["web_events"], tables["search_log"], dates)
+        runs = load_new_accounts(warehouse, self._events(), tables["search_log"], dates)
         return self._print_runs(runs)
 
     def repair(self) -> bool:
@@ -108,7 +139,7 @@ class Commands:
         """Count the users of one web account who did some steps in order."""
         options = self.options
         dates = resolve_range(options.today, options.preset, options.date_from, options.date_to)
-        question = self.tables["web_events"], self._settings(), options.steps, dates
+        question = self._events(), self._settings(), options.steps, dates
         self._show_or_export(account_funnel(*question, options.account, options.brand))
         return True
 
@@ -116,7 +147,7 @@ class Commands:
         """Answer a question on the fact table, on screen or as an export."""
         options = self.options
         result = query_metrics(
-            self.warehouse.facts.read(reports=[CORE, options.report]),
+            self.warehouse.facts,
             options.fields,
             today=options.today,
             report=options.report,
@@ -139,7 +170,7 @@ class Commands:
         """Rewrite one saved export or all."""
         warehouse = self.warehouse
         outcomes = refresh_exports(
-            warehouse.facts.read,
+            warehouse.facts.scan,
             warehouse.exports,
             read_saved_exports(self.tables["saved_exports"]),
             self.options.today,
@@ -152,7 +183,7 @@ class Commands:
         """Show the freshness and last run of every source, or of every account."""
         warehouse, settings = self.warehouse, self._settings()
         view = health.account_health if self.options.accounts else health.source_status
-        facts, runs = warehouse.facts.read(reports=[CORE]), warehouse.runs.read()
+        facts, runs = warehouse.facts.coverage(reports=[CORE]), warehouse.runs.read()
         self._show(view(facts, runs, settings, self.options.today, warehouse.catalog))
         return True
 
@@ -160,7 +191,7 @@ class Commands:
         """Check all history for breakdowns that exceed the core totals."""
         options, warehouse = self.options, self.warehouse
         check = reconcile.validate_history(
-            warehouse.facts.read(), options.source, options.tolerance, warehouse.catalog
+            warehouse.facts.scan(), options.source, options.tolerance, warehouse.catalog
         )
         return self._show_findings(check.findings, "no breakdown exceeds its core total")
 
@@ -168,9 +199,15 @@ class Commands:
         """Check every account's history for missing days."""
         source, warehouse = self.options.source, self.warehouse
         sources = [warehouse.catalog.source(source).name] if source else []
-        holes = coverage.history_gaps(warehouse.facts.read(sources, [CORE]))
+        holes = coverage.history_gaps(warehouse.facts.coverage(sources, [CORE]))
         return self._show_findings(holes, "no account has missing days")
 
+    def reports(self) -> bool:
+        """List every report with its fields, beside the rows and dates that are loaded."""
+        warehouse, sources = self.warehouse, self.options.sources
+        self._show(health.report_catalog(warehouse.facts.coverage(), sources, warehouse.catalog))
+        return True
+
     def fields(self) -> bool:
         """List the fields of a report, with the platform's own names for them."""
         options, warehouse = self.options, self.warehouse
@@ -201,11 +238,19 @@ class Commands:
         stored = self.warehouse.settings
         return stored.read() if stored.exist else self.tables["account_settings"]
 
+    def _events(self) -> DataFrame:
+        """The warehouse's own events, or those in the tables folder while it has none."""
+        stored = self.warehouse.events
+        return stored.read() if stored.exists else self.tables["web_events"]
+
     def _feed(self, source: str) -> Feed:
         tables = self.tables
         if source not in LAYOUTS:
             return LineFeed(tables["connector_rows"])
-        return PageFeed(tables["report_loads"], tables["report_pages"], self._settings())
+        loads, pages, mode = tables["report_loads"], tables["report_pages"], self.options.on_failure
+        if mode == "load":
+            return PageFeed(loads, pages, self._settings())
+        return ExtractFeed(landed_pages(pages), self._settings(), loads, mode == "stop")
 
     def _show(self, rows: DataFrame) -> None:
         rows.show(self.options.show, truncate=False)
@@ -284,6 +329,13 @@ def _parser() -> argparse.ArgumentParser:
     for loading in (sync, history):
         loading.add_argument("--reports", nargs="+")
         loading.add_argument("--strict", action="store_true", help="fail on any bad record")
+        loading.add_argument(
+            "--on-failure",
+            choices=("load", "spare", "stop"),
+            default="load",
+            help="if an account's pages break off: load what landed, spare its stored rows,"
+            " or stop before its report",
+        )
 
     query = command(Commands.query)
     query.add_argument("fields", nargs="+")
@@ -294,27 +346,37 @@ def _parser() -> argparse.ArgumentParser:
 
     funnel = command(Commands.funnel)
     funnel.add_argument("steps", nargs="+", type=_step, metavar="EVENT[=PAGE]")
-    funnel.add_argument("--account")
 
-    for asking in (query, funnel):
+    web = command(Commands.web)
+    web.add_argument("metrics", nargs="+")
+    web.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
+
+    for of_events in (funnel, web):
+        of_events.add_argument("--account")
+
+    for asking in (query, funnel, web):
         asking.add_argument("--brand")
         asking.add_argument("--preset", choices=PRESETS)
 
-    for dated in (query, funnel, command(Commands.onboard)):
+    for dated in (query, funnel, web, command(Commands.onboard)):
         dated.add_argument("--from", dest="date_from", type=day)
         dated.add_argument("--to", dest="date_to", type=day)
 
     job = command(Commands.job)
     job.add_argument("name", nargs="?")
 
-    for asking in (query, funnel, job):
+    for asking in (query, funnel, web, job):
         asking.add_argument("--export", metavar="NAME", help="write CSV, or JSON for a .json name")
 
     fields = command(Commands.fields)
     fields.add_argument("source")
     fields.add_argument("report", nargs="?", default=CORE)
 
+    command(Commands.collect)
     command(Commands.repair)
+    command(Commands.heal).add_argument("sources", nargs="*")
+    command(Commands.reports).add_argument("sources", nargs="*")
+    command(Commands.failures).add_argument("run", nargs="?", type=int)
     command(Commands.export).add_argument("name", nargs="?")
     command(Commands.status).add_argument("--accounts", action="store_true")
     command(Commands.gaps).add_argument("source", nargs="?")

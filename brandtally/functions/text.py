@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from brandtally.catalog import Source
+from brandtally.runtime import using
+
+FEW_TERMS = 32
+MOST_TERM_BUCKETS = 1_024
 
 
 def non_empty(text: Column) -> Column:
@@ -18,14 +22,56 @@ def mentions(text: Column, word: Column) -> Column:
     return F.contains(F.lower(text), F.lower(word))
 
 
-def is_branded(query: Column, terms: Column) -> Column:
-    """Whether a search query mentions any of a site's brand terms.
+def term_index(terms: Column) -> Column:
+    """A site's brand terms, prepared once for `is_branded`; null if it has none.
+
+    Of more than `FEW_TERMS`, each is filed in a bucket by the hash of one of its trigrams. A query
+    can hold a term only if it has that trigram, so it is compared with just a few buckets. Terms
+    too short for a trigram, and all terms of a short list, stay `unfiled`.
+    """
+
+    def index(lowered: Column) -> Column:
+        count = F.size(lowered)
+        size = F.when(count > FEW_TERMS, F.least(count, F.lit(MOST_TERM_BUCKETS))).otherwise(0)
+
+        def is_filed(term: Column) -> Column:
+            return (size > 0) & (F.length(term) >= 3)
+
+        def with_bucket(term: Column) -> Column:
+            # Not the first trigram, which all terms of one brand may share.
+            trigram = F.substring(term, F.pmod(F.hash(term), F.length(term) - 2) + 1, 3)
+            return F.struct(F.pmod(F.hash(trigram), size).alias("bucket"), term.alias("term"))
+
+        def buckets(filed: Column) -> Column:
+            return F.transform(
+                F.array_repeat(F.lit(0), size),
+                lambda _, number: F.filter(filed, lambda each: each["bucket"] == number)["term"],
+            )
+
+        filed = using(F.transform(F.filter(lowered, is_filed), with_bucket), buckets)
+        unfiled = F.filter(lowered, lambda term: ~is_filed(term))
+        return F.when(count > 0, F.struct(unfiled.alias("unfiled"), filed.alias("buckets")))
+
+    return using(F.array_distinct(F.transform(F.array_compact(terms), F.lower)), index)
+
+
+def is_branded(query: Column, index: Column) -> Column:
+    """Whether a search query contains any term of a site's `term_index`, ignoring case.
 
     An anonymised (null) query is not branded. A site without terms cannot tell, so it gets null.
     """
-    known = F.array_compact(terms)
-    found = F.exists(known, lambda term: mentions(query, term))
-    return F.when(F.size(known) > 0, F.coalesce(found, F.lit(False)))
+    buckets = index["buckets"]
+
+    def has_term(text: Column) -> Column:
+        def any_of(terms: Column) -> Column:
+            return F.exists(terms, lambda term: F.contains(text, term))
+
+        trigrams = F.regexp_extract_all(text, F.lit("(?s)(?=(...))"))
+        hit = F.transform(trigrams, lambda trigram: F.pmod(F.hash(trigram), F.size(buckets)))
+        filed = F.exists(F.array_distinct(hit), lambda number: any_of(buckets[number]))
+        return F.when(any_of(index["unfiled"]), True).when(F.size(buckets) > 0, filed)
+
+    return F.when(index.isNotNull(), F.coalesce(using(F.lower(query), has_term), F.lit(False)))
 
 
 def display_name(source: Source, account_id: Column, label: Column, given: Column) -> Column:

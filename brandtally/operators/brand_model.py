@@ -18,8 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandtally.functions.text import is_branded
-from brandtally.operators.search_reports import search_totals, with_site_settings
+from brandtally.operators.search_reports import branded_by_site, search_totals, with_site_settings
 from brandtally.operators.skew import top_rows
 from brandtally.runtime import checkpoint, local_table
 
@@ -59,7 +58,7 @@ def score_queries(impressions: DataFrame, settings: DataFrame) -> BrandScores:
     described = checkpoint(
         _with_text_features(with_terms).select(
             "account_id", "query", "impressions", "clicks",
-            is_branded(F.col("query"), F.col("brand_terms")).alias("branded"),
+            branded_by_site("query").alias("branded"),
             F.pmod(F.hash("account_id"), F.lit(FOLDS)).alias("fold"),
             _levels().alias("levels"),
         )

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from brandtally.catalog import GSC
 from brandtally.facts import extra, in_report
 from brandtally.functions.aggregates import total
-from brandtally.functions.text import is_branded
+from brandtally.functions.text import is_branded, term_index
 from brandtally.operators.report_rows import to_facts, under_each_report
 from brandtally.operators.skew import join_lookup
+from brandtally.runtime import built_once
 
 QUERIES = "queries"
 
@@ -27,14 +28,30 @@ def search_totals(impressions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def labels_and_terms(settings: DataFrame, source: str) -> DataFrame:
+    """A source's tracked accounts, each with its `label` and the `term_index` of its brand."""
+    return settings.where(F.col("source") == source).select("account_id", "label", _indexed_terms())
+
+
+@built_once
+def _indexed_terms() -> Column:
+    return term_index(F.col("brand_terms")).alias("term_index")
+
+
+@built_once
+def branded_by_site(query: str) -> Column:
+    """`is_branded` for the column `query` of rows that have their site's `term_index`."""
+    return is_branded(F.col(query), F.col("term_index"))
+
+
 def with_site_settings(
     rows: DataFrame,
     settings: DataFrame,
     spread_by: Sequence[str | Column],
     count_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each site's `label` and `brand_terms` by `join_lookup`; null for an untracked site."""
-    sites = settings.where(F.col("source") == GSC.name).select("account_id", "label", "brand_terms")
+    """Add each site's `label` and `term_index` by `join_lookup`; null for an untracked site."""
+    sites = labels_and_terms(settings, GSC.name)
     return join_lookup(rows, sites, ["account_id"], spread_by, count_in=count_in)
 
 
@@ -47,7 +64,7 @@ def search_reports(impressions: DataFrame, settings: DataFrame) -> DataFrame:
     is_query = F.col("report") == QUERIES
     repeated = under_each_report(impressions, GSC.reports).where(~is_query | F.isnotnull("dim1"))
     totals = search_totals(repeated, ["report", "date", "account_id", "dim1"])
-    branded = F.when(is_query, is_branded(F.col("dim1"), F.col("brand_terms")))
+    branded = F.when(is_query, branded_by_site("dim1"))
     with_terms = with_site_settings(totals, settings, ["date", "dim1"], count_in=impressions)
     return to_facts(with_terms.withColumn("branded", branded), GSC, GSC.reports)
 
@@ -78,7 +95,7 @@ def query_page_map(impressions: DataFrame) -> DataFrame:
 def retag_branded(facts: DataFrame, settings: DataFrame) -> DataFrame:
     """The stored search query rows, with `branded` set from each site's current terms."""
     rows = facts.where(in_report(QUERIES, GSC.name))
-    tag = is_branded(extra("query"), F.col("brand_terms")).cast("string")
+    tag = branded_by_site("extras.query").cast("string")
     untagged = F.map_filter("extras", lambda key, _: key != "branded")
     new_tag = F.map_filter(F.create_map(F.lit("branded"), tag), lambda _, value: value.isNotNull())
     with_terms = with_site_settings(rows, settings, ["date", extra("query")])
@@ -97,7 +114,7 @@ def branded_tag_changes(facts: DataFrame, settings: DataFrame) -> DataFrame:
     differs = ~F.col("old_tag").eqNullSafe(F.col("branded").cast("string"))
     return (
         with_site_settings(stored, settings, ["query"], count_in=rows)
-        .withColumn("branded", is_branded(F.col("query"), F.col("brand_terms")))
+        .withColumn("branded", branded_by_site("query"))
         .groupBy("account_id", "query", "branded")
         .agg(
             F.sum("row_count").alias("row_count"),

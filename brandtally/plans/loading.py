@@ -4,19 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from brandtally.dates import DateRange
-from brandtally.facts import FACT_COLUMNS
 from brandtally.operators.validation import accepted
-from brandtally.runtime import staged
 from brandtally.sources.feeds import Feed
+from brandtally.sources.staging import StagedRows
 from brandtally.storage.fact_table import Slice
-from brandtally.storage.quarantine import QUARANTINE_COLUMNS, Quarantine
+from brandtally.storage.quarantine import Quarantine
 from brandtally.storage.run_log import ERROR, SUCCESS, Run
 from brandtally.storage.warehouse import Warehouse
 
@@ -41,43 +38,26 @@ class RunFailed(RuntimeError):
         self.run = run
 
 
-@dataclass(frozen=True)
-class Screened:
-    """How many checked rows were accepted, and how many went to the quarantine."""
-
-    accepted: int
-    rejected: int
-
-
-def screen(
-    checked: DataFrame, quarantine: Quarantine, delivery: str, strict: bool = False
-) -> Screened:
+def screen(rows: StagedRows, quarantine: Quarantine, delivery: str, strict: bool = False) -> None:
     """Set rejected rows aside under the name `delivery`. If `strict`, one of them is an error."""
-    rows, refused, example = checked.agg(
-        F.count("*"), F.count("reject_reason"), F.min("reject_reason")
-    ).first()
-    if refused:
-        quarantine.keep(delivery, checked)
+    if rows.rejected:
+        quarantine.keep(delivery, rows.checked)
         if strict:
-            raise RejectedInput(f"{refused} of {rows} records were refused, such as: {example}")
-    return Screened(rows - refused, refused)
+            share = f"{rows.rejected} of {rows.accepted + rows.rejected}"
+            raise RejectedInput(f"{share} records were refused, such as: {rows.example}")
 
 
 def load_slices(
     warehouse: Warehouse,
     slices: Sequence[Slice],
-    checked: DataFrame,
+    rows: StagedRows,
     delivery: str,
     strict: bool = False,
-) -> tuple[Screened, int]:
-    """Replace `slices` with the accepted rows; returns the counts and the fact table's release.
-
-    The input is parsed once, so the counts, the quarantine and the table describe the same rows.
-    Each of the three then reads only its own columns.
-    """
-    rows = staged(checked.select(*dict.fromkeys((*FACT_COLUMNS, *QUARANTINE_COLUMNS))), "load")
-    counts = screen(rows, warehouse.quarantine, delivery, strict)
-    return counts, warehouse.facts.replace(slices, accepted(rows))
+    spared: DataFrame | None = None,
+) -> int:
+    """`screen` the rows, then replace `slices` with the accepted ones; returns the new release."""
+    screen(rows, warehouse.quarantine, delivery, strict)
+    return warehouse.facts.replace(slices, accepted(rows.checked), spared)
 
 
 def chosen_reports(warehouse: Warehouse, source: str, reports: Sequence[str] | None) -> list[str]:
@@ -99,9 +79,9 @@ def restate(
 ) -> Run:
     """One logged run that replaces `dates` in a source's reports, all of them in one step.
 
-    A report that the feed cannot deliver keeps its rows. If that leaves nothing to load, or if
-    `if_lacking` says so, the run is returned as an error. Anything else that goes wrong is logged
-    and raised as `RunFailed`.
+    A report that the feed cannot deliver keeps its rows, and so does an account whose call failed.
+    The run is returned as an error after a failed call, if nothing is left to load, or if
+    `if_lacking` says so. Anything else that goes wrong is logged and raised as `RunFailed`.
     """
     wanted = chosen_reports(warehouse, source, reports)
     run = warehouse.runs.start(source, job, wanted, dates)
@@ -112,23 +92,28 @@ def restate(
 
     try:
         delivery = feed.deliver(source, wanted, dates)
-        lacking = [report for report in wanted if report not in delivery.reports]
-        problem = f"no complete load of {source} {', '.join(lacking)} for {dates}"
-        if lacking:
+        if delivery.extracts is not None:
+            warehouse.extracts.keep(run.id, delivery.extracts)
+        error = delivery.error
+        if lacking := [report for report in wanted if report not in delivery.reports]:
+            problem = f"no complete load of {source} {', '.join(lacking)} for {dates}"
             log.warning(problem)
+            if if_lacking != "warn" or not delivery.reports:
+                error = error or problem
             if if_lacking == "abort" or not delivery.reports:
-                return failed(problem)
+                return failed(error)
         slices = [Slice(source, report, dates) for report in delivery.reports]
-        counts, release = load_slices(warehouse, slices, delivery.checked, f"run-{run.id}", strict)
-    except Exception as error:
-        raise RunFailed(failed(f"{type(error).__name__}: {error}")) from error
-    fell_short = lacking and if_lacking == "fail"
+        spared = warehouse.extracts.failed_calls(run.id) if delivery.error else None
+        release = load_slices(warehouse, slices, delivery.rows, f"run-{run.id}", strict, spared)
+    except Exception as cause:
+        raise RunFailed(failed(f"{type(cause).__name__}: {cause}")) from cause
     return warehouse.runs.finish(
         run,
-        ERROR if fell_short else SUCCESS,
-        error_message=problem if fell_short else None,
+        ERROR if error else SUCCESS,
+        error_message=error,
         reports=delivery.reports,
-        rows_written=counts.accepted,
-        rows_rejected=counts.rejected,
+        rows_written=delivery.rows.accepted,
+        rows_rejected=delivery.rows.rejected,
         fact_release=release,
+        warnings=delivery.warnings,
     )

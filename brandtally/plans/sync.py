@@ -63,19 +63,12 @@ def sync_source(
     run = restate(warehouse, feed, source, window, reports, strict=strict, if_lacking=if_lacking)
     if not run.loaded:
         return SourceSync(run)
-    checks = {
-        "over-counts": lambda: _overcount_warnings(warehouse, source, window),
-        "absent pages": lambda: feed.warnings(source, run.reports, window),
-    }
-
-    def check(name: str) -> list[str]:
-        """A check that breaks must not undo a good load."""
-        try:
-            return checks[name]()
-        except Exception as error:
-            return [f"{source} could not be checked for {name}: {error}"]
-
-    warnings = [line for lines in concurrently(warehouse.spark, check, checks) for line in lines]
+    try:
+        overcounts = _overcount_warnings(warehouse, source, window)
+    except Exception as error:
+        # A check that breaks must not undo a good load.
+        overcounts = [f"{source} could not be checked for over-counts: {error}"]
+    warnings = [*overcounts, *run.warnings]
     for warning in warnings:
         log.warning(warning)
     return SourceSync(run, tuple(warnings))
@@ -112,7 +105,7 @@ def sync_sources(
     outcomes = dict(zip(feeds, concurrently(warehouse.spark, sync_one, feeds), strict=True))
     loaded = [name for name, outcome in outcomes.items() if outcome.run.loaded]
     refreshed = refresh_exports(
-        warehouse.facts.read, warehouse.exports, exports, today, warehouse.catalog, loaded=loaded
+        warehouse.facts.scan, warehouse.exports, exports, today, warehouse.catalog, loaded=loaded
     )
     return DailySync(outcomes, refreshed)
 
@@ -122,7 +115,7 @@ def _overcount_warnings(warehouse: Warehouse, source: str, window: DateRange) ->
     if not any(report.reconcile_on for report in warehouse.catalog.source(source).reports):
         return []
     findings = (
-        reconcile(warehouse.facts.read([source], dates=window), window, catalog=warehouse.catalog)
+        reconcile(warehouse.facts.scan([source], dates=window), window, catalog=warehouse.catalog)
         .where("over_count")
         .groupBy("report")
         .agg(F.count("*"), F.max(F.struct("coverage", "account_id")))

@@ -10,11 +10,12 @@ from brandtally.operators import load_checks
 from brandtally.operators.validation import accepted
 from brandtally.plans.loading import screen
 from brandtally.queries.agency import new_warehouse
-from brandtally.runtime import checkpoint, scratch_folder, stack
+from brandtally.runtime import scratch_folder, stack
 from brandtally.sources import paging
 from brandtally.sources.connector_lines import check_lines
 from brandtally.sources.layouts import LAYOUTS
 from brandtally.sources.pages import check_pages, complete_loads, pages_of
+from brandtally.sources.staging import StagedRows
 from brandtally.sources.tables import Tables
 from brandtally.storage.quarantine import QUARANTINE_COLUMNS
 
@@ -52,10 +53,10 @@ def validate_rows(spark: SparkSession, folder: str, strict: bool = False) -> Dat
     """Check every connector line and quarantine the bad ones. If `strict`, any of them fails it."""
     tables = Tables(spark, folder)
     lines = check_lines(tables["connector_rows"])
-    checked = checkpoint(lines.select("line_id", *QUARANTINE_COLUMNS))
-    screen(checked, new_warehouse(tables).quarantine, "connector-rows", strict)
+    rows = StagedRows.write(lines, ["line_id", *QUARANTINE_COLUMNS])
+    screen(rows, new_warehouse(tables).quarantine, "connector-rows", strict)
     valid = F.isnull("reject_reason").alias("valid")
-    return checked.select("line_id", "source", "report", valid, "reject_reason")
+    return rows.checked.select("line_id", "source", "report", valid, "reject_reason")
 
 
 def sum_conversion_actions(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,10 +13,13 @@ from brandtally.dates import DateRange, resolve_range
 from brandtally.facts import ACCOUNT, CORE, core_rows, metric
 from brandtally.operators import load_checks
 from brandtally.operators.client_reports import AD_SOURCES
+from brandtally.operators.coverage import coverage_changes
 from brandtally.operators.metrics import in_each_range
 from brandtally.operators.report_rows import from_facts
+from brandtally.operators.skew import join_lookup
 from brandtally.operators.validation import accepted
 from brandtally.plans.backfill import CHUNK_DAYS, backfill, backfill_log
+from brandtally.plans.healing import heal_gaps
 from brandtally.plans.loading import load_slices
 from brandtally.plans.saved_exports import read_saved_exports
 from brandtally.plans.sync import sync_source, sync_sources
@@ -31,8 +34,9 @@ from brandtally.queries.agency import (
 )
 from brandtally.queries.search import SEARCH_VALUES
 from brandtally.runtime import concurrently, local_table, stack
-from brandtally.sources.feeds import Feed, LineFeed, PageFeed
+from brandtally.sources.feeds import ExtractFeed, Feed, LineFeed, PageFeed
 from brandtally.sources.layouts import LAYOUTS
+from brandtally.sources.paging import PageSupplier, landed_pages
 from brandtally.sources.tables import Tables
 from brandtally.storage.fact_table import Slice
 from brandtally.storage.run_log import CRASH_MESSAGE
@@ -61,7 +65,7 @@ def _synced_window(tables: Tables, today: date, source: Source) -> DataFrame:
     """Sync one source, and read its window back from the written table."""
     warehouse = working_copy(tables)
     sync_source(warehouse, _feed(tables, source), source.name, today)
-    return warehouse.facts.read([source.name], dates=sync_window(today))
+    return warehouse.facts.scan([source.name], dates=sync_window(today))
 
 
 def _synced_core(tables: Tables, today: date, source: Source) -> DataFrame:
@@ -131,7 +135,7 @@ def sync_all_sources(spark: SparkSession, folder: str, today: date = TODAY) -> D
     sync_sources(warehouse, feeds, today, exports=read_saved_exports(tables["saved_exports"]))
 
     in_window = sync_window(today).holds()
-    reports = warehouse.facts.read().groupBy("source", "report").agg(
+    reports = warehouse.facts.scan().groupBy("source", "report").agg(
         F.count("*").alias("row_count"),
         F.count_if(in_window).alias("window_rows"),
         F.count_distinct(F.when(in_window, F.col("date"))).alias("window_days"),
@@ -165,6 +169,66 @@ def run_configured_syncs(spark: SparkSession, folder: str, now: datetime = NOW)
     )
 
 
+def extract_and_sync(
+    spark: SparkSession,
+    folder: str,
+    today: date = TODAY,
+    supplier: PageSupplier | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Pull every tracked account's window into the facts; return how each extract fared.
+
+    The landed pages stand for the platforms unless another `supplier` is given. An account whose
+    call fails keeps its stored rows. If `strict`, its whole report and all later ones do. The
+    count and sums describe the account's window in the written table.
+    """
+    tables = Tables(spark, folder)
+    warehouse = working_copy(tables)
+    supplier = supplier or landed_pages(tables["report_pages"])
+    settings, loads = tables["account_settings"], tables["report_loads"]
+    feed = ExtractFeed(supplier, settings, loads, stop_at_failure=strict)
+    sync_sources(warehouse, dict.fromkeys(LAYOUTS, feed), today)
+
+    key, figures = ["source", "report", "account_id"], ("clicks", "sessions", "spend")
+    window = warehouse.facts.scan(list(LAYOUTS), dates=sync_window(today))
+    stored = window.groupBy(key).agg(F.count("*").alias("row_count"), *_sums(*figures))
+    runs = warehouse.runs.read().selectExpr("id AS run_id", "status AS run_status")
+    return (
+        join_lookup(warehouse.extracts.read(), runs, ["run_id"], key)
+        .join(stored, key, "left")
+        .withColumn("finished", F.isnull("failure"))
+        .select(*key, "finished", "rows_written", "row_count", *figures, "run_status")
+        .fillna(0, "row_count")
+    )
+
+
+def heal_history_gaps(
+    spark: SparkSession, folder: str, supplier: PageSupplier | None = None
+) -> DataFrame:
+    """Fetch only what fills the holes in each account's history; return what is still missing.
+
+    The landed pages stand for the platforms unless another `supplier` is given.
+    """
+    tables = Tables(spark, folder)
+    supplier = supplier or landed_pages(tables["report_pages"])
+    settings, loads = tables["account_settings"], tables["report_loads"]
+    healing = heal_gaps(working_copy(tables), supplier, settings, loads)
+    return healing.by_account(["clicks", "sessions", "spend"])
+
+
+def sync_coverage_changes(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Sync every source; return the account days that this added to each report or took from it.
+
+    Both states are read from the coverage summary, so the comparison scans no facts.
+    """
+    tables = Tables(spark, folder)
+    warehouse = working_copy(tables)
+    before = warehouse.facts.coverage()
+    feeds = {source.name: _feed(tables, source) for source in CATALOG if source.reports}
+    sync_sources(warehouse, feeds, today)
+    return coverage_changes(before, warehouse.facts.coverage())
+
+
 def _backfill_platforms(warehouse: Warehouse, feed: Feed, resume: bool = False) -> None:
     def backfill_core(source: str) -> None:
         options = {"today": TODAY, "reports": [CORE], "resume": resume}
@@ -215,15 +279,15 @@ def replace_slice(spark: SparkSession, folder: str, today: date = TODAY) -> Data
     tables = Tables(spark, folder)
     warehouse = working_copy(tables)
     week = resolve_range(today, "last_7d")
-    lines = LineFeed(tables["connector_rows"]).deliver(GOOGLE_ADS.name, [CORE], week)
-    counts, _ = load_slices(warehouse, [Slice(GOOGLE_ADS.name, CORE, week)], lines.checked, "lines")
-    log.info("wrote %d search-ad rows and refused %d", counts.accepted, counts.rejected)
+    lines = LineFeed(tables["connector_rows"]).deliver(GOOGLE_ADS.name, [CORE], week).rows
+    load_slices(warehouse, [Slice(GOOGLE_ADS.name, CORE, week)], lines, "lines")
+    log.info("wrote %d search-ad rows and refused %d", lines.accepted, lines.rejected)
     warehouse.facts.clear(Slice(META_ADS.name, CORE, week))
-    return daily_summary(warehouse.facts.read())
+    return daily_summary(warehouse.facts.scan())
 
 
 def restatement_diff(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """The ad campaign days that today's sync would add, remove or restate. Nothing is written."""
+    """The ad campaign days that today's sync would add, remove or restate. No fact changes."""
     tables = Tables(spark, folder)
     feed = PageFeed(tables["report_loads"], tables["report_pages"])
     window = sync_window(today)
@@ -231,6 +295,6 @@ def restatement_diff(spark: SparkSession, folder: str, today: date = TODAY) -> D
     pending = [name for name, found in zip(AD_SOURCES, deliveries, strict=True) if found.reports]
 
     old = core_rows(tables.facts).where(F.col("source").isin(pending) & window.holds())
-    new = stack(*(accepted(found.checked).drop("record") for found in deliveries))
+    new = stack(*(accepted(found.rows.checked) for found in deliveries))
     keys = [*ACCOUNT, "campaign_id", "date"]
     return load_checks.restatement_diff(old, new, keys, ["clicks", "spend", "conversions"])

@@ -43,7 +43,7 @@ def build_session_reports(spark: SparkSession, folder: str) -> DataFrame:
     counts = ("sessions", "users", "new_users", "engaged_sessions", "pageviews")
     amounts = ("conversions", "conversion_value")
     values = dict.fromkeys(counts, "bigint") | dict.fromkeys(amounts, "double")
-    return from_facts(facts.read(), web_reports.SESSION_REPORTS, values)
+    return from_facts(facts.scan(), web_reports.SESSION_REPORTS, values)
 
 
 def build_event_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,18 @@ def build_event_reports(spark: SparkSession, folder: str) -> DataFrame:
     facts.load(web_reports.event_reports(tables["web_events"]))
     counts, amounts = ("events", "users", "pageviews"), ("engagement_seconds", "conversions")
     values = dict.fromkeys(counts, "bigint") | dict.fromkeys(amounts, "double")
-    return from_facts(facts.read(), web_reports.EVENT_REPORTS, values)
+    return from_facts(facts.scan(), web_reports.EVENT_REPORTS, values)
+
+
+def audit_web_tracking(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """This year's total of every stored web report, beside what the raw events add up to.
+
+    The events are stored by user first, so that all eight reports share that one shuffle.
+    """
+    tables = Tables(spark, folder)
+    store = new_warehouse(tables).events
+    store.append(tables["web_events"])
+    return web_reports.against_events(tables.facts, store.read(), resolve_range(today, "ytd"))
 
 
 def adhoc_web_report(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:

@@ -106,11 +106,11 @@ def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
 
     Every column operation is a call into the JVM, which adds up over many chunks or batches.
     """
-    remembered = functools.lru_cache(lambda _context, *arguments: build(*arguments))
+    remembered = functools.lru_cache(lambda _, *arguments, **named: build(*arguments, **named))
 
     @functools.wraps(build)
-    def recall(*arguments):
-        return remembered(SparkContext.getOrCreate(), *arguments)
+    def recall(*arguments, **named):
+        return remembered(SparkContext.getOrCreate(), *arguments, **named)
 
     return recall
 

@@ -4,43 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandtally.dates import DateRange
+from brandtally.operators.skew import join_lookup
 from brandtally.operators.validation import check_records
 from brandtally.runtime import stack
 from brandtally.sources.connector_lines import check_lines
+from brandtally.sources.extraction import planned_loads, pull
 from brandtally.sources.layouts import LAYOUTS, PageLayout
-from brandtally.sources.pages import COMPLETE, check_pages, pages_of
-from brandtally.sources.paging import missing_pages
+from brandtally.sources.pages import COMPLETE, pages_of, stage_pages
+from brandtally.sources.paging import EXTRACT_KEY, PageSupplier, last_pages
+from brandtally.sources.staging import StagedRows
+
+EXTRACT_DAYS = 8
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Checked rows that restate `reports` in full, even those for which there is no row."""
+    """Checked `rows` that restate `reports` in full, even those for which there is no row.
+
+    `warnings` say what the delivery lacks although none of its rows shows it. A feed that asks
+    account by account lists its `extracts` for the `ExtractLog`. An account with a `failure` there
+    is not restated in that report, and `error` sums up such failures.
+    """
 
     reports: tuple[str, ...]
-    checked: DataFrame
+    rows: StagedRows
+    warnings: tuple[str, ...] = ()
+    extracts: DataFrame | None = None
+    error: str | None = None
 
 
 class Feed(Protocol):
     def deliver(self, source: str, reports: Sequence[str], dates: DateRange) -> Delivery:
         """What the feed has for some reports of a source over exactly `dates`."""
 
-    def warnings(self, source: str, reports: Sequence[str], dates: DateRange) -> list[str]:
-        """What that delivery lacks although none of its rows shows it."""
-        return []
-
 
 @dataclass(frozen=True)
 class PageFeed(Feed):
     """Landed platform pages. A report comes from its newest complete load of exactly the range.
 
-    Without `accept_retries`, a report whose first load of the range failed is not delivered,
-    whatever was extracted later.
+    Every landed page counts, and an account whose pages break off only gives a warning. Without
+    `accept_retries`, a report whose first load of the range failed is not delivered, whatever was
+    extracted later.
     """
 
     loads: DataFrame
@@ -50,42 +61,70 @@ class PageFeed(Feed):
     accept_retries: bool = True
 
     def deliver(self, source: str, reports: Sequence[str], dates: DateRange) -> Delivery:
-        chosen = self._choose_loads(source, reports, dates)
+        chosen = newest_loads(self.loads, source, reports, dates, self.accept_retries)
         of_chosen = F.col("load_id").isin(list(chosen.values()))
-        pages = pages_of(self.loads.where(of_chosen), self.pages.where(of_chosen))
-        delivered = tuple(report for report in reports if report in chosen)
-        return Delivery(delivered, check_pages(pages, self.layouts[source], self.settings))
+        loads = self.loads.where(of_chosen)
+        pages = pages_of(loads, self.pages.where(of_chosen))
+        parsed = stage_pages(pages, self.layouts[source], self.settings)
 
-    def warnings(self, source: str, reports: Sequence[str], dates: DateRange) -> list[str]:
-        """One line for each report in whose load some account's pages break off."""
-        chosen = self._choose_loads(source, reports, dates)
         report_of = {load_id: report for report, load_id in chosen.items()}
-        of_chosen = F.col("load_id").isin(list(report_of))
-        loads, pages = self.loads.where(of_chosen), self.pages.where(of_chosen)
-        missing = missing_pages(loads, pages, self.layouts[source], self.settings)
-        example = F.min(F.struct("account_id", "page_no"))
-        found = missing.groupBy("load_id").agg(F.count("*"), example)
-        return [
+        warnings = tuple(
             f"{source} {report_of[load_id]} lacks a page of {accounts} account(s) in load"
-            f" {load_id}, such as page {first.page_no} of {first.account_id}"
-            for load_id, accounts, first in sorted(found.collect())
-        ]
-
-    def _choose_loads(
-        self, source: str, reports: Sequence[str], dates: DateRange
-    ) -> dict[str, int]:
-        """Each report's load. Only the manifests of this very range, a few tries, are collected."""
-        tries = (
-            self.loads.where((F.col("source") == source) & F.col("report").isin(list(reports)))
-            .where(f"date_from = DATE '{dates.start}' AND date_to = DATE '{dates.end}'")
-            .select("loaded_at", "load_id", "report", "status")
+            f" {load_id}, such as page {first.last_page} of {first.account_id}"
+            for load_id, accounts, first in sorted(self._breaks(loads, parsed.lengths).collect())
         )
-        chosen, first_status = {}, {}
-        for _, load_id, report, status in sorted(tries.collect()):
-            first_status.setdefault(report, status)
-            if status == COMPLETE and (self.accept_retries or first_status[report] == COMPLETE):
-                chosen[report] = load_id
-        return chosen
+        return Delivery(tuple(chosen), parsed.rows, warnings)
+
+    def _breaks(self, loads: DataFrame, lengths: DataFrame) -> DataFrame:
+        """Per load, how many accounts lack a page, and the first. A tracked one needs page 0."""
+        manifests = loads.select("load_id", "source", "page_size")
+        lengths = join_lookup(lengths, manifests, ["load_id"], ["account_id", "page_no"], "inner")
+        if self.settings is not None:
+            tracked = join_lookup(self.settings, manifests, ["source"], ["account_id"], "inner")
+            lengths = stack(lengths, tracked.select(*EXTRACT_KEY))
+        first = F.min(F.struct("account_id", "last_page"))
+        return last_pages(lengths).where("NOT landed").groupBy("load_id").agg(F.count("*"), first)
+
+
+@dataclass(frozen=True)
+class ExtractFeed(Feed):
+    """Asks a `supplier` for each tracked account's pages, so that a failed call erases nothing.
+
+    An account whose extract breaks off gains no rows in that report and keeps its stored ones,
+    while the others are restated. With `stop_at_failure`, a failed call instead leaves its whole
+    report and all later ones as they are. Either way the run is logged as an error.
+
+    The supplier is asked for chunks of `chunk_days`. One that can only answer for certain `loads`
+    is asked for each report's newest complete load of exactly the range.
+    """
+
+    supplier: PageSupplier
+    settings: DataFrame
+    loads: DataFrame | None = None
+    stop_at_failure: bool = False
+    chunk_days: int = EXTRACT_DAYS
+    layouts: Mapping[str, PageLayout] = field(default_factory=lambda: LAYOUTS)
+
+    def deliver(self, source: str, reports: Sequence[str], dates: DateRange) -> Delivery:
+        spark, layout = self.settings.sparkSession, self.layouts[source]
+        if self.loads is None:
+            loads = planned_loads(spark, layout, reports, dates, self.chunk_days)
+        else:
+            chosen = newest_loads(self.loads, source, reports, dates)
+            loads = self.loads.where(F.col("load_id").isin(list(chosen.values())))
+            reports = list(chosen)
+        extracts = join_lookup(self.settings, loads, ["source"], ["account_id"], "inner")
+        pulled = pull(extracts, self.supplier, layout, self.settings)
+
+        failures = pulled.failures()
+        if self.stop_at_failure:
+            reports = list(takewhile(lambda report: report not in failures, reports))
+        account = ["report", "account_id"]
+        broken = pulled.failed.select(account)
+        whole = join_lookup(pulled.checked, broken, account, ["page_no", "date"], "left_anti")
+        rows, entries = pulled.loading(whole.where(F.col("report").isin(list(reports))))
+        error = "; ".join(failures.values()) or None
+        return Delivery(tuple(reports), rows, extracts=entries, error=error)
 
 
 @dataclass(frozen=True)
@@ -95,8 +134,8 @@ class LineFeed(Feed):
     lines: DataFrame
 
     def deliver(self, source: str, reports: Sequence[str], dates: DateRange) -> Delivery:
-        asked = (F.col("source") == source) & F.col("report").isin(list(reports))
-        return Delivery(tuple(reports), check_lines(self.lines.where(asked), dates))
+        asked = self.lines.where((F.col("source") == source) & F.col("report").isin(list(reports)))
+        return Delivery(tuple(reports), StagedRows.write(check_lines(asked, dates)))
 
 
 @dataclass(frozen=True)
@@ -110,4 +149,28 @@ class RecordFeed(Feed):
             check_records(self.extract(report, dates), source, report, dates.holds())
             for report in reports
         )
-        return Delivery(tuple(reports), stack(*checked))
+        return Delivery(tuple(reports), StagedRows.write(stack(*checked)))
+
+
+def newest_loads(
+    loads: DataFrame,
+    source: str,
+    reports: Sequence[str],
+    dates: DateRange,
+    accept_retries: bool = True,
+) -> dict[str, int]:
+    """The newest complete load of exactly `dates`, for each of the `reports` that has one.
+
+    Only the manifests of this very range, a few tries, are collected.
+    """
+    tries = (
+        loads.where((F.col("source") == source) & F.col("report").isin(list(reports)))
+        .where(f"date_from = DATE '{dates.start}' AND date_to = DATE '{dates.end}'")
+        .select("loaded_at", "load_id", "report", "status")
+    )
+    chosen, first_status = {}, {}
+    for _, load_id, report, status in sorted(tries.collect()):
+        first_status.setdefault(report, status)
+        if status == COMPLETE and (accept_retries or first_status[report] == COMPLETE):
+            chosen[report] = load_id
+    return {report: chosen[report] for report in reports if report in chosen}

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from brandtally.catalog import GA4, GOOGLE_ADS, GSC, META_ADS, YOUTUBE, Source
 from brandtally.functions.actions import sum_actions
 from brandtally.functions.parsing import decimal_text, parse_json, to_number
-from brandtally.runtime import built_once
+from brandtally.runtime import built_once, using
+from brandtally.sources.calls import ERROR_KEY
 
 OVERFLOW_BUCKET = "(other)"
 MICROS_PER_UNIT = 1_000_000
@@ -26,13 +27,29 @@ class PageLayout(ABC):
 
     source: Source
     page_type: str
-    # What even a page without records has. A platform's error reply has none of it.
+    # What even a page without records has.
     required: tuple[str, ...] = ()
+    # The most records that the platform sends at once; None if it sends all.
+    page_size: int | None = None
+    # The way from a record to its date. None stands for the date's place among `date_headers`.
+    date_path: tuple[str | int | None, ...]
+    date_headers: str | None = None
 
     @built_once
-    def parse(self) -> Column:
-        """The page in the column `payload`, or null if that is not JSON of this layout."""
-        return parse_json(F.col("payload"), self.page_type, self.required)
+    def parse(self, exact_numbers: bool = True) -> Column:
+        """The page in the column `payload`; null if that is an error or not JSON of this layout."""
+        payload = F.col("payload")
+
+        def unless_error(page: Column) -> Column:
+            is_error = F.array_contains(F.json_object_keys(payload), ERROR_KEY).eqNullSafe(True)
+            return F.when(F.array_size(self.records(page)) > 0, page).when(~is_error, page)
+
+        page = parse_json(payload, self.page_type, self.required, exact_numbers)
+        return using(page, unless_error)
+
+    def length(self, page: Column) -> Column:
+        """How many records a parsed page has, whatever their quality; null if it is unreadable."""
+        return F.when(page.isNotNull(), F.coalesce(F.array_size(self.records(page)), F.lit(0)))
 
     def records(self, page: Column) -> Column:
         """The array of a page's records; null if the page lists none."""
@@ -67,6 +84,8 @@ class WebLayout(PageLayout):
         " metricValues: array<struct<value: string>>>>>"
     )
     required = ("dimensionHeaders", "metricHeaders")
+    page_size = 250_000
+    date_path, date_headers = ("dimensionValues", None, "value"), "dimensionHeaders"
     _NAMES = (("dimension", ("date", *GA4.dimensions)), ("metric", tuple(GA4.measures)))
 
     def header(self, page: Column) -> Column:
@@ -99,6 +118,8 @@ class SearchLayout(PageLayout):
         "struct<rows: array<struct<keys: array<string>,"
         " clicks: string, impressions: string, ctr: string, position: string>>>"
     )
+    page_size = 25_000
+    date_path = ("keys", 0)
 
     def fields(self) -> dict[str, Column]:
         dimensions = {
@@ -116,6 +137,7 @@ class VideoLayout(PageLayout):
     source = YOUTUBE
     page_type = "struct<columnHeaders: array<struct<name: string>>, rows: array<array<string>>>"
     required = ("columnHeaders",)
+    date_path, date_headers = (None,), "columnHeaders"
     _NAMES = ("date", *YOUTUBE.measures)
 
     def header(self, page: Column) -> Column:
@@ -133,6 +155,7 @@ class FlatLayout(PageLayout):
 
     def __init__(self, source: Source, nested: Mapping[str, str] | None = None):
         self.source = source
+        self.date_path = (source.native("date"),)
         self._names = ("date", *source.dimensions, *source.measures)
         types = {source.native(name): "string" for name in self._names} | dict(nested or {})
         self.page_type = f"array<struct<{', '.join(f'`{k}`: {t}' for k, t in types.items())}>>"

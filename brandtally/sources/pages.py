@@ -6,19 +6,27 @@ its pages hold the platform's replies per account.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandtally.functions.text import display_name, is_branded
+from brandtally.operators.search_reports import labels_and_terms
 from brandtally.operators.skew import join_lookup
 from brandtally.operators.validation import check_drafts, draft_columns, with_evidence
-from brandtally.runtime import built_once
+from brandtally.runtime import built_once, local_table
 from brandtally.sources.layouts import PageLayout
+from brandtally.sources.staging import LOADED_COLUMNS, StagedRows
+from brandtally.storage.settings import SETTINGS_SCHEMA
 
 COMPLETE = "complete"
 PAGE_KEY = ("load_id", "account_id", "page_no")
 UNREADABLE_PAGE = "page is not JSON of the platform's layout"
 
+_HAS_CONTENT = "record_no IS NOT NULL OR NOT readable"
+
 
 def complete_loads(loads: DataFrame, source: str | None = None) -> DataFrame:
     """The manifests of finished loads. The pages that a failed load left behind are never used."""
@@ -42,11 +50,61 @@ def explode_records(pages: DataFrame, layout: PageLayout) -> DataFrame:
 
     Only an unreadable page keeps its `payload`.
     """
+    return _page_rows(pages, layout).where(_HAS_CONTENT)
+
+
+def check_pages(
+    pages: DataFrame,
+    layout: PageLayout,
+    settings: DataFrame | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Checked rows for the result of `pages_of`, with `load_id`, the raw `record` and `carry`.
+
+    Bad records and unreadable pages come out as rejected rows; overflow buckets are left out.
+    `settings` supply account labels and brand terms, and are joined per page, not per record.
+    """
+    records = explode_records(_with_settings(pages, settings, layout.source.name), layout)
+    return _checked(records.where(~layout.is_overflow()), layout, carry).drop("page_no")
+
+
+@dataclass(frozen=True)
+class StagedPages:
+    """The checked `rows` of some pages and the `lengths` of those pages, both with `PAGE_KEY`."""
+
+    rows: StagedRows
+    lengths: DataFrame
+
+
+def stage_pages(
+    pages: DataFrame, layout: PageLayout, settings: DataFrame | None = None
+) -> StagedPages:
+    """Write what `check_pages` gives together with each page's length, from a single parse.
+
+    The length is written with the page's first row, which is kept even if it is no record to load.
+    """
+    marks = {
+        "is_record": F.expr(_HAS_CONTENT) & ~layout.is_overflow(),
+        "opens_page": F.expr("coalesce(record_no, 0) = 0"),
+    }
+    marked = _page_rows(_with_settings(pages, settings, layout.source.name), layout)
+    marked = marked.withColumns(marks).where("is_record OR opens_page")
+    checked = _checked(marked, layout, [*marks, "length"])
+    columns = [*LOADED_COLUMNS, *marks, "load_id", "page_no", "length"]
+    written = StagedRows.write(checked, columns, counting=F.col("is_record"))
+    return StagedPages(
+        replace(written, checked=written.checked.where("is_record").drop(*marks, "length")),
+        written.checked.where("opens_page").select(*PAGE_KEY, "length"),
+    )
+
+
+def _page_rows(pages: DataFrame, layout: PageLayout) -> DataFrame:
+    """One row per record, and one with a null `record_no` for each page without any."""
     page, parts = _page_columns(layout)
     carried = [name for name in pages.columns if name != "payload"]
     opened = pages.withColumn("_page", page).select(*carried, *parts)
     exploded = opened.select("*", F.posexplode_outer("_records").alias("record_no", "record"))
-    return exploded.drop("_records").where("record_no IS NOT NULL OR NOT readable")
+    return exploded.drop("_records")
 
 
 @built_once
@@ -54,28 +112,21 @@ def _page_columns(layout: PageLayout) -> tuple[Column, list[Column]]:
     page = F.col("_page")
     return layout.parse(), [
         page.isNotNull().alias("readable"),
+        layout.length(page).alias("length"),
         F.when(page.isNull(), F.col("payload")).alias("payload"),
         layout.header(page).alias("header"),
         layout.records(page).alias("_records"),
     ]
 
 
-def check_pages(
-    pages: DataFrame, layout: PageLayout, settings: DataFrame | None = None
-) -> DataFrame:
-    """Checked rows for the result of `pages_of`, with their `load_id` and raw `record`.
-
-    Bad records and unreadable pages come out as rejected rows; overflow buckets are left out.
-    `settings` supply account labels and brand terms, and are joined per page, not per record.
-    """
-    records = explode_records(_with_settings(pages, settings, layout.source.name), layout)
-    drafts = records.where(~layout.is_overflow()).select(
-        "report", "load_id", "page_no", "date_from", "date_to", "payload", "record", *_draft(layout)
+def _checked(records: DataFrame, layout: PageLayout, carry: Sequence[str]) -> DataFrame:
+    passing = ("date_from", "date_to", "payload")
+    drafts = records.select(
+        "report", "load_id", "page_no", *passing, "record", *carry, *_draft(layout)
     )
     checked = check_drafts(drafts, F.expr("date BETWEEN date_from AND date_to"))
     origin = F.format_string("load %d, account %s, page %d", *PAGE_KEY)
-    raw = F.coalesce(F.to_json("record"), "payload")
-    return with_evidence(checked, origin, raw).drop("page_no", "date_from", "date_to", "payload")
+    return with_evidence(checked, origin, F.coalesce(F.to_json("record"), "payload")).drop(*passing)
 
 
 @built_once
@@ -87,7 +138,7 @@ def _draft(layout: PageLayout) -> list[Column]:
     }
     tagged = [report.name for report in source.reports if "branded" in report.tags]
     if tagged:
-        branded = is_branded(fields["query"], F.col("brand_terms"))
+        branded = is_branded(fields["query"], F.col("term_index"))
         fields["branded"] = F.when(F.col("report").isin(tagged), branded)
     return [
         F.lit(source.name).alias("source"),
@@ -98,8 +149,6 @@ def _draft(layout: PageLayout) -> list[Column]:
 
 def _with_settings(pages: DataFrame, settings: DataFrame | None, source: str) -> DataFrame:
     if settings is None:
-        return pages.selectExpr(
-            "*", "CAST(NULL AS string) AS label", "CAST(NULL AS array<string>) AS brand_terms"
-        )
-    tracked = settings.where(F.col("source") == source).select("account_id", "label", "brand_terms")
+        settings = local_table(pages.sparkSession, [], SETTINGS_SCHEMA)
+    tracked = labels_and_terms(settings, source)
     return join_lookup(pages, tracked, ["account_id"], ["load_id", "page_no"])

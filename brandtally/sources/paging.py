@@ -6,10 +6,10 @@ is needed but missing or unreadable breaks it, and later pages do not count.
 
 from __future__ import annotations
 
-import itertools
-import time
+import json
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from brandtally.functions.aggregates import total
 from brandtally.operators.skew import join_lookup
-from brandtally.runtime import checkpoint, stack
+from brandtally.runtime import checkpoint, stack, using
+from brandtally.sources.calls import Caller, PageFetcher
 from brandtally.sources.layouts import LAYOUTS, PageLayout
 from brandtally.sources.pages import PAGE_KEY, complete_loads, explode_records
 from brandtally.storage.published import publish
@@ -25,39 +26,34 @@ from brandtally.storage.published import publish
 EXTRACT_KEY = ("load_id", "account_id")
 
 PageSupplier = Callable[[DataFrame], DataFrame]
-"""Given extracts, returns their pages as `load_id`, `account_id`, `page_no` and `payload`."""
+"""Given extracts, returns their pages as `load_id`, `account_id`, `page_no` and `payload`.
 
-PageFetcher = Callable[[dict, int], tuple[str, int]]
-"""Given one extract's columns and a page number, returns the payload and its number of records."""
+An extract has `load_id`, `source`, `report`, `account_id`, `date_from`, `date_to`, `page_size`, and
+the platform's own names of the `fields` that are wanted.
+"""
 
 
 def landed_pages(pages: DataFrame) -> PageSupplier:
-    """A supplier for pages that are already in a table."""
-    return lambda extracts: pages
+    """A supplier for pages that are already in a table. Its scan skips the other loads."""
+
+    def supply(extracts: DataFrame) -> DataFrame:
+        asked = extracts.select("load_id").distinct().collect()
+        return pages.where(F.col("load_id").isin([load_id for (load_id,) in asked]))
+
+    return supply
 
 
 def fetched_pages(fetch: PageFetcher, attempts: int = 3, pause: float = 2.0) -> PageSupplier:
-    """A supplier that asks a platform from the executors, many accounts at a time.
+    """A supplier that asks a platform from the executors, many extracts at a time.
 
-    A call that raises `OSError` is repeated after a pause that doubles. If all attempts fail, the
-    page has no payload, which breaks that extract and no other. Replies are written to the shared
-    folder at once, so that later steps never ask the platform again.
+    A call that fails in all attempts gives an error reply, which breaks that extract and no other.
+    Replies are written to the shared folder at once, so that later steps never ask again.
     """
-
-    def ask(extract: dict, page_no: int) -> tuple[str | None, int]:
-        for attempt in range(attempts):
-            if attempt:
-                time.sleep(pause * 2 ** (attempt - 1))
-            try:
-                return fetch(extract, page_no)
-            except OSError:
-                continue
-        return None, 0
+    caller = Caller(fetch, attempts, pause)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for extract in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-            for page_no in itertools.count():
-                payload, length = ask(extract, page_no)
+        for extract in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for page_no, payload in enumerate(caller.pages(extract)):
                 yield pa.record_batch(
                     {
                         "load_id": pa.array([extract["load_id"]], pa.int64()),
@@ -66,8 +62,6 @@ def fetched_pages(fetch: PageFetcher, attempts: int = 3, pause: float = 2.0) ->
                         "payload": pa.array([payload], pa.string()),
                     }
                 )
-                if not extract["page_size"] or length < extract["page_size"]:
-                    break
 
     def supply(extracts: DataFrame) -> DataFrame:
         tasks = extracts.sparkSession.sparkContext.defaultParallelism
@@ -111,13 +105,13 @@ def read_extracts(
     manifests = complete_loads(loads).drop("loaded_at", "status")
     accounts = settings.select("source", "account_id")
     extracts = join_lookup(accounts, manifests, ["source"], ["account_id"], "inner")
-    supplied = supplier(extracts).where("page_no >= 0")
+    supplied = supplier(with_wanted_fields(extracts, layouts)).where("page_no >= 0")
     pages = join_lookup(supplied, manifests, ["load_id"], ["account_id", "page_no"], "inner")
     measured = pages.select(*PAGE_KEY, "page_size", _length(layouts).alias("length"))
     lengths = checkpoint(measured.distinct())
 
     wanted = extracts.select(*EXTRACT_KEY)
-    ends = _last_pages(lengths).join(wanted, list(EXTRACT_KEY), "left_semi")
+    ends = last_pages(lengths).join(wanted, list(EXTRACT_KEY), "left_semi")
     read = join_lookup(lengths, ends, EXTRACT_KEY, ["page_no"], "inner").where(
         "page_no <= last_page AND length IS NOT NULL"
     )
@@ -134,56 +128,52 @@ def read_extracts(
     return PagedExtracts(progress, delivered)
 
 
-def missing_pages(
-    loads: DataFrame, pages: DataFrame, layout: PageLayout, settings: DataFrame | None = None
-) -> DataFrame:
-    """The extracts of one source's `loads` that break off at an absent page, with its `page_no`.
-
-    With `settings`, a tracked account that has no page at all lacks page 0.
-    """
-    manifests = loads.select("load_id", "source", "page_size")
-    landed = pages.where("page_no >= 0")
-    landed = join_lookup(landed, manifests, ["load_id"], ["account_id", "page_no"], "inner")
-    length = F.when(F.isnotnull("page_size"), _length({layout.source.name: layout}))
-    lengths = landed.select(*PAGE_KEY, "page_size", length.alias("length"))
-    if settings is not None:
-        tracked = join_lookup(settings, manifests, ["source"], ["account_id"], "inner")
-        lengths = stack(lengths, tracked.select(*EXTRACT_KEY))
-    ends = _last_pages(lengths).where(~F.col("landed"))
-    return ends.select(*EXTRACT_KEY, F.col("last_page").alias("page_no"))
-
-
-def _length(layouts: Mapping[str, PageLayout]) -> Column:
-    """How many records a page has, whatever their quality; null if it is unreadable."""
+def with_wanted_fields(extracts: DataFrame, layouts: Mapping[str, PageLayout]) -> DataFrame:
+    """Add the platform's own names of each extract's `fields`; null for an undeclared report."""
+    wanted = {
+        f"{name}/{report}": layout.source.native_fields(report)
+        for name, layout in layouts.items()
+        for report in layout.source.report_names
+    }
+    by_shape = F.from_json(F.lit(json.dumps(wanted)), "map<string, array<string>>")
+    return extracts.withColumn("fields", by_shape[F.concat_ws("/", "source", "report")])
 
-    def length(layout: PageLayout) -> Column:
-        def count(page: Column) -> Column:
-            listed = F.array_size(layout.records(page))
-            return F.when(page.isNotNull(), F.coalesce(listed, F.lit(0)))
 
-        return F.transform(F.array(layout.parse()), count)[0]
+def last_pages(lengths: DataFrame) -> DataFrame:
+    """Per extract the lowest number without a full page, and if that `landed` and is `readable`.
 
-    source = F.col("source")
-    return F.coalesce(*(F.when(source == name, length(each)) for name, each in layouts.items()))
-
-
-def _last_pages(lengths: DataFrame) -> DataFrame:
-    """Per extract, the lowest page number that has no full page, and whether it has `landed`.
-
-    That number is 0, a supplied page's or its successor's, so only those are looked at.
+    `lengths` has `PAGE_KEY`, `page_size` and `length`. A row without a page number names an extract
+    that may have no page at all. The `last_page` is 0, a supplied page's or its successor's, so
+    only those are looked at.
     """
-
-    def mark(page_no: Column, full: Column, landed: bool) -> Column:
-        return F.struct(page_no.alias("page_no"), full.alias("full"), F.lit(landed).alias("landed"))
-
-    page_no, no = F.col("page_no"), F.lit(False)
-    full = F.coalesce(F.col("length") >= F.col("page_size"), no)
-    marks = mark(F.lit(0), no, False), mark(page_no, full, True), mark(page_no + 1, no, False)
+    states = {
+        "full": F.expr("coalesce(length >= page_size, false)"),
+        "landed": F.isnotnull("page_no"),
+        "readable": F.isnotnull("length"),
+    }
+
+    def mark(page_no: Column, is_own: bool) -> Column:
+        flags = ((state & is_own).alias(name) for name, state in states.items())
+        return F.struct(page_no.alias("page_no"), *flags)
+
+    page_no = F.col("page_no")
+    marks = mark(F.lit(0), False), mark(page_no, True), mark(page_no + 1, False)
+    of_last = (F.min_by(name, page_no).alias(name) for name in ("landed", "readable"))
     return (
         lengths.select(*EXTRACT_KEY, F.inline(F.array(*marks)))
         .groupBy(*PAGE_KEY)
-        .agg(F.bool_or("full").alias("full"), F.bool_or("landed").alias("landed"))
-        .where(~F.col("full"))
+        .agg(*(F.bool_or(name).alias(name) for name in states))
+        .where("NOT full AND page_no >= 0")
         .groupBy(*EXTRACT_KEY)
-        .agg(F.min("page_no").alias("last_page"), F.min_by("landed", "page_no").alias("landed"))
+        .agg(F.min(page_no).alias("last_page"), *of_last)
+    )
+
+
+def _length(layouts: Mapping[str, PageLayout]) -> Column:
+    """How many records a page of any source has; null if it is unreadable."""
+    return F.coalesce(
+        *(
+            F.when(F.col("source") == name, using(layout.parse(exact_numbers=False), layout.length))
+            for name, layout in layouts.items()
+        )
     )

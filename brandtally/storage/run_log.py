@@ -26,7 +26,8 @@ RUN_SCHEMA = (
     " date_from date, date_to date, rows_written bigint, status string, error_message string"
 )
 _ENTRY_SCHEMA = (
-    f"{RUN_SCHEMA}, job string, reports array<string>, rows_rejected bigint, fact_release bigint"
+    f"{RUN_SCHEMA}, job string, reports array<string>, rows_rejected bigint, fact_release bigint,"
+    " warnings array<string>"
 )
 
 
@@ -52,6 +53,7 @@ class Run:
     rows_rejected: int = 0
     error_message: str | None = None
     fact_release: int | None = None
+    warnings: tuple[str, ...] = ()
 
     @property
     def succeeded(self) -> bool:

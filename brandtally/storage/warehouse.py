@@ -8,7 +8,9 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from brandtally.catalog import BUILT_IN, Catalog
+from brandtally.storage.event_store import EventStore
 from brandtally.storage.exports import Exports, folder_name
+from brandtally.storage.extract_log import ExtractLog
 from brandtally.storage.fact_table import FactTable
 from brandtally.storage.model_quality import ModelQuality
 from brandtally.storage.quarantine import Quarantine
@@ -17,7 +19,7 @@ from brandtally.storage.settings import AccountSettings
 
 
 class Warehouse:
-    """The fact table, account settings, load log, quarantine and exports under `path`.
+    """The fact table, raw events, account settings, logs, quarantine and exports under `path`.
 
     The object keeps no state of its own: opening the same path again continues where the last job
     stopped.
@@ -33,9 +35,11 @@ class Warehouse:
         self.spark = spark
         self.path = path
         self.catalog = catalog
-        self.facts = FactTable(spark, f"{path}/facts")
+        self.facts = FactTable(spark, f"{path}/facts", catalog)
+        self.events = EventStore(spark, f"{path}/events")
         self.settings = AccountSettings(spark, f"{path}/settings")
         self.runs = RunLog(spark, f"{path}/runs", clock)
+        self.extracts = ExtractLog(spark, f"{path}/extracts")
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
         self.exports = Exports(spark, f"{path}/exports")
 

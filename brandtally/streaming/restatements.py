@@ -13,6 +13,7 @@ from brandtally.plans.loading import load_slices
 from brandtally.runtime import concurrently, local_table, stack
 from brandtally.sources.layouts import LAYOUTS, PageLayout
 from brandtally.sources.pages import check_pages, complete_loads, pages_of
+from brandtally.sources.staging import StagedRows
 from brandtally.storage.fact_table import Slice
 from brandtally.storage.published import PublishedTable
 from brandtally.storage.warehouse import Warehouse
@@ -66,7 +67,8 @@ class RestatementStream(StreamJob):
         )
         won = winners.where("is_new").drop("is_new").collect()
         if won:
-            load_slices(self._warehouse, _slices(won), self._checked(won), f"batch-{batch_id}")
+            rows = StagedRows.write(self._checked(won))
+            load_slices(self._warehouse, _slices(won), rows, f"batch-{batch_id}")
             # Published last: after a crash before this line the batch simply wins its days again.
             self._winners.replace_partitions(winners.drop("is_new"), batch_id=batch_id)
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandtally.functions.aggregates import total
-from brandtally.functions.text import is_branded
-from brandtally.operators.search_reports import with_site_settings
+from brandtally.operators.search_reports import branded_by_site, with_site_settings
 from brandtally.operators.sessions import DEFAULT_RULES, WebRules
 from brandtally.plans.sync import WINDOW_DAYS
 from brandtally.streaming.base import StreamJob
@@ -92,7 +91,7 @@ class SearchTotalsStream(StreamJob):
             total("position").alias("position_sum"),
             F.count("position").alias("positions"),
         )
-        branded = is_branded(F.col("query"), F.col("brand_terms"))
+        branded = branded_by_site("query")
         with_terms = with_site_settings(counts, self._settings, ["date", "query"], count_in=batch)
         increments = with_terms.select(
             *counts.drop("query").columns,

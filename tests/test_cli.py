@@ -40,6 +40,13 @@ def run(spark, data_dir, tmp_path_factory):
         ("job score_branded_queries", 0, "held_out_auc"),
         ("funnel page_view=/products/ purchase --account 310000001", 0, "2. purchase"),
         ("funnel page_view purchase --brand nonesuch", 2, "310000001\t"),
+        ("collect", 0, ""),
+        ("web sessions users --by device --account 310000001", 0, "mobile"),
+        ("failures", 0, "no call failed"),
+        ("sync gsc --reports queries --on-failure spare", 1, "call(s) for queries failed"),
+        ("failures", 1, "page_no"),
+        ("heal gsc", 1, "rows, "),
+        ("reports youtube", 0, "watch_minutes"),
         ("onboard", 0, "2025-01-01 to 2025-03-30: success"),
         ("repair", 1, "overflow bucket"),
     ],

@@ -9,7 +9,7 @@ from brandtally.functions.actions import sum_actions
 from brandtally.functions.days import days_behind, freshness, freshness_label
 from brandtally.functions.parsing import decimal_text, parse_json, to_count, to_day, to_number
 from brandtally.functions.rates import change_pct, rate
-from brandtally.functions.text import is_branded
+from brandtally.functions.text import is_branded, term_index
 from brandtally.runtime import local_table
 from tests.support import TODAY, march
 
@@ -111,10 +111,31 @@ def test_branded_queries(spark):
         ("anything", [""], True),
         *(("acme", nothing, None) for nothing in (None, [], [None])),
     ]
-    found = evaluate(spark, "q string, terms array<string>", [c[:2] for c in cases], is_branded)
+    inputs, schema = [case[:2] for case in cases], "query string, terms array<string>"
+    found = evaluate(spark, schema, inputs, lambda query, own: is_branded(query, term_index(own)))
     assert found == [expected for *_, expected in cases]
 
 
+def test_a_thousand_terms_tag_like_a_plain_loop(spark):
+    def text(fewest, most):
+        return "".join(chance.choices("abAB .*[\\(|$\né😀", k=chance.randint(fewest, most)))
+
+    chance = random.Random(0)
+    terms = [*(text(4, 9) for _ in range(990)), "😀😀", "(?s)", "ÉÉÉ", ".*.", None]
+    queries = [*(text(0, 30) for _ in range(2_000)), "x" * 200_000 + terms[0], *terms]
+    site = local_table(spark, [(1, terms)], "site int, terms array<string>")
+    site = site.withColumn("terms", term_index(F.col("terms")))
+    unfiled, buckets = site.first().terms
+    assert unfiled == ["😀😀"] and max(map(len, buckets)) < 20
+
+    asked = local_table(spark, enumerate(queries), "n int, query string").selectExpr("*", "1 site")
+    tagged = asked.join(site, "site").select("n", is_branded(F.col("query"), F.col("terms")))
+    found = [tag for _, tag in sorted(tagged.collect())]
+    lowered = [term.lower() for term in terms if term]
+    assert found == [any(term in (query or "").lower() for term in lowered) for query in queries]
+    assert 200 < sum(found[:2_000]) < 1_800
+
+
 @pytest.mark.parametrize(("wanted", "total"), [(None, 5.5), ([], 5.5), (["link_click"], 70)])
 def test_conversion_actions(spark, wanted, total):
     actions = [("purchase", "4"), ("purchase", "1.5"), ("Lead", "9"), ("lead", "n/a")]

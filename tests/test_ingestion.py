@@ -71,10 +71,18 @@ def test_unreadable_pages_are_rejected_as_they_came(landed, source):
     assert rows(checked, "reject_reason", "raw") == [(UNREADABLE_PAGE, text) for text in payloads]
 
 
-@pytest.mark.parametrize("source", ["ga4", "youtube"])
+@pytest.mark.parametrize("source", LAYOUTS)
 def test_an_error_reply_is_no_empty_page(landed, source):
-    checked = check_pages(landed('{"error":{"code":429}}'), LAYOUTS[source])
-    assert rows(checked, "reject_reason") == [(UNREADABLE_PAGE,)]
+    headers = dict.fromkeys(["dimensionHeaders", "metricHeaders", "columnHeaders", "rows"], [])
+    replies = [{"error": {"code": 429}}, {"error": None}, headers | {"error": "quota"}]
+    checked = check_pages(landed(*map(json.dumps, replies)), LAYOUTS[source])
+    assert rows(checked, "reject_reason") == [(UNREADABLE_PAGE,)] * 3
+
+
+def test_a_search_page_may_be_empty_or_have_an_error_beside_its_rows(landed):
+    with_rows = json.loads(search_page((TODAY, "error", 1))) | {"error": "partial"}
+    pages = landed("{}", '{"note": {"error": 1}}', json.dumps(with_rows), report="queries")
+    assert rows(check_pages(pages, LAYOUTS["gsc"]), "clicks", "reject_reason") == [(1, None)]
 
 
 def test_search_queries_are_tagged_only_for_sites_with_terms(make):
@@ -176,6 +184,14 @@ def test_numbers_in_a_line_keep_their_spelling(make):
     assert row.extras == {"note": "12345678.5", "position": "12.50"}
 
 
+def test_nested_values_in_a_line_come_back_unchanged(make):
+    nested = ['{"p":12.50}', '[1.10,"1.10",{"q":[1e-05,-0.0]},7,null]', '{"text":"a,1.50"}']
+    checked = check_lines(make.lines(*(line(note=7, spend=1e-5).replace("7", n) for n in nested)))
+    assert rows(checked, "line_id", "extras.note", "spend") == [
+        (number, value, 1e-5) for number, value in enumerate(nested, start=1)
+    ]
+
+
 def test_very_large_and_small_doubles_in_records_are_numbers(make):
     values = {"date": TODAY, "account_id": 1, "clicks": 3e10, "spend": 1e-7}
     records = make.table("date date, account_id int, clicks double, spend double", [values])

@@ -76,9 +76,10 @@ def test_fetched_pages_are_retried_and_ready_to_load(make):
     assert rows(loaded) == [("down", 1), ("up", 10)]
 
 
-def test_an_error_reply_does_not_finish_an_extract(make):
+@pytest.mark.parametrize("source", ["ga4", "gsc"])
+def test_an_error_reply_does_not_finish_an_extract(make, source):
     pages = landed_pages(make.pages({"payload": '{"error":{"code":429}}'}))
-    result = read_extracts(make.loads({"source": "ga4"}), make.settings({}), pages)
+    result = read_extracts(make.loads({"source": source}), make.settings({"source": source}), pages)
     assert rows(result.progress) == [(1, "a", 0, 0, False)]
 
 
