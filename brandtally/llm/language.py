@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandtally.llm.frames import uniform, valid_text, with_fields
-from brandtally.operators.skew import top_rows
+from brandtally.operators.skew import join_lookup, top_rows
+from brandtally.runtime import staged
 
 UNDETERMINED = "und"
 VERDICT_SCHEMA = "struct<lang_pred: string, score: double, rejected: boolean>"
-MOST_LANGUAGES = 512
 LONGEST_ENTRY = 48
 # Within a longer stretch, a text would refer to itself more than to the dictionary.
 SEGMENT_BYTES = 1024
@@ -39,28 +39,31 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, sample_documents: int = 1_000, dictionary_bytes: int = 1 << 16
+    docs: DataFrame,
+    sample_documents: int = 1_000,
+    dictionary_bytes: int = 1 << 16,
+    model_bytes: int = 1 << 24,
 ) -> LanguageModel:
     """Build the dictionaries from about `sample_documents` whole texts of each `lang`.
 
-    `doc_id` only draws the sample. Rows without a language or a text teach nothing, so an empty
-    table gives a model without languages.
+    Each has up to `dictionary_bytes`, or an equal share of `model_bytes` if that is less, so there
+    may be any number of languages. `doc_id` only draws the sample; a repeated row is drawn with its
+    copies, and its words count each time. Equally frequent words go by their hash. Rows without a
+    language or a letter teach nothing, so an empty table gives a model without languages.
     """
     known = docs.select("doc_id", F.col("lang").cast("string"), valid_text())
     known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counted = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("doc_id")).alias("size"))
-    sizes = dict(counted.orderBy(F.desc("size"), "lang").take(MOST_LANGUAGES + 1))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
-    if not sizes:
-        return LanguageModel({})
+    sizes = staged(counted, "languages")
+    share = max(model_bytes // max(sizes.count(), 1), LONGEST_ENTRY + 1)
+    dictionary_bytes = min(dictionary_bytes, share)
 
     @F.arrow_udf("array<binary>")
     def entries(texts: pa.Array) -> pa.Array:
         return pa.array((list(_entries(text.as_py())) for text in texts), pa.list_(pa.binary()))
 
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-    sample = known.where(uniform("doc_id") * size < sample_documents)
+    sized = join_lookup(known, sizes, ["lang"], ["doc_id"], "inner")
+    sample = sized.where(uniform("doc_id") * F.col("size") < sample_documents)
     uses = sample.select("lang", F.explode(entries("text")).alias("entry")).groupBy("lang", "entry")
     order = [F.desc("count"), F.xxhash64("entry")]
     ranked = top_rows(uses.count(), order, dictionary_bytes // 2, per=["lang"])
@@ -68,8 +71,9 @@ def train_language_model(
     # The most frequent words come last, where a reference to them is cheapest.
     rarest_first = F.sort_array(F.collect_list(F.struct("rank_no", "entry")), asc=False)["entry"]
     fitting = ranked.withColumn("filled", filled).where(F.col("filled") <= dictionary_bytes)
-    found = dict(fitting.groupBy("lang").agg(rarest_first).collect())
-    return LanguageModel({lang: b"".join(found[lang]) for lang in sizes if lang in found})
+    found = fitting.groupBy("lang").agg(rarest_first.alias("entries")).join(sizes, "lang").collect()
+    found.sort(key=lambda row: (-row.size, row.lang))
+    return LanguageModel({row.lang: b"".join(row.entries) for row in found})
 
 
 def identify_languages(
@@ -81,8 +85,9 @@ def identify_languages(
     or over no dictionary if the model has one language. A text below `min_margin` is rejected but
     keeps its best guess; in a tie that is the more frequent language. A text that is null or has no
     letter, and any text under a model without languages, is `und` with score 0 and rejected.
-    A long text is compressed in segments, all of which count. No other column is looked at, so
-    repeated rows get equal verdicts, and an empty table stays empty.
+    Every word is compressed, in order and as often as it occurs; a long text in segments, all of
+    which count. No other column is looked at, so repeated rows get equal verdicts, and an empty
+    table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.dictionaries)
 
@@ -94,7 +99,7 @@ def identify_languages(
         def verdict(text: str | None) -> tuple[str, float, bool]:
             if not languages or not any(map(str.isalpha, text or "")):
                 return UNDETERMINED, 0.0, True
-            words = b" ".join([b"", *_distinct_words(text), b""])
+            words = b" ".join([b"", *_words(text), b""])
             sizes = [measure(words) for measure in measures]
             best, runner_up = sorted(sizes)[:2] if len(languages) > 1 else sizes
             margin = max(0.0, 1 - best / runner_up)
@@ -107,26 +112,28 @@ def identify_languages(
     return with_fields(docs, judge(valid_text()))
 
 
-def _distinct_words(text: str) -> dict[bytes, None]:
-    """A text's words in lower case. Digits, punctuation and repeats say nothing of its language."""
-    return dict.fromkeys(text.lower().encode().translate(None, NOT_LETTERS).split())
+def _words(text: str) -> list[bytes]:
+    """A text's words in lower case. Digits and punctuation say nothing of its language."""
+    return text.lower().encode().translate(None, NOT_LETTERS).split()
 
 
 def _entries(text: str) -> Iterator[bytes]:
     """What a text offers to a dictionary. Scripts without blanks give stretches, not words."""
-    for word in _distinct_words(text):
+    for word in dict.fromkeys(_words(text)):
         for first in range(0, len(word), LONGEST_ENTRY):
             yield word[first : first + LONGEST_ENTRY] + b" "
 
 
 def _size_under(content: bytes) -> Callable[[bytes], int]:
     """A function that gives the compressed size under one dictionary, without fixed overhead."""
+    # Tables in proportion to the dictionary keep a task's memory in proportion to the model.
+    table_log = min(16, max(10, len(content).bit_length()))
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
         min_match=4,
         search_log=3,
-        hash_log=16,
-        chain_log=16,
+        hash_log=table_log,
+        chain_log=table_log,
         window_log=max(18, len(content).bit_length() + 1),
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)

@@ -1,13 +1,17 @@
 """Compression tells languages apart, and knows when it cannot."""
 
+import re
+import string
+
 import pytest
+import zstandard
 
-from brandtally.llm import language
 from brandtally.llm.language import LanguageModel, identify_languages, train_language_model
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, assert_extras_intact, prose, table, texts_table
 from tests.support import rows
 
 LANGUAGES = ["en", "en", "fr", "de"]
+LETTERS = string.ascii_lowercase
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +39,33 @@ def test_the_whole_text_decides(spark, model):
     assert identify_languages(texts_table(spark, [text]), model).first().lang_pred == "de"
 
 
+def test_a_repeated_paragraph_counts_as_often_as_it_occurs(spark, model):
+    text = f"{prose(1, 60)}.\n" * 200 + prose(2, 240, "de")
+    judged = identify_languages(texts_table(spark, [text]), model)
+    assert rows(judged, "lang_pred", "rejected") == [("en", False)]
+
+
+def test_verdicts_follow_from_the_compressed_sizes(spark, model):
+    def size(text, content):
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_GREEDY,
+            min_match=4, search_log=3, hash_log=13, chain_log=13, window_log=18,
+        )
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        packer = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        words = re.sub(f"[0-9{re.escape(string.punctuation)}]", "", text.lower()).split()
+        data, tail = f" {' '.join(words)} ".encode(), bytes(32)
+        frames = [packer.compress(data[n : n + 1024] + tail) for n in range(0, len(data), 1024)]
+        return sum(max(1, len(frame) - len(packer.compress(tail))) for frame in frames)
+
+    texts = [f"{prose(n, 9 * n, 'fr')}, 42 {prose(n, 99).title()}! " * n for n in range(1, 25)]
+    for row in identify_languages(texts_table(spark, texts), model).collect():
+        sizes = {lang: size(row.text, content) for lang, content in model.dictionaries.items()}
+        best, runner_up, _ = sorted(sizes.values())
+        assert (row.lang_pred, row.score) == (min(sizes, key=sizes.get), 1 - best / runner_up)
+
+
 def test_a_narrow_margin_is_rejected_but_keeps_a_guess(spark, model):
     unknown = texts_table(spark, ["это предложение написано на другом языке"])
     assert rows(identify_languages(unknown, model), "lang_pred", "rejected") == [("en", True)]
@@ -64,10 +95,16 @@ def test_empty_tables_teach_nothing_and_give_nothing(spark, no_docs, model):
     assert identify_languages(no_docs, model).collect() == []
 
 
-def test_too_many_languages_are_refused(odd_docs, monkeypatch):
-    monkeypatch.setattr(language, "MOST_LANGUAGES", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        train_language_model(odd_docs)
+def test_six_hundred_languages_share_the_models_bytes(spark):
+    def text(lang, seed):
+        own_script = {ord(letter): 0x4E00 + 26 * lang + n for n, letter in enumerate(LETTERS)}
+        return prose(seed, 80).translate(own_script)
+
+    docs = table(spark, [(n, text(n, 0), f"lang {n}", None) for n in range(600)])
+    many = train_language_model(docs, model_bytes=300_000)
+    assert len(many.dictionaries) == 600 and sum(map(len, many.dictionaries.values())) <= 300_000
+    judged = identify_languages(texts_table(spark, [text(n, 1) for n in (0, 513, 599)]), many)
+    assert rows(judged, "lang_pred") == [("lang 0",), ("lang 513",), ("lang 599",)]
 
 
 def test_bytes_that_are_no_utf8_do_not_stop_the_job(spark, model):
