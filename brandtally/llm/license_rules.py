@@ -8,6 +8,7 @@ from dataclasses import dataclass
 # From the most restrictive to the least.
 CATEGORIES = (
     "proprietary",
+    "unknown",
     "non_commercial",
     "no_derivatives",
     "copyleft",
@@ -15,6 +16,8 @@ CATEGORIES = (
     "permissive",
     "public_domain",
 )
+# The identifier of any sentence that grants a licence by a name that the rule book lacks.
+OTHER_GRANT = "other-grant"
 
 
 @dataclass(frozen=True)
@@ -49,13 +52,18 @@ _LICENSES = {
     "BSD-3-Clause": ("permissive", "3-Clause BSD", "New BSD", "Modified BSD"),
     "BSL-1.0": ("permissive", "Boost Software License 1.0"),
     "Apache-2.0": ("permissive", "Apache License 2.0", "Apache Software License 2.0"),
+    "MPL-1.1": ("weak_copyleft", "Mozilla Public License 1.1"),
     "MPL-2.0": ("weak_copyleft", "Mozilla Public License 2.0"),
     "EPL-2.0": ("weak_copyleft", "Eclipse Public License 2.0"),
+    "LGPL-2.0": ("weak_copyleft", "GNU Library General Public License 2", "GNU LGPL 2"),
     "LGPL-2.1": ("weak_copyleft", "GNU Lesser General Public License 2.1", "GNU LGPL 2.1"),
     "LGPL-3.0": ("weak_copyleft", "GNU Lesser General Public License 3", "GNU LGPL 3"),
+    "GPL-1.0": ("copyleft", "GNU General Public License 1", "GNU GPL 1"),
     "GPL-2.0": ("copyleft", "GNU General Public License 2", "GNU GPL 2"),
     "GPL-3.0": ("copyleft", "GNU General Public License 3", "GNU GPL 3"),
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License 3", "GNU AGPL 3"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License 1.3"),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0"),
     "CC-BY-SA-3.0": ("copyleft", "Creative Commons Attribution-ShareAlike 3.0"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0"),
@@ -72,17 +80,25 @@ _LICENSES = {
     "CC0-1.0": ("public_domain", "CC0", "CC0 1.0 Universal"),
     "Unlicense": ("public_domain", "Unlicense"),
 }
-_GNU_GRANTS = {
-    "GPL-2.0": ("General", "2"),
-    "GPL-3.0": ("General", "3"),
-    "LGPL-2.1": ("Lesser General", "2.1"),
-    "LGPL-3.0": ("Lesser General", "3"),
-    "AGPL-3.0": ("Affero General", "3"),
+# The dates in the titles of the GNU licences.
+_GNU_DATES = {
+    "GPL-1.0": "February 1989",
+    "GPL-2.0": "June 1991",
+    "GPL-3.0": "29 June 2007",
+    "LGPL-2.0": "June 1991",
+    "LGPL-2.1": "February 1999",
+    "LGPL-3.0": "29 June 2007",
+    "AGPL-3.0": "19 November 2007",
+    "GFDL-1.2": "November 2002",
+    "GFDL-1.3": "3 November 2008",
 }
+_COMMONS_4 = [spdx for spdx in _LICENSES if spdx.startswith("CC-") and spdx.endswith("4.0")]
 
 # Sentences of the licences' own texts and of their standard file headers.
 _SENTENCES = {
-    "tag": ("SPDX-License-Identifier", "License"),
+    "tag": ("License",),
+    "spdx-tag": ("SPDX-License-Identifier",),
+    OTHER_GRANT: ("Licensed under a proprietary license",),
     "reserved": ("All rights reserved",),
     "mit-grant": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
@@ -122,6 +138,24 @@ _SENTENCES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
         " except in compliance with the License",
     ),
+    "apache-definition": (
+        '"License" shall mean the terms and conditions for use, reproduction, and distribution as'
+        " defined by Sections 1 through 9 of this document",
+    ),
+    "zlib-grant": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial"
+        " applications, and to alter it and redistribute it freely, subject to the following"
+        " restrictions",
+    ),
+    "boost-title": ("Boost Software License - Version 1.0 - August 17th, 2003",),
+    "epl-grant": (
+        "The accompanying program is provided under the terms of this Eclipse Public License"
+        ' ("Agreement")',
+    ),
+    "mpl-1.1-grant": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the"
+        ' "License"); you may not use this file except in compliance with the License',
+    ),
     "mpl-grant": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
@@ -131,13 +165,30 @@ _SENTENCES = {
         "This work is dedicated to the public domain",
         "Released into the public domain",
     ),
+    "cc0-purpose": (
+        "The laws of most jurisdictions throughout the world automatically confer exclusive"
+        " Copyright and Related Rights (defined below) upon the creator and subsequent owner(s)"
+        ' (each and all, an "owner") of an original work of authorship and/or a database (each, a'
+        ' "Work")',
+    ),
+    "gnu-verbatim": (
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, but"
+        " changing it is not allowed",
+    ),
+    **{f"title:{spdx}": (f"{_LICENSES[spdx][1]}, {date}",) for spdx, date in _GNU_DATES.items()},
     **{
         f"grant:{spdx}": (
-            f"You can redistribute it and/or modify it under the terms of the GNU {kind} Public"
-            f" License as published by the Free Software Foundation, either version {version} of"
-            " the License, or (at your option) any later version",
+            f"You can redistribute it and/or modify it under the terms of the {_LICENSES[spdx][1]}",
         )
-        for spdx, (kind, version) in _GNU_GRANTS.items()
+        for spdx in _GNU_DATES
+    },
+    **{
+        f"grant:{spdx}": (
+            "By exercising the Licensed Rights (defined below), You accept and agree to be bound by"
+            f" the terms and conditions of this {_LICENSES[spdx][1]} International Public License"
+            ' ("Public License")',
+        )
+        for spdx in _COMMONS_4
     },
     **{f"name:{spdx}": (spdx, *names) for spdx, (_, *names) in _LICENSES.items()},
     **{
@@ -153,26 +204,42 @@ _FULL_TEXTS = (
     Rule("MIT", ("mit-grant", "mit-condition")),
     Rule("ISC", ("isc-grant",)),
     Rule("Apache-2.0", ("apache-grant",)),
+    Rule("Apache-2.0", ("apache-definition",)),
+    Rule("Zlib", ("zlib-grant",)),
+    Rule("BSL-1.0", ("boost-title",)),
+    Rule("EPL-2.0", ("name:EPL-2.0", "epl-grant")),
+    # This header names the authors further down, with all their rights reserved.
+    Rule("MPL-1.1", ("mpl-1.1-grant", "reserved"), gap=12),
+    Rule("MPL-1.1", ("mpl-1.1-grant",)),
     Rule("MPL-2.0", ("mpl-grant",)),
+    Rule("CC0-1.0", ("cc0-purpose",)),
     Rule("Unlicense", ("unlicense-grant",)),
-    *(Rule(spdx, (f"grant:{spdx}",)) for spdx in _GNU_GRANTS),
+    *(Rule(spdx, (f"title:{spdx}", "gnu-verbatim"), gap=4) for spdx in _GNU_DATES),
+    *(Rule(spdx, (f"grant:{spdx}",)) for spdx in (*_GNU_DATES, *_COMMONS_4)),
 )
 
 COMMON_LICENSES = RuleBook(
     sentences=_SENTENCES,
     rules=(
         # In the heading of a licence's text, "all rights reserved" is no claim of its own.
-        *(Rule(rule.license, ("reserved", *rule.sentences)) for rule in _FULL_TEXTS),
+        *(Rule(rule.license, ("reserved", *rule.sentences), rule.gap) for rule in _FULL_TEXTS),
         *_FULL_TEXTS,
         *(Rule(spdx, (f"notice:{spdx}",)) for spdx in _LICENSES),
         *(Rule(spdx, ("tag", f"name:{spdx}"), gap=0) for spdx in _LICENSES),
+        *(Rule(spdx, ("spdx-tag", f"name:{spdx}"), gap=0) for spdx in _LICENSES),
+        Rule("Unknown", ("spdx-tag",)),
+        Rule("Unknown", (OTHER_GRANT,)),
         Rule("Public-Domain", ("dedication",)),
         Rule("All-Rights-Reserved", ("reserved",)),
     ),
     categories={
         **{spdx: category for spdx, (category, *_) in _LICENSES.items()},
+        "Unknown": "unknown",
         "Public-Domain": "public_domain",
         "All-Rights-Reserved": "proprietary",
     },
-    cues=("licen", "under", "reserved", "permission", "redistribut", "domain", "spdx", "mozilla"),
+    cues=(
+        "licen", "under", "reserved", "permi", "redistribut", "domain", "copyright",
+        "spdx", "mozilla", "boost",
+    ),
 )

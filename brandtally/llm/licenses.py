@@ -8,25 +8,37 @@ mentioned, as in "we do not use the MIT License", is therefore not found.
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
 from functools import reduce
+from itertools import chain
 
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandtally.llm.frames import literal, with_fields
-from brandtally.llm.license_rules import CATEGORIES, COMMON_LICENSES, Rule, RuleBook
+from brandtally.llm.license_rules import CATEGORIES, COMMON_LICENSES, OTHER_GRANT, Rule, RuleBook
+from brandtally.runtime import using
 
 UNKNOWN = "?"
 # A stop before a blank, except in "v. 2.0"; a line without words; the start of a licence field.
 SENTENCE_END = (
     r"""[.!?:](?<!\bv.)["')]?(?=\s|$)"""
     r"|\n[^\p{L}\p{N}\n]*\n"
-    r"|\n(?=[^\p{L}\n]*licen[cs]e:)"
+    r"|\n(?=[^\p{L}\n]*(?:licen[cs]e|spdx-license-identifier):)"
 )
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
-MOST_WRAPPED_LINES = 40
+# An SPDX expression loses its exceptions, and then gets a tag for each of its licences.
+_SPDX_TAG = "spdx-license-identifier:"
+_IN_AN_EXPRESSION = rf"((?:{_SPDX_TAG}|\G(?!\A))[^\n]{{0,200}}?)"
+EXPRESSIONS = (
+    (rf"{_IN_AN_EXPRESSION} with [\w.-]*\w", "$1"),
+    (rf"{_IN_AN_EXPRESSION} (?:or|and) (?!later)", f"$1\n{_SPDX_TAG} "),
+)
+# Words that turn a statement into a denial, a condition or a description of other works.
+_HEDGE = "not|no|nothing|none|neither|never|if|whether|unless|when|because|that|any|most|many"
+_GRANTED = "licensed under "
+# How many words a subject and a pointer may add to a known sentence.
+REWRITTEN_WORDS = 30
 # Wordings that do not change a sentence's meaning, on lower-case words parted by single blanks.
 REWRITES = (
     (r"licence", "license"),
@@ -34,15 +46,25 @@ REWRITES = (
     (r"^.* is free software (?=you can redistribute)", ""),
     (r"^.* (?=be used to endorse or promote products)", ""),
     (
-        r"^(?:(?:this|these|the|all|it|text|content|code)(?: \w+){0,4} (?:is|are) )?"
-        r"(?:licensed|released|distributed|published|provided|available) under "
-        r"(?:the terms of )?(?:the |an? )?",
-        "licensed under ",
+        rf"^(?:(?:(?!(?:{_HEDGE}) )\S+ ){{1,8}}(?:is|are) (?:free software |open source )?)?"
+        r"(?:licensed|released|distributed|published|provided|(?:made )?available) under "
+        r"(?:the terms (?:and conditions )?of )?(?:the |an? )?",
+        _GRANTED,
+    ),
+    (
+        rf"(?<=^{_GRANTED}.{{1,80}}) (?:(?:please |for (?:more )?details )?(?:see|refer to)"
+        r"|(?:(?:which|that) (?:is|can be) )?(?:available|found) (?:at|in)|https?)\b.*",
+        "",
     ),
+    (r" as published by the free software foundation(?: either)?", ""),
+    (r"(?<=\d)(?: of the license)?(?: or (?:at your option )?any later version)?$", ""),
     (r"(?<=gpl)v(?=\d)", " "),
     (r"\b(?:version |v ?)(?=\d)|(?<=\d) 0\b", ""),
     (r" (?:license|international|unported|only|or later)\b", ""),
 )
+# A grant of a licence that has a short name, after the rewrites and before them.
+_SHORT_GRANT = rf"^{_GRANTED}(?!(?:this|these|that|such|same|any|other|its)\b)\S+(?: \S+){{0,5}}$"
+_NAMES_A_LICENSE = r"^(?!.* under (?:the terms of )?(?:the |an? )?licen)(?=.*licen)"
 
 
 def scan_licenses(docs: DataFrame, book: RuleBook = COMMON_LICENSES) -> DataFrame:
@@ -51,12 +73,17 @@ def scan_licenses(docs: DataFrame, book: RuleBook = COMMON_LICENSES) -> DataFram
     `licenses` lists all that are found, the most restrictive first and ties by name. `license` and
     `category` describe the first, or are null. `sentence_ids` are the known sentences in order.
     A rule uses up the sentences it matches, so a later, more general rule cannot claim them again.
+    Every licence of an SPDX expression is listed, whether it is a choice or not. A grant of a
+    licence that the common rules do not know gives `Unknown`.
 
     A null or empty text has no licence, and a very long one is read to its end. Rows are scanned
     one by one without a shuffle, so repeated rows get equal results and an empty table stays empty.
     No other column is looked at.
     """
     identifiers = literal(_identifiers(book), "map<string, string>")
+    wordings = chain.from_iterable(book.sentences.values())
+    most_words = max((len(regex.split(NOT_A_WORD, each)) for each in wordings), default=0)
+    most_words += REWRITTEN_WORDS
     ranked = [(CATEGORIES.index(book.categories[rule.license]), rule) for rule in book.rules]
     rules = literal(
         [{"rank": rank, "license": rule.license, **_matcher(rule)} for rank, rule in ranked],
@@ -65,7 +92,9 @@ def scan_licenses(docs: DataFrame, book: RuleBook = COMMON_LICENSES) -> DataFram
 
     def sentences_of(text: Column) -> Column:
         has_cue = reduce(operator.or_, map(text.contains, book.cues))
-        return F.when(has_cue, _sentence_ids(text, identifiers)).otherwise(F.array())
+        tagged = reduce(lambda text, to: F.regexp_replace(text, *to), EXPRESSIONS, text)
+        fields = F.when(text.contains(_SPDX_TAG), tagged).otherwise(text)
+        return F.when(has_cue, _sentence_ids(fields, identifiers, most_words)).otherwise(F.array())
 
     def verdict(ids: Column) -> Column:
         def summary(found: Column) -> Column:
@@ -76,10 +105,11 @@ def scan_licenses(docs: DataFrame, book: RuleBook = COMMON_LICENSES) -> DataFram
                 F.array_remove(ids, UNKNOWN).alias("sentence_ids"),
             )
 
-        return _using(_matches(ids, rules), summary)
+        applicable = F.when(F.exists(ids, lambda name: name != UNKNOWN), rules).otherwise(F.array())
+        return using(_matches(ids, applicable), summary)
 
     lowered = F.lower(F.col("text").cast("string"))
-    return with_fields(docs, _using(_using(lowered, sentences_of), verdict))
+    return with_fields(docs, using(using(lowered, sentences_of), verdict))
 
 
 def normalise(sentence: str) -> str:
@@ -88,11 +118,6 @@ def normalise(sentence: str) -> str:
     return reduce(lambda text, rewrite: regex.sub(*rewrite, text), REWRITES, words)
 
 
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often it is used."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
-
-
 def _identifiers(book: RuleBook) -> dict[str, str]:
     """The identifier of each normalised wording."""
     forms = {name: set(map(normalise, wordings)) for name, wordings in book.sentences.items()}
@@ -103,15 +128,20 @@ def _identifiers(book: RuleBook) -> dict[str, str]:
     return {form: name for name in forms for form in sorted(forms[name])}
 
 
-def _sentence_ids(lowered: Column, identifiers: Column) -> Column:
+def _sentence_ids(lowered: Column, identifiers: Column, most_words: int) -> Column:
     """The identifiers of a text's sentences in order, with `UNKNOWN` for any other sentence.
 
     A line break may wrap a sentence or end a heading. So the longest known run of lines up to a
-    sentence's end counts as one, and each line before that run is tried on its own.
+    sentence's end counts as one, and each line before that run is tried on its own. No known
+    sentence has over `most_words`, so one cannot begin in a line that so many more follow.
     """
 
     def identify(words: Column) -> Column:
-        return identifiers[reduce(lambda text, to: F.regexp_replace(text, *to), REWRITES, words)]
+        def look_up(form: Column) -> Column:
+            is_grant = form.rlike(_SHORT_GRANT) & words.rlike(_NAMES_A_LICENSE)
+            return F.coalesce(identifiers[form], F.when(is_grant, OTHER_GRANT))
+
+        return using(reduce(lambda text, to: F.regexp_replace(text, *to), REWRITES, words), look_up)
 
     def lines_of(sentence: Column) -> Column:
         lines = F.split(sentence, "\n")
@@ -130,9 +160,14 @@ def _sentence_ids(lowered: Column, identifiers: Column) -> Column:
             known = F.array_compact(F.transform(headings, identify))
             return F.array_append(known, F.coalesce(run["id"], F.lit(UNKNOWN)))
 
-        starts = F.sequence(F.greatest(count - MOST_WRAPPED_LINES + 1, F.lit(1)), count)
+        def may_begin(line: Column) -> Column:
+            following = F.array_join(F.slice(lines, line + 1, count), " ")
+            return F.size(F.split(following, " ", most_words)) < most_words
+
+        last_lines = F.sequence(F.greatest(count - most_words + 1, F.lit(1)), count)
+        starts = F.filter(last_lines, may_begin)
         known_runs = F.filter(F.transform(starts, run_from), lambda run: run["id"].isNotNull())
-        return _using(F.get(known_runs, 0), with_headings)
+        return using(F.get(known_runs, 0), with_headings)
 
     sentences = F.transform(F.split(lowered, SENTENCE_END), lines_of)
     return F.flatten(F.transform(F.filter(sentences, lambda lines: F.size(lines) > 0), ids_of))

@@ -1,13 +1,15 @@
 """Licences are told by whole sentences in their order. All holders named here are made up."""
 
+import random
 import textwrap
 from dataclasses import replace
 
 import pytest
+import regex
 
 from brandtally.llm.license_rules import COMMON_LICENSES, Rule, RuleBook
-from brandtally.llm.licenses import scan_licenses
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_extras_intact, texts_table
+from brandtally.llm.licenses import SENTENCE_END, normalise, scan_licenses
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_extras_intact, prose, texts_table
 from tests.support import plan_of, rows
 
 
@@ -50,7 +52,79 @@ CASES = {
     "This code is not released under the MIT License.": [],
     "Not all rights reserved by the author were sold.": [],
     "Under uns.\nMit.": [],
+    "\n".join(" ".join(said("mit-grant", "mit-condition")).split()): ["MIT"],
 }
+# Notices in the wording that projects use, none of it taken from the rule book.
+EVERYDAY = {
+    "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}": ["Apache-2.0", "MIT"],
+    "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */\n#include": ["GPL-2.0"],
+    "SPDX-License-Identifier: ((GPL-2.0+ WITH GCC-exception-2.0) OR BSD-3-Clause) AND Zlib": [
+        "GPL-2.0", "BSD-3-Clause", "Zlib",
+    ],
+    "SPDX-License-Identifier: ISC AND LicenseRef-Example": ["Unknown", "ISC"],
+    "SPDX-License-Identifier: WTFPL": ["Unknown"],
+    "License: GPLv2 or later": ["GPL-2.0"],
+    "Foo is licensed under the MIT License.": ["MIT"],
+    "Licensed under the MIT License (see LICENSE).": ["MIT"],
+    "## License\n\nThis project is licensed under the [MIT License](LICENSE) - see the LICENSE.md"
+    " file for details.": ["MIT"],
+    "This program and the accompanying materials are made available under the terms of the\nEclipse"
+    " Public License 2.0 which is available at http://example.org/epl": ["EPL-2.0"],
+    as_comment(
+        "This program is free software; you can redistribute it and/or modify it under the terms of"
+        " the GNU General Public License version 2 as published by the Free Software Foundation."
+    ): ["GPL-2.0"],
+    as_comment(
+        "Foo is free software: you can redistribute it and/or modify it under the terms of the GNU"
+        " Lesser General Public License as published by the Free Software Foundation, either"
+        " version 3 of the License, or (at your option) any later version."
+    ): ["LGPL-3.0"],
+    " GNU LESSER GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Copyright (C) 2007 Free"
+    " Software Foundation, Inc. <https://fsf.org/>\n Everyone is permitted to copy and distribute"
+    " verbatim copies\n of this license document, but changing it is not allowed.\n": ["LGPL-3.0"],
+    "CC0 1.0 Universal\n\nStatement of Purpose\n\nThe laws of most jurisdictions throughout the"
+    " world automatically confer\nexclusive Copyright and Related Rights (defined below) upon the"
+    ' creator\nand subsequent owner(s) (each and all, an "owner") of an original work of\n'
+    'authorship and/or a database (each, a "Work").\n': ["CC0-1.0"],
+    as_comment(
+        '``The contents of this file are subject to the Mozilla Public License Version 1.1 (the'
+        ' "License"); you may not use this file except in compliance with the License.',
+        'Software\ndistributed under the License is distributed on an "AS IS" basis.',
+        "The Original Code is Foo. Portions created by Example are Copyright (C) 2001 Example.",
+        "All Rights Reserved.",
+    ): ["MPL-1.1"],
+    "Bar is licensed under the Example Research License 1.0.": ["Unknown"],
+    "Nothing here is licensed under the MIT License.": [],
+    "Ask whether Foo is licensed under the MIT License.": [],
+    "Is Foo licensed under the MIT License?": [],
+    "Tickets are available under the counter.": [],
+    "Compare MIT or Apache-2.0 with the GNU General Public License version 2.": [],
+}
+
+
+def plain_scan(text, book=COMMON_LICENSES):
+    """The known sentences and the licences of a text without fields or unknown grants."""
+    known = {normalise(each): name for name in book.sentences for each in book.sentences[name]}
+    ids = []
+    for sentence in regex.split(SENTENCE_END, text.lower()):
+        lines = [line for line in sentence.split("\n") if normalise(line)]
+        runs = [known.get(normalise(" ".join(lines[first:]))) for first in range(len(lines))]
+        first = next((n for n, name in enumerate(runs) if name), len(lines) - 1)
+        ids += [name for line in lines[:first] if (name := known.get(normalise(line)))]
+        ids += runs[first:][:1]
+    sentences, licenses = list(filter(None, ids)), set()
+
+    def places(names, gap, allowed):
+        for place in (n for n in allowed if n < len(ids) and ids[n] == names[0]):
+            rest = places(names[1:], gap, range(place + 1, place + gap + 2)) if names[1:] else []
+            if rest is not None:
+                return [place, *rest]
+
+    for rule in book.rules:
+        while used := places(rule.sentences, rule.gap, range(len(ids))):
+            licenses.add(rule.license)
+            ids = [None if place in used else name for place, name in enumerate(ids)]
+    return sentences, licenses
 
 
 def test_notices_headers_and_mere_mentions(spark):
@@ -63,6 +137,27 @@ def test_notices_headers_and_mere_mentions(spark):
     assert not any(node in plan_of(scanned) for node in ("Python", "Arrow", "Exchange"))
 
 
+def test_everyday_notices(spark):
+    found = scan_licenses(texts_table(spark, EVERYDAY)).collect()
+    assert {row.text: row.licenses for row in found if row.licenses != EVERYDAY[row.text]} == {}
+
+
+def test_damaged_and_rewrapped_notices_equal_a_plain_scan(spark):
+    def text():
+        rules = dice.choices(COMMON_LICENSES.rules[:80], k=3)
+        names = [name for rule in rules for name in rule.sentences]
+        sentences = [sentence for sentence in said(*names) if dice.random() < 0.85]
+        for _ in range(dice.randint(0, 8)):
+            sentences.insert(dice.randint(0, len(sentences)), f"{prose(dice.random(), 9)}.")
+        return textwrap.fill(" ".join(sentences), dice.randint(5, 90), break_long_words=False)
+
+    dice = random.Random(0)
+    texts = [text() for _ in range(150)]
+    found = sorted(scan_licenses(texts_table(spark, texts)).collect())
+    assert [(row.sentence_ids, set(row.licenses)) for row in found] == list(map(plain_scan, texts))
+    assert len({row.license for row in found}) > 15
+
+
 def test_every_rule_matches_its_own_sentences(spark):
     texts = [" ".join(said(*rule.sentences)) for rule in COMMON_LICENSES.rules]
     found = sorted(scan_licenses(texts_table(spark, texts)).collect())
