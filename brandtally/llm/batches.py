@@ -55,13 +55,13 @@ def split_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def matrix(vectors: pa.Array, dtype: type, width: int | None = None) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix, padded with zeros or cut to one width."""
+def matrix(vectors: pa.Array, dtype: type) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, the shorter ones padded with zeros."""
     sizes = pc.list_value_length(vectors).to_numpy()
-    widest = max(sizes.max(initial=0), width or 0)
+    widest = sizes.max(initial=0)
     rows = np.zeros((len(sizes), widest), dtype)
     rows[np.arange(widest) < sizes[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return rows[:, :width]
+    return rows
 
 
 def runs(

@@ -4,39 +4,48 @@ A vector is described by its nearest reference points, the pivots, in order, and
 inverted lists of the first few. Vectors that meet in a list and share enough pivots are candidates,
 and their exact cosine decides. Long lists are cut into tiles. A task reports only each vector's
 number of links and a spanning forest, so a large group of near copies never becomes rows of pairs.
+
+Each width of vector has its own pivots. They are ranked after the sample's mean direction has been
+taken off, because with some models even unrelated vectors all point much the same way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandtally.llm.batches import matrix, runs
 from brandtally.llm.components import merge_sets, smallest_reachable
-from brandtally.llm.frames import bounded_sample, quoted, shuffle_partitions
+from brandtally.llm.frames import literal, quoted, shuffle_partitions, uniform, with_fields
 from brandtally.llm.vectors import is_finite
 from brandtally.operators.skew import join_lookup
 from brandtally.runtime import checkpoint, staged
 
 MOST_SAMPLED_VALUES = 1 << 24
 ROWS_AT_ONCE = 256
+# Vectors of a width that has no more than this many share one list, and are all compared.
+FEWEST_INDEXED = 64
+CALIBRATION_PAIRS = 512
 TILE_PAIR = ["space", "pivot", "low_tile", "high_tile"]
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index. The defaults find over 95% of the pairs at cosine 0.93.
+    """The shape of the index.
 
-    There are about four times the square root of the number of vectors as pivots, at most
+    Each width has about four times the square root of its number of vectors as pivots, at most
     `max_pivots`. They are chosen from a sample of twice that size, and every vector is indexed.
     A vector is `described_by` so many pivots and `listed_under` so many; a candidate pair has
-    `min_shared` of its describing pivots in common. Lists are cut into tiles of `tile_rows`.
+    `min_shared` of its describing pivots in common. The first two are doubled until the index finds
+    the share `recall` of pairs that are planted in the sample at the threshold. Lists are cut into
+    tiles of `tile_rows`.
     """
 
     max_pivots: int = 16_384
@@ -44,6 +53,7 @@ class PivotIndex:
     listed_under: int = 8
     min_shared: int = 3
     tile_rows: int = 2_048
+    recall: float = 0.95
 
     def __post_init__(self):
         if not 1 <= min(self.listed_under, self.min_shared, self.max_pivots, self.tile_rows):
@@ -52,6 +62,24 @@ class PivotIndex:
             raise ValueError("listed_under and min_shared cannot exceed described_by")
 
 
+@dataclass(frozen=True)
+class Pivots:
+    """The reference points of one width, as `directions` from the `centre` of its vectors."""
+
+    centre: np.ndarray
+    directions: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.directions)
+
+    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """For each vector the numbers of its `count` nearest pivots, the nearest first."""
+        distances = (self.centre - _directions(vectors)).astype(np.float32) @ self.directions.T
+        nearest = np.argpartition(distances, min(count, len(self)) - 1)[:, :count]
+        order = np.argsort(np.take_along_axis(distances, nearest, 1), kind="stable")
+        return np.take_along_axis(nearest, order, 1).astype(np.int32)
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
@@ -109,29 +137,61 @@ def near_duplicate_vectors(
     )
 
 
-def choose_pivots(sample: np.ndarray, count: int, threshold: float) -> np.ndarray:
-    """Up to `count` directions of the sample, each twice a link's angle or more from the others.
+def choose_pivots(sample: np.ndarray, count: int, threshold: float) -> Pivots:
+    """Up to `count` vectors of the sample that, seen from its centre, are far from each other.
 
     Pivots inside one dense cluster would be ranked by noise, and part its members from each other.
-    So would pivots at exact right angles to sparse vectors, which is why all are tilted at random.
+    So no two are near copies, nor less than twice a link's angle apart, and a cluster counts once
+    towards the centre. Pivots at exact right angles to sparse vectors would be ranked by noise too,
+    which is why all are tilted at random.
     """
-    closest = 2 * threshold**2 - 1
-    pivots, chosen = np.zeros((count, sample.shape[1]), np.float32), 0
-    for direction in _directions(sample).astype(np.float32):
-        if chosen < count and (pivots[:chosen] @ direction).max(initial=-1) < closest:
-            pivots[chosen] = direction
-            chosen += 1
-    pivots = pivots[: max(chosen, 1)]
-    tilts = _directions(np.random.default_rng(0).normal(size=pivots.shape))
-    return _directions(pivots + tilts).astype(np.float32)
-
-
-def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    """For each vector the numbers of its `count` nearest pivots, the nearest first."""
-    distances = -_directions(vectors).astype(np.float32) @ pivots.T
-    nearest = np.argpartition(distances, min(count, len(pivots)) - 1)[:, :count]
-    order = np.argsort(np.take_along_axis(distances, nearest, 1), kind="stable")
-    return np.take_along_axis(nearest, order, 1).astype(np.int32)
+    directions = _directions(sample)
+    some = directions[:CALIBRATION_PAIRS]
+    centre = some[_apart([(some, threshold)], len(some))].mean(axis=0)
+    centred = _directions(directions - centre)
+    chosen = centred[_apart([(directions, threshold), (centred, 2 * threshold**2 - 1)], count)]
+    tilts = _directions(np.random.default_rng(0).normal(size=chosen.shape))
+    return Pivots(centre, _directions(chosen + tilts).astype(np.float32))
+
+
+def calibrate(
+    index: PivotIndex, pivots: Pivots, sample: np.ndarray, threshold: float
+) -> PivotIndex:
+    """The index with lists long enough for its `recall`, or so long that all vectors meet.
+
+    A planted partner is a sample vector turned towards another one, so it lies where the data do.
+    The probes come from the end of the sample, and the pivots from its start.
+    """
+    probes = _directions(sample[len(sample) // 2 :][-CALIBRATION_PAIRS:])
+    others = np.roll(probes, 1, axis=0)
+    across = _directions(others - (others * probes).sum(axis=1, keepdims=True) * probes)
+    partners = threshold * probes + math.sqrt(max(0, 1 - threshold**2)) * across
+
+    def is_found(one: list[int], other: list[int]) -> bool:
+        meet = not set(one[: index.listed_under]).isdisjoint(other[: index.listed_under])
+        return meet and len(set(one) & set(other)) >= min(index.min_shared, len(one))
+
+    while index.listed_under < len(pivots):
+        sides = (pivots.nearest(side, index.described_by).tolist() for side in (probes, partners))
+        if sum(map(is_found, *sides)) >= index.recall * len(probes):
+            break
+        doubled = {"described_by": 2 * index.described_by, "listed_under": 2 * index.listed_under}
+        index = replace(index, **doubled)
+    return index
+
+
+def _apart(views: Sequence[tuple[np.ndarray, float]], count: int) -> list[int]:
+    """The first rows, up to `count`, whose cosines with each other stay below each view's limit."""
+    limits, chosen = [limit for _, limit in views], []
+    kept = np.zeros((len(views), count, views[0][0].shape[1]), np.float32)
+    for number, row in enumerate(np.stack([view for view, _ in views], 1, dtype=np.float32)):
+        cosines = (kept[:, : len(chosen)] @ row[:, :, None]).max(axis=(1, 2), initial=-np.inf)
+        if (cosines < limits).all():
+            kept[:, len(chosen)] = row
+            chosen.append(number)
+        if len(chosen) == count:
+            break
+    return chosen
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -145,31 +205,56 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 0.5)
 
 
+def _fitted(
+    nodes: DataFrame, threshold: float, index: PivotIndex
+) -> dict[int, tuple[Pivots, PivotIndex]]:
+    """Pivots and a calibrated index by width. The samples share `MOST_SAMPLED_VALUES`."""
+    width = F.size("embedding")
+    sizes = dict(nodes.groupBy(width).count().where(F.col("count") > FEWEST_INDEXED).collect())
+    wanted = {of: 2 * min(index.max_pivots, 4 * math.isqrt(size)) for of, size in sizes.items()}
+    affordable = min(1, MOST_SAMPLED_VALUES / max(1, sum(of * wanted[of] for of in wanted)))
+    rates = {of: affordable * wanted[of] / sizes[of] for of in sizes}
+    rate, draw = literal(rates, "map<string, double>")[width.cast("string")], uniform("digest")
+    drawn = nodes.where(draw < rate).select(draw.alias("draw"), "embedding").toArrow()
+
+    fitted = {}
+    for _, sample in _by_width(drawn.sort_by("draw")["embedding"].combine_chunks()):
+        pivots = choose_pivots(sample, min(index.max_pivots, (len(sample) + 1) // 2), threshold)
+        fitted[sample.shape[1]] = pivots, calibrate(index, pivots, sample, threshold)
+    return fitted
+
+
+def _by_width(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each width among the vectors, their row numbers and their matrix."""
+    widths = pc.list_value_length(embeddings).to_numpy()
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        yield rows, matrix(embeddings.take(rows), np.float64)
+
+
 def _described(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """The nodes with their ordered `pivots`."""
-    count, width = nodes.agg(F.count("*"), F.percentile_approx(F.size("embedding"), 0.5)).first()
-    width = width or 1
-    wanted = min(index.max_pivots, MOST_SAMPLED_VALUES // (2 * width), 4 * math.isqrt(count)) or 1
-    offered = nodes.select("digest", F.slice("embedding", 1, width).alias("embedding"))
-    sample = bounded_sample(offered, 2 * wanted).toArrow()["embedding"].combine_chunks()
-    pivots = choose_pivots(matrix(sample, np.float64, width), wanted, threshold)
-    shared = nodes.sparkSession.sparkContext.broadcast(pivots)
-
-    @F.arrow_udf("array<int>")
+    """The nodes with their ordered `pivots`, and under how many of those they are `listed`."""
+    shared = nodes.sparkSession.sparkContext.broadcast(_fitted(nodes, threshold, index))
+
+    @F.arrow_udf("struct<pivots: array<int>, listed: int>")
     def describe(embeddings: pa.Array) -> pa.Array:
-        lists = []
+        described = [([0], 1)] * len(embeddings)
         for first in range(0, len(embeddings), ROWS_AT_ONCE):
-            some = matrix(embeddings[first : first + ROWS_AT_ONCE], np.float64, width)
-            lists.extend(nearest_pivots(some, shared.value, index.described_by))
-        return pa.array(lists, pa.list_(pa.int32()))
+            for rows, some in _by_width(embeddings[first : first + ROWS_AT_ONCE]):
+                if some.shape[1] in shared.value:
+                    pivots, shape = shared.value[some.shape[1]]
+                    for row, nearest in zip(rows, pivots.nearest(some, shape.described_by)):
+                        described[first + row] = nearest, shape.listed_under
+        kind = pa.struct({"pivots": pa.list_(pa.int32()), "listed": pa.int32()})
+        return pa.array(described, kind)
 
-    described = describe("embedding").alias("pivots")
-    return checkpoint(nodes.select("node", "copies", "space", "embedding", described))
+    needed = nodes.select("node", "copies", "space", "embedding")
+    return checkpoint(with_fields(needed, describe("embedding")))
 
 
 def _linked_nodes(described: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Per tile pair, each linked `node`, its `links` in rows, and the `root` of its tree there."""
-    entries = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
+    entries = described.withColumn("pivot", F.explode(F.slice("pivots", 1, F.col("listed"))))
     tile_count = F.ceil(F.count("*") / index.tile_rows).alias("tiles")
     long_lists = entries.groupBy("space", "pivot").agg(tile_count).where("tiles > 1")
     tiles = F.coalesce("tiles", F.lit(1))
@@ -225,15 +310,16 @@ def _candidates(
     low, high = np.flatnonzero(tiles == low_tile), np.flatnonzero(tiles == high_tile)
     pivots = members["pivots"].flatten().to_numpy().reshape(len(tiles), -1)
     present, places = np.unique(pivots, return_inverse=True)
-    places, listing = places.reshape(pivots.shape), slice(index.listed_under)
+    places, listing = places.reshape(pivots.shape), slice(members["listed"][0].as_py())
 
     # For each pivot and row of the high tile: 1 if it describes the row, 2 if it also lists it.
     roles = np.zeros((len(present), len(high)), np.uint8)
     roles[places[high], np.arange(len(high))[:, None]] = 1
     roles[places[high, listing], np.arange(len(high))[:, None]] = 2
 
-    for first in range(0, len(low), ROWS_AT_ONCE):
-        some = low[first : first + ROWS_AT_ONCE]
+    at_once = math.ceil(ROWS_AT_ONCE * min(1, index.described_by / pivots.shape[1]))
+    for first in range(0, len(low), at_once):
+        some = low[first : first + at_once]
         met = roles[places[some]]
         shared = (met > 0).sum(axis=1, dtype=np.uint16)
         earlier = ((met[:, listing] == 2) & (pivots[some, listing, None] < pivot)).any(axis=1)

@@ -3,45 +3,55 @@
 A file holds a block of integer vectors twice: exactly, and as the cell of a coarse grid that each
 component falls into. A scan of the cells bounds every vector's distance to a query, which is the
 negated inner product. Exact vectors are then read in the order of their lower bounds, until the
-next bound lies beyond the k-th distance found. Every block of queries meets every file in a task of
-its own size, and only k rows per query leave it.
+next bound lies beyond the k-th distance found.
+
+The files are written once and never shuffled again. Each large block of queries is sent to a few
+tasks, which stream their share of the files past it and carry every query's k-th distance from file
+to file, so that most files cost a query no exact vector at all.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from brandtally.llm.batches import matrix
-from brandtally.llm.frames import shuffle_partitions
 from brandtally.llm.vectors import is_finite
 from brandtally.operators.skew import top_rows
-from brandtally.runtime import checkpoint
+from brandtally.runtime import CONCURRENT_JOBS, checkpoint, concurrently, scratch_folder, staged
 
 FILE_SCHEMA = (
-    "block long, ids array<long>, lows array<long>, steps array<long>, cells binary, exact binary"
+    "ids array<long>, lows array<double>, steps array<double>, cells binary,"
+    " exact binary, exact_type string"
 )
-# The inner product of two vectors below this squared length fits a 64-bit integer.
-LARGEST_SQUARED_LENGTH = 0.999 * 2**63
+FOUND_SCHEMA = "query_id long, vec_id long, score long, overflow long"
 QUERIES_AT_ONCE = 128
+# Vectors whose largest components differ by this many bits go to different files and grids.
+MAGNITUDE_BITS = 12
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """`vec_id` and `vector`, whose components are those of `embedding` times `scale`, floored.
 
-    A row takes no part if its vector is null, has a null or non-finite component, or is so long
-    that its inner products would not fit 64 bits. Other columns are ignored.
+    They are held as doubles, so that every finite vector takes part however large it is; a product
+    beyond the largest double counts as that. A row is left out only if its vector is null or has a
+    null or non-finite component. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = is_finite(F.col("embedding")) & (squared_length < LARGEST_SQUARED_LENGTH)
-    vector = F.transform(scaled, lambda x: F.floor(x))
-    return embeddings.where(usable).select("vec_id", vector.alias("vector"))
+
+    def floored(component: Column) -> Column:
+        x, largest = component.cast("double") * scale, F.lit(sys.float_info.max)
+        already_whole = F.least(F.greatest(x, -largest), largest)
+        return F.when(F.abs(x) < 2.0**52, F.floor(x)).otherwise(already_whole)
+
+    usable = embeddings.where(is_finite(F.col("embedding")))
+    return usable.select("vec_id", F.transform("embedding", floored).alias("vector"))
 
 
 def approximation_files(
@@ -56,58 +66,70 @@ def approximation_files(
         raise ValueError("bits must be from 1 to 8")
 
     def approximate(rows: pa.Table) -> pa.Table:
-        exact = matrix(rows["vector"].combine_chunks(), np.int64)
-        lows = exact.min(axis=0)
-        steps = ((exact.max(axis=0) - lows) >> bits) + 1
-        narrowest = np.min_scalar_type(-1 - int(np.abs(exact).max(initial=0)))
+        exact = _exact_matrix(rows["vector"].combine_chunks())
+        values = exact.astype(float)
+        lows = values.min(axis=0)
+        steps = np.floor(values.max(axis=0) / 2**bits - lows / 2**bits) + 1
+        with np.errstate(over="ignore"):
+            cells = np.minimum((values - lows) / steps, 2**bits - 1).astype(np.uint8)
         return pa.table(
             {
-                "block": rows["block"][:1],
                 "ids": [rows["vec_id"].to_numpy()],
                 "lows": [lows],
                 "steps": [steps],
-                "cells": [((exact - lows) // steps).astype(np.uint8).tobytes()],
-                "exact": [exact.astype(narrowest.newbyteorder("<")).tobytes()],
+                "cells": [cells.tobytes()],
+                "exact": [exact.tobytes()],
+                "exact_type": [exact.dtype.str],
             }
         )
 
-    return _in_blocks(vectors, block_values).groupBy("block").applyInArrow(approximate, FILE_SCHEMA)
+    ends = (F.abs(end("vector").cast("double")) for end in (F.array_min, F.array_max))
+    magnitude = F.floor(F.log2(F.greatest(*ends) + 1) / MAGNITUDE_BITS)
+    blocks, _ = _in_blocks(vectors, block_values)
+    alike = blocks.withColumn("magnitude", magnitude).groupBy("block", "magnitude")
+    return alike.applyInArrow(approximate, FILE_SCHEMA)
 
 
 def top_k(
-    queries: DataFrame, files: DataFrame, k: int = 5, block_values: int = 1 << 18
+    queries: DataFrame, files: DataFrame, k: int = 5, block_values: int = 1 << 20
 ) -> DataFrame:
     """For each of the `queries` (`vec_id`, `vector`), the `k` highest inner products in `files`.
 
     Gives `query_id`, `rank` from 1, `vec_id` and `score`; fewer rows if there are fewer candidates.
     A query does not find its own id, and ties go to the smaller id. The shorter of two vectors is
-    padded with zeros. Null and repeated query ids are treated as in `approximation_files`. Other
-    columns are ignored, and without queries or files there are no rows.
+    padded with zeros. Products are exact at any size, and it is an error only if one that is to be
+    returned does not fit 64 bits. Null and repeated query ids are treated as in
+    `approximation_files`. Other columns are ignored. Without queries or files there are no rows.
+
+    Queries are broadcast in blocks of about `block_values` components, a few blocks at a time.
     """
-    packed = F.collect_list(F.struct("vec_id", "vector")).alias("queries")
-    asked = checkpoint(_in_blocks(queries, block_values).groupBy("block").agg(packed))
-    files = checkpoint(files)
-
-    def once_for_each(side: DataFrame, name: str, other: DataFrame, other_name: str) -> DataFrame:
-        last = other.agg(F.max("block")).first()[0] or 0
-        others = F.explode(F.sequence(F.lit(0), F.lit(last).cast("long")))
-        dealt = side.withColumnRenamed("block", name).withColumn(other_name, others)
-        return dealt.repartition(shuffle_partitions(side), "query_block", "file")
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for meeting in batch.to_struct_array():
-                file, block = ApproximationFile(meeting), meeting["queries"].values
-                for first in range(0, len(block), QUERIES_AT_ONCE):
-                    yield file.search(block[first : first + QUERIES_AT_ONCE], k)
-
-    # The optimizer takes packed rows for small ones, so it is kept from broadcasting a side.
-    meetings = once_for_each(asked, "query_block", files, "file").join(
-        once_for_each(files, "file", asked, "query_block").hint("merge"), ["query_block", "file"]
-    )
-    found = meetings.mapInArrow(search, "query_id long, vec_id long, score long")
-    best = top_rows(found, [F.desc("score"), F.asc("vec_id")], k, per=["query_id"], rank="rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    spark = queries.sparkSession
+    blocks, count = _in_blocks(queries, block_values)
+    asked = staged(blocks.repartition("block").sortWithinPartitions("block"), "queries")
+    tasks = math.ceil(spark.sparkContext.defaultParallelism / min(count, CONCURRENT_JOBS))
+    shares, results = checkpoint(files).coalesce(tasks), scratch_folder(spark, "nearest")
+
+    def answer(block: int) -> str:
+        shared = spark.sparkContext.broadcast(asked.where(F.col("block") == block).toArrow())
+
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            nearest = Nearest(shared.value, k)
+            for batch in batches:
+                for row in batch.to_struct_array():
+                    nearest.scan(ApproximationFile(row))
+            yield nearest.rows()
+
+        order = [F.desc("overflow"), F.desc("score"), F.asc("vec_id")]
+        best = top_rows(shares.mapInArrow(search, FOUND_SCHEMA), order, k, ["query_id"], "rank")
+        best.write.parquet(f"{results}/{block}")
+        shared.destroy()
+        return f"{results}/{block}"
+
+    parts = concurrently(spark, answer, range(count))
+    refusal = F.format_string("a score of query %d does not fit 64 bits", "query_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(refusal))
+    found = spark.read.schema(f"{FOUND_SCHEMA}, rank int").parquet(*parts)
+    return found.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class ApproximationFile:
@@ -116,65 +138,96 @@ class ApproximationFile:
     def __init__(self, row: pa.StructScalar):
         self.ids, lows, self.steps = (row[of].values.to_numpy() for of in ("ids", "lows", "steps"))
         shape = len(self.ids), len(lows)
-        cells, exact = row["cells"].as_buffer(), row["exact"].as_buffer()
-        numbers = np.frombuffer(cells, np.uint8).reshape(shape)
-        self.corners = lows + numbers * self.steps.astype(float)
-        self.reach = np.abs(self.corners).max(axis=0) + self.steps
-        item_size = exact.size // cells.size if cells.size else 1
-        self.exact = np.frombuffer(exact, f"<i{item_size}").reshape(shape)
-        self.exact_reads = 0
-
-    def search(self, queries: pa.StructArray, k: int) -> pa.RecordBatch:
-        """Each query's `k` best vectors of this file."""
-        query_ids = queries.field("vec_id").to_numpy()
-        vectors = matrix(queries.field("vector"), np.int64, len(self.steps))
-        lower_bounds, slack = self._distance_bounds(vectors)
+        cells = np.frombuffer(row["cells"].as_buffer(), np.uint8).reshape(shape)
+        with np.errstate(over="ignore"):
+            self.corners = lows + cells * self.steps
+            self.reach = np.abs(self.corners).max(axis=0) + self.steps
+        exact = np.frombuffer(row["exact"].as_buffer(), row["exact_type"].as_py())
+        self.exact, self.exact_reads = exact.reshape(shape), 0
+
+    def distance_bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lower bounds by query and vector, and by how much a query's upper bounds exceed them."""
+        width = min(queries.shape[1], len(self.steps))
+        queries, spans = queries[:, :width].astype(float), self.steps[:width] - 1
+        rounding = 1e-9 * (np.abs(queries) @ self.reach[:width])
+        gain = np.maximum(queries, 0) @ spans + rounding
+        lower = -queries @ self.corners[:, :width].T - gain[:, None]
+        slack = np.abs(queries) @ spans + 2 * rounding
+        # Where doubles may overflow, nothing is bounded.
+        lower[~(rounding < 1e290)], slack[~(rounding < 1e290)] = -np.inf, 0
+        return lower, slack
+
+    def distances(self, rows: np.ndarray, query: np.ndarray) -> list[int]:
+        """Read some exact vectors. Python's integers take over where 64 bits might not do."""
+        self.exact_reads += len(rows)
+        width = min(len(query), len(self.steps))
+        vectors, query = self.exact[rows, :width], query[:width]
+        if _largest(vectors) * _largest(query) * (width + 1) < 2**62:
+            return (-(vectors.astype(np.int64) @ query.astype(np.int64))).tolist()
+        factors = list(map(int, query))
+        return [-sum(a * int(b) for a, b in zip(factors, row, strict=True)) for row in vectors]
+
+
+class Nearest:
+    """The `k` nearest vectors so far of each of some queries (`vec_id`, `vector`)."""
+
+    def __init__(self, queries: pa.Table, k: int):
+        self.ids, self.k = queries["vec_id"].to_pylist(), k
+        self.vectors = _exact_matrix(queries["vector"].combine_chunks())
+        self.best: list[list[tuple[int, int]]] = [[] for _ in self.ids]
+        self.kth_distances = np.full(len(self.ids), np.inf)
+
+    def scan(self, file: ApproximationFile) -> None:
+        for first in range(0, len(self.ids), QUERIES_AT_ONCE):
+            some = slice(first, first + QUERIES_AT_ONCE)
+            with np.errstate(over="ignore", invalid="ignore"):
+                lower_bounds, slack = file.distance_bounds(self.vectors[some])
+            for n in np.flatnonzero(lower_bounds.min(axis=1) <= self.kth_distances[some]):
+                self._refine(first + n, file, lower_bounds[n], slack[n])
+
+    def rows(self) -> pa.RecordBatch:
+        """Rows of `FOUND_SCHEMA`. A score beyond 64 bits has only its sign, as `overflow`."""
         found = [
-            self._refine(*query, k)
-            for query in zip(query_ids, vectors, lower_bounds, slack, strict=True)
+            (query_id, vec_id, 0 if overflow else -distance, overflow)
+            for query_id, best in zip(self.ids, self.best, strict=True)
+            for distance, vec_id in best
+            for overflow in [(-distance >= 2**63) - (-distance < -(2**63))]
         ]
-        return pa.record_batch(
-            {
-                "query_id": np.repeat(query_ids, [len(ids) for ids, _ in found]),
-                "vec_id": np.concatenate([ids for ids, _ in found]),
-                "score": -np.concatenate([distances for _, distances in found]),
-            }
-        )
+        columns = np.array(found, np.int64).reshape(-1, 4).T
+        return pa.record_batch(list(columns), ["query_id", "vec_id", "score", "overflow"])
 
-    def _distance_bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lower bounds by query and vector, and by how much a query's upper bounds exceed them."""
-        queries = queries.astype(float)
-        rounding = 1e-9 * (np.abs(queries) @ self.reach)
-        gain = np.maximum(queries, 0) @ (self.steps - 1) + rounding
-        slack = np.abs(queries) @ (self.steps - 1) + 2 * rounding
-        return -queries @ self.corners.T - gain[:, None], slack
-
-    def _refine(
-        self, query_id: int, query: np.ndarray, lower_bounds: np.ndarray, slack: float, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact distances of the `k` nearest."""
+    def _refine(self, n: int, file: ApproximationFile, lower: np.ndarray, slack: float) -> None:
         # The bound after the k-th allows for the query's own row among the first.
-        place = min(k, len(lower_bounds) - 1)
-        waiting = np.flatnonzero(lower_bounds <= np.partition(lower_bounds, place)[place] + slack)
-        waiting = waiting[self.ids[waiting] != query_id]
-        waiting = waiting[np.argsort(lower_bounds[waiting])]
-
-        ids, distances, step = self.ids[:0], self.ids[:0], 2 * k
-        while len(waiting) and (len(ids) < k or lower_bounds[waiting[0]] <= distances[-1]):
+        place = min(self.k, len(lower) - 1)
+        limit = min(self.kth_distances[n], np.partition(lower, place)[place] + slack)
+        waiting = np.flatnonzero((lower <= limit) & (file.ids != self.ids[n]))
+        waiting, step = waiting[np.argsort(lower[waiting])], self.k
+        while len(waiting := waiting[lower[waiting] <= self.kth_distances[n]]):
             read, waiting, step = waiting[:step], waiting[step:], 2 * step
-            self.exact_reads += len(read)
-            ids = np.concatenate([ids, self.ids[read]])
-            distances = np.concatenate([distances, -(self.exact[read] @ query)])
-            best = np.lexsort((ids, distances))[:k]
-            ids, distances = ids[best], distances[best]
-        return ids, distances
-
-
-def _in_blocks(vectors: DataFrame, block_values: int) -> DataFrame:
-    """One row per id, dealt by hash into numbered blocks."""
-    typed = F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
-    rows = vectors.select(*typed).dropna()
+            met = zip(file.distances(read, self.vectors[n]), file.ids[read].tolist(), strict=True)
+            best = self.best[n] = sorted([*self.best[n], *met])[: self.k]
+            if len(best) == self.k and abs(best[-1][0]) < 1e300:
+                self.kth_distances[n] = best[-1][0]
+
+
+def _largest(values: np.ndarray) -> int:
+    """A bound on the components' magnitudes, at least 1."""
+    return max(1, -int(values.min(initial=0)), int(values.max(initial=0)))
+
+
+def _exact_matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of whole numbers in the narrowest type that holds them all."""
+    exact = matrix(vectors, vectors.type.value_type.to_pandas_dtype())
+    largest = _largest(exact)
+    return exact.astype(np.min_scalar_type(-1 - largest)) if largest < 2**63 else exact
+
+
+def _in_blocks(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
+    """One row per id, dealt by hash into blocks numbered from 0, and the number of blocks."""
+    is_integral = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
+    vector = F.col("vector").cast("array<long>" if is_integral else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), vector).dropna()
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     blocks = max(1, min(count, math.ceil(count * max(width or 0, 16) / block_values)))
     unique = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    return unique.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    return unique.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), blocks

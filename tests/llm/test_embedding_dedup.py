@@ -5,7 +5,12 @@ import math
 import numpy as np
 import pytest
 
-from brandtally.llm.embedding_dedup import PivotIndex, choose_pivots, near_duplicate_vectors
+from brandtally.llm.embedding_dedup import (
+    PivotIndex,
+    calibrate,
+    choose_pivots,
+    near_duplicate_vectors,
+)
 from tests.llm.corpus import smallest_reachable, table
 from tests.support import rows
 
@@ -46,6 +51,40 @@ def test_noisy_copies_of_sparse_vectors_are_found(spark):
     assert found.where("component_id = vec_id - 300").count() >= 285
 
 
+def test_wide_vectors_are_indexed_whole_among_many_narrow_ones(spark):
+    dice = np.random.default_rng(4)
+    tails = unit(dice.normal(size=(300, 48)))
+    wide = [np.hstack([0.1 * unit(dice.normal(size=(300, 16))), tails]) for _ in range(2)]
+    vectors = [*np.vstack(wide).tolist(), *dice.normal(size=(3_000, 16)).tolist()]
+    stored = table(spark, ((n, vector, len(vector)) for n, vector in enumerate(vectors)), SCHEMA)
+    found = near_duplicate_vectors(stored).where("vec_id < 600 AND component_id = vec_id - 300")
+    assert found.count() >= 297
+
+
+def leaning_one_way(dice, count, width, cosine):
+    """Unit vectors of which any two have about this cosine."""
+    own = unit(dice.normal(size=(count, width - 1)))
+    return np.hstack([np.full((count, 1), math.sqrt(cosine)), math.sqrt(1 - cosine) * own])
+
+
+def test_recall_holds_where_unrelated_vectors_have_a_cosine_of_0_8(spark):
+    dice = np.random.default_rng(5)
+    originals = leaning_one_way(dice, 3_000, 96, 0.8)
+    partners = originals[:1_000].copy()
+    partners[:, 1:] = math.sqrt(0.2) * turned(unit(partners[:, 1:]), (0.9301 - 0.8) / 0.2, dice)
+    stored = vector_table(spark, np.vstack([originals, partners]), [0] * 4_000)
+    assert near_duplicate_vectors(stored).where("component_id = vec_id - 3000").count() >= 900
+
+
+def test_such_vectors_keep_their_pivots_and_mostly_stay_apart():
+    sample = leaning_one_way(np.random.default_rng(6), 8_000, 96, 0.8)
+    pivots = choose_pivots(sample, 4_000, 0.93)
+    index = calibrate(PivotIndex(), pivots, sample, 0.93)
+    lists = list(map(set, pivots.nearest(sample[-2_000:], index.listed_under).tolist()))
+    meeting = sum(bool(one & other) for one, other in zip(lists[::2], lists[1::2], strict=True))
+    assert len(pivots) == 4_000 and meeting < 250
+
+
 def test_chains_copies_and_a_dense_cluster_equal_all_pairs_across_tiles(spark, no_broadcast):
     dice = np.random.default_rng(1)
     plain = unit(dice.normal(size=(200, 32)))

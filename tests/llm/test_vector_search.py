@@ -5,9 +5,11 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from brandtally.llm.vector_search import (
     ApproximationFile,
+    Nearest,
     approximation_files,
     integer_vectors,
     top_k,
@@ -40,17 +42,36 @@ def test_results_equal_a_full_scan_across_blocks_and_ties(spark, spread, bits):
     assert not any(node in plan_of(found) for node in ("Cartesian", "NestedLoop", "Broadcast"))
 
 
-def test_most_exact_vectors_are_never_read(spark):
+@pytest.mark.parametrize("file_count", [1, 20])
+def test_most_exact_vectors_are_never_read_in_one_file_or_many(spark, file_count):
     values = (np.random.default_rng(0).normal(size=(4_000, 64)) * 32).astype(int).tolist()
-    files = approximation_files(table(spark, enumerate(values), SCHEMA))
-    (row,) = files.toArrow().to_struct_array()
-    file = ApproximationFile(row)
-    file.search(pa.array([{"vec_id": n, "vector": values[n]} for n in range(20)]), 5)
-    assert 5 * 20 <= file.exact_reads < 0.02 * 20 * len(values)
+    stored = approximation_files(table(spark, enumerate(values), SCHEMA), 5, 256_000 // file_count)
+    files = list(map(ApproximationFile, stored.toArrow().to_struct_array()))
+    nearest = Nearest(pa.table({"vec_id": range(20), "vector": values[:20]}), 5)
+    for file in files:
+        nearest.scan(file)
+    assert len(files) == file_count
+    assert 5 * 20 <= sum(file.exact_reads for file in files) < 0.02 * 20 * len(values)
+
+
+def test_large_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    def search(embeddings, query_ids, k):
+        stored = table(spark, enumerate(embeddings), "vec_id long, embedding array<double>")
+        vectors = integer_vectors(stored)
+        asked = vectors.where(vectors.vec_id.isin(query_ids))
+        return sorted(top_k(asked, approximation_files(vectors), k).collect())
+
+    embeddings = [[1, 0], [2e7, 0], [3, 1], [0, -1e30], [-1e200, 0], [1, 1], [-1e300, 1e300]]
+    embeddings = [[float(x) for x in vector] for vector in embeddings]
+    exact = {n: [math.floor(256 * x) for x in vector] for n, vector in enumerate(embeddings)}
+    found = search([*embeddings, [-1e308, -1e308]], [0, 5], 4)
+    assert found == full_scan(exact, [0, 5], 4) and found[0][:3] == (0, 1, 1)
+    with pytest.raises(PySparkException, match="query 4 does not fit"):
+        search(embeddings, [4], 1)
 
 
 def test_odd_embeddings_take_no_part_and_short_ones_are_padded(spark):
-    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(0, [0.5, -0.001]), (0, [0.5, -0.001]), (1, []), (2, [1.0]), (3, [0.0, 1.0, 9.0])]
     embeddings = [*usable, (None, [9.0, 9.0]), *enumerate(unusable, start=10)]
     vectors = integer_vectors(table(spark, embeddings, "vec_id long, embedding array<float>", True))
