@@ -55,9 +55,11 @@ def assign_shards(
     fraction = (F.col("rank") + uniform("stratum", seed=seed)) / F.col("stratum_size")
     band = F.floor(fraction * ranges).alias("band")
     # The sizes of the bands follow from the ranks alone, without another pass over the rows.
+    # A source's ranges are together by now, and must be spread out again before they are listed.
     ranks = F.sequence("first_rank", F.col("first_rank") + F.col("count") - 1)
     bands = (
-        draw_ranges.withColumn("rank", F.explode(ranks))
+        draw_ranges.repartition(shuffle_partitions(docs), "stratum", "draw_range")
+        .withColumn("rank", F.explode(ranks))
         .groupBy(band)
         .count()
         .select("band", _counted_before(Window.orderBy("band")).alias("first_place"))

@@ -50,6 +50,12 @@ def test_only_the_seed_changes_the_order(docs, in_order, no_broadcast):
     assert sorted(assign_shards(docs, 16, seed=1).collect()) != sorted(in_order)
 
 
+def test_the_ranks_of_a_source_are_listed_by_many_tasks(docs):
+    below = plan_of(assign_shards(docs, 16)).partition("Generate explode(sequence")[2]
+    exchange = next(line for line in below.splitlines() if "Exchange" in line)
+    assert "draw_range" in exchange and "REPARTITION_BY_NUM" in exchange
+
+
 def test_odd_rows_each_get_a_slot(odd_docs, no_docs):
     assigned = assign_shards(odd_docs, 16)
     places = rows(assigned, "shard", "slot")
