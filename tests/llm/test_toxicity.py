@@ -1,6 +1,9 @@
 """The classifier learns telling words, and finds them anywhere in a text."""
 
 import math
+import random
+import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +13,7 @@ from brandtally.llm import ngrams, toxicity
 from brandtally.llm.logistic import fit_logistic, sigmoid
 from brandtally.llm.ngrams import Ngrams
 from brandtally.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_extras_intact, prose, table
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_extras_intact, prose, table, texts_table
 from tests.support import rows
 
 # Made-up words that stand for insults in these tests.
@@ -53,6 +56,42 @@ def test_held_out_texts_are_told_apart(model):
     assert_separates_unseen_texts(model)
 
 
+def test_scores_equal_those_of_a_dictionary_of_ngrams(spark):
+    def grams(text):
+        padded = (f" {word} " for word in re.findall(r"[^\W_]+", text.lower()))
+        parts = {w[start:end] for w in padded for end in range(len(w) + 1) for start in range(end)}
+        return {part for part in parts if 4 <= len(part) <= 9}
+
+    def evidence(*tables):
+        cells = [(n, sum(side) * share) for side in tables for n, share in zip(side, shares)]
+        return 2 * sum(n * math.log(n / expected) for n, expected in cells if n)
+
+    def present(texts):
+        return np.array([[gram in own for gram in telling] for own in map(grams, texts)])
+
+    # A small vocabulary, so that no two of its n-grams share a hash.
+    dice, words = random.Random(0), prose(0, 30).split()
+    made = [(dice.sample(words, 6), n % 4 == 0) for n in range(300)]
+    texts = [" ".join([*own, dice.choice(INSULTS) * toxic]) for own, toxic in made]
+    labels = np.array([toxic != (n % 17 == 0) for n, (_, toxic) in enumerate(made[:240])], int)
+    sizes, counts = np.bincount(labels), defaultdict(lambda: np.zeros(2))
+    shares = sizes / sizes.sum()
+    for text, label in zip(texts, labels):
+        for gram in grams(text):
+            counts[gram][label] += 1
+    telling = [gram for gram, having in counts.items() if evidence(having, sizes - having) >= 10.83]
+    rates = np.array([(counts[gram] + 2 * shares) / sizes for gram in telling])
+    ratios = np.log(rates[:, 1] / rates[:, 0])
+    weights, bias = fit_logistic(*np.nonzero(present(texts[:240])), ratios, labels.astype(float), 1)
+    margins = present(texts[240:]) @ (weights * ratios) + bias
+    expected = sigmoid(margins - math.log((sizes[1] + 1) / (sizes[0] + 1)))
+
+    docs = texts_table(spark, texts)
+    trained = train_toxicity_model(docs, table(spark, enumerate(labels.tolist()), LABEL_SCHEMA))
+    scored = sorted(score_toxicity(docs.where("doc_id >= 240"), trained).collect())
+    assert [row.score for row in scored] == pytest.approx(expected, abs=1e-3)
+
+
 def test_one_insult_at_the_end_of_a_long_text_counts_in_any_case(model):
     clean, toxic = model.scores(pa.array([LONG_TEXT, f"{LONG_TEXT} ***GRUZZÖK!!"]))
     assert clean < 0.5 and toxic >= 0.7
