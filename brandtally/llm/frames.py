@@ -7,6 +7,9 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Executors keep the buffers of the largest batch that they have sent to Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 5 << 20}
+
 
 def valid_text() -> Column:
     """The column `text`, with any bytes that are no UTF-8 replaced, so that Python can read it."""

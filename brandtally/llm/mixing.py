@@ -7,22 +7,29 @@ scales the cells' sampling rates to one dimension's targets after the other, unt
 
 from __future__ import annotations
 
-import operator
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brandtally.functions import aggregates
 from brandtally.llm.frames import identity_of, quoted, uniform
 from brandtally.operators.skew import join_lookup
-from brandtally.runtime import checkpoint, staged
+from brandtally.runtime import checkpoint, local_table, stack, staged
 
 CELLS_IN_ONE_TASK = 100_000
 SWEEPS_PER_CHECK = 4
 # The factor of a cell that cannot reach its target stops growing here.
 LARGEST_FACTOR = 1e6
+MET_WITHIN = 0.01
+
+_VALUE_TYPE = "struct<dimension: string, value: string, target: double>"
+
+
+class TargetMissed(UserWarning):
+    """The fitted rates do not give every value its share."""
 
 
 @dataclass(frozen=True)
@@ -59,17 +66,9 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]], otherwise: str) -> Column:
-    """The first topic with one of its lower-case keywords anywhere in the text."""
-
-    def topic_of(lowered: Column) -> Column:
-        found = (
-            F.when(reduce(operator.or_, map(lowered.contains, words)), topic)
-            for topic, words in keywords.items()
-        )
-        return F.coalesce(*found, F.lit(otherwise))
-
-    return F.transform(F.array(F.lower(text)), topic_of)[0]
+def estimated_tokens(text: Column, bytes_per_token: float = 3.0) -> Column:
+    """A token count from the UTF-8 length, which follows subword tokens better than words do."""
+    return F.coalesce(F.ceil(F.octet_length(text) / bytes_per_token), F.lit(0))
 
 
 def mix_documents(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
@@ -98,24 +97,22 @@ def fit_rates(
     tokens: Column,
     tolerance: float = 1e-4,
     max_sweeps: int = 40,
+    strict: bool = False,
 ) -> DataFrame:
     """One row per `cell`, a struct of the dimensions, with its `tokens` and its sampling `rate`.
 
     Every row counts, also a repeated one. Null is a value like any other, and null or negative
-    `tokens` count as none. Raking ends when a sweep moves less than `tolerance` of all tokens.
-    An empty table has no cells.
+    `tokens` count as none. Raking ends when a sweep moves less than `tolerance` of all tokens, or
+    after `max_sweeps`. If `mixture_report` then shows a miss, be it for too few tokens, conflicting
+    targets or too few sweeps, `TargetMissed` is issued as a warning, or raised if `strict`.
+    An empty table has no cells, and misses nothing.
     """
     dimensions = list(mixture.targets)
     size = F.sum(F.greatest(tokens.cast("double"), F.lit(0.0))).alias("tokens")
     cells = checkpoint(docs.groupBy(_cell(dimensions)).agg(size))
     count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
     margins = _Margins(in_one_task=count <= CELLS_IN_ONE_TASK)
-
-    cells = margins.gathered(cells).withColumn("factor", F.lit(float(mixture.budget)))
-    for n, (dimension, target) in enumerate(mixture.targets.items()):
-        cells = margins.add(cells, dimension, F.col("tokens"))
-        wanted = _wanted_tokens(cells, F.col("cell")[dimension], target)
-        cells = cells.withColumn(f"wanted_{n}", wanted * mixture.budget)
+    cells = _with_targets(cells.withColumn("factor", F.lit(1.0) * mixture.budget), mixture, margins)
 
     rate = F.least("factor", F.lit(float(mixture.max_rate)))
     for sweep in range(1, max_sweeps + 1):
@@ -130,7 +127,76 @@ def fit_rates(
             moved = F.sum(F.abs(rate - F.col("rate_before")) * F.col("tokens"))
             if not total or cells.agg(moved).first()[0] < tolerance * total:
                 break
-    return staged(cells.select("cell", "tokens", rate.alias("rate")), "mixing-rates")
+
+    cells = cells.withColumn("rate", rate)
+    if total and (miss := _miss(_report(cells, mixture))):
+        if strict:
+            raise miss
+        warnings.warn(miss, stacklevel=2)
+    return staged(cells.select("cell", "tokens", "rate"), "mixing-rates")
+
+
+def mixture_report(rates: DataFrame, mixture: Mixture) -> DataFrame:
+    """What the `rates` of `fit_rates` give each `value` of each `dimension`, beside its target.
+
+    A row has the `available`, `target` and expected `achieved` tokens, the last two also as shares
+    of the sample, and whether the target is `met` to within `MET_WITHIN`. A value that a target
+    weighs but the corpus lacks has no `target` in tokens, and is not met.
+    """
+    margins = _Margins(in_one_task=rates.count() <= CELLS_IN_ONE_TASK)
+    report = staged(_report(_with_targets(rates, mixture, margins), mixture), "mixture")
+    total, drawn = rates.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("rate"))).first()
+    sums = {"target": (total or 0.0) * mixture.budget, "achieved": drawn or 0.0}
+    return report.withColumns({f"{of}_share": F.try_divide(of, F.lit(sums[of])) for of in sums})
+
+
+def _with_targets(cells: DataFrame, mixture: Mixture, margins: _Margins) -> DataFrame:
+    """Add `wanted_<n>`: the tokens that the cell's value of the nth dimension is to give."""
+    cells = margins.gathered(cells)
+    for n, (dimension, target) in enumerate(mixture.targets.items()):
+        cells = margins.add(cells, dimension, F.col("tokens"))
+        wanted = _wanted_tokens(cells, F.col("cell")[dimension], target)
+        cells = cells.withColumn(f"wanted_{n}", wanted * mixture.budget)
+    return cells
+
+
+def _report(cells: DataFrame, mixture: Mixture) -> DataFrame:
+    """`mixture_report` without the shares, for cells that have a `rate` and their targets."""
+    key = ["dimension", "value"]
+    own_values = (
+        F.struct(F.lit(dimension), F.col("cell")[dimension], f"wanted_{n}").cast(_VALUE_TYPE)
+        for n, dimension in enumerate(mixture.targets)
+    )
+    weighed = [
+        (dimension, str(value))
+        for dimension, target in mixture.targets.items()
+        if not isinstance(target, Tempered)
+        for value in filter(target.get, target)
+    ]
+    named = local_table(cells.sparkSession, weighed, "dimension string, value string")
+    is_met = F.abs(F.col("achieved") - F.col("target")) <= MET_WITHIN * F.col("target")
+    return (
+        stack(cells.select(F.inline(F.array(*own_values)), "tokens", "rate"), named)
+        .groupBy(key)
+        .agg(
+            aggregates.total("tokens").alias("available"),
+            F.max("target").alias("target"),
+            aggregates.total(F.col("tokens") * F.col("rate")).alias("achieved"),
+        )
+        .withColumn("met", is_met.eqNullSafe(True))
+    )
+
+
+def _miss(report: DataFrame) -> TargetMissed | None:
+    gap = F.coalesce(F.abs(F.col("achieved") - F.col("target")), F.lit(0.0))
+    count, worst = report.where("NOT met").agg(F.count("*"), F.max_by(F.struct("*"), gap)).first()
+    if not count:
+        return None
+    wanted = "its weight" if worst.target is None else f"{worst.target:,.0f}"
+    return TargetMissed(
+        f"{count} value(s) miss their target; {worst.dimension} {worst.value!r} gives"
+        f" {worst.achieved:,.0f} tokens instead of {wanted}, and has {worst.available:,.0f}"
+    )
 
 
 @dataclass(frozen=True)

@@ -19,23 +19,17 @@ from brandtally.llm.language import LanguageModel, identify_languages, train_lan
 from brandtally.llm.licenses import scan_licenses
 from brandtally.llm.line_dedup import drop_repeated_lines
 from brandtally.llm.merkle import build_manifest, document_leaves, fold_proof, leaf_versions
-from brandtally.llm.mixing import (
-    Mixture,
-    Tempered,
-    draw_documents,
-    fit_rates,
-    keyword_topic,
-    word_count,
-)
+from brandtally.llm.mixing import Mixture, Tempered, draw_documents, estimated_tokens, fit_rates
 from brandtally.llm.packing import PackingRules, cut_pieces, pack_pieces
 from brandtally.llm.sharding import assign_shards
 from brandtally.llm.simhash import simhash_groups
 from brandtally.llm.token_files import read_token_files, write_token_files
 from brandtally.llm.token_pairs import TokenizerPair
 from brandtally.llm.tokens import Vocabulary
+from brandtally.llm.topics import TopicModel, assign_topics, fit_topics, term_vector
 from brandtally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from brandtally.llm.vector_search import approximation_files, integer_vectors, top_k
-from brandtally.runtime import checkpoint, scratch_folder, staged
+from brandtally.runtime import scratch_folder, staged
 
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 2
@@ -46,11 +40,6 @@ SHARDS = 16
 SHARED_LINE_LENGTH = 20
 SHARED_LINE_DOCUMENTS = 3
 PACKING = PackingRules(tokens=4096, documents=512)
-TOPIC_KEYWORDS = {
-    "legal": ("license", "rights reserved"),
-    "software": ("api_key", "password", "secret", "token"),
-    "contact": ("@",),
-}
 MIXTURE = Mixture(
     targets={
         "topic": Tempered(0.9),
@@ -72,9 +61,14 @@ def held_out() -> Column:
     return fold.eqNullSafe(1).alias("held_out")
 
 
-def with_topic(docs: DataFrame) -> DataFrame:
-    """The documents with the `topic` that `MIXTURE` has a target for."""
-    return docs.withColumn("topic", keyword_topic(F.col("text"), TOPIC_KEYWORDS, "general"))
+def describe_for_mixing(docs: DataFrame) -> tuple[DataFrame, TopicModel]:
+    """Each document's `tokens` and dimensions of `MIXTURE`, and the topics learned from them."""
+    text, terms = F.col("text"), F.col("terms")
+    measures = estimated_tokens(text).alias("tokens"), term_vector(text).alias("terms")
+    measured = staged(docs.select("doc_id", "source", "lang", *measures), "term-vectors")
+    topics = fit_topics(measured, terms)
+    described = assign_topics(measured, terms, topics)
+    return described.select("doc_id", "source", "lang", "topic", "tokens"), topics
 
 
 def language_model(spark: SparkSession, folder: str) -> LanguageModel:
@@ -103,9 +97,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's calibrated chance of entering the mixture, and whether it was drawn."""
-    docs = with_topic(table(spark, folder, "documents"))
-    tokens = word_count(F.col("text")).alias("tokens")
-    described = checkpoint(docs.select("doc_id", "source", "lang", "topic", tokens))
+    described, _ = describe_for_mixing(table(spark, folder, "documents"))
     drawn = draw_documents(described, fit_rates(described, MIXTURE, F.col("tokens")))
     return drawn.withColumn("kept", F.col("copies") > 0).drop("copies")
 

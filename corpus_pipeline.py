@@ -6,6 +6,10 @@ of their input unchanged, with any extra columns, whatever their names. Every st
 texts of any length and takes nulls in any column. Repeated rows fare alike, except that
 deduplication keeps one of them. An empty input gives an empty output.
 
+The stages limit the size of the batches that go to Python, unless the session has a limit of its
+own. `run` and `run_into` lift it again when they end. A stage that is called alone has to leave it
+in place, because its result is computed only later.
+
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
@@ -20,29 +24,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandtally.llm import queries
+from brandtally.llm.frames import SMALL_BATCHES
 from brandtally.llm.language import identify_languages
-from brandtally.llm.mixing import fit_rates, mix_documents, word_count
+from brandtally.llm.mixing import fit_rates, mix_documents
 from brandtally.llm.packing import pack_pieces
 from brandtally.llm.simhash import drop_near_duplicates
+from brandtally.llm.topics import assign_topics, term_vector
 from brandtally.llm.toxicity import score_toxicity
-from brandtally.runtime import staged
+from brandtally.runtime import default_settings, staged
 from brandtally.storage.files import Folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
-
 
 def _in_small_batches(stage: Stage) -> Stage:
-    """Limit the batches that go to Python, unless the session has a limit of its own.
-
-    Executors keep the buffers of their largest batch, and one executor runs all five stages.
-    """
-
     @functools.wraps(stage)
     def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if spark.conf.get(BATCH_SETTING, None) is None:
-            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        for setting, limit in SMALL_BATCHES.items():
+            if spark.conf.get(setting, None) is None:
+                spark.conf.set(setting, limit)
         return stage(spark, docs, sf_dir)
 
     return limited
@@ -50,7 +50,7 @@ def _in_small_batches(stage: Stage) -> Stage:
 
 @_in_small_batches
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language is unclear, and those that are null or have no letter."""
+    """Drop documents whose language is unclear, as in a tie, and those without a text or letter."""
     judged = identify_languages(_sealed(docs, "text"), queries.language_model(spark, sf_dir))
     return judged.where(~F.col("rejected")).select("document.*")
 
@@ -70,15 +70,23 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half the tokens, at the target shares. A null source or language is one of its own."""
-    described = queries.with_topic(_sealed(docs, "doc_id", "text", "lang", "source"))
-    rates = fit_rates(described, queries.MIXTURE, word_count(F.col("text")))
-    return mix_documents(described.drop("text"), rates).select("document.*")
+    """Draw half the tokens, at the target shares, with topics learned from these documents.
+
+    A null source or language is one of its own, and a null or empty text has no topic.
+    """
+    described, topics = queries.describe_for_mixing(docs)
+    rates = fit_rates(described, queries.MIXTURE, F.col("tokens"))
+    sealed = _sealed(docs, "doc_id", "text", "lang", "source")
+    placed = assign_topics(sealed, term_vector(F.col("text")), topics)
+    return mix_documents(placed.drop("text"), rates).select("document.*")
 
 
 @_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's token ids in sequences of 4096. A null text is just its end id."""
+    """Place every row's token ids in sequences of 4096. A null text is just its end id.
+
+    A piece that fits several sequences equally well goes to the one that was opened first.
+    """
     placed = pack_pieces(queries.token_pieces(docs), queries.PACKING)
     return placed.select(*placed.drop("ids").columns, "ids")
 
@@ -95,8 +103,9 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each written as Parquet for the next to read."""
     docs = queries.table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+    with default_settings(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            docs = staged(stage(spark, docs, sf_dir), name)
     return docs
 
 
@@ -111,7 +120,8 @@ def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFra
     for name, stage in STAGES:
         if not folder.exists(name):
             draft = f"_drafts/{uuid.uuid4().hex}"
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{draft}", compression="zstd")
+            with default_settings(spark, SMALL_BATCHES):
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{draft}", compression="zstd")
             folder.rename(draft, name)
         docs = results[name] = spark.read.parquet(f"{output}/{name}")
     return results

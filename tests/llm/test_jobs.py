@@ -3,16 +3,29 @@
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import duckdb
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from brandtally.llm import queries
+from brandtally.llm.frames import SMALL_BATCHES
 from brandtally.queries.sql import statement_for
-from brandtally.runtime import staged
-from tests.llm.corpus import ODD_ROWS, library_ids, table, unpacked
-from tests.support import assert_same
+from brandtally.runtime import default_settings, staged
+from tests.llm.corpus import (
+    ODD_ROWS,
+    library_ids,
+    plain_fingerprint,
+    smallest_reachable,
+    table,
+    unpacked,
+)
+from tests.support import assert_same, rows
+
+# Tables this small have values with too few tokens for their target.
+pytestmark = pytest.mark.filterwarnings("ignore::brandtally.llm.mixing.TargetMissed")
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +99,46 @@ def test_jobs_match_their_statements(spark, folder, job):
     assert_same(job(spark, folder).collect(), expected)
 
 
+def test_embedding_duplicates_column_by_column(spark, tmp_path):
+    dice = np.random.default_rng(0)
+    vectors = dice.normal(size=(60, 32)).repeat(5, axis=0) + 0.22 * dice.normal(size=(300, 32))
+    vectors, labels = vectors.astype(np.float32).astype(float), dice.integers(0, 2, 300)
+    stored = zip(range(300), vectors.tolist(), labels.tolist(), strict=True)
+    schema = "vec_id long, embedding array<float>, label int"
+    table(spark, stored, schema).write.parquet(str(tmp_path / "embeddings.parquet"))
+
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels)
+    smallest = smallest_reachable(range(300), np.argwhere(linked).tolist())
+    found = queries.embedding_duplicates(spark, str(tmp_path))
+    assert found.columns == ["vec_id", "n_links", "component_id", "kept"]
+    expected = [(n, linked[n].sum() - 1, smallest[n], smallest[n] == n) for n in range(300)]
+    assert sorted(found.collect()) == expected
+
+
+def test_simhash_duplicates_column_by_column(spark, folder, documents):
+    prints = {doc_id: plain_fingerprint(row.text) for doc_id, row in documents.items()}
+    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    smallest = smallest_reachable(prints, close)
+    found = rows(queries.simhash_duplicates(spark, folder), "doc_id", "fingerprint", "component_id")
+    assert close and sorted(found) == [(n, f"{prints[n]:016x}", smallest[n]) for n in prints]
+
+
+def test_packed_pieces_column_by_column(spark, folder, documents, word_vocabulary):
+    encoded = library_ids(word_vocabulary, [row.text for row in documents.values()])
+    expected = [
+        (doc_id, start // 4096, start, len(piece := ids[start : start + 4096]), checksum(piece))
+        for doc_id, ids in zip(documents, encoded, strict=True)
+        for start in range(0, len(ids), 4096)
+    ]
+    found, filled = queries.packed_pieces(spark, folder).collect(), Counter()
+    assert sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in found) == expected
+    for row in sorted(found, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) <= 4096 and len(filled) <= 1.01 * filled.total() / 4096 + 1
+
+
 def test_shards_describe_every_text(spark, folder, documents):
     found = sorted(queries.document_shards(spark, folder).collect())
     texts = [row.text.encode() for row in documents.values()]
@@ -123,7 +176,27 @@ def test_each_stage_decides_on_what_the_one_before_kept(
     assert packed == {row.doc_id: ids for row, ids in zip(kept[4], encoded, strict=True)}
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, no_docs, tmp_path):
+def test_every_stage_takes_the_odd_rows_directly(spark, folder, odd_docs, word_vocabulary):
+    *filters, pack = (stage for _, stage in corpus_pipeline.STAGES)
+    with default_settings(spark, SMALL_BATCHES):
+        results = [stage(spark, odd_docs, folder).collect() for stage in filters]
+        pieces = pack(spark, odd_docs, folder).collect()
+    assert all(Counter(kept) <= Counter(odd_docs.collect()) for kept in results)
+
+    identified, harmless, distinct, mixed = (Counter(r.doc_id for r in kept) for kept in results)
+    assert not identified.keys() & {1, 2, 3, 4} and identified[6] == 2 * identified[7]
+    assert {1, 2, 3, 4} <= harmless.keys() and harmless[6] == 2 * harmless[7]
+    assert distinct == dict.fromkeys([-8, 1, 4, 5, 6, None], 1)
+    assert mixed and mixed[6] in (0, 2)
+    encoded = library_ids(word_vocabulary, [text for _, text, *_ in ODD_ROWS])
+    assert sum(piece.length for piece in pieces) == sum(map(len, encoded))
+    assert [unpacked(piece.ids) for piece in pieces if piece.doc_id in (1, 2)] == [[1], [1]]
+
+
+def test_the_pipeline_runs_on_empty_tables_and_leaves_no_setting(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, [], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    (setting,) = SMALL_BATCHES
+    spark.conf.unset(setting)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert spark.conf.get(setting, None) is None

@@ -3,11 +3,20 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from brandtally.llm import mixing
-from brandtally.llm.mixing import Mixture, Tempered, draw_documents, fit_rates, mix_documents
+from brandtally.llm.mixing import (
+    Mixture,
+    TargetMissed,
+    Tempered,
+    draw_documents,
+    fit_rates,
+    mix_documents,
+    mixture_report,
+)
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_extras_intact,
@@ -23,6 +32,7 @@ TARGETS = {
     "lang": {"en": 0.7, "de": 0.3},
     "source": {"web": 0.5, "books": 0.3, "wiki": 0.2},
 }
+MISSES = pytest.mark.filterwarnings("ignore::brandtally.llm.mixing.TargetMissed")
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +59,7 @@ def shares(amounts):
 
 
 def test_rates_and_sample_meet_every_target(docs):
-    rates = fit_rates(docs, Mixture(TARGETS, budget=0.3), F.col("size"))
+    rates = fit_rates(docs, Mixture(TARGETS, budget=0.3), F.col("size"), strict=True)
     mixed = mix_documents(docs, rates)
     sample, total = mixed.collect(), docs.agg(F.sum("size")).first()[0]
     for dimension, target in TARGETS.items():
@@ -63,6 +73,47 @@ def test_rates_and_sample_meet_every_target(docs):
     assert "Python" not in plan_of(mixed) and "Arrow" not in plan_of(mixed)
 
 
+def test_the_rates_are_those_of_raking_a_cube(docs):
+    axes = [list(target) for target in TARGETS.values()]
+
+    def place(row):
+        return tuple(axis.index(row[name]) for axis, name in zip(axes, TARGETS, strict=True))
+
+    tokens = np.zeros([len(axis) for axis in axes])
+    for row in docs.collect():
+        tokens[place(row)] += row.size
+    raked = tokens.copy()
+    for _ in range(100):
+        for axis, target in enumerate(TARGETS.values()):
+            sums = raked.sum(axis=tuple({0, 1, 2} - {axis}), keepdims=True)
+            wanted = 0.3 * tokens.sum() * np.array(list(shares(target).values()))
+            raked *= wanted.reshape(sums.shape) / sums
+
+    uncapped = Mixture(TARGETS, budget=0.3, max_rate=9)
+    rates = fit_rates(docs, uncapped, F.col("size"), tolerance=1e-9).collect()
+    expected = [raked[place(row.cell)] / tokens[place(row.cell)] for row in rates]
+    assert len(rates) == tokens.size and [row.rate for row in rates] == pytest.approx(expected)
+
+
+def test_a_target_that_is_out_of_reach_is_reported(spark):
+    few = table(spark, [(1, "a", 990), (2, "b", 10)], "doc_id long, source string, size long")
+    mixture = Mixture({"source": {"a": 1, "b": 1, "absent": 1, "unwanted": 0}})
+    with pytest.warns(TargetMissed, match="2 value.* source 'b' gives 10 tokens instead of 250"):
+        rates = fit_rates(few, mixture, F.col("size"))
+    columns = "value", "available", "target", "achieved", "met", "target_share", "achieved_share"
+    assert rows(mixture_report(rates, mixture), *columns) == [
+        ("a", 990, 250, pytest.approx(250), True, 0.5, pytest.approx(250 / 260)),
+        ("absent", 0, None, 0, False, None, 0),
+        ("b", 10, 250, 10, False, 0.5, pytest.approx(10 / 260)),
+    ]
+
+
+def test_too_few_sweeps_fail_a_strict_fit(docs):
+    with pytest.raises(TargetMissed):
+        fit_rates(docs, Mixture(TARGETS, budget=0.3), F.col("size"), max_sweeps=1, strict=True)
+
+
+@MISSES
 def test_raking_across_tasks_gives_the_same_rates(docs, monkeypatch):
     def rates():
         mixture = Mixture({"lang": TARGETS["lang"], "source": Tempered(0.5)})
@@ -83,6 +134,7 @@ def test_raking_across_tasks_gives_the_same_rates(docs, monkeypatch):
         ({"a": 1, "b": 0}, 1, {"a": 650, "b": 0, None: 50}),
     ],
 )
+@MISSES
 def test_targets_by_hand(spark, target, max_rate, expected):
     sizes = [(1, "a", 900), (2, "b", 400), (3, None, 100), (4, "a", None), (5, "b", -7)]
     few = table(spark, sizes, "doc_id long, source string, size long")
@@ -117,11 +169,11 @@ def test_an_empty_table_gives_an_empty_sample(no_docs):
     assert mix_documents(no_docs, rates).collect() == []
 
 
-def test_words_and_topics_come_from_the_whole_text(spark):
-    texts = texts_table(spark, [None, "", "a\n b\tSTATUTE", "x " * 5_000 + "import os, statute"])
-    topic = mixing.keyword_topic(F.col("text"), {"code": ["import "], "law": ["statute"]}, "other")
-    found = texts.select("doc_id", mixing.word_count(F.col("text")), topic)
-    assert rows(found) == [(0, 0, "other"), (1, 0, "other"), (2, 3, "law"), (3, 5_003, "code")]
+def test_token_counts_come_from_the_whole_text(spark):
+    texts = texts_table(spark, [None, "", "a\n b\tSTATUTÉ", "x " * 5_000 + "import os, statute"])
+    counts = (count(F.col("text")) for count in (mixing.word_count, mixing.estimated_tokens))
+    found = texts.select("doc_id", *counts)
+    assert rows(found) == [(0, 0, 0), (1, 0, 0), (2, 3, 5), (3, 5_003, 3_340)]
 
 
 @pytest.mark.parametrize("targets, budget", [({}, 1), ({"a": {"x": -1}}, 1), (TARGETS, 0)])

@@ -2,16 +2,15 @@
 
 import itertools
 import random
-import re
 
 import pyarrow as pa
 import pytest
-import xxhash
 
 from brandtally.llm import components, simhash
 from tests.llm.corpus import (
     LONG_TEXT,
     assert_extras_intact,
+    plain_fingerprint,
     prose,
     smallest_reachable,
     table,
@@ -23,13 +22,6 @@ from tests.support import plan_of, rows
 SHORT_TEXTS = ["", " \n", "One", "one TWO", "a b c d", "ÄÖ\xa0É\x1cX \x0b y\x0cz\x85", "a a a a b"]
 
 
-def plain_fingerprint(text, size=3):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    shingles = [words[n : n + size] for n in range(max(1, len(words) - size + 1)) if words]
-    hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
 def signed(value):
     return value - (value >> 63 << 64)
 
