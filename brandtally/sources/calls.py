@@ -23,6 +23,7 @@ from pyspark.sql import datasource
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ERROR_KEY = "error"
+SPARED_ACCOUNTS_PER_TASK = 1_000
 DAILY_PAGE_SCHEMA = (
     "account_id string, day date, date_from date, date_to date, page_no int, payload string"
 )
@@ -32,7 +33,6 @@ PageFetcher = Callable[[dict, int], tuple[str, int]]
 
 _TESTS = {
     datasource.EqualTo: operator.eq,
-    datasource.EqualNullSafe: operator.eq,
     datasource.In: lambda value, choices: value in choices,
     datasource.GreaterThan: operator.gt,
     datasource.GreaterThanOrEqual: operator.ge,
@@ -110,11 +110,24 @@ class DayFinder:
             return None
 
 
+@dataclass
+class _Asked(datasource.InputPartition):
+    account_id: str
+    first: date
+    last: date
+
+
+@dataclass
+class _Spared(datasource.InputPartition):
+    start: int
+
+
 @dataclass
 class DailyPageReader(datasource.DataSourceReader):
     """Reads a report as rows of `DAILY_PAGE_SCHEMA`, with a task per account and chunk of days.
 
-    `request` has the columns that all its extracts share.
+    `request` has the columns that all its extracts share. Each account and day that the pushed
+    `filters` spare a call gives a row without a `page_no`, which those filters then remove.
     """
 
     caller: Caller
@@ -123,25 +136,37 @@ class DailyPageReader(datasource.DataSourceReader):
     accounts: Sequence[str]
     days: Sequence[date]
     chunk_days: int
+    filters: Sequence[datasource.Filter] = ()
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        """Leave out the accounts and days that a filter excludes. Spark still applies them all."""
-        self.accounts = _passing(self.accounts, "account_id", filters)
-        self.days = _passing(self.days, "day", filters)
+        """Note the filters, and have Spark apply them all as well."""
+        self.filters = list(filters)
         return filters
 
     def partitions(self) -> list[datasource.InputPartition]:
         chunks: list[tuple[date, date]] = []
-        for day in self.days:
+        for day in _passing(self.days, "day", self.filters):
             is_within = chunks and (day - chunks[-1][0]).days < self.chunk_days
             chunks.append((chunks.pop()[0] if is_within else day, day))
-        pairs = itertools.product(self.accounts, chunks)
-        return [datasource.InputPartition((account, *chunk)) for account, chunk in pairs]
+        accounts = _passing(self.accounts, "account_id", self.filters)
+        asked = (_Asked(account, *chunk) for account, chunk in itertools.product(accounts, chunks))
+        return [*asked, *map(_Spared, range(0, len(self.accounts), SPARED_ACCOUNTS_PER_TASK))]
 
     def read(self, partition: datasource.InputPartition | None) -> Iterator[tuple]:
-        if partition is None:
-            return
-        account_id, first, last = partition.value
+        if isinstance(partition, _Asked):
+            yield from self._pages(partition.account_id, partition.first, partition.last)
+        if isinstance(partition, _Spared):
+            yield from self._spared(self.accounts[partition.start :][:SPARED_ACCOUNTS_PER_TASK])
+
+    def _spared(self, accounts: Sequence[str]) -> Iterator[tuple]:
+        asked = set(_passing(accounts, "account_id", self.filters))
+        other_days = set(self.days).difference(_passing(self.days, "day", self.filters))
+        for account_id in accounts:
+            days = other_days if account_id in asked else self.days
+            for day in (*days, None) if days else ():
+                yield account_id, day, None, None, None, None
+
+    def _pages(self, account_id: str, first: date, last: date) -> Iterator[tuple]:
         extract = self.request | {"account_id": account_id, "date_from": first, "date_to": last}
         for page_no, payload in enumerate(self.caller.pages(extract)):
             try:

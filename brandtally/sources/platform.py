@@ -18,6 +18,7 @@ from brandtally.sources.pages import UNREADABLE_PAGE, check_pages, explode_recor
 
 CHUNK_DAYS = 30
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
+SHARED_TABLE = "a live report is used twice in one query; get a table of its own for each use"
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,8 @@ class Platform:
     fails the query, so a result is never partial. To load a warehouse, use `ExtractFeed` instead.
 
     Every action asks the platform again. Spark keeps one set of pushed filters for each table of a
-    Python source, so get a table for each side if a query joins or unites a report with itself.
+    Python source. A query that joins or unites a report with itself therefore needs a table for
+    each side, and fails with `SHARED_TABLE` if one side would lose rows to the other's filters.
     """
 
     layout: PageLayout
@@ -50,7 +52,9 @@ class Platform:
         """
         shape, fields = self.layout.source.report(report), self.layout.fields()
         names = (*shape.dimensions, *(metrics or (*shape.metrics, *shape.non_additive)))
-        readable = F.when(F.col("readable"), True).otherwise(F.raise_error(UNREADABLE_PAGE))
+        # Naming `record_no` keeps the optimizer from moving this test before a query's filters.
+        is_intact = F.expr("readable OR record_no IS NOT NULL")
+        readable = F.when(is_intact, True).otherwise(F.raise_error(UNREADABLE_PAGE))
         records = explode_records(self._pages(report, dates, metrics), self.layout).where(readable)
         values = (fields[name].alias(name) for name in names)
         return records.select("account_id", F.col("day").alias("date"), *values)
@@ -89,4 +93,6 @@ class Platform:
         spark.dataSource.register(reader.as_source(name))
         # With a filter of its own, no scan can inherit the filters of the one before it.
         pages = spark.read.format(name).load().where(F.isnotnull("account_id"))
-        return pages.withColumns({"load_id": F.lit(0), "report": F.lit(report)})
+        was_asked = F.isnotnull("page_no")
+        payload = F.when(was_asked, F.col("payload")).otherwise(F.raise_error(SHARED_TABLE))
+        return pages.withColumns({"load_id": F.lit(0), "report": F.lit(report), "payload": payload})

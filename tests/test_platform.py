@@ -83,6 +83,13 @@ def test_two_tables_of_one_report_keep_their_own_filters(search):
     assert rows(first.union(last).groupBy("clicks").count()) == [("1", 6), ("30", 6)]
 
 
+def test_one_table_under_two_filters_is_refused_instead_of_losing_rows(search):
+    records = search.records("core", MARCH)
+    first, last = (records.where(F.col("date") == day) for day in (march(1), TODAY))
+    with pytest.raises(PySparkException, match="used twice in one query"):
+        first.union(last).count()
+
+
 def test_a_failed_call_fails_only_the_queries_that_need_it(search):
     facts = replace(search, attempts=2).facts("pages", MARCH)
     assert facts.where("date > '2025-03-15'").count() == 90
