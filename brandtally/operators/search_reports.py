@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandtally.catalog import GSC
+from brandtally.catalog import GSC, Report
 from brandtally.facts import extra, in_report
 from brandtally.functions.aggregates import total
 from brandtally.functions.text import is_branded, term_index
-from brandtally.operators.report_rows import to_facts, under_each_report
+from brandtally.operators.report_rows import to_facts
 from brandtally.operators.skew import join_lookup
 from brandtally.runtime import built_once
 
@@ -20,7 +20,11 @@ QUERIES = "queries"
 
 def search_totals(impressions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`clicks`, `impressions`, `ctr` and mean `position` per group. Equal rows all count."""
-    return impressions.groupBy(*keys).agg(
+    return impressions.groupBy(*keys).agg(*_measures())
+
+
+def _measures() -> tuple[Column, ...]:
+    return (
         F.count_if("clicked").alias("clicks"),
         F.count("*").alias("impressions"),
         F.try_divide(F.count_if("clicked"), F.count("*")).alias("ctr"),
@@ -56,14 +60,27 @@ def with_site_settings(
 
 
 def search_reports(impressions: DataFrame, settings: DataFrame) -> DataFrame:
-    """The five daily search reports as fact rows, from one scan.
+    """The five daily search reports as fact rows, from one scan and one aggregate.
 
     Anonymised queries count in every report but `queries`. Brand terms are matched after the
     aggregate, so once per query and day instead of once per impression.
     """
+    daily, dimensions = ["date", "account_id"], GSC.dimensions
+
+    def grouping_id(report: Report) -> int:
+        """A bit for each dimension that the report leaves out, the last being the lowest."""
+        return int("".join("0" if name in report.dimensions else "1" for name in dimensions), 2)
+
+    sets = [[*daily, *report.dimensions] for report in GSC.reports]
+    named = (F.when(F.grouping_id() == grouping_id(report), report.name) for report in GSC.reports)
     is_query = F.col("report") == QUERIES
-    repeated = under_each_report(impressions, GSC.reports).where(~is_query | F.isnotnull("dim1"))
-    totals = search_totals(repeated, ["report", "date", "account_id", "dim1"])
+    totals = (
+        impressions.groupingSets(sets, *daily, *dimensions)
+        .agg(F.coalesce(*named).alias("report"), *_measures())
+        .withColumn("dim1", F.coalesce(*dimensions))
+        .where(~is_query | F.isnotnull("dim1"))
+        .drop(*dimensions)
+    )
     branded = F.when(is_query, branded_by_site("dim1"))
     with_terms = with_site_settings(totals, settings, ["date", "dim1"], count_in=impressions)
     return to_facts(with_terms.withColumn("branded", branded), GSC, GSC.reports)

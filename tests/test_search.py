@@ -3,7 +3,7 @@ import pytest
 from brandtally.dates import DateRange
 from brandtally.operators import client_reports, search_reports
 from brandtally.plans import adhoc
-from tests.support import TODAY, march, rows
+from tests.support import TODAY, march, plan_of, rows
 
 MARCH = DateRange(march(1), TODAY)
 
@@ -88,3 +88,17 @@ def test_positions_are_weighted_and_compared_only_with_the_week_before(make):
         (march(10), 3.0, 4.0),
         (march(24), 9.0, None),
     ]
+
+
+def test_one_expand_builds_all_reports_and_keeps_null_dimensions_apart(make):
+    seen = make.impressions({}, {"page": "/", "query": "q"})
+    built = search_reports.search_reports(seen, make.settings())
+    assert plan_of(built).count("Expand") == 1 and "Generate" not in plan_of(built)
+    assert rows(built, "report", "coalesce(extras.page, extras.query)", "impressions") == [
+        ("core", None, 2),
+        ("countries", None, 2),
+        ("devices", None, 2),
+        ("pages", "/", 1),
+        ("pages", None, 1),
+        ("queries", "q", 1),
+    ]
