@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from brandtally.llm.alignment import align_tokens, link_counts, score_links
 from brandtally.llm.embedding_dedup import near_duplicate_vectors
+from brandtally.llm.frames import SMALL_BATCHES
 from brandtally.llm.language import LanguageModel, identify_languages, train_language_model
 from brandtally.llm.licenses import scan_licenses
 from brandtally.llm.line_dedup import drop_repeated_lines
@@ -29,7 +30,7 @@ from brandtally.llm.tokens import Vocabulary
 from brandtally.llm.topics import TopicModel, assign_topics, fit_topics, term_vector
 from brandtally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from brandtally.llm.vector_search import approximation_files, integer_vectors, top_k
-from brandtally.runtime import scratch_folder, staged
+from brandtally.runtime import default_settings, scratch_folder, staged
 
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 2
@@ -189,9 +190,11 @@ def tokenizer_alignment(
         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
         "links",
     )
-    aligned = staged(digests, "alignment")
-    scored = score_links(aligned, link_counts(aligned))
-    return scored.select("doc_id", *sized, "n_best", "count_sum", "groups_sha256")
+    with default_settings(spark, SMALL_BATCHES):
+        aligned = staged(digests, "alignment")
+        scored = score_links(aligned, link_counts(aligned))
+        columns = "doc_id", *sized, "n_best", "count_sum", "groups_sha256"
+        return staged(scored.select(*columns), "link-scores")
 
 
 def manifest_proofs(docs: DataFrame, edits: Mapping[str, Column] | None = None) -> DataFrame:
