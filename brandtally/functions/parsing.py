@@ -78,8 +78,7 @@ def parse_json(
         return read(text)
     if isinstance(DataType.fromDDL(layout), MapType):
         return exact_values(text, read)
-    quoted = _quoting_numbers(text, _without_exponent)
-    return read(F.when(text.rlike(_ENDANGERED_NUMBER), quoted).otherwise(text))
+    return read(_quoting_numbers(text, _without_exponent))
 
 
 def exact_values(
@@ -101,8 +100,7 @@ def exact_values(
         )
 
     marked = _quoting_numbers(text, lambda number: F.concat(F.lit(_MARKER), number))
-    exact = F.transform_values(read(marked), restored)
-    return F.when(text.rlike(_ENDANGERED_NUMBER), exact).otherwise(read(text))
+    return F.transform_values(read(marked), restored)
 
 
 def _quoting_numbers(text: Column, spell: Callable[[Column], Column]) -> Column:
@@ -113,7 +111,8 @@ def _quoting_numbers(text: Column, spell: Callable[[Column], Column]) -> Column:
         quoted = F.concat(F.lit('"'), spell(piece), F.lit('"'))
         return F.when(is_endangered, quoted).otherwise(piece)
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_JSON_PIECE), 0), quote), "")
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_JSON_PIECE), 0), quote)
+    return F.when(text.rlike(_ENDANGERED_NUMBER), F.array_join(pieces, "")).otherwise(text)
 
 
 def _whole_value(text: Column, layout: str, required: Sequence[str]) -> Column:

@@ -19,7 +19,7 @@ MOST_SALTS = 100_000
 PROBED_SHARE = 0.01
 RANKING_SHARDS = 64
 # A table with this boolean column marks the rows of hot keys, and has all others together by key.
-HOT_MARK = "is_hot"
+HOT_MARK = "_hot_key"
 
 Transform = Callable[[DataFrame], DataFrame]
 

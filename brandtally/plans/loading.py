@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from brandtally.dates import DateRange
 from brandtally.operators.validation import accepted
+from brandtally.runtime import concurrently
 from brandtally.sources.feeds import Feed
 from brandtally.sources.staging import StagedRows
 from brandtally.storage.fact_table import Slice
@@ -60,6 +62,14 @@ def load_slices(
     return warehouse.facts.replace(slices, accepted(rows.checked), spared)
 
 
+def warnings_of(check: Callable[[], Sequence[str]], subject: str) -> tuple[str, ...]:
+    """What a check warns of. One that breaks must not undo a good load, so it only warns too."""
+    try:
+        return tuple(check())
+    except Exception as error:
+        return (f"{subject} could not be checked: {error}",)
+
+
 def chosen_reports(warehouse: Warehouse, source: str, reports: Sequence[str] | None) -> list[str]:
     """The named reports of a source, or all of them. Unknown names are refused."""
     declared = warehouse.catalog.source(source)
@@ -104,7 +114,11 @@ def restate(
                 return failed(error)
         slices = [Slice(source, report, dates) for report in delivery.reports]
         spared = warehouse.extracts.failed_calls(run.id) if delivery.error else None
-        release = load_slices(warehouse, slices, delivery.rows, f"run-{run.id}", strict, spared)
+        steps = (
+            lambda: load_slices(warehouse, slices, delivery.rows, f"run-{run.id}", strict, spared),
+            lambda: warnings_of(delivery.warnings, f"{source}'s delivery"),
+        )
+        release, warnings = concurrently(warehouse.spark, operator.call, steps)
     except Exception as cause:
         raise RunFailed(failed(f"{type(cause).__name__}: {cause}")) from cause
     return warehouse.runs.finish(
@@ -115,5 +129,5 @@ def restate(
         rows_written=delivery.rows.accepted,
         rows_rejected=delivery.rows.rejected,
         fact_release=release,
-        warnings=delivery.warnings,
+        warnings=warnings,
     )

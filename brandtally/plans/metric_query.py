@@ -137,7 +137,7 @@ def query_metrics(
         span = DateRange((previous or dates).start, dates.end)
         facts = facts.scan(sources, [report], span, release)
     else:
-        coverage = facts = parse_extras(facts, [*dimensions, *(filters or ())])
+        coverage, facts = facts, parse_extras(facts, [*dimensions, *(filters or ())])
     chosen = metric_operators.select_facts(facts, report, sources, filters)
     in_scope = core_rows(coverage)
     if sources or report != CORE:

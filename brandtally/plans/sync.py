@@ -6,12 +6,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from brandtally.dates import DateRange
 from brandtally.operators.reconcile import reconcile
-from brandtally.plans.loading import IfLacking, RunFailed, chosen_reports, restate
+from brandtally.plans.loading import IfLacking, RunFailed, chosen_reports, restate, warnings_of
 from brandtally.plans.saved_exports import ExportOutcome, SavedExport, refresh_exports
 from brandtally.runtime import concurrently
 from brandtally.sources.feeds import Feed
@@ -63,15 +64,11 @@ def sync_source(
     run = restate(warehouse, feed, source, window, reports, strict=strict, if_lacking=if_lacking)
     if not run.loaded:
         return SourceSync(run)
-    try:
-        overcounts = _overcount_warnings(warehouse, source, window)
-    except Exception as error:
-        # A check that breaks must not undo a good load.
-        overcounts = [f"{source} could not be checked for over-counts: {error}"]
-    warnings = [*overcounts, *run.warnings]
+    overcounts = partial(_overcount_warnings, warehouse, source, window)
+    warnings = warnings_of(overcounts, f"{source}'s over-counts") + run.warnings
     for warning in warnings:
         log.warning(warning)
-    return SourceSync(run, tuple(warnings))
+    return SourceSync(run, warnings)
 
 
 def sync_sources(

@@ -21,22 +21,22 @@ from brandtally.storage.published import PublishedTable, publish
 
 def account_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Every account name in the data with its core row count and date span."""
-    return coverage.account_spans(Tables(spark, folder).facts)
+    return coverage.account_spans(Tables(spark, folder)["daily_facts"])
 
 
 def account_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts with missing days between their own first and latest date."""
-    return coverage.history_gaps(Tables(spark, folder).facts)
+    return coverage.history_gaps(Tables(spark, folder)["daily_facts"])
 
 
 def date_gaps(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """This year's days without data, for every report of every account and of every source."""
-    return coverage.date_gaps(Tables(spark, folder).facts, resolve_range(today, "ytd"))
+    return coverage.date_gaps(Tables(spark, folder)["daily_facts"], resolve_range(today, "ytd"))
 
 
 def plan_gap_backfills(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The backfill ranges that would fill every hole in every account's history."""
-    facts = Tables(spark, folder).facts
+    facts = Tables(spark, folder)["daily_facts"]
     return coverage.backfill_ranges(facts, CHUNK_DAYS, sync_window(today).start)
 
 
@@ -91,20 +91,20 @@ def repair_fact_table(spark: SparkSession, folder: str) -> DataFrame:
 def source_status(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each known source: whether it is active, its rows, its freshness and its last run."""
     tables = Tables(spark, folder)
-    settings = tables["account_settings"]
-    return health.source_status(tables.facts, tables["sync_runs"], settings, today, CATALOG)
+    facts, settings = tables["daily_facts"], tables["account_settings"]
+    return health.source_status(facts, tables["sync_runs"], settings, today, CATALOG)
 
 
 def account_health(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Span, gaps, freshness and owner of every account, beside its source's last run."""
     tables = Tables(spark, folder)
-    settings = tables["account_settings"]
-    return health.account_health(tables.facts, tables["sync_runs"], settings, today, CATALOG)
+    facts, settings = tables["daily_facts"], tables["account_settings"]
+    return health.account_health(facts, tables["sync_runs"], settings, today, CATALOG)
 
 
 def report_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every report with its fields and with what is loaded of it."""
-    return health.report_catalog(Tables(spark, folder).facts, catalog=CATALOG)
+    return health.report_catalog(Tables(spark, folder)["daily_facts"], catalog=CATALOG)
 
 
 def sync_status(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:

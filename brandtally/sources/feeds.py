@@ -28,14 +28,14 @@ EXTRACT_DAYS = 8
 class Delivery:
     """Checked `rows` that restate `reports` in full, even those for which there is no row.
 
-    `warnings` say what the delivery lacks although none of its rows shows it. A feed that asks
+    `warnings()` says what the delivery lacks although none of its rows shows it. A feed that asks
     account by account lists its `extracts` for the `ExtractLog`. An account with a `failure` there
     is not restated in that report, and `error` sums up such failures.
     """
 
     reports: tuple[str, ...]
     rows: StagedRows
-    warnings: tuple[str, ...] = ()
+    warnings: Callable[[], Sequence[str]] = tuple
     extracts: DataFrame | None = None
     error: str | None = None
 
@@ -67,12 +67,14 @@ class PageFeed(Feed):
         pages = pages_of(loads, self.pages.where(of_chosen))
         parsed = stage_pages(pages, self.layouts[source], self.settings)
 
-        report_of = {load_id: report for report, load_id in chosen.items()}
-        warnings = tuple(
-            f"{source} {report_of[load_id]} lacks a page of {accounts} account(s) in load"
-            f" {load_id}, such as page {first.last_page} of {first.account_id}"
-            for load_id, accounts, first in sorted(self._breaks(loads, parsed.lengths).collect())
-        )
+        def warnings() -> list[str]:
+            report_of = {load_id: report for report, load_id in chosen.items()}
+            return [
+                f"{source} {report_of[load_id]} lacks a page of {count} account(s) in load"
+                f" {load_id}, such as page {first.last_page} of {first.account_id}"
+                for load_id, count, first in sorted(self._breaks(loads, parsed.lengths).collect())
+            ]
+
         return Delivery(tuple(chosen), parsed.rows, warnings)
 
     def _breaks(self, loads: DataFrame, lengths: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class EventStore:
         return bool(self._folder.names())
 
     def append(self, events: DataFrame) -> None:
-        """Store more events. Copies of an event count once, so a failed call can be repeated."""
+        """Store more events, one call at a time. Copies count once, so a call can be repeated."""
         layout, path = self._bucketed()
         hot = self._hot_users(events)
         layout.append(layout.deal(events.where(~hot.holds())), path)

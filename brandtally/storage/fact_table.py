@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from brandtally.catalog import BUILT_IN, IDENTIFIER, Catalog, require_identifiers
 from brandtally.dates import DateRange
-from brandtally.facts import FACT_COLUMNS, FACT_SCHEMA, parse_extras, report_name
+from brandtally.facts import FACT_COLUMNS, FACT_SCHEMA, FACT_TYPES, parse_extras, report_name
 from brandtally.functions.aggregates import any_of
 from brandtally.functions.days import month_of
 from brandtally.operators.coverage import COVERAGE_SCHEMA, monthly_coverage
@@ -114,7 +114,7 @@ class FactTable:
         A query then reads only the keys that it uses, and its filters on them reach Parquet.
         """
         stored = self._stored(sources, reports, dates, release)
-        extras = self._extras.map_of(self._declared) if self._declared else F.col("extras")
+        extras = self._extras.map_of(self._declared).cast(FACT_TYPES["extras"])
         return stored.withColumn("extras", extras).selectExpr(*FACT_COLUMNS)
 
     def coverage(

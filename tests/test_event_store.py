@@ -63,11 +63,11 @@ def test_users_who_are_hot_in_one_append_or_over_all_keep_their_route(
         store.append(batch)
 
     stored, raw = store.read(), batches[0].union(batches[1])
-    assert rows(stored.where("is_hot").select("user_id").distinct()) == sorted(
+    assert rows(stored.where(skew.HOT_MARK).select("user_id").distinct()) == sorted(
         [(crawler["user_id"],), ("regular",)]
     )
     assert len(list(tmp_path.glob("hot/user=*"))) == 1
-    assert exchanges(sessions(stored.where("NOT is_hot"))) == []
+    assert exchanges(sessions(stored.where(f"NOT {skew.HOT_MARK}"))) == []
     assert any("event_id" in line for line in exchanges(sessions(stored)))
     for job in (sessions, by_page, event_catalog, lambda own: web_reports(own).drop("extras")):
         assert_same(job(stored).collect(), job(raw).collect())
