@@ -246,9 +246,9 @@ class FactTable:
     ) -> int:
         """Write few, evenly sized files; rebalancing splits a partition that is large."""
         balanced = rows.withColumns(_placement()).hint("rebalance", *_PARTITION_BY)
-        laid_out = self._extras.split(parse_extras(balanced))
-        in_order = laid_out.sortWithinPartitions(*_PARTITION_BY, "date")
-        release = self.files.replace_partitions(in_order, replaced, read_from=read_from).number
+        in_order = balanced.sortWithinPartitions(*_PARTITION_BY, "date")
+        laid_out = self._extras.split(parse_extras(in_order))
+        release = self.files.replace_partitions(laid_out, replaced, read_from=read_from).number
         try:
             self._coverage.catch_up(replaced, release)
         except Exception as error:
