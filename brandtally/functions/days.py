@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from brandtally.catalog import DEFAULT_LAG_DAYS, Catalog
+from brandtally.dates import DateRange
 
 
 def month_of(column: Column | str) -> Column:
@@ -35,6 +36,16 @@ def day_bit(column: str) -> Column:
     return F.expr(f"shiftleft(1, day({column}) - 1)")
 
 
+def bits_within(month: str, dates: DateRange) -> Column:
+    """The bitmap of those days of a month that lie in `dates`."""
+
+    def first_days(count: str) -> str:
+        return f"(shiftleft(1L, least(greatest({count}, 0), 31)) - 1)"
+
+    to_start, to_end = (f"datediff(DATE '{day}', {month})" for day in (dates.start, dates.end))
+    return F.expr(f"{first_days(f'{to_end} + 1')} & ~{first_days(to_start)}")
+
+
 def days_in(month: str, bits: str) -> Column:
     """The days that a month's bitmap holds, ascending."""
     offsets = f"filter(sequence(0, 30), n -> getbit({bits}, n) = 1)"

@@ -16,8 +16,15 @@ from pyspark.sql import functions as F
 from brandtally.dates import DateRange
 from brandtally.facts import ACCOUNT, core_rows, in_report, report_name
 from brandtally.functions.aggregates import total
-from brandtally.functions.days import day_bit, day_list, days_in, missing_days, month_of
-from brandtally.runtime import stack
+from brandtally.functions.days import (
+    bits_within,
+    day_bit,
+    day_list,
+    days_in,
+    missing_days,
+    month_of,
+)
+from brandtally.runtime import built_once, stack
 
 COVERAGE_SCHEMA = (
     "source string, report string, account_id string, account_name string, month date,"
@@ -43,14 +50,18 @@ def spans(facts: DataFrame, keys: Sequence[str | Column], *more: Column) -> Data
 
 def _as_summary(rows: DataFrame) -> DataFrame:
     """A summary as it is, or each fact row as the summary of itself."""
-    if "day_bits" in rows.columns:
-        return rows
+    return rows if "day_bits" in rows.columns else rows.withColumns(_own_summary())
+
+
+@built_once
+def _own_summary() -> dict[str, Column]:
     day = F.col("date")
     span = {"row_count": F.lit(1), "first_date": day, "latest_date": day}
-    return rows.withColumns(span | {"month": month_of(day), "day_bits": day_bit("date")})
+    return span | {"month": month_of(day), "day_bits": day_bit("date")}
 
 
-def _meets(dates: DateRange) -> Column:
+def overlaps(dates: DateRange) -> Column:
+    """Whether the span of a summary row reaches into `dates`."""
     return F.expr(f"latest_date >= DATE '{dates.start}' AND first_date <= DATE '{dates.end}'")
 
 
@@ -60,12 +71,16 @@ def _all_days() -> Column:
 
 
 def _day_sets(rows: DataFrame, keys: Sequence[str], dates: DateRange | None = None) -> DataFrame:
-    """Per group its `days` with data, of `dates` or of all time. The calendar bounds that set."""
-    days = _all_days()
+    """Per group its `days` with data, of `dates` or of all time. The calendar bounds that set.
+
+    Their number, `days_with_data`, comes from the bitmaps: a query that needs no more lists no day.
+    """
+    bits = F.bit_or("day_bits")
     if dates is not None:
-        days = F.filter(days, lambda day: day.between(dates.start, dates.end))
-    months = _as_summary(rows).groupBy(*keys, "month").agg(F.bit_or("day_bits").alias("day_bits"))
-    return months.groupBy(*keys).agg(days.alias("days"))
+        bits = bits.bitwiseAND(bits_within("month", dates))
+    months = _as_summary(rows).groupBy(*keys, "month").agg(bits.alias("day_bits"))
+    counted = F.expr("CAST(sum(bit_count(day_bits)) AS INT) AS days_with_data")
+    return months.groupBy(*keys).agg(_all_days().alias("days"), counted)
 
 
 def report_spans(facts: DataFrame) -> DataFrame:
@@ -120,7 +135,7 @@ def date_gaps(facts: DataFrame, dates: DateRange) -> DataFrame:
         "report",
         "account_id",
         F.lit(dates.days).alias("days_requested"),
-        F.size("days").alias("days_with_data"),
+        "days_with_data",
         day_list(missing).alias("missing_dates"),
     )
 
@@ -162,14 +177,15 @@ def completeness(accounts: DataFrame, facts: DataFrame, report: str, dates: Date
 
     The check is per account because one account's hole hides behind the days of the others.
     """
-    days = F.coalesce("days", F.array())
-    present = _day_sets(_as_summary(facts).where(in_report(report) & _meets(dates)), ACCOUNT, dates)
+    days, counted = F.coalesce("days", F.array()), F.expr("coalesce(days_with_data, 0)")
+    in_range = _as_summary(facts).where(in_report(report) & overlaps(dates))
+    present = _day_sets(in_range, ACCOUNT, dates)
     return (
         accounts.join(present, list(ACCOUNT), "left")
         .withColumns(
             {
-                "days_with_data": F.size(days),
-                "account_complete": F.size(days) == dates.days,
+                "days_with_data": counted,
+                "account_complete": counted == dates.days,
                 "missing_dates": missing_days(F.lit(dates.start), F.lit(dates.end), days),
             }
         )

@@ -1,7 +1,7 @@
 """The fact table's coverage summary and extras columns change what is read, never a result."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +122,17 @@ def test_stored_numbers_group_as_they_are_spelled_and_are_summed_by_value(make):
     facts = make.table("daily_facts", texts, date=TODAY, source="gsc", report="pages")
     answer = query_metrics(facts, ["position", "pageviews"], today=TODAY, report="pages")
     assert rows(answer.rows) == [(number, float(number)) for number in spellings]
+
+
+@pytest.mark.parametrize(("first", "last"), [(0, 89), (30, 31), (31, 58), (40, 40), (-9, 200)])
+def test_days_are_counted_from_the_bitmaps_and_listed_only_if_asked_for(make, first, last):
+    def day(number):
+        return THIS_YEAR.start + timedelta(number)
+
+    stored = {number for number in range(90) if number % 7}
+    facts = make.facts(*({"date": day(number)} for number in stored))
+    asked = DateRange(day(first), day(last))
+    found = coverage.completeness(make.settings({}), facts, "core", asked)
+    missing = [day(number) for number in range(first, last + 1) if number not in stored]
+    assert rows(found, "days_with_data", "missing_dates") == [(asked.days - len(missing), missing)]
+    assert "collect_list" not in plan_of(found.select("account_complete"))
