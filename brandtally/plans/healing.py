@@ -71,10 +71,13 @@ def heal_gaps(
 
     Each platform with such holes gets one logged run, which is an error if a call failed; what the
     other calls brought is added all the same. A source that breaks off changes nothing and does not
-    stop the others. Stored rows never change, so a second run only tries what is still missing.
+    stop the others. Nor does one whose months another job writes to meanwhile, since that job may
+    have filled the same holes. Stored rows never change, and the months' own files are neither read
+    nor rewritten to add to them. A second run only tries what is still missing.
     """
     spark, facts = warehouse.spark, warehouse.facts
-    before = staged(missing_history(facts.coverage(sources, [CORE])), "holes")
+    release = facts.release
+    before = staged(missing_history(facts.coverage(sources, [CORE], release)), "holes")
     tracked = before.join(settings, list(ACCOUNT), "left_semi")
 
     def heal(span: Row) -> Run:
@@ -86,7 +89,8 @@ def heal_gaps(
                 offered = planned_loads(spark, layouts[source], [CORE], dates, chunk_days)
             claims = _claims(tracked, complete_loads(offered, source), dates)
             extracts = claims.select(*EXTRACT_COLUMNS).distinct()
-            return _add(warehouse, run, claims, pull(extracts, supplier, layouts[source], settings))
+            pulled = pull(extracts, supplier, layouts[source], settings)
+            return _add(warehouse, run, claims, pulled, release)
         except Exception as error:
             log.error("healing %s failed: %s", source, error)
             message = f"{type(error).__name__}: {error}"
@@ -110,8 +114,8 @@ def _claims(holes: DataFrame, loads: DataFrame, dates: DateRange) -> DataFrame:
     return staged(join_lookup(holes, days, ["source", "date"], ["account_id"], "inner"), "claims")
 
 
-def _add(warehouse: Warehouse, run: Run, claims: DataFrame, pulled: Pulled) -> Run:
-    """Give each claimed day the rows of its newest finished extract, and close the run."""
+def _add(warehouse: Warehouse, run: Run, claims: DataFrame, pulled: Pulled, release: int) -> Run:
+    """Give each day that `release` lacks its newest finished extract's rows, and close the run."""
     winners = (
         claims.join(pulled.finished, list(EXTRACT_KEY), "left_semi")
         .groupBy("account_id", "date")
@@ -129,5 +133,5 @@ def _add(warehouse: Warehouse, run: Run, claims: DataFrame, pulled: Pulled) -> R
         error_message=error,
         rows_written=rows.accepted,
         rows_rejected=rows.rejected,
-        fact_release=warehouse.facts.add(accepted(rows.checked)),
+        fact_release=warehouse.facts.add(accepted(rows.checked), missing_in=release),
     )

@@ -1,4 +1,9 @@
-"""The written fact table, in which platforms' restatements replace whole slices."""
+"""The written fact table, in which platforms' restatements replace whole slices.
+
+A month of a report is one partition, named after its first day. Rows that come for just a few
+accounts or days go to the month's *supplement*, a partition named after its last day, so that such
+a write leaves the other accounts' files alone. The next restatement of the month takes them in.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +22,7 @@ from brandtally.dates import DateRange
 from brandtally.facts import FACT_COLUMNS, FACT_SCHEMA, FACT_TYPES, parse_extras, report_name
 from brandtally.functions.aggregates import any_of
 from brandtally.functions.days import month_of
-from brandtally.operators.coverage import COVERAGE_SCHEMA, monthly_coverage
+from brandtally.operators.coverage import COVERAGE_SCHEMA, monthly_coverage, overlaps
 from brandtally.operators.skew import join_lookup
 from brandtally.runtime import built_once, stack
 from brandtally.storage.extras_columns import ExtrasColumns
@@ -45,8 +50,16 @@ def _is_odd(source: str, *_: str) -> bool:
     return source == _ODD
 
 
+def _first_day(month: str) -> str:
+    return f"{month[:-2]}01"
+
+
+def _is_supplement(_source: str, _report: str, month: str) -> bool:
+    return month != _first_day(month)
+
+
 def _touches_month(dates: DateRange, month: str) -> bool:
-    return dates.start.replace(day=1).isoformat() <= month <= dates.end.isoformat()
+    return dates.start.replace(day=1).isoformat() <= _first_day(month) <= dates.end.isoformat()
 
 
 @dataclass(frozen=True)
@@ -122,9 +135,14 @@ class FactTable:
     ) -> DataFrame:
         """The `monthly_coverage` of some sources and reports, without reading a fact row."""
         release = self.release if release is None else release
-        chosen = _partitions_of(sources, reports)
-        rows = self._coverage.read(lambda *values: _is_odd(*values) or chosen(*values), release)
-        return _of_shapes(rows, sources, reports)
+        is_named = _partitions_of(sources, reports)
+
+        def chosen(*partition: str) -> bool:
+            return _is_odd(*partition) or is_named(*partition)
+
+        rows = _of_shapes(self._coverage.read(chosen, release), sources, reports)
+        has_supplement = self.files.folders(lambda *p: chosen(*p) and _is_supplement(*p), release)
+        return monthly_coverage(rows) if has_supplement else rows
 
     def load(self, rows: DataFrame) -> int:
         """Make `rows` the whole table and return the new release's number.
@@ -132,7 +150,7 @@ class FactTable:
         Rows without a report become core rows, and extras may be JSON text.
         """
         named = rows.withColumn("report", report_name()).selectExpr(*FACT_COLUMNS)
-        return self._publish(named, every_partition)
+        return self._publish(_in_months(named), every_partition)
 
     def replace(
         self, slices: Sequence[Slice], rows: DataFrame, spared: DataFrame | None = None
@@ -156,49 +174,61 @@ class FactTable:
         release = self.release
         old = self.files.read(touched, release)
         if spared is None:
-            kept = old.where(~inside)
+            # The test of the date alone reaches Parquet, which then skips the days being replaced.
+            outside = any_of(~dates.holds() for dates in {piece.dates for piece in slices})
+            kept = old.where(outside & ~inside)
         else:
             marked = self._marked(old, spared.select(*_SHAPE, "account_id"))
             kept = marked.where(~inside | F.col("named")).drop("named")
-        return self._publish(stack(kept, new), touched, release)
+        return self._publish(_in_months(stack(kept, new)), touched, release)
 
     def replace_accounts(
         self, source: str, accounts: DataFrame, dates: DateRange, rows: DataFrame
     ) -> int:
         """Replace all that some accounts of a source have in `dates`, in any report, with `rows`.
 
-        `accounts` has one row per `account_id`, and `rows` must be theirs and lie in `dates`.
+        `accounts` has one row per `account_id`, and `rows` must be theirs and lie in `dates`. They
+        go to supplements. A month itself is rewritten only if its coverage lists such an account.
         """
+        release, ids = self.release, accounts.select("account_id")
 
-        def touched(stored_source: str, _report: str, month: str) -> bool:
+        def in_reach(stored_source: str, _report: str, month: str) -> bool:
             return stored_source in (source, _ODD) and _touches_month(dates, month)
 
-        release = self.release
-        old = _with_own_names(self.files.read(touched, release))
-        marked = self._marked(old, accounts.select("account_id"))
+        months = self._coverage.read(lambda *p: in_reach(*p) and not _is_supplement(*p), release)
+        listed = months.where((F.col("source") == source) & overlaps(dates))
+        holds_them = _among_months(listed.join(ids, "account_id", "left_semi"))
+
+        def touched(*partition: str) -> bool:
+            return in_reach(*partition) and (_is_supplement(*partition) or holds_them(*partition))
+
+        marked = self._marked(_with_own_names(self.files.read(touched, release)), ids)
         is_replaced = F.col("named") & (F.col("source") == source) & dates.holds()
         kept = marked.where(~is_replaced).drop("named")
-        return self._publish(stack(kept, rows.select(*FACT_COLUMNS)), touched, release)
+        return self._publish(stack(kept, _in_supplements(rows)), touched, release, in_reach)
+
+    def add(self, rows: DataFrame, missing_in: int | None = None) -> int:
+        """Store `rows`, which are read twice, beside all others, rewriting only supplements.
 
-    def add(self, rows: DataFrame) -> int:
-        """Store `rows`, which are read twice, beside all others, rewriting only their months."""
-        placed = rows.withColumns(_placement()).select(*_SHAPE, F.col("month").cast("string"))
-        months = set(map(tuple, placed.distinct().collect()))
+        If they were found `missing_in` an earlier release and another job has written to one of
+        their months since, they might now be there twice, so the write fails.
+        """
+        is_their_month = _among_months(_in_months(rows))
 
         def touched(*partition: str) -> bool:
-            return partition in months
+            return is_their_month(*partition) and _is_supplement(*partition)
 
-        release = self.release
-        if not months:
-            return release
+        if is_their_month is no_partition:
+            return self.release
+        release = self.release if missing_in is None else missing_in
         old = _with_own_names(self.files.read(touched, release))
-        return self._publish(stack(old, rows.select(*FACT_COLUMNS)), touched, release)
+        return self._publish(stack(old, _in_supplements(rows)), touched, release, is_their_month)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
         """Replace all rows with what `change` makes of them, unless another job writes first."""
         release = self.release
         changed = change(self.read(release=release))
-        return self._publish(changed.select(*FACT_COLUMNS), every_partition, release)
+        return self._publish(_in_months(changed.select(*FACT_COLUMNS)), every_partition, release)
 
     def clear(self, piece: Slice) -> int:
         """Replace a slice with no rows."""
@@ -242,13 +272,18 @@ class FactTable:
         return join_lookup(stored, named, keys.columns, spread_by).fillna(False, "named")
 
     def _publish(
-        self, rows: DataFrame, replaced: PartitionFilter, read_from: int | None = None
+        self,
+        rows: DataFrame,
+        replaced: PartitionFilter,
+        read_from: int | None = None,
+        watched: PartitionFilter = no_partition,
     ) -> int:
         """Write few, evenly sized files; rebalancing splits a partition that is large."""
         balanced = rows.withColumns(_placement()).hint("rebalance", *_PARTITION_BY)
         in_order = balanced.sortWithinPartitions(*_PARTITION_BY, "date")
         laid_out = self._extras.split(parse_extras(in_order))
-        release = self.files.replace_partitions(laid_out, replaced, read_from=read_from).number
+        unchanged = {"read_from": read_from, "watched": watched}
+        release = self.files.replace_partitions(laid_out, replaced, **unchanged).number
         try:
             self._coverage.catch_up(replaced, release)
         except Exception as error:
@@ -267,6 +302,23 @@ def _partitions_of(
     )
 
 
+def _among_months(rows: DataFrame) -> PartitionFilter:
+    """The partitions and supplements of each `source`, `report` and `month` that the rows have."""
+    placed = rows.withColumns(_placement()).select(*_SHAPE, F.col("month").cast("string"))
+    months = set(map(tuple, placed.distinct().collect()))
+    if not months:
+        return no_partition
+    return lambda source, report, month: (source, report, _first_day(month)) in months
+
+
+def _in_months(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", month_of("date"))
+
+
+def _in_supplements(rows: DataFrame) -> DataFrame:
+    return rows.select(*FACT_COLUMNS, F.last_day("date").alias("month"))
+
+
 def _of_shapes(rows: DataFrame, sources: Sequence[str], reports: Sequence[str]) -> DataFrame:
     for column, names in zip(_SHAPE, (sources, reports), strict=True):
         rows = rows.where(F.col(column).isin(list(names))) if names else rows
@@ -282,6 +334,5 @@ def _placement() -> dict[str, Column]:
     is_plain = F.concat_ws("/", *_SHAPE).rlike(rf"\A{IDENTIFIER}/{IDENTIFIER}\z")
     return {
         **{name: F.when(is_plain, F.col(name)).otherwise(_ODD) for name in _SHAPE},
-        "month": month_of("date"),
         "odd_shape": F.when(~is_plain, F.struct(*_SHAPE)),
     }

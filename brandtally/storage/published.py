@@ -147,12 +147,13 @@ class PublishedTable:
         clear: PartitionFilter = no_partition,
         batch_id: int | None = None,
         read_from: int | None = None,
+        watched: PartitionFilter = no_partition,
     ) -> Release:
         """Replace the partitions that `rows` fall in, and empty any others chosen by `clear`.
 
         A streaming job passes its `batch_id`, which is published together with the rows. If
         `rows` carry over what the cleared partitions held in the release `read_from`, the write
-        fails rather than undo what another job has published there since.
+        fails if another job has published there since, or in the other `watched` partitions.
         """
         version = f"version=v{uuid.uuid4().hex}"
         writer = rows.write.format(self._format).options(**self._options)
@@ -162,7 +163,11 @@ class PublishedTable:
         with _PUBLISHING:
             last = self.release()
             if read_from not in (None, last.number):
-                if set(self.folders(clear, read_from)) != set(self.folders(clear, last.number)):
+                then, now = (
+                    {*self.folders(clear, number), *self.folders(watched, number)}
+                    for number in (read_from, last.number)
+                )
+                if then != now:
                     raise ConflictingWrite(f"another job changed the same part of {self.path}")
             kept = {p: v for p, v in last.versions.items() if not clear(*_values(p))}
             applied = last.batch_id if batch_id is None else batch_id
