@@ -48,6 +48,9 @@ def repair_facts(
     `table` is a warehouse's fact table, or any table of fact rows with extras as JSON text, which
     is then compared as text. A row without a report equals the same core row. The table changes in
     one step, after the quarantine has the removed rows under the name `delivery`.
+
+    A warehouse's rows are first compared by hash alone. Only the months in which that finds
+    something are shuffled, compared exactly and written again.
     """
     removed = None
 
@@ -58,13 +61,30 @@ def repair_facts(
         quarantine.keep(delivery, _one_by_one(removed))
         return groups.where(~F.col("overflow")).select(*FACT_COLUMNS)
 
-    table.rewrite(repair)
+    if isinstance(table, FactTable):
+        table.rewrite(repair, affected=_suspect_days)
+    else:
+        table.rewrite(repair)
     check = validate_history(parse_extras(table.read()), catalog=catalog)
     if not check.passed:
         log.warning("some breakdowns still exceed their core totals, and need a reload")
     return Repair(removed, check)
 
 
+def _is_overflow() -> Column:
+    in_bucket = F.array_contains(F.array(*map(dimension, GA4.dimensions)), OVERFLOW_BUCKET)
+    return ((F.col("source") == GA4.name) & in_bucket).eqNullSafe(True)
+
+
+def _suspect_days(facts: DataFrame) -> DataFrame:
+    """The reports and days that have an overflow row, or two rows with the same hash."""
+    others = (name for name in FACT_COLUMNS if name != "extras")
+    row_hash = F.xxhash64(*others, F.sort_array(F.map_entries("extras")))
+    is_suspect = (F.count("*") > 1) | F.bool_or(_is_overflow())
+    alike = facts.groupBy("source", "report", "date", row_hash).agg(is_suspect.alias("suspect"))
+    return alike.where("suspect").select("source", "report", "date")
+
+
 def _equal_rows(facts: DataFrame) -> DataFrame:
     """One of each set of equal rows: its `copies`, how many are `unnamed`, and if it is `overflow`.
 
@@ -79,10 +99,9 @@ def _equal_rows(facts: DataFrame) -> DataFrame:
         F.count_if(F.isnull("report")).alias("unnamed"),
     )
     stored = F.map_from_entries("extras") if is_map else F.col("extras")
-    in_bucket = F.array_contains(F.array(*map(dimension, GA4.dimensions)), OVERFLOW_BUCKET)
     return (
         parse_extras(groups.withColumns({"extras": stored, "stored": stored}))
-        .withColumn("overflow", ((F.col("source") == GA4.name) & in_bucket).eqNullSafe(True))
+        .withColumn("overflow", _is_overflow())
         .withColumn("extras", F.col("stored"))
         .drop("stored", "shape")
     )

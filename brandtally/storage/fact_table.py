@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,7 +23,7 @@ from brandtally.facts import FACT_COLUMNS, FACT_SCHEMA, FACT_TYPES, parse_extras
 from brandtally.functions.aggregates import any_of
 from brandtally.functions.days import month_of
 from brandtally.operators.coverage import COVERAGE_SCHEMA, monthly_coverage, overlaps
-from brandtally.operators.skew import join_lookup
+from brandtally.operators.skew import Transform, join_lookup
 from brandtally.runtime import built_once, stack
 from brandtally.storage.extras_columns import ExtrasColumns
 from brandtally.storage.files import Folder
@@ -112,8 +112,7 @@ class FactTable:
 
         They are exactly as they were written. `release` reads the table as a past write left it.
         """
-        stored = self._stored(sources, reports, dates, release)
-        return stored.withColumn("extras", self._extras.whole_map()).selectExpr(*FACT_COLUMNS)
+        return self._as_written(self._stored(sources, reports, dates, release))
 
     def scan(
         self,
@@ -224,11 +223,17 @@ class FactTable:
         old = _with_own_names(self.files.read(touched, release))
         return self._publish(stack(old, _in_supplements(rows)), touched, release, is_their_month)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace all rows with what `change` makes of them, unless another job writes first."""
-        release = self.release
-        changed = change(self.read(release=release))
-        return self._publish(_in_months(changed.select(*FACT_COLUMNS)), every_partition, release)
+    def rewrite(self, change: Transform, affected: Transform | None = None) -> int:
+        """Replace all rows with what `change` makes of them, unless another job writes first.
+
+        `affected` gives each `source`, `report` and `date` at which the rows may need the change.
+        Only those months then go through it, and it must leave every row in its month.
+        """
+        release, touched = self.release, every_partition
+        if affected is not None:
+            touched = _among_months(_in_months(affected(self.read(release=release))))
+        changed = change(self._as_written(_with_own_names(self.files.read(touched, release))))
+        return self._publish(_in_months(changed.select(*FACT_COLUMNS)), touched, release)
 
     def clear(self, piece: Slice) -> int:
         """Replace a slice with no rows."""
@@ -265,6 +270,9 @@ class FactTable:
             rows = rows.unionByName(_of_shapes(odd, sources, reports))
         return rows if dates is None else rows.where(dates.holds())
 
+    def _as_written(self, stored: DataFrame) -> DataFrame:
+        return stored.withColumn("extras", self._extras.whole_map()).selectExpr(*FACT_COLUMNS)
+
     def _marked(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
         """Add `named`: whether `keys`, whose columns the rows have too, list a row."""
         named = keys.distinct().withColumn("named", F.lit(True))

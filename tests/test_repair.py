@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -49,3 +50,29 @@ def test_a_warehouse_is_repaired_in_one_step_or_not_at_all(warehouse, make, monk
     assert repair_facts(warehouse.facts, warehouse.quarantine, "repair").check.passed
     left = rows(warehouse.facts.read(), "source", "report")
     assert left == [("a b", "core"), ("ga4", "audience"), ("ga4", "core")]
+
+
+def test_only_months_with_something_to_remove_are_rewritten(warehouse, make):
+    clean, repeated, overflowing = ({"date": date(2025, month, 9)} for month in (1, 2, 3))
+    facts = warehouse.facts
+    stored = clean, clean | {"clicks": 1}, repeated, overflowing | {"campaign": "(other)"}
+    facts.load(make.facts(*stored))
+    facts.add(make.facts(repeated))
+
+    outcome = repair_facts(facts, warehouse.quarantine, "first")
+    removed = rows(outcome.removed, "month(date)", "reject_reason")
+    assert removed == [(2, REPEATED_ROW), (3, OVERFLOW_ROW)]
+    assert rows(facts.read(), "month(date)") == [(1,), (1,), (2,)]
+    repaired = facts.files.folders()
+    (untouched,) = set(repaired) & set(facts.files.folders(release=1))
+    assert untouched.endswith("month=2025-01-01")
+
+    assert repair_facts(facts, warehouse.quarantine, "second").removed.isEmpty()
+    assert facts.files.folders() == repaired
+
+
+def test_different_rows_with_the_same_hash_both_stay(warehouse, make):
+    # Spark's hash skips nulls, so it cannot tell in which of these columns the value is.
+    warehouse.facts.load(make.facts({"clicks": 1}, {"sessions": 1}))
+    assert repair_facts(warehouse.facts, warehouse.quarantine, "repair").removed.isEmpty()
+    assert warehouse.facts.read().count() == 2
