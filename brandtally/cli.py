@@ -31,7 +31,8 @@ from brandtally.queries import all_jobs
 from brandtally.sources.directory import listed_accounts
 from brandtally.sources.feeds import ExtractFeed, Feed, LineFeed, PageFeed
 from brandtally.sources.layouts import LAYOUTS
-from brandtally.sources.paging import landed_pages
+from brandtally.sources.paging import PageSupplier, fetched_pages, landed_pages
+from brandtally.sources.platform import Platform
 from brandtally.sources.tables import Tables
 from brandtally.storage.run_log import Run
 from brandtally.storage.warehouse import Warehouse
@@ -90,9 +91,8 @@ class Commands:
 
     def heal(self) -> bool:
         """Fetch what fills the holes in tracked accounts' histories, and list those that remain."""
-        tables, warehouse = self.tables, self.warehouse
+        warehouse, (supplier, loads) = self.warehouse, self._supply()
         sources = [warehouse.catalog.source(name).name for name in self.options.sources]
-        supplier, loads = landed_pages(tables["report_pages"]), tables["report_loads"]
         healing = heal_gaps(warehouse, supplier, self._settings(), loads, sources=sources)
         went_well = self._print_runs(healing.runs)
         return self._show_findings(healing.after, "no account has missing days") and went_well
@@ -144,10 +144,10 @@ class Commands:
         return True
 
     def query(self) -> bool:
-        """Answer a question on the fact table, on screen or as an export."""
+        """Answer a question on the fact table or a live platform, on screen or as an export."""
         options = self.options
         result = query_metrics(
-            self.warehouse.facts,
+            self._platform(options.live) if options.live else self.warehouse.facts,
             options.fields,
             today=options.today,
             report=options.report,
@@ -244,13 +244,28 @@ class Commands:
         return stored.read() if stored.exists else self.tables["web_events"]
 
     def _feed(self, source: str) -> Feed:
-        tables = self.tables
+        tables, fetcher = self.tables, self.options.fetcher
         if source not in LAYOUTS:
             return LineFeed(tables["connector_rows"])
-        loads, pages, mode = tables["report_loads"], tables["report_pages"], self.options.on_failure
-        if mode == "load":
-            return PageFeed(loads, pages, self._settings())
-        return ExtractFeed(landed_pages(pages), self._settings(), loads, mode == "stop")
+        mode = self.options.on_failure or ("spare" if fetcher else "load")
+        if mode != "load":
+            supplier, loads = self._supply()
+            return ExtractFeed(supplier, self._settings(), loads, mode == "stop")
+        if fetcher:
+            raise ValueError("with a fetcher, --on-failure must be spare or stop")
+        return PageFeed(tables["report_loads"], tables["report_pages"], self._settings())
+
+    def _supply(self) -> tuple[PageSupplier, DataFrame | None]:
+        """The fetcher, which answers for any range, or else the landed pages and their loads."""
+        if self.options.fetcher:
+            return fetched_pages(self.options.fetcher, self.options.attempts), None
+        return landed_pages(self.tables["report_pages"]), self.tables["report_loads"]
+
+    def _platform(self, source: str) -> Platform:
+        fetcher, attempts = self.options.fetcher, self.options.attempts
+        if not fetcher:
+            raise ValueError("a live query needs a --fetcher")
+        return Platform(LAYOUTS[source], fetcher, self._settings(), attempts=attempts)
 
     def _show(self, rows: DataFrame) -> None:
         rows.show(self.options.show, truncate=False)
@@ -306,6 +321,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--catalog", type=pkgutil.resolve_name, default=BUILT_IN, help="a Catalog as module:name"
     )
+    parser.add_argument(
+        "--fetcher",
+        type=pkgutil.resolve_name,
+        help="a page fetcher as module:name, to ask the platforms instead of using landed pages",
+    )
+    parser.add_argument("--attempts", type=int, default=3, help="how often to try each call")
     commands = parser.add_subparsers(required=True)
 
     def command(method: Callable[[Commands], bool]) -> argparse.ArgumentParser:
@@ -332,9 +353,8 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument(
             "--on-failure",
             choices=("load", "spare", "stop"),
-            default="load",
-            help="if an account's pages break off: load what landed, spare its stored rows,"
-            " or stop before its report",
+            help="if an account's pages break off: load what landed (the default), spare its stored"
+            " rows (the default with a fetcher), or stop before its report",
         )
 
     query = command(Commands.query)
@@ -343,6 +363,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--sources", nargs="+")
     query.add_argument("--filters", nargs="+", type=_pair, default=[], metavar="FIELD=VALUE")
     query.add_argument("--compare", choices=COMPARISON_MODES)
+    query.add_argument("--live", choices=LAYOUTS, help="ask this platform, and store nothing")
 
     funnel = command(Commands.funnel)
     funnel.add_argument("steps", nargs="+", type=_step, metavar="EVENT[=PAGE]")

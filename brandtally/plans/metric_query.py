@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
@@ -17,10 +18,17 @@ from brandtally.facts import ACCOUNT, CORE, CORE_DIMENSIONS, CORE_METRICS, core_
 from brandtally.functions.rates import RATES
 from brandtally.functions.text import mentions
 from brandtally.operators import metrics as metric_operators
-from brandtally.operators.coverage import completeness, completeness_verdict
+from brandtally.operators.coverage import completeness, completeness_verdict, monthly_coverage
 from brandtally.operators.skew import number_rows
+from brandtally.operators.validation import accepted
+from brandtally.runtime import stack
+from brandtally.sources.platform import Platform
 from brandtally.storage.fact_table import FactTable
 
+log = logging.getLogger(__name__)
+
+_NAMED_ACCOUNT = (*ACCOUNT, "account_name")
+
 
 @dataclass(frozen=True)
 class MetricResult:
@@ -80,7 +88,7 @@ class MetricResult:
 
     def with_completeness(self) -> DataFrame:
         """The rows with `complete`: whether every account that may feed a row has all its days."""
-        keys = [name for name in (*ACCOUNT, "account_name") if name in self.dimensions]
+        keys = [name for name in _NAMED_ACCOUNT if name in self.dimensions]
         if not keys:
             return self.rows.withColumn("complete", self.verdict.select("complete").scalar())
         accounts = self._completeness(*dict.fromkeys((*ACCOUNT, *keys)))
@@ -93,7 +101,7 @@ class MetricResult:
 
 
 def query_metrics(
-    facts: DataFrame | FactTable,
+    facts: DataFrame | FactTable | Platform,
     fields: Sequence[str],
     *,
     today: date,
@@ -119,11 +127,16 @@ def query_metrics(
 
     `facts` are fact rows, whose extras may be JSON text, or a warehouse's table. Of that only the
     columns of the fields are read, and brands and completeness come from its coverage summary.
+    They may also be a `Platform`. That is asked at once, and only for the accounts, days and
+    metrics that the answer needs; its brands and the accounts in scope are those that it tracks.
 
     Raises `ValueError`, naming the valid choices, for anything unknown and for a reversed range.
     For a brand that matches nothing it is an `Unmatched`, which holds all known brands.
     """
     sources = [sources] if isinstance(sources, str) else list(sources or ())
+    if isinstance(facts, Platform):
+        own = facts.layout.source
+        sources, catalog = sources or [own.name], catalog.including(own)
     dates = resolve_range(today, date_preset, date_from, date_to)
     previous = None if compare is None else dates.shifted(compare)
     roles = _FieldRoles.of(catalog, report, sources)
@@ -136,6 +149,12 @@ def query_metrics(
         coverage = facts.coverage(reports=[CORE, report], release=release)
         span = DateRange((previous or dates).start, dates.end)
         facts = facts.scan(sources, [report], span, release)
+    elif isinstance(facts, Platform):
+        tracked = _tracked(facts, sources, filters or {})
+        parts = (part for name in metrics for part in RATES.get(name, [name]))
+        used, periods = {*dimensions, *(filters or ()), *parts}, [dates, previous or dates]
+        facts = _live_facts(replace(facts, settings=tracked), report, periods, used, brand)
+        coverage = stack(monthly_coverage(facts), tracked.select(*_NAMED_ACCOUNT, "report"))
     else:
         coverage, facts = facts, parse_extras(facts, [*dimensions, *(filters or ())])
     chosen = metric_operators.select_facts(facts, report, sources, filters)
@@ -195,6 +214,31 @@ class _FieldRoles:
             raise ValueError(f"cannot filter on {unknown}; choose from {sorted(self.dimensions)}")
 
 
+def _tracked(
+    platform: Platform, sources: Sequence[str], filters: Mapping[str, object]
+) -> DataFrame:
+    """The accounts that the filters leave. Each stands for core rows, which define the brands."""
+    on_accounts = {name: value for name, value in filters.items() if name in _NAMED_ACCOUNT}
+    accounts = platform.accounts().withColumn("report", F.lit(CORE))
+    return metric_operators.select_facts(accounts, CORE, sources, on_accounts)
+
+
+def _live_facts(
+    platform: Platform, report: str, periods: Sequence[DateRange], used: set[str], brand: str | None
+) -> DataFrame:
+    """The rows of a brand or of all accounts, with those of a report's metrics that are `used`."""
+    source = platform.layout.source
+    shape = source.report(report)
+    metrics = [name for name in (*shape.metrics, *shape.non_additive) if name in used]
+    if brand:
+        of_brand = mentions(F.col("account_name"), F.lit(brand))
+        platform = replace(platform, settings=platform.accounts().where(of_brand))
+    rows = platform.snapshot(report, periods, metrics)
+    if rows.rejected:
+        log.warning("%s sent %d bad records, such as: %s", source.name, rows.rejected, rows.example)
+    return accepted(rows.checked)
+
+
 def _brand_names(facts: DataFrame, brand: str) -> DataFrame:
     """The account names that contain `brand`. It is an error if there is none."""
     names = core_rows(facts).select("account_name")

@@ -168,6 +168,8 @@ class DailyPageReader(datasource.DataSourceReader):
 
     def _pages(self, account_id: str, first: date, last: date) -> Iterator[tuple]:
         extract = self.request | {"account_id": account_id, "date_from": first, "date_to": last}
+        # One call may span a short gap between the days.
+        wanted = {*self.days, None}
         for page_no, payload in enumerate(self.caller.pages(extract)):
             try:
                 daily = list(self.finder.split(payload, first, last))
@@ -175,7 +177,8 @@ class DailyPageReader(datasource.DataSourceReader):
                 where = f"page {page_no} of {account_id} from {first} to {last}"
                 raise FailedCall(f"{where} is unreadable: {payload!s:.200}") from error
             for day, own_page in daily:
-                yield account_id, day, first, last, page_no, own_page
+                if day in wanted:
+                    yield account_id, day, first, last, page_no, own_page
 
     def as_source(self, source_name: str) -> type[datasource.DataSource]:
         """A data source of this name, which starts every scan from a copy of this reader."""

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from brandtally.dates import DateRange
 from brandtally.facts import FACT_COLUMNS
+from brandtally.functions.text import display_name
 from brandtally.operators.validation import accepted
 from brandtally.sources.calls import Caller, DailyPageReader, DayFinder, PageFetcher
 from brandtally.sources.layouts import PageLayout
 from brandtally.sources.pages import UNREADABLE_PAGE, check_pages, explode_records
+from brandtally.sources.staging import StagedRows
 
 CHUNK_DAYS = 30
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
@@ -43,6 +45,12 @@ class Platform:
     attempts: int = 3
     pause: float = 2.0
 
+    def accounts(self) -> DataFrame:
+        """The settings of this source's accounts, with the `account_name` that their rows get."""
+        source, account_id = self.layout.source, F.col("account_id")
+        name = display_name(source, account_id, F.col("label"), account_id)
+        return self.settings.where(F.col("source") == source.name).withColumn("account_name", name)
+
     def records(
         self, report: str, dates: DateRange, metrics: Sequence[str] | None = None
     ) -> DataFrame:
@@ -55,7 +63,8 @@ class Platform:
         # Naming `record_no` keeps the optimizer from moving this test before a query's filters.
         is_intact = F.expr("readable OR record_no IS NOT NULL")
         readable = F.when(is_intact, True).otherwise(F.raise_error(UNREADABLE_PAGE))
-        records = explode_records(self._pages(report, dates, metrics), self.layout).where(readable)
+        pages = self._pages(report, [dates], metrics)
+        records = explode_records(pages, self.layout).where(readable)
         values = (fields[name].alias(name) for name in names)
         return records.select("account_id", F.col("day").alias("date"), *values)
 
@@ -63,14 +72,26 @@ class Platform:
         self, report: str, dates: DateRange, metrics: Sequence[str] | None = None
     ) -> DataFrame:
         """The same as the fact rows that a sync would load, ready for any query on facts."""
-        pages = self._pages(report, dates, metrics)
+        return accepted(self._checked(report, [dates], metrics)).select(*FACT_COLUMNS)
+
+    def snapshot(
+        self, report: str, periods: Sequence[DateRange], metrics: Sequence[str] | None = None
+    ) -> StagedRows:
+        """Ask now for every day of the `periods`, once, and keep the checked rows for any use."""
+        return StagedRows.write(self._checked(report, periods, metrics))
+
+    def _checked(
+        self, report: str, periods: Sequence[DateRange], metrics: Sequence[str] | None
+    ) -> DataFrame:
+        pages = self._pages(report, periods, metrics)
         checked = check_pages(pages, self.layout, self.settings, carry=["day"])
         reason = F.col("reject_reason")
         refusal = F.when(reason == UNREADABLE_PAGE, F.raise_error(reason)).otherwise(reason)
-        rows = checked.withColumns({"date": F.col("day"), "reject_reason": refusal})
-        return accepted(rows).select(*FACT_COLUMNS)
+        return checked.withColumns({"date": F.col("day"), "reject_reason": refusal})
 
-    def _pages(self, report: str, dates: DateRange, metrics: Sequence[str] | None) -> DataFrame:
+    def _pages(
+        self, report: str, periods: Sequence[DateRange], metrics: Sequence[str] | None
+    ) -> DataFrame:
         spark, layout, source = self.settings.sparkSession, self.layout, self.layout.source
         request = {
             "source": source.name,
@@ -79,13 +100,13 @@ class Platform:
             "page_size": self.page_size or layout.page_size,
         }
         # Spark plans a source's tasks in one place, and these ids are that list of tasks.
-        tracked = self.settings.where(F.col("source") == source.name).select("account_id")
+        tracked = self.accounts().select("account_id")
         reader = DailyPageReader(
             Caller(self.fetch, self.attempts, self.pause),
             DayFinder(layout.date_path, layout.date_headers, source.native("date")),
             request,
             accounts=sorted({account_id for (account_id,) in tracked.collect()}),
-            days=[day.start for day in dates.chunks(1)],
+            days=sorted({day.start for dates in periods for day in dates.chunks(1)}),
             chunk_days=self.chunk_days,
         )
         name = f"{source.name}_{report}_{uuid.uuid4().hex}"
