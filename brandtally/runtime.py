@@ -22,6 +22,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+# For a step that costs far more than its shuffled bytes suggest. Large inputs are split as before.
+SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 def shared_folder(spark: SparkSession) -> str:

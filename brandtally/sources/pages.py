@@ -16,7 +16,7 @@ from brandtally.functions.text import display_name, is_branded
 from brandtally.operators.search_reports import labels_and_terms
 from brandtally.operators.skew import join_lookup
 from brandtally.operators.validation import check_drafts, draft_columns, with_evidence
-from brandtally.runtime import built_once, default_settings, local_table
+from brandtally.runtime import SMALL_PARTITIONS, built_once, default_settings, local_table
 from brandtally.sources.layouts import PageLayout
 from brandtally.sources.staging import LOADED_COLUMNS, StagedRows
 from brandtally.storage.settings import SETTINGS_SCHEMA
@@ -26,8 +26,6 @@ PAGE_KEY = ("load_id", "account_id", "page_no")
 UNREADABLE_PAGE = "page is not JSON of the platform's layout"
 
 _HAS_CONTENT = "record_no IS NOT NULL OR NOT readable"
-# Pages shrink tenfold in a shuffle and are costly to parse, so a few of them are worth a task.
-_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 def complete_loads(loads: DataFrame, source: str | None = None) -> DataFrame:
@@ -93,7 +91,8 @@ def stage_pages(
     marked = marked.withColumns(marks).where("is_record OR opens_page")
     checked = _checked(marked, layout, [*marks, "length"])
     columns = [*LOADED_COLUMNS, *marks, "load_id", "page_no", "length"]
-    with default_settings(pages.sparkSession, _SMALL_PARTITIONS):
+    # Pages shrink tenfold in a shuffle and are costly to parse, so a few of them are worth a task.
+    with default_settings(pages.sparkSession, SMALL_PARTITIONS):
         written = StagedRows.write(checked, columns, counting=F.col("is_record"))
     return StagedPages(
         replace(written, checked=written.checked.where("is_record").drop(*marks, "length")),
