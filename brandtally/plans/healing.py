@@ -121,8 +121,7 @@ def _add(warehouse: Warehouse, run: Run, claims: DataFrame, pulled: Pulled, rele
         .groupBy("account_id", "date")
         .agg(F.max(F.struct("loaded_at", "load_id"))["load_id"].alias("load_id"))
     )
-    new = join_lookup(pulled.checked, winners, winners.columns, ["page_no"], "left_semi")
-    rows, entries = pulled.loading(new)
+    rows, entries = pulled.on_days(winners)
     error = pulled.failures().get(CORE)
 
     warehouse.extracts.keep(run.id, entries)

@@ -6,17 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandtally.dates import DateRange
 from brandtally.operators.skew import join_lookup
-from brandtally.operators.validation import accepted, rejected
+from brandtally.operators.validation import accepted
 from brandtally.runtime import local_table, stack, staged
 from brandtally.sources.layouts import PageLayout
 from brandtally.sources.pages import COMPLETE, PAGE_KEY, UNREADABLE_PAGE, stage_pages
 from brandtally.sources.paging import EXTRACT_KEY, PageSupplier, last_pages, with_wanted_fields
-from brandtally.sources.staging import StagedRows
+from brandtally.sources.staging import LOADED_COLUMNS, StagedRows
 from brandtally.sources.tables import SCHEMAS
 
 MISSING_PAGE = "the platform sent no such page"
@@ -46,6 +46,7 @@ class Pulled:
     """The `outcomes` of some extracts, and the `checked` rows of their pages up to the last one.
 
     An outcome has `EXTRACT_COLUMNS`, the `last_page` asked for, and the `failure` there, if any.
+    Both say whether their account `is_whole`, with all its extracts of that report finished.
     """
 
     outcomes: DataFrame
@@ -69,12 +70,30 @@ class Pulled:
             )
         }
 
-    def loading(self, chosen: DataFrame) -> tuple[StagedRows, DataFrame]:
-        """The accepted rows among `chosen` with all refused ones, and entries for `ExtractLog`."""
-        rows = StagedRows.among(accepted(chosen).unionByName(rejected(self.checked)))
-        written = accepted(chosen).groupBy(*EXTRACT_KEY).agg(F.count("*").alias("rows_written"))
-        entries = self.outcomes.join(written, list(EXTRACT_KEY), "left")
-        return rows, entries.fillna(0, "rows_written")
+    def whole_accounts(self, reports: Sequence[str]) -> tuple[StagedRows, DataFrame]:
+        """Whole accounts' rows in `reports` with all refused rows, and entries for `ExtractLog`.
+
+        These are nearly all rows, so they stay in the files that they were parsed into.
+        """
+        is_loaded = F.col("is_whole") & F.col("report").isin(list(reports))
+        rows, counts = StagedRows.among(_loaded_or_refused(self.checked, is_loaded), EXTRACT_KEY)
+        return rows, self._entries(counts)
+
+    def on_days(self, days: DataFrame) -> tuple[StagedRows, DataFrame]:
+        """The same for the rows of some `days`, each a distinct `date` of an extract.
+
+        These are few of the rows, so they are written apart, and no later step reads the others.
+        """
+        wanted = days.withColumn("is_wanted", F.lit(True))
+        marked = join_lookup(self.checked, wanted, [*EXTRACT_KEY, "date"], ["page_no"])
+        chosen = _loaded_or_refused(marked, F.col("is_wanted"))
+        rows = StagedRows.write(chosen, [*LOADED_COLUMNS, "load_id"])
+        counts = accepted(rows.checked).groupBy(*EXTRACT_KEY).agg(F.count("*").alias("accepted"))
+        return rows, self._entries(counts)
+
+    def _entries(self, counts: DataFrame) -> DataFrame:
+        written = counts.select(*EXTRACT_KEY, F.col("accepted").alias("rows_written"))
+        return self.outcomes.join(written, list(EXTRACT_KEY), "left").fillna(0, "rows_written")
 
 
 def pull(
@@ -95,8 +114,14 @@ def pull(
     lengths = join_lookup(parsed.lengths, sizes, EXTRACT_KEY, ["page_no"], "inner")
     ends = asked.join(last_pages(stack(lengths, sizes)), list(EXTRACT_KEY))
     failure = F.when(~F.col("landed"), MISSING_PAGE).when(~F.col("readable"), UNREADABLE_PAGE)
-    outcomes = staged(ends.select(*EXTRACT_COLUMNS, "last_page", failure.alias("failure")), "ends")
+    is_whole = F.count("failure").over(Window.partitionBy("report", "account_id")) == 0
+    judged = ends.select(*EXTRACT_COLUMNS, "last_page", failure.alias("failure"))
+    outcomes = staged(judged.withColumn("is_whole", is_whole), "ends")
 
-    limits = outcomes.select(*EXTRACT_KEY, "last_page")
+    limits = outcomes.select(*EXTRACT_KEY, "last_page", "is_whole")
     limited = join_lookup(parsed.rows.checked, limits, EXTRACT_KEY, ["page_no", "date"], "inner")
     return Pulled(outcomes, limited.where("page_no <= last_page").drop("last_page"))
+
+
+def _loaded_or_refused(checked: DataFrame, is_loaded: Column) -> DataFrame:
+    return checked.where(is_loaded | F.isnotnull("reject_reason"))

@@ -121,10 +121,7 @@ class ExtractFeed(Feed):
         failures = pulled.failures()
         if self.stop_at_failure:
             reports = list(takewhile(lambda report: report not in failures, reports))
-        account = ["report", "account_id"]
-        broken = pulled.failed.select(account)
-        whole = join_lookup(pulled.checked, broken, account, ["page_no", "date"], "left_anti")
-        rows, entries = pulled.loading(whole.where(F.col("report").isin(list(reports))))
+        rows, entries = pulled.whole_accounts(reports)
         error = "; ".join(failures.values()) or None
         return Delivery(tuple(reports), rows, extracts=entries, error=error)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brandtally.facts import FACT_COLUMNS
+from brandtally.functions.aggregates import total
 from brandtally.runtime import staged
 from brandtally.storage.quarantine import QUARANTINE_COLUMNS
 
@@ -41,9 +42,13 @@ class StagedRows:
         return cls(staged(observed, "load"), **counts.get)
 
     @classmethod
-    def among(cls, chosen: DataFrame) -> StagedRows:
-        """Count a choice of rows that are written already."""
-        return cls(chosen, *chosen.agg(*_tallies(F.lit(True))).first())
+    def among(cls, chosen: DataFrame, keys: Sequence[str]) -> tuple[StagedRows, DataFrame]:
+        """Count a choice of rows that are written already, in all and by `keys`, in one scan."""
+        counts, by_key = Observation(), chosen.groupBy(*keys).agg(*_tallies(F.lit(True)))
+        sums = (total(name).alias(name) for name in ("accepted", "rejected"))
+        observed = by_key.observe(counts, *sums, F.min("example").alias("example"))
+        written = staged(observed, "counts")
+        return cls(chosen, **counts.get), written
 
 
 def _tallies(counting: Column) -> list[Column]:
