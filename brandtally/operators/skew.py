@@ -14,6 +14,8 @@ from brandtally.runtime import checkpoint, local_table
 TYPICAL_ROW_BYTES = 256
 # The probe cannot tell smaller keys from chance.
 FEWEST_HOT_ROWS = 10_000
+# Fewer rows fit any task, however small the partitions that the session aims for.
+FEWEST_SPREAD_ROWS = 30_000
 MOST_HOT_KEYS = 10_000
 MOST_SALTS = 100_000
 PROBED_SHARE = 0.01
@@ -31,6 +33,19 @@ def task_rows(spark: SparkSession) -> int:
     return max(FEWEST_HOT_ROWS, in_bytes(target) // TYPICAL_ROW_BYTES)
 
 
+def spread_by_key(rows: DataFrame, keys: Sequence[str], count: float) -> DataFrame:
+    """Shuffle about `count` rows by `keys`, into whole waves of tasks of up to `task_rows`.
+
+    Spark would size the tasks by compressed bytes, and never make more than the session's shuffle
+    partitions. Every sort and aggregate that follows holds the rows at many times that size.
+    """
+    spark = rows.sparkSession
+    tasks, cores = count / task_rows(spark), spark.sparkContext.defaultParallelism
+    if tasks <= 1 or count < FEWEST_SPREAD_ROWS:
+        return rows.repartition(*keys)
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys with too many rows for one task: estimated row counts by the key's hash.
@@ -38,16 +53,19 @@ class HotKeys:
     The list only decides which way a key's rows travel. Every row is processed either way, with the
     same result, so it can come from a cheap probe. A key that misses a full list has at most one
     row in `MOST_HOT_KEYS`. One list can serve many jobs on the same table.
+
+    `table_rows` estimates the rows of all keys together. It is 0 if they fit one task.
     """
 
     keys: Sequence[str]
     sizes: Mapping[int, float]
+    table_rows: float = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Run a small job that reads only the key columns."""
         probe = rows.select(F.xxhash64(*keys).alias("hash")).sample(PROBED_SHARE, seed=0)
-        return cls._among(probe.groupBy("hash").count(), keys)
+        return cls._among(probe.withColumn("count", F.lit(1)), keys)
 
     @classmethod
     def with_groups(cls, rows: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, DataFrame]:
@@ -58,9 +76,12 @@ class HotKeys:
 
     @classmethod
     def _among(cls, counts: DataFrame, keys: Sequence[str]) -> HotKeys:
-        sizes = counts.select("hash", (F.col("count") / PROBED_SHARE).alias("size"))
+        sizes = counts.rollup("hash").agg((F.sum("count") / PROBED_SHARE).alias("size"))
         hot = sizes.where(F.col("size") > task_rows(counts.sparkSession))
-        return cls(keys, dict(hot.orderBy(F.desc("size")).take(MOST_HOT_KEYS)))
+        # The total has a null hash and comes first.
+        found = dict(hot.orderBy(F.desc("size"), "hash").take(MOST_HOT_KEYS + 1))
+        table_rows = found.pop(None, 0)
+        return cls(keys, found, table_rows)
 
     def holds(self) -> Column:
         """Whether a row's key is hot."""
@@ -88,17 +109,18 @@ def per_key(
 ) -> DataFrame:
     """Do `work` whose every step groups by `keys` or more finely, with as few shuffles as is safe.
 
-    Ordinary keys are shuffled once, by key, which then serves all the steps. Hot keys skip that, so
-    each step spreads them by its own finer key. `hot_work` replaces `work` for them if that has a
-    step which would gather a whole key. `rows` are probed unless the `hot` keys are given.
+    Ordinary keys are shuffled once, by `spread_by_key`, which then serves all the steps. Hot keys
+    skip that, so each step spreads them by its own finer key. `hot_work` replaces `work` for them
+    if that has a step which would gather a whole key. `rows` are probed unless `hot` is given.
 
     Rows with the `HOT_MARK`, such as those of an `EventStore`, need neither probe nor shuffle.
     """
     if HOT_MARK in rows.columns:
         ordinary, apart = (rows.where(F.col(HOT_MARK) == mark) for mark in (False, True))
         return work(ordinary.drop(HOT_MARK)).unionByName((hot_work or work)(apart.drop(HOT_MARK)))
-    return (hot or HotKeys.of(rows, keys)).route(
-        rows, lambda ordinary: work(ordinary.repartition(*keys)), hot_work or work
+    hot = hot or HotKeys.of(rows, keys)
+    return hot.route(
+        rows, lambda ordinary: work(spread_by_key(ordinary, keys, hot.table_rows)), hot_work or work
     )
 
 

@@ -11,22 +11,24 @@ from brandtally.facts import metric, report_name
 from brandtally.functions.days import week_of
 from brandtally.operators.report_rows import slots, to_facts, under_each_report
 from brandtally.operators.sessions import DEFAULT_RULES, USER, WebRules, sessions
-from brandtally.operators.skew import HotKeys, narrowed, per_key
+from brandtally.operators.skew import HOT_MARK, HotKeys, narrowed, per_key, spread_by_key
 from brandtally.runtime import stack
 
 EVENT_REPORTS = (GA4.report("pages"), GA4.report("events"))
 SESSION_REPORTS = tuple(report for report in GA4.reports if report not in EVENT_REPORTS)
 
 
-def session_reports(visits: DataFrame) -> DataFrame:
+def session_reports(visits: DataFrame, hot_users: HotKeys | None = None) -> DataFrame:
     """The six session-scoped daily reports as fact rows, from the result of `sessions`.
 
     A session counts once in each report, on the day it began and under its entry attributes, so
-    every breakdown adds up to core.
+    every breakdown adds up to core. Given the `hot_users` that `sessions` was given, the reports
+    are counted in as many tasks as the sessions were cut in.
     """
     is_first = F.col("session_no") == 1
+    event_count = hot_users.table_rows if hot_users else 0
     # With each user's sessions in one place, counting distinct users needs no shuffle of its own.
-    described = visits.repartition(*USER).withColumns(
+    described = spread_by_key(visits, USER, event_count).withColumns(
         {
             "date": F.to_date("started_at"),
             "visitor_type": F.when(is_first, "new").otherwise("returning"),
@@ -74,7 +76,9 @@ def web_reports(
     events: DataFrame, rules: WebRules = DEFAULT_RULES, hot_users: HotKeys | None = None
 ) -> DataFrame:
     """All eight daily web reports as fact rows."""
-    by_session = session_reports(sessions(events, rules, hot_users))
+    if HOT_MARK not in events.columns:
+        hot_users = hot_users or HotKeys.of(events, USER)
+    by_session = session_reports(sessions(events, rules, hot_users), hot_users)
     return by_session.unionByName(event_reports(events, rules, hot_users))
 
 

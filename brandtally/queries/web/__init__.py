@@ -12,7 +12,8 @@ from brandtally.choices import Ambiguous, ChoiceNeeded
 from brandtally.dates import resolve_range
 from brandtally.operators import funnels, sketches, web_reports
 from brandtally.operators.report_rows import from_facts
-from brandtally.operators.sessions import sessions
+from brandtally.operators.sessions import USER, sessions, user_events
+from brandtally.operators.skew import HotKeys
 from brandtally.plans import adhoc
 from brandtally.queries.agency import LEAD_FUNNEL, PURCHASE_FUNNEL, TODAY, new_warehouse
 from brandtally.runtime import concurrently, local_table, scratch_folder, stack
@@ -38,8 +39,9 @@ def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def build_session_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the six session-scoped daily reports to a fact table, and return them side by side."""
     tables = Tables(spark, folder)
-    facts = new_warehouse(tables).facts
-    facts.load(web_reports.session_reports(sessions(tables["web_events"])))
+    facts, events = new_warehouse(tables).facts, tables["web_events"]
+    hot_users = HotKeys.of(user_events(events), USER)
+    facts.load(web_reports.session_reports(sessions(events, hot_users=hot_users), hot_users))
     counts = ("sessions", "users", "new_users", "engaged_sessions", "pageviews")
     amounts = ("conversions", "conversion_value")
     values = dict.fromkeys(counts, "bigint") | dict.fromkeys(amounts, "double")
