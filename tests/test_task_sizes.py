@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from brandtally.dates import resolve_range
 from brandtally.operators import skew, web_reports
+from brandtally.plans.adhoc import web_report
 from tests.brute_force import random_events
 from tests.support import NOON, assert_same, plan_of, session_settings
 
@@ -52,3 +54,8 @@ def test_more_tasks_give_the_same_reports(make, monkeypatch):
     monkeypatch.setattr(skew, "FEWEST_SPREAD_ROWS", 0)
     monkeypatch.setattr(skew, "task_rows", lambda _: 150)
     assert_same(reports(), expected)
+
+
+def test_an_adhoc_web_report_is_counted_in_enough_tasks(many_events):
+    report = web_report(many_events, ["page"], ["sessions"], resolve_range(NOON.date(), "ytd"))
+    assert fewest_tasks(report) >= ENOUGH_TASKS
