@@ -18,6 +18,7 @@ from brandtally.dates import DateRange
 from brandtally.facts import ACCOUNT, CORE, core_rows, dimension, in_report, metric, report_name
 from brandtally.functions.aggregates import any_of, total
 from brandtally.functions.rates import change_pct
+from brandtally.operators.skew import spread_by_key
 
 TOLERANCE = 0.01
 
@@ -139,8 +140,11 @@ def duplicate_rows(facts: DataFrame, catalog: Catalog = BUILT_IN) -> DataFrame:
     """Per report and account, the grains that are stored more than once, whatever their metrics."""
     names = dict.fromkeys(name for source in catalog for name in source.dimensions)
     grain = [dimension(name).alias(name) for name in names]
+    grains = facts.select("source", report_name(), "account_id", "date", *grain)
+    # Nearly every grain is unique, so counting before the shuffle would hold a whole input split.
     return (
-        facts.groupBy("source", report_name(), "account_id", "date", *grain)
+        spread_by_key(grains, grains.columns, facts.count())
+        .groupBy(*grains.columns)
         .count()
         .where("count > 1")
         .groupBy("source", "report", "account_id")

@@ -6,6 +6,7 @@ import pytest
 
 from brandtally.dates import resolve_range
 from brandtally.operators import skew, web_reports
+from brandtally.operators.reconcile import duplicate_rows
 from brandtally.plans.adhoc import web_report
 from tests.brute_force import random_events
 from tests.support import NOON, assert_same, plan_of, session_settings
@@ -59,3 +60,10 @@ def test_more_tasks_give_the_same_reports(make, monkeypatch):
 def test_an_adhoc_web_report_is_counted_in_enough_tasks(many_events):
     report = web_report(many_events, ["page"], ["sessions"], resolve_range(NOON.date(), "ytd"))
     assert fewest_tasks(report) >= ENOUGH_TASKS
+
+
+def test_grains_are_spread_over_enough_tasks_before_any_is_counted(spark, make):
+    accounts = spark.range(ROWS).selectExpr("string(id) AS account_id")
+    found = duplicate_rows(accounts.crossJoin(make.facts({}).drop("account_id")))
+    assert fewest_tasks(found) >= ENOUGH_TASKS
+    assert "Aggregate" not in plan_of(found).partition("REPARTITION_BY_NUM")[2]
