@@ -67,3 +67,7 @@ def test_grains_are_spread_over_enough_tasks_before_any_is_counted(spark, make):
     found = duplicate_rows(accounts.crossJoin(make.facts({}).drop("account_id")))
     assert fewest_tasks(found) >= ENOUGH_TASKS
     assert "Aggregate" not in plan_of(found).partition("REPARTITION_BY_NUM")[2]
+
+
+def test_event_reports_are_counted_in_enough_tasks(many_events):
+    assert fewest_tasks(web_reports.event_reports(many_events)) >= ENOUGH_TASKS
