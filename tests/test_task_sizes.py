@@ -7,6 +7,7 @@ import pytest
 from brandtally.dates import resolve_range
 from brandtally.operators import skew, web_reports
 from brandtally.operators.reconcile import duplicate_rows
+from brandtally.operators.sessions import sessions
 from brandtally.plans.adhoc import web_report
 from tests.brute_force import random_events
 from tests.support import NOON, assert_same, plan_of, session_settings
@@ -71,3 +72,9 @@ def test_grains_are_spread_over_enough_tasks_before_any_is_counted(spark, make):
 
 def test_event_reports_are_counted_in_enough_tasks(many_events):
     assert fewest_tasks(web_reports.event_reports(many_events)) >= ENOUGH_TASKS
+
+
+def test_sessions_are_cut_in_enough_tasks_after_one_shuffle(many_events):
+    cut = sessions(many_events)
+    assert fewest_tasks(cut) >= ENOUGH_TASKS
+    assert plan_of(cut).count("Exchange hashpartitioning") == 1
