@@ -6,6 +6,7 @@ import pytest
 
 from brandtally.dates import resolve_range
 from brandtally.operators import skew, web_reports
+from brandtally.operators.attribution import channel_attribution
 from brandtally.operators.reconcile import duplicate_rows
 from brandtally.operators.sessions import sessions
 from brandtally.plans.adhoc import web_report
@@ -78,3 +79,7 @@ def test_sessions_are_cut_in_enough_tasks_after_one_shuffle(many_events):
     cut = sessions(many_events)
     assert fewest_tasks(cut) >= ENOUGH_TASKS
     assert plan_of(cut).count("Exchange hashpartitioning") == 1
+
+
+def test_journeys_are_followed_in_enough_tasks(many_events):
+    assert fewest_tasks(channel_attribution(sessions(many_events))) >= ENOUGH_TASKS
