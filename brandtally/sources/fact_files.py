@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from brandtally.facts import FACT_COLUMNS, FACT_SCHEMA, parse_extras, report_name
 from brandtally.sources.tables import SCHEMAS
 
+# A compressed file cannot be split, so one task reads all its lines.
+LINES_PER_FILE = 250_000
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
-def write_json_lines(facts: DataFrame, path: str) -> None:
-    """Dump fact rows into a new folder as UTF-8 JSON lines, with extras as a nested object."""
+
+def write_json_lines(facts: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Dump fact rows into a new folder as UTF-8 JSON lines, with extras as a nested object.
+
+    Every line repeats the field names, so the files are compressed unless `compression` is "none".
+    """
     rows = parse_extras(facts).withColumn("report", report_name()).select(*FACT_COLUMNS)
-    rows.write.json(path)
+    writer = rows.write.options(maxRecordsPerFile=LINES_PER_FILE, **_FAST_GZIP)
+    writer.json(path, compression=compression)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
