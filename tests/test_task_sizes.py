@@ -83,3 +83,7 @@ def test_sessions_are_cut_in_enough_tasks_after_one_shuffle(many_events):
 
 def test_journeys_are_followed_in_enough_tasks(many_events):
     assert fewest_tasks(channel_attribution(sessions(many_events))) >= ENOUGH_TASKS
+
+
+def test_the_event_catalog_is_counted_in_enough_tasks(many_events):
+    assert fewest_tasks(web_reports.event_catalog(many_events)) >= ENOUGH_TASKS
