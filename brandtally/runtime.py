@@ -22,8 +22,14 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
-# For a step that costs far more than its shuffled bytes suggest. Large inputs are split as before.
-SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+# For a step that costs far more than its shuffled bytes suggest. With partitions of the usual size,
+# most cores would wait for its last few tasks.
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+# For a step over many columns. The JVM only interprets a generated method that is longer than this.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def shared_folder(spark: SparkSession) -> str:

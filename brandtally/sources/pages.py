@@ -16,7 +16,7 @@ from brandtally.functions.text import display_name, is_branded
 from brandtally.operators.search_reports import labels_and_terms
 from brandtally.operators.skew import join_lookup
 from brandtally.operators.validation import check_drafts, draft_columns, with_evidence
-from brandtally.runtime import SMALL_PARTITIONS, built_once, default_settings, local_table
+from brandtally.runtime import built_once, local_table
 from brandtally.sources.layouts import PageLayout
 from brandtally.sources.staging import LOADED_COLUMNS, StagedRows
 from brandtally.storage.settings import SETTINGS_SCHEMA
@@ -37,12 +37,14 @@ def complete_loads(loads: DataFrame, source: str | None = None) -> DataFrame:
 def pages_of(loads: DataFrame, pages: DataFrame) -> DataFrame:
     """Each page of `loads` once, with its load's `report`, `date_from` and `date_to`.
 
-    Pages with one key are copies, so a hash aggregate removes them without a sort. Its shuffle also
-    spreads a large account's pages evenly before they are parsed.
+    Pages with one key are copies, so a hash aggregate removes them without a sort. They are
+    shuffled first, so that no task holds all the payloads of an input split. That also spreads a
+    large account's pages evenly before they are parsed.
     """
     manifests = loads.select("load_id", "report", "date_from", "date_to")
     wanted = join_lookup(pages, manifests, ["load_id"], ["account_id", "page_no"], "inner")
-    return wanted.select(*PAGE_KEY, "payload", *manifests.columns[1:]).distinct()
+    copies = wanted.select(*PAGE_KEY, "payload", *manifests.columns[1:])
+    return copies.repartition(*PAGE_KEY).distinct()
 
 
 def explode_records(pages: DataFrame, layout: PageLayout) -> DataFrame:
@@ -91,9 +93,7 @@ def stage_pages(
     marked = marked.withColumns(marks).where("is_record OR opens_page")
     checked = _checked(marked, layout, [*marks, "length"])
     columns = [*LOADED_COLUMNS, *marks, "load_id", "page_no", "length"]
-    # Pages shrink tenfold in a shuffle and are costly to parse, so a few of them are worth a task.
-    with default_settings(pages.sparkSession, SMALL_PARTITIONS):
-        written = StagedRows.write(checked, columns, counting=F.col("is_record"))
+    written = StagedRows.write(checked, columns, counting=F.col("is_record"))
     return StagedPages(
         replace(written, checked=written.checked.where("is_record").drop(*marks, "length")),
         written.checked.where("opens_page").select(*PAGE_KEY, "length"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brandtally.facts import FACT_COLUMNS
 from brandtally.functions.aggregates import total
-from brandtally.runtime import staged
+from brandtally.runtime import SMALL_PARTITIONS, default_settings, staged
 from brandtally.storage.quarantine import QUARANTINE_COLUMNS
 
 LOADED_COLUMNS = tuple(dict.fromkeys((*FACT_COLUMNS, *QUARANTINE_COLUMNS)))
@@ -39,7 +39,9 @@ class StagedRows:
         """Write some `columns`. The same job counts the rows that meet the condition `counting`."""
         counts = Observation()
         observed = checked.select(*columns).observe(counts, *_tallies(F.lit(counting)))
-        return cls(staged(observed, "load"), **counts.get)
+        # Raw input shrinks a lot in a shuffle and is costly to parse, so a little is worth a task.
+        with default_settings(checked.sparkSession, SMALL_PARTITIONS):
+            return cls(staged(observed, "load"), **counts.get)
 
     @classmethod
     def among(cls, chosen: DataFrame, keys: Sequence[str]) -> tuple[StagedRows, DataFrame]:

@@ -24,7 +24,7 @@ from brandtally.functions.aggregates import any_of
 from brandtally.functions.days import month_of
 from brandtally.operators.coverage import COVERAGE_SCHEMA, monthly_coverage, overlaps
 from brandtally.operators.skew import Transform, join_lookup
-from brandtally.runtime import SMALL_PARTITIONS, built_once, default_settings, stack
+from brandtally.runtime import SHORT_METHODS, SMALL_PARTITIONS, built_once, default_settings, stack
 from brandtally.storage.extras_columns import ExtrasColumns
 from brandtally.storage.files import Folder
 from brandtally.storage.published import (
@@ -292,7 +292,7 @@ class FactTable:
         laid_out = self._extras.split(parse_extras(in_order))
         unchanged = {"read_from": read_from, "watched": watched}
         # Every month costs a file however few rows it has, so many small ones are worth many tasks.
-        with default_settings(self._spark, SMALL_PARTITIONS):
+        with default_settings(self._spark, SMALL_PARTITIONS | SHORT_METHODS):
             release = self.files.replace_partitions(laid_out, replaced, **unchanged).number
         try:
             self._coverage.catch_up(replaced, release)
