@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,6 +33,10 @@ SMALL_PARTITIONS = {
 # For a step over many columns. The JVM only interprets a generated method that is longer than this.
 SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+_CHANGING_DEFAULTS = threading.Lock()
+# How many open blocks of `default_settings` rely on each session and key.
+_default_users: Counter[tuple[str, str]] = Counter()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach.
@@ -98,15 +104,26 @@ def using(value: Column, use: Callable[[Column], Column]) -> Column:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply those of the `settings` that the session has not set itself, until the block ends."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply those of the `settings` that the session has not set itself, until the block ends.
+
+    Jobs that run side by side share a setting, which stays until the last of them is done.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _CHANGING_DEFAULTS:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        used = [key for key in settings if key in unset or _default_users[session, key]]
+        _default_users.update((session, key) for key in used)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _CHANGING_DEFAULTS:
+            for key in used:
+                _default_users[session, key] -= 1
+                if not _default_users[session, key]:
+                    del _default_users[session, key]
+                    spark.conf.unset(key)
 
 
 def built_once(build: Callable[..., Result]) -> Callable[..., Result]:

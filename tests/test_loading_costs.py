@@ -1,8 +1,11 @@
 """Loading runs in small tasks of compiled code, and repeats no work for each row."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from brandtally.runtime import default_settings
 from brandtally.sources.pages import pages_of
 from brandtally.storage.warehouse import Warehouse
 from brandtally.streaming.restatements import RestatementStream
@@ -47,3 +50,14 @@ def test_a_streamed_load_is_parsed_and_written_in_small_compiled_tasks(spark, tm
     assert writing.get(METHOD_LIMIT) == "8000"
     assert not {PARTITION_SIZE, METHOD_LIMIT} & make.spark.conf.getAll.keys()
     assert rows(warehouse.facts.read(), "clicks") == [(3,)]
+
+
+def test_a_job_that_ends_first_leaves_the_others_their_settings(spark):
+    session, defaults = spark.newSession(), {PARTITION_SIZE: "16m", METHOD_LIMIT: "8000"}
+    session.conf.set(METHOD_LIMIT, "9000")
+    with ExitStack() as short_job:
+        short_job.enter_context(default_settings(session, defaults))
+        with default_settings(session, defaults):
+            short_job.close()
+            assert [session.conf.get(key, None) for key in defaults] == ["16m", "9000"]
+    assert [session.conf.get(key, None) for key in defaults] == [None, "9000"]
