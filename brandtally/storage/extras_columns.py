@@ -27,8 +27,10 @@ class ExtrasColumns:
     def split(self, rows: DataFrame) -> DataFrame:
         """Move the values out of the map. Rows for which that was done before stay as they are."""
         present = rows.columns
+        # Spark would open a bare column anew for each key, but works this out once for a row.
+        opened = "IF(size(extras) > 0, extras, NULL)"
         moved = (
-            f"coalesce({name if name in present else 'NULL'}, extras['{key}']) AS {name}"
+            f"coalesce({opened}['{key}'], {name if name in present else 'NULL'}) AS {name}"
             for key, name in zip(self.keys, self.names, strict=True)
         )
         is_undeclared = f"k NOT IN ({', '.join(map(repr, self.keys))})" if self.keys else "true"

@@ -149,7 +149,7 @@ class FactTable:
         Rows without a report become core rows, and extras may be JSON text.
         """
         named = rows.withColumn("report", report_name()).selectExpr(*FACT_COLUMNS)
-        return self._publish(_in_months(named), every_partition)
+        return self._place_and_publish(_in_months(named), every_partition)
 
     def replace(
         self, slices: Sequence[Slice], rows: DataFrame, spared: DataFrame | None = None
@@ -179,6 +179,7 @@ class FactTable:
         else:
             marked = self._marked(old, spared.select(*_SHAPE, "account_id"))
             kept = marked.where(~inside | F.col("named")).drop("named")
+        # A slice's names are plain, so its rows need no `_placement`.
         return self._publish(_in_months(stack(kept, new)), touched, release)
 
     def replace_accounts(
@@ -204,7 +205,8 @@ class FactTable:
         marked = self._marked(_with_own_names(self.files.read(touched, release)), ids)
         is_replaced = F.col("named") & (F.col("source") == source) & dates.holds()
         kept = marked.where(~is_replaced).drop("named")
-        return self._publish(stack(kept, _in_supplements(rows)), touched, release, in_reach)
+        written = stack(kept, _in_supplements(rows))
+        return self._place_and_publish(written, touched, release, in_reach)
 
     def add(self, rows: DataFrame, missing_in: int | None = None) -> int:
         """Store `rows`, which are read twice, beside all others, rewriting only supplements.
@@ -221,7 +223,8 @@ class FactTable:
             return self.release
         release = self.release if missing_in is None else missing_in
         old = _with_own_names(self.files.read(touched, release))
-        return self._publish(stack(old, _in_supplements(rows)), touched, release, is_their_month)
+        written = stack(old, _in_supplements(rows))
+        return self._place_and_publish(written, touched, release, is_their_month)
 
     def rewrite(self, change: Transform, affected: Transform | None = None) -> int:
         """Replace all rows with what `change` makes of them, unless another job writes first.
@@ -233,7 +236,7 @@ class FactTable:
         if affected is not None:
             touched = _among_months(_in_months(affected(self.read(release=release))))
         changed = change(self._as_written(_with_own_names(self.files.read(touched, release))))
-        return self._publish(_in_months(changed.select(*FACT_COLUMNS)), touched, release)
+        return self._place_and_publish(_in_months(changed.select(*FACT_COLUMNS)), touched, release)
 
     def clear(self, piece: Slice) -> int:
         """Replace a slice with no rows."""
@@ -279,15 +282,24 @@ class FactTable:
         spread_by = ["date", "campaign", *self._extras.names, F.map_values("extras")]
         return join_lookup(stored, named, keys.columns, spread_by).fillna(False, "named")
 
-    def _publish(
+    def _place_and_publish(
         self,
         rows: DataFrame,
         replaced: PartitionFilter,
         read_from: int | None = None,
         watched: PartitionFilter = no_partition,
+    ) -> int:
+        return self._publish(rows.withColumns(_placement()), replaced, read_from, watched)
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        replaced: PartitionFilter,
+        read_from: int | None,
+        watched: PartitionFilter = no_partition,
     ) -> int:
         """Write few, evenly sized files; rebalancing splits a partition that is large."""
-        balanced = rows.withColumns(_placement()).hint("rebalance", *_PARTITION_BY)
+        balanced = rows.hint("rebalance", *_PARTITION_BY)
         in_order = balanced.sortWithinPartitions(*_PARTITION_BY, "date")
         laid_out = self._extras.split(parse_extras(in_order))
         unchanged = {"read_from": read_from, "watched": watched}

@@ -5,11 +5,13 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from brandtally.dates import DateRange
 from brandtally.runtime import default_settings
 from brandtally.sources.pages import pages_of
+from brandtally.storage.fact_table import Slice
 from brandtally.storage.warehouse import Warehouse
 from brandtally.streaming.restatements import RestatementStream
-from tests.support import Builder, plan_of, rows
+from tests.support import TODAY, Builder, march, plan_of, rows
 
 PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -61,3 +63,15 @@ def test_a_job_that_ends_first_leaves_the_others_their_settings(spark):
             short_job.close()
             assert [session.conf.get(key, None) for key in defaults] == ["16m", "9000"]
     assert [session.conf.get(key, None) for key in defaults] == [None, "9000"]
+
+
+def test_a_restatement_tests_no_row_for_odd_names_and_keeps_all_extras(warehouse, make, writes):
+    extras = [{"page": "/", "note": "x"}, {"page": None}, {}, None]
+    records = [{"clicks": number, "extras": each} for number, each in enumerate(2 * extras)]
+    warehouse.facts.load(make.facts(*records[:4], date=march(1)))
+    today = Slice("ga4", "core", DateRange(TODAY, TODAY))
+    warehouse.facts.replace([today], make.facts(*records[4:]))
+
+    _, restating = (plan for path, plan, _ in writes if "/facts/version=" in path)
+    assert "RLIKE" not in restating
+    assert rows(warehouse.facts.read(), "clicks", "extras") == list(enumerate(2 * extras))
