@@ -254,8 +254,8 @@ class FactTable:
 
     @cached_property
     def _coverage(self) -> Summaries:
-        def summarize(stored: DataFrame) -> DataFrame:
-            return monthly_coverage(_with_own_names(stored), apart_by=["part"])
+        def summarize(stored: DataFrame, apart_by: Sequence[str]) -> DataFrame:
+            return monthly_coverage(_with_own_names(stored), apart_by)
 
         return Summaries(self.files, _PARTITION_BY, "_coverage", COVERAGE_SCHEMA, summarize)
 

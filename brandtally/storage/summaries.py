@@ -23,7 +23,8 @@ _PLACING = threading.Lock()
 class Summaries:
     """The summaries of a `table`, in its subfolder `name`.
 
-    `summarize` turns stored rows into rows of `schema`. It must group by, and keep, their `part`.
+    `summarize` turns stored rows into rows of `schema`. It must group by, and keep, the columns
+    that it is given with them, which tell the partitions apart.
     """
 
     def __init__(
@@ -32,7 +33,7 @@ class Summaries:
         partition_by: Sequence[str],
         name: str,
         schema: str,
-        summarize: Callable[[DataFrame], DataFrame],
+        summarize: Callable[[DataFrame, Sequence[str]], DataFrame],
     ):
         self._table, self._partition_by = table, partition_by
         self._folder = Folder(table.spark, f"{table.path}/{name}")
@@ -62,8 +63,10 @@ class Summaries:
     def _write(self, version: str) -> None:
         table, draft = self._table, f"_drafts/{uuid.uuid4().hex}"
         stored = table.spark.read.schema(table.schema).parquet(f"{table.path}/{version}")
-        parted = stored.withColumn("part", F.concat_ws("/", F.lit(version), *self._partition_by))
-        self._summarize(parted).write.parquet(f"{self._folder.path}/{draft}")
+        places = {f"_in_{name}": F.col(name) for name in self._partition_by}
+        summary = self._summarize(stored.withColumns(places), list(places))
+        parted = summary.withColumn("part", F.concat_ws("/", F.lit(version), *places))
+        parted.drop(*places).write.parquet(f"{self._folder.path}/{draft}")
         with _PLACING:
             if not self._folder.exists(version):
                 self._folder.rename(draft, version)

@@ -75,3 +75,11 @@ def test_a_restatement_tests_no_row_for_odd_names_and_keeps_all_extras(warehouse
     _, restating = (plan for path, plan, _ in writes if "/facts/version=" in path)
     assert "RLIKE" not in restating
     assert rows(warehouse.facts.read(), "clicks", "extras") == list(enumerate(2 * extras))
+
+
+def test_a_summary_names_partitions_only_after_it_has_grouped_the_rows(warehouse, make, writes):
+    warehouse.facts.load(make.facts({"date": march(1)}, {"date": march(3)}))
+    (summarizing,) = (plan for path, plan, _ in writes if "/_coverage/" in path)
+    for_each_row = summarizing.partition("Aggregate")[2]
+    assert "FileScan" in for_each_row and "concat_ws" not in for_each_row
+    assert rows(warehouse.facts.coverage(), "row_count", "day_bits") == [(2, 0b101)]
